@@ -1,0 +1,108 @@
+"""The cell texts of one xlsx file. This runs inside tasks; what the cells mean is left to Spark."""
+
+from __future__ import annotations
+
+import datetime
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator
+from typing import IO
+from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
+
+SheetRow = tuple[str, int, list[str | None]]
+
+MAX_ROWS = 1_048_576
+MAX_COLUMNS = 16_384
+# A date cell stores the number of days since this one.
+DAY_ZERO = datetime.date(1899, 12, 30)
+
+_ESCAPED_CHARACTER = re.compile(r"_x(?!D[89A-F])([0-9A-F]{4})_")
+
+
+def read_rows(content: bytes) -> list[SheetRow]:
+    """(sheet, row_idx, cells) for every row with a value. An empty sheet gives one empty row."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        (workbook,) = _related(archive, "", "officeDocument").values()
+        shared = [
+            _string(item)
+            for part in _related(archive, workbook, "sharedStrings").values()
+            for item in _elements(archive.open(part), "si")
+        ]
+        parts = _related(archive, workbook)
+        rows = []
+        for tab in ElementTree.fromstring(archive.read(workbook)).iterfind("{*}sheets/{*}sheet"):
+            (link,) = [value for key, value in tab.attrib.items() if key.endswith("}id")]
+            filled = list(_filled_rows(archive.open(parts[link]), shared)) or [(0, [])]
+            rows += [(tab.attrib["name"], *row) for row in filled]
+    return rows
+
+
+def _related(archive: zipfile.ZipFile, part: str, kind: str = "") -> dict[str, str]:
+    """The archive members of one ``kind`` to which ``part`` links, by link id."""
+    folder, name = posixpath.split(part)
+    links = ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
+    return {
+        link.get("Id"): posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
+        for link in links
+        if link.get("Type").endswith(kind)
+    }
+
+
+def _elements(xml: IO[bytes], name: str) -> Iterator[Element]:
+    """Each element called ``name``, emptied after use so that the tree never builds up."""
+    ending = "}" + name
+    for _, element in ElementTree.iterparse(xml):
+        if element.tag.endswith(ending):
+            yield element
+            element.clear()
+
+
+def _filled_rows(xml: IO[bytes], shared: list[str]) -> Iterator[tuple[int, list[str | None]]]:
+    number = 0
+    for row in _elements(xml, "row"):
+        namespace = row.tag.removesuffix("row")
+        number = int(row.get("r", number + 1))
+        texts, column = {}, -1
+        for cell in row.findall(namespace + "c"):
+            column = _column_index(cell.get("r")) if "r" in cell.attrib else column + 1
+            if text := _cell_text(cell, namespace, shared):
+                texts[column] = text
+        if texts:
+            if not (0 < number <= MAX_ROWS and 0 <= min(texts) <= max(texts) < MAX_COLUMNS):
+                raise ValueError(f"Row {number} has a cell outside the sheet")
+            yield number - 1, [texts.get(index) for index in range(max(texts) + 1)]
+
+
+def _column_index(address: str) -> int:
+    """0 for ``A7``, 26 for ``AA7``."""
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number - 1
+
+
+def _cell_text(cell: Element, namespace: str, shared: list[str]) -> str | None:
+    kind = cell.get("t")
+    if kind == "inlineStr":
+        return "".join(map(_string, cell.findall(namespace + "is")))
+    value = cell.findtext(namespace + "v")
+    if not value or kind is None:
+        return value
+    if kind == "s":
+        return shared[int(value)]
+    if kind == "b":
+        return "TRUE" if value in ("1", "true") else "FALSE"
+    return _unescaped(value)
+
+
+def _string(item: Element) -> str:
+    """A string's text, whether whole or in formatted runs. Phonetic hints are no part of it."""
+    pieces = item.findall("{*}t") + item.findall("{*}r/{*}t")
+    return _unescaped("".join(piece.text or "" for piece in pieces))
+
+
+def _unescaped(text: str) -> str:
+    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)

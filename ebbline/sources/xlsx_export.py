@@ -1,0 +1,217 @@
+"""Workbooks as a sink: DataFrames become sheets, and executors write the files side by side.
+
+Spark orders the rows and renders their XML; a task only streams them into zip files. A workbook
+with more rows than a sheet can hold continues in further volumes, so no file, and no task's share
+of one book, is unbounded. The same rows always give the same bytes.
+"""
+
+from __future__ import annotations
+
+import zipfile
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
+from typing import IO
+from xml.sax.saxutils import escape, quoteattr
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from ebbline import schemas
+from ebbline.operators.ranking import number_rows
+from ebbline.session import materialize
+from ebbline.sources.files import Location, creating_in_task, open_in_task
+from ebbline.sources.xlsx import DAY_ZERO, MAX_ROWS
+
+WRITTEN_FILES = schemas.table(folder=schemas.TEXT, file=schemas.TEXT, rows=schemas.LONG)
+
+# Number formats by kind of value. A cell names its format by position in this list, from 1.
+NUMBER_FORMATS = {"date": "yyyy-mm-dd", "money": "$#,##0", "percent": "0.0%", "number": "0.0"}
+# Columns with one of these words in their name hold fractions, shown as percentages.
+FRACTION_WORDS = {"share", "ratio", "persistence", "similarity"}
+
+_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006"
+_LINK_KINDS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+
+
+@dataclass(frozen=True)
+class Sheet:
+    """A tab: its ``rows``, ordered by the number ``sort_by`` and then by the text ``then_by``."""
+
+    title: str
+    rows: DataFrame
+    sort_by: Column | int = 0
+    then_by: Column | str = ""
+
+
+def write_workbooks(
+    workbooks: Mapping[str, Sequence[Sheet]],
+    folder: str,
+    folder_column: str | None = None,
+    rows_per_volume: int = MAX_ROWS - 1,
+) -> DataFrame:
+    """Write ``NAME.xlsx`` for each of ``workbooks`` into the new ``folder``; returns the files.
+
+    With ``folder_column``, each value of that column gets a subfolder with files of its own rows.
+    Further volumes are ``NAME-2.xlsx`` and so on. A sheet without rows is left out.
+    """
+    tabs = [(name, sheet) for name, sheets in workbooks.items() for sheet in sheets]
+    fields = [[f for f in sheet.rows.schema if f.name != folder_column] for _, sheet in tabs]
+    headings = [(sheet.title, [f.name for f in fields[tab]]) for tab, (_, sheet) in enumerate(tabs)]
+    lines = [
+        sheet.rows.select(
+            (F.col(folder_column) if folder_column else F.lit("")).alias("folder"),
+            F.lit(name).alias("workbook"),
+            F.lit(tab).alias("tab"),
+            F.lit(sheet.sort_by).cast("double").alias("sort_by"),
+            F.lit(sheet.then_by).cast("string").alias("then_by"),
+            F.expr(f"concat('<row>', {', '.join(map(_cell_xml, fields[tab]))}, '</row>')").alias("xml"),
+        )
+        for tab, (name, sheet) in enumerate(tabs)
+    ]
+    all_lines = materialize(reduce(DataFrame.union, lines))
+    location = str(Location(all_lines.sparkSession, folder).create_folder())
+    schema = to_arrow_schema(WRITTEN_FILES)
+
+    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = open_in_task(location)
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for (subfolder, workbook, volume), content in groupby(rows, itemgetter(0, 1, 2)):
+            name = f"{workbook}.xlsx" if volume == 1 else f"{workbook}-{volume}.xlsx"
+            target = f"{root}/{subfolder}".rstrip("/")
+            storage.create_dir(target)
+            with creating_in_task(storage, target, name) as file:
+                count = _write_archive(file, (row[3:] for row in content), headings)
+            yield pa.record_batch([[subfolder], [name], [count]], schema=schema)
+
+    file_key = ["folder", "workbook", "volume"]
+    return materialize(
+        number_rows(all_lines, ["tab", "sort_by", "then_by", "xml"], ["folder", "workbook"])
+        .withColumn("volume", F.ceil(F.col("position") / rows_per_volume))
+        .repartition(*file_key)
+        .sortWithinPartitions(*file_key, "position")
+        .select(*file_key, "tab", "xml")
+        .mapInArrow(write_files, WRITTEN_FILES)
+    )
+
+
+def _cell_xml(field: T.StructField) -> str:
+    """The SQL expression for a cell of this column."""
+    value, kind = f"`{field.name}`", field.dataType
+
+    def styled(number_format: str, number: str = value) -> str:
+        style = list(NUMBER_FORMATS).index(number_format) + 1
+        return f"""'<c s="{style}"><v>', {number}, '</v></c>'"""
+
+    if isinstance(kind, T.StringType):
+        parts = f"""'<c t="inlineStr"><is><t xml:space="preserve">', {_escaped(value)}, '</t></is></c>'"""
+    elif isinstance(kind, T.BooleanType):
+        parts = f"""'<c t="b"><v>', int({value}), '</v></c>'"""
+    elif isinstance(kind, T.DateType):
+        parts = styled("date", f"datediff({value}, DATE '{DAY_ZERO}')")
+    elif isinstance(kind, T.DecimalType):
+        parts = styled("money")
+    elif isinstance(kind, T.DoubleType):
+        words = field.name.split("_")
+        parts = styled("percent" if FRACTION_WORDS & set(words) and "pct" not in words else "number")
+    else:
+        parts = f"'<c><v>', {value}, '</v></c>'"
+    return f"coalesce(concat({parts}), '<c/>')"
+
+
+def _escaped(text: str) -> str:
+    """SQL for ``text`` as XML. What XML can't hold is spelt ``_x001C_``, as the format has it."""
+    safe = f"regexp_replace({text}, '_(?=x[0-9A-Fa-f]{{4}})', '_x005F_')"
+    for character in "&<>":
+        safe = f"replace({safe}, '{character}', '{escape(character)}')"
+    barred = r"r'[\x00-\x08\x0B-\x1F\x{FFFE}\x{FFFF}]'"
+    spelt = f"if(c rlike {barred}, format_string('_x%04X_', ascii(c)), c)"
+    by_character = f"array_join(transform(split({safe}, ''), c -> {spelt}), '')"
+    return f"if({text} rlike {barred}, {by_character}, {safe})"
+
+
+def _write_archive(
+    file: IO[bytes], lines: Iterable[tuple[int, str]], headings: list[tuple[str, list[str]]]
+) -> int:
+    """Stream (tab, row XML) into an xlsx file and count the rows."""
+    titles, count = [], 0
+    with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
+        for tab, rows in groupby(lines, itemgetter(0)):
+            title, names = headings[tab]
+            titles.append(title)
+            with archive.open(f"xl/worksheets/sheet{len(titles)}.xml", "w") as part:
+                part.write(_sheet_start(names).encode())
+                for _, xml in rows:
+                    part.write(xml.encode())
+                    count += 1
+                part.write(b"</sheetData></worksheet>")
+        for name, xml in _index_parts(titles).items():
+            with archive.open(name, "w") as part:
+                part.write(xml.encode())
+    return count
+
+
+def _sheet_start(names: list[str]) -> str:
+    """A sheet up to its first data row: column widths, and headings that stay in view."""
+    widths = "".join(
+        f'<col min="{n}" max="{n}" width="{max(len(name) + 2, 14)}" customWidth="1"/>'
+        for n, name in enumerate(names, 1)
+    )
+    cells = "".join(f'<c t="inlineStr"><is><t>{escape(name)}</t></is></c>' for name in names)
+    return (
+        f'<worksheet xmlns="{_MAIN}"><sheetViews><sheetView workbookViewId="0">'
+        '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/>'
+        f"</sheetView></sheetViews><cols>{widths}</cols><sheetData><row>{cells}</row>"
+    )
+
+
+def _index_parts(titles: list[str]) -> dict[str, str]:
+    """The small archive members that tie the sheets together into a workbook."""
+    parts = {f"worksheets/sheet{n}.xml": "worksheet" for n in range(1, len(titles) + 1)}
+    parts["styles.xml"] = "styles"
+
+    def links(targets: dict[str, str]) -> str:
+        entries = "".join(
+            f'<Relationship Id="rId{n}" Type="{_LINK_KINDS}/{kind}" Target="{target}"/>'
+            for n, (target, kind) in enumerate(targets.items(), 1)
+        )
+        return f'<Relationships xmlns="{_PACKAGE}/relationships">{entries}</Relationships>'
+
+    kinds = "".join(
+        f'<Override PartName="/xl/{part}" ContentType="{_CONTENT}.{kind}+xml"/>'
+        for part, kind in {**parts, "workbook.xml": "sheet.main"}.items()
+    )
+    tabs = "".join(
+        f'<sheet name={quoteattr(title)} sheetId="{n}" r:id="rId{n}"/>'
+        for n, title in enumerate(titles, 1)
+    )
+    # Numbers below 164 belong to the built-in formats.
+    formats = dict(enumerate(NUMBER_FORMATS.values(), 164))
+    codes = "".join(f'<numFmt numFmtId="{n}" formatCode="{code}"/>' for n, code in formats.items())
+    styles = "".join(f'<xf numFmtId="{n}" applyNumberFormat="1"/>' for n in [0, *formats])
+    return {
+        "[Content_Types].xml": (
+            f'<Types xmlns="{_PACKAGE}/content-types"><Default Extension="rels" '
+            f'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>{kinds}</Types>'
+        ),
+        "_rels/.rels": links({"xl/workbook.xml": "officeDocument"}),
+        "xl/_rels/workbook.xml.rels": links(parts),
+        "xl/workbook.xml": (
+            f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK_KINDS}">'
+            f"<bookViews><workbookView/></bookViews><sheets>{tabs}</sheets></workbook>"
+        ),
+        "xl/styles.xml": (
+            f'<styleSheet xmlns="{_MAIN}"><numFmts>{codes}</numFmts>'
+            '<fonts><font><sz val="11"/><name val="Calibri"/></font></fonts>'
+            '<fills><fill><patternFill patternType="none"/></fill></fills>'
+            "<borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs>"
+            f"<cellXfs>{styles}</cellXfs></styleSheet>"
+        ),
+    }
