@@ -52,6 +52,16 @@ def of_tier(customers: DataFrame, tier: Tier) -> DataFrame:
     return customers.where(F.col("is_high_value") == (tier is Tier.HIGH_VALUE))
 
 
+def status_order() -> Column:
+    """Sorts ``status`` from active to churned, and a total last."""
+    return rank_among("status", [*STATUSES, TOTAL])
+
+
+def tier_order() -> Column:
+    """Sorts the matrix's ``value_tier`` with high value first and the total last."""
+    return rank_among("value_tier", [*MATRIX_TIERS, TOTAL])
+
+
 def _tier_label(labels: Sequence[str]) -> Column:
     return F.when(F.col("is_high_value"), labels[0]).otherwise(labels[1])
 
@@ -77,7 +87,7 @@ def churn_listing(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.col("months_since_last_purchase").alias("months_since"),
         )
     )
-    order = [rank_among("status", STATUSES), F.desc("lifetime_revenue"), "customer"]
+    order = [status_order(), F.desc("lifetime_revenue"), "customer"]
     return number_rows(lines, order, [*by, "section"]).select(*by, *LISTING_COLUMNS)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.labels import range_label
@@ -16,7 +16,7 @@ from ebbline.operators.revenue import monthly_revenue
 from ebbline.operators.summary import TOP_LISTS, classify, customer_summary, top_customers
 from ebbline.plans.outputs import Outputs
 from ebbline.session import materialize
-from ebbline.sources.versions import Version
+from ebbline.sources.versions import Version, Versions
 from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 METADATA = "metadata"
@@ -80,6 +80,10 @@ class Analytics:
     def __init__(self, version: Version):
         self.version = version
 
+    @classmethod
+    def published_in(cls, spark: SparkSession, folder: str) -> Analytics:
+        return cls(Versions(spark, folder).current())
+
     @cached_property
     def _properties(self) -> dict[str, str | None]:
         return dict(self.version.read(METADATA).collect())

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.classes import STATUSES, rank_among
+from ebbline.functions.classes import ACTIVE, rank_among
 from ebbline.operators import reports
 from ebbline.operators.book import Book
 from ebbline.operators.mapping import apply_mapping, effective_mapping
@@ -81,7 +81,7 @@ def delivery_overview(version: Version) -> DataFrame:
             customers.agg(
                 F.count("*").alias("customers"),
                 F.count_if("is_high_value").alias("high_value_customers"),
-                F.count_if(F.col("status") == STATUSES[0]).alias("active_customers"),
+                F.count_if(F.col("status") == ACTIVE).alias("active_customers"),
                 F.sum("lifetime_revenue").alias("lifetime_revenue"),
             ),
             OWNER,
@@ -115,8 +115,7 @@ def _workbook_contents(
 ) -> dict[str, list[Sheet]]:
     summary = analytics.read(SUMMARY)
     customer, position, day = F.col("customer"), F.col("position"), F.unix_date("date")
-    status_order = rank_among("status", [*STATUSES, reports.TOTAL])
-    tier_order = rank_among("value_tier", [*reports.MATRIX_TIERS, reports.TOTAL])
+    status_order, tier_order = reports.status_order(), reports.tier_order()
     section_order = rank_among("section", reports.SECTIONS)
     listing = reports.churn_listing(summary, by)
     high_value, other = (listing.where(F.col("section") == name) for name in reports.SECTIONS)

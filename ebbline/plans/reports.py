@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.labels import millions_label, money_label
@@ -16,7 +17,12 @@ from ebbline.sources.versions import Version
 from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 LISTING = "listing"
+SUBTOTALS = "subtotals"
 CELLS = "cells"
+CUSTOMER_COUNTS = "customer_counts"
+REVENUE_SUMS = "lifetime_revenue"
+REVENUE_LABELS = "revenue_labels"
+INSIGHTS = "insights"
 
 
 def publish_churn_report(
@@ -39,7 +45,8 @@ def publish_churn_report(
 
     def write_subtotals() -> None:
         labels = [money_label(F.col(f"{of}_revenue")).alias(f"{of}_label") for of in ("total", "avg")]
-        version.write("subtotals", reports.churn_subtotals(customers).select("*", *labels, data_range))
+        subtotals = reports.churn_subtotals(customers).select("*", *labels, data_range)
+        version.write(SUBTOTALS, _in_one_file(subtotals, "section", reports.status_order()))
 
     with outputs.churn_report.publishing(tier=tier.value) as version:
         concurrently(outputs.spark, [write_listing, write_subtotals])
@@ -52,18 +59,18 @@ def publish_segment_matrix(
     """Publish the matrix as ``cells`` and as cross tables, and the key ``insights``."""
     customers = analytics.customers(thresholds)
     cells = materialize(reports.segment_matrix(customers))
-    revenue = F.col("lifetime_revenue")
+    measures = {
+        CUSTOMER_COUNTS: F.col("customers"),
+        REVENUE_SUMS: F.col("lifetime_revenue"),
+        REVENUE_LABELS: millions_label(F.col("lifetime_revenue")),
+    }
+    cross_tables = {
+        name: _in_one_file(reports.statuses_as_columns(cells, measure), reports.tier_order())
+        for name, measure in measures.items()
+    }
     insights = reports.segment_insights(customers).withColumn("data_range", analytics.data_range())
     with outputs.segment_matrix.publishing() as version:
-        version.write_all(
-            {
-                CELLS: cells,
-                "customer_counts": reports.statuses_as_columns(cells, F.col("customers")),
-                "lifetime_revenue": reports.statuses_as_columns(cells, revenue),
-                "revenue_labels": reports.statuses_as_columns(cells, millions_label(revenue)),
-                "insights": insights,
-            }
-        )
+        version.write_all({CELLS: cells, **cross_tables, INSIGHTS: insights})
     return version
 
 
@@ -86,3 +93,8 @@ def publish_chart_data(
         ]
         concurrently(outputs.spark, steps)
     return version
+
+
+def _in_one_file(few_rows: DataFrame, *order: Column | str) -> DataFrame:
+    """For tables with a row per tier or status."""
+    return few_rows.repartition(1).sortWithinPartitions(*order)
