@@ -21,6 +21,7 @@ from ebbline.plans.analytics import Analytics, publish_analytics
 from ebbline.plans.full_run import RunSettings, run_all
 from ebbline.plans.loading import REJECTED, Loaded, load_sheets, validate_sheets
 from ebbline.plans.outputs import Outputs
+from ebbline.plans.per_workbook import publish_per_workbook
 from ebbline.session import build_session
 from ebbline.sources.details import read_detail
 from ebbline.sources.masters import read_master
@@ -174,7 +175,7 @@ def workbooks(args: Namespace, outputs: Outputs) -> Version:
 def per_workbook(args: Namespace, outputs: Outputs) -> Version:
     """Run the whole job for each workbook on its own, and give each owner xlsx files."""
     rows = read_sheet_rows(outputs.spark, args.input)
-    return deliverables.publish_per_workbook(rows, outputs, _merge(args), _thresholds(args))
+    return publish_per_workbook(rows, outputs, _merge(args), _thresholds(args))
 
 
 def restate(args: Namespace, outputs: Outputs) -> Version:

@@ -5,36 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ebbline.functions.names import WHITE_SPACE_CLASS, trimmed
+from ebbline.functions.names import trimmed
 from ebbline.schemas import MONEY
 
 # What people type for "nothing this month": blank, hyphen, en dash, em dash.
 ZERO_MARKS = ["", "-", "–", "—"]
 
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_NUMBER_CELL = rf"\A{WHITE_SPACE_CLASS}*+({_NUMBER}){WHITE_SPACE_CLASS}*+\z"
-_NEGLIGIBLE = 1e-7
+_DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = rf"\A{_DIGITS}(?:[eE][+-]?[0-9]++)?\z"
+# The decimal cast would expand an exponent such as 1e-99999999 digit by digit.
+_CASTABLE_NUMBER = rf"\A{_DIGITS}(?:[eE][+-]?0*[0-9]{{1,5}})?\z"
+_MONEY_LIMIT = 10.0 ** (MONEY.precision - MONEY.scale)
 
 
-def parsed_amount(cell: Column) -> Column:
-    """The plain decimal number in ``cell`` as money; null for anything else, or on overflow."""
-    number = F.regexp_extract(cell, _NUMBER_CELL, 1)
-    # The decimal cast would expand an exponent such as 1e-99999999 digit by digit.
-    return (
-        F.when(number == "", None)
-        .when(F.abs(number.cast("double")) < _NEGLIGIBLE, F.lit(0).cast(MONEY))
-        .otherwise(number.try_cast(MONEY))
-    )
+def _parsed(text: Column) -> Column:
+    return F.when(text.rlike(_CASTABLE_NUMBER), text.try_cast(MONEY))
 
 
 def amount(cell: Column) -> Column:
-    """The revenue in a month cell: its number, or 0 if it holds none."""
-    return F.zeroifnull(parsed_amount(cell))
+    """The revenue in a month cell: its plain decimal number; 0 for anything else, or overflow."""
+    return F.zeroifnull(_parsed(trimmed(cell)))
 
 
 def is_lost_amount(cell: Column) -> Column:
     """Whether ``cell`` holds something that `amount` counts as 0 though it doesn't mean 0."""
-    return parsed_amount(cell).isNull() & ~trimmed(cell).isin(ZERO_MARKS)
+    text = trimmed(cell)
+    fits = text.rlike(_NUMBER) & (F.abs(text.try_cast("double")) < _MONEY_LIMIT)
+    return ~text.isin(ZERO_MARKS) & _parsed(text).isNull() & ~fits
 
 
 def sum_if(condition: Column, value: str) -> Column:

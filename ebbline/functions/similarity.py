@@ -1,7 +1,9 @@
 """The Ratcliff/Obershelp similarity of two texts, for which Spark has no built-in."""
 
+from collections.abc import Callable
 from difflib import SequenceMatcher
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +12,34 @@ from pyspark.sql.types import DoubleType
 # From this length of the second text on, its most frequent characters may not start a match.
 LONG_TEXT = 200
 
+_WORD_BITS = 64
+_SYMBOLS = 128
+
+
+def similarity(first: Column | str, second: Column | str) -> Column:
+    """How alike two texts are, from 0 to 1, ignoring case; null if either is. Order matters."""
+    return _on_lower_case(_ratios, first, second)
+
+
+def similarity_bound(first: Column | str, second: Column | str) -> Column:
+    """A quick upper bound on the `similarity` of two non-empty texts, in either order."""
+    return _on_lower_case(_ratio_bounds, first, second)
+
+
+def _on_lower_case(function: Callable, first: Column | str, second: Column | str) -> Column:
+    # The result is repeatable. The flag keeps Catalyst from computing it again for each filter.
+    score = F.pandas_udf(function, DoubleType()).asNondeterministic()
+    return score(F.lower(first), F.lower(second))
+
+
+def ratio(first: str, second: str) -> float:
+    """The value of ``difflib``'s ratio, found by substring search, which is far faster on names."""
+    if len(second) >= LONG_TEXT:
+        return SequenceMatcher(None, first, second).ratio()
+    if first == second:
+        return 1.0
+    return 2.0 * _matched_characters(first, second) / (len(first) + len(second))
+
 
 def _matched_characters(first: str, second: str) -> int:
     """Length of the earliest longest common substring, plus the matches on either side of it."""
@@ -27,22 +57,42 @@ def _matched_characters(first: str, second: str) -> int:
     return before + size + after
 
 
-def ratio(first: str, second: str) -> float:
-    """The value of ``difflib``'s ratio, found by substring search, which is far faster on names."""
-    if len(second) >= LONG_TEXT:
-        return SequenceMatcher(None, first, second).ratio()
-    if first == second:
-        return 1.0
-    return 2.0 * _matched_characters(first, second) / (len(first) + len(second))
-
-
 def _ratios(firsts: pd.Series, seconds: pd.Series) -> pd.Series:
     pairs = zip(firsts.tolist(), seconds.tolist(), strict=True)
     return pd.Series([None if None in pair else ratio(*pair) for pair in pairs], dtype="float64")
 
 
-def similarity(first: Column | str, second: Column | str) -> Column:
-    """How alike two texts are, from 0 to 1, ignoring case; null if either is. Order matters."""
-    # The score is repeatable. The flag keeps Catalyst from computing it again for each filter.
-    score = F.pandas_udf(_ratios, DoubleType()).asNondeterministic()
-    return score(F.lower(first), F.lower(second))
+def _ratio_bounds(firsts: pd.Series, seconds: pd.Series) -> pd.Series:
+    """The ratio if a longest common subsequence were matched, for a whole batch at once.
+
+    Each pair's state is one machine word with a bit per character of the first text, cleared for
+    each match (Hyyrö, "Bit-Parallel LCS-length Computation Revisited", 2004). Characters that have
+    no bit count as matched, and some share a symbol; either can only raise the bound.
+    """
+    pattern, distinct = pd.factorize(firsts)
+    symbols, starts, lengths = _symbols(distinct.tolist())
+    owner = np.repeat(np.arange(len(distinct)), lengths)
+    place = (np.arange(len(symbols)) - starts[owner]).astype(np.uint64)
+    occurrences = np.zeros(len(distinct) * _SYMBOLS, np.uint64)
+    np.add.at(occurrences, owner * _SYMBOLS + symbols, (place < _WORD_BITS) << place)
+    first_lengths = lengths[pattern]
+
+    symbols, starts, lengths = _symbols(seconds.tolist())
+    longest_first = np.argsort(-lengths)
+    table, starts = pattern[longest_first] * _SYMBOLS, starts[longest_first]
+    states = np.full(len(lengths), np.iinfo(np.uint64).max, np.uint64)
+    for step, longer in enumerate(len(lengths) - np.bincount(lengths).cumsum()):
+        state = states[:longer]
+        matches = state & occurrences[table[:longer] + symbols[step:][starts[:longer]]]
+        state[:] = (state + matches) | (state - matches)
+
+    matched = np.maximum(first_lengths - _WORD_BITS, 0)
+    matched[longest_first] += np.bitwise_count(~states)
+    return pd.Series(2.0 * matched / (first_lengths + lengths))
+
+
+def _symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All characters of ``texts`` as small numbers, with the start and length of each text."""
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    symbols = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32) % _SYMBOLS
+    return symbols.astype(np.uint8), lengths.cumsum() - lengths, lengths

@@ -14,8 +14,7 @@ from ebbline.session import materialize
 
 MODEL = "model"
 QUALITY = "quality"
-PENALTY = 1e-3
-MAX_STEPS = 25
+CLASSIFIER_SETTINGS = {"regParam": 1e-3, "maxIter": 25, "tol": 1e-4}
 PRIOR_WEIGHT = 1e-3
 
 
@@ -41,13 +40,14 @@ def with_prior(examples: DataFrame, width: int, labels: list[float]) -> DataFram
 def fit_classifier(rows: DataFrame, outcome: str, width: int) -> LogisticRegressionModel:
     """A logistic regression of the flag ``outcome`` on the ``width`` values of ``features``."""
     examples = rows.withColumns({"label": F.col(outcome).cast("double"), "weight": F.lit(1.0)})
-    regression = LogisticRegression(weightCol="weight", regParam=PENALTY, maxIter=MAX_STEPS, tol=1e-4)
+    regression = LogisticRegression(weightCol="weight", **CLASSIFIER_SETTINGS)
     return regression.fit(materialize(with_prior(examples, width, [0.0, 1.0])))
 
 
 def with_probability(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
     """Add, as ``name``, the probability that the outcome is true."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    of_true = vector_to_array("probability")[1]
+    return model.transform(rows).select(*rows.columns, of_true.alias(name))
 
 
 def classifier_quality(rows: DataFrame, probability: str, outcome: str) -> DataFrame:

@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.models import fitting
-from ebbline.models.snapshots import CURRENT, HELD_OUT, YEAR, customer_snapshots, for_training, of_year
+from ebbline.models.snapshots import (
+    CURRENT,
+    HELD_OUT,
+    YEAR,
+    customer_snapshots,
+    for_training,
+    of_year,
+)
 from ebbline.plans.outputs import Outputs
 from ebbline.session import materialize
 from ebbline.sources.versions import Version
@@ -68,7 +75,7 @@ def _fit_absolute_error(snapshots: DataFrame, width: int) -> LinearRegressionMod
 
 
 def publish_forecast(revenue: DataFrame, outputs: Outputs) -> Version:
-    """Train on past years; publish the model, its held-out year with errors, and today's forecast."""
+    """Train on past years; publish the model, its held-out year with errors, and the forecast."""
     features = _features()
     snapshots = customer_snapshots(revenue).withColumns(
         {

@@ -14,6 +14,7 @@ from ebbline.session import materialize
 from ebbline.sources.versions import Version
 
 SCORED_LINKS = "links"
+VERDICT = "same_customer"
 PROBABILITY = "match_probability"
 # One in this many verdicts is kept out of training, to measure the model.
 TEST_EVERY = 5
@@ -46,21 +47,23 @@ def _features() -> dict[str, Column]:
 def publish_match_model(links: DataFrame, outputs: Outputs) -> Version:
     """Publish the model, every link's ``role`` and probability, and the quality on 'test' links."""
     role = (
-        F.when(F.isnull("same_customer"), "unreviewed")
+        F.when(F.isnull(VERDICT), "unreviewed")
         .when(F.pmod("link_id", TEST_EVERY) == 0, "test")
         .otherwise("train")
     )
     features = _features()
+    words = {f"words{end}": F.split(distinctive_name(f"customer{end}"), " ") for end in "12"}
     examples = materialize(
         normalize_links(links)
-        .withColumns({f"words{end}": F.split(distinctive_name(f"customer{end}"), " ") for end in "12"})
+        .withColumns(words)
         .withColumns({"role": role, "features": fitting.feature_vector(features.values())})
-        .select("link_id", "role", "same_customer", "features")
+        .select("link_id", "role", VERDICT, "features")
     )
-    model = fitting.fit_classifier(examples.where("role = 'train'"), "same_customer", len(features))
+    model = fitting.fit_classifier(examples.where("role = 'train'"), VERDICT, len(features))
+    scored = fitting.with_probability(model, examples, PROBABILITY).drop("features")
     with outputs.match_model.publishing(features=list(features)) as version:
         model.save(version.path_of(fitting.MODEL))
-        version.write(SCORED_LINKS, fitting.with_probability(model, examples, PROBABILITY).drop("features"))
+        version.write(SCORED_LINKS, scored)
         tested = version.read(SCORED_LINKS).where("role = 'test'")
-        version.write(fitting.QUALITY, fitting.classifier_quality(tested, PROBABILITY, "same_customer"))
+        version.write(fitting.QUALITY, fitting.classifier_quality(tested, PROBABILITY, VERDICT))
     return version

@@ -7,7 +7,7 @@ the held-out year begins, so nothing from that year can leak into the model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.money import sum_if
@@ -17,7 +17,7 @@ from ebbline.session import materialize
 
 YEAR = 12
 CURRENT, HELD_OUT = 0, 1
-TRAINING_YEARS = 3
+TRAINING_YEARS = [2, 3, 4]
 
 
 def customer_snapshots(revenue: DataFrame) -> DataFrame:
@@ -26,12 +26,12 @@ def customer_snapshots(revenue: DataFrame) -> DataFrame:
     ago = F.col("months_ago")
     known, next_year = ago >= 0, ago.between(-YEAR, -1)
 
-    def within(months: int):
+    def within(months: int) -> Column:
         return ago.between(0, months - 1)
 
     return materialize(
         purchase_months(revenue.where(F.col("revenue") != 0))
-        .withColumn("years_back", F.explode(F.sequence(F.lit(CURRENT), F.lit(HELD_OUT + TRAINING_YEARS))))
+        .withColumn("years_back", F.explode(F.lit([CURRENT, HELD_OUT, *TRAINING_YEARS])))
         .withColumn("months_ago", months_apart("date", data_end) - F.col("years_back") * YEAR)
         .groupBy("customer", "years_back")
         .agg(
@@ -66,4 +66,4 @@ def of_year(snapshots: DataFrame, years_back: int) -> DataFrame:
 
 def for_training(snapshots: DataFrame) -> DataFrame:
     """The snapshots whose outcome was known when the held-out year began."""
-    return snapshots.where(F.col("years_back") > HELD_OUT)
+    return snapshots.where(F.col("years_back").isin(TRAINING_YEARS))

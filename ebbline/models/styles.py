@@ -50,10 +50,10 @@ def group_by_style(revenue: DataFrame, group_count: int = GROUP_COUNT) -> DataFr
         for feature, (mean, spread) in zip(features, scales, strict=True)
     ]
     points = customers.withColumn("features", feature_vector(scaled))
-    starts = [
-        KMeans(k=group_count, seed=seed, tol=1e-2, predictionCol="pattern_group") for seed in range(STARTS)
-    ]
-    models = concurrently(revenue.sparkSession, [partial(start.fit, points) for start in starts])
+    # The block solver fails when there are fewer distinct points than groups.
+    k_means = partial(KMeans, k=group_count, tol=1e-2, solver="row", predictionCol="pattern_group")
+    starts = [partial(k_means(seed=seed).fit, points) for seed in range(STARTS)]
+    models = concurrently(revenue.sparkSession, starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select("customer", "pattern_group", *MEASURES)
 

@@ -25,10 +25,11 @@ def purchase_months(revenue: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     summed by month first, so however many a customer has, its window holds one per month.
     """
     date = F.when(F.col("revenue") != 0, F.col("date")).alias("date")
+    in_order = Window.partitionBy(*by, "customer").orderBy("date")
     return (
         revenue.groupBy(*by, "customer", date)
         .agg(F.sum("revenue").alias("revenue"))
-        .withColumn("previous", F.lag("date").over(Window.partitionBy(*by, "customer").orderBy("date")))
+        .withColumn("previous", F.lag("date").over(in_order))
         .withColumn("gap", months_apart("previous", "date") - 1)
     )
 
@@ -39,7 +40,8 @@ def activity_measures() -> list[Column]:
     def active(period: str) -> Column:
         return F.count_if(~F.trunc("date", period).eqNullSafe(F.trunc("previous", period)))
 
-    first, last, months, active_years = F.min("date"), F.max("date"), F.count("date"), active("year")
+    first, last = F.min("date"), F.max("date")
+    months, active_years = F.count("date"), active("year")
     tenure = months_apart(first, last) + 1
     return [
         first.alias("first_purchase_month"),

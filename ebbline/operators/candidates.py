@@ -2,17 +2,20 @@
 
 Similarity is ``2 * matched / length``, where ``length`` is that of both names together and the
 matched characters form blocks that lie in the same order in both names. So a similarity above 0.7
-leaves fewer than ``0.3 * length`` characters unmatched, and three filters follow that lose nothing:
+leaves fewer than ``0.3 * length`` characters unmatched, and filters follow that lose nothing:
 
 * **Anchors.** Give each name a start and an end mark. Every break between two blocks costs an
   unmatched character, so at least ``3 * matched - length + 1`` two-character anchors lie inside
   blocks: more than ``1 + length / 20``. Names only meet where they share an anchor.
 * **Rarity.** One of those anchors is enough, so each name leaves out its most common ones, as
-  many as it is sure to have to spare (prefix filtering: Chaudhuri et al., ICDE 2006).
+  many as it is sure to have to spare (prefix filtering: Chaudhuri et al., ICDE 2006). Of a run of
+  anchors that two names share, only the first counts.
 * **Fingerprints.** If an anchor lies in a block, what precedes it can only match what precedes
   it in the other name, and likewise what follows. A 64-bit fingerprint of the characters on each
-  side shows at least one unmatched character per differing bit. This test is part of the join's
-  condition, so almost all names that share an anchor never become a row.
+  side bounds both. This test is part of the join's condition, so almost all names that share an
+  anchor never become a row.
+* **Subsequence.** The rows that remain pass `similarity_bound` in the same task, before any
+  further shuffle.
 
 The names under a common anchor are dealt into tiles, and each pair of tiles has its own join key,
 so no key carries more than about two tiles of names.
@@ -26,6 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbline.functions.similarity import similarity_bound
 from ebbline.operators.joins import lookup
 from ebbline.session import materialize
 
@@ -37,6 +41,7 @@ SIMILARITY_FLOOR_PCT = 70
 _START_MARK, _END_MARK = "\t", "\n"
 # Bits between a character's first and second occurrence: keeps "a" to "z" apart for both.
 _REPEAT_STRIDE = 27
+_CELL = ["anchor", "tile_row", "tile_column"]
 
 
 @dataclass(frozen=True)
@@ -49,7 +54,7 @@ class Search:
 
     anchor_width: int = 2
     rarest_anchors: int | None = None
-    tile_size: int = 2048
+    tile_size: int = 1024
 
 
 # Finds every pair above the floor. The comparisons inside the join grow with the square of the
@@ -67,35 +72,33 @@ def similar_names(
 ) -> DataFrame:
     """Pairs (customer, counterpart) that may score above the floor; a pair can repeat.
 
-    Both inputs hold distinct normalized names as ``customer``. Counterparts come from ``others``;
-    without it they come from ``names``, and a pair appears in either order.
+    Both inputs hold distinct normalized names as ``customer``. Counterparts come from
+    ``others``; without it they come from ``names``, and a pair appears in either order. A name
+    that is on both sides is paired with itself too.
     """
     sides = names.select(*by, "customer", F.lit(False).alias("is_other"))
     if others is not None:
         sides = sides.union(others.select(*by, "customer", F.lit(True)))
-    anchors = materialize(_useful_anchors(_anchors(sides, by, search.anchor_width), by, search))
+    anchors = materialize(_useful_anchors(_anchors(sides, search.anchor_width), by, search))
     left, right = (_triangle if others is None else _rectangle)(anchors, search.tile_size)
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        details = F.struct("customer", "length", "place", "before", "after")
-        return rows.select(*by, "anchor", "tile_row", "tile_column", details.alias(name))
-
-    met = side(left, "one").join(
-        side(right, "two").hint("merge"), [*by, "anchor", "tile_row", "tile_column"]
-    )
-    met = met.where(_could_reach_floor(F.col("one"), F.col("two")))
+    met = left.alias("one").join(right.alias("two").hint("merge"), [*by, *_CELL])
+    starts_a_run = F.coalesce(F.col("one.run_from") != F.col("two.run_from"), F.lit(True))
+    promising = _could_reach_floor() & starts_a_run
     if others is None:
-        in_order = F.col("one.customer") < F.col("two.customer")
-        met = met.where((F.col("tile_row") < F.col("tile_column")) | in_order)
-    return met.select(*by, "one.customer", F.col("two.customer").alias("counterpart"))
+        # Inside a single tile two names meet twice; their hashes pick one of the meetings.
+        in_order = F.col("one.name_hash") <= F.col("two.name_hash")
+        promising &= (F.col("tile_row") < F.col("tile_column")) | in_order
+    counterpart = F.col("two.customer").alias("counterpart")
+    pairs = met.where(promising).select(*by, "one.customer", counterpart)
+    return pairs.where(similarity_bound("customer", "counterpart") > SIMILARITY_FLOOR_PCT / 100)
 
 
-def _anchors(names: DataFrame, by: Sequence[str], width: int) -> DataFrame:
+def _anchors(names: DataFrame, width: int) -> DataFrame:
     """One row per name and ``place`` at which an ``anchor`` starts."""
     marked = F.concat(F.lit(_START_MARK), F.lower("customer"), F.lit(_END_MARK))
     return (
-        names.withColumn("marked", marked)
-        .withColumn("length", F.length("marked") - 2)
+        names.withColumns({"marked": marked, "length": F.length(marked) - 2})
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("length") + 1)))
         .withColumn("anchor", F.substr("marked", "place", F.lit(width)))
     )
@@ -109,35 +112,49 @@ def _character_bit(character: Column, text: Column) -> Column:
 
 
 def _useful_anchors(anchors: DataFrame, by: Sequence[str], search: Search) -> DataFrame:
-    """The anchors that take part in the join, with their ``uses`` and both fingerprints."""
-    head = F.left("marked", "place")
-    tail = F.substr("marked", F.col("place") + 1)
-    bits = anchors.withColumns(
-        {
-            "before": _character_bit(F.right(head, F.lit(1)), head),
-            "after": _character_bit(F.left(tail, F.lit(1)), tail),
-        }
-    ).drop("marked")
+    """The anchors that take part in the join, with their ``uses`` and what its condition needs.
+
+    ``head`` is the fingerprint up to the anchor's first character and ``tail`` that of the rest;
+    their ``_excess`` counts the characters that found their bit taken. ``run_from`` is the
+    character before the anchor, if the anchor that starts there takes part too.
+    """
+    head, tail = F.left("marked", "place"), F.substr("marked", F.col("place") + 1)
+    bits = {
+        "head": _character_bit(F.right(head, F.lit(1)), head),
+        "tail": _character_bit(F.left(tail, F.lit(1)), tail),
+    }
     counts = anchors.groupBy(*by, "anchor").agg(
         F.count("*").alias("uses"), F.count_if("is_other").alias("other_uses")
     )
-
     name = Window.partitionBy(*by, "customer", "is_other")
-    so_far = name.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fingerprinted = lookup(bits, counts, [*by, "anchor"]).withColumns(
-        {
-            "before": F.bit_or("before").over(so_far.orderBy("place")),
-            "after": F.bit_or("after").over(so_far.orderBy(F.desc("place"))),
-        }
-    )
+    is_shared = F.col("uses") > 1
     if search.rarest_anchors is None:
         commonness = F.row_number().over(name.orderBy(F.desc("uses"), "anchor", "place"))
         useful = commonness > _spare_anchors(F.col("length"))
     else:
-        rarity = F.row_number().over(name.orderBy("uses", "anchor", "place"))
+        rarity = F.row_number().over(name.orderBy(~is_shared, "uses", "anchor", "place"))
         useful = rarity <= search.rarest_anchors
-    shared = fingerprinted.where(F.col("uses") > 1)
-    return shared.withColumn("useful", useful).where("useful").drop("useful")
+    forwards, backwards = name.orderBy("place"), name.orderBy(F.desc("place"))
+    return (
+        lookup(anchors.withColumns(bits).drop("marked"), counts, [*by, "anchor"])
+        .withColumn("useful", useful)
+        .withColumns(
+            {
+                "head": F.bit_or("head").over(forwards),
+                "tail": F.bit_or("tail").over(backwards),
+                "run_from": F.lag(F.when(F.col("useful"), F.ascii("anchor"))).over(forwards),
+            }
+        )
+        .where(F.col("useful") & is_shared)
+        .withColumns(
+            {
+                "head_excess": F.col("place") - F.bit_count("head"),
+                "tail_excess": F.col("length") + 2 - F.col("place") - F.bit_count("tail"),
+                "name_hash": F.xxhash64("customer"),
+            }
+        )
+        .drop("useful", "place")
+    )
 
 
 def _spare_anchors(length: Column) -> Column:
@@ -152,7 +169,7 @@ def _spare_anchors(length: Column) -> Column:
 def _tiles(uses: Column, tile_size: int) -> tuple[Column, Column]:
     """The tile that a name is dealt to among ``uses`` of an anchor, and the last such tile."""
     count = F.ceil(uses / tile_size)
-    return F.pmod(F.xxhash64("customer"), count), count - 1
+    return F.pmod("name_hash", count), count - 1
 
 
 def _triangle(anchors: DataFrame, tile_size: int) -> tuple[DataFrame, DataFrame]:
@@ -179,12 +196,12 @@ def _rectangle(anchors: DataFrame, tile_size: int) -> tuple[DataFrame, DataFrame
     )
 
 
-def _could_reach_floor(one: Column, two: Column) -> Column:
-    """Whether two names, lined up at an anchor, may leave few enough characters unmatched."""
-    shift = one.place - two.place
-    unmatched_before = F.greatest(F.bit_count(one.before.bitwiseXOR(two.before)), F.abs(shift))
-    unmatched_after = F.greatest(
-        F.bit_count(one.after.bitwiseXOR(two.after)), F.abs(one.length - two.length - shift)
-    )
-    allowed_pct = (one.length + two.length) * (100 - SIMILARITY_FLOOR_PCT)
-    return (unmatched_before + unmatched_after) * 100 < allowed_pct
+def _could_reach_floor() -> Column:
+    """Whether the names ``one`` and ``two``, lined up at an anchor, may match in enough places."""
+
+    def in_common(side: str) -> Column:
+        shared_bits = F.bit_count(F.col(f"one.{side}").bitwiseAND(F.col(f"two.{side}")))
+        return shared_bits + F.least(f"one.{side}_excess", f"two.{side}_excess")
+
+    matched = in_common("head") + in_common("tail") - len(_START_MARK + _END_MARK)
+    return matched * 200 > (F.col("one.length") + F.col("two.length")) * SIMILARITY_FLOOR_PCT

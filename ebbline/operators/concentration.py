@@ -33,31 +33,39 @@ def trailing_leaders(
     pacemakers, the largest by lifetime revenue, first set a bar for each window, and only values
     that reach it are ranked. The choice of pacemakers affects the work, never the result.
     """
-    by, histories = book.by, book.stored_histories
-    window = ["window_months", "month_idx", "date", "total"]
-    value = trailing(F.col("month_idx"), F.col("window_months"))
+    by = book.by
+    customers = with_book_facts(book.stored_histories, _bars(book, windows, depth), by)
+    contenders = (
+        _in_every_window(customers.where(F.col("inflow") >= F.col("lowest_bar")))
+        .where((F.col("inflow") >= F.col("bar")) & (F.col("trailing_revenue") >= F.col("bar")))
+        .select(*by, "window_months", "date", "total", "customer", "trailing_revenue")
+    )
+    order = [F.desc("trailing_revenue"), "customer"]
+    return top_rows(contenders, order, depth, [*by, "window_months", "date"])
 
-    def in_every_window(customers: DataFrame) -> DataFrame:
-        return customers.select(*by, "customer", "inflow", "first_idx", "running", F.inline("windows"))
 
+def _bars(book: Book, windows: Sequence[int], depth: int) -> DataFrame:
+    """One row per book: its complete ``windows``, each with a ``bar``, and the ``lowest_bar``."""
     largest = [F.desc("lifetime_revenue"), "customer"]
-    pacemakers = first_rows(histories, largest, depth * PACEMAKERS_PER_PLACE, by)
-    best_values = F.slice(F.sort_array(F.collect_list(value), asc=False), 1, depth)
-    bars = materialize(
-        in_every_window(book.with_facts(pacemakers, full_windows(windows).alias("windows")))
-        .groupBy(*by, *window)
+    pacemakers = first_rows(book.stored_histories, largest, depth * PACEMAKERS_PER_PLACE, book.by)
+    window = ["window_months", "month_idx", "date", "total"]
+    best_values = F.slice(F.sort_array(F.collect_list("trailing_revenue"), asc=False), 1, depth)
+    return materialize(
+        _in_every_window(book.with_facts(pacemakers, full_windows(windows).alias("windows")))
+        .groupBy(*book.by, *window)
         .agg(F.array_min(best_values).alias("bar"))
-        .groupBy(*by)
-        .agg(F.collect_list(F.struct(*window, "bar")).alias("windows"), F.min("bar").alias("lowest"))
-    )
-    hopefuls = with_book_facts(histories, bars, by).where(F.col("inflow") >= F.col("lowest"))
-    contenders = (
-        in_every_window(hopefuls)
-        .where((F.col("inflow") >= F.col("bar")) & (value >= F.col("bar")))
-        .select(*by, "window_months", "date", "total", "customer", value.alias("trailing_revenue"))
+        .groupBy(*book.by)
+        .agg(
+            F.collect_list(F.struct(*window, "bar")).alias("windows"),
+            F.min("bar").alias("lowest_bar"),
+        )
     )
-    order = [F.desc("trailing_revenue"), "customer"]
-    return top_rows(contenders, order, depth, [*by, "window_months", "date"])
+
+
+def _in_every_window(histories: DataFrame) -> DataFrame:
+    """A row for each customer and entry of ``windows``, with its ``trailing_revenue`` there."""
+    value = trailing(F.col("month_idx"), F.col("window_months"))
+    return histories.select("*", F.inline("windows")).withColumn("trailing_revenue", value)
 
 
 def leader_shares(leaders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -75,7 +83,7 @@ def leader_shares(leaders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _window_measures(top_counts: Sequence[int]) -> dict[str, Column]:
-    """Aggregates over the leaders of one window. A window that nets to 0 has no largest customer."""
+    """Aggregates over the leaders of one window. If it nets to 0, it has no largest customer."""
     total, position = F.max("total"), F.col("position")
     shares = {
         f"top{count}_share": share(sum_if(position <= count, "trailing_revenue"), total)
@@ -157,12 +165,16 @@ def buying_customers(book: Book, length: int = TTM) -> DataFrame:
 def consolidation_impact(revenue: DataFrame, mapping: DataFrame) -> DataFrame:
     """TTM concentration with ``basis`` 'before' and 'after' the names in ``revenue`` are mapped."""
     bases = F.create_map(F.lit("before"), "customer", F.lit("after"), TARGET)
-    both = carry_forward(revenue.select("date", "customer", "revenue"), mapping).select(
-        "date", "revenue", F.explode(bases).alias("basis", "customer")
+    # Sales and refunds are summed apart, so that a month in which they cancel out stays active.
+    condensed = revenue.groupBy("customer", "date", F.signum("revenue").alias("sign")).agg(
+        F.sum("revenue").alias("revenue")
     )
-    book = Book(both, by=["basis"])
+    named = materialize(carry_forward(condensed, mapping))
+    both_ways = named.select("date", "revenue", F.explode(bases).alias("basis", "customer"))
+    book = Book(both_ways, by=["basis"])
     shares = _per_window(trailing_leaders(book, [TTM]), ["basis", "date"], TOP_COUNTS)
-    counted = book.with_month_idx(shares).join(buying_customers(book), ["basis", "month_idx"], "left")
+    buyers = buying_customers(book)
+    counted = book.with_month_idx(shares).join(buyers, ["basis", "month_idx"], "left")
     return counted.select(
         "basis",
         "date",

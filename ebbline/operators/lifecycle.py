@@ -26,45 +26,60 @@ def status_transitions(book: Book, thresholds: Thresholds = DEFAULT_THRESHOLDS)
     Between two purchases a status depends on the dates alone. So customers are first counted by
     (purchase month, next purchase month), and only those counts are replayed month by month.
     """
-    in_order = Window.partitionBy("customer").orderBy("date")
-    beyond_the_end = F.col("month_count") + 1
+    month_idx, since = F.col("month_idx"), F.col("since")
+
+    def date_of(place: Column) -> Column:
+        return F.get("dates", place - 1)
+
+    def status_in(place: Column) -> Column:
+        return status(months_apart(date_of(since), date_of(place)), thresholds)
+
+    def move(before: Column, after: Column, customers: str) -> Column:
+        moved = F.col(customers).alias("moved")
+        return F.struct(before.alias("from_status"), after.alias("to_status"), moved)
+
+    before, just_bought = status_in(month_idx - 1), status_in(since)
+    arrivals = F.array(move(F.lit("New"), just_bought, "new"))
+    changes = F.array(move(before, just_bought, "back"), move(before, status_in(month_idx), "away"))
+    moves = F.when(month_idx == since, arrivals).otherwise(changes)
+    return (
+        book.with_facts(_absences(book), F.col("months.date").alias("dates"))
+        .select(date_of(month_idx).alias("date"), F.inline(moves))
+        .where(F.col("date").isNotNull() & (F.col("moved") > 0))
+        .groupBy("date", "from_status", "to_status")
+        .agg(F.sum("moved").alias("customers"))
+    )
+
+
+def _absences(book: Book) -> DataFrame:
+    """Follow the buyers of each month ``since`` through that and every later ``month_idx``.
+
+    ``back`` of them make their next purchase in that month, and ``away`` haven't made it yet. In
+    the row of month ``since`` itself, ``new`` counts those for whom it was the first.
+    """
+    next_purchase = F.lead("month_idx").over(Window.partitionBy("customer").orderBy("date"))
     spells = (
         book.with_month_idx(purchase_months(_purchases(book.revenue)))
-        .withColumn("until", F.coalesce(F.lead("month_idx").over(in_order), beyond_the_end))
+        .withColumn("until", F.coalesce(next_purchase, F.col("month_count") + 1))
         .groupBy(F.col("month_idx").alias("since"), "until")
-        .agg(F.count("*").alias("returning"), F.count_if(F.isnull("previous")).alias("new"))
+        .agg(F.count("*").alias("buyers"), F.count_if(F.isnull("previous")).alias("new"))
     )
-    # Each spell replays the months after the next shorter one, for all who are still away then.
+    # Each spell stands for the months after the next shorter one, up to its own end.
     by_length = Window.partitionBy("since").orderBy("until")
     this_or_longer = by_length.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     first_month = F.coalesce(F.lag("until").over(by_length) + 1, F.col("since"))
-    steps = spells.withColumns(
-        {
-            "away": F.sum("returning").over(this_or_longer),
-            "new": F.sum("new").over(this_or_longer),
-            "months": F.sequence(first_month, "until"),
-        }
-    ).withColumn("month_idx", F.explode("months"))
-
-    month_idx, since = F.col("month_idx"), F.col("since")
-
-    def status_in(place: Column) -> Column:
-        return status(months_apart(F.get("dates", since - 1), F.get("dates", place - 1)), thresholds)
-
-    def move(before: Column, after: Column, customers: Column) -> Column:
-        return F.struct(before.alias("from_status"), after.alias("to_status"), customers.alias("n"))
-
-    back = F.when(month_idx == F.col("until"), F.col("returning")).otherwise(0)
-    before, fresh = status_in(month_idx - 1), status(F.lit(0), thresholds)
-    moves = F.when(month_idx == since, F.array(move(F.lit("New"), fresh, F.col("new")))).otherwise(
-        F.array(move(before, fresh, back), move(before, status_in(month_idx), F.col("away") - back))
-    )
+    back = F.when(F.col("month_idx") == F.col("until"), F.col("buyers")).otherwise(0)
     return (
-        book.with_facts(steps, F.col("months.date").alias("dates"))
-        .select(F.get("dates", month_idx - 1).alias("date"), F.inline(moves))
-        .where(F.col("date").isNotNull() & (F.col("n") > 0))
-        .groupBy("date", "from_status", "to_status")
-        .agg(F.sum("n").alias("customers"))
+        spells.withColumns(
+            {
+                "waiting": F.sum("buyers").over(this_or_longer),
+                "new": F.sum("new").over(this_or_longer),
+                "months": F.sequence(first_month, "until"),
+            }
+        )
+        .withColumn("month_idx", F.explode("months"))
+        .withColumns({"back": back, "away": F.col("waiting") - back})
+        .select("since", "month_idx", "new", "back", "away")
     )
 
 
@@ -75,13 +90,14 @@ def _active_years(revenue: DataFrame) -> DataFrame:
 
 def cohort_retention(book: Book) -> DataFrame:
     """For each year's new customers: how many bought, and for how much, in every year since."""
+    entry = F.struct("year", F.struct("customers", "revenue"))
     activity = (
         _active_years(book.revenue)
         .withColumn("cohort_year", F.min("year").over(Window.partitionBy("customer")))
         .groupBy("cohort_year", "year")
-        .agg(F.struct(F.count("*").alias("customers"), F.sum("revenue").alias("revenue")).alias("of"))
+        .agg(F.count("*").alias("customers"), F.sum("revenue").alias("revenue"))
         .groupBy("cohort_year")
-        .agg(F.map_from_entries(F.collect_list(F.struct("year", "of"))).alias("by_year"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_year"))
     )
     this_year = F.try_element_at("by_year", "year")
     size = F.try_element_at("by_year", "cohort_year").customers
@@ -115,6 +131,51 @@ def repeat_revenue_by_year(revenue: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(book: Book) -> DataFrame:
+    """How the revenue of the year before turned into each year's, customer by customer.
+
+    ``opening_revenue`` and the five movements add up to ``closing_revenue``. A customer who skips
+    a year is lapsed in that year and returned in a later one, not lost and new.
+    """
+    in_order = Window.partitionBy("customer").orderBy("year")
+    year, revenue = F.col("year"), F.col("revenue")
+    active = _active_years(book.revenue).withColumns(
+        {
+            "years_away": year - F.lag("year").over(in_order),
+            "change": revenue - F.lag("revenue").over(in_order),
+            "lapses": ~F.lead("year").over(in_order).eqNullSafe(year + 1),
+        }
+    )
+    continuing, change = F.col("years_away") == 1, F.col("change")
+    arriving = {
+        "new_revenue": sum_if(F.isnull("years_away"), "revenue"),
+        "returned_revenue": sum_if(F.col("years_away") > 1, "revenue"),
+        "expansion_revenue": sum_if(continuing & (change > 0), "change"),
+        "contraction_revenue": sum_if(continuing & (change < 0), "change"),
+    }
+    sums = {**arriving, "leaving": sum_if(F.col("lapses"), "revenue"), "total": F.sum("revenue")}
+    by_year = (
+        active.groupBy("year")
+        .agg(F.struct(*[value.alias(name) for name, value in sums.items()]).alias("sums"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("year", "sums"))).alias("by_year"))
+    )
+
+    def of(when: Column, name: str) -> Column:
+        return F.zeroifnull(F.try_element_at("by_year", when)[name])
+
+    return (
+        book.with_facts(by_year, years().alias("years"))
+        .withColumn("year", F.explode("years"))
+        .select(
+            "year",
+            of(year - 1, "total").alias("opening_revenue"),
+            *[of(year, name).alias(name) for name in arriving],
+            (-of(year - 1, "leaving")).alias("lapsed_revenue"),
+            of(year, "total").alias("closing_revenue"),
+        )
+    )
+
+
 def year_versus_trailing_rank(book: Book) -> DataFrame:
     """Each customer's rank by one year's revenue and by the 36 months to that year's end.
 
@@ -139,5 +200,6 @@ def year_versus_trailing_rank(book: Book) -> DataFrame:
         )
     )
     for basis in ("year", "t36m"):
-        rows = number_rows(rows, [F.desc(f"{basis}_revenue"), "customer"], ["year"], f"{basis}_rank")
+        order = [F.desc(f"{basis}_revenue"), "customer"]
+        rows = number_rows(rows, order, by=["year"], name=f"{basis}_rank")
     return rows.withColumn("rank_shift", F.col("year_rank") - F.col("t36m_rank"))

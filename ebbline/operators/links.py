@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.classes import rank_among
 from ebbline.functions.names import normalized_name
+from ebbline.functions.similarity import similarity
 from ebbline.operators.graph import connected_components
 from ebbline.operators.joins import lookup
-from ebbline.operators.matching import CONFIDENCES, HIGH, grade_pairs, in_name_order, score_pairs
+from ebbline.operators.matching import CONFIDENCES, HIGH, grade_pairs, in_name_order
 from ebbline.session import materialize
 
 
 def score_links(links: DataFrame) -> DataFrame:
     """The ``similarity`` of each link's names as typed; null if a name is missing."""
     names = F.sort_array(F.array("customer1", "customer2"))
-    ordered = links.withColumns({"customer1": names[0], "customer2": names[1]})
-    return score_pairs(ordered).select("link_id", "similarity")
+    return links.select("link_id", similarity(names[0], names[1]).alias("similarity"))
 
 
 def normalize_links(links: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def normalize_links(links: DataFrame) -> DataFrame:
 def grade_links(links: DataFrame) -> DataFrame:
     """What the matching rules say about each link between two different names."""
     different = (F.col("customer1") != "") & (F.col("customer1") != F.col("customer2"))
-    graded = grade_pairs(score_pairs(normalize_links(links).where(different)))
+    graded = grade_pairs(normalize_links(links).where(different))
     return graded.select("link_id", "similarity", "confidence", "reason")
 
 
@@ -58,7 +58,7 @@ def undecided_pairs(links: DataFrame, names: DataFrame) -> DataFrame:
     for end in "12":
         pairs = lookup(pairs, revenue.toDF(f"customer{end}", f"revenue{end}"), [f"customer{end}"])
 
-    def seen_from(own: str, other: str):
+    def seen_from(own: str, other: str) -> Column:
         return F.struct(
             F.col(f"customer{own}").alias("customer"),
             F.col(f"customer{other}").alias("counterpart"),

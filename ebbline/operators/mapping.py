@@ -66,7 +66,7 @@ def mapping_effect(names: DataFrame, mapping: DataFrame | None) -> DataFrame:
 
 
 def winning_edits(edits: DataFrame) -> DataFrame:
-    """Each name's latest edit: its ``edit_id`` and ``edited_target``, null if it clears the name."""
+    """Each name's latest edit: its ``edit_id`` and ``edited_target``, null if it clears it."""
     latest = latest_rows(edits.where(is_filled(NAME)), [NAME], ["edited_at", "edit_id"])
     return latest.select(NAME, "edit_id", F.nullif(F.col(TARGET), F.lit("")).alias("edited_target"))
 

@@ -32,17 +32,12 @@ def in_name_order(one: Column | str, other: Column | str) -> dict[str, Column]:
     return {"customer1": F.least(one, other), "customer2": F.greatest(one, other)}
 
 
-def score_pairs(pairs: DataFrame) -> DataFrame:
-    """Add the ``similarity`` of ``customer1`` and ``customer2``."""
-    return pairs.withColumn("similarity", similarity("customer1", "customer2"))
+def grade_pairs(pairs: DataFrame) -> DataFrame:
+    """Add ``similarity``, and ``confidence`` and ``reason`` by the first rule that holds, if any.
 
-
-def grade_pairs(scored: DataFrame) -> DataFrame:
-    """Add ``confidence`` and ``reason`` by the first rule that holds; null if none does.
-
-    ``scored`` holds normalized, non-empty names `in_name_order`, with their ``similarity``. The
-    score of their distinctive parts, which keeps "Alpha Technologies Inc" away from "Omega
-    Technologies Inc", is added as ``distinctive_similarity``.
+    ``pairs`` holds normalized, non-empty names `in_name_order`. The score of their distinctive
+    parts, which keeps "Alpha Technologies Inc" away from "Omega Technologies Inc", is added as
+    ``distinctive_similarity``.
     """
     one, other = F.lower("customer1"), F.lower("customer2")
     score = F.col("similarity")
@@ -70,10 +65,14 @@ def grade_pairs(scored: DataFrame) -> DataFrame:
         F.when(holds, F.struct(F.lit(grade).alias("confidence"), F.lit(reason).alias("reason")))
         for holds, grade, reason in rules
     ]
-    distinctive = similarity(distinctive_name("customer1"), distinctive_name("customer2"))
+    names = ["customer1", "customer2"]
+    scores = {
+        "similarity": similarity(*names),
+        "distinctive_similarity": similarity(*map(distinctive_name, names)),
+    }
     # Unpacking by a generator evaluates the rules once, even when a filter on the grade follows.
     verdict = F.inline_outer(F.array(F.coalesce(*verdicts)))
-    return scored.withColumn("distinctive_similarity", distinctive).select("*", verdict)
+    return pairs.withColumns(scores).select("*", verdict)
 
 
 def find_duplicates(
@@ -83,19 +82,12 @@ def find_duplicates(
 
     ``names`` holds distinct normalized names as ``customer``. It is read several times.
     """
-    candidates = _candidates(names, None, by, search)
-    pairs = candidates.withColumns(in_name_order("customer", "counterpart"))
-    accepted = _accepted(pairs, [*by, "customer1", "customer2"])
-    return accepted.select(*by, *DUPLICATE_PAIRS.names)
+    return _duplicates_among(_candidates(names, None, by, search), by)
 
 
 def find_added_duplicates(added: DataFrame, seen: DataFrame) -> DataFrame:
     """The pairs that `find_duplicates` gains when the names ``added`` join those ``seen``."""
-    candidates = _candidates(added, seen.unionByName(added), (), EXHAUSTIVE)
-    pairs = candidates.where(F.col("customer") != F.col("counterpart")).withColumns(
-        in_name_order("customer", "counterpart")
-    )
-    return _accepted(pairs, ["customer1", "customer2"]).select(*DUPLICATE_PAIRS.names)
+    return _duplicates_among(_candidates(added, seen.unionByName(added)))
 
 
 def best_known_matches(names: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -110,10 +102,9 @@ def best_known_matches(names: DataFrame, mapping: DataFrame) -> DataFrame:
     as_typed = known.select(F.col("best_match").alias("customer"))
     new = materialize(names.select("customer").join(as_typed, "customer", "left_anti"))
     others = known.select(F.col("counterpart").alias("customer")).distinct()
-    pairs = _candidates(new, others, (), EXHAUSTIVE).withColumns(
-        in_name_order("customer", "counterpart")
-    )
-    matches = _accepted(pairs, ["customer", "counterpart", "customer1", "customer2"])
+    candidates = _candidates(new, others).distinct()
+    pairs = candidates.withColumns(in_name_order("customer", "counterpart"))
+    matches = grade_pairs(pairs).dropna(subset="confidence")
     proposal = F.struct("best_match", "confidence", "similarity", "proposed_master")
     merit = F.struct(rank_among("confidence", CONFIDENCES), -F.col("similarity"), "best_match")
     best = (
@@ -125,28 +116,26 @@ def best_known_matches(names: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def _candidates(
-    names: DataFrame, others: DataFrame | None, by: Sequence[str], search: Search
+    names: DataFrame, others: DataFrame | None, by: Sequence[str] = (), search: Search = EXHAUSTIVE
 ) -> DataFrame:
-    """Every (customer, counterpart) that a rule may accept, with ``same_stem``.
+    """Every (customer, counterpart) that a rule may accept, on the terms of `similar_names`.
 
     Only the legal suffix rule has no similarity floor, so it needs a join of its own. That join
     is small for every stem, as the legal forms combine in a fixed number of ways.
     """
-
-    def stems(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*by, F.col("customer").alias(name), legal_stem("customer").alias("stem"))
-
-    counterparts = stems(names if others is None else others, "counterpart")
-    by_stem = stems(names, "customer").join(counterparts, [*by, "stem"]).drop("stem")
-    if others is None:
-        by_stem = by_stem.where(F.col("customer") < F.col("counterpart"))
-    by_spelling = similar_names(names, others, by, search).withColumn("same_stem", F.lit(False))
-    candidates = by_spelling.unionByName(by_stem.withColumn("same_stem", F.lit(True)))
-    return candidates.where(F.col("customer") != "")
-
-
-def _accepted(candidates: DataFrame, pair: Sequence[str]) -> DataFrame:
-    """Score each distinct ``pair`` of the candidates once, and keep those that a rule accepts."""
-    distinct = candidates.groupBy(*pair).agg(F.bool_or("same_stem").alias("same_stem"))
-    close = (F.col("similarity") > FAIRLY_SIMILAR[0]) | F.col("same_stem")
-    return grade_pairs(score_pairs(distinct).where(close)).dropna(subset="confidence")
+    names = names.where(F.col("customer") != "")
+    stem = legal_stem("customer").alias("stem")
+    second_side = names if others is None else others
+    counterparts = second_side.select(*by, F.col("customer").alias("counterpart"), stem)
+    by_stem = names.select(*by, "customer", stem).join(counterparts, [*by, "stem"]).drop("stem")
+    return similar_names(names, others, by, search).unionByName(by_stem)
+
+
+def _duplicates_among(candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    pairs = (
+        candidates.where(F.col("customer") != F.col("counterpart"))
+        .withColumns(in_name_order("customer", "counterpart"))
+        .select(*by, "customer1", "customer2")
+        .distinct()
+    )
+    return grade_pairs(pairs).dropna(subset="confidence").select(*by, *DUPLICATE_PAIRS.names)

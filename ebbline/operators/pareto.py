@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.money import fraction
@@ -42,7 +42,7 @@ def pareto_thresholds(
 ) -> DataFrame:
     """For each mark, the fewest leading customers who bring that percentage of the revenue."""
 
-    def first_reaching(mark: int):
+    def first_reaching(mark: int) -> Column:
         reached = F.col("revenue_pct") >= mark
         return F.struct(
             F.lit(mark).alias("threshold"),

@@ -77,4 +77,4 @@ def _numbered(
         .withColumns({key: F.zeroifnull(F.sum(key).over(earlier)) for key in sizes})
     )
     number = F.col("_rows") + F.col("_place") - F.col("_start") + 1
-    return ranges.join(offsets, [*by, "_range"]).withColumn(name, number)
+    return ranges.join(offsets, [*by, "_range"], "left").withColumn(name, number)

@@ -226,9 +226,9 @@ def threshold_scenarios(
         )
 
     measures = customers.select("lifetime_revenue", "peak_ttm_share", "months_since_last_purchase")
-    in_groups = measures.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(group_count - 1))))
+    every_group = F.explode(F.sequence(F.lit(0), F.lit(group_count - 1)))
     return (
-        lookup(in_groups, groups, ["group"], "inner")
+        lookup(measures.withColumn("group", every_group), groups, ["group"], "inner")
         .withColumn("limits", F.explode("profiles"))
         .withColumn("classes", classes(F.col("limits")))
         .groupBy("limits.profile", "classes.is_high_value", "classes.status")

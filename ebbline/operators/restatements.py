@@ -31,7 +31,8 @@ def standing(monthly: DataFrame) -> DataFrame:
 
 def effective_changes(monthly: DataFrame, restatements: DataFrame) -> DataFrame:
     """The winners among ``restatements`` that are newer than what the monthly table has seen."""
-    seen = monthly.dropna(subset="restatement_id").select(*MONTH_KEY, F.struct(*RECENCY).alias("seen"))
+    restated = monthly.dropna(subset="restatement_id")
+    seen = restated.select(*MONTH_KEY, F.struct(*RECENCY).alias("seen"))
     return (
         winning_restatements(restatements)
         .join(seen, MONTH_KEY, "left")

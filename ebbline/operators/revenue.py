@@ -61,6 +61,14 @@ def matrix_by_year(book: Book) -> DataFrame:
     return grid.join(sums, [*key, "year"], "left").select(*key, "year", *columns)
 
 
+def customers_as_columns(book: Book, customers: Sequence[str]) -> DataFrame:
+    """A row for every month of the book, with a zero-filled column for each of ``customers``."""
+    month = [*book.by, "date"]
+    chosen = book.revenue.where(F.col("customer").isin(*customers))
+    sums = chosen.groupBy(*month).pivot("customer", list(customers)).sum("revenue")
+    return book.axis.select(*month).join(sums, month, "left").fillna(0)
+
+
 def trailing_revenue(book: Book, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """Every customer's revenue and trailing sums at every month of the book.
 
@@ -97,8 +105,8 @@ def revenue_totals(book: Book, windows: Sequence[int] = WINDOWS) -> DataFrame:
         )
         for length in windows
     ]
-    rows = book.with_month_idx(book.revenue)
-    return rows.groupBy(*book.by, "customer").agg(F.sum("revenue").alias("lifetime_revenue"), *latest)
+    by_customer = book.with_month_idx(book.revenue).groupBy(*book.by, "customer")
+    return by_customer.agg(F.sum("revenue").alias("lifetime_revenue"), *latest)
 
 
 def lifetime_revenue(revenue: DataFrame, name: str = "lifetime_revenue") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checks that show where loading a sheet loses or misstates revenue."""
+"""Checks that show where loading loses, doubles or misstates revenue."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.money import amount, is_lost_amount, sum_if
+from ebbline.operators.joins import lookup
 from ebbline.operators.sheets import SHEET_KEY, month_cells
+from ebbline.session import materialize
 
 HALF_A_CENT = Decimal("0.005")
 
@@ -36,3 +38,19 @@ def reconcile_totals(classified: DataFrame) -> DataFrame:
         .withColumn("difference", F.col("loaded_total") - F.col("stated_total"))
         .withColumn("reconciles", F.abs("difference") < HALF_A_CENT)
     )
+
+
+def repeated_uploads(uploads: DataFrame) -> DataFrame:
+    """Each upload that has the same bytes as an earlier one, with that ``original``.
+
+    Loading counts every file, so a copy under another name doubles its workbook's revenue. Only
+    digests are shuffled.
+    """
+    digests = materialize(
+        uploads.where(F.length("content") > 0).select(
+            "source", "modified_at", F.sha2("content", 256).alias("digest")
+        )
+    )
+    first = F.min_by("source", F.struct("modified_at", "source")).alias("original")
+    traced = lookup(digests, digests.groupBy("digest").agg(first), ["digest"])
+    return traced.where(F.col("source") != F.col("original")).select("source", "original")

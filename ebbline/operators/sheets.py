@@ -73,10 +73,7 @@ def workbook_faults(layouts: DataFrame) -> DataFrame:
     sheet_error = F.when(F.col("header_row").isNull(), "no_header").when(
         F.size("month_columns") == 0, "no_month_column"
     )
-    of_sheets = (
-        layouts.where(F.col("year").isNotNull())
-        .select(*SHEET_KEY, sheet_error.alias("error"))
-    )
+    of_sheets = layouts.dropna(subset="year").select(*SHEET_KEY, sheet_error.alias("error"))
     file_error = F.when(F.count("sheet") == 0, "unreadable").when(
         F.count("year") == 0, "no_year_sheet"
     )
@@ -85,7 +82,7 @@ def workbook_faults(layouts: DataFrame) -> DataFrame:
 
 
 def classify_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The rows of the sheets in ``layouts``, with that layout, ``customer_raw`` and ``row_kind``."""
+    """Add to each row its sheet's layout, the name on it (``customer_raw``) and ``row_kind``."""
     name = F.lower("customer_raw")
     row_kind = (
         F.when(F.col("year").isNull(), "other_sheet")
@@ -97,7 +94,7 @@ def classify_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
         .otherwise("customer")
     )
     return (
-        lookup(rows, layouts, SHEET_KEY, "inner")
+        lookup(rows, layouts, SHEET_KEY)
         .withColumn("customer_raw", trimmed(F.get("cells", "customer_column")))
         .withColumn("row_kind", row_kind)
     )
@@ -105,7 +102,8 @@ def classify_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def month_cells(lines: DataFrame, *kept: str) -> DataFrame:
     """Unpivot classified rows: columns ``kept``, then ``month_column``, ``date`` and ``cell``."""
-    columns = lines.select(*kept, "cells", F.inline("month_columns"))
+    # A plain inline would make the layout join an inner one, in which the rows could be broadcast.
+    columns = lines.select(*kept, "cells", F.inline_outer("month_columns")).dropna(subset="date")
     cell = F.get("cells", "month_column").alias("cell")
     return columns.select(*kept, "month_column", "date", cell)
 

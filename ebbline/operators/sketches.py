@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.money import fraction
@@ -29,7 +29,7 @@ def estimate_active_customers(revenue: DataFrame, windows: Sequence[int] = WINDO
     # From here on there is one row per month.
     in_order = Window.orderBy("date")
 
-    def estimate(length: int):
+    def estimate(length: int) -> Column:
         buyers = F.hll_union_agg("buyers").over(in_order.rowsBetween(1 - length, 0))
         return F.struct(
             F.lit(length).alias("window_months"),
@@ -54,10 +54,8 @@ def estimate_pareto_curve(customers: DataFrame) -> DataFrame:
     A quantile sketch picks a cut-off near each target rank. Exact counts and sums between the
     cut-offs then give the cumulative revenue at the nearest rank that has the cut-off's value.
     """
-    values = materialize(
-        customers.select("lifetime_revenue", F.col("lifetime_revenue").cast("double").alias("value"))
-    )
-    value, cutoff = F.col("value"), F.col("cutoff_revenue")
+    values = materialize(customers.select("lifetime_revenue"))
+    value, cutoff = F.col("lifetime_revenue").cast("double"), F.col("cutoff_revenue")
     quantiles = F.percentile_approx(-value, [pct / 100 for pct in range(1, 101)], QUANTILE_ACCURACY)
     overall = materialize(
         values.agg(

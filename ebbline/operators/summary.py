@@ -113,7 +113,8 @@ def top_ten_persistence(book: Book) -> DataFrame:
     )
     warmup = F.when(F.col("is_first"), F.least("month_count", F.lit(TTM - 1))).otherwise(0)
     with_warmup = (F.col("places") + warmup) / F.col("month_count")
-    return placed.select(*key, "top10_ttm_persistence", with_warmup.alias("persistence_with_warmup"))
+    placed = placed.withColumn("persistence_with_warmup", with_warmup)
+    return placed.select(*key, "top10_ttm_persistence", "persistence_with_warmup")
 
 
 def customer_summary(

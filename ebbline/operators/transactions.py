@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,22 +27,33 @@ def _posting_fault() -> Column:
     return F.when(F.isnull("invoice_date"), "no_invoice_date").when(has_no_name, "no_customer")
 
 
+def _once_each(postings: DataFrame) -> DataFrame:
+    """Drop redelivered copies, most of them before the shuffle, as one posting may flood a feed.
+
+    A stream keeps the ids it has seen for good: a posting counts however late it comes, so no
+    watermark can say that a copy of it won't.
+    """
+    if not postings.isStreaming:
+        return postings.distinct()
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["posting_id"], return_index=True)[1])
+
+    return postings.mapInArrow(thin_out, postings.schema).dropDuplicates(["posting_id"])
+
+
 def invalid_postings(postings: DataFrame) -> DataFrame:
     """Each posting that cannot be booked, once, with its ``reason``. Works on streams too."""
-    faulty = postings.withColumn("reason", _posting_fault()).dropna(subset="reason")
-    return faulty.dropDuplicates(["posting_id"])
+    return _once_each(postings.withColumn("reason", _posting_fault()).dropna(subset="reason"))
 
 
 def valid_postings(postings: DataFrame) -> DataFrame:
     """Each other posting, once, with its normalized ``customer`` and its month as ``date``.
 
-    A missing amount is 0. On a stream, the ids seen are kept for good: a posting counts however
-    late it comes, so no watermark can say that a copy of it won't.
+    A missing amount is 0. Works on streams too.
     """
-    valid = postings.where(_posting_fault().isNull())
-    # Rows with one id are copies. A batch drops them faster by whole row; a stream keeps only ids.
-    distinct = valid.dropDuplicates(["posting_id"]) if postings.isStreaming else valid.distinct()
-    return distinct.withColumns(
+    return _once_each(postings.where(_posting_fault().isNull())).withColumns(
         {
             "customer": normalized_name("customer_raw"),
             "date": F.trunc("invoice_date", "month"),
@@ -58,6 +73,7 @@ def detail_from_postings(postings: DataFrame, mapping: DataFrame | None = None)
     next_invoiced = F.lead("date").over(Window.partitionBy("customer").orderBy("date"))
     idle = F.coalesce(months_apart("date", next_invoiced) - 1, months_apart("date", "data_end"))
     date = F.add_months("date", F.col("offset"))
+    revenue = F.when(F.col("offset") == 0, F.col("revenue")).otherwise(0)
     return (
         with_book_facts(months, months.agg(F.max("date").alias("data_end")))
         .withColumn("idle", idle.cast("int"))
@@ -67,7 +83,7 @@ def detail_from_postings(postings: DataFrame, mapping: DataFrame | None = None)
             F.year(date).alias("year"),
             F.month(date).alias("month"),
             "customer",
-            F.when(F.col("offset") == 0, F.col("revenue")).otherwise(0).cast(MONEY).alias("revenue"),
+            revenue.cast(MONEY).alias("revenue"),
         )
     )
 

@@ -55,21 +55,31 @@ def merge_restatements(restatements: DataFrame, outputs: Outputs) -> Version:
 def publish_figures(outputs: Outputs, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Version:
     """Bring the customer figures up to the monthly table, showing each ``previous_status``.
 
-    The figures note which version of the table they reflect. If that is still the current one
-    there is nothing to do; otherwise only the changes since are worked in.
+    The figures note which version of the table they reflect, and only the changes since then are
+    worked in. If there are none, the published figures stay as they are.
     """
-    table, source, last = monthly_table(outputs), outputs.monthly.current(), outputs.figures.latest()
-    notes = {"reflects": source.number, "thresholds": repr(thresholds)}
-    if last and notes.items() <= last.notes.items():
-        return last
+    table, last = monthly_table(outputs), outputs.figures.latest()
+    source = outputs.monthly.current()
+    reflected = None
+    if last and last.notes["reflects"] >= source.notes["started_in"]:
+        reflected = outputs.monthly.numbered(last.notes["reflects"])
+        same_thresholds = last.notes["thresholds"] == repr(thresholds)
+        if same_thresholds and table.changes_since(reflected).isEmpty():
+            return last
+
     monthly = table.read(source)
-    with outputs.figures.publishing(**notes) as version:
-        if last and last.notes["reflects"] >= source.notes["started_in"]:
-            figures = _refreshed(table, monthly, last, version)
+    with outputs.figures.publishing(reflects=source.number, thresholds=repr(thresholds)) as version:
+        if reflected:
+            changes = table.changes_since(reflected)
+            replaced = table.read(reflected).join(changes, MONTH_KEY, "left_semi")
+            version.write(MONTHS, restated.recount_months(last.read(MONTHS), replaced, changes))
+            before, window = _latest_months(last), _latest_months(version)
+            figures = restated.refresh_figures(last.read(FIGURES), monthly, changes, before, window)
         else:
             version.write(MONTHS, restated.rows_per_month(monthly))
-            figures = restated.customer_figures(monthly, _latest_months(version))
-        version.write(FIGURES, _with_statuses(figures, _latest_months(version), last, thresholds))
+            window = _latest_months(version)
+            figures = restated.customer_figures(monthly, window)
+        version.write(FIGURES, _with_statuses(figures, window, last, thresholds))
     return version
 
 
@@ -86,15 +96,6 @@ def read_figures(version: Version) -> DataFrame:
     )
 
 
-def _refreshed(table: KeyedTable, monthly: DataFrame, last: Version, version: Version) -> DataFrame:
-    reflected = table.versions.numbered(last.notes["reflects"])
-    changes = table.changes_since(reflected)
-    replaced = table.read(reflected).join(changes, MONTH_KEY, "left_semi")
-    version.write(MONTHS, restated.recount_months(last.read(MONTHS), replaced, changes))
-    windows = _latest_months(last), _latest_months(version)
-    return restated.refresh_figures(last.read(FIGURES), monthly, changes, *windows)
-
-
 def _latest_months(version: Version) -> list[datetime.date]:
     """The TTM window, newest month first."""
     return [month.date for month in version.read(MONTHS).orderBy(F.desc("date")).take(TTM)]

@@ -18,12 +18,9 @@ from ebbline.operators.master import Merge, build_master
 from ebbline.plans.loading import QUARANTINE, REJECTED, Loaded
 from ebbline.plans.outputs import Outputs
 from ebbline.session import concurrently, materialize
-from ebbline.sources.csv_files import read_csv
-from ebbline.sources.masters import EDITABLE_COPY, MASTER_TABLE, read_master, write_master
+from ebbline.sources.masters import MAPPING_TABLE, read_editable_copy, read_master, write_master
 from ebbline.sources.versions import Version
 
-MAPPING_TABLE = "entries"
-
 
 def mapping_in_force(outputs: Outputs, master: str | None = None) -> DataFrame | None:
     """The mapping of the named ``master``; by default of the one in the output folder, if any."""
@@ -69,9 +66,7 @@ def accept_review(outputs: Outputs, edits: DataFrame | None = None) -> Version:
 
     A log of ``edits`` is applied on top: each name's latest edit goes onto all its rows.
     """
-    current = outputs.master.current()
-    schema = current.read(MASTER_TABLE).schema
-    master = read_csv(outputs.spark, current.path_of(EDITABLE_COPY), schema, [NAME, TARGET])
+    master = read_editable_copy(outputs.master.current())
     if edits is not None:
         master = edit_master_rows(master, edits)
     return import_master(materialize(master), outputs)

@@ -1,4 +1,4 @@
-"""Results as spreadsheets: for the whole business, or for each workbook's owner separately."""
+"""The published results as spreadsheets, for people who don't query tables."""
 
 from __future__ import annotations
 
@@ -7,24 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.classes import ACTIVE, rank_among
+from ebbline.functions.classes import rank_among
 from ebbline.operators import reports
 from ebbline.operators.book import Book
-from ebbline.operators.mapping import apply_mapping, effective_mapping
-from ebbline.operators.master import Merge, build_master, mapping_of
 from ebbline.operators.revenue import matrix_by_year
-from ebbline.plans.analytics import CONCENTRATION, MATRIX, METADATA, SUMMARY, write_analytics
-from ebbline.plans.loading import REJECTED, load_sheets
+from ebbline.plans.analytics import CONCENTRATION, MATRIX, METADATA, SUMMARY
 from ebbline.plans.outputs import Outputs
-from ebbline.schemas import REVENUE_DETAIL
 from ebbline.sources.details import DETAIL_TABLE
-from ebbline.sources.masters import MASTER_TABLE, entries_in_workbooks
+from ebbline.sources.masters import MASTER_TABLE
 from ebbline.sources.versions import Version
-from ebbline.sources.xlsx import MAX_ROWS
-from ebbline.sources.xlsx_export import Sheet, write_workbooks
-from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
+from ebbline.sources.workbook_sink import Sheet, write_workbooks
 
-OWNER = "source"
 FILES = "files"
 FILE_INDEX = "file_index"
 MASTER_WORKBOOK = "customers"
@@ -34,108 +27,46 @@ def publish_workbooks(outputs: Outputs) -> Version:
     """Publish the latest master, revenue detail, analytics and reports as xlsx files."""
     master = outputs.master.current().read(MASTER_TABLE)
     detail = outputs.revenue.current().read(DETAIL_TABLE)
-    contents = _workbook_contents(master, detail, outputs.analytics.current())
+    contents = result_workbooks(master, detail, outputs.analytics.current())
     with outputs.workbooks.publishing() as version:
         version.write(FILE_INDEX, write_workbooks(contents, version.path_of(FILES)))
     return version
 
 
-def publish_per_workbook(
-    rows: DataFrame,
-    outputs: Outputs,
-    merge: Merge = Merge.NOTHING,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
-) -> Version:
-    """Run the whole job for every workbook in sheet ``rows`` as if it were the only one.
-
-    This is one plan keyed by ``source``, not a loop, and a very large workbook is spread over the
-    cluster like any other. Each owner gets a folder of xlsx files: the results, or the reasons for
-    rejection. What owners changed in their last delivered master is carried on.
-    """
-    by = [OWNER]
-    loaded = load_sheets(rows, by=by)
-    master = build_master(loaded.revenue, _owners_mappings(outputs), merge, by)
-    with outputs.deliverables.publishing() as version:
-        version.write_all({MASTER_TABLE: master, REJECTED: loaded.faults})
-        master = version.read(MASTER_TABLE)
-        mapped = apply_mapping(loaded.revenue, mapping_of(master, by), by)
-        version.write(DETAIL_TABLE, mapped.select(*by, *REVENUE_DETAIL.names))
-        detail = version.read(DETAIL_TABLE)
-        write_analytics(version, Book(detail, by), thresholds)
-        contents = _workbook_contents(master, detail, version, by)
-        contents[REJECTED] = [Sheet("Rejected", version.read(REJECTED), then_by=F.col("sheet"))]
-        version.write(FILE_INDEX, write_workbooks(contents, version.path_of(FILES), OWNER))
-    return version
-
-
-def delivery_overview(version: Version) -> DataFrame:
-    """One row per workbook of `publish_per_workbook`: what its owner got, with key figures."""
-    files = version.read(FILE_INDEX).groupBy(F.col("folder").alias(OWNER))
-    master = version.read(MASTER_TABLE).groupBy(OWNER)
-    customers = version.read(SUMMARY).groupBy(OWNER)
-    is_pair = F.col("customer_normalized") < F.col("potential_duplicate")
-    return (
-        files.agg(F.count("*").alias("files"))
-        .join(master.agg(F.count_if(is_pair).alias("duplicate_pairs")), OWNER, "left")
-        .join(
-            customers.agg(
-                F.count("*").alias("customers"),
-                F.count_if("is_high_value").alias("high_value_customers"),
-                F.count_if(F.col("status") == ACTIVE).alias("active_customers"),
-                F.sum("lifetime_revenue").alias("lifetime_revenue"),
-            ),
-            OWNER,
-            "left",
-        )
-        .withColumn("is_rejected", F.isnull("customers"))
-    )
+def result_workbooks(
+    master: DataFrame, detail: DataFrame, analytics: Version, by: Sequence[str] = ()
+) -> dict[str, list[Sheet]]:
+    """The sheets of the four workbooks, by file name."""
+    return {
+        MASTER_WORKBOOK: [Sheet("Customer_Master", master, F.col("review_position"))],
+        "revenue_detail": [Sheet("Revenue_Detail", detail, F.unix_date("date"), F.col("customer"))],
+        "analytics": _analytics_sheets(analytics, by),
+        "reports": _report_sheets(analytics.read(SUMMARY), by),
+    }
 
 
-def _owners_mappings(outputs: Outputs) -> DataFrame | None:
-    """The mapping in each owner's last delivered master, as the owner left it."""
-    previous = outputs.deliverables.latest()
-    if previous is None:
-        return None
-    files = outputs.spark.read.load(
-        previous.path_of(FILES),
-        "binaryFile",
-        recursiveFileLookup=True,
-        pathGlobFilter=f"{MASTER_WORKBOOK}{{,-[0-9]*}}.xlsx",
-    )
-    path = F.col("source")
-    volume = F.zeroifnull(F.regexp_extract(path, r"-([0-9]+)\.xlsx\z", 1).try_cast("long"))
-    entries = entries_in_workbooks(files.select(F.col("path").alias("source"), "content")).withColumns(
-        {OWNER: F.element_at(F.split(path, "/"), -2), "row_order": volume * MAX_ROWS + F.col("row_order")}
-    )
-    return effective_mapping(entries, [OWNER])
+def _analytics_sheets(analytics: Version, by: Sequence[str]) -> list[Sheet]:
+    customer, position = F.col("customer"), F.col("position")
+    matrix = matrix_by_year(Book(analytics.read(MATRIX), by))
+    return [
+        Sheet("Metadata", analytics.read(METADATA), then_by=F.col("value")),
+        Sheet("Customer_Summary", analytics.read(SUMMARY), -F.col("lifetime_revenue"), customer),
+        Sheet("Monthly_Matrix", matrix, F.col("year"), customer),
+        Sheet("Rolling_Concentration", analytics.read(CONCENTRATION), F.unix_date("date")),
+        Sheet("Top25_Lifetime", analytics.read("top_customers_lifetime"), position),
+        Sheet("Top25_TTM", analytics.read("top_customers_ttm"), position),
+        Sheet("Top25_PeakTTMShare", analytics.read("top_customers_peak_share"), position),
+    ]
 
 
-def _workbook_contents(
-    master: DataFrame, detail: DataFrame, analytics: Version, by: Sequence[str] = ()
-) -> dict[str, list[Sheet]]:
-    summary = analytics.read(SUMMARY)
-    customer, position, day = F.col("customer"), F.col("position"), F.unix_date("date")
-    status_order, tier_order = reports.status_order(), reports.tier_order()
-    section_order = rank_among("section", reports.SECTIONS)
+def _report_sheets(summary: DataFrame, by: Sequence[str]) -> list[Sheet]:
     listing = reports.churn_listing(summary, by)
     high_value, other = (listing.where(F.col("section") == name) for name in reports.SECTIONS)
-    return {
-        MASTER_WORKBOOK: [Sheet("Customer_Master", master, F.col("review_position"))],
-        "revdata": [Sheet("Revenue_Detail", detail, day, customer)],
-        "analytics": [
-            Sheet("Metadata", analytics.read(METADATA), then_by=F.col("value")),
-            Sheet("Customer_Summary", summary, -F.col("lifetime_revenue"), customer),
-            Sheet("Monthly_Matrix", matrix_by_year(Book(analytics.read(MATRIX), by)), F.col("year"), customer),
-            Sheet("Rolling_Concentration", analytics.read(CONCENTRATION), day),
-            Sheet("Top25_Lifetime", analytics.read("top_customers_lifetime"), position),
-            Sheet("Top25_TTM", analytics.read("top_customers_ttm"), position),
-            Sheet("Top25_PeakTTMShare", analytics.read("top_customers_peak_share"), position),
-        ],
-        "reports": [
-            Sheet("High_Value_Customers", high_value, position),
-            Sheet("Other_Customers", other, position),
-            Sheet("Churn_Subtotals", reports.churn_subtotals(summary, by), section_order, status_order),
-            Sheet("Segment_Matrix", reports.segment_matrix(summary, by), tier_order, status_order),
-            Sheet("Key_Insights", reports.segment_insights(summary, by)),
-        ],
-    }
+    section, status = rank_among("section", reports.SECTIONS), reports.status_order()
+    return [
+        Sheet("High_Value_Customers", high_value, F.col("position")),
+        Sheet("Other_Customers", other, F.col("position")),
+        Sheet("Churn_Subtotals", reports.churn_subtotals(summary, by), section, status),
+        Sheet("Segment_Matrix", reports.segment_matrix(summary, by), reports.tier_order(), status),
+        Sheet("Key_Insights", reports.segment_insights(summary, by)),
+    ]

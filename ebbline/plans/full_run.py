@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cached_property, partial
 
 from pyspark.sql import SparkSession
 
@@ -18,15 +18,18 @@ from ebbline.plans.loading import Loaded, load_sheets
 from ebbline.plans.outputs import Outputs
 from ebbline.plans.reports import publish_chart_data, publish_churn_report, publish_segment_matrix
 from ebbline.plans.revenue import publish_detail
-from ebbline.schemas import CUSTOMER_MASTER, REVENUE_DETAIL
+from ebbline.schemas import CUSTOMER_MASTER
 from ebbline.session import concurrently
-from ebbline.sources.details import DETAIL_TABLE
+from ebbline.sources.details import read_detail
 from ebbline.sources.files import Location
 from ebbline.sources.masters import MASTER_TABLE, locate_master
 from ebbline.sources.versions import Version, Versions
 from ebbline.sources.workbooks import read_sheet_rows
 from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
+# Where a stage publishes, and the job that does it.
+Stages = dict[Versions, Callable[[], Version]]
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -53,60 +56,82 @@ def run_all(
     from its first unfinished stage, provided that settings and input are still the same; otherwise
     a new run starts. The sheets are loaded at most once, and only if a stage needs them.
     """
-    run = _start_or_resume(spark, settings, resume)
-    outputs = Outputs(spark, settings.output, run=run.number)
-    thresholds = settings.thresholds
-    rebuilt: set[str] = set()
-
-    def stage(name: str, publish: Callable[[], Version], after: str | None = None) -> Version:
-        versions: Versions = getattr(outputs, name)
-        version = versions.latest()
-        if after in rebuilt or version is None or version.notes.get("run") != run.number:
-            version = publish()
-            rebuilt.add(name)
-            progress(name)
-        return version
-
-    @cache
-    def loaded() -> Loaded:
-        return load_sheets(read_sheet_rows(spark, settings.input), settings.strict)
-
-    def master_stage() -> Version:
-        earlier = run.notes["previous_master"]
-        previous = mapping_in_force(outputs, earlier) if earlier else None
-        return publish_master(loaded(), outputs, previous, settings.merge, settings.search)
-
-    def revenue_stage() -> Version:
-        return publish_detail(loaded(), outputs, mapping_of(master.read(MASTER_TABLE, CUSTOMER_MASTER)))
-
-    def analytics_stage() -> Version:
-        detail = revenue.read(DETAIL_TABLE, REVENUE_DETAIL)
-        return publish_analytics(detail, outputs, thresholds, progress)
-
-    master = stage("master", master_stage)
-    revenue = stage("revenue", revenue_stage, after="master")
-    analytics = Analytics(stage("analytics", analytics_stage, after="revenue"))
-
-    final_stages: dict[str, Callable[[], Version]] = {}
-    if settings.reports:
-        final_stages["churn_report"] = lambda: publish_churn_report(analytics, outputs, Tier.ALL, thresholds)
-        final_stages["segment_matrix"] = lambda: publish_segment_matrix(analytics, outputs, thresholds)
-    if settings.charts:
-        final_stages["charts"] = lambda: publish_chart_data(analytics, outputs, thresholds)
-    if settings.workbooks:
-        final_stages["workbooks"] = lambda: publish_workbooks(outputs)
-    concurrently(spark, [partial(stage, *final, after="analytics") for final in final_stages.items()])
-    return outputs
-
-
-def _start_or_resume(spark: SparkSession, settings: RunSettings, resume: bool) -> Version:
-    """The record of a run. It fixes the previous master, so a restart never takes its own for it."""
+    run = _Run(_run_record(spark, settings, resume), settings, progress)
+    run.finish()
+    return run.outputs
+
+
+def _run_record(spark: SparkSession, settings: RunSettings, resume: bool) -> Version:
+    """The record fixes the previous master, so a restart never takes the run's own for it."""
     outputs = Outputs(spark, settings.output)
     identity = [repr(settings), Location(spark, settings.input).require("Input").stamp()]
     latest = outputs.runs.latest()
     if resume and latest and latest.notes["identity"] == identity:
         return latest
-    previous = settings.master or (outputs.master.latest() and outputs.master.folder)
-    previous = previous and locate_master(spark, previous)
-    with outputs.runs.publishing(identity=identity, previous_master=previous) as run:
-        return run
+    previous = None
+    if settings.master or outputs.master.latest():
+        previous = locate_master(spark, settings.master or outputs.master.folder)
+    with outputs.runs.publishing(identity=identity, previous_master=previous) as record:
+        return record
+
+
+class _Run:
+    def __init__(self, record: Version, settings: RunSettings, progress: Progress):
+        self.spark = record.spark
+        self.record = record
+        self.settings = settings
+        self.progress = progress
+        self.outputs = Outputs(self.spark, settings.output, run=record.number)
+        self.has_published = False
+
+    def finish(self) -> None:
+        self._complete({self.outputs.master: self._master})
+        self._complete({self.outputs.revenue: self._revenue})
+        self._complete({self.outputs.analytics: self._analytics})
+        self._complete(self._optional_stages())
+
+    def _complete(self, stages: Stages) -> None:
+        """Run independent stages side by side. Once one has run, all later ones are out of date."""
+        due = [stage for stage in stages if self.has_published or not self._is_finished(stage)]
+        concurrently(self.spark, [stages[stage] for stage in due])
+        for stage in due:
+            self.has_published = True
+            self.progress(stage.name)
+
+    def _is_finished(self, stage: Versions) -> bool:
+        latest = stage.latest()
+        return latest is not None and latest.notes.get("run") == self.record.number
+
+    @cached_property
+    def _loaded(self) -> Loaded:
+        return load_sheets(read_sheet_rows(self.spark, self.settings.input), self.settings.strict)
+
+    def _master(self) -> Version:
+        path, settings = self.record.notes["previous_master"], self.settings
+        previous = mapping_in_force(self.outputs, path) if path else None
+        return publish_master(self._loaded, self.outputs, previous, settings.merge, settings.search)
+
+    def _revenue(self) -> Version:
+        master = self.outputs.master.current().read(MASTER_TABLE, CUSTOMER_MASTER)
+        return publish_detail(self._loaded, self.outputs, mapping_of(master))
+
+    def _analytics(self) -> Version:
+        detail = read_detail(self.spark, self.outputs.revenue.folder)
+        return publish_analytics(detail, self.outputs, self.settings.thresholds, self.progress)
+
+    def _optional_stages(self) -> Stages:
+        outputs, settings = self.outputs, self.settings
+        analytics = Analytics(outputs.analytics.current())
+
+        def report(job: Callable[..., Version], **options: object) -> Callable[[], Version]:
+            return partial(job, analytics, outputs, thresholds=settings.thresholds, **options)
+
+        stages: Stages = {}
+        if settings.reports:
+            stages[outputs.churn_report] = report(publish_churn_report, tier=Tier.ALL)
+            stages[outputs.segment_matrix] = report(publish_segment_matrix)
+        if settings.charts:
+            stages[outputs.charts] = report(publish_chart_data)
+        if settings.workbooks:
+            stages[outputs.workbooks] = partial(publish_workbooks, outputs)
+        return stages

@@ -16,7 +16,7 @@ from ebbline.operators.sheets import (
     workbook_faults,
 )
 from ebbline.plans.outputs import Outputs
-from ebbline.session import materialize, spool
+from ebbline.session import across_cores, materialize, spool
 from ebbline.sources.versions import Version
 
 REJECTED = "rejected"
@@ -38,7 +38,8 @@ def load_sheets(rows: DataFrame, strict: bool = False, by: Sequence[str] = ()) -
     faults = workbook_faults(layouts)
     if strict:
         _refuse_faults(faults)
-    return Loaded(trim_empty_final_months(spool(flatten_sheets(rows, layouts)), by), faults)
+    lines = spool(flatten_sheets(across_cores(rows), layouts))
+    return Loaded(trim_empty_final_months(lines, by), faults)
 
 
 def validate_sheets(rows: DataFrame, outputs: Outputs, strict: bool = False) -> Version:

@@ -44,8 +44,12 @@ def publish_churn_report(
         version.write(LISTING, lines.select("*", *labels, data_range))
 
     def write_subtotals() -> None:
-        labels = [money_label(F.col(f"{of}_revenue")).alias(f"{of}_label") for of in ("total", "avg")]
-        subtotals = reports.churn_subtotals(customers).select("*", *labels, data_range)
+        subtotals = reports.churn_subtotals(customers).select(
+            "*",
+            money_label(F.col("total_revenue")).alias("total_label"),
+            money_label(F.col("avg_revenue")).alias("avg_label"),
+            data_range,
+        )
         version.write(SUBTOTALS, _in_one_file(subtotals, "section", reports.status_order()))
 
     with outputs.churn_report.publishing(tier=tier.value) as version:

@@ -149,7 +149,8 @@ loaded AS (
 # After ``loaded``.
 NAMES = """
 names AS (
-    SELECT customer, string_agg(DISTINCT customer_raw, ', ' ORDER BY customer_raw) AS raw_variations,
+    SELECT customer,
+           string_agg(DISTINCT customer_raw, ', ' ORDER BY customer_raw) AS raw_variations,
            count(DISTINCT customer_raw) AS spellings, sum(revenue) AS net_revenue
     FROM loaded GROUP BY customer
 )"""
@@ -229,7 +230,8 @@ duplicates AS (SELECT * FROM graded WHERE confidence IS NOT NULL)"""
 # After ``edges(customer1, customer2)``.
 CLUSTERS = """
 neighbours AS (
-    SELECT DISTINCT unnest([customer1, customer2]) AS customer, unnest([customer2, customer1]) AS next
+    SELECT DISTINCT unnest([customer1, customer2]) AS customer,
+                    unnest([customer2, customer1]) AS next
     FROM edges WHERE customer1 <> customer2
 ),
 reached(customer, origin) AS (
@@ -263,13 +265,15 @@ grid AS (
 ),
 ranked AS (
     SELECT *, sum(value) OVER (PARTITION BY window_months, date) AS total,
-           row_number() OVER (PARTITION BY window_months, date ORDER BY value DESC, customer) AS place
+           row_number() OVER (
+               PARTITION BY window_months, date ORDER BY value DESC, customer) AS place
     FROM (SELECT customer, date, unnest([12, 24, 36]) AS window_months,
                  unnest([t12, t24, t36]) AS value FROM grid)
     WHERE value IS NOT NULL
 ),
 purchases AS (
-    SELECT customer, date, revenue, lag(date) OVER (PARTITION BY customer ORDER BY date) AS previous,
+    SELECT customer, date, revenue,
+           lag(date) OVER (PARTITION BY customer ORDER BY date) AS previous,
            date_diff('month', previous, date) - 1 AS gap
     FROM monthly WHERE is_active
 ),
@@ -298,7 +302,8 @@ summary AS (
            {status("months_since_last_purchase")} AS status,
            lifetime >= 1000000 OR coalesce(peak_ttm_share >= 0.02, false) AS is_high_value,
            CASE WHEN status <> 'Active' THEN ''
-                WHEN t12 >= 2000000 AND (tenure_months >= 36 OR lifetime >= 5000000) THEN 'Strategic'
+                WHEN t12 >= 2000000 AND (tenure_months >= 36 OR lifetime >= 5000000)
+                    THEN 'Strategic'
                 WHEN t12 >= 1000000 THEN 'High Value' ELSE 'Mid Value' END AS segment
     FROM everyone JOIN activity USING (customer) JOIN grid USING (customer)
     JOIN span ON date = data_end LEFT JOIN importance USING (customer)

@@ -5,21 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.functions.names import normalized_name
-from ebbline.operators import concentration, pareto, sketches
+from ebbline.operators import concentration, pareto, revenue, sketches
 from ebbline.operators.book import TTM
 from ebbline.operators.mapping import effective_mapping
-from ebbline.operators.revenue import lifetime_revenue
 from ebbline.queries.common import detail_book, with_doubles
 from ebbline.sources.tables import read_table
 
 
 def _lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifetime_revenue(read_table(spark, data_dir, "revenue_detail"))
+    return revenue.lifetime_revenue(read_table(spark, data_dir, "revenue_detail"))
 
 
 def _named_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    revenue = read_table(spark, data_dir, "revenue_long")
-    return revenue.withColumn("customer", normalized_name("customer_raw"))
+    rows = read_table(spark, data_dir, "revenue_long")
+    return rows.withColumn("customer", normalized_name("customer_raw"))
 
 
 def rolling_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +26,12 @@ def rolling_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(concentration.rolling_concentration(detail_book(spark, data_dir)))
 
 
+def trailing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue of all customers together in every trailing 12, 24 and 36 month window."""
+    totals = revenue.trailing_totals(detail_book(spark, data_dir))
+    return with_doubles(totals.drop("month_idx"))
+
+
 def trailing_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest customers of every trailing window, with own and cumulative shares."""
     leaders = concentration.trailing_leaders(detail_book(spark, data_dir))
@@ -57,10 +62,11 @@ def pareto_curve_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much concentration duplicate names hide: measured before and after the master."""
     mapping = effective_mapping(read_table(spark, data_dir, "prior_master"))
-    return with_doubles(concentration.consolidation_impact(_named_revenue(spark, data_dir), mapping))
+    rows = _named_revenue(spark, data_dir)
+    return with_doubles(concentration.consolidation_impact(rows, mapping))
 
 
 def workbook_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook, taken as a business of its own: its latest dependence on top customers."""
-    revenue = _named_revenue(spark, data_dir)
-    return with_doubles(concentration.latest_concentration(revenue, by=["source"]))
+    rows = _named_revenue(spark, data_dir)
+    return with_doubles(concentration.latest_concentration(rows, by=["source"]))

@@ -4,7 +4,8 @@ from ebbline.queries.common_sql import FLATTENED, MAPPED, MAPPING, STORED_ANALYT
 
 
 def _top_share(count: int, window: str = "true") -> str:
-    return share(f"sum(value) FILTER ({window} AND place <= {count})", f"max(total) FILTER ({window})")
+    largest = f"sum(value) FILTER ({window} AND place <= {count})"
+    return share(largest, f"max(total) FILTER ({window})")
 
 
 def _window_columns(length: int) -> str:
@@ -26,6 +27,10 @@ SELECT date, month_total::DOUBLE AS total_monthly_revenue,
 FROM axis LEFT JOIN ranked USING (date) GROUP BY date, month_total
 """
 
+TRAILING_TOTALS = f"""
+WITH {STORED_ANALYTICS} SELECT DISTINCT window_months, date, total::DOUBLE AS total FROM ranked
+"""
+
 TRAILING_TOP_CUSTOMERS = f"""
 WITH {STORED_ANALYTICS}
 SELECT window_months, date, place::INT AS position, customer, value::DOUBLE AS trailing_revenue,
@@ -94,7 +99,8 @@ kept AS (
 ranked AS (
     SELECT *, sum(value) OVER (PARTITION BY source) AS total,
            row_number() OVER (PARTITION BY source ORDER BY value DESC, customer) AS place
-    FROM (SELECT source, data_end, customer, sum(if(dates >= 12 AND back <= 12, revenue, 0)) AS value
+    FROM (SELECT source, data_end, customer,
+                 sum(if(dates >= 12 AND back <= 12, revenue, 0)) AS value
           FROM kept GROUP BY ALL)
 )
 SELECT source, data_end, count(*) AS customers, max(total)::DOUBLE AS total_trailing_12m,

@@ -24,6 +24,11 @@ def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_files(read_files(spark, uploads_folder(spark, data_dir)))
 
 
+def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads that are copies of an earlier one, and so would count its revenue twice."""
+    return sheet_checks.repeated_uploads(read_table(spark, data_dir, "workbook_files"))
+
+
 def ingest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why workbooks cannot be loaded. Their rows are put in quarantine."""
     rows = read_table(spark, data_dir, "sheet_rows")
@@ -49,7 +54,7 @@ def sheet_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unparsed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells, such as '1,200' or '#REF!', that load as zero and should be fixed at the source."""
+    """The cells, such as '1,200' or '#REF!', that load as zero and need fixing at the source."""
     return sheet_checks.lost_amounts(_classified_rows(spark, data_dir))
 
 

@@ -2,6 +2,11 @@
 
 from ebbline.queries.common_sql import MAPPING, POSTINGS, SHEETS
 
+REPEATED_UPLOADS = """
+SELECT source, first(source) OVER (PARTITION BY content ORDER BY modified_at, source) AS original
+FROM workbook_files WHERE octet_length(content) > 0 QUALIFY source <> original
+"""
+
 INGEST_VALIDATION = f"WITH {SHEETS} FROM faults"
 
 COLUMN_BINDING = f"WITH {SHEETS} FROM bindings"

@@ -30,6 +30,11 @@ def repeat_revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(lifecycle.repeat_revenue_by_year(detail))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in revenue, split into new, returned, grown, shrunk and lapsed."""
+    return with_doubles(lifecycle.revenue_bridge(detail_book(spark, data_dir)))
+
+
 def year_versus_trailing_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where one year misstates a customer's importance, compared with 36 trailing months."""
     return with_doubles(lifecycle.year_versus_trailing_rank(detail_book(spark, data_dir)))

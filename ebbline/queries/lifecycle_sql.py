@@ -54,6 +54,27 @@ SELECT year, customer_type, count(*) AS customers, sum(revenue)::DOUBLE AS reven
 FROM typed GROUP BY year, customer_type, total
 """
 
+REVENUE_BRIDGE = f"""
+WITH {_ACTIVE_YEARS},
+steps AS (
+    SELECT years.year, first, before.revenue AS was, during.revenue AS now
+    FROM (SELECT DISTINCT year FROM revenue_detail) years
+    JOIN (SELECT customer, min(year) AS first FROM active_years GROUP BY 1) c ON first <= years.year
+    LEFT JOIN active_years before ON before.customer = c.customer AND before.year = years.year - 1
+    LEFT JOIN active_years during ON during.customer = c.customer AND during.year = years.year
+),
+sums AS (
+    SELECT year, sum(was) AS opening_revenue, sum(now) FILTER (year = first) AS new_revenue,
+           sum(now) FILTER (year > first AND was IS NULL) AS returned_revenue,
+           sum(now - was) FILTER (now > was) AS expansion_revenue,
+           sum(now - was) FILTER (now < was) AS contraction_revenue,
+           sum(-was) FILTER (now IS NULL) AS lapsed_revenue, sum(now) AS closing_revenue
+    FROM steps GROUP BY year
+)
+SELECT year, coalesce(COLUMNS('_revenue'), 0)::DOUBLE
+FROM (SELECT DISTINCT year FROM revenue_detail) LEFT JOIN sums USING (year)
+"""
+
 YEAR_VERSUS_TRAILING_RANK = f"""
 WITH {STORED_ANALYTICS},
 year_ends AS (

@@ -86,7 +86,8 @@ def master_edits_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Editing mistakes in the master that split or misdirect revenue without any error."""
-    return mapping.audit_master(read_table(spark, data_dir, "prior_master"), _names(spark, data_dir))
+    master = read_table(spark, data_dir, "prior_master")
+    return mapping.audit_master(master, _names(spark, data_dir))
 
 
 def master_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

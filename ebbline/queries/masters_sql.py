@@ -19,7 +19,8 @@ WITH RECURSIVE {SHEETS}, {NAMES}, {DUPLICATES}, {MAPPING},
 edges AS (FROM duplicates WHERE confidence = 'HIGH'), {CLUSTERS},
 suggestions AS (
     SELECT customer,
-           first(customer) OVER (PARTITION BY cluster_id ORDER BY net_revenue DESC, customer) AS best
+           first(customer) OVER (PARTITION BY cluster_id ORDER BY net_revenue DESC, customer)
+               AS best
     FROM clusters JOIN names USING (customer)
 ),
 matches AS (
@@ -46,7 +47,8 @@ MASTER_MAPPING = f"WITH {MAPPING} FROM mapping"
 
 MASTER_CARRY_FORWARD = f"""
 WITH {FLATTENED}, {NAMES}, {MAPPING}
-SELECT customer AS customer_normalized, coalesce(mapping.customer_master, customer) AS customer_master,
+SELECT customer AS customer_normalized,
+       coalesce(mapping.customer_master, customer) AS customer_master,
        mapping.customer_master IS NULL AS is_new
 FROM names LEFT JOIN mapping ON customer = mapping.customer_normalized
 """

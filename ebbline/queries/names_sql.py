@@ -33,7 +33,8 @@ FROM names
 
 NAME_SIMILARITY = f"""
 WITH RECURSIVE ordered AS (
-    SELECT link_id, lower(least(customer1, customer2)) AS a, lower(greatest(customer1, customer2)) AS b
+    SELECT link_id, lower(least(customer1, customer2)) AS a,
+           lower(greatest(customer1, customer2)) AS b
     FROM name_links WHERE customer1 IS NOT NULL AND customer2 IS NOT NULL
 ),
 texts AS (SELECT DISTINCT a, b FROM ordered), {SCORES}
@@ -48,7 +49,8 @@ WITH RECURSIVE name_pairs AS (
           FROM name_links)
     WHERE one <> '' AND other <> '' AND one <> other
 ), {GRADED}
-SELECT link_id, similarity, confidence, reason FROM name_pairs JOIN graded USING (customer1, customer2)
+SELECT link_id, similarity, confidence, reason
+FROM name_pairs JOIN graded USING (customer1, customer2)
 """
 
 DUPLICATE_PAIRS = f"WITH RECURSIVE {FLATTENED}, {NAMES}, {DUPLICATES} FROM duplicates"
@@ -62,7 +64,9 @@ JOIN held a ON a.customer = customer1 JOIN held b ON b.customer = customer2 AND
 
 NEW_NAME_MATCHES = f"""
 WITH RECURSIVE {FLATTENED}, {MAPPING},
-unknown AS (SELECT DISTINCT customer FROM loaded ANTI JOIN mapping ON customer = customer_normalized),
+unknown AS (
+    SELECT DISTINCT customer FROM loaded ANTI JOIN mapping ON customer = customer_normalized
+),
 name_pairs AS (
     SELECT customer, customer_normalized AS best_match, customer_master AS proposed_master,
            least(customer, known) AS customer1, greatest(customer, known) AS customer2

@@ -25,7 +25,8 @@ def revenue_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def buying_style_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buying customer's group among five learned styles of buying."""
     detail = read_table(spark, data_dir, "revenue_detail")
-    return with_doubles(styles.publish_buying_styles(detail, new_outputs(spark)).read(styles.MEMBERS))
+    version = styles.publish_buying_styles(detail, new_outputs(spark))
+    return with_doubles(version.read(styles.MEMBERS))
 
 
 def match_review_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     book = detail_book(spark, data_dir)
     data_range = range_label(F.col("data_start"), F.col("data_end")).alias("data_range")
     labels = reports.line_labels(F.col("peak_ttm_share") * 100)
-    return book.with_facts(customer_standing(book), data_range).select("customer", *labels, "data_range")
+    customers = book.with_facts(customer_standing(book), data_range)
+    return customers.select("customer", *labels, "data_range")
 
 
 def segment_insights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ def _count_and_sum(prefix: str, members: str) -> str:
 def _plotted(chart: str, table: str, point: str, *series: str) -> str:
     values = ", ".join(f"{name}::DOUBLE" for name in series)
     return (
-        f"SELECT '{chart}' AS chart, unnest({list(series)}) AS series, ({point})::VARCHAR AS point, "
-        f"unnest([{values}]) AS value FROM ({table})"
+        f"SELECT '{chart}' AS chart, unnest({list(series)}) AS series, "
+        f"({point})::VARCHAR AS point, unnest([{values}]) AS value FROM ({table})"
     )
 
 
@@ -27,7 +27,8 @@ def _plotted(chart: str, table: str, point: str, *series: str) -> str:
 CHURN_LISTING = f"""
 SELECT customer, {_SECTION} AS section, status,
        row_number() OVER (PARTITION BY is_high_value
-           ORDER BY list_position({_STATUSES}, status), lifetime_revenue DESC, customer) AS position,
+           ORDER BY list_position({_STATUSES}, status), lifetime_revenue DESC, customer
+       ) AS position,
        lifetime_revenue, ttm_revenue_last, peak_ttm_share * 100 AS peak_share_pct,
        months_since_last_purchase AS months_since
 FROM summary
@@ -53,7 +54,8 @@ WITH {_CLASSIFIED}
 SELECT {_SECTION} AS section, status, count(*) AS customers, sum(lifetime)::DOUBLE AS total_revenue,
        total_revenue / customers AS avg_revenue
 FROM classified GROUP BY 1, 2
-UNION ALL SELECT {_SECTION}, 'Total', count(*), sum(lifetime)::DOUBLE, NULL FROM classified GROUP BY 1
+UNION ALL SELECT {_SECTION}, 'Total', count(*), sum(lifetime)::DOUBLE, NULL
+FROM classified GROUP BY 1
 """
 
 _MONEY_LABEL = (
@@ -97,7 +99,9 @@ CHART_DATA_EXPORT = " UNION ALL ".join(
     [
         _plotted("pareto_curve", PARETO_CURVE, "customer_rank", "customer_pct", "revenue_pct"),
         _plotted("pareto_thresholds", PARETO_THRESHOLDS, "threshold", "customer_pct"),
-        _plotted("concentration_trend", CONCENTRATION_TREND, "date", "top1_pct", "top5_pct", "top10_pct"),
+        _plotted(
+            "concentration_trend", CONCENTRATION_TREND, "date", "top1_pct", "top5_pct", "top10_pct"
+        ),
         _plotted(
             "segment_heatmap",
             SEGMENT_HEATMAP,

@@ -16,10 +16,10 @@ from ebbline.operators.restatements import standing
 from ebbline.operators.summary import TOP_LISTS
 from ebbline.plans import analytics, corrections
 from ebbline.plans.customers import accept_review, mapping_in_force
-from ebbline.plans.deliverables import delivery_overview, publish_per_workbook
 from ebbline.plans.full_run import RunSettings, run_all
 from ebbline.plans.loading import load_sheets
 from ebbline.plans.outputs import Outputs
+from ebbline.plans.per_workbook import delivery_overview, publish_per_workbook
 from ebbline.plans.reports import LISTING
 from ebbline.plans.revenue import publish_detail
 from ebbline.queries.common import new_outputs, uploads_folder, with_doubles

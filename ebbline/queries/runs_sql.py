@@ -1,6 +1,6 @@
-"""DuckDB SQL for the results of `ebbline.queries.runs` that don't start from workbook files."""
+"""DuckDB SQL for the results of `ebbline.queries.runs`."""
 
-from ebbline.queries import concentration_sql, customers_sql
+from ebbline.queries import concentration_sql, customers_sql, masters_sql, reports_sql
 from ebbline.queries.common_sql import (
     ANALYTICS,
     LAST_EDITS,
@@ -13,6 +13,21 @@ from ebbline.queries.common_sql import (
 
 FULL_RUN_RESUME = f"WITH {SHEETS}, {MAPPING}, {MAPPED}, {ANALYTICS} FROM summary"
 
+# What the runs from files return, once the files are decoded into ``sheet_rows``.
+MERGED_CHURN_LISTING = f"""
+WITH {SHEETS},
+mapping AS (
+    SELECT DISTINCT customer_normalized, suggested_consolidation AS customer_master
+    FROM ({masters_sql.PREPARE_CUSTOMERS}) WHERE suggested_consolidation <> ''
+), {MAPPED}, {ANALYTICS} {reports_sql.CHURN_LISTING}
+"""
+REVENUE_PER_UPLOAD = f"""
+WITH {SHEETS}
+SELECT source, source IN (SELECT source FROM faults) AS is_rejected,
+       coalesce(sum(revenue), 0)::DOUBLE AS lifetime_revenue
+FROM workbook_files LEFT JOIN lines USING (source) GROUP BY source
+"""
+
 RERUN_AFTER_REVIEW = f"""
 WITH {SHEETS}, {NAMES}, {LAST_EDITS}
 SELECT customer AS customer_normalized, coalesce(edited, customer) AS customer_master,

@@ -5,11 +5,15 @@ from ebbline.queries.common_sql import (
     LAST_RESTATEMENTS,
     MAPPING,
     POSTINGS,
+    SHEETS,
     normalized,
     share,
     status,
 )
 
+# What `stream_workbook_ingest` returns, once the files are decoded into ``sheet_rows``.
+UNTRIMMED_LINES = f"WITH {SHEETS} SELECT * REPLACE (revenue::DOUBLE AS revenue) FROM lines"
+
 STREAM_MONTHLY_REVENUE = f"""
 WITH {POSTINGS}, {MAPPING}
 SELECT coalesce(customer_master, customer) AS customer, date, count(*) AS postings,
@@ -23,7 +27,8 @@ purchases AS (
     SELECT *, date_diff('month', lag(date) OVER (PARTITION BY customer ORDER BY date), date) AS step
     FROM (SELECT DISTINCT customer, date FROM postings WHERE revenue <> 0)
 )
-SELECT customer, lifetime_revenue, min(date) AS first_purchase_month, max(date) AS last_purchase_month,
+SELECT customer, lifetime_revenue,
+       min(date) AS first_purchase_month, max(date) AS last_purchase_month,
        count(date) AS active_months, count(*) FILTER (step > 1) AS reactivations,
        {status("date_diff('month', max(date), (SELECT max(date) FROM postings))")} AS status
 FROM (SELECT customer, sum(revenue)::DOUBLE AS lifetime_revenue FROM postings GROUP BY customer)
@@ -40,7 +45,8 @@ FROM postings ANTI JOIN mapping ON customer = customer_normalized GROUP BY custo
 
 STREAM_DUPLICATE_PAIRS = f"""
 WITH RECURSIVE names AS (
-    SELECT DISTINCT {normalized("customer_raw")} AS customer FROM revenue_postings WHERE customer <> ''
+    SELECT DISTINCT {normalized("customer_raw")} AS customer
+    FROM revenue_postings WHERE customer <> ''
 ), {DUPLICATES}
 FROM duplicates
 """

@@ -67,6 +67,12 @@ def spool(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Deal a scan over all cores before costly row-by-row work, unless it has enough splits."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones don't idle the cluster."""
     with ThreadPoolExecutor() as pool:

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from ebbline.errors import InvalidInputError
+from ebbline.schemas import TEXT, table
 from ebbline.sources.files import Location
 
 # Quoting as spreadsheet programs do it, and outer spaces left alone. Hadoop's default local file
@@ -41,15 +42,14 @@ def read_csv(
     headings = spark.read.options(**CSV_OPTIONS).csv(path).columns
     if missing := [name for name in required if name not in headings]:
         raise InvalidInputError(f"{path} lacks the columns {', '.join(missing)}")
-    declared = StructType(
-        [schema[name] if name in schema.names else StructField(name, StringType()) for name in headings]
-    )
-    reader = spark.read.schema(declared).options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=False)
+    kinds = {field.name: field.dataType for field in schema}
+    reader = spark.read.schema(table(**{name: kinds.get(name, TEXT) for name in headings}))
+    reader = reader.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=False)
 
     def column(field: StructField) -> Column:
         if field.name not in headings:
             return F.lit(None).cast(field.dataType)
         value = F.col(field.name)
-        return F.nullif(value, F.lit("")) if field.dataType == StringType() else value
+        return F.nullif(value, F.lit("")) if field.dataType == TEXT else value
 
     return reader.csv(path).select(*[column(field).alias(field.name) for field in schema])

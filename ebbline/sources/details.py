@@ -13,18 +13,15 @@ from ebbline.sources.files import Location
 from ebbline.sources.tables import is_parquet, read_parquet
 from ebbline.sources.versions import Version, Versions
 from ebbline.sources.workbooks import columns_by_heading, is_workbook, read_sheet_rows
-from ebbline.sources.xlsx import DAY_ZERO
+from ebbline.sources.xlsx_reader import DAY_ZERO
 
 DETAIL_TABLE = "detail"
 
 
 def write_detail(version: Version, revenue: DataFrame) -> None:
-    """Write the detail split by year, each file ordered by date and customer.
-
-    Rebalancing gives few, evenly sized files; a year too large for one task is split over many.
-    """
-    detail = revenue.select(*REVENUE_DETAIL.names).hint("rebalance", "year")
-    version.write(DETAIL_TABLE, detail.sortWithinPartitions("year", "date", "customer"), ["year"])
+    """Write the detail split by year, each file ordered by date and customer, with no shuffle."""
+    detail = revenue.select(*REVENUE_DETAIL.names).sortWithinPartitions("year", "date", "customer")
+    version.write(DETAIL_TABLE, detail, partition_by=["year"])
 
 
 def read_detail(spark: SparkSession, path: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import IO
 
-import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -78,12 +78,17 @@ def open_in_task(location: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
-@contextmanager
-def creating_in_task(storage: arrow_fs.FileSystem, folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """A new file that gets its name once complete, so a lost or repeated task leaves no torn one."""
-    if "/" in name:
+def child_path(folder: str, name: str) -> str:
+    """The path of ``name`` in ``folder``. Names come from the data and must not lead out of it."""
+    if "/" in name or name in ("", ".", ".."):
         raise InvalidInputError(f"Not a file name: {name!r}")
-    pending = f"{folder}/.{uuid.uuid4().hex}.pending"
+    return f"{folder}/{name}"
+
+
+@contextmanager
+def creating_in_task(storage: arrow_fs.FileSystem, folder: str, name: str) -> Iterator[IO[bytes]]:
+    """A new file that gets its name once complete, so a lost task leaves no torn one behind."""
+    path, pending = child_path(folder, name), f"{folder}/.{uuid.uuid4().hex}.pending"
     with storage.open_output_stream(pending) as file:
         yield file
-    storage.move(pending, f"{folder}/{name}")
+    storage.move(pending, path)

@@ -58,7 +58,7 @@ class KeyedTable:
             self.replace(version, self.read(version))
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """The table as of ``version``, which may be the one being written; by default the latest."""
+        """The table as of ``version``, even one being written; by default as of the latest."""
         snapshot, later = self._parts(version)
         if snapshot is None:
             return self._latest_changes(later)

@@ -4,77 +4,87 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline import schemas
 from ebbline.errors import InvalidInputError
 from ebbline.operators.mapping import NAME, TARGET
-from ebbline.session import concurrently, materialize
+from ebbline.session import concurrently
 from ebbline.sources.csv_files import read_csv, write_csv
 from ebbline.sources.files import Location
 from ebbline.sources.tables import is_parquet, read_parquet
 from ebbline.sources.versions import Version, Versions
-from ebbline.sources.workbooks import columns_by_heading, decode_files, is_workbook, read_files
+from ebbline.sources.workbooks import columns_by_heading, is_workbook, read_sheet_rows
 
 MASTER_TABLE = "customers"
 EDITABLE_COPY = "review"
+MAPPING_TABLE = "entries.parquet"
 
-_EDITED_COLUMNS = schemas.table(
+_ENTRIES = schemas.table(
     customer_normalized=schemas.TEXT,
     customer_master=schemas.TEXT,
     row_order=schemas.LONG,
     review_position=schemas.LONG,
 )
-_AFTER_ALL_ROWS = 2**63 - 1
+_ORDER_COLUMNS = ["row_order", "review_position"]
+_AFTER_ALL_ROWS = 10**10
 
 
 def write_master(version: Version, master: DataFrame) -> None:
     """Write ``master`` as a table, and as CSV in its row order: the copy for people to edit."""
-    order = "row_order" if "row_order" in master.columns else "review_position"
     concurrently(
         version.spark,
         [
             partial(version.write, MASTER_TABLE, master),
-            partial(write_csv, master, version.path_of(EDITABLE_COPY), [order]),
+            partial(write_csv, master, version.path_of(EDITABLE_COPY), [_order_column(master)]),
         ],
     )
 
 
 def locate_master(spark: SparkSession, path: str) -> str:
-    """The files that ``path`` stands for: of a published master, its latest editable copy."""
+    """The files that ``path`` stands for: of something published, those of its latest version."""
     Location(spark, path).require("Master")
     published = Versions(spark, path).latest()
-    return path if published is None else published.path_of(EDITABLE_COPY)
+    if published is None:
+        return path
+    return published.path_of(MAPPING_TABLE if MAPPING_TABLE in published.tables else EDITABLE_COPY)
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
     """The entries (customer_normalized, customer_master, row_order) of a master.
 
-    ``path`` is a published master, a ``.parquet`` table, an ``.xlsx`` workbook, or CSV. A CSV row
-    without a position was added by hand, and counts as later than all others.
+    ``path`` is a published master or mapping, a ``.parquet`` table, an ``.xlsx`` workbook, or CSV.
     """
     path = locate_master(spark, path)
+    if is_workbook(path):
+        return _entries_in_workbook(spark, path)
     if is_parquet(path):
-        master = read_parquet(spark, path, _EDITED_COLUMNS, "Master")
-    elif is_workbook(path):
-        master = entries_in_workbooks(read_files(spark, path))
-        return master.select(NAME, TARGET, "row_order")
+        master = read_parquet(spark, path, _ENTRIES, "Master", optional=_ORDER_COLUMNS)
     else:
-        master = read_csv(spark, path, _EDITED_COLUMNS, required=[NAME, TARGET])
-    row_order = F.coalesce("row_order", "review_position", F.lit(_AFTER_ALL_ROWS))
-    return master.select(NAME, TARGET, row_order.alias("row_order"))
+        master = read_csv(spark, path, _ENTRIES, required=[NAME, TARGET])
+    return master.select(NAME, TARGET, _position(*_ORDER_COLUMNS).alias("row_order"))
 
 
-def entries_in_workbooks(files: DataFrame) -> DataFrame:
-    """The master entries in (source, content) files, with their ``source``.
+def read_editable_copy(version: Version) -> DataFrame:
+    """All columns of a published master, as people left them in its editable copy."""
+    schema = version.read(MASTER_TABLE).schema
+    master = read_csv(version.spark, version.path_of(EDITABLE_COPY), schema, [NAME, TARGET])
+    return master.withColumn(_order_column(master), _position(_order_column(master)))
 
-    A file without a master sheet is an error: going on would silently undo people's decisions.
-    """
-    rows = materialize(decode_files(files))
-    is_heading = F.array_contains("cells", NAME) & F.array_contains("cells", TARGET)
-    found = F.count_if((F.col("row_idx") == 0) & is_heading).alias("sheets")
-    if unusable := rows.groupBy("source").agg(found).where("sheets = 0").first():
-        raise InvalidInputError(f"{unusable.source} has no sheet headed {NAME} and {TARGET}")
-    entries = columns_by_heading(rows, [NAME, TARGET])
-    return entries.select("source", NAME, TARGET, F.col("row_idx").cast("long").alias("row_order"))
+
+def _order_column(master: DataFrame) -> str:
+    return next(name for name in _ORDER_COLUMNS if name in master.columns)
+
+
+def _position(*stated: str) -> Column:
+    """Rows that state no position were added by hand: they follow the others, in file order."""
+    return F.coalesce(*stated, _AFTER_ALL_ROWS + F.monotonically_increasing_id())
+
+
+def _entries_in_workbook(spark: SparkSession, path: str) -> DataFrame:
+    """A file without entries is an error: going on would silently undo people's decisions."""
+    entries = columns_by_heading(read_sheet_rows(spark, path), [NAME, TARGET])
+    if entries.isEmpty():
+        raise InvalidInputError(f"{path} has no rows under the headings {NAME} and {TARGET}")
+    return entries.select(NAME, TARGET, F.col("row_idx").cast("long").alias("row_order"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ebbline import schemas
+from ebbline.errors import InvalidInputError
 from ebbline.sources.files import Location
 
 INPUT_TABLES = {
@@ -29,10 +32,18 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType, what: str) -> DataFrame:
-    """The table at ``path``; if there is none, the error calls it ``what``."""
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType, what: str, optional: Sequence[str] = ()
+) -> DataFrame:
+    """The table at a path that a user named; errors call it ``what``.
+
+    Its columns are checked first, as Spark would read a missing one as null without a word.
+    """
     Location(spark, path).require(what)
-    return spark.read.schema(schema).parquet(path)
+    present = [*spark.read.parquet(path).columns, *optional]
+    if missing := [name for name in schema.names if name not in present]:
+        raise InvalidInputError(f"{what} at {path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,4 +53,4 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the `INPUT_TABLES` of a data folder."""
-    return read_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name], f"Table {name}")
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))

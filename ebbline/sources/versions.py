@@ -65,6 +65,10 @@ class Versions:
         self.folder = folder
         self.notes = notes
 
+    @property
+    def name(self) -> str:
+        return self.folder.rstrip("/").rpartition("/")[2]
+
     def published(self) -> Iterator[Version]:
         """All finished versions, newest first."""
         for number in sorted(self._numbers(), reverse=True):

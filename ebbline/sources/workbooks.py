@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -12,8 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ebbline.operators.joins import lookup
 from ebbline.schemas import SHEET_ROWS
-from ebbline.session import spool
-from ebbline.sources import xlsx
+from ebbline.session import across_cores, spool
+from ebbline.sources import xlsx_reader
 from ebbline.sources.files import Location, creating_in_task, open_in_task
 from ebbline.sources.tables import is_parquet, read_parquet
 
@@ -40,12 +41,31 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
         for entry in entries:
             hidden = entry.base_name.startswith((".", "_"))
             if entry.is_file and (is_workbook(entry.base_name) if hidden else entry.size == 0):
-                with storage.open_input_file(entry.path) as file:
-                    yield pa.record_batch({"source": [entry.base_name], "content": [file.read()]})
+                yield _file_row(storage, entry.path, entry.base_name)
 
     return files.union(spark.range(1, numPartitions=1).mapInArrow(passed_over, files.schema))
 
 
+def read_listed_files(listed: DataFrame, folder: str) -> DataFrame:
+    """Each ``path`` below ``folder`` as (source, content). A missing file has no content."""
+    location = str(Location(listed.sparkSession, folder))
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = open_in_task(location)
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                yield _file_row(storage, f"{root}/{path}", path)
+
+    return across_cores(listed.select("path")).mapInArrow(read, "source string, content binary")
+
+
+def _file_row(storage: arrow_fs.FileSystem, path: str, source: str) -> pa.RecordBatch:
+    content = b""
+    with suppress(FileNotFoundError), storage.open_input_file(path) as file:
+        content = file.read()
+    return pa.record_batch({"source": [source], "content": [content]})
+
+
 def decode_files(files: DataFrame) -> DataFrame:
     """The sheet rows of (source, content) files. An unreadable one gives a row of only its source.
 
@@ -63,9 +83,9 @@ def decode_files(files: DataFrame) -> DataFrame:
     return files.select("source", "content").mapInArrow(decode, SHEET_ROWS)
 
 
-def _rows_if_readable(content: bytes) -> list[xlsx.SheetRow]:
+def _rows_if_readable(content: bytes) -> list[xlsx_reader.SheetRow]:
     try:
-        return xlsx.read_rows(content)
+        return xlsx_reader.read_rows(content)
     except MemoryError:
         raise
     except Exception:

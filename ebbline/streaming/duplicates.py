@@ -24,7 +24,7 @@ class DuplicatePairs(StreamJob):
         self.pairs = AppendedTable(self.versions, "pairs", DUPLICATE_PAIRS)
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        # Counting shrinks a frequent name inside each task; dropDuplicates would shuffle every copy.
+        # Counting shrinks a frequent name in each task; dropDuplicates would shuffle every copy.
         names = feed.select(normalized_name("customer_raw").alias("customer"))
         return names.where(F.col("customer") != "").groupBy("customer").count()
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,7 +13,16 @@ from pyspark.sql.types import StructType
 from ebbline.sources.files import Location
 from ebbline.sources.versions import Version, Versions
 
-MAX_BYTES_PER_BATCH = 16 * 2**30
+# A backlog is worked off in bounded batches, and a file counts however long ago it was written.
+FEED_OPTIONS = {"maxBytesPerTrigger": 16 * 2**30, "maxFileAge": "36500d"}
+
+# State outgrows the heap, so it is kept on disk unless the session says otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -47,19 +58,16 @@ class StreamJob(ABC):
         writer = self.updates(feed).writeStream.outputMode(self.output_mode)
         return {"table": writer.foreachBatch(self._publish_once)}
 
-    def start(
-        self, inbox: str, interval: str | None = None, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
-    ) -> list[StreamingQuery]:
+    def start(self, inbox: str, interval: str | None = None) -> list[StreamingQuery]:
         """Check ``inbox`` at every ``interval``; without one, work off what is there and stop."""
         Location(self.spark, inbox).require("Inbox")
-        reader = self.spark.readStream.schema(self.feed_schema)
-        # Without the age limit, a file that is delivered long after it was written still counts.
-        feed = reader.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d").parquet(inbox)
+        feed = self.spark.readStream.schema(self.feed_schema).options(**FEED_OPTIONS).parquet(inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
-            for name, writer in self.writers(feed).items()
-        ]
+        with _state_defaults(self.spark):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
+                for name, writer in self.writers(feed).items()
+            ]
 
     def run(self, inbox: str, interval: str | None = None) -> None:
         """`start` the job and wait for it. If one of its queries fails, the others are stopped."""
@@ -90,3 +98,16 @@ class StreamJob(ABC):
         else:
             # Spark's state only advances if the repeated batch is computed.
             batch.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply `STATE_DEFAULTS` while queries start; each takes its own copy of the settings."""
+    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_DEFAULTS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -47,7 +47,8 @@ class TtmLeaders(StreamJob):
         span = version.notes["span"] = [min(months), max(months)] if months else []
 
         touched = {month + ahead for month in changed for ahead in range(TTM)}
-        due = [end for end in _window_ends(span) if end in touched or end not in _window_ends(span_before)]
+        unchanged = set(_window_ends(span_before)) - touched
+        due = [end for end in _window_ends(span) if end not in unchanged]
         leaders = self.leaders.read().where(~month_number("date").isin(due))
         if due:
             leaders = leaders.unionByName(_rank_windows(self.monthly.read(version), due))
@@ -74,9 +75,10 @@ def _rank_windows(monthly: DataFrame, ends: list[int]) -> DataFrame:
 
     totals = sums(needed.groupBy("month").agg(F.sum("revenue").alias("revenue")), "total")
     # Shuffled by customer first, so the twelvefold rows are summed where they arise.
-    values = sums(needed.repartition("customer"), "ttm_revenue", "customer").where("ttm_revenue > 0")
+    values = sums(needed.repartition("customer"), "ttm_revenue", "customer")
+    positive = values.where(F.col("ttm_revenue") > 0)
     return (
-        top_rows(values, [F.desc("ttm_revenue"), "customer"], PLACES, ["end"])
+        top_rows(positive, [F.desc("ttm_revenue"), "customer"], PLACES, ["end"])
         .join(totals, "end")
         .select(
             month_start(F.col("end")).alias("date"),

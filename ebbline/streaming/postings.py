@@ -38,8 +38,8 @@ class MonthlyRevenue(StreamJob):
         return by_month.agg(F.count("*").alias("postings"), F.sum("revenue").alias("revenue"))
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        set_aside = invalid_postings(feed).writeStream.format("parquet").option("path", self.quarantine)
-        return {**super().writers(feed), "quarantine": set_aside}
+        set_aside = invalid_postings(feed).writeStream.format("parquet")
+        return {**super().writers(feed), "quarantine": set_aside.option("path", self.quarantine)}
 
     def publish(self, batch: DataFrame, version: Version) -> None:
         self.monthly.upsert(version, batch)
@@ -56,7 +56,9 @@ class CustomerActivity(StreamJob):
 
     feed_schema = REVENUE_POSTINGS
 
-    def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS):
+    def __init__(
+        self, spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    ):
         super().__init__(spark, folder)
         self.thresholds = thresholds
         schema = table(
@@ -111,7 +113,11 @@ class NewNames(StreamJob):
         super().__init__(spark, folder)
         self.mapping = mapping
         schema = table(
-            customer=TEXT, first_posting_id=LONG, first_spelling=TEXT, postings=LONG, revenue=MONEY_SUM
+            customer=TEXT,
+            first_posting_id=LONG,
+            first_spelling=TEXT,
+            postings=LONG,
+            revenue=MONEY_SUM,
         )
         self.queue = KeyedTable(self.versions, "queue", schema, ["customer"])
 
@@ -134,4 +140,5 @@ class NewNames(StreamJob):
     def _unknown(self, names: DataFrame) -> DataFrame:
         if self.mapping is None:
             return names
-        return names.join(self.mapping.select(F.col(NAME).alias("customer")), "customer", "left_anti")
+        known = self.mapping.select(F.col(NAME).alias("customer"))
+        return names.join(known, "customer", "left_anti")

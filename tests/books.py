@@ -81,12 +81,13 @@ def awkward_tables() -> dict[str, list[tuple]]:
         for number in range(200)
     ]
     restatements = [
-        (number, hour(rng.randrange(4)), month(rng.choice([1, 2, 5, 46])), rng.choice("ABCZ"), amount)
-        for number, amount in enumerate(rng.choices([None, Decimal(0), Decimal(77)], k=50))
+        (n, hour(rng.randrange(4)), month(rng.choice([1, 2, 5, 46])), rng.choice("ABCZ"), amount)
+        for n, amount in enumerate(rng.choices([None, Decimal(0), Decimal(77)], k=50))
     ]
     restatements += [(50, hour(0), month(43), "ONLY ZEROS", None)]
     restatements += [(51, hour(0), month(29), "REFUNDED", None)]
     restatements += [(52, hour(0), month(47), "NEWCOMER", Decimal(1))]
+    restatements += [(53, hour(0), month(47), "D", Decimal(-1))]
 
     prices = [None, float("nan"), float("inf"), 1e22, 0.0, 4e-7, 5e-7, -12.5, 1000.25]
     days = [None, *[datetime.datetime(2020 + n // 12, n % 12 + 1, 28, 23) for n in range(30)]]
@@ -143,10 +144,11 @@ def _sheet_rows(rng: random.Random) -> list[tuple]:
         return [(first_row + 2 * n, cells) for n, cells in enumerate(rows)]
 
     plain = ["Name of Customer", *MONTHS]
+    untidy = [None, " MAR ", "\xa0NAME of customer", "mar"]
     workbooks = {
         "plain.xlsx": {"2020": year_sheet(plain), "2021": year_sheet(plain), "Notes": [(0, [])]},
         "_odd name 100% [a].xlsx": {
-            "2021": [(0, ["Title"]), *year_sheet([None, " MAR ", "\xa0NAME of customer", "mar"], 59)],
+            "2021": [(0, ["Title"]), *year_sheet(untidy, 59)],
             "2023": year_sheet(["name of customer", "Jan", "Feb.", "Name of Customer", "Total"]),
             "2023 ": year_sheet(plain),
             "2024": [(0, plain), (1, ["Late Arrival", "5"]), (2, ["Acme", "-5"])],
@@ -191,7 +193,7 @@ def _curation_tables(rng: random.Random) -> dict[str, list[tuple]]:
         ("INTO LOOP", "LOOP 2"),
         *[(f"CHAIN {n}", f"CHAIN {n + 1}") for n in range(9)],
     ]
-    notes = [None, "", ' a, "b" ', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf\r", "#", '""', "é"]
+    notes = [None, "", ' a, "b" ', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf\r", "#", '""']
     edited = [None, "", "ACME", "NA", "4100", "?", "UNKNOWN", "NORTHWIND TRADER", "INC"]
     targets = [None, "", "ACME INC", " padded ", 'a "b",\nc', "NORTHWIND TRADERS"]
     linked = [None, "", " ", "A", "B", "REFUNDED", "CANCELS", "TIED 1", "TIED 2", *SPELLINGS]

@@ -56,6 +56,16 @@ def sample():
     return sample_data("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def small_sample():
+    return sample_data("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_sample():
+    return sample_data("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **books.awkward_tables())

@@ -9,12 +9,17 @@ from collections import defaultdict
 from xml.dom import minidom
 from xml.sax.saxutils import escape, quoteattr
 
+import pyarrow as pa
+
+from ebbline.schemas import SHEET_ROWS
+from tests.support import arrow_table, stored_rows
+
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
 def workbook(sheets: dict[str, str], shared_strings: str = "") -> bytes:
-    """An xlsx file from the XML of each tab's rows. Its parts are numbered against the tab order."""
+    """An xlsx file from the XML of each tab's rows. Parts are numbered against tab order."""
 
     def links(*targets: tuple[str, str]) -> str:
         entries = [
@@ -36,7 +41,8 @@ def workbook(sheets: dict[str, str], shared_strings: str = "") -> bytes:
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared_strings}</sst>',
     }
     for part, rows in zip(parts, sheets.values(), strict=True):
-        members[f"xl/{part}"] = f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+        xml = f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+        members[f"xl/{part}"] = xml
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
         for name, xml in members.items():
@@ -53,7 +59,14 @@ def workbooks_of(sheet_rows: list[tuple]) -> dict[str, bytes]:
     return {source: workbook(tabs) for source, tabs in sheets.items()}
 
 
-def decoded(source: str, content: bytes) -> list[tuple]:
+def decoded_uploads(data_dir: str) -> pa.Table:
+    """The sheet rows of all of a data folder's workbook files."""
+    uploads = stored_rows(data_dir, "workbook_files")
+    rows = [row for source, _, content in uploads for row in _decoded(source, content)]
+    return arrow_table(rows, SHEET_ROWS)
+
+
+def _decoded(source: str, content: bytes) -> list[tuple]:
     """The sheet rows of a file whose parts have their usual names, read through a DOM."""
     if not zipfile.is_zipfile(io.BytesIO(content)):
         return [(source, None, None, None)]
