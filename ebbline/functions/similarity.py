@@ -12,7 +12,9 @@ from pyspark.sql.types import DoubleType
 # From this length of the second text on, its most frequent characters may not start a match.
 LONG_TEXT = 200
 
-_WORD_BITS = 64
+_WORD_BITS = 62
+_FULL_WORD = 2**_WORD_BITS - 1
+_MOST_WORDS = 8
 _SYMBOLS = 128
 
 
@@ -63,36 +65,56 @@ def _ratios(firsts: pd.Series, seconds: pd.Series) -> pd.Series:
 
 
 def _ratio_bounds(firsts: pd.Series, seconds: pd.Series) -> pd.Series:
-    """The ratio if a longest common subsequence were matched, for a whole batch at once.
-
-    Each pair's state is one machine word with a bit per character of the first text, cleared for
-    each match (Hyyrö, "Bit-Parallel LCS-length Computation Revisited", 2004). Characters that have
-    no bit count as matched, and some share a symbol; either can only raise the bound.
+    """The ratio if a longest common subsequence were matched; 1 where that is too slow to find."""
+    firsts, seconds = firsts.to_numpy(), seconds.to_numpy()
+    first_lengths = _lengths(firsts)
+    total = first_lengths + _lengths(seconds)
+    words = first_lengths // _WORD_BITS + 1
+    bounds = np.ones(len(firsts))
+    for chosen in (words == 1, (words > 1) & (words <= _MOST_WORDS)):
+        if chosen.any():
+            common = _subsequence_lengths(firsts[chosen], seconds[chosen], words[chosen].max())
+            bounds[chosen] = 2.0 * common / total[chosen]
+    return pd.Series(bounds)
+
+
+def _subsequence_lengths(firsts: np.ndarray, seconds: np.ndarray, words: int) -> np.ndarray:
+    """The longest common subsequence of many pairs at once, or more where symbols coincide.
+
+    A pair's state has a bit per character of its first text, in ``words`` machine words, and one
+    is cleared per match (Hyyrö, "Bit-Parallel LCS-length Computation Revisited", 2004).
     """
-    pattern, distinct = pd.factorize(firsts)
-    symbols, starts, lengths = _symbols(distinct.tolist())
+    # A join delivers each first text many times in a row.
+    is_new = np.append(True, firsts[1:] != firsts[:-1])
+    pattern, distinct = is_new.cumsum() - 1, firsts[is_new]
+    symbols, starts, lengths = _symbols(distinct)
     owner = np.repeat(np.arange(len(distinct)), lengths)
-    place = (np.arange(len(symbols)) - starts[owner]).astype(np.uint64)
-    occurrences = np.zeros(len(distinct) * _SYMBOLS, np.uint64)
-    np.add.at(occurrences, owner * _SYMBOLS + symbols, (place < _WORD_BITS) << place)
-    first_lengths = lengths[pattern]
+    word, bit = np.divmod(np.arange(len(symbols)) - starts[owner], _WORD_BITS)
+    places = np.zeros((words, len(distinct) * _SYMBOLS), np.int64)
+    np.add.at(places.ravel(), (word * len(distinct) + owner) * _SYMBOLS + symbols, 1 << bit)
 
-    symbols, starts, lengths = _symbols(seconds.tolist())
+    symbols, starts, lengths = _symbols(seconds)
     longest_first = np.argsort(-lengths)
-    table, starts = pattern[longest_first] * _SYMBOLS, starts[longest_first]
-    states = np.full(len(lengths), np.iinfo(np.uint64).max, np.uint64)
-    for step, longer in enumerate(len(lengths) - np.bincount(lengths).cumsum()):
-        state = states[:longer]
-        matches = state & occurrences[table[:longer] + symbols[step:][starts[:longer]]]
-        state[:] = (state + matches) | (state - matches)
+    tables, starts = pattern[longest_first] * _SYMBOLS, starts[longest_first]
+    states = np.full((words, len(seconds)), _FULL_WORD)
+    for step, unfinished in enumerate(len(seconds) - np.bincount(lengths).cumsum()):
+        entries, carry = tables[:unfinished] + symbols[step:][starts[:unfinished]], 0
+        for state, places_in_word in zip(states[:, :unfinished], places, strict=True):
+            matches = state & places_in_word[entries]
+            total = state + matches + carry
+            carry, state[:] = total >> _WORD_BITS, (total | (state - matches)) & _FULL_WORD
+
+    common = np.empty(len(seconds), np.int64)
+    common[longest_first] = np.bitwise_count(states ^ _FULL_WORD).sum(axis=0)
+    return common
+
 
-    matched = np.maximum(first_lengths - _WORD_BITS, 0)
-    matched[longest_first] += np.bitwise_count(~states)
-    return pd.Series(2.0 * matched / (first_lengths + lengths))
+def _lengths(texts: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(len, texts), np.int64, len(texts))
 
 
-def _symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _symbols(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All characters of ``texts`` as small numbers, with the start and length of each text."""
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    lengths = _lengths(texts)
     symbols = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32) % _SYMBOLS
     return symbols.astype(np.uint8), lengths.cumsum() - lengths, lengths

@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ebbline.operators.activity import activity_measures, gap_measures, purchase_months
 from ebbline.operators.joins import lookup, with_book_facts
@@ -35,16 +36,25 @@ class Book:
     def calendar(self) -> DataFrame:
         """One row per book: ``months`` (date, total) in order, their count, start and end.
 
-        The row grows with the time that a book covers, not with its customers.
+        ``running_total`` is the cumulative revenue before the first month and after each. The row
+        grows with the time that a book covers, not with its customers.
         """
-        totals = self.revenue.groupBy(*self.by, "date").agg(F.sum("revenue").alias("total"))
+
+        def extended(sums: Column, total: Column) -> Column:
+            return F.array_append(sums, F.element_at(sums, -1) + total)
+
+        running_total = F.aggregate("months.total", F.lit([0]).cast(ArrayType(MONEY_SUM)), extended)
         return materialize(
-            totals.groupBy(*self.by).agg(
+            self.revenue.groupBy(*self.by, "date")
+            .agg(F.sum("revenue").alias("total"))
+            .groupBy(*self.by)
+            .agg(
                 F.sort_array(F.collect_list(F.struct("date", "total"))).alias("months"),
                 F.count("*").cast("int").alias("month_count"),
                 F.min("date").alias("data_start"),
                 F.max("date").alias("data_end"),
             )
+            .withColumn("running_total", running_total)
         )
 
     @cached_property
@@ -115,8 +125,7 @@ def full_windows(lengths: Sequence[int]) -> Column:
 
     def windows_of(length: Column) -> Column:
         def ending_in(month: Column, offset: Column) -> Column:
-            totals = F.slice(F.col("months.total"), offset + 1, length)
-            total = F.aggregate(totals, F.lit(0).cast(MONEY_SUM), lambda sum_, one: sum_ + one)
+            total = F.get("running_total", offset + length) - F.get("running_total", offset)
             return F.struct(
                 length.alias("window_months"),
                 (offset + length).alias("month_idx"),

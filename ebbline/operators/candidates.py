@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.similarity import similarity_bound
 from ebbline.operators.joins import lookup
-from ebbline.session import materialize
+from ebbline.session import across_cores, materialize
 
 # The similarity, in percent, that a pair must exceed to be a candidate. The anchor count above is
 # only positive for floors over two thirds.
@@ -41,15 +41,15 @@ SIMILARITY_FLOOR_PCT = 70
 _START_MARK, _END_MARK = "\t", "\n"
 # Bits between a character's first and second occurrence: keeps "a" to "z" apart for both.
 _REPEAT_STRIDE = 27
-_CELL = ["anchor", "tile_row", "tile_column"]
 
 
 @dataclass(frozen=True)
 class Search:
     """How names are brought together.
 
-    ``rarest_anchors`` limits each name to that many anchors; None keeps all that a complete
-    result needs. ``tile_size`` only affects how the work is divided.
+    With ``rarest_anchors``, a name uses only that many of its anchors and a quarter of the rest,
+    the rarest first. None keeps all that a complete result needs. ``tile_size`` only affects how
+    the work is divided.
     """
 
     anchor_width: int = 2
@@ -61,36 +61,39 @@ class Search:
 # names under an anchor, as does the number of pairs that reach so low a floor by chance.
 EXHAUSTIVE = Search()
 # Longer and rarer anchors bring far fewer names together, and miss some of the weaker pairs.
-APPROXIMATE = Search(anchor_width=4, rarest_anchors=10)
+APPROXIMATE = Search(anchor_width=4, rarest_anchors=8)
 
 
 def similar_names(
     names: DataFrame,
     others: DataFrame | None = None,
+    among_names: bool = True,
     by: Sequence[str] = (),
     search: Search = EXHAUSTIVE,
 ) -> DataFrame:
-    """Pairs (customer, counterpart) that may score above the floor; a pair can repeat.
+    """Pairs (customer, counterpart) that may score above the floor.
 
-    Both inputs hold distinct normalized names as ``customer``. Counterparts come from
-    ``others``; without it they come from ``names``, and a pair appears in either order. A name
-    that is on both sides is paired with itself too.
+    Both inputs hold distinct normalized names as ``customer``. Each of ``names`` is paired with
+    ``others`` and, if ``among_names``, with ``names``. A pair can repeat or come in either order,
+    and a name can be paired with itself.
     """
     sides = names.select(*by, "customer", F.lit(False).alias("is_other"))
     if others is not None:
         sides = sides.union(others.select(*by, "customer", F.lit(True)))
-    anchors = materialize(_useful_anchors(_anchors(sides, search.anchor_width), by, search))
-    left, right = (_triangle if others is None else _rectangle)(anchors, search.tile_size)
+    anchors = _anchors(across_cores(sides), search.anchor_width)
+    anchors = materialize(_useful_anchors(anchors, by, search))
+    left, right = _tiled_sides(anchors, among_names, search.tile_size)
 
-    met = left.alias("one").join(right.alias("two").hint("merge"), [*by, *_CELL])
+    # Inside a single tile two names meet twice; their hashes pick one of the meetings.
+    in_order = F.col("one.name_hash") <= F.col("two.name_hash")
+    once = (F.col("tile_row") < F.col("tile_column")) | in_order
     starts_a_run = F.coalesce(F.col("one.run_from") != F.col("two.run_from"), F.lit(True))
-    promising = _could_reach_floor() & starts_a_run
-    if others is None:
-        # Inside a single tile two names meet twice; their hashes pick one of the meetings.
-        in_order = F.col("one.name_hash") <= F.col("two.name_hash")
-        promising &= (F.col("tile_row") < F.col("tile_column")) | in_order
-    counterpart = F.col("two.customer").alias("counterpart")
-    pairs = met.where(promising).select(*by, "one.customer", counterpart)
+    pairs = (
+        left.alias("one")
+        .join(right.alias("two").hint("merge"), [*by, "anchor", "tile_row", "tile_column"])
+        .where(_could_reach_floor() & starts_a_run & once)
+        .select(*by, "one.customer", F.col("two.customer").alias("counterpart"))
+    )
     return pairs.where(similarity_bound("customer", "counterpart") > SIMILARITY_FLOOR_PCT / 100)
 
 
@@ -133,7 +136,8 @@ def _useful_anchors(anchors: DataFrame, by: Sequence[str], search: Search) -> Da
         useful = commonness > _spare_anchors(F.col("length"))
     else:
         rarity = F.row_number().over(name.orderBy(~is_shared, "uses", "anchor", "place"))
-        useful = rarity <= search.rarest_anchors
+        rest = F.col("length") + 1 - search.rarest_anchors
+        useful = rarity <= search.rarest_anchors + rest / 4
     forwards, backwards = name.orderBy("place"), name.orderBy(F.desc("place"))
     return (
         lookup(anchors.withColumns(bits).drop("marked"), counts, [*by, "anchor"])
@@ -166,33 +170,27 @@ def _spare_anchors(length: Column) -> Column:
     return F.floor(length * (3 * floor - 200) / (200 - floor)) + 1
 
 
-def _tiles(uses: Column, tile_size: int) -> tuple[Column, Column]:
-    """The tile that a name is dealt to among ``uses`` of an anchor, and the last such tile."""
-    count = F.ceil(uses / tile_size)
-    return F.pmod("name_hash", count), count - 1
-
+def _tiled_sides(anchors: DataFrame, among_names: bool, size: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the join, keyed so that two tiles of an anchor meet at most once.
 
-def _triangle(anchors: DataFrame, tile_size: int) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a self-join in which every two tiles of an anchor meet once."""
-    own, last = _tiles(F.col("uses"), tile_size)
-    return (
-        anchors.withColumns({"tile_row": own, "tile_column": F.explode(F.sequence(own, last))}),
-        anchors.withColumns({"tile_column": own, "tile_row": F.explode(F.sequence(F.lit(0), own))}),
+    The tiles of the names are numbered first, then those of the others. Each tile of names meets
+    every tile of others and, if ``among_names``, itself and the later tiles of names.
+    """
+    name_tiles = F.ceil((F.col("uses") - F.col("other_uses")) / size)
+    other_tiles = F.ceil(F.col("other_uses") / size)
+    own = F.when(~F.col("is_other"), F.pmod("name_hash", name_tiles)).otherwise(
+        name_tiles + F.pmod("name_hash", other_tiles)
     )
 
+    def each_tile(first: Column, last: Column) -> Column:
+        return F.explode(F.when(first <= last, F.sequence(first, last)))
 
-def _rectangle(anchors: DataFrame, tile_size: int) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a join in which each tile of the names meets each tile of the others."""
-    on_both_sides = anchors.where(F.col("other_uses").between(1, F.col("uses") - 1))
-    row, last_row = _tiles(F.col("uses") - F.col("other_uses"), tile_size)
-    column, last_column = _tiles(F.col("other_uses"), tile_size)
+    columns = each_tile(own if among_names else name_tiles, name_tiles + other_tiles - 1)
+    rows = each_tile(F.lit(0), F.least(own, name_tiles - 1))
+    right = anchors if among_names else anchors.where("is_other")
     return (
-        on_both_sides.where("NOT is_other").withColumns(
-            {"tile_row": row, "tile_column": F.explode(F.sequence(F.lit(0), last_column))}
-        ),
-        on_both_sides.where("is_other").withColumns(
-            {"tile_column": column, "tile_row": F.explode(F.sequence(F.lit(0), last_row))}
-        ),
+        anchors.where("NOT is_other").withColumns({"tile_row": own, "tile_column": columns}),
+        right.withColumns({"tile_row": rows, "tile_column": own}),
     )
 
 

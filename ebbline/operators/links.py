@@ -11,7 +11,7 @@ from ebbline.functions.similarity import similarity
 from ebbline.operators.graph import connected_components
 from ebbline.operators.joins import lookup
 from ebbline.operators.matching import CONFIDENCES, HIGH, grade_pairs, in_name_order
-from ebbline.session import materialize
+from ebbline.session import across_cores, materialize
 
 
 def score_links(links: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def score_links(links: DataFrame) -> DataFrame:
 def normalize_links(links: DataFrame) -> DataFrame:
     """The links that have both names, with those normalized and in order."""
     names = in_name_order(normalized_name("customer1"), normalized_name("customer2"))
-    return links.dropna(subset=["customer1", "customer2"]).withColumns(names)
+    return across_cores(links).dropna(subset=["customer1", "customer2"]).withColumns(names)
 
 
 def grade_links(links: DataFrame) -> DataFrame:

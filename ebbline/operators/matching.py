@@ -82,12 +82,12 @@ def find_duplicates(
 
     ``names`` holds distinct normalized names as ``customer``. It is read several times.
     """
-    return _duplicates_among(_candidates(names, None, by, search), by)
+    return _duplicates_among(_candidates(names, by=by, search=search), by)
 
 
 def find_added_duplicates(added: DataFrame, seen: DataFrame) -> DataFrame:
     """The pairs that `find_duplicates` gains when the names ``added`` join those ``seen``."""
-    return _duplicates_among(_candidates(added, seen.unionByName(added)))
+    return _duplicates_among(_candidates(added, seen))
 
 
 def best_known_matches(names: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -101,8 +101,8 @@ def best_known_matches(names: DataFrame, mapping: DataFrame) -> DataFrame:
     )
     as_typed = known.select(F.col("best_match").alias("customer"))
     new = materialize(names.select("customer").join(as_typed, "customer", "left_anti"))
-    others = known.select(F.col("counterpart").alias("customer")).distinct()
-    candidates = _candidates(new, others).distinct()
+    others = materialize(known.select(F.col("counterpart").alias("customer")).distinct())
+    candidates = _candidates(new, others, among_names=False).distinct()
     pairs = candidates.withColumns(in_name_order("customer", "counterpart"))
     matches = grade_pairs(pairs).dropna(subset="confidence")
     proposal = F.struct("best_match", "confidence", "similarity", "proposed_master")
@@ -116,7 +116,11 @@ def best_known_matches(names: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def _candidates(
-    names: DataFrame, others: DataFrame | None, by: Sequence[str] = (), search: Search = EXHAUSTIVE
+    names: DataFrame,
+    others: DataFrame | None = None,
+    among_names: bool = True,
+    by: Sequence[str] = (),
+    search: Search = EXHAUSTIVE,
 ) -> DataFrame:
     """Every (customer, counterpart) that a rule may accept, on the terms of `similar_names`.
 
@@ -125,10 +129,13 @@ def _candidates(
     """
     names = names.where(F.col("customer") != "")
     stem = legal_stem("customer").alias("stem")
-    second_side = names if others is None else others
-    counterparts = second_side.select(*by, F.col("customer").alias("counterpart"), stem)
-    by_stem = names.select(*by, "customer", stem).join(counterparts, [*by, "stem"]).drop("stem")
-    return similar_names(names, others, by, search).unionByName(by_stem)
+    pairs = similar_names(names, others, among_names, by, search)
+    for side in (names if among_names else None, others):
+        if side is not None:
+            counterparts = side.select(*by, F.col("customer").alias("counterpart"), stem)
+            same_stem = names.select(*by, "customer", stem).join(counterparts, [*by, "stem"])
+            pairs = pairs.unionByName(same_stem.drop("stem"))
+    return pairs
 
 
 def _duplicates_among(candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.money import sum_if
 from ebbline.functions.months import MONTH_NAMES
 from ebbline.operators.book import TTM, WINDOWS, Book, full_windows, trailing, years
 
@@ -98,14 +97,18 @@ def latest_window_column(length: int) -> str:
 
 def revenue_totals(book: Book, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """Each customer's lifetime revenue and latest trailing sums; null if the book is shorter."""
-    months_back = F.col("month_count") - F.col("month_idx")
+    starts = F.array(*[F.try_element_at("months.date", F.lit(-length)) for length in windows])
+
+    def since(start: Column) -> Column:
+        in_window = F.col("date") >= start
+        return F.sum(F.when(in_window, F.col("revenue")).when(~in_window, 0))
+
     latest = [
-        F.when(F.max("month_count") >= length, sum_if(months_back < length, "revenue")).alias(
-            latest_window_column(length)
-        )
-        for length in windows
+        since(F.col("starts")[place]).alias(latest_window_column(length))
+        for place, length in enumerate(windows)
     ]
-    by_customer = book.with_month_idx(book.revenue).groupBy(*book.by, "customer")
+    rows = book.with_facts(book.revenue, starts.alias("starts"))
+    by_customer = rows.groupBy(*book.by, "customer")
     return by_customer.agg(F.sum("revenue").alias("lifetime_revenue"), *latest)
 
 

@@ -32,6 +32,11 @@ def _folded(cell: Column) -> Column:
     return F.lower(trimmed(cell))
 
 
+def _is_customer_heading(cell: Column) -> Column:
+    # The length alone rules out the amounts, which are most cells.
+    return (F.octet_length(cell) >= len(CUSTOMER_HEADING)) & (_folded(cell) == CUSTOMER_HEADING)
+
+
 def sheet_layouts(rows: DataFrame) -> DataFrame:
     """One row per sheet: ``year``, ``header_row``, ``customer_column`` and ``month_columns``.
 
@@ -40,7 +45,7 @@ def sheet_layouts(rows: DataFrame) -> DataFrame:
     """
     year = F.when(F.col("sheet").rlike(YEAR_SHEET), F.col("sheet").try_cast("int"))
     may_be_header = F.col("year").isNotNull() & (F.col("row_idx") < HEADER_SEARCH_ROWS)
-    is_header = may_be_header & F.exists("cells", lambda cell: _folded(cell) == CUSTOMER_HEADING)
+    is_header = may_be_header & F.exists("cells", _is_customer_heading)
     headers = (
         rows.withColumn("year", year)
         .select(*SHEET_KEY, "year", F.when(is_header, F.struct("row_idx", "cells")).alias("header"))
@@ -52,7 +57,7 @@ def sheet_layouts(rows: DataFrame) -> DataFrame:
         date = F.make_date("year", month_of_label(_folded(label)), F.lit(1))
         return F.struct(position.alias("month_column"), label.alias("label"), date.alias("date"))
 
-    customer_column = F.array_position(F.transform("header.cells", _folded), CUSTOMER_HEADING) - 1
+    customer_column = F.array_position(F.transform("header.cells", _is_customer_heading), True) - 1
     bindings = F.transform("header.cells", binding)
     return headers.select(
         *SHEET_KEY,

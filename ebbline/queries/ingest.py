@@ -9,6 +9,7 @@ from ebbline.operators.mapping import effective_mapping
 from ebbline.plans.loading import REJECTED, load_sheets, validate_sheets
 from ebbline.plans.revenue import publish_postings_detail
 from ebbline.queries.common import new_outputs, uploads_folder, with_doubles
+from ebbline.session import across_cores
 from ebbline.sources.details import read_detail
 from ebbline.sources.tables import read_table
 from ebbline.sources.workbooks import decode_files, read_files
@@ -16,7 +17,7 @@ from ebbline.sources.workbooks import decode_files, read_files
 
 def _classified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "sheet_rows")
-    return sheets.classify_rows(rows, sheets.sheet_layouts(rows))
+    return sheets.classify_rows(across_cores(rows), sheets.sheet_layouts(rows))
 
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:

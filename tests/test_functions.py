@@ -78,8 +78,9 @@ def test_bound_is_never_below_the_ratio(pairs):
 
 
 def test_bound_is_the_longest_common_subsequence():
-    firsts, seconds = pd.Series(["tide", "abc", "tide"]), pd.Series(["diet", "xyzuv", "tide"])
-    assert _ratio_bounds(firsts, seconds).tolist() == [0.5, 0.0, 1.0]
+    firsts = pd.Series(["tide", "abc", "tide", "a" * 70 + "b" * 70, "a\0b", "a\0c"])
+    seconds = pd.Series(["diet", "xyzuv", "tide", "b" * 70 + "a" * 70, "a\0b", "a\0c"])
+    assert _ratio_bounds(firsts, seconds).tolist() == [0.5, 0.0, 1.0, 0.5, 1.0, 1.0]
 
 
 def test_amounts(check):

@@ -106,7 +106,7 @@ def test_an_anchor_in_every_name_is_split_into_small_cells(spark):
     )
     anchors = candidates._useful_anchors(candidates._anchors(names, 2), (), EXHAUSTIVE)
     assert anchors.agg(F.max("uses")).first()[0] == 600
-    for side in candidates._triangle(anchors, tile_size=50):
+    for side in candidates._tiled_sides(anchors, among_names=True, size=50):
         cells = side.groupBy("anchor", "tile_row", "tile_column").count()
         assert cells.agg(F.max("count")).first()[0] < 100
 
