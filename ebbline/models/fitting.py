@@ -16,6 +16,8 @@ MODEL = "model"
 QUALITY = "quality"
 CLASSIFIER_SETTINGS = {"regParam": 1e-3, "maxIter": 25, "tol": 1e-4}
 PRIOR_WEIGHT = 1e-3
+# Further digits would vary between runs, with the order in which executors add up their sums.
+PROBABILITY_PLACES = 7
 
 
 def feature_vector(features: Iterable[Column]) -> Column:
@@ -46,7 +48,7 @@ def fit_classifier(rows: DataFrame, outcome: str, width: int) -> LogisticRegress
 
 def with_probability(model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
     """Add, as ``name``, the probability that the outcome is true."""
-    of_true = vector_to_array("probability")[1]
+    of_true = F.bround(vector_to_array("probability")[1], PROBABILITY_PLACES)
     return model.transform(rows).select(*rows.columns, of_true.alias(name))
 
 

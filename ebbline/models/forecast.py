@@ -84,11 +84,11 @@ def publish_forecast(revenue: DataFrame, outputs: Outputs) -> Version:
         }
     )
     model = _fit_absolute_error(for_training(snapshots), len(features))
-    forecasts = model.transform(snapshots).withColumnsRenamed(
+    forecasts = model.transform(snapshots).withColumns(
         {
-            "prediction": "predicted_revenue",
-            "revenue_12m": "baseline_revenue",
-            "next_revenue": "actual_revenue",
+            "predicted_revenue": F.bround("prediction", 2),
+            "baseline_revenue": F.col("revenue_12m"),
+            "actual_revenue": F.col("next_revenue"),
         }
     )
     shown = ["customer", "predicted_revenue", "baseline_revenue"]

@@ -11,8 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from ebbline.functions.arrays import running_sums
 from ebbline.operators.activity import activity_measures, gap_measures, purchase_months
 from ebbline.operators.joins import lookup, with_book_facts
 from ebbline.schemas import MONEY_SUM
@@ -39,11 +39,6 @@ class Book:
         ``running_total`` is the cumulative revenue before the first month and after each. The row
         grows with the time that a book covers, not with its customers.
         """
-
-        def extended(sums: Column, total: Column) -> Column:
-            return F.array_append(sums, F.element_at(sums, -1) + total)
-
-        running_total = F.aggregate("months.total", F.lit([0]).cast(ArrayType(MONEY_SUM)), extended)
         return materialize(
             self.revenue.groupBy(*self.by, "date")
             .agg(F.sum("revenue").alias("total"))
@@ -54,7 +49,7 @@ class Book:
                 F.min("date").alias("data_start"),
                 F.max("date").alias("data_end"),
             )
-            .withColumn("running_total", running_total)
+            .withColumn("running_total", running_sums("months.total", MONEY_SUM))
         )
 
     @cached_property

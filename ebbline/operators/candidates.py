@@ -82,7 +82,11 @@ def similar_names(
         sides = sides.union(others.select(*by, "customer", F.lit(True)))
     anchors = _anchors(across_cores(sides), search.anchor_width)
     anchors = materialize(_useful_anchors(anchors, by, search))
-    left, right = _tiled_sides(anchors, among_names, search.tile_size)
+    # A fixed number of tasks, as adaptive execution would size them by bytes, not by comparisons.
+    cell = [*by, "anchor", "tile_row", "tile_column"]
+    tasks = int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiled = _tiled_sides(anchors, among_names, search.tile_size)
+    left, right = (side.repartition(tasks, *cell) for side in tiled)
 
     # Inside a single tile two names meet twice; their hashes pick one of the meetings.
     in_order = F.col("one.name_hash") <= F.col("two.name_hash")
@@ -90,7 +94,7 @@ def similar_names(
     starts_a_run = F.coalesce(F.col("one.run_from") != F.col("two.run_from"), F.lit(True))
     pairs = (
         left.alias("one")
-        .join(right.alias("two").hint("merge"), [*by, "anchor", "tile_row", "tile_column"])
+        .join(right.alias("two").hint("merge"), cell)
         .where(_could_reach_floor() & starts_a_run & once)
         .select(*by, "one.customer", F.col("two.customer").alias("counterpart"))
     )

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbline.functions.arrays import running_sums
 from ebbline.session import materialize
 
 Order = Sequence[Column | str]
@@ -24,9 +25,11 @@ def first_rows(rows: DataFrame, order: Order, count: int, by: Sequence[str] = ()
 
 def top_rows(rows: DataFrame, order: Order, count: int, by: Sequence[str] = ()) -> DataFrame:
     """`first_rows` with their ``position``, from 1."""
-    contenders = rows if by else first_rows(rows, order, count)
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return contenders.withColumn("position", position).where(F.col("position") <= count)
+    if by:
+        position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return rows.withColumn("position", position).where(F.col("position") <= count)
+    winners = first_rows(rows, order, count).coalesce(1).sortWithinPartitions(*order)
+    return winners.withColumn("position", F.monotonically_increasing_id().cast("int") + 1)
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -53,8 +56,9 @@ def accumulate(
     """Add ``position`` as `number_rows` does, and as ``name`` the running sum of ``value``."""
     in_range = Window.partitionBy(*by, "_range").orderBy("_place")
     so_far = F.sum(value).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = _numbered(_sorted_ranges(rows, order, by), by, "position", carried=F.sum(value))
-    return numbered.select(*rows.columns, "position", (F.col("_carried") + so_far).alias(name))
+    numbered = _numbered(_sorted_ranges(rows, order, by), by, "position", value)
+    running_sum = F.col("_earlier_value") + so_far
+    return numbered.select(*rows.columns, "position", running_sum.alias(name))
 
 
 def _sorted_ranges(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
@@ -64,17 +68,20 @@ def _sorted_ranges(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFram
     return materialize(ranges.withColumns(places))
 
 
-def _numbered(
-    ranges: DataFrame, by: Sequence[str], name: str, carried: Column | None = None
-) -> DataFrame:
-    """Number the rows; ``_carried`` sums the aggregate ``carried`` over the earlier ranges."""
-    sizes = {"_rows": F.count("*")} | ({} if carried is None else {"_carried": carried})
-    # This window sees one row per range, so at most as many as there are shuffle partitions.
-    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranges.groupBy(*by, "_range")
-        .agg(F.min("_place").alias("_start"), *[size.alias(key) for key, size in sizes.items()])
-        .withColumns({key: F.zeroifnull(F.sum(key).over(earlier)) for key in sizes})
+def _numbered(ranges: DataFrame, by: Sequence[str], name: str, value: str = "") -> DataFrame:
+    """Number the rows. ``_earlier_value`` is the sum of ``value`` over the earlier ranges."""
+    totals = {"rows": F.count("*")} | ({"value": F.sum(value)} if value else {})
+    per_range = ranges.groupBy(*by, "_range").agg(
+        F.min("_place").alias("_start"), *[total.alias(key) for key, total in totals.items()]
     )
-    number = F.col("_rows") + F.col("_place") - F.col("_start") + 1
+    # A group's list has at most one entry per shuffle partition.
+    listed = F.sort_array(F.collect_list(F.struct("_range", "_start", *totals))).alias("ranges")
+    earlier = [
+        running_sums(f"ranges.{key}", per_range.schema[key].dataType).alias(f"_earlier_{key}")
+        for key in totals
+    ]
+    lists = per_range.groupBy(*by).agg(listed)
+    lists = lists.select(*by, "ranges._range", "ranges._start", *earlier)
+    offsets = lists.select(*by, F.inline(F.arrays_zip(*lists.drop(*by).columns)))
+    number = F.col("_earlier_rows") + F.col("_place") - F.col("_start") + 1
     return ranges.join(offsets, [*by, "_range"], "left").withColumn(name, number)

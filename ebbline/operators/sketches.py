@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.functions.arrays import running_sums
 from ebbline.functions.money import fraction
 from ebbline.operators.book import WINDOWS
 from ebbline.operators.joins import with_book_facts
+from ebbline.schemas import LONG, MONEY_SUM
 from ebbline.session import materialize
 
 # 2**14 registers: a standard error of 0.8%, and exact counts for small sets.
@@ -25,26 +27,18 @@ def estimate_active_customers(revenue: DataFrame, windows: Sequence[int] = WINDO
     """
     # Hashed first, because the sketch would pass over a customer whose name is the empty string.
     buyer = F.when(F.col("revenue") != 0, F.xxhash64("customer"))
-    months = revenue.groupBy("date").agg(F.hll_sketch_agg(buyer, SKETCH_BITS).alias("buyers"))
-    # From here on there is one row per month.
-    in_order = Window.orderBy("date")
-
-    def estimate(length: int) -> Column:
-        buyers = F.hll_union_agg("buyers").over(in_order.rowsBetween(1 - length, 0))
-        return F.struct(
-            F.lit(length).alias("window_months"),
-            F.hll_sketch_estimate(buyers).alias("active_customers"),
-        )
+    sketch = F.hll_sketch_agg(buyer, SKETCH_BITS).alias("buyers")
+    months = materialize(revenue.groupBy(F.col("date").alias("month")).agg(sketch))
+    dates = months.agg(F.sort_array(F.collect_list("month")).alias("dates"))
 
+    place, length = F.array_position("dates", F.col("month")).cast("int"), F.col("window_months")
+    ends_of_its_windows = F.slice("dates", F.greatest(place, length), F.least(place, length))
     return (
-        months.select(
-            "date",
-            F.row_number().over(in_order).alias("month_idx"),
-            F.array(*map(estimate, windows)).alias("estimates"),
-        )
-        .select("date", "month_idx", F.inline("estimates"))
-        .where(F.col("month_idx") >= F.col("window_months"))
-        .select("window_months", "date", "active_customers")
+        with_book_facts(months, dates)
+        .withColumn("window_months", F.explode(F.lit(list(windows))))
+        .withColumn("date", F.explode(ends_of_its_windows))
+        .groupBy("window_months", "date")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("active_customers"))
     )
 
 
@@ -57,40 +51,35 @@ def estimate_pareto_curve(customers: DataFrame) -> DataFrame:
     values = materialize(customers.select("lifetime_revenue"))
     value, cutoff = F.col("lifetime_revenue").cast("double"), F.col("cutoff_revenue")
     quantiles = F.percentile_approx(-value, [pct / 100 for pct in range(1, 101)], QUANTILE_ACCURACY)
-    overall = materialize(
-        values.agg(
-            F.transform(quantiles, lambda negated: 0.0 - negated).alias("cutoffs"),
-            F.count("*").alias("all_customers"),
-            F.sum("lifetime_revenue").alias("all_revenue"),
-        )
-    )
-    own_cutoff = F.array_max(F.filter("cutoffs", lambda limit: limit <= value))
-    # From the grouping on there is one row per cut-off, at most 100.
-    from_the_top = Window.orderBy(cutoff.desc())
+    cutoffs = materialize(values.agg(F.transform(quantiles, lambda x: 0.0 - x).alias("cutoffs")))
+
+    band = F.struct(cutoff, "customers", "tied", "revenue")
     bands = (
-        with_book_facts(values, overall.select("cutoffs"))
-        .withColumn("cutoff_revenue", own_cutoff)
+        with_book_facts(values, cutoffs)
+        .withColumn("cutoff_revenue", F.array_max(F.filter("cutoffs", lambda x: x <= value)))
         .groupBy("cutoff_revenue")
         .agg(
             F.count("*").alias("customers"),
             F.count_if(value == cutoff).alias("tied"),
             F.sum("lifetime_revenue").alias("revenue"),
         )
+        .agg(F.sort_array(F.collect_list(band), asc=False).alias("bands"))
+        .withColumn("ranks", running_sums("bands.customers", LONG))
+        .withColumn("sums", running_sums("bands.revenue", MONEY_SUM))
+    )
+
+    customer_pct = F.col("offset") + 1
+    place = F.array_position("bands.cutoff_revenue", cutoff).cast("int")
+    target = F.ceil(F.element_at("ranks", -1) * customer_pct / 100)
+    past_target = F.greatest(F.get("ranks", place) - target, F.lit(0))
+    ties_left_out = F.least(past_target, F.element_at("bands.tied", place) - 1)
+    reached = F.get("sums", place) - ties_left_out * cutoff
+    return (
+        with_book_facts(bands, cutoffs)
+        .select("*", F.posexplode("cutoffs").alias("offset", "cutoff_revenue"))
         .select(
+            customer_pct.alias("customer_pct"),
             "cutoff_revenue",
-            "tied",
-            F.sum("customers").over(from_the_top).alias("last_rank"),
-            F.sum("revenue").over(from_the_top).alias("cumulative"),
+            (fraction(reached, F.element_at("sums", -1)) * 100).alias("revenue_pct"),
         )
     )
-    points = overall.select(
-        "all_customers", "all_revenue", F.posexplode("cutoffs").alias("offset", "cutoff_revenue")
-    ).withColumn("customer_pct", F.col("offset") + 1)
-    target = F.ceil(F.col("all_customers") * F.col("customer_pct") / 100)
-    ties_past_target = F.least(F.greatest(F.col("last_rank") - target, F.lit(0)), F.col("tied") - 1)
-    reached = F.col("cumulative") - ties_past_target * cutoff
-    return points.join(bands, "cutoff_revenue").select(
-        "customer_pct",
-        "cutoff_revenue",
-        (fraction(reached, F.col("all_revenue")) * 100).alias("revenue_pct"),
-    )

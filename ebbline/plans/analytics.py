@@ -15,7 +15,7 @@ from ebbline.operators.concentration import rolling_concentration, trailing_lead
 from ebbline.operators.revenue import monthly_revenue
 from ebbline.operators.summary import TOP_LISTS, classify, customer_summary, top_customers
 from ebbline.plans.outputs import Outputs
-from ebbline.session import materialize
+from ebbline.session import concurrently, materialize
 from ebbline.sources.versions import Version, Versions
 from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
@@ -49,17 +49,23 @@ def write_analytics(
     version: Version, book: Book, thresholds: Thresholds, progress: Progress = silent
 ) -> None:
     """Write the seven tables. Summary and concentration share one ranking of the customers."""
-    leaders = materialize(trailing_leaders(book))
-    version.write_all(
-        {
-            METADATA: metadata(book),
-            MATRIX: monthly_revenue(book.revenue, book.by),
-            SUMMARY: customer_summary(book, thresholds, leaders),
-            CONCENTRATION: rolling_concentration(book, leaders=leaders),
-        }
-    )
-    progress(SUMMARY)
-    version.write_all(top_lists(version.read(SUMMARY), book.by))
+
+    def write_measures() -> None:
+        leaders = materialize(trailing_leaders(book))
+        version.write_all(
+            {
+                METADATA: metadata(book),
+                SUMMARY: customer_summary(book, thresholds, leaders),
+                CONCENTRATION: rolling_concentration(book, leaders=leaders),
+            }
+        )
+        progress(SUMMARY)
+        version.write_all(top_lists(version.read(SUMMARY), book.by))
+
+    def write_matrix() -> None:
+        version.write(MATRIX, monthly_revenue(book.revenue, book.by))
+
+    concurrently(version.spark, [write_measures, write_matrix])
 
 
 def publish_analytics(

@@ -28,22 +28,26 @@ def is_workbook(path: str) -> bool:
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """(source, content) of one file, or of every file in a folder; ``source`` is its name."""
-    location = str(Location(spark, path).require("Input"))
-    name = F.substring_index("path", "/", -1)
-    files = spark.read.format("binaryFile").load(path).select(name.alias("source"), "content")
+    location = Location(spark, path).require("Input")
+    folder, _, name = str(location).rpartition("/")
+    if location.is_file():
+        return read_listed_files(spark.range(1).select(F.lit(name).alias("path")), folder)
+    files = spark.read.format("binaryFile").load(path)
+    named = files.select(F.substring_index("path", "/", -1).alias("source"), "content")
+    return named.union(read_listed_files(_passed_over(spark, str(location)), path))
 
-    def passed_over(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Spark's file source skips empty files, and names that start with a dot or underscore."""
-        storage, root = open_in_task(location)
-        entries = [storage.get_file_info(root)]
-        if not entries[0].is_file:
-            entries = storage.get_file_info(arrow_fs.FileSelector(root))
-        for entry in entries:
+
+def _passed_over(spark: SparkSession, folder: str) -> DataFrame:
+    """The names that Spark's file source skips: empty files, and those that look hidden."""
+
+    def list_names(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = open_in_task(folder)
+        for entry in storage.get_file_info(arrow_fs.FileSelector(root)):
             hidden = entry.base_name.startswith((".", "_"))
             if entry.is_file and (is_workbook(entry.base_name) if hidden else entry.size == 0):
-                yield _file_row(storage, entry.path, entry.base_name)
+                yield pa.record_batch({"path": [entry.base_name]})
 
-    return files.union(spark.range(1, numPartitions=1).mapInArrow(passed_over, files.schema))
+    return spark.range(1, numPartitions=1).mapInArrow(list_names, "path string")
 
 
 def read_listed_files(listed: DataFrame, folder: str) -> DataFrame:

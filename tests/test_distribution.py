@@ -1,6 +1,7 @@
 """That work stays spread out: rankings across partitions, hot keys, and the shape of the plans."""
 
 import random
+import re
 from itertools import accumulate as running_sums
 from types import SimpleNamespace
 
@@ -83,7 +84,9 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark, settings, caps
     [
         customers.customer_summary,
         customers.monthly_matrix,
+        customers.top_customers_ttm,
         customers.trailing_revenue,
+        concentration.pareto_curve,
         concentration.rolling_concentration,
         ingest.load_revenue,
         lifecycle.status_transitions,
@@ -96,6 +99,7 @@ def test_plans_use_only_equi_joins_and_no_row_wise_python(spark, sample, query,
     assert "AdaptiveSparkPlan" in plan
     for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
+    assert not re.search(r"windowspecdefinition\([^,]*(ASC|DESC)", plan), "unpartitioned window"
 
 
 def test_zero_rows_and_unused_columns_are_skipped_in_the_scan(spark, sample, capsys):
