@@ -1,4 +1,4 @@
-"""The command line: ``python -m ebbline COMMAND``, or ``spark-submit ebbline/__main__.py``."""
+"""The command line: ``python -m ebbline COMMAND``, or ``ebbline COMMAND`` once installed."""
 
 from __future__ import annotations
 
@@ -35,16 +35,16 @@ from ebbline.streaming.restatements import RestatedAmounts
 from ebbline.streaming.workbooks import WorkbookIngest
 from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
-# Each streaming job, and the setting that it takes besides its folder.
 STREAM_JOBS = {
-    "workbooks": (WorkbookIngest, None),
-    "monthly-revenue": (MonthlyRevenue, "mapping"),
-    "customer-activity": (CustomerActivity, "thresholds"),
-    "new-names": (NewNames, "mapping"),
-    "duplicate-pairs": (DuplicatePairs, None),
-    "restatements": (RestatedAmounts, None),
-    "ttm-leaders": (TtmLeaders, None),
+    "workbooks": WorkbookIngest,
+    "monthly-revenue": MonthlyRevenue,
+    "customer-activity": CustomerActivity,
+    "new-names": NewNames,
+    "duplicate-pairs": DuplicatePairs,
+    "restatements": RestatedAmounts,
+    "ttm-leaders": TtmLeaders,
 }
+LINES_SHOWN = 50
 
 
 def _switch(text: str) -> dict:
@@ -149,6 +149,9 @@ def churn_report(args: Namespace, outputs: Outputs) -> Version:
     """List customers by value tier and churn status, with subtotals."""
     source = _analytics(args, outputs)
     version = reports.publish_churn_report(source, outputs, Tier(args.tier), _thresholds(args))
+    lines = version.read(reports.LISTING).orderBy("section", "position")
+    labels = ["display_name", "status", "lifetime_label", "ttm_label", "peak_label", "months_since"]
+    lines.select("section", *labels).show(LINES_SHOWN, truncate=False)
     version.read(reports.SUBTOTALS).drop("total_revenue", "avg_revenue").show(truncate=False)
     return version
 
@@ -190,13 +193,13 @@ def restate(args: Namespace, outputs: Outputs) -> Version:
 
 def stream(args: Namespace, outputs: Outputs) -> None:
     """Keep a table current from the files that arrive in an inbox."""
-    kind, setting = STREAM_JOBS[args.job]
-    settings = {
-        "mapping": lambda: [customers.mapping_in_force(outputs, args.master)],
-        "thresholds": lambda: [_thresholds(args)],
-        None: list,
-    }[setting]()
-    job = kind(outputs.spark, f"{args.output}/streams/{args.job}", *settings)
+    kind, folder = STREAM_JOBS[args.job], f"{args.output}/streams/{args.job}"
+    if kind in (MonthlyRevenue, NewNames):
+        job = kind(outputs.spark, folder, customers.mapping_in_force(outputs, args.master))
+    elif kind is CustomerActivity:
+        job = kind(outputs.spark, folder, _thresholds(args))
+    else:
+        job = kind(outputs.spark, folder)
     job.run(args.inbox, args.interval)
     print(f"{job.versions.folder} holds {job.result().count()} rows")
 

@@ -13,10 +13,10 @@ from ebbline.operators.clusters import suggest_for_clusters
 from ebbline.operators.graph import connected_components
 from ebbline.operators.joins import lookup
 from ebbline.operators.mapping import NAME, TARGET, carry_forward, effective_mapping
-from ebbline.operators.matching import HIGH, find_duplicates
+from ebbline.operators.matching import HIGH, find_duplicates, update_duplicates
 from ebbline.operators.ranking import number_rows
 from ebbline.operators.spellings import customer_names
-from ebbline.schemas import CUSTOMER_MASTER
+from ebbline.schemas import CUSTOMER_MASTER, DUPLICATE_PAIRS
 from ebbline.session import materialize
 
 
@@ -38,16 +38,20 @@ def build_master(
     merge: Merge = Merge.NOTHING,
     by: Sequence[str] = (),
     search: Search = EXHAUSTIVE,
+    matched_before: DataFrame | None = None,
 ) -> DataFrame:
     """The master for loaded ``revenue``, keeping the targets of the ``previous`` mapping.
 
     One row per name and likely duplicate, or a single row for a name without any. Names connected
     by HIGH matches are all offered the one among them with most revenue. ``review_position`` puts
     what needs attention first: matched names before the others, and new ones before known ones.
+
+    ``matched_before`` is an unedited result of this function for the same ``search``. Its matches
+    are reused, so a new period costs only the matching of its new names.
     """
     key = [*by, "customer"]
     names = materialize(customer_names(revenue, by).select(*key, "raw_variations", "net_revenue"))
-    pairs = materialize(find_duplicates(names, by, search))
+    pairs = materialize(_likely_duplicates(names, matched_before, by, search))
     clusters = connected_components(pairs.where(F.col("confidence") == HIGH), by)
     suggestions = suggest_for_clusters(clusters, names, by).select(*key, "suggested_consolidation")
     entries = carry_forward(names.join(suggestions, key, "left"), previous, by)
@@ -67,6 +71,20 @@ def mapping_of(master: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return effective_mapping(master.withColumnRenamed("review_position", "row_order"), by)
 
 
+def _likely_duplicates(
+    names: DataFrame, master: DataFrame | None, by: Sequence[str], search: Search
+) -> DataFrame:
+    if master is None:
+        return find_duplicates(names, by, search)
+    pairs = (
+        master.where(F.col(NAME) < F.col("potential_duplicate"))
+        .select(*by, NAME, "potential_duplicate", "similarity_score", "confidence", "merge_reason")
+        .toDF(*by, *DUPLICATE_PAIRS.names)
+    )
+    its_names = master.select(*by, F.col(NAME).alias("customer")).distinct()
+    return update_duplicates(names, its_names, pairs, by, search)
+
+
 def _under_both_names(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     directions = [
         F.struct(F.col(own).alias("customer"), F.col(other).alias("potential_duplicate"))

@@ -17,6 +17,9 @@ from ebbline.session import materialize
 
 HIGH, MEDIUM, LOW = CONFIDENCES = ["HIGH", "MEDIUM", "LOW"]
 
+# Raise this with any change to the rules, so that stored matches are worked out again.
+RULES_EDITION = 1
+
 # Scores that a rule must exceed: of the whole names, and of their distinctive parts.
 CONTAINED = 0.85
 VERY_SIMILAR = (0.90, 0.60)
@@ -85,9 +88,34 @@ def find_duplicates(
     return _duplicates_among(_candidates(names, by=by, search=search), by)
 
 
-def find_added_duplicates(added: DataFrame, seen: DataFrame) -> DataFrame:
+def find_added_duplicates(
+    added: DataFrame, seen: DataFrame, by: Sequence[str] = (), search: Search = EXHAUSTIVE
+) -> DataFrame:
     """The pairs that `find_duplicates` gains when the names ``added`` join those ``seen``."""
-    return _duplicates_among(_candidates(added, seen))
+    return _duplicates_among(_candidates(added, seen, by=by, search=search), by)
+
+
+def update_duplicates(
+    names: DataFrame,
+    earlier_names: DataFrame,
+    earlier_pairs: DataFrame,
+    by: Sequence[str] = (),
+    search: Search = EXHAUSTIVE,
+) -> DataFrame:
+    """`find_duplicates` for ``names``, given the pairs that it found for the ``earlier_names``.
+
+    A verdict depends on its two names alone, so only names that weren't there before are matched.
+    """
+    key = [*by, "customer"]
+    names, kept = names.select(*key), earlier_pairs
+    for end in ("customer1", "customer2"):
+        kept = lookup(kept, names.withColumnRenamed("customer", end), [*by, end], "left_semi")
+    kept = kept.select(*by, *DUPLICATE_PAIRS.names)
+    added = materialize(names.join(earlier_names, key, "left_anti"))
+    if added.isEmpty():
+        return kept
+    seen = materialize(names.join(added, key, "left_anti"))
+    return kept.union(find_added_duplicates(added, seen, by, search))
 
 
 def best_known_matches(names: DataFrame, mapping: DataFrame) -> DataFrame:

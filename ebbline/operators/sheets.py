@@ -20,6 +20,8 @@ from ebbline.session import materialize
 SHEET_KEY = ["source", "sheet"]
 YEAR_SHEET = r"\A[0-9]{4}\z"
 HEADER_SEARCH_ROWS = 60
+# Rows meet their layout in blocks of this many, so that a very long sheet is spread over tasks.
+ROWS_PER_BLOCK = 2048
 
 # Cell texts with a meaning, compared in lower case: the heading of the customer column, names
 # that stand for "no name", and names of total lines.
@@ -32,6 +34,10 @@ def _folded(cell: Column) -> Column:
     return F.lower(trimmed(cell))
 
 
+def _block() -> Column:
+    return F.floor(F.col("row_idx") / ROWS_PER_BLOCK)
+
+
 def _is_customer_heading(cell: Column) -> Column:
     # The length alone rules out the amounts, which are most cells.
     return (F.octet_length(cell) >= len(CUSTOMER_HEADING)) & (_folded(cell) == CUSTOMER_HEADING)
@@ -41,16 +47,17 @@ def sheet_layouts(rows: DataFrame) -> DataFrame:
     """One row per sheet: ``year``, ``header_row``, ``customer_column`` and ``month_columns``.
 
     The year is null unless the sheet is named by one, and the rest is null without a header.
-    ``month_columns`` lists (month_column, label, date); positions count from 0.
+    ``month_columns`` lists (month_column, label, date); positions count from 0. ``blocks`` lists
+    the blocks in which the sheet has rows.
     """
     year = F.when(F.col("sheet").rlike(YEAR_SHEET), F.col("sheet").try_cast("int"))
     may_be_header = F.col("year").isNotNull() & (F.col("row_idx") < HEADER_SEARCH_ROWS)
     is_header = may_be_header & F.exists("cells", _is_customer_heading)
     headers = (
         rows.withColumn("year", year)
-        .select(*SHEET_KEY, "year", F.when(is_header, F.struct("row_idx", "cells")).alias("header"))
+        .withColumn("header", F.when(is_header, F.struct("row_idx", "cells")))
         .groupBy(*SHEET_KEY, "year")
-        .agg(F.min("header").alias("header"))
+        .agg(F.min("header").alias("header"), F.collect_set(_block()).alias("blocks"))
     )
 
     def binding(label: Column, position: Column) -> Column:
@@ -65,6 +72,7 @@ def sheet_layouts(rows: DataFrame) -> DataFrame:
         F.col("header.row_idx").alias("header_row"),
         customer_column.cast("int").alias("customer_column"),
         F.filter(bindings, lambda column: column.date.isNotNull()).alias("month_columns"),
+        "blocks",
     )
 
 
@@ -98,8 +106,10 @@ def classify_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
         .when(name.isin(TOTAL_NAMES), "total")
         .otherwise("customer")
     )
+    per_block = layouts.withColumn("block", F.explode("blocks")).drop("blocks")
     return (
-        lookup(rows, layouts, SHEET_KEY)
+        rows.withColumn("block", _block())
+        .join(per_block, [*SHEET_KEY, "block"], "left")
         .withColumn("customer_raw", trimmed(F.get("cells", "customer_column")))
         .withColumn("row_kind", row_kind)
     )

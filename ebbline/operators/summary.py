@@ -99,6 +99,16 @@ def _with_persistence(book: Book, customers: DataFrame, leaders: DataFrame | Non
     )
 
 
+def _with_warmup(book: Book, placed: DataFrame, name: str) -> DataFrame:
+    """Set column ``name`` to the persistence over all months, the first eleven included."""
+    key = [*book.by, "customer"]
+    names = book.stored_histories.select(*key, F.lit(True).alias("is_first"))
+    first_names = first_rows(names, ["customer"], PERSISTENCE_PLACES, book.by)
+    warmup = F.when(F.col("is_first"), F.least("month_count", F.lit(TTM - 1))).otherwise(0)
+    persistence = (F.col("places") + warmup) / F.col("month_count")
+    return placed.join(first_names, key, "left").withColumn(name, persistence)
+
+
 def top_ten_persistence(book: Book) -> DataFrame:
     """How steadily each customer stayed among the ten largest by TTM revenue.
 
@@ -106,25 +116,25 @@ def top_ten_persistence(book: Book) -> DataFrame:
     figure and the places fall to the first names. It is for comparing with figures made that way.
     """
     key = [*book.by, "customer"]
-    customers = book.stored_histories.select(*key)
-    first_names = first_rows(customers, ["customer"], PERSISTENCE_PLACES, book.by)
-    placed = _with_persistence(book, book.with_facts(customers, "month_count"), None).join(
-        first_names.withColumn("is_first", F.lit(True)), key, "left"
-    )
-    warmup = F.when(F.col("is_first"), F.least("month_count", F.lit(TTM - 1))).otherwise(0)
-    with_warmup = (F.col("places") + warmup) / F.col("month_count")
-    placed = placed.withColumn("persistence_with_warmup", with_warmup)
+    customers = book.with_facts(book.stored_histories.select(*key), "month_count")
+    placed = _with_warmup(book, _with_persistence(book, customers, None), "persistence_with_warmup")
     return placed.select(*key, "top10_ttm_persistence", "persistence_with_warmup")
 
 
 def customer_summary(
-    book: Book, thresholds: Thresholds = DEFAULT_THRESHOLDS, leaders: DataFrame | None = None
+    book: Book,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    leaders: DataFrame | None = None,
+    count_warmup: bool = False,
 ) -> DataFrame:
     """`METRICS` and `CLASSES` for every customer, also those who never bought.
 
-    Pass ``leaders`` to reuse `trailing_leaders` that cover the TTM top ten.
+    Pass ``leaders`` to reuse `trailing_leaders` that cover the TTM top ten. ``count_warmup``
+    selects the second kind of `top_ten_persistence`.
     """
     measured = _with_persistence(book, _standing(book, book.stored_histories), leaders)
+    if count_warmup:
+        measured = _with_warmup(book, measured, "top10_ttm_persistence")
     return classify(measured, thresholds).select(*book.by, "customer", *METRICS, *CLASSES)
 
 

@@ -15,10 +15,17 @@ from ebbline.operators.mapping import (
     merge_edits,
 )
 from ebbline.operators.master import Merge, build_master
+from ebbline.operators.matching import RULES_EDITION
 from ebbline.plans.loading import QUARANTINE, REJECTED, Loaded
 from ebbline.plans.outputs import Outputs
 from ebbline.session import concurrently, materialize
-from ebbline.sources.masters import MAPPING_TABLE, read_editable_copy, read_master, write_master
+from ebbline.sources.masters import (
+    MAPPING_TABLE,
+    MASTER_TABLE,
+    read_editable_copy,
+    read_master,
+    write_master,
+)
 from ebbline.sources.versions import Version
 
 
@@ -38,13 +45,18 @@ def publish_master(
 ) -> Version:
     """Build and publish the master, keeping the targets of the ``previous`` mapping.
 
-    The version also lists the rejected workbooks, and notes how many names are new.
+    The version also lists the rejected workbooks, and notes how many names are new. Names that
+    an earlier master in the output folder has already matched aren't compared again.
     """
-    master = materialize(build_master(loaded.revenue, previous, merge, search=search))
-    counts = master.select(NAME, "is_new").distinct().select(
-        F.count("*").alias("names"), F.count_if("is_new").alias("new_names")
+    method = f"rules edition {RULES_EDITION}, {search}"
+    built = (old for old in outputs.master.published() if old.notes.get("matched_by") == method)
+    matched_before = next((old.read(MASTER_TABLE) for old in built), None)
+    master = materialize(
+        build_master(loaded.revenue, previous, merge, search=search, matched_before=matched_before)
     )
-    with outputs.master.publishing() as version:
+    names = master.select(NAME, "is_new").distinct()
+    counts = names.select(F.count("*").alias("names"), F.count_if("is_new").alias("new_names"))
+    with outputs.master.publishing(matched_by=method) as version:
         steps = [
             lambda: write_master(version, master),
             lambda: version.write(REJECTED, loaded.faults),

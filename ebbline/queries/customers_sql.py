@@ -15,10 +15,11 @@ def _from_summary(columns: str) -> str:
 
 def _top_list(measure: str) -> str:
     return f"""
-WITH {STORED_ANALYTICS}
+WITH {STORED_ANALYTICS},
+exact AS (SELECT customer, sum(revenue) AS lifetime, arg_max(t12, date) AS ttm FROM grid GROUP BY 1)
 SELECT (row_number() OVER (ORDER BY {measure} DESC NULLS LAST, customer))::INT AS position,
-       * EXCLUDE ({_CLASSES})
-FROM summary QUALIFY position <= 25
+       summary.* EXCLUDE ({_CLASSES})
+FROM summary JOIN exact USING (customer) QUALIFY position <= 25
 """
 
 
@@ -73,9 +74,9 @@ CUSTOMER_SEGMENTS = _from_summary(_CLASSES)
 
 CUSTOMER_SUMMARY = f"WITH {STORED_ANALYTICS} FROM summary"
 
-TOP_CUSTOMERS_LIFETIME = _top_list("lifetime_revenue")
+TOP_CUSTOMERS_LIFETIME = _top_list("lifetime")
 
-TOP_CUSTOMERS_TTM = _top_list("ttm_revenue_last")
+TOP_CUSTOMERS_TTM = _top_list("ttm")
 
 TOP_CUSTOMERS_PEAK_SHARE = _top_list("peak_ttm_share")
 

@@ -27,11 +27,11 @@ def _plotted(chart: str, table: str, point: str, *series: str) -> str:
 CHURN_LISTING = f"""
 SELECT customer, {_SECTION} AS section, status,
        row_number() OVER (PARTITION BY is_high_value
-           ORDER BY list_position({_STATUSES}, status), lifetime_revenue DESC, customer
+           ORDER BY list_position({_STATUSES}, status), lifetime DESC, customer
        ) AS position,
        lifetime_revenue, ttm_revenue_last, peak_ttm_share * 100 AS peak_share_pct,
        months_since_last_purchase AS months_since
-FROM summary
+FROM summary JOIN everyone USING (customer)
 """
 
 CHURN_REPORT = f"WITH {STORED_ANALYTICS} {CHURN_LISTING}"

@@ -37,13 +37,16 @@ class Version:
     tables: dict[str, dict] = field(default_factory=dict)
 
     def path_of(self, name: str) -> str:
+        """Where a table, or any other file of this version, belongs."""
         return f"{self.path}/{name}"
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add a Parquet table to a version that is being published."""
         rows.write.parquet(self.path_of(name), partitionBy=list(partition_by))
         self.tables[name] = rows.schema.jsonValue()
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """`write` several tables side by side."""
         concurrently(self.spark, [partial(self.write, *table) for table in tables.items()])
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
@@ -81,6 +84,7 @@ class Versions:
         return Version(self.spark, self._path(number), number, **content)
 
     def latest(self) -> Version | None:
+        """The version in force, if any has been finished."""
         return next(self.published(), None)
 
     def current(self) -> Version:

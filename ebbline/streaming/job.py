@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ebbline.errors import SetupError
 from ebbline.sources.files import Location
 from ebbline.sources.versions import Version, Versions
 
@@ -92,12 +93,15 @@ class StreamJob(ABC):
 
     def _publish_once(self, batch: DataFrame, number: int) -> None:
         latest = self.versions.latest()
-        if latest is None or latest.notes["batch"] < number:
+        published = latest.notes["batch"] if latest else -1
+        if number == published + 1:
             with self.versions.publishing(batch=number) as version:
                 self.publish(batch, version)
-        else:
+        elif number == published:
             # Spark's state only advances if the repeated batch is computed.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise SetupError(f"The progress in {self.folder} doesn't belong to its table.")
 
 
 @contextmanager

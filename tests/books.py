@@ -42,9 +42,9 @@ SPELLINGS = [
 ]
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Forty-odd months with refunds, ties, missing months, and windows that net to 0 or less."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     offsets = [offset for offset in range(46) if offset not in (5, 17, 18)]
     detail = [detail_row("ONLY ZEROS", offset, 0) for offset in offsets]
     for customer in [*"ABCDEFGHIJKL", "a", "É", "～", "𝔘", "", " A"]:

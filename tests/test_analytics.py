@@ -92,8 +92,11 @@ def test_refunds_can_push_a_share_above_one_or_leave_it_undefined(spark):
 
 def test_warmup_months_favour_the_first_names(spark):
     rows = [(f"C{size:02}", offset, size) for size in range(1, 13) for offset in range(12)]
-    persistence = [row[1:] for row in rows_of(top_ten_persistence(book_of(spark, rows)))]
-    assert persistence == [(0, 11 / 12)] * 2 + [(1, 1)] * 8 + [(1, 1 / 12)] * 2
+    book = book_of(spark, rows)
+    both = rows_of(top_ten_persistence(book))
+    assert [row[1:] for row in both] == [(0, 11 / 12)] * 2 + [(1, 1)] * 8 + [(1, 1 / 12)] * 2
+    summary = customer_summary(book, count_warmup=True).select("customer", "top10_ttm_persistence")
+    assert rows_of(summary) == [(customer, with_warmup) for customer, _, with_warmup in both]
 
 
 def test_sums_are_exact_beyond_the_precision_of_a_double(spark):

@@ -1,8 +1,10 @@
 """Loading untidy sheets, worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
+from ebbline.operators.sheets import flatten_sheets, sheet_layouts
 from ebbline.plans.loading import QUARANTINE, REJECTED, load_sheets, validate_sheets
 from ebbline.schemas import SHEET_ROWS
 from tests.support import frame, in_order, month, rows_of
@@ -64,3 +66,11 @@ def test_strict_mode_fails_on_any_fault(spark, outputs):
     assert rows_of(outputs.validation.current().read(REJECTED)) == FAULTS
     with pytest.raises(InvalidInputError):
         load_sheets(rows, strict=True)
+
+
+def test_a_long_sheet_is_loaded_by_many_tasks(spark, scattered):
+    lines = [("a", "2020", 700 * n, ["Acme", "1"]) for n in range(1, 301)]
+    rows = frame(spark, [("a", "2020", 0, ["Name of Customer", "Jan"]), *lines], SHEET_ROWS)
+    loaded = flatten_sheets(rows, sheet_layouts(rows))
+    per_task = [count for _, count in loaded.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300 and max(per_task) < 100

@@ -14,7 +14,8 @@ from ebbline.plans import customers
 from ebbline.plans.loading import QUARANTINE
 from ebbline.schemas import MASTER_EDITS, PRIOR_MASTER
 from ebbline.sources.masters import EDITABLE_COPY, MASTER_TABLE, read_master
-from tests.support import frame, hour, rows_of
+from ebbline.sources.tables import read_table
+from tests.support import assert_same_table, frame, hour, rows_of
 from tests.workbook_files import workbooks_of
 
 LARGEST, SMALLER, TYPO, DISTANT = "NORTHWIND INC", "NORTHWIND", "NORTHWIND INK", "SOUTHWIND INK"
@@ -54,6 +55,13 @@ def test_a_rerun_with_its_own_master_keeps_every_mapping_and_has_nothing_new(rev
     assert second.where("is_new").isEmpty()
 
 
+def test_reusing_matches_equals_matching_afresh_when_names_come_and_go(spark, sample):
+    rows = read_table(spark, sample, "revenue_long")
+    earlier, later = rows.where("year <= 2020"), rows.where("year >= 2019")
+    updated = build_master(later, matched_before=build_master(earlier))
+    assert_same_table(updated, build_master(later))
+
+
 def test_any_text_survives_the_editable_copy_in_order(spark, scattered, outputs):
     rng = random.Random(6)
     pieces = [*' ,;"\'\\\n\r\t#=é𝔘\xa0\ufeff', "\r\n", "NULL", "NA", '""', "4100"]
