@@ -12,3 +12,8 @@ def running_sums(values: Column | str, kind: DataType) -> Column:
         return F.array_append(sums, (F.element_at(sums, -1) + F.zeroifnull(value)).cast(kind))
 
     return F.aggregate(values, F.lit([0]).cast(ArrayType(kind)), extended)
+
+
+def evaluated_once(value: Column) -> Column:
+    """A costly ``value`` as a generated column, which Catalyst won't copy into later filters."""
+    return F.explode_outer(F.array(value))

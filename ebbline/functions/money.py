@@ -5,33 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ebbline.functions.names import trimmed
+from ebbline.functions.names import SPACE, trimmed
 from ebbline.schemas import MONEY
 
 # What people type for "nothing this month": blank, hyphen, en dash, em dash.
 ZERO_MARKS = ["", "-", "–", "—"]
 
 _DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_NUMBER = rf"\A{_DIGITS}(?:[eE][+-]?[0-9]++)?\z"
+_EXPONENT = "(?:[eE][+-]?[0-9]+)?"
 # The decimal cast would expand an exponent such as 1e-99999999 digit by digit.
-_CASTABLE_NUMBER = rf"\A{_DIGITS}(?:[eE][+-]?0*[0-9]{{1,5}})?\z"
-_MONEY_LIMIT = 10.0 ** (MONEY.precision - MONEY.scale)
+_SHORT_EXPONENT = "(?:[eE][+-]?0*[0-9]{1,5})?"
 
 
-def _parsed(text: Column) -> Column:
-    return F.when(text.rlike(_CASTABLE_NUMBER), text.try_cast(MONEY))
+def _number(cell: Column, exponent: str) -> Column:
+    """The text of the number in ``cell``; null unless it holds only that and white space."""
+    pattern = rf"\A{SPACE}*+({_DIGITS}{exponent}){SPACE}*+\z"
+    return F.nullif(F.regexp_extract(cell, pattern, 1), F.lit(""))
+
+
+def _parsed(cell: Column) -> Column:
+    return _number(cell, _SHORT_EXPONENT).try_cast(MONEY)
 
 
 def amount(cell: Column) -> Column:
     """The revenue in a month cell: its plain decimal number; 0 for anything else, or overflow."""
-    return F.zeroifnull(_parsed(trimmed(cell)))
+    return F.zeroifnull(_parsed(cell))
 
 
 def is_lost_amount(cell: Column) -> Column:
     """Whether ``cell`` holds something that `amount` counts as 0 though it doesn't mean 0."""
-    text = trimmed(cell)
-    fits = text.rlike(_NUMBER) & (F.abs(text.try_cast("double")) < _MONEY_LIMIT)
-    return ~text.isin(ZERO_MARKS) & _parsed(text).isNull() & ~fits
+    is_zero = _number(cell, _EXPONENT).cast("double").eqNullSafe(0)
+    return _parsed(cell).isNull() & ~trimmed(cell).isin(ZERO_MARKS) & ~is_zero
 
 
 def sum_if(condition: Column, value: str) -> Column:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode's white space plus the separator controls U+001C to U+001F; none lies beyond U+3000.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-WHITE_SPACE_CLASS = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# Patterns for one character: Unicode's white space plus the separators U+001C to U+001F, or not.
+SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+NOT_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
 
 # Legal forms, in the order in which they are taken off the end of a name.
 LEGAL_FORMS = "inc incorporated corp corporation ltd limited llc lp ulc plc llp".split()
@@ -22,12 +22,12 @@ GENERIC_WORDS = (
 
 def trimmed(text: Column | str) -> Column:
     """``text`` without outer white space of any kind; ``F.trim`` only knows the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, f"(?s){NOT_SPACE}(?:.*{NOT_SPACE})?", 0)
 
 
 def normalized_name(name: Column | str) -> Column:
     """Upper case, with single spaces between words. Punctuation and accents stay."""
-    return F.upper(F.trim(F.regexp_replace(name, WHITE_SPACE_CLASS + "+", " ")))
+    return F.upper(F.trim(F.regexp_replace(name, f"{SPACE}+", " ")))
 
 
 def distinctive_name(name: Column | str) -> Column:

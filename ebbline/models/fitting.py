@@ -1,4 +1,4 @@
-"""Steps that the models share: feature vectors, and fitting and judging a yes-or-no prediction."""
+"""Steps that the models share: feature vectors, and fitting and rating a yes-or-no prediction."""
 
 from __future__ import annotations
 

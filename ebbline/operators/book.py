@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.arrays import running_sums
+from ebbline.functions.arrays import evaluated_once, running_sums
 from ebbline.operators.activity import activity_measures, gap_measures, purchase_months
 from ebbline.operators.joins import lookup, with_book_facts
 from ebbline.schemas import MONEY_SUM
@@ -78,7 +78,7 @@ class Book:
         step = F.struct("month_idx", "cumulative", F.coalesce("holds_for", F.lit(1)).alias("span"))
         steps = F.sort_array(F.collect_list(F.when(F.col("date").isNotNull(), step)))
         running = F.flatten(F.transform(steps, lambda at: F.array_repeat(at.cumulative, at.span)))
-        return months.groupBy(*self.by, "customer").agg(
+        customers = months.groupBy(*self.by, "customer").agg(
             F.sum("revenue").alias("lifetime_revenue"),
             F.sum(F.greatest("revenue", F.lit(0))).alias("inflow"),
             F.min("month_idx").alias("first_idx"),
@@ -86,6 +86,7 @@ class Book:
             *activity_measures(),
             *gap_measures(),
         )
+        return customers.withColumn("running", evaluated_once(F.col("running")))
 
     @cached_property
     def stored_histories(self) -> DataFrame:

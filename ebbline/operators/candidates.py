@@ -37,8 +37,8 @@ from ebbline.session import across_cores, materialize
 # only positive for floors over two thirds.
 SIMILARITY_FLOOR_PCT = 70
 
-# Normalized names hold no white space but single spaces, so these marks never occur inside one.
-_START_MARK, _END_MARK = "\t", "\n"
+# Should a name hold one of these marks itself, it merely meets a few more names.
+_START_MARK, _END_MARK = "^", "$"
 # Bits between a character's first and second occurrence: keeps "a" to "z" apart for both.
 _REPEAT_STRIDE = 27
 

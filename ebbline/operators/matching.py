@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.functions.arrays import evaluated_once
 from ebbline.functions.classes import rank_among
 from ebbline.functions.names import distinctive_name, legal_stem, normalized_name
 from ebbline.functions.similarity import similarity
@@ -73,9 +74,8 @@ def grade_pairs(pairs: DataFrame) -> DataFrame:
         "similarity": similarity(*names),
         "distinctive_similarity": similarity(*map(distinctive_name, names)),
     }
-    # Unpacking by a generator evaluates the rules once, even when a filter on the grade follows.
-    verdict = F.inline_outer(F.array(F.coalesce(*verdicts)))
-    return pairs.withColumns(scores).select("*", verdict)
+    graded = pairs.withColumns(scores).withColumn("verdict", evaluated_once(F.coalesce(*verdicts)))
+    return graded.select(*pairs.columns, *scores, "verdict.*")
 
 
 def find_duplicates(

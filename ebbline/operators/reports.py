@@ -208,7 +208,7 @@ def threshold_scenarios(
 
     A profile's null limits are those of ``baseline``; ``reclassified`` counts the customers whose
     class differs from their class under it. Profiles are packed into groups of bounded size, and
-    a customer is judged under a whole group inside the task that counts it.
+    a customer is classified under a whole group inside the task that counts it.
     """
     limits = [
         F.coalesce(name, F.lit(getattr(baseline, name))).alias(name)

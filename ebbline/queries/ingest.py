@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbline.operators import sheet_checks, sheets
 from ebbline.operators.mapping import effective_mapping
@@ -36,6 +37,12 @@ def ingest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_sheets(rows, new_outputs(spark)).read(REJECTED)
 
 
+def header_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every year sheet with its header's row, customer column and number of month columns."""
+    layouts = sheets.sheet_layouts(read_table(spark, data_dir, "sheet_rows")).dropna(subset="year")
+    return layouts.withColumn("month_columns", F.array_size("month_columns")).drop("blocks")
+
+
 def column_binding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year sheet's header row and customer column, and the month each column stands for."""
     return sheets.month_bindings(sheets.sheet_layouts(read_table(spark, data_dir, "sheet_rows")))
@@ -69,6 +76,12 @@ def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(sheets.mark_empty_final_months(read_table(spark, data_dir, "revenue_long")))
 
 
+def trim_trailing_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flattened revenue without its empty final months."""
+    revenue = read_table(spark, data_dir, "revenue_long")
+    return with_doubles(sheets.trim_empty_final_months(revenue))
+
+
 def postings_to_revenue_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue detail published from invoice postings, with idle months filled in."""
     outputs = new_outputs(spark)

@@ -9,6 +9,14 @@ FROM workbook_files WHERE octet_length(content) > 0 QUALIFY source <> original
 
 INGEST_VALIDATION = f"WITH {SHEETS} FROM faults"
 
+HEADER_DETECT = f"""
+WITH {SHEETS}
+SELECT source, sheet, sheet::INT AS year, headers.header_row, headers.customer_column,
+       CASE WHEN headers.header_row IS NOT NULL THEN count(month_column)::INT END AS month_columns
+FROM year_sheets LEFT JOIN headers USING (source, sheet) LEFT JOIN bindings USING (source, sheet)
+GROUP BY source, sheet, headers.header_row, headers.customer_column
+"""
+
 COLUMN_BINDING = f"WITH {SHEETS} FROM bindings"
 
 LOAD_REVENUE = f"WITH {SHEETS} SELECT * REPLACE (revenue::DOUBLE AS revenue) FROM loaded"
@@ -41,6 +49,11 @@ SELECT date, count(*) AS records, sum(revenue)::DOUBLE AS total_monthly_revenue,
 FROM revenue_long GROUP BY date
 """
 
+TRIM_TRAILING_MONTHS = f"""
+SELECT * REPLACE (revenue::DOUBLE AS revenue) FROM revenue_long
+WHERE date IN (SELECT date FROM ({MONTHLY_TOTALS}) WHERE NOT is_trimmed)
+"""
+
 POSTINGS_TO_REVENUE_DETAIL = f"""
 WITH {POSTINGS}, {MAPPING},
 sums AS (

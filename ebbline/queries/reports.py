@@ -59,6 +59,18 @@ def chart_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, values)
 
 
+def value_tier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn listing of the high-value customers alone, straight from the revenue detail."""
+    customers = reports.of_tier(_classified(spark, data_dir), reports.Tier.HIGH_VALUE)
+    return with_doubles(reports.churn_listing(customers))
+
+
+def segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of customers as a cross table: a row per value tier, a column per status."""
+    cells = reports.segment_matrix(_classified(spark, data_dir))
+    return reports.statuses_as_columns(cells, F.col("customers"))
+
+
 def churn_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, total and average lifetime revenue for each section and status of the churn report."""
     return with_doubles(reports.churn_subtotals(_classified(spark, data_dir)))

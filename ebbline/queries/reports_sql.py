@@ -49,6 +49,13 @@ FROM (SELECT DISTINCT a.value_tier, b.status FROM cells a, cells b)
 LEFT JOIN cells USING (value_tier, status)
 """
 
+VALUE_TIER_FILTER = f"FROM ({CHURN_REPORT}) WHERE section = 'HIGH VALUE CUSTOMERS'"
+
+SEGMENT_MATRIX = f"""
+PIVOT ({SEGMENT_MATRIX_REPORT}) ON status IN ('Active', 'Inactive', 'Churned', 'Total')
+USING max(customers) GROUP BY value_tier
+"""
+
 CHURN_SUBTOTALS = f"""
 WITH {_CLASSIFIED}
 SELECT {_SECTION} AS section, status, count(*) AS customers, sum(lifetime)::DOUBLE AS total_revenue,
@@ -114,7 +121,7 @@ CHART_DATA_EXPORT = " UNION ALL ".join(
 
 THRESHOLD_SCENARIOS = f"""
 WITH {_CLASSIFIED},
-judged AS (
+tried AS (
     SELECT profile, lifetime, is_high_value AS usually_high, status AS usual_status,
            lifetime >= coalesce(lifetime_revenue_min, 1000000)
                OR coalesce(peak_ttm_share >= coalesce(peak_ttm_share_min, 0.02), false) AS high,
@@ -125,5 +132,5 @@ judged AS (
 SELECT profile, high AS is_high_value, new_status AS status, count(*) AS customers,
        sum(lifetime)::DOUBLE AS lifetime_revenue,
        count(*) FILTER (high <> usually_high OR new_status <> usual_status) AS reclassified
-FROM judged GROUP BY ALL
+FROM tried GROUP BY ALL
 """

@@ -102,6 +102,12 @@ def test_plans_use_only_equi_joins_and_no_row_wise_python(spark, sample, query,
     assert not re.search(r"windowspecdefinition\([^,]*(ASC|DESC)", plan), "unpartitioned window"
 
 
+def test_a_filter_on_a_measure_does_not_rebuild_the_histories(spark, sample, capsys):
+    high_value = customers.customer_segments(spark, sample).where("is_high_value")
+    steps = final_plan(high_value, capsys).splitlines()
+    assert not [step for step in steps if " Filter " in step and "array_repeat" in step]
+
+
 def test_zero_rows_and_unused_columns_are_skipped_in_the_scan(spark, sample, capsys):
     plan = final_plan(lifecycle.repeat_revenue_by_year(spark, sample), capsys)
     assert "Not(EqualTo(revenue,0.000000))" in plan

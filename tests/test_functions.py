@@ -30,7 +30,8 @@ def check(spark):
 
 def test_names_are_normalized_by_full_unicode_rules(check):
     rng = random.Random(1)
-    alphabet = names.WHITE_SPACE + "aZ.,ßﬁİıǆςéΩ商𝔘\u200b\u180e\ufeff"
+    spaces = "".join(filter(str.isspace, map(chr, range(0x10000))))
+    alphabet = spaces + "aZ.,ßﬁİıǆςéΩ商𝔘\u200b\u180e\ufeff"
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(12))) for _ in range(500)]
     check(names.normalized_name("value"), {text: " ".join(text.split()).upper() for text in texts})
     check(names.trimmed("value"), {text: text.strip() for text in texts})

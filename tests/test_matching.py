@@ -56,6 +56,7 @@ def barely_similar() -> set[str]:
 
 NAME_SETS = {
     "few letters": near_misses(1, "AB", range(1, 12), 40),
+    "like the marks": near_misses(5, "A^$", range(1, 12), 30),
     "many letters": near_misses(2, "ABCDEFGHIJKLMNOPQRSTUVWXYZ .(1", range(3, 45), 50),
     "other scripts": near_misses(3, "İΣΩЖЯ商事𝔘ÉAI ", range(2, 25), 30),
     "long": near_misses(4, "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789 ", range(55, 290, 9), 12),
