@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import islice
 
 import pyarrow as pa
@@ -28,19 +29,24 @@ def connected_components(
 
     The id is the smallest connected name. Passes of large-star and small-star (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014) shorten chains geometrically until every
-    cluster is a star. Like a map-side combine, each task first collapses the edges it already
-    holds, a bounded chunk at a time, which saves passes without gathering any cluster.
+    cluster is a star; finished clusters sit out the later passes. Like a map-side combine, each
+    task first collapses the edges it already holds, a bounded chunk at a time, which saves passes
+    without gathering any cluster.
     """
     edges = pairs.where(F.col("customer1") != F.col("customer2")).select(
         *by,
         F.greatest("customer1", "customer2").alias("node"),
         F.least("customer1", "customer2").alias("parent"),
     )
+    finished = []
     for _ in range(max_passes):
         edges = materialize(_collapse_chunks(edges, edges_per_chunk))
-        if _all_stars(edges, by):
-            return _members(edges, by).distinct()
-        edges = _small_star(materialize(_large_star(edges, by)), by)
+        torn = materialize(_torn_names(edges, by))
+        if torn.isEmpty():
+            return _members(reduce(DataFrame.unionByName, finished, edges), by).distinct()
+        edges = materialize(_with_open_stars_marked(edges, torn, by))
+        finished.append(edges.where(F.isnull("is_open")).drop("is_open"))
+        edges = _small_star(materialize(_large_star(edges.where("is_open"), by)), by)
     raise NotConvergedError(f"Clusters were still merging after {max_passes} passes.")
 
 
@@ -78,10 +84,17 @@ def _members(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     return edges.select(*by, ends.alias("customer"), F.col("parent").alias("cluster_id"))
 
 
-def _all_stars(edges: DataFrame, by: Sequence[str]) -> bool:
-    """Whether no node has two parents, or both a parent and children."""
+def _torn_names(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The names that are in several stars: with two parents, or with a parent and children."""
     torn = (F.min("cluster_id") != F.max("cluster_id")).alias("torn")
-    return _members(edges, by).groupBy(*by, "customer").agg(torn).where("torn").isEmpty()
+    return _members(edges, by).groupBy(*by, "customer").agg(torn).where("torn")
+
+
+def _with_open_stars_marked(edges: DataFrame, torn: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Set ``is_open`` on the edges of stars with a ``torn`` name. The others are whole clusters."""
+    touching = lookup(_members(edges, by), torn, [*by, "customer"], "left_semi")
+    stars = touching.select(*by, F.col("cluster_id").alias("parent")).distinct()
+    return lookup(edges, stars.withColumn("is_open", F.lit(True)), [*by, "parent"])
 
 
 def _least_parents(edges: DataFrame, by: Sequence[str]) -> DataFrame:
