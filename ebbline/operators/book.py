@@ -11,11 +11,12 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ebbline.functions.arrays import evaluated_once, running_sums
 from ebbline.operators.activity import activity_measures, gap_measures, purchase_months
 from ebbline.operators.joins import lookup, with_book_facts
-from ebbline.schemas import MONEY_SUM
+from ebbline.schemas import MONEY, MONEY_SUM
 from ebbline.session import materialize
 
 TTM = 12
@@ -25,11 +26,14 @@ WINDOWS = (TTM, 24, 36)
 class Book:
     """Revenue rows (date, customer, revenue), or many such books told apart by the columns ``by``.
 
-    Operators that are given the same `Book` share its calendar and its stored histories.
+    A date is the first of its month, and none of these columns is null. Operators that are given
+    the same `Book` share its calendar and its stored histories.
     """
 
     def __init__(self, revenue: DataFrame, by: Sequence[str] = ()):
-        self.revenue = revenue
+        is_exact = isinstance(revenue.schema["revenue"].dataType, DecimalType)
+        as_money = F.col("revenue").cast(MONEY)
+        self.revenue = revenue if is_exact else revenue.withColumn("revenue", as_money)
         self.by = list(by)
 
     @cached_property

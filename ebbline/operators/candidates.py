@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.similarity import similarity_bound
 from ebbline.operators.joins import lookup
-from ebbline.session import across_cores, materialize
+from ebbline.session import materialize
 
 # The similarity, in percent, that a pair must exceed to be a candidate. The anchor count above is
 # only positive for floors over two thirds.
@@ -41,6 +41,7 @@ SIMILARITY_FLOOR_PCT = 70
 _START_MARK, _END_MARK = "^", "$"
 # Bits between a character's first and second occurrence: keeps "a" to "z" apart for both.
 _REPEAT_STRIDE = 27
+_LONGEST_ANCHORED = 200
 
 
 @dataclass(frozen=True)
@@ -77,17 +78,17 @@ def similar_names(
     ``others`` and, if ``among_names``, with ``names``. A pair can repeat or come in either order,
     and a name can be paired with itself.
     """
-    sides = names.select(*by, "customer", F.lit(False).alias("is_other"))
-    if others is not None:
-        sides = sides.union(others.select(*by, "customer", F.lit(True)))
-    anchors = _anchors(across_cores(sides), search.anchor_width)
-    anchors = materialize(_useful_anchors(anchors, by, search))
-    # A fixed number of tasks, as adaptive execution would size them by bytes, not by comparisons.
+    # A fixed number of tasks: adaptive execution would go by bytes, which understate this work.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    everyone = _both_sides(names, others, by)
+    ordinary = everyone.where(F.col("length") <= _LONGEST_ANCHORED)
+    ordinary = ordinary.repartition(tasks, *by, "customer")
+    anchors = _useful_anchors(_anchors(ordinary, search.anchor_width), by, search)
+    anchors = materialize(anchors.unionByName(_length_bands(everyone, by)))
+
     cell = [*by, "anchor", "tile_row", "tile_column"]
-    tasks = int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiled = _tiled_sides(anchors, among_names, search.tile_size)
     left, right = (side.repartition(tasks, *cell) for side in tiled)
-
     # Inside a single tile two names meet twice; their hashes pick one of the meetings.
     in_order = F.col("one.name_hash") <= F.col("two.name_hash")
     once = (F.col("tile_row") < F.col("tile_column")) | in_order
@@ -101,16 +102,51 @@ def similar_names(
     return pairs.where(similarity_bound("customer", "counterpart") > SIMILARITY_FLOOR_PCT / 100)
 
 
+def _both_sides(names: DataFrame, others: DataFrame | None, by: Sequence[str]) -> DataFrame:
+    """All names with ``is_other``, their ``length`` in lower case and a ``name_hash``."""
+    everyone = names.select(*by, "customer", F.lit(False).alias("is_other"))
+    if others is not None:
+        everyone = everyone.union(others.select(*by, "customer", F.lit(True)))
+    return everyone.withColumns(
+        {"length": F.length(F.lower("customer")), "name_hash": F.xxhash64("customer")}
+    )
+
+
 def _anchors(names: DataFrame, width: int) -> DataFrame:
     """One row per name and ``place`` at which an ``anchor`` starts."""
     marked = F.concat(F.lit(_START_MARK), F.lower("customer"), F.lit(_END_MARK))
     return (
-        names.withColumns({"marked": marked, "length": F.length(marked) - 2})
+        names.withColumn("marked", marked)
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("length") + 1)))
         .withColumn("anchor", F.substr("marked", "place", F.lit(width)))
     )
 
 
+def _with_uses(anchors: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add how often each anchor occurs in all names, and in the others alone."""
+    counts = anchors.groupBy(*by, "anchor").agg(
+        F.count("*").alias("uses"), F.count_if("is_other").alias("other_uses")
+    )
+    return lookup(anchors, counts, [*by, "anchor"])
+
+
+def _length_bands(names: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Stand-ins for the anchors of very long names, and of all that are long enough to match one.
+
+    Such texts share nearly every anchor, many times over. They meet by length instead: similar
+    ones differ by less than a factor of two. Their fingerprints rule nothing out.
+    """
+    floor, length = SIMILARITY_FLOOR_PCT, F.col("length")
+    band = F.length(F.bin(length))
+    bands = (
+        names.where(length * (200 - floor) > _LONGEST_ANCHORED * floor)
+        .withColumn("anchor", F.explode(F.array(band, band + 1)))
+        .withColumn("anchor", F.concat(F.lit("LENGTH "), "anchor"))
+    )
+    blank = {"head": 0, "tail": 0, "head_excess": 1, "tail_excess": length + 1, "run_from": None}
+    return _with_uses(bands, by).withColumns({name: F.lit(value) for name, value in blank.items()})
+
+
 def _character_bit(character: Column, text: Column) -> Column:
     """The fingerprint bit for "``text`` holds this many of ``character``"."""
     occurrences = F.length(text) - F.length(F.replace(text, character))
@@ -130,9 +166,6 @@ def _useful_anchors(anchors: DataFrame, by: Sequence[str], search: Search) -> Da
         "head": _character_bit(F.right(head, F.lit(1)), head),
         "tail": _character_bit(F.left(tail, F.lit(1)), tail),
     }
-    counts = anchors.groupBy(*by, "anchor").agg(
-        F.count("*").alias("uses"), F.count_if("is_other").alias("other_uses")
-    )
     name = Window.partitionBy(*by, "customer", "is_other")
     is_shared = F.col("uses") > 1
     if search.rarest_anchors is None:
@@ -144,7 +177,7 @@ def _useful_anchors(anchors: DataFrame, by: Sequence[str], search: Search) -> Da
         useful = rarity <= search.rarest_anchors + rest / 4
     forwards, backwards = name.orderBy("place"), name.orderBy(F.desc("place"))
     return (
-        lookup(anchors.withColumns(bits).drop("marked"), counts, [*by, "anchor"])
+        _with_uses(anchors.withColumns(bits).drop("marked"), by)
         .withColumn("useful", useful)
         .withColumns(
             {
@@ -158,7 +191,6 @@ def _useful_anchors(anchors: DataFrame, by: Sequence[str], search: Search) -> Da
             {
                 "head_excess": F.col("place") - F.bit_count("head"),
                 "tail_excess": F.col("length") + 2 - F.col("place") - F.bit_count("tail"),
-                "name_hash": F.xxhash64("customer"),
             }
         )
         .drop("useful", "place")

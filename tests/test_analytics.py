@@ -54,6 +54,11 @@ def test_summary(irregular):
     }
 
 
+def test_amounts_may_come_as_doubles(irregular):
+    doubles = irregular.revenue.withColumn("revenue", F.col("revenue").cast("double"))
+    assert_same_table(customer_summary(Book(doubles)), customer_summary(irregular))
+
+
 def test_concentration_is_undefined_until_a_window_is_full(irregular):
     columns = rolling_concentration(irregular).orderBy("date").toArrow().to_pydict()
     assert columns["total_trailing_12m"] == [0] * 11 + [2100, 1500, 1800]

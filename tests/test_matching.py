@@ -46,7 +46,7 @@ def near_misses(seed: int, alphabet: str, lengths: range, families: int) -> set[
 def barely_similar() -> set[str]:
     """Pairs with as few shared anchors as a similarity just over the floor can have."""
     letters, names = [chr(0x4E00 + n) for n in range(4000)], set()
-    for size in range(1, 40):
+    for size in [*range(1, 40), 107, 108, 109, 127, 200]:
         shared = [letters.pop() for _ in range(size)]
         extra = (6 * size - 1) // 7
         longer = [letters.pop() + one if n < extra else one for n, one in enumerate(shared)]
@@ -94,6 +94,16 @@ def test_join_finds_every_pair(spark, kind):
     assert_same_table(found, expected)
 
 
+def test_whole_paragraphs_in_the_name_column_meet_only_a_few_times(spark):
+    alphabet = "".join(map(chr, range(0x4E00, 0x4E80))) + " " * 40
+    names = near_misses(6, alphabet, range(2000, 3000), 3)
+    meetings = candidates.similar_names(as_frame(spark, names)).groupBy("customer", "counterpart")
+    assert meetings.count().agg(F.max("count")).first()[0] <= 2
+    expected = all_pairs_graded(spark, names).toArrow()
+    assert expected.num_rows > 10
+    assert_same_table(find_duplicates(as_frame(spark, names)), expected)
+
+
 def test_added_names_bring_exactly_the_missing_pairs(spark):
     names = sorted(NAME_SETS["many letters"] | NAME_SETS["companies"])
     seen, added = as_frame(spark, names[::2]), as_frame(spark, names[1::2])
@@ -102,9 +112,7 @@ def test_added_names_bring_exactly_the_missing_pairs(spark):
 
 
 def test_an_anchor_in_every_name_is_split_into_small_cells(spark):
-    names = spark.range(600).select(
-        F.concat(F.lit("STORE "), "id").alias("customer"), F.lit(False).alias("is_other")
-    )
+    names = candidates._both_sides(as_frame(spark, [f"STORE {n}" for n in range(600)]), None, ())
     anchors = candidates._useful_anchors(candidates._anchors(names, 2), (), EXHAUSTIVE)
     assert anchors.agg(F.max("uses")).first()[0] == 600
     for side in candidates._tiled_sides(anchors, among_names=True, size=50):
