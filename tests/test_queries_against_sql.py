@@ -2,32 +2,53 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_same_table, sql_result
 
 ANALYTICS = ["customers", "concentration", "lifecycle", "reports"]
-PREPARATION = ["ingest", "names", "masters", "runs", "streams"]
+EVERYTHING = ["ingest", "names", "masters", "runs", "streams", *ANALYTICS]
+FOLDERS = {"sample": EVERYTHING, "awkward": EVERYTHING, "empty": EVERYTHING, "brief": ANALYTICS}
 
 
-def stated_queries(areas):
-    for area in areas:
-        queries = importlib.import_module(f"ebbline.queries.{area}")
-        statements = importlib.import_module(f"ebbline.queries.{area}_sql")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
-                if not name.startswith("_"):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
+def stated_queries(area: str) -> list[tuple]:
+    """The queries of one module that have a statement of the same name beside them."""
+    queries = importlib.import_module(f"ebbline.queries.{area}")
+    statements = vars(importlib.import_module(f"ebbline.queries.{area}_sql"))
+    return [
+        (query, statements[name.upper()])
+        for name, query in inspect.getmembers(queries, inspect.isfunction)
+        if name.upper() in statements and not name.startswith("_")
+    ]
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries(PREPARATION + ANALYTICS)))
-@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
-def test_query_equals_its_sql(spark, request, folder, query, sql):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_table(query(spark, data_dir), sql_result(sql, data_dir))
+CASES = [
+    pytest.param(folder, query, sql, id=f"{folder}-{query.__name__}")
+    for folder, areas in FOLDERS.items()
+    for area in areas
+    for query, sql in stated_queries(area)
+]
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries(ANALYTICS)))
-def test_book_shorter_than_any_window(spark, brief, query, sql):
-    assert_same_table(query(spark, brief), sql_result(sql, brief))
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases, run side by side: on small data, one query leaves most cores idle."""
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.parent is request.node]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (folder, query): pool.submit(run, query, request.getfixturevalue(folder))
+            for folder, query in ((case["folder"], case["query"]) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("folder", "query", "sql"), CASES)
+def test_query_equals_its_sql(request, results, folder, query, sql):
+    expected = sql_result(sql, request.getfixturevalue(folder))
+    assert_same_table(results[folder, query].result(), expected)
