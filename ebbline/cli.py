@@ -102,7 +102,9 @@ def run(args: Namespace, outputs: Outputs) -> None:
 
 def validate(args: Namespace, outputs: Outputs) -> Version:
     """List the workbooks that cannot be loaded, and put their rows in quarantine."""
-    return validate_sheets(read_sheet_rows(outputs.spark, args.input), outputs, args.strict)
+    version = validate_sheets(read_sheet_rows(outputs.spark, args.input), outputs, args.strict)
+    version.read(REJECTED).orderBy("source", "sheet").show(LINES_SHOWN, truncate=False)
+    return version
 
 
 def prepare_customers(args: Namespace, outputs: Outputs) -> Version:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from ebbline.functions.money import share, sum_if
 from ebbline.operators.activity import purchase_months
 from ebbline.operators.book import TTM, WINDOWS, Book, full_windows, trailing
-from ebbline.operators.joins import with_book_facts
+from ebbline.operators.joins import bulk_lookup, with_book_facts
 from ebbline.operators.mapping import TARGET, carry_forward
 from ebbline.operators.ranking import first_rows, top_rows
-from ebbline.operators.revenue import revenue_totals
 from ebbline.operators.sheets import trim_empty_final_months
 from ebbline.session import materialize
 
@@ -187,18 +186,22 @@ def consolidation_impact(revenue: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def latest_concentration(revenue: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per book: its dependence on top customers in the twelve months to its own end."""
-    book = Book(trim_empty_final_months(revenue, by), by)
+    totals = materialize(revenue.groupBy(*by, "date").agg(F.sum("revenue").alias("revenue")))
+    calendar = Book(trim_empty_final_months(totals, by), by).calendar
+    window_start = F.try_element_at("months.date", F.lit(-TTM)).alias("window_start")
+    spans = calendar.select(*by, window_start, "data_end")
     values = materialize(
-        revenue_totals(book, [TTM]).select(
-            *by, "customer", F.zeroifnull("ttm_revenue_last").alias("trailing_revenue")
-        )
+        bulk_lookup(revenue.select(*by, "customer", "date", "revenue"), spans, by)
+        .where(F.col("date") <= F.col("data_end"))
+        .groupBy(*by, "data_end", "customer")
+        .agg(sum_if(F.col("date") >= F.col("window_start"), "revenue").alias("trailing_revenue"))
     )
     sizes = values.groupBy(*by).agg(
         F.count("*").alias("customers"), F.sum("trailing_revenue").alias("total")
     )
     leaders = top_rows(values, [F.desc("trailing_revenue"), "customer"], max(TOP_COUNTS), by)
-    measured = _per_window(leaders.join(sizes, list(by)), [*by, "customers"], TOP_COUNTS)
-    return book.with_facts(measured, "data_end").select(
+    with_sizes = leaders.join(sizes, list(by))
+    return _per_window(with_sizes, [*by, "data_end", "customers"], TOP_COUNTS).select(
         *by,
         "data_end",
         "customers",

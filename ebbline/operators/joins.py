@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STREAM_SALTS = 8
+from ebbline.session import materialize
+
+BROADCAST_BYTES = 64 * 2**20
+SALTS = 16
+_ROW_OVERHEAD_BYTES = 100
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,11 +27,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return joined.drop(*key_hash)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left `lookup` for stateful streams, which run without adaptive execution."""
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), STREAM_SALTS))
-    copies = table.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
-    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+def bulk_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left `lookup` for input-sized or streaming ``rows``, with ``table`` measured beforehand.
+
+    Adaptive execution would decide only after shuffling the rows, and not at all in a stateful
+    stream. A table under `BROADCAST_BYTES` is broadcast, unless the session forbids broadcasts.
+    A larger one is joined on a salt as well, which spreads every key over `SALTS` tasks.
+    """
+    table = materialize(table)
+    row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+    is_small = table.select(F.zeroifnull(F.sum(row_bytes))).first()[0] <= BROADCAST_BYTES
+    forbidden = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if is_small and not forbidden:
+        return rows.join(F.broadcast(table), list(on), "left")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), SALTS))
+    copies = table.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], "left").drop("_salt")
 
 
 def with_book_facts(rows: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

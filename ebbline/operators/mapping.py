@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.money import sum_if
 from ebbline.functions.names import normalized_name
 from ebbline.operators.graph import follow_chains
-from ebbline.operators.joins import lookup, salted_lookup
+from ebbline.operators.joins import bulk_lookup, lookup
 from ebbline.operators.ranking import latest_rows
 from ebbline.session import materialize
 
@@ -32,26 +32,27 @@ def effective_mapping(master: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return latest_rows(entries, [*by, NAME], ["row_order", TARGET])
 
 
-def _with_targets(rows: DataFrame, mapping: DataFrame | None, by: Sequence[str]) -> DataFrame:
-    """Add the target of each row's ``customer``; null if it has none."""
-    if mapping is None:
-        return rows.withColumn(TARGET, F.lit(None).cast("string"))
-    targets = mapping.select(*by, F.col(NAME).alias("customer"), TARGET)
-    join = salted_lookup if rows.isStreaming else lookup
-    return join(rows, targets, [*by, "customer"])
+def _targets(mapping: DataFrame, by: Sequence[str]) -> DataFrame:
+    return mapping.select(*by, F.col(NAME).alias("customer"), TARGET)
 
 
 def carry_forward(names: DataFrame, mapping: DataFrame | None, by: Sequence[str] = ()) -> DataFrame:
     """Add each ``customer``'s earlier target. One without maps to itself and ``is_new``."""
-    return _with_targets(names, mapping, by).withColumns(
+    if mapping is None:
+        return names.withColumns({TARGET: F.col("customer"), "is_new": F.lit(True)})
+    return lookup(names, _targets(mapping, by), [*by, "customer"]).withColumns(
         {TARGET: F.coalesce(TARGET, "customer"), "is_new": F.col(TARGET).isNull()}
     )
 
 
 def apply_mapping(rows: DataFrame, mapping: DataFrame | None, by: Sequence[str] = ()) -> DataFrame:
     """Replace each ``customer`` by its target, if it has one. No row is added or lost."""
-    mapped = _with_targets(rows, mapping, by).withColumn("customer", F.coalesce(TARGET, "customer"))
-    return mapped.select(*rows.columns)
+    if mapping is None:
+        return rows
+    # Most names map to themselves; without them the table is far more often small.
+    renamings = _targets(mapping.where(F.col(NAME) != F.col(TARGET)), by)
+    mapped = bulk_lookup(rows, renamings, [*by, "customer"])
+    return mapped.withColumn("customer", F.coalesce(TARGET, "customer")).select(*rows.columns)
 
 
 def mapping_effect(names: DataFrame, mapping: DataFrame | None) -> DataFrame:

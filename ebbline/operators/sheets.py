@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.money import amount
 from ebbline.functions.months import month_of_label
 from ebbline.functions.names import normalized_name, trimmed
-from ebbline.operators.joins import lookup, with_book_facts
+from ebbline.operators.joins import bulk_lookup, lookup, with_book_facts
 from ebbline.session import materialize
 
 SHEET_KEY = ["source", "sheet"]
@@ -168,6 +168,6 @@ def trim_empty_final_months(revenue: DataFrame, by: Sequence[str] = ()) -> DataF
     The current year's sheet has columns for months that haven't happened yet; kept, they would
     make every customer look idle.
     """
-    ends = materialize(_data_end(month_totals(revenue, by), by))
-    dated = with_book_facts(revenue, ends, by)
+    ends = _data_end(month_totals(revenue, by), by)
+    dated = bulk_lookup(revenue, ends, by) if by else with_book_facts(revenue, materialize(ends))
     return dated.where(F.col("date") <= F.col("data_end")).select(*revenue.columns)

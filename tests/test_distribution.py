@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbline.errors import SetupError
-from ebbline.operators.joins import lookup
+from ebbline.operators import joins
+from ebbline.operators.joins import bulk_lookup, lookup
 from ebbline.operators.ranking import accumulate, number_rows
 from ebbline.queries import (
     concentration,
@@ -23,6 +24,8 @@ from ebbline.queries import (
     names,
     reports,
     reports_sql,
+    streams,
+    streams_sql,
 )
 from ebbline.session import scratch_folder, shared_folder
 from tests.support import assert_same_table, frame, rows_of, sql_result
@@ -56,6 +59,7 @@ def test_positions_and_running_sums_continue_across_partitions(spark, scattered)
         (lifecycle.year_versus_trailing_rank, lifecycle_sql.YEAR_VERSUS_TRAILING_RANK),
         (masters.prepare_customers_auto_merge, masters_sql.PREPARE_CUSTOMERS_AUTO_MERGE),
         (reports.churn_report, reports_sql.CHURN_REPORT),
+        (streams.stream_monthly_revenue, streams_sql.STREAM_MONTHLY_REVENUE),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -79,6 +83,20 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark, settings, caps
     assert "skew=true" in final_plan(regrouped, capsys)
 
 
+def test_a_table_is_broadcast_only_if_it_measures_small(spark, settings, monkeypatch, capsys):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(900).withColumn("key", F.least("id", F.lit(5)))
+    table = spark.range(1, 6).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    small = bulk_lookup(rows, table, ["key"])
+    assert "BroadcastHashJoin" in final_plan(small, capsys)
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    large = bulk_lookup(rows, table, ["key"])
+    assert "Broadcast" not in final_plan(large, capsys)
+    assert_same_table(large, small)
+    assert max(count for _, count in large.groupBy(F.spark_partition_id()).count().collect()) < 450
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -1,4 +1,4 @@
-"""Building the master, and getting people's edits back out of its files."""
+"""Building the master, and getting people's edits back out of its files. Names are made up."""
 
 import csv
 import random

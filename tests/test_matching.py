@@ -1,4 +1,7 @@
-"""The matching rules, and that the similarity join finds what comparing all pairs would."""
+"""The matching rules, and that the similarity join finds what comparing all pairs would.
+
+All company names are made up for the tests.
+"""
 
 import random
 from dataclasses import replace
