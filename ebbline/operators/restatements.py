@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.money import sum_if
 from ebbline.operators.ranking import latest_rows
+from ebbline.session import materialize
 
 MONTH_KEY = ["customer", "date"]
 RECENCY = ["received_at", "restatement_id"]
@@ -47,10 +48,17 @@ def rows_per_month(monthly: DataFrame) -> DataFrame:
     return standing(monthly).groupBy("date").agg(F.count("*").alias("customers"))
 
 
-def recount_months(counts: DataFrame, replaced: DataFrame, changes: DataFrame) -> DataFrame:
-    """`rows_per_month` after ``changes`` have taken the place of the rows ``replaced``."""
-    removed = rows_per_month(replaced).withColumn("customers", -F.col("customers"))
-    parts = counts.union(removed).union(rows_per_month(changes))
+def restated_histories(monthly: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All monthly rows of the customers in ``changes``, before and after, from one table scan."""
+    restated = changes.select("customer").distinct()
+    before = materialize(monthly.join(restated, "customer", "left_semi"))
+    return before, changes.unionByName(before.join(changes, MONTH_KEY, "left_anti"))
+
+
+def recount_months(counts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """`rows_per_month` once the rows ``after`` have taken the place of the rows ``before``."""
+    removed = rows_per_month(before).withColumn("customers", -F.col("customers"))
+    parts = counts.union(removed).union(rows_per_month(after))
     return parts.groupBy("date").agg(F.sum("customers").alias("customers")).where("customers > 0")
 
 
@@ -68,29 +76,19 @@ def customer_figures(monthly: DataFrame, window: Collection[datetime.date]) -> D
     )
 
 
-def refresh_figures(
+def move_window(
     figures: DataFrame,
     monthly: DataFrame,
-    changes: DataFrame,
     old_window: Collection[datetime.date],
     window: Collection[datetime.date],
 ) -> DataFrame:
-    """`customer_figures` of ``monthly``, given the ``figures`` from before it took ``changes``.
-
-    Only restated customers are recomputed. For all others, the months that entered the window are
-    added and those that left it are taken off.
-    """
-    restated = changes.select("customer").distinct()
-    recomputed = customer_figures(monthly.join(restated, "customer", "left_semi"), window)
+    """`customer_figures` for another window, reading only the months that enter or leave it."""
     sign = F.when(F.col("date").isin(*window), 1).otherwise(-1)
     shifts = (
         monthly.where(F.col("date").isin(*sorted(set(old_window) ^ set(window))))
         .groupBy("customer")
         .agg(F.sum(sign * F.col("revenue")).alias("shift"))
     )
-    shifted = (
-        figures.join(restated, "customer", "left_anti")
-        .join(shifts, "customer", "left")
-        .withColumn("window_revenue", F.col("window_revenue") + F.zeroifnull("shift"))
-    )
-    return recomputed.union(shifted.select(*recomputed.columns))
+    moved = F.col("window_revenue") + F.zeroifnull("shift")
+    with_shifts = figures.join(shifts, "customer", "left")
+    return with_shifts.withColumn("window_revenue", moved).drop("shift")

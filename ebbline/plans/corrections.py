@@ -33,7 +33,7 @@ MONTHS = "months"
 
 def monthly_table(outputs: Outputs) -> KeyedTable:
     """Revenue per customer and month, with the restatement that last set it."""
-    return KeyedTable(outputs.monthly, "revenue", MONTHLY, MONTH_KEY)
+    return KeyedTable(outputs.monthly, "revenue", MONTHLY, MONTH_KEY, sorted_by="date")
 
 
 def store_monthly(detail: DataFrame, outputs: Outputs) -> Version:
@@ -67,19 +67,12 @@ def publish_figures(outputs: Outputs, thresholds: Thresholds = DEFAULT_THRESHOLD
         if same_thresholds and table.changes_since(reflected).isEmpty():
             return last
 
-    monthly = table.read(source)
     with outputs.figures.publishing(reflects=source.number, thresholds=repr(thresholds)) as version:
         if reflected:
-            changes = table.changes_since(reflected)
-            replaced = table.read(reflected).join(changes, MONTH_KEY, "left_semi")
-            version.write(MONTHS, restated.recount_months(last.read(MONTHS), replaced, changes))
-            before, window = _latest_months(last), _latest_months(version)
-            figures = restated.refresh_figures(last.read(FIGURES), monthly, changes, before, window)
+            figures = _refresh(last, table.read(reflected), table.changes_since(reflected), version)
         else:
-            version.write(MONTHS, restated.rows_per_month(monthly))
-            window = _latest_months(version)
-            figures = restated.customer_figures(monthly, window)
-        version.write(FIGURES, _with_statuses(figures, window, last, thresholds))
+            figures = _compute(table.read(source), version)
+        version.write(FIGURES, _with_statuses(figures, _window(version), last, thresholds))
     return version
 
 
@@ -96,9 +89,29 @@ def read_figures(version: Version) -> DataFrame:
     )
 
 
-def _latest_months(version: Version) -> list[datetime.date]:
-    """The TTM window, newest month first."""
-    return [month.date for month in version.read(MONTHS).orderBy(F.desc("date")).take(TTM)]
+def _compute(monthly: DataFrame, version: Version) -> DataFrame:
+    _write_months(version, restated.rows_per_month(monthly))
+    return restated.customer_figures(monthly, _window(version))
+
+
+def _refresh(last: Version, monthly: DataFrame, changes: DataFrame, version: Version) -> DataFrame:
+    """Recompute only the restated customers; for all others, just move the TTM window."""
+    before, after = restated.restated_histories(monthly, changes)
+    _write_months(version, restated.recount_months(last.read(MONTHS), before, after))
+    recomputed = restated.customer_figures(after, _window(version))
+    others = last.read(FIGURES).join(changes.select("customer").distinct(), "customer", "left_anti")
+    moved = restated.move_window(others, monthly, _window(last), _window(version))
+    return recomputed.union(moved.select(*recomputed.columns))
+
+
+def _write_months(version: Version, counts: DataFrame) -> None:
+    version.write(MONTHS, counts)
+    latest = version.read(MONTHS).orderBy(F.desc("date")).take(TTM)
+    version.notes["ttm_window"] = [month.date.isoformat() for month in latest]
+
+
+def _window(version: Version) -> list[datetime.date]:
+    return [datetime.date.fromisoformat(month) for month in version.notes["ttm_window"]]
 
 
 def _with_statuses(

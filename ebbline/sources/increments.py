@@ -35,12 +35,16 @@ class AppendedTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key. A version holds the rows that it changed, and now and then a snapshot."""
+    """One row per key. A version holds the rows that it changed, and now and then a snapshot.
+
+    Each file of a snapshot is ``sorted_by`` that column, if given, so filters on it read little.
+    """
 
     versions: Versions
     name: str
     schema: StructType
     keys: Sequence[str]
+    sorted_by: str | None = None
     changes_per_snapshot: int = CHANGES_PER_SNAPSHOT
 
     @property
@@ -49,6 +53,7 @@ class KeyedTable:
 
     def replace(self, version: Version, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
+        rows = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
         version.write(self.name, rows.to(self.schema))
 
     def upsert(self, version: Version, rows: DataFrame) -> None:

@@ -31,7 +31,8 @@ class TtmLeaders(StreamJob):
         super().__init__(spark, folder)
         monthly = table(customer=TEXT, month=INT, revenue=MONEY_SUM)
         leaders = table(date=DATE, position=INT, customer=TEXT, ttm_revenue=MONEY_SUM, share=DOUBLE)
-        self.monthly = KeyedTable(self.versions, "monthly", monthly, ["customer", "month"])
+        key = ["customer", "month"]
+        self.monthly = KeyedTable(self.versions, "monthly", monthly, key, sorted_by="month")
         self.leaders = KeyedTable(self.versions, "leaders", leaders, ["date", "position"])
 
     def updates(self, feed: DataFrame) -> DataFrame:
