@@ -18,10 +18,12 @@ from ebbline.operators.master import Merge
 from ebbline.operators.reports import Tier
 from ebbline.plans import corrections, customers, deliverables, reports, revenue
 from ebbline.plans.analytics import Analytics, publish_analytics
+from ebbline.plans.checks import publish_checks
 from ebbline.plans.full_run import RunSettings, run_all
 from ebbline.plans.loading import REJECTED, Loaded, load_sheets, validate_sheets
 from ebbline.plans.outputs import Outputs
 from ebbline.plans.per_workbook import publish_per_workbook
+from ebbline.queries import find_query
 from ebbline.session import build_session
 from ebbline.sources.details import read_detail
 from ebbline.sources.masters import read_master
@@ -76,6 +78,8 @@ OPTIONS = {
         "help": "the customers to list [%(default)s]",
     },
     "job": {"choices": list(STREAM_JOBS)},
+    "name": {"help": "a function of ebbline.queries, such as cohort_retention"},
+    "--data": {"required": True, "help": "folder that holds the input tables as NAME.parquet"},
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
     "--interval": {"help": "keep running and look this often, such as '5 minutes'"},
 }
@@ -107,6 +111,12 @@ def validate(args: Namespace, outputs: Outputs) -> Version:
     return version
 
 
+def check(args: Namespace, outputs: Outputs) -> Version:
+    """Find amounts that load as zero, totals that don't add up, and mistakes in the master."""
+    master = customers.master_in_force(outputs, args.master)
+    return publish_checks(read_sheet_rows(outputs.spark, args.input), outputs, master)
+
+
 def prepare_customers(args: Namespace, outputs: Outputs) -> Version:
     """Build or update the customer master, with a copy to edit."""
     previous = customers.mapping_in_force(outputs, args.master)
@@ -227,11 +237,21 @@ def match_model(args: Namespace, outputs: Outputs) -> Version:
     return match_review.publish_match_model(links, outputs)
 
 
+def query(args: Namespace, outputs: Outputs) -> Version:
+    """Answer one of the ready-made questions about a folder of input tables."""
+    result = find_query(args.name)(outputs.spark, args.data)
+    with outputs.of(f"queries/{args.name}").publishing() as version:
+        version.write("result", result)
+    version.read("result").show(LINES_SHOWN)
+    return version
+
+
 # Each command with the options it takes besides --output.
 COMMANDS = {
     run: "--input --master --merge --high-rows-only --approximate --strict --reports --charts "
     "--workbooks --resume --config",
     validate: "--input --strict",
+    check: "--input --master",
     prepare_customers: "--input --master --merge --high-rows-only --approximate --strict",
     accept_review: "--edits",
     update_mapping: "--master --edits",
@@ -249,6 +269,7 @@ COMMANDS = {
     revenue_forecast: "--detail",
     buying_styles: "--detail",
     match_model: "--links",
+    query: "name --data",
 }
 
 

@@ -52,7 +52,10 @@ def customer_standing(book: Book) -> DataFrame:
 
 def _standing(book: Book, histories: DataFrame) -> DataFrame:
     def ttm_share(window: Column) -> Column:
-        return fraction(trailing(window.month_idx, TTM), window.total)
+        # Most windows lie before or after all of a customer's purchases, and need no arithmetic.
+        overlaps = (window.month_idx - F.col("first_idx")).between(0, F.size("running") + TTM)
+        value = F.when(overlaps, trailing(window.month_idx, TTM).cast("double")).otherwise(0.0)
+        return fraction(value, window.total)
 
     def as_divisor(window: Column) -> Column:
         return window.withField("total", window.total.cast("double"))

@@ -29,11 +29,17 @@ from ebbline.sources.masters import (
 from ebbline.sources.versions import Version
 
 
-def mapping_in_force(outputs: Outputs, master: str | None = None) -> DataFrame | None:
-    """The mapping of the named ``master``; by default of the one in the output folder, if any."""
+def master_in_force(outputs: Outputs, master: str | None = None) -> DataFrame | None:
+    """The entries of the named ``master``; by default of the one in the output folder, if any."""
     if master is None and outputs.master.latest() is None:
         return None
-    return effective_mapping(read_master(outputs.spark, master or outputs.master.folder))
+    return read_master(outputs.spark, master or outputs.master.folder)
+
+
+def mapping_in_force(outputs: Outputs, master: str | None = None) -> DataFrame | None:
+    """The mapping that `master_in_force` puts into effect."""
+    entries = master_in_force(outputs, master)
+    return None if entries is None else effective_mapping(entries)
 
 
 def publish_master(

@@ -15,24 +15,26 @@ class Outputs:
     def __init__(self, spark: SparkSession, folder: str, **notes: Any):
         self.spark = spark
         self.folder = folder
-
-        def of(job: str) -> Versions:
-            return Versions(spark, f"{folder}/{job}", **notes)
-
-        self.runs = of("runs")
-        self.validation = of("validation")
-        self.master = of("master")
-        self.mapping = of("mapping")
-        self.revenue = of("revenue")
-        self.analytics = of("analytics")
-        self.churn_report = of("churn_report")
-        self.segment_matrix = of("segment_matrix")
-        self.charts = of("charts")
-        self.workbooks = of("workbooks")
-        self.deliverables = of("deliverables")
-        self.monthly = of("monthly")
-        self.figures = of("figures")
-        self.lapse_risk = of("lapse_risk")
-        self.forecast = of("forecast")
-        self.buying_styles = of("buying_styles")
-        self.match_model = of("match_model")
+        self.notes = notes
+        self.runs = self.of("runs")
+        self.validation = self.of("validation")
+        self.checks = self.of("checks")
+        self.master = self.of("master")
+        self.mapping = self.of("mapping")
+        self.revenue = self.of("revenue")
+        self.analytics = self.of("analytics")
+        self.churn_report = self.of("churn_report")
+        self.segment_matrix = self.of("segment_matrix")
+        self.charts = self.of("charts")
+        self.workbooks = self.of("workbooks")
+        self.deliverables = self.of("deliverables")
+        self.monthly = self.of("monthly")
+        self.figures = self.of("figures")
+        self.lapse_risk = self.of("lapse_risk")
+        self.forecast = self.of("forecast")
+        self.buying_styles = self.of("buying_styles")
+        self.match_model = self.of("match_model")
+
+    def of(self, job: str) -> Versions:
+        """The versions in one subfolder."""
+        return Versions(self.spark, f"{self.folder}/{job}", **self.notes)

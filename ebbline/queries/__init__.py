@@ -4,3 +4,24 @@ A data folder holds the input tables as ``NAME.parquet``. Queries that run a job
 folder under ``spark.checkpoint.dir`` and return what was published. Beside each module, a ``_sql``
 module states the same results as plain DuckDB SQL, against which the tests compare them.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ebbline.errors import InvalidInputError
+
+AREAS = (
+    "ingest names masters customers concentration lifecycle reports runs streams predictions"
+).split()
+
+
+def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The query of this name, in whichever of the `AREAS` it is."""
+    for area in AREAS:
+        module = import_module(f"{__name__}.{area}")
+        query = getattr(module, name, None)
+        if getattr(query, "__module__", None) == module.__name__ and not name.startswith("_"):
+            return query
+    raise InvalidInputError(f"There is no query called {name}")

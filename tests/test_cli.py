@@ -10,7 +10,7 @@ from ebbline.plans.analytics import SUMMARY
 from ebbline.plans.deliverables import FILES
 from ebbline.plans.outputs import Outputs
 from ebbline.plans.reports import LISTING
-from ebbline.queries import runs_sql
+from ebbline.queries import ingest_sql, runs_sql
 from ebbline.queries.common import with_doubles
 from ebbline.sources.tables import read_table, table_path
 from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -88,6 +88,24 @@ def test_commands_publish(awkward, outputs, command, tables, output):
     assert getattr(outputs, output).current().tables
 
 
+def test_check_reports_each_kind_of_finding(awkward, published):
+    ebbline(published, "check", "--input", table_path(awkward, "sheet_rows"))
+    findings = published.checks.current()
+    lost = sql_result(ingest_sql.UNPARSED_AMOUNTS, awkward)
+    assert_same_table(findings.read("lost_amounts"), lost)
+    assert findings.notes["unreconciled_totals"] > 0
+    issues = rows_of(findings.read("master_issues"))
+    assert ("ACME INC", "untidy_target", "Acme Holdings ") in issues
+
+
+def test_a_query_can_be_run_by_name(awkward, outputs, capsys):
+    ebbline(outputs, "query", "monthly_totals", "--data", awkward)
+    result = outputs.of("queries/monthly_totals").current().read("result")
+    assert_same_table(result, sql_result(ingest_sql.MONTHLY_TOTALS, awkward))
+    assert main(["query", "read_table", "--data", awkward, "--output", outputs.folder]) == 1
+    assert "no query called read_table" in capsys.readouterr().err
+
+
 def test_stream_works_off_an_inbox(spark, awkward, outputs, tmp_path, capsys):
     read_table(spark, awkward, "revenue_postings").write.parquet(str(tmp_path / "inbox"))
     ebbline(outputs, "stream", "customer-activity", "--inbox", tmp_path / "inbox")
