@@ -41,6 +41,7 @@ SIMILARITY_FLOOR_PCT = 70
 _START_MARK, _END_MARK = "^", "$"
 # Bits between a character's first and second occurrence: keeps "a" to "z" apart for both.
 _REPEAT_STRIDE = 27
+# Longer names meet by `_length_bands` alone.
 _LONGEST_ANCHORED = 200
 
 

@@ -13,6 +13,8 @@ from ebbline.operators.ranking import accumulate
 from ebbline.session import materialize
 
 REVENUE_MARKS_PCT = (50, 80)
+# As a double, an exact 80% can come out as 79.99999999999999.
+_DIVISION_ERROR = 1e-15
 
 
 def pareto_curve(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -43,7 +45,7 @@ def pareto_thresholds(
     """For each mark, the fewest leading customers who bring that percentage of the revenue."""
 
     def first_reaching(mark: int) -> Column:
-        reached = F.col("revenue_pct") >= mark
+        reached = F.col("revenue_pct") >= mark * (1 - _DIVISION_ERROR)
         return F.struct(
             F.lit(mark).alias("threshold"),
             F.min(F.when(reached, F.col("customer_rank"))).alias("customers"),

@@ -72,6 +72,11 @@ def test_pareto_marks(irregular):
     assert rows_of(marks) == [(50, 1, 25.0), (80, 2, 50.0)]
 
 
+def test_exactly_reaching_a_pareto_mark_counts(spark):
+    customers = book_of(spark, [("A", 0, "4.52"), ("B", 0, "1.13")]).histories
+    assert rows_of(pareto_thresholds(pareto_curve(customers), [80])) == [(80, 1, 50.0)]
+
+
 def test_chosen_customers_become_columns(irregular):
     matrix = customers_as_columns(irregular, ["B", "Unknown Inc."])
     assert matrix.columns == ["date", "B", "Unknown Inc."]

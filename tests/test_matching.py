@@ -5,6 +5,7 @@ All company names are made up for the tests.
 
 import random
 from dataclasses import replace
+from difflib import SequenceMatcher
 from itertools import combinations
 from math import ceil
 
@@ -97,6 +98,20 @@ def test_join_finds_every_pair(spark, kind):
     assert_same_table(found, expected)
 
 
+def test_no_pair_above_the_floor_is_lost_in_hundreds_of_random_books(spark):
+    rng, rows, expected = random.Random(0), [], set()
+    for book in range(300):
+        alphabet = "".join(rng.sample("ABCDEFGHIJKLMNOPQRSTUVWXYZ012 ^$İΣЖ商𝔘", rng.randint(2, 30)))
+        names = sorted(near_misses(book, alphabet, range(1, rng.choice([8, 30, 70])), 3))
+        rows += [(book, name) for name in names]
+        for one, other in combinations(names, 2):
+            if SequenceMatcher(None, one.lower(), other.lower()).ratio() > 0.7:
+                expected.add((book, one, other))
+    found = candidates.similar_names(frame(spark, rows, "book int, customer string"), by=["book"])
+    assert len(expected) > 3000
+    assert expected <= {(book, *sorted(pair)) for book, *pair in found.distinct().collect()}
+
+
 def test_whole_paragraphs_in_the_name_column_meet_only_a_few_times(spark):
     alphabet = "".join(map(chr, range(0x4E00, 0x4E80))) + " " * 40
     names = near_misses(6, alphabet, range(2000, 3000), 3)
