@@ -1,7 +1,7 @@
 """Each customer's revenue in the next twelve months.
 
 Repeating the trailing figure overrates a one-off purchase and a steady buyer who has stopped. The
-model learns how much of its recent and long-run rate a customer keeps, separately for steady and
+model learns how much of its recent and sustained rate a customer keeps, separately for steady and
 irregular buyers who are still on schedule, and expects nothing from the rest.
 """
 
@@ -39,21 +39,23 @@ NEGLIGIBLE_ERROR = 0.01
 
 
 def _features() -> dict[str, Column]:
-    """Yearly revenue rates; each is 0 outside the kind of buyer it is for."""
-    purchases, age = F.col("purchases"), F.col("age")
+    """Yearly revenue rates, each for one kind of buyer. The lower of two rates ignores a spike."""
+    purchases, age, silence = F.col("purchases"), F.col("age"), F.col("months_since")
     is_steady = (F.col("activity_ratio") >= STEADY_ACTIVITY_RATIO) & (purchases >= STEADY_PURCHASES)
-    steady = is_steady & (F.col("months_since") <= STEADY_SILENCE)
-    irregular = ~is_steady & (purchases > 1) & (F.col("overdue") <= IRREGULAR_SILENCE)
-
-    def rate(kind: Column, revenue: str, months: Column | int) -> Column:
-        return F.when(kind, F.col(revenue).cast("double") * YEAR / months).otherwise(0.0)
-
-    return {
-        "steady_recent": rate(steady, "revenue_12m", F.least(age, F.lit(YEAR))),
-        "steady_long_run": rate(steady, "revenue_36m", F.least(age, F.lit(3 * YEAR))),
-        "irregular_recent": rate(irregular, "revenue_12m", YEAR),
-        "irregular_long_run": rate(irregular, "revenue_so_far", F.greatest(age, F.lit(YEAR))),
+    steady = is_steady & (silence <= STEADY_SILENCE)
+    on_schedule = (F.col("overdue") <= IRREGULAR_SILENCE) | (silence <= F.col("max_gap"))
+    irregular = ~is_steady & (purchases > 1) & on_schedule
+
+    def rate(months: int) -> Column:
+        return F.col(f"revenue_{months}m").cast("double") * YEAR / F.least(age, F.lit(months))
+
+    long_run = F.col("revenue_so_far").cast("double") * YEAR / F.greatest(age, F.lit(YEAR))
+    rates = {
+        "steady_last_quarter": (steady, rate(3)),
+        "steady_sustained": (steady, F.least(rate(6), rate(YEAR))),
+        "irregular_sustained": (irregular, F.least(F.col("revenue_12m").cast("double"), long_run)),
     }
+    return {name: F.when(kind, value).otherwise(0.0) for name, (kind, value) in rates.items()}
 
 
 def _fit_absolute_error(snapshots: DataFrame, width: int) -> LinearRegressionModel:

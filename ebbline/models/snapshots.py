@@ -42,8 +42,7 @@ def customer_snapshots(revenue: DataFrame) -> DataFrame:
             F.count_if(within(YEAR)).alias("purchases_12m"),
             F.zeroifnull(F.avg(F.when(known, F.col("gap")))).alias("avg_gap"),
             F.zeroifnull(F.max(F.when(known, F.col("gap")))).alias("max_gap"),
-            sum_if(within(YEAR), "revenue").alias("revenue_12m"),
-            sum_if(within(3 * YEAR), "revenue").alias("revenue_36m"),
+            *[sum_if(within(span), "revenue").alias(f"revenue_{span}m") for span in (3, 6, YEAR)],
             sum_if(known, "revenue").alias("revenue_so_far"),
             sum_if(next_year, "revenue").alias("next_revenue"),
             (F.count_if(next_year) == 0).alias("lapsed"),

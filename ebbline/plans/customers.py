@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.errors import InvalidInputError
 from ebbline.operators.candidates import EXHAUSTIVE, Search
 from ebbline.operators.mapping import (
     NAME,
@@ -62,6 +63,8 @@ def publish_master(
     )
     names = master.select(NAME, "is_new").distinct()
     counts = names.select(F.count("*").alias("names"), F.count_if("is_new").alias("new_names"))
+    if matched_before is not None and master.isEmpty() and not matched_before.isEmpty():
+        raise InvalidInputError("No revenue was loaded; an empty master would drop all mappings.")
     with outputs.master.publishing(matched_by=method) as version:
         steps = [
             lambda: write_master(version, master),

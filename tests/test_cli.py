@@ -98,6 +98,13 @@ def test_check_reports_each_kind_of_finding(awkward, published):
     assert ("ACME INC", "untidy_target", "Acme Holdings ") in issues
 
 
+def test_an_input_without_revenue_does_not_wipe_the_master(published, tmp_path, capsys):
+    before = published.master.current().number
+    assert main(["run", "--input", str(tmp_path), "--output", published.folder]) == 1
+    assert "No revenue was loaded" in capsys.readouterr().err
+    assert published.master.current().number == before
+
+
 def test_a_query_can_be_run_by_name(awkward, outputs, capsys):
     ebbline(outputs, "query", "monthly_totals", "--data", awkward)
     result = outputs.of("queries/monthly_totals").current().read("result")
