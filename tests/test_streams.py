@@ -96,3 +96,28 @@ def test_leaders_follow_a_span_that_grows_at_both_ends_and_late_postings(spark,
         so_far = spark.read.parquet(inbox).toArrow()
         expected = sql_result(streams_sql.STREAM_TTM_LEADERS, awkward, revenue_postings=so_far)
         assert_same_table(with_doubles(job.result()), expected)
+
+
+def test_a_running_job_picks_up_each_delivery(spark, awkward, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job, inbox = RestatedAmounts(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    (query,) = job.start(inbox, interval="100 milliseconds")
+    try:
+        for delivery in read_table(spark, awkward, "restatements").randomSplit([1.0] * 3, seed=2):
+            delivery.write.mode("append").parquet(inbox)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    job.run(inbox)
+    expected = sql_result(streams_sql.STREAM_RESTATEMENT_UPSERT, awkward)
+    assert_same_table(with_doubles(job.result()), expected)
+    assert job.versions.current().number > 1
+
+
+def test_a_table_is_not_continued_without_its_progress(spark, awkward, tmp_path):
+    feed = read_table(spark, awkward, "restatements")
+    job, stranger = (RestatedAmounts(spark, str(tmp_path / name)) for name in ("job", "other"))
+    job.replay(feed)
+    stranger.versions = job.versions
+    with pytest.raises(StreamingQueryException, match="doesn't belong to its table"):
+        stranger.replay(feed)
