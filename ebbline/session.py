@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -15,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.errors import SetupError
 
 T = TypeVar("T")
+Spool = Callable[[DataFrame], DataFrame]
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -68,7 +71,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def spool(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for input-sized data: as Parquet, later steps read only their columns."""
-    path = scratch_folder(rows.sparkSession, "spool")
+    return _written(rows, scratch_folder(rows.sparkSession, "spool"))
+
+
+@contextmanager
+def temporary_spools(spark: SparkSession) -> Iterator[Spool]:
+    """A `spool` whose tables are removed at the end of the block, so nothing may read them later.
+
+    Inside the block, the shuffle files of each action are dropped as soon as it has ended, rather
+    than at some later garbage collection. A job of many steps then needs disk for its largest.
+    """
+    folder = scratch_folder(spark, "steps")
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
