@@ -45,6 +45,7 @@ def build_master(
     One row per name and likely duplicate, or a single row for a name without any. Names connected
     by HIGH matches are all offered the one among them with most revenue. ``review_position`` puts
     what needs attention first: matched names before the others, and new ones before known ones.
+    Without ``by``, the rows come in that order.
 
     ``matched_before`` is an unedited result of this function for the same ``search``. Its matches
     are reused, so a new period costs only the matching of its new names.

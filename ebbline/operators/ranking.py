@@ -40,14 +40,20 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def number_rows(
-    rows: DataFrame, order: Order, by: Sequence[str] = (), name: str = "position"
+    rows: DataFrame,
+    order: Order,
+    by: Sequence[str] = (),
+    name: str = "position",
+    few_groups: bool = False,
 ) -> DataFrame:
     """Number all rows of each group from 1, however large the group.
 
     The rows are sorted into consecutive ranges; a row's number is its place in its range plus
-    the sizes of the group's earlier ranges.
+    the sizes of the group's earlier ranges. Without groups, or if the caller knows of only a
+    ``few_groups``, those sizes are broadcast, and the rows come back in order.
     """
-    return _numbered(_sorted_ranges(rows, order, by), by, name).select(*rows.columns, name)
+    ranges = _sorted_ranges(rows, order, by)
+    return _numbered(ranges, by, name, few_groups=few_groups).select(*rows.columns, name)
 
 
 def accumulate(
@@ -68,7 +74,9 @@ def _sorted_ranges(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFram
     return materialize(ranges.withColumns(places))
 
 
-def _numbered(ranges: DataFrame, by: Sequence[str], name: str, value: str = "") -> DataFrame:
+def _numbered(
+    ranges: DataFrame, by: Sequence[str], name: str, value: str = "", few_groups: bool = False
+) -> DataFrame:
     """Number the rows. ``_earlier_value`` is the sum of ``value`` over the earlier ranges."""
     totals = {"rows": F.count("*")} | ({"value": F.sum(value)} if value else {})
     per_range = ranges.groupBy(*by, "_range").agg(
@@ -83,5 +91,7 @@ def _numbered(ranges: DataFrame, by: Sequence[str], name: str, value: str = "")
     lists = per_range.groupBy(*by).agg(listed)
     lists = lists.select(*by, "ranges._range", "ranges._start", *earlier)
     offsets = lists.select(*by, F.inline(F.arrays_zip(*lists.drop(*by).columns)))
+    if few_groups or not by:
+        offsets = F.broadcast(offsets)
     number = F.col("_earlier_rows") + F.col("_place") - F.col("_start") + 1
     return ranges.join(offsets, [*by, "_range"], "left").withColumn(name, number)

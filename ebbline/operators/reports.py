@@ -74,7 +74,10 @@ def _cells(customers: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def churn_listing(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each customer's ``position`` in its section: by status, and the largest first within it."""
+    """Each customer's ``position`` in its section: by status, and the largest first within it.
+
+    The lines of a single book come in that order.
+    """
     lines = materialize(
         customers.select(
             *by,
@@ -88,7 +91,8 @@ def churn_listing(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         )
     )
     order = [status_order(), F.desc("lifetime_revenue"), "customer"]
-    return number_rows(lines, order, [*by, "section"]).select(*by, *LISTING_COLUMNS)
+    numbered = number_rows(lines, order, [*by, "section"], few_groups=not by)
+    return numbered.select(*by, *LISTING_COLUMNS)
 
 
 def line_labels(peak_share_pct: Column) -> list[Column]:

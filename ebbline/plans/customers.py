@@ -23,6 +23,7 @@ from ebbline.session import concurrently, materialize
 from ebbline.sources.masters import (
     MAPPING_TABLE,
     MASTER_TABLE,
+    order_column,
     read_editable_copy,
     read_master,
     write_master,
@@ -78,7 +79,7 @@ def publish_master(
 def import_master(master: DataFrame, outputs: Outputs) -> Version:
     """Publish a master that was kept elsewhere, so that it can be edited and found here."""
     with outputs.master.publishing() as version:
-        write_master(version, master)
+        write_master(version, materialize(master.orderBy(order_column(master))))
     return version
 
 
@@ -90,7 +91,7 @@ def accept_review(outputs: Outputs, edits: DataFrame | None = None) -> Version:
     master = read_editable_copy(outputs.master.current())
     if edits is not None:
         master = edit_master_rows(master, edits)
-    return import_master(materialize(master), outputs)
+    return import_master(master, outputs)
 
 
 def store_mapping(mapping: DataFrame, outputs: Outputs) -> Version:

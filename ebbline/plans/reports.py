@@ -39,7 +39,7 @@ def publish_churn_report(
     data_range = analytics.data_range().alias("data_range")
 
     def write_listing() -> None:
-        lines = reports.churn_listing(customers).orderBy("section", "position")
+        lines = reports.churn_listing(customers)
         labels = reports.line_labels(F.col("peak_share_pct"))
         version.write(LISTING, lines.select("*", *labels, data_range))
 

@@ -82,12 +82,13 @@ def temporary_spools(spark: SparkSession) -> Iterator[Spool]:
     than at some later garbage collection. A job of many steps then needs disk for its largest.
     """
     folder = scratch_folder(spark, "steps")
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    was_cleaning = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
     try:
         yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+        if not was_cleaning:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, False)
         made = spark._jvm.org.apache.hadoop.fs.Path(folder)
         made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -25,9 +25,9 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
-    """Write files that, taken in the order of their names, hold ``rows`` in ``order``."""
-    rows.orderBy(*order).write.options(**CSV_OPTIONS).csv(path)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write files that, taken in the order of their names, hold ``rows`` in their order."""
+    rows.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(

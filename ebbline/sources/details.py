@@ -19,9 +19,9 @@ DETAIL_TABLE = "detail"
 
 
 def write_detail(version: Version, revenue: DataFrame) -> None:
-    """Write the detail split by year, each file ordered by date and customer, with no shuffle."""
-    detail = revenue.select(*REVENUE_DETAIL.names).sortWithinPartitions("year", "date", "customer")
-    version.write(DETAIL_TABLE, detail, partition_by=["year"])
+    """Write the detail split by year, in evenly sized files ordered by date and customer."""
+    detail = revenue.select(*REVENUE_DETAIL.names).hint("rebalance", "year")
+    version.write(DETAIL_TABLE, detail.sortWithinPartitions("year", "date", "customer"), ["year"])
 
 
 def read_detail(spark: SparkSession, path: str) -> DataFrame:

@@ -32,12 +32,12 @@ _AFTER_ALL_ROWS = 10**10
 
 
 def write_master(version: Version, master: DataFrame) -> None:
-    """Write ``master`` as a table, and as CSV in its row order: the copy for people to edit."""
+    """Write the sorted ``master`` as a table, and as CSV: the copy for people to edit."""
     concurrently(
         version.spark,
         [
             partial(version.write, MASTER_TABLE, master),
-            partial(write_csv, master, version.path_of(EDITABLE_COPY), [_order_column(master)]),
+            partial(write_csv, master, version.path_of(EDITABLE_COPY)),
         ],
     )
 
@@ -70,10 +70,11 @@ def read_editable_copy(version: Version) -> DataFrame:
     """All columns of a published master, as people left them in its editable copy."""
     schema = version.read(MASTER_TABLE).schema
     master = read_csv(version.spark, version.path_of(EDITABLE_COPY), schema, [NAME, TARGET])
-    return master.withColumn(_order_column(master), _position(_order_column(master)))
+    return master.withColumn(order_column(master), _position(order_column(master)))
 
 
-def _order_column(master: DataFrame) -> str:
+def order_column(master: DataFrame) -> str:
+    """The column that holds the order of a master's rows."""
     return next(name for name in _ORDER_COLUMNS if name in master.columns)
 
 
