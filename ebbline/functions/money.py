@@ -24,7 +24,11 @@ def _number(cell: Column, exponent: str) -> Column:
 
 
 def _parsed(cell: Column) -> Column:
-    return _number(cell, _SHORT_EXPONENT).try_cast(MONEY)
+    """The number in ``cell``, if it fits. One with a long exponent is sized up before the cast."""
+    number = _number(cell, _EXPONENT)
+    size = F.abs(number.cast("double"))
+    by_size = F.when(size < 1e23, F.when(size > 1e-8, number.try_cast(MONEY)).otherwise(0))
+    return F.coalesce(_number(cell, _SHORT_EXPONENT).try_cast(MONEY), by_size)
 
 
 def amount(cell: Column) -> Column:
@@ -34,8 +38,7 @@ def amount(cell: Column) -> Column:
 
 def is_lost_amount(cell: Column) -> Column:
     """Whether ``cell`` holds something that `amount` counts as 0 though it doesn't mean 0."""
-    is_zero = _number(cell, _EXPONENT).cast("double").eqNullSafe(0)
-    return _parsed(cell).isNull() & ~trimmed(cell).isin(ZERO_MARKS) & ~is_zero
+    return _parsed(cell).isNull() & ~trimmed(cell).isin(ZERO_MARKS)
 
 
 def sum_if(condition: Column, value: str) -> Column:

@@ -87,9 +87,10 @@ def test_bound_is_the_longest_common_subsequence():
 def test_amounts(check):
     numbers = {"1.5": "1.5", "\xa0-2\t": "-2", "+.5": "0.5", "3.": "3", "1.2E+03": "1200"}
     numbers |= {"0.0000005": "0.000001", "-0.0000005": "-0.000001", "9" * 22: "9" * 22}
+    numbers |= {f"0.{'0' * 100_000}25e100001": "2.5", f"7{'0' * 100_000}e-100000": "7"}
     harmless = ["", " ", "-", "–", " — ", "0e99", "1e-999999999"]
     lost = ["1,200", "$5", "(5)", "12d", "nan", "inf", "#REF!", "٣", ".", "--"]
-    lost += ["1e22", "1e999999999"]
+    lost += ["1e22", "1e999999999", "9" * 22 + ".9999995"]
     cell = F.col("value")
     zeros = dict.fromkeys([None, *harmless, *lost], 0)
     check(money.amount(cell), {text: Decimal(value) for text, value in numbers.items()} | zeros)
