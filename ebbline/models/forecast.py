@@ -2,7 +2,8 @@
 
 Repeating the trailing figure overrates a one-off purchase and a steady buyer who has stopped. The
 model learns how much of its recent and sustained rate a customer keeps, separately for steady and
-irregular buyers who are still on schedule, and expects nothing from the rest.
+irregular buyers who are still on schedule, and expects nothing from the rest. For a key account
+the forecast stays near the trailing figure, since one wrong call there could outweigh all others.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ IRREGULAR_SILENCE = 2
 REWEIGHTINGS = 5
 # Errors below this part of a customer's size are all weighted alike.
 NEGLIGIBLE_ERROR = 0.01
+# The most that one customer may have of the model's summed departures from the trailing figures.
+LARGEST_STAKE = 0.02
 
 
 def _features() -> dict[str, Column]:
@@ -76,6 +79,17 @@ def _fit_absolute_error(snapshots: DataFrame, width: int) -> LinearRegressionMod
     return model
 
 
+def _hedged(predicted: DataFrame) -> DataFrame:
+    """Add ``predicted_revenue``: the prediction, within `LARGEST_STAKE` of its year's departures."""
+    baseline = F.col("revenue_12m").cast("double")
+    departure = F.col("prediction") - baseline
+    stakes = predicted.groupBy("years_back").agg((LARGEST_STAKE * F.sum(F.abs(departure))).alias("stake"))
+    allowed = F.signum(departure) * F.least(F.abs(departure), "stake")
+    # There is one stake per year.
+    staked = predicted.join(F.broadcast(stakes), "years_back")
+    return staked.withColumn("predicted_revenue", F.bround(baseline + allowed, 2))
+
+
 def publish_forecast(revenue: DataFrame, outputs: Outputs) -> Version:
     """Train on past years; publish the model, its held-out year with errors, and the forecast."""
     features = _features()
@@ -86,12 +100,9 @@ def publish_forecast(revenue: DataFrame, outputs: Outputs) -> Version:
         }
     )
     model = _fit_absolute_error(for_training(snapshots), len(features))
-    forecasts = model.transform(snapshots).withColumns(
-        {
-            "predicted_revenue": F.bround("prediction", 2),
-            "baseline_revenue": F.col("revenue_12m"),
-            "actual_revenue": F.col("next_revenue"),
-        }
+    forecasts = _hedged(model.transform(snapshots.where(F.col("years_back") <= HELD_OUT)))
+    forecasts = forecasts.withColumnsRenamed(
+        {"revenue_12m": "baseline_revenue", "next_revenue": "actual_revenue"}
     )
     shown = ["customer", "predicted_revenue", "baseline_revenue"]
     errors = [

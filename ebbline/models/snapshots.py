@@ -1,8 +1,8 @@
 """What was known about each customer at past year marks, and what it did in the year after.
 
 Snapshots are taken whole years before the data's last month. Year 0 is today's, for current
-predictions. Year 1 is held out to measure a model. Older ones train it; their outcomes end where
-the held-out year begins, so nothing from that year can leak into the model.
+predictions. Year 1 is held out to measure a model. All older ones train it; their outcomes end
+where the held-out year begins, so nothing from that year can leak into the model.
 """
 
 from __future__ import annotations
@@ -17,12 +17,20 @@ from ebbline.session import materialize
 
 YEAR = 12
 CURRENT, HELD_OUT = 0, 1
-TRAINING_YEARS = [2, 3, 4]
 
 
 def customer_snapshots(revenue: DataFrame) -> DataFrame:
-    """One row per ``years_back`` and customer that had bought by then (``as_of``)."""
-    data_end = F.lit(revenue.select(F.max("date")).first()[0]).cast("date")
+    """One row per ``years_back`` and customer that had bought by then (``as_of``).
+
+    They reach back as far as the data. A year that the data lacks altogether shows no outcome, so
+    nothing is learned from it.
+    """
+    dates = revenue.select(F.collect_set("date").alias("dates"))
+    last = F.array_max("dates")
+    years = F.array_distinct(F.transform("dates", lambda date: _year_mark(date, last)))
+    data_end, outcome_years = dates.select(last, years).first()
+    data_end = F.lit(data_end).cast("date")
+    marks = F.lit(sorted({CURRENT, HELD_OUT, *outcome_years}))
     ago = F.col("months_ago")
     known, next_year = ago >= 0, ago.between(-YEAR, -1)
 
@@ -31,7 +39,8 @@ def customer_snapshots(revenue: DataFrame) -> DataFrame:
 
     return materialize(
         purchase_months(revenue.where(F.col("revenue") != 0))
-        .withColumn("years_back", F.explode(F.lit([CURRENT, HELD_OUT, *TRAINING_YEARS])))
+        .withColumn("years_back", F.explode(marks))
+        .where(F.col("years_back") <= _year_mark(F.col("date"), data_end))
         .withColumn("months_ago", months_apart("date", data_end) - F.col("years_back") * YEAR)
         .groupBy("customer", "years_back")
         .agg(
@@ -58,6 +67,11 @@ def customer_snapshots(revenue: DataFrame) -> DataFrame:
     )
 
 
+def _year_mark(date: Column, data_end: Column) -> Column:
+    """How many years back the snapshot lies whose following year holds ``date``."""
+    return F.floor(months_apart(date, data_end) / YEAR) + 1
+
+
 def of_year(snapshots: DataFrame, years_back: int) -> DataFrame:
     """The `CURRENT` or the `HELD_OUT` snapshots."""
     return snapshots.where(F.col("years_back") == years_back)
@@ -65,4 +79,4 @@ def of_year(snapshots: DataFrame, years_back: int) -> DataFrame:
 
 def for_training(snapshots: DataFrame) -> DataFrame:
     """The snapshots whose outcome was known when the held-out year began."""
-    return snapshots.where(F.col("years_back").isin(TRAINING_YEARS))
+    return snapshots.where(F.col("years_back") > HELD_OUT)

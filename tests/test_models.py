@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from ebbline.models import forecast, lapse, match_review, styles
 from ebbline.models.fitting import MODEL, QUALITY
+from ebbline.models.snapshots import customer_snapshots, for_training
 from ebbline.queries import predictions, predictions_sql
 from ebbline.queries.common import with_doubles
+from ebbline.schemas import REVENUE_DETAIL
 from ebbline.sources.tables import read_table
-from tests.support import assert_same_table, rows_of, sql_result
+from tests.support import assert_same_table, detail_row, frame, rows_of, sql_result
 
 SAMPLES = ["sample", "large_sample"]
 
@@ -55,6 +57,23 @@ def test_forecast_beats_the_trailing_figure(spark, request, outputs, folder):
     assert saved.numFeatures == len(version.notes["features"])
 
 
+def test_every_year_with_an_outcome_before_the_held_out_one_is_learned_from(spark):
+    months = [offset for offset in range(108) if not 36 <= offset < 48]
+    detail = frame(spark, [detail_row("A", offset, 1) for offset in months], REVENUE_DETAIL)
+    learned = for_training(customer_snapshots(detail)).select("years_back", "purchases", "lapsed")
+    expected = {2: 72, 3: 60, 4: 48, 5: 36, 7: 24, 8: 12}
+    assert rows_of(learned) == [(*snapshot, False) for snapshot in expected.items()]
+
+
+def test_a_wrong_call_on_one_key_account_does_not_undo_the_forecast(spark, outputs):
+    """Small buyers stop for good, while the key account only pauses for two months."""
+    rows = [detail_row(f"S{n}", offset, 10) for n in range(60) for offset in range(20, 34)]
+    rows += [detail_row("KEY", offset, 1000) for offset in range(48) if offset not in (34, 35)]
+    version = forecast.publish_forecast(frame(spark, rows, REVENUE_DETAIL), outputs)
+    _, predicted, baseline = version.read(QUALITY).first()
+    assert predicted < baseline
+
+
 @pytest.mark.parametrize("publish", [lapse.publish_lapse_risk, forecast.publish_forecast])
 def test_the_held_out_year_does_not_influence_predictions(spark, sample, outputs, publish):
     detail = read_table(spark, sample, "revenue_detail")
