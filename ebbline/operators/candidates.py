@@ -50,8 +50,8 @@ class Search:
     """How names are brought together.
 
     With ``rarest_anchors``, a name uses only that many of its anchors and a quarter of the rest,
-    the rarest first. None keeps all that a complete result needs. ``tile_size`` only affects how
-    the work is divided.
+    the rarest first, and two names meet only at the rarest that they share. None keeps all that a
+    complete result needs. ``tile_size`` only affects how the work is divided.
     """
 
     anchor_width: int = 2
@@ -85,7 +85,8 @@ def similar_names(
     ordinary = everyone.where(F.col("length") <= _LONGEST_ANCHORED)
     ordinary = ordinary.repartition(tasks, *by, "customer")
     anchors = _useful_anchors(_anchors(ordinary, search.anchor_width), by, search)
-    anchors = materialize(anchors.unionByName(_length_bands(everyone, by)))
+    bands = _length_bands(everyone, by)
+    anchors = materialize(anchors.unionByName(bands, allowMissingColumns=True))
 
     cell = [*by, "anchor", "tile_row", "tile_column"]
     tiled = _tiled_sides(anchors, among_names, search.tile_size)
@@ -93,11 +94,14 @@ def similar_names(
     # Inside a single tile two names meet twice; their hashes pick one of the meetings.
     in_order = F.col("one.name_hash") <= F.col("two.name_hash")
     once = (F.col("tile_row") < F.col("tile_column")) | in_order
-    starts_a_run = F.coalesce(F.col("one.run_from") != F.col("two.run_from"), F.lit(True))
+    if search.rarest_anchors is None:
+        met_before = F.col("one.run_from") == F.col("two.run_from")
+    else:
+        met_before = F.arrays_overlap("one.rarer", "two.rarer")
     pairs = (
         left.alias("one")
         .join(right.alias("two").hint("merge"), cell)
-        .where(_could_reach_floor() & starts_a_run & once)
+        .where(_could_reach_floor() & once & ~F.coalesce(met_before, F.lit(False)))
         .select(*by, "one.customer", F.col("two.customer").alias("counterpart"))
     )
     return pairs.where(similarity_bound("customer", "counterpart") > SIMILARITY_FLOOR_PCT / 100)
@@ -144,7 +148,7 @@ def _length_bands(names: DataFrame, by: Sequence[str]) -> DataFrame:
         .withColumn("anchor", F.explode(F.array(band, band + 1)))
         .withColumn("anchor", F.concat(F.lit("LENGTH "), "anchor"))
     )
-    blank = {"head": 0, "tail": 0, "head_excess": 1, "tail_excess": length + 1, "run_from": None}
+    blank = {"head": 0, "tail": 0, "head_excess": 1, "tail_excess": length + 1}
     return _with_uses(bands, by).withColumns({name: F.lit(value) for name, value in blank.items()})
 
 
@@ -160,7 +164,8 @@ def _useful_anchors(anchors: DataFrame, by: Sequence[str], search: Search) -> Da
 
     ``head`` is the fingerprint up to the anchor's first character and ``tail`` that of the rest;
     their ``_excess`` counts the characters that found their bit taken. ``run_from`` is the
-    character before the anchor, if the anchor that starts there takes part too.
+    character before the anchor, if the anchor that starts there takes part too. An approximate
+    search has ``rarer`` instead: hashes of the name's rarer anchors.
     """
     head, tail = F.left("marked", "place"), F.substr("marked", F.col("place") + 1)
     bits = {
@@ -168,15 +173,18 @@ def _useful_anchors(anchors: DataFrame, by: Sequence[str], search: Search) -> Da
         "tail": _character_bit(F.left(tail, F.lit(1)), tail),
     }
     name = Window.partitionBy(*by, "customer", "is_other")
+    forwards, backwards = name.orderBy("place"), name.orderBy(F.desc("place"))
     is_shared = F.col("uses") > 1
     if search.rarest_anchors is None:
         commonness = F.row_number().over(name.orderBy(F.desc("uses"), "anchor", "place"))
         useful = commonness > _spare_anchors(F.col("length"))
+        earlier = {"run_from": F.lag(F.when(F.col("useful"), F.ascii("anchor"))).over(forwards)}
     else:
-        rarity = F.row_number().over(name.orderBy(~is_shared, "uses", "anchor", "place"))
+        by_rarity = name.orderBy(~is_shared, "uses", "anchor", "place")
         rest = F.col("length") + 1 - search.rarest_anchors
-        useful = rarity <= search.rarest_anchors + rest / 4
-    forwards, backwards = name.orderBy("place"), name.orderBy(F.desc("place"))
+        useful = F.row_number().over(by_rarity) <= search.rarest_anchors + rest / 4
+        before = by_rarity.rowsBetween(Window.unboundedPreceding, -1)
+        earlier = {"rarer": F.collect_list(F.hash("anchor")).over(before)}
     return (
         _with_uses(anchors.withColumns(bits).drop("marked"), by)
         .withColumn("useful", useful)
@@ -184,7 +192,7 @@ def _useful_anchors(anchors: DataFrame, by: Sequence[str], search: Search) -> Da
             {
                 "head": F.bit_or("head").over(forwards),
                 "tail": F.bit_or("tail").over(backwards),
-                "run_from": F.lag(F.when(F.col("useful"), F.ascii("anchor"))).over(forwards),
+                **earlier,
             }
         )
         .where(F.col("useful") & is_shared)

@@ -160,3 +160,12 @@ def test_approximate_search_finds_numbered_branches(spark):
     exact = set(rows_of(find_duplicates(names).where("confidence = 'HIGH'")))
     found = set(rows_of(find_duplicates(names, search=APPROXIMATE)))
     assert len(exact) > 1000 and len(exact - found) <= 0.05 * len(exact)
+
+
+def test_approximate_search_brings_each_pair_together_once(spark):
+    names = as_frame(spark, [f"HARBOUR BAKERY STORE {number}" for number in range(200)])
+    approximate, exhaustive = (
+        rows_of(candidates.similar_names(names, search=replace(search, tile_size=64)))
+        for search in (APPROXIMATE, EXHAUSTIVE)
+    )
+    assert len(approximate) == len(set(map(frozenset, approximate))) <= len(exhaustive)
