@@ -53,7 +53,18 @@ def valid_postings(postings: DataFrame) -> DataFrame:
 
     A missing amount is 0. Works on streams too.
     """
-    return _once_each(postings.where(_posting_fault().isNull())).withColumns(
+    return _as_booked(_once_each(postings.where(_posting_fault().isNull())))
+
+
+def judged_postings(postings: DataFrame) -> DataFrame:
+    """`valid_postings` and, in the same pass, the others: each whole in the column ``invalid``."""
+    set_aside = F.struct(*postings.columns, _posting_fault().alias("reason"))
+    invalid = F.when(_posting_fault().isNotNull(), set_aside)
+    return _as_booked(_once_each(postings).withColumn("invalid", invalid))
+
+
+def _as_booked(postings: DataFrame) -> DataFrame:
+    return postings.withColumns(
         {
             "customer": normalized_name("customer_raw"),
             "date": F.trunc("invoice_date", "month"),

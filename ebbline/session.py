@@ -75,19 +75,20 @@ def spool(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_spools(spark: SparkSession) -> Iterator[Spool]:
+def temporary_spools(spark: SparkSession, drop_shuffles: bool = True) -> Iterator[Spool]:
     """A `spool` whose tables are removed at the end of the block, so nothing may read them later.
 
-    Inside the block, the shuffle files of each action are dropped as soon as it has ended, rather
-    than at some later garbage collection. A job of many steps then needs disk for its largest.
+    With ``drop_shuffles``, the shuffle files of each action in the block go as soon as it has ended,
+    not at some later garbage collection. A job of many steps then needs disk only for its largest.
     """
     folder = scratch_folder(spark, "steps")
-    was_cleaning = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    switches_on = drop_shuffles and spark.conf.get(_SHUFFLE_CLEANUP_SETTING) != "true"
+    if switches_on:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
     try:
         yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
     finally:
-        if not was_cleaning:
+        if switches_on:
             spark.conf.set(_SHUFFLE_CLEANUP_SETTING, False)
         made = spark._jvm.org.apache.hadoop.fs.Path(folder)
         made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,21 +16,57 @@ from ebbline.operators.ranking import latest_rows
 from ebbline.sources.versions import Version, Versions
 
 CHANGES_PER_SNAPSHOT = 16
+PARTS_PER_MERGE = 16
+
+
+class Part(NamedTuple):
+    """A ``table`` of one ``version`` that holds the rows of as many versions as it ``spans``."""
+
+    version: int
+    table: str
+    spans: int
 
 
 @dataclass(frozen=True)
 class AppendedTable:
-    """The rows that all versions have added under one name."""
+    """The rows that all versions have added under one name.
+
+    Each version notes the parts that make up the table. Whenever ``parts_per_merge`` of them span
+    equally many versions, they are rewritten as one. The list thus stays logarithmic in length,
+    and so does the number of times that a row is copied.
+    """
 
     versions: Versions
     name: str
     schema: StructType
+    parts_per_merge: int = PARTS_PER_MERGE
 
     def append(self, version: Version, rows: DataFrame) -> None:
+        """Add ``rows``; they are also the version's own table of this name."""
         version.write(self.name, rows.to(self.schema))
+        parts, count = [*self._parts(), Part(version.number, self.name, 1)], self.parts_per_merge
+        while len(parts) >= count and parts[-count].spans == parts[-1].spans:
+            spans = count * parts[-1].spans
+            merged = Part(version.number, f"{self.name}_last_{spans}", spans)
+            version.write(merged.table, self._read(parts[-count:]))
+            parts[-count:] = [merged]
+        version.notes[f"{self.name}_parts"] = parts
 
     def read(self) -> DataFrame:
-        paths = [version.path_of(self.name) for version in self.versions.published()]
+        """All rows as of the latest version."""
+        return self._read(self._parts())
+
+    def _parts(self) -> list[Part]:
+        unlisted = []
+        for version in self.versions.published():
+            if listed := version.notes.get(f"{self.name}_parts"):
+                return [*map(Part._make, listed), *unlisted]
+            if self.name in version.tables:
+                unlisted.insert(0, Part(version.number, self.name, 1))
+        return unlisted
+
+    def _read(self, parts: list[Part]) -> DataFrame:
+        paths = [f"{self.versions.path_of(part.version)}/{part.table}" for part in parts]
         return self.versions.spark.read.schema(self.schema).parquet(*paths)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -60,13 +61,17 @@ class Version:
 class Versions:
     """The successive versions of one output. One job at a time may write to a folder.
 
-    ``notes`` are added to every version that is published through this object.
+    ``notes`` are added to every version that is published through this object. If ``after`` is
+    set, versions are published only once that job has succeeded. The folder is listed once; from
+    then on, finding the latest version takes a few lookups however many there are.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **notes: Any):
         self.spark = spark
         self.folder = folder
         self.notes = notes
+        self.after: Future | None = None
+        self._known = range(0)
 
     @property
     def name(self) -> str:
@@ -74,14 +79,14 @@ class Versions:
 
     def published(self) -> Iterator[Version]:
         """All finished versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in reversed(self._numbers()):
             if self._record(number).exists():
                 yield self.numbered(number)
 
     def numbered(self, number: int) -> Version:
         """One finished version, which must exist."""
         content = json.loads(self._record(number).require("Version").read_text())
-        return Version(self.spark, self._path(number), number, **content)
+        return Version(self.spark, self.path_of(number), number, **content)
 
     def latest(self) -> Version | None:
         """The version in force, if any has been finished."""
@@ -97,18 +102,33 @@ class Versions:
     @contextmanager
     def publishing(self, **notes: Any) -> Iterator[Version]:
         """A new version to write into. It is published only if the block ends without an error."""
-        number = max(self._numbers(), default=0) + 1
-        version = Version(self.spark, self._path(number), number, self.notes | notes)
+        number = self._numbers().stop
+        version = Version(self.spark, self.path_of(number), number, self.notes | notes)
         yield version
+        if self.after:
+            self.after.result()
         content = json.dumps({"notes": version.notes, "tables": version.tables}, default=str)
         self._record(number).create_text(content)
 
-    def _record(self, number: int) -> Location:
-        return Location(self.spark, f"{self._path(number)}/{RECORD}")
-
-    def _path(self, number: int) -> str:
+    def path_of(self, number: int) -> str:
+        """The folder of one version."""
         return f"{self.folder}/v{number:06d}"
 
-    def _numbers(self) -> list[int]:
-        names = Location(self.spark, self.folder).names()
-        return [int(match[1]) for match in map(_VERSION_NAME.fullmatch, names) if match]
+    def _record(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path_of(number)}/{RECORD}")
+
+    def _numbers(self) -> range:
+        """From the oldest version that was seen to the newest, whether finished or not."""
+
+        def exists(number: int) -> bool:
+            return Location(self.spark, self.path_of(number)).exists()
+
+        known = self._known
+        if not known or not exists(known[-1]):
+            names = Location(self.spark, self.folder).names()
+            found = [int(match[1]) for match in map(_VERSION_NAME.fullmatch, names) if match]
+            known = range(min(found, default=1), max(found, default=0) + 1)
+        while known and exists(known.stop):
+            known = range(known.start, known.stop + 1)
+        self._known = known
+        return known

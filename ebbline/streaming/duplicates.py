@@ -14,7 +14,10 @@ from ebbline.streaming.job import StreamJob
 
 
 class DuplicatePairs(StreamJob):
-    """Matches each name, when first seen, against all names so far; a pair is stored once."""
+    """Matches each name, when first seen, against all names so far; a pair is stored once.
+
+    A batch without new names does no matching.
+    """
 
     feed_schema = REVENUE_POSTINGS
 
@@ -31,7 +34,9 @@ class DuplicatePairs(StreamJob):
     def publish(self, batch: DataFrame, version: Version) -> None:
         seen = self.names.read()
         self.names.append(version, batch.join(seen, "customer", "left_anti"))
-        self.pairs.append(version, find_added_duplicates(version.read(self.names.name), seen))
+        added = version.read(self.names.name)
+        found = self.result().limit(0) if added.isEmpty() else find_added_duplicates(added, seen)
+        self.pairs.append(version, found)
 
     def result(self) -> DataFrame:
         return self.pairs.read()

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ebbline.errors import SetupError
@@ -54,31 +54,23 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored table as of the last published batch."""
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries, by the name under which each keeps its progress."""
-        writer = self.updates(feed).writeStream.outputMode(self.output_mode)
-        return {"table": writer.foreachBatch(self._publish_once)}
-
-    def start(self, inbox: str, interval: str | None = None) -> list[StreamingQuery]:
+    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
         """Check ``inbox`` at every ``interval``; without one, work off what is there and stop."""
         Location(self.spark, inbox).require("Inbox")
         feed = self.spark.readStream.schema(self.feed_schema).options(**FEED_OPTIONS).parquet(inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self.updates(feed).writeStream.outputMode(self.output_mode).trigger(**trigger)
         with _state_defaults(self.spark):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
-                for name, writer in self.writers(feed).items()
-            ]
+            progress = f"{self.folder}/progress/table"
+            return writer.foreachBatch(self._publish_once).start(checkpointLocation=progress)
 
     def run(self, inbox: str, interval: str | None = None) -> None:
-        """`start` the job and wait for it. If one of its queries fails, the others are stopped."""
-        queries = self.start(inbox, interval)
+        """`start` the job and wait for it."""
+        query = self.start(inbox, interval)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                continue
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
     def replay(self, history: DataFrame, deliveries: int = 2) -> DataFrame:
         """Feed stored ``history`` through the job, restarting it for each delivery; its `result`.

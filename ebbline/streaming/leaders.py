@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.money import share
@@ -11,6 +11,7 @@ from ebbline.operators.book import TTM
 from ebbline.operators.ranking import top_rows
 from ebbline.operators.transactions import valid_postings
 from ebbline.schemas import DATE, DOUBLE, INT, MONEY_SUM, REVENUE_POSTINGS, TEXT, table
+from ebbline.session import materialize
 from ebbline.sources.increments import KeyedTable
 from ebbline.sources.versions import Version
 from ebbline.streaming.job import StreamJob
@@ -41,37 +42,50 @@ class TtmLeaders(StreamJob):
 
     def publish(self, batch: DataFrame, version: Version) -> None:
         self.monthly.upsert(version, batch)
-        changed = self.monthly.changes_in(version).select(F.collect_set("month")).first()[0]
+        changed = materialize(self.monthly.changes_in(version).select("month").distinct())
         previous = self.versions.latest()
         span_before = previous.notes["span"] if previous else []
-        months = span_before + changed
+        months = [*span_before, *_bounds(changed, "month")]
         span = version.notes["span"] = [min(months), max(months)] if months else []
 
-        touched = {month + ahead for month in changed for ahead in range(TTM)}
-        unchanged = set(_window_ends(span_before)) - touched
-        due = [end for end in _window_ends(span) if end not in unchanged]
-        leaders = self.leaders.read().where(~month_number("date").isin(due))
-        if due:
-            leaders = leaders.unionByName(_rank_windows(self.monthly.read(version), due))
+        leaders = self.leaders.read()
+        # A window that the longer span completes holds a changed month, an old edge or nothing.
+        old_edges = [old for old, new in zip(span_before, span, strict=False) if old != new]
+        due = materialize(_windows_holding(changed, old_edges, span))
+        if bounds := _bounds(due, "end"):
+            # There is at most one window per calendar month.
+            due = F.broadcast(due)
+            needed = F.col("month").between(bounds[0] - TTM + 1, bounds[1])
+            ranked = _rank_windows(self.monthly.read(version).where(needed), due)
+            leaders = leaders.join(due, month_number("date") == due.end, "left_anti").union(ranked)
         self.leaders.replace(version, leaders.hint("rebalance"))
 
     def result(self) -> DataFrame:
         return self.leaders.read()
 
 
-def _window_ends(span: list[int]) -> range:
-    """The last month of every complete window from the first to the last month of ``span``."""
-    return range(span[0] + TTM - 1, span[1] + 1) if span else range(0)
+def _bounds(rows: DataFrame, column: str) -> list[int]:
+    """The least and the greatest value, if there are rows."""
+    return [value for value in rows.select(F.min(column), F.max(column)).first() if value is not None]
 
 
-def _rank_windows(monthly: DataFrame, ends: list[int]) -> DataFrame:
+def _windows_holding(months: DataFrame, further: list[int], span: list[int]) -> DataFrame:
+    """The ``end`` of each window inside ``span`` that holds one of the ``months`` or ``further``."""
+    first, last = span or (0, 0)
+    month = F.explode(F.array("month", *map(F.lit, further))).alias("month")
+    ends = months.select(month).select(_window_ends())
+    return ends.where(F.col("end").between(first + TTM - 1, last)).distinct()
+
+
+def _window_ends() -> Column:
+    return F.explode(F.sequence("month", F.col("month") + TTM - 1)).alias("end")
+
+
+def _rank_windows(needed: DataFrame, ends: DataFrame) -> DataFrame:
     """The leaders of the windows with these last months; only positive sums take a place."""
-    month = F.col("month")
-    needed = monthly.where(month.between(min(ends) - TTM + 1, max(ends)))
 
     def sums(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-        in_windows = rows.withColumn("end", F.explode(F.sequence(month, month + TTM - 1)))
-        wanted = in_windows.where(F.col("end").isin(ends))
+        wanted = rows.select("*", _window_ends()).join(ends, "end", "left_semi")
         return wanted.groupBy("end", *keys).agg(F.sum("revenue").alias(name))
 
     totals = sums(needed.groupBy("month").agg(F.sum("revenue").alias("revenue")), "total")

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from ebbline.functions.classes import status
-from ebbline.functions.months import months_apart
-from ebbline.operators.joins import with_book_facts
+from ebbline.functions.months import month_number
 from ebbline.operators.mapping import NAME, apply_mapping
-from ebbline.operators.transactions import invalid_postings, valid_postings
+from ebbline.operators.transactions import judged_postings, valid_postings
 from ebbline.schemas import DATE, LONG, MONEY_SUM, REVENUE_POSTINGS, TEXT, table
-from ebbline.sources.increments import KeyedTable
+from ebbline.session import concurrently, materialize
+from ebbline.sources.increments import AppendedTable, KeyedTable
 from ebbline.sources.versions import Version
 from ebbline.streaming.job import StreamJob
 from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -29,20 +29,23 @@ class MonthlyRevenue(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, mapping: DataFrame | None = None):
         super().__init__(spark, folder)
         self.mapping = mapping
-        self.quarantine = f"{folder}/quarantine"
         schema = table(customer=TEXT, date=DATE, postings=LONG, revenue=MONEY_SUM)
         self.monthly = KeyedTable(self.versions, "monthly", schema, ["customer", "date"])
+        with_reason = StructType([*REVENUE_POSTINGS, *table(reason=TEXT)])
+        self.quarantine = AppendedTable(self.versions, "quarantine", with_reason)
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        by_month = apply_mapping(valid_postings(feed), self.mapping).groupBy("customer", "date")
-        return by_month.agg(F.count("*").alias("postings"), F.sum("revenue").alias("revenue"))
-
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        set_aside = invalid_postings(feed).writeStream.format("parquet")
-        return {**super().writers(feed), "quarantine": set_aside.option("path", self.quarantine)}
+        """Every invalid posting is a group of its own, so one pass serves both tables."""
+        groups = apply_mapping(judged_postings(feed), self.mapping).groupBy("customer", "date", "invalid")
+        return groups.agg(F.count("*").alias("postings"), F.sum("revenue").alias("revenue"))
 
     def publish(self, batch: DataFrame, version: Version) -> None:
-        self.monthly.upsert(version, batch)
+        batch, is_valid = materialize(batch), F.isnull("invalid")
+        steps = [
+            lambda: self.monthly.upsert(version, batch.where(is_valid)),
+            lambda: self.quarantine.append(version, batch.where(~is_valid).select("invalid.*")),
+        ]
+        concurrently(self.spark, steps)
 
     def result(self) -> DataFrame:
         return self.monthly.read()
@@ -68,7 +71,7 @@ class CustomerActivity(StreamJob):
             last_purchase_month=DATE,
             active_months=LONG,
             reactivations=LONG,
-            last_invoice_month=DATE,
+            status=TEXT,
         )
         self.customers = KeyedTable(self.versions, "customers", schema, ["customer"])
 
@@ -90,18 +93,23 @@ class CustomerActivity(StreamJob):
         )
 
     def publish(self, batch: DataFrame, version: Version) -> None:
-        self.customers.upsert(version, batch)
+        """A new last month, or new thresholds, also change the status of those with no posting."""
+        batch, previous = materialize(batch), self.versions.latest()
+        basis = previous.notes.get("basis") if previous else None
+        seen = F.max(month_number("last_invoice_month"))
+        data_end = batch.select(F.greatest(seen, F.lit(basis and basis[0]))).first()[0]
+        version.notes["basis"] = [data_end, self.thresholds.active_max, self.thresholds.inactive_max]
+
+        current = status(F.lit(data_end) - month_number("last_purchase_month"), self.thresholds)
+        if version.notes["basis"] == basis:
+            self.customers.upsert(version, batch.withColumn("status", current))
+        else:
+            others = self.customers.read().join(batch, "customer", "left_anti")
+            everyone = others.unionByName(batch, allowMissingColumns=True)
+            self.customers.replace(version, everyone.withColumn("status", current))
 
     def result(self) -> DataFrame:
-        """Status is worked out on reading: a new month changes it for customers with no posting."""
-        customers = self.customers.read()
-        data_end = customers.agg(F.max("last_invoice_month").alias("data_end"))
-        months_since = months_apart("last_purchase_month", "data_end")
-        return (
-            with_book_facts(customers, data_end)
-            .withColumn("status", status(months_since, self.thresholds))
-            .drop("last_invoice_month", "data_end")
-        )
+        return self.customers.read()
 
 
 class NewNames(StreamJob):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators.sheets import flatten_sheets, sheet_layouts, workbook_faults
 from ebbline.schemas import FAULTS, LOADED_REVENUE, WORKBOOK_FILES
-from ebbline.session import materialize, spool
+from ebbline.session import materialize, temporary_spools
 from ebbline.sources.increments import AppendedTable
 from ebbline.sources.versions import Version
 from ebbline.sources.workbooks import decode_files, spread
@@ -31,10 +31,11 @@ class WorkbookIngest(StreamJob):
         return spread(feed)
 
     def publish(self, batch: DataFrame, version: Version) -> None:
-        rows = spool(decode_files(batch))
-        layouts = materialize(sheet_layouts(rows))
-        self.revenue.append(version, flatten_sheets(rows, layouts))
-        self.rejected.append(version, workbook_faults(layouts))
+        with temporary_spools(self.spark) as spool:
+            rows = spool(decode_files(batch))
+            layouts = materialize(sheet_layouts(rows))
+            self.revenue.append(version, flatten_sheets(rows, layouts))
+            self.rejected.append(version, workbook_faults(layouts))
 
     def result(self) -> DataFrame:
         return self.revenue.read()

@@ -1,5 +1,9 @@
 """Streaming jobs end with the same table whatever the batches, and whenever they are stopped."""
 
+import datetime
+from decimal import Decimal
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,13 +12,14 @@ from ebbline.queries import streams_sql
 from ebbline.queries.common import with_doubles
 from ebbline.queries.masters import master_mapping
 from ebbline.queries.streams import stream_workbook_ingest
+from ebbline.schemas import REVENUE_POSTINGS
 from ebbline.sources.tables import read_table
 from ebbline.streaming.duplicates import DuplicatePairs
 from ebbline.streaming.leaders import TtmLeaders
 from ebbline.streaming.postings import CustomerActivity, MonthlyRevenue, NewNames
 from ebbline.streaming.restatements import RestatedAmounts
 from ebbline.streaming.workbooks import WorkbookIngest
-from tests.support import assert_same_table, rows_of, sql_result
+from tests.support import arrow_table, assert_same_table, frame, hour, month, rows_of, sql_result
 from tests.workbook_files import decoded_uploads
 
 JOBS = {
@@ -81,7 +86,7 @@ def test_each_invalid_posting_is_in_quarantine_once(spark, awkward, tmp_path):
     postings = read_table(spark, awkward, "revenue_postings")
     job = MonthlyRevenue(spark, str(tmp_path))
     booked = job.replay(postings).groupBy().sum("postings").first()[0]
-    set_aside = spark.read.parquet(job.quarantine)
+    set_aside = job.quarantine.read()
     assert_same_table(set_aside, invalid_postings(postings))
     assert booked + set_aside.count() == postings.distinct().count()
 
@@ -98,10 +103,49 @@ def test_leaders_follow_a_span_that_grows_at_both_ends_and_late_postings(spark,
         assert_same_table(with_doubles(job.result()), expected)
 
 
+def deliver(spark, job, inbox, *postings):
+    """Run ``job`` on further postings of (id, invoice date, name), each worth 10."""
+    rows = [(number, hour(0), date, name, Decimal(10)) for number, date, name in postings]
+    frame(spark, rows, REVENUE_POSTINGS).write.mode("append").parquet(str(inbox))
+    job.run(str(inbox))
+
+
+def test_postings_at_the_ends_of_the_calendar_are_ranked_like_any_other(spark, tmp_path):
+    job = TtmLeaders(spark, str(tmp_path / "job"))
+    deliver(spark, job, tmp_path / "inbox", (1, month(0), "A"))
+    deliver(spark, job, tmp_path / "inbox", (2, datetime.date.max, "LATE"))
+    table = arrow_table([(3, hour(0), datetime.date.min, "EARLY", Decimal(10))], REVENUE_POSTINGS)
+    pq.write_table(table, tmp_path / "inbox" / "early.parquet")
+    job.run(str(tmp_path / "inbox"))
+    assert [(row[0], row[2]) for row in rows_of(job.result())] == [
+        (datetime.date(1, 12, 1), "EARLY"),
+        *[(month(offset), "A") for offset in range(12)],
+        (datetime.date(9999, 12, 1), "LATE"),
+    ]
+
+
+def test_a_batch_without_new_names_does_no_matching(spark, tmp_path, monkeypatch):
+    job = DuplicatePairs(spark, str(tmp_path / "job"))
+    deliver(spark, job, tmp_path / "inbox", (1, month(0), "Acme"), (2, month(0), "Acme Inc"))
+    monkeypatch.delattr("ebbline.streaming.duplicates.find_added_duplicates")
+    deliver(spark, job, tmp_path / "inbox", (3, month(1), "ACME"))
+    assert [row[:2] for row in rows_of(job.result())] == [("ACME", "ACME INC")]
+
+
+def test_the_stored_status_of_a_silent_customer_moves_with_the_last_month(spark, tmp_path):
+    job, inbox = CustomerActivity(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    for number, (offset, name, statuses) in enumerate(
+        [(0, "A", ["Active"]), (7, "B", ["Inactive", "Active"]), (1, "A", ["Active", "Active"])]
+    ):
+        deliver(spark, job, inbox, (number, month(offset), name))
+        assert [row[-1] for row in rows_of(job.customers.read())] == statuses
+    assert rows_of(job.customers.changes_in(job.versions.current()).select("customer")) == [("A",)]
+
+
 def test_a_running_job_picks_up_each_delivery(spark, awkward, tmp_path):
     (tmp_path / "inbox").mkdir()
     job, inbox = RestatedAmounts(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
-    (query,) = job.start(inbox, interval="100 milliseconds")
+    query = job.start(inbox, interval="100 milliseconds")
     try:
         for delivery in read_table(spark, awkward, "restatements").randomSplit([1.0] * 3, seed=2):
             delivery.write.mode("append").parquet(inbox)

@@ -7,6 +7,7 @@ import pytest
 
 from ebbline.errors import MissingInputError
 from ebbline.schemas import LONG, table
+from ebbline.sources.files import Location
 from ebbline.sources.increments import AppendedTable, KeyedTable
 from ebbline.sources.versions import Versions
 from tests.support import frame, rows_of
@@ -45,6 +46,31 @@ def test_appended_rows_of_an_unfinished_version_do_not_count(spark, versions):
     assert rows_of(log.read()) == [(0, 0), (2, 0)]
 
 
+def test_appending_takes_no_more_lookups_as_versions_pile_up(spark, versions, monkeypatch):
+    log, lookups, looked_up = AppendedTable(versions, "log", ENTRY, parts_per_merge=3), [], []
+    exists = Location.exists
+    monkeypatch.setattr(Location, "exists", lambda place: looked_up.append(place) or exists(place))
+    for key in range(11):
+        looked_up.clear()
+        with versions.publishing() as version:
+            log.append(version, frame(spark, [(key, 0)], ENTRY))
+        lookups.append(len(looked_up))
+        if key == 1:
+            monkeypatch.delattr(Location, "names")
+    assert len(set(lookups[2:])) == 1
+    assert [part.spans for part in version.notes["log_parts"]] == [9, 1, 1]
+    assert rows_of(log.read()) == [(key, 0) for key in range(11)]
+
+
+def test_a_reader_notices_what_another_has_published(spark, versions):
+    writer = Versions(spark, versions.folder)
+    for number in (1, 3, 5):
+        for _ in range(2):
+            with writer.publishing():
+                assert (versions.latest() is None) == (writer.latest() is None)
+        assert versions.current().number == number + 1
+
+
 def test_keyed_table_equals_a_dictionary_across_snapshots(spark, versions):
     rng, expected, states = random.Random(8), {}, []
     keyed = KeyedTable(versions, "entries", ENTRY, ["key"], changes_per_snapshot=3)
