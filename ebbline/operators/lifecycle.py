@@ -134,47 +134,55 @@ def repeat_revenue_by_year(revenue: DataFrame) -> DataFrame:
 def revenue_bridge(book: Book) -> DataFrame:
     """How the revenue of the year before turned into each year's, customer by customer.
 
-    ``opening_revenue`` and the five movements add up to ``closing_revenue``. A customer who skips
-    a year is lapsed in that year and returned in a later one, not lost and new.
+    Every year of the book's span has a row, with its ``months_covered``. Years are compared like
+    for like: where the book starts or ends within a year, the months that only one of two years
+    has are ``uncompared_revenue``. That, ``opening_revenue`` and the five movements add up to
+    ``closing_revenue``. A customer who skips a year is lapsed in that year and returned in a later
+    one, not lost and new.
     """
-    in_order = Window.partitionBy("customer").orderBy("year")
-    year, revenue = F.col("year"), F.col("revenue")
-    active = _active_years(book.revenue).withColumns(
-        {
-            "years_away": year - F.lag("year").over(in_order),
-            "change": revenue - F.lag("revenue").over(in_order),
-            "lapses": ~F.lead("year").over(in_order).eqNullSafe(year + 1),
-        }
-    )
-    continuing, change = F.col("years_away") == 1, F.col("change")
-    arriving = {
-        "new_revenue": sum_if(F.isnull("years_away"), "revenue"),
-        "returned_revenue": sum_if(F.col("years_away") > 1, "revenue"),
-        "expansion_revenue": sum_if(continuing & (change > 0), "change"),
-        "contraction_revenue": sum_if(continuing & (change < 0), "change"),
-    }
-    sums = {**arriving, "leaving": sum_if(F.col("lapses"), "revenue"), "total": F.sum("revenue")}
-    by_year = (
-        active.groupBy("year")
-        .agg(F.struct(*[value.alias(name) for name, value in sums.items()]).alias("sums"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("year", "sums"))).alias("by_year"))
-    )
-
-    def of(when: Column, name: str) -> Column:
-        return F.zeroifnull(F.try_element_at("by_year", when)[name])
-
-    return (
-        book.with_facts(by_year, years().alias("years"))
-        .withColumn("year", F.explode("years"))
-        .select(
-            "year",
-            of(year - 1, "total").alias("opening_revenue"),
-            *[of(year, name).alias(name) for name in arriving],
-            (-of(year - 1, "leaving")).alias("lapsed_revenue"),
-            of(year, "total").alias("closing_revenue"),
+    date, year = F.col("date"), F.year("date")
+    is_first_year = year == F.year("data_start")
+    # A month closes its own year and opens the next.
+    roles = [
+        (year, True, is_first_year | (months_apart("data_start", date) >= 12)),
+        (year + 1, False, months_apart(date, "data_end") >= 12),
+    ]
+    roles = [
+        F.struct(when.alias("year"), F.lit(closes).alias("closes"), compared.alias("is_compared"))
+        for when, closes, compared in roles
+    ]
+    closes, is_compared, revenue = F.col("closes"), F.col("is_compared"), F.col("revenue")
+    steps = (
+        book.with_facts(_purchases(book.revenue), "data_start", "data_end")
+        .select("customer", "revenue", F.inline(F.array(*roles)))
+        .groupBy("customer", "year")
+        .agg(
+            F.sum(F.when(is_compared & ~closes, revenue)).alias("was"),
+            F.sum(F.when(is_compared & closes, revenue)).alias("now"),
+            sum_if(~closes, "revenue").alias("opening"),
+            sum_if(closes, "revenue").alias("closing"),
         )
+        .withColumn("is_new", F.col("year") == F.min("year").over(Window.partitionBy("customer")))
     )
 
+    was, now, is_new = F.col("was"), F.col("now"), F.col("is_new")
+    opening, closing = F.col("opening"), F.col("closing")
+    parts = {
+        "opening_revenue": opening,
+        "uncompared_revenue": (closing - F.zeroifnull(now)) - (opening - F.zeroifnull(was)),
+        "new_revenue": F.when(is_new, now),
+        "returned_revenue": F.when(~is_new & was.isNull(), now),
+        "expansion_revenue": F.when(now > was, now - was),
+        "contraction_revenue": F.when(now < was, now - was),
+        "lapsed_revenue": F.when(now.isNull(), -was),
+        "closing_revenue": closing,
+    }
+    sums = steps.groupBy("year").agg(*[F.sum(part).alias(name) for name, part in parts.items()])
+    span = F.explode(F.sequence(F.year("data_start"), F.year("data_end"))).alias("year")
+    covered = F.size(F.filter("months.date", lambda month: F.year(month) == F.col("year")))
+    calendar = book.calendar.select("months", span).select("year", covered.alias("months_covered"))
+    return calendar.join(sums, "year", "left").fillna(0)
+
 
 def year_versus_trailing_rank(book: Book) -> DataFrame:
     """Each customer's rank by one year's revenue and by the 36 months to that year's end.

@@ -54,25 +54,31 @@ SELECT year, customer_type, count(*) AS customers, sum(revenue)::DOUBLE AS reven
 FROM typed GROUP BY year, customer_type, total
 """
 
-REVENUE_BRIDGE = f"""
-WITH {_ACTIVE_YEARS},
+REVENUE_BRIDGE = """
+WITH span AS (SELECT min(date) AS since, max(date) AS until FROM revenue_detail),
+years AS (SELECT *, unnest(generate_series(year(since), year(until)))::INT AS y FROM span),
 steps AS (
-    SELECT years.year, first, before.revenue AS was, during.revenue AS now
-    FROM (SELECT DISTINCT year FROM revenue_detail) years
-    JOIN (SELECT customer, min(year) AS first FROM active_years GROUP BY 1) c ON first <= years.year
-    LEFT JOIN active_years before ON before.customer = c.customer AND before.year = years.year - 1
-    LEFT JOIN active_years during ON during.customer = c.customer AND during.year = years.year
+    SELECT y, min(year) = y AS is_new,
+           sum(revenue) FILTER (year = y - 1) AS opening, sum(revenue) FILTER (year = y) AS closing,
+           sum(revenue) FILTER (year = y - 1 AND date + INTERVAL 1 YEAR <= until) AS was,
+           sum(revenue) FILTER (
+               year = y AND (y = year(since) OR date - INTERVAL 1 YEAR >= since)) AS now
+    FROM years, revenue_detail WHERE revenue <> 0 GROUP BY y, customer
 ),
 sums AS (
-    SELECT year, sum(was) AS opening_revenue, sum(now) FILTER (year = first) AS new_revenue,
-           sum(now) FILTER (year > first AND was IS NULL) AS returned_revenue,
+    SELECT y, sum(opening) AS opening_revenue,
+           sum(list_sum([closing, -now, -opening, was])) AS uncompared_revenue,
+           sum(now) FILTER (is_new) AS new_revenue,
+           sum(now) FILTER (NOT is_new AND was IS NULL) AS returned_revenue,
            sum(now - was) FILTER (now > was) AS expansion_revenue,
            sum(now - was) FILTER (now < was) AS contraction_revenue,
-           sum(-was) FILTER (now IS NULL) AS lapsed_revenue, sum(now) AS closing_revenue
-    FROM steps GROUP BY year
+           sum(-was) FILTER (now IS NULL) AS lapsed_revenue, sum(closing) AS closing_revenue
+    FROM steps GROUP BY y
 )
-SELECT year, coalesce(COLUMNS('_revenue'), 0)::DOUBLE
-FROM (SELECT DISTINCT year FROM revenue_detail) LEFT JOIN sums USING (year)
+SELECT y AS year,
+       (SELECT count(DISTINCT date)::INT FROM revenue_detail WHERE year = y) AS months_covered,
+       coalesce(COLUMNS('_revenue'), 0)::DOUBLE
+FROM years LEFT JOIN sums USING (y)
 """
 
 YEAR_VERSUS_TRAILING_RANK = f"""
