@@ -10,26 +10,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline import schemas
-from ebbline.errors import EbblineError
+from ebbline.errors import EbblineError, MissingInputError
 from ebbline.models import forecast, lapse, match_review, styles
 from ebbline.operators.candidates import APPROXIMATE, EXHAUSTIVE
-from ebbline.operators.mapping import effective_mapping
 from ebbline.operators.master import Merge
 from ebbline.operators.reports import Tier
 from ebbline.plans import corrections, customers, deliverables, reports, revenue
-from ebbline.plans.analytics import Analytics, publish_analytics
-from ebbline.plans.checks import publish_checks
+from ebbline.plans.analytics import Analytics, publish_analytics, publish_comparison
+from ebbline.plans.checks import copies_among, publish_checks
 from ebbline.plans.full_run import RunSettings, run_all
 from ebbline.plans.loading import REJECTED, Loaded, load_sheets, validate_sheets
 from ebbline.plans.outputs import Outputs
 from ebbline.plans.per_workbook import publish_per_workbook
 from ebbline.queries import find_query
-from ebbline.session import build_session
+from ebbline.session import build_session, temporary_spools
 from ebbline.sources.details import read_detail
-from ebbline.sources.masters import read_master
-from ebbline.sources.tables import read_parquet
+from ebbline.sources.listings import Listing
+from ebbline.sources.tables import is_parquet, read_parquet
 from ebbline.sources.versions import Version
-from ebbline.sources.workbooks import read_sheet_rows
+from ebbline.sources.workbooks import is_workbook, read_sheet_rows
 from ebbline.streaming.duplicates import DuplicatePairs
 from ebbline.streaming.leaders import TtmLeaders
 from ebbline.streaming.postings import CustomerActivity, MonthlyRevenue, NewNames
@@ -58,7 +57,10 @@ OPTIONS = {
     "--input": {"required": True, "help": "workbook, folder of workbooks or .parquet sheet rows"},
     "--master": {"help": "customer master: published, CSV, .xlsx or .parquet [OUTPUT/master]"},
     "--detail": {"help": "revenue detail: published, .xlsx or .parquet [OUTPUT/revenue]"},
-    "--analytics": {"help": "published analytics [OUTPUT/analytics]"},
+    "--analytics": {"help": "analytics: published or .xlsx [OUTPUT/analytics]"},
+    "--profiles": {"required": True, "help": "Parquet table of named threshold settings"},
+    "--before": {"required": True, "help": "output folder of the earlier run"},
+    "--after": {"required": True, "help": "output folder of the later run"},
     "--postings": {"required": True, "help": "Parquet table of invoice postings"},
     "--restatements": {"required": True, "help": "Parquet table of restated monthly amounts"},
     "--links": {"required": True, "help": "Parquet table of flagged name pairs with verdicts"},
@@ -71,6 +73,7 @@ OPTIONS = {
     "--reports": _switch("also publish the churn report and the segment matrix"),
     "--charts": _switch("also publish the data of the charts"),
     "--workbooks": _switch("also publish the results as xlsx files"),
+    "--count-warmup": _switch("count the first eleven months in top-ten persistence"),
     "--resume": _switch("go on with the last run, keeping its finished stages"),
     "--tier": {
         "choices": [tier.value for tier in Tier],
@@ -106,15 +109,17 @@ def run(args: Namespace, outputs: Outputs) -> None:
 
 def validate(args: Namespace, outputs: Outputs) -> Version:
     """List the workbooks that cannot be loaded, and put their rows in quarantine."""
-    version = validate_sheets(read_sheet_rows(outputs.spark, args.input), outputs, args.strict)
+    version = validate_sheets(_sheet_rows(args, outputs), outputs, args.strict)
     version.read(REJECTED).orderBy("source", "sheet").show(LINES_SHOWN, truncate=False)
     return version
 
 
 def check(args: Namespace, outputs: Outputs) -> Version:
-    """Find amounts that load as zero, totals that don't add up, and mistakes in the master."""
+    """Find where a run would reject, lose or double revenue, and mistakes in the master."""
     master = customers.master_in_force(outputs, args.master)
-    return publish_checks(read_sheet_rows(outputs.spark, args.input), outputs, master)
+    files = None if is_parquet(args.input) else Listing.of(outputs.spark, args.input)
+    rows = read_sheet_rows(outputs.spark, args.input, files, args.store)
+    return publish_checks(rows, outputs, master, files and copies_among(files))
 
 
 def prepare_customers(args: Namespace, outputs: Outputs) -> Version:
@@ -132,8 +137,10 @@ def accept_review(args: Namespace, outputs: Outputs) -> Version:
 def update_mapping(args: Namespace, outputs: Outputs) -> Version:
     """Keep a stored mapping: start it from a master, and merge logged edits into it."""
     if args.master or outputs.mapping.latest() is None:
-        master = read_master(outputs.spark, args.master or outputs.master.folder)
-        customers.store_mapping(effective_mapping(master), outputs)
+        mapping = customers.mapping_in_force(outputs, args.master)
+        if mapping is None:
+            raise MissingInputError(f"Master not found: {outputs.master.folder}")
+        customers.store_mapping(mapping, outputs)
     if args.edits:
         customers.merge_mapping_edits(_edits(args, outputs.spark), outputs)
     return outputs.mapping.current()
@@ -154,7 +161,15 @@ def prepare_postings(args: Namespace, outputs: Outputs) -> Version:
 
 def analytics(args: Namespace, outputs: Outputs) -> Version:
     """Publish the seven analytics tables of the revenue detail."""
-    return publish_analytics(_detail(args, outputs), outputs, _thresholds(args))
+    detail, thresholds = _detail(args, outputs), _thresholds(args)
+    version = publish_analytics(detail, outputs, thresholds, count_warmup=args.count_warmup)
+    return deliverables.publish_analytics_workbook(version, outputs) if args.workbooks else version
+
+
+def compare(args: Namespace, outputs: Outputs) -> Version:
+    """List the customers whose figures or classes differ between two runs."""
+    before, after = (Outputs(outputs.spark, folder) for folder in (args.before, args.after))
+    return publish_comparison(before, after, outputs)
 
 
 def churn_report(args: Namespace, outputs: Outputs) -> Version:
@@ -177,6 +192,13 @@ def segment_matrix(args: Namespace, outputs: Outputs) -> Version:
     return version
 
 
+def profile_reports(args: Namespace, outputs: Outputs) -> Version:
+    """Publish the churn report and the segment matrix under each of several threshold settings."""
+    profiles = read_parquet(outputs.spark, args.profiles, schemas.THRESHOLD_PROFILES, "Profiles")
+    source = _analytics(args, outputs)
+    return reports.publish_profile_reports(source, profiles, outputs, _thresholds(args))
+
+
 def charts(args: Namespace, outputs: Outputs) -> Version:
     """Publish the data of the Pareto, concentration and segment charts."""
     return reports.publish_chart_data(_analytics(args, outputs), outputs, _thresholds(args))
@@ -184,12 +206,13 @@ def charts(args: Namespace, outputs: Outputs) -> Version:
 
 def workbooks(args: Namespace, outputs: Outputs) -> Version:
     """Publish the latest master, detail, analytics and reports as xlsx files."""
+    customers.reviewed_master(outputs)
     return deliverables.publish_workbooks(outputs)
 
 
 def per_workbook(args: Namespace, outputs: Outputs) -> Version:
     """Run the whole job for each workbook on its own, and give each owner xlsx files."""
-    rows = read_sheet_rows(outputs.spark, args.input)
+    rows = _sheet_rows(args, outputs)
     return publish_per_workbook(rows, outputs, _merge(args), _thresholds(args))
 
 
@@ -257,9 +280,11 @@ COMMANDS = {
     update_mapping: "--master --edits",
     prepare_revenue: "--input --master --strict",
     prepare_postings: "--postings --master",
-    analytics: "--detail --config",
+    analytics: "--detail --count-warmup --workbooks --config",
+    compare: "--before --after",
     churn_report: "--analytics --tier --config",
     segment_matrix: "--analytics --config",
+    profile_reports: "--analytics --profiles --config",
     charts: "--analytics --config",
     workbooks: "",
     per_workbook: "--input --merge --high-rows-only --config",
@@ -293,8 +318,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("--high-rows-only needs --merge")
     try:
         spark = SparkSession.getActiveSession() or build_session()
-        if version := args.command(args, Outputs(spark, args.output)):
-            _announce(version)
+        with temporary_spools(spark, drop_shuffles=False) as args.store:
+            if version := args.command(args, Outputs(spark, args.output)):
+                _announce(version)
     except EbblineError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -319,8 +345,12 @@ def _merge(args: Namespace) -> Merge:
     return Merge.HIGH_ROWS if args.high_rows_only else Merge.WHOLE_NAMES
 
 
+def _sheet_rows(args: Namespace, outputs: Outputs) -> DataFrame:
+    return read_sheet_rows(outputs.spark, args.input, store=args.store)
+
+
 def _loaded(args: Namespace, outputs: Outputs) -> Loaded:
-    return load_sheets(read_sheet_rows(outputs.spark, args.input), args.strict)
+    return load_sheets(_sheet_rows(args, outputs), args.strict, store=args.store)
 
 
 def _detail(args: Namespace, outputs: Outputs) -> DataFrame:
@@ -328,6 +358,8 @@ def _detail(args: Namespace, outputs: Outputs) -> DataFrame:
 
 
 def _analytics(args: Namespace, outputs: Outputs) -> Analytics:
+    if args.analytics and is_workbook(args.analytics):
+        return deliverables.analytics_in_workbook(outputs.spark, args.analytics)
     return Analytics.published_in(outputs.spark, args.analytics or outputs.analytics.folder)
 
 

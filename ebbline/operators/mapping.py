@@ -98,6 +98,18 @@ def edit_master_rows(master: DataFrame, edits: DataFrame) -> DataFrame:
     return edited.withColumn(TARGET, _target_after_edit()).select(*master.columns)
 
 
+def edits_between(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The log of edits, one per name, that turns one mapping into another."""
+    both = before.select(NAME, F.col(TARGET).alias("before")).join(after, NAME, "full")
+    changed = both.where(~F.col(TARGET).eqNullSafe(F.col("before")))
+    return changed.select(NAME, TARGET, F.lit(0).alias("edit_id"), F.lit(0).alias("edited_at"))
+
+
+def not_in_master(entries: DataFrame, master: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``entries`` whose names ``master`` lacks."""
+    return entries.join(master.select(*by, NAME).distinct(), [*by, NAME], "left_anti")
+
+
 def audit_master(master: DataFrame, names: DataFrame) -> DataFrame:
     """One row per mapped name and ``issue``, given the names (``customer``) that have revenue.
 

@@ -9,10 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.classes import STATUSES, is_high_value, rank_among, status
-from ebbline.functions.labels import MILLION, money_label, name_label, percent_label
+from ebbline.functions.labels import (
+    MILLION,
+    money_label,
+    name_label,
+    percent_label,
+    status_rule_label,
+    value_rule_label,
+)
 from ebbline.functions.money import fraction, sum_if
-from ebbline.operators.joins import lookup
+from ebbline.operators.joins import bulk_lookup
 from ebbline.operators.ranking import number_rows
+from ebbline.operators.summary import classify
 from ebbline.schemas import THRESHOLD_PROFILES
 from ebbline.session import materialize
 from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -205,40 +213,61 @@ def segment_insights(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def threshold_scenarios(
-    customers: DataFrame, profiles: DataFrame, baseline: Thresholds = DEFAULT_THRESHOLDS
-) -> DataFrame:
-    """How customers spread over value and status under each of the threshold ``profiles``.
+def rule_labels(limits: Thresholds | Column) -> list[Column]:
+    """In words, why a line of the churn report is in its section and has its status."""
+    return [
+        value_rule_label(F.col("section") == SECTIONS[0], limits).alias("section_rule"),
+        status_rule_label(F.col("status"), limits).alias("status_rule"),
+    ]
 
-    A profile's null limits are those of ``baseline``; ``reclassified`` counts the customers whose
-    class differs from their class under it. Profiles are packed into groups of bounded size, and
-    a customer is classified under a whole group inside the task that counts it.
+
+def completed_profiles(profiles: DataFrame, baseline: Thresholds) -> DataFrame:
+    """Threshold ``profiles`` with the limits of ``baseline`` in place of nulls."""
+    limits = THRESHOLD_PROFILES.names[1:]
+    filled = [F.coalesce(name, F.lit(getattr(baseline, name))).alias(name) for name in limits]
+    return profiles.select("profile", *filled)
+
+
+def under_profiles(customers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every customer once for each of the `completed_profiles`, classified under its limits.
+
+    Profiles are packed into groups of bounded size, and a customer is classified under a whole
+    group inside the task that holds it.
     """
-    limits = [
-        F.coalesce(name, F.lit(getattr(baseline, name))).alias(name)
-        for name in THRESHOLD_PROFILES.names[1:]
-    ]
     group_count = profiles.count() // PROFILES_PER_GROUP + 1
     groups = profiles.groupBy(F.pmod(F.hash("profile"), group_count).alias("group")).agg(
-        F.collect_list(F.struct("profile", *limits)).alias("profiles")
+        F.collect_list(F.struct(*profiles.columns)).alias("profiles")
     )
-
-    def classes(given: Thresholds | Column) -> Column:
-        return F.struct(
-            is_high_value(given).alias("is_high_value"),
-            status(F.col("months_since_last_purchase"), given).alias("status"),
-        )
-
-    measures = customers.select("lifetime_revenue", "peak_ttm_share", "months_since_last_purchase")
     every_group = F.explode(F.sequence(F.lit(0), F.lit(group_count - 1)))
+    limits = F.col("limits")
+    classes = {
+        "is_high_value": is_high_value(limits),
+        "status": status(F.col("months_since_last_purchase"), limits),
+    }
     return (
-        lookup(measures.withColumn("group", every_group), groups, ["group"], "inner")
+        bulk_lookup(customers.withColumn("group", every_group), groups, ["group"])
         .withColumn("limits", F.explode("profiles"))
-        .withColumn("classes", classes(F.col("limits")))
-        .groupBy("limits.profile", "classes.is_high_value", "classes.status")
+        .withColumns(classes)
+        .select("limits.profile", *customers.columns)
+    )
+
+
+def threshold_scenarios(
+    customers: DataFrame, profiles: DataFrame, baseline: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """How customers spread over value and status under each of the threshold ``profiles``.
+
+    A profile's null limits are those of ``baseline``; ``reclassified`` counts the customers whose
+    class differs from their class under it.
+    """
+    classes = F.struct("is_high_value", "status")
+    usual = classify(customers, baseline).withColumn("usual_classes", classes)
+    return (
+        under_profiles(usual, completed_profiles(profiles, baseline))
+        .groupBy("profile", "is_high_value", "status")
         .agg(
             F.count("*").alias("customers"),
             F.sum("lifetime_revenue").alias("lifetime_revenue"),
-            F.count_if(F.col("classes") != classes(baseline)).alias("reclassified"),
+            F.count_if(classes != F.col("usual_classes")).alias("reclassified"),
         )
     )

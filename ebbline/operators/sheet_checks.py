@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.money import amount, is_lost_amount, sum_if
+from ebbline.functions.months import months_apart
 from ebbline.operators.joins import lookup
-from ebbline.operators.sheets import SHEET_KEY, month_cells
+from ebbline.operators.sheets import SHEET_KEY, month_bindings, month_cells
 from ebbline.session import materialize
 
 HALF_A_CENT = Decimal("0.005")
@@ -41,7 +43,7 @@ def reconcile_totals(classified: DataFrame) -> DataFrame:
 
 
 def repeated_uploads(uploads: DataFrame) -> DataFrame:
-    """Each upload that has the same bytes as an earlier one, with that ``original``.
+    """Each upload that has the same bytes as an earlier one, with that ``original_source``.
 
     Loading counts every file, so a copy under another name doubles its workbook's revenue. Only
     digests are shuffled.
@@ -51,6 +53,42 @@ def repeated_uploads(uploads: DataFrame) -> DataFrame:
             "source", "modified_at", F.sha2("content", 256).alias("digest")
         )
     )
-    first = F.min_by("source", F.struct("modified_at", "source")).alias("original")
+    first = F.min_by("source", F.struct("modified_at", "source")).alias("original_source")
     traced = lookup(digests, digests.groupBy("digest").agg(first), ["digest"])
-    return traced.where(F.col("source") != F.col("original")).select("source", "original")
+    return traced.where("source != original_source").select("source", "original_source")
+
+
+def month_coverage(layouts: DataFrame) -> DataFrame:
+    """The months of each workbook's span that don't have exactly one of its ``columns``."""
+    counted = month_bindings(layouts).groupBy("source", "date").agg(F.count("*").alias("columns"))
+    following = F.lead("date").over(Window.partitionBy("source").orderBy("date"))
+    skipped = F.zeroifnull(months_apart("date", following) - 1).cast("int")
+    months = counted.withColumn("skipped", skipped).select(
+        "*", F.explode(F.sequence(F.lit(0), "skipped")).alias("offset")
+    )
+    return months.select(
+        "source",
+        F.add_months("date", "offset").alias("date"),
+        F.when(F.col("offset") == 0, F.col("columns")).otherwise(0).alias("columns"),
+    ).where("columns != 1")
+
+
+def upload_verdicts(
+    layouts: DataFrame, copies: DataFrame, findings: Mapping[str, DataFrame]
+) -> DataFrame:
+    """One row per upload: its ``verdict``, what it is a ``copy_of``, and its count of each finding.
+
+    An 'unreadable' upload has no counts. Any other is 'faulty' if it has ``faults``, which would
+    get it rejected, and else 'accepted'.
+    """
+    uploads = layouts.groupBy("source").agg((F.count("sheet") > 0).alias("is_readable"))
+    for name, rows in findings.items():
+        uploads = uploads.join(rows.groupBy("source").agg(F.count("*").alias(name)), "source", "left")
+    is_readable = F.col("is_readable")
+    verdict = F.when(~is_readable, "unreadable").when(F.col("faults") > 0, "faulty")
+    return uploads.join(copies, "source", "left").select(
+        "source",
+        verdict.otherwise("accepted").alias("verdict"),
+        F.col("original_source").alias("copy_of"),
+        *[F.when(is_readable, F.zeroifnull(name)).alias(name) for name in findings],
+    )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ebbline.functions.labels import range_label
 from ebbline.functions.months import months_apart
 from ebbline.operators.book import Book
+from ebbline.operators.comparison import compare_summaries
 from ebbline.operators.concentration import rolling_concentration, trailing_leaders
-from ebbline.operators.revenue import monthly_revenue
+from ebbline.operators.revenue import describe, monthly_revenue
 from ebbline.operators.summary import TOP_LISTS, classify, customer_summary, top_customers
 from ebbline.plans.outputs import Outputs
 from ebbline.session import concurrently, materialize
@@ -23,6 +24,7 @@ METADATA = "metadata"
 SUMMARY = "customer_summary"
 MATRIX = "monthly_matrix"
 CONCENTRATION = "rolling_concentration"
+DIFFERENCES = "differences"
 
 # Told what has just been finished. It may raise to stop the job there.
 Progress = Callable[[str], None]
@@ -46,7 +48,11 @@ def top_lists(summary: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame
 
 
 def write_analytics(
-    version: Version, book: Book, thresholds: Thresholds, progress: Progress = silent
+    version: Version,
+    book: Book,
+    thresholds: Thresholds,
+    progress: Progress = silent,
+    count_warmup: bool = False,
 ) -> None:
     """Write the seven tables. Summary and concentration share one ranking of the customers."""
 
@@ -55,7 +61,7 @@ def write_analytics(
         version.write_all(
             {
                 METADATA: metadata(book),
-                SUMMARY: customer_summary(book, thresholds, leaders),
+                SUMMARY: customer_summary(book, thresholds, leaders, count_warmup),
                 CONCENTRATION: rolling_concentration(book, leaders=leaders),
             }
         )
@@ -73,26 +79,44 @@ def publish_analytics(
     outputs: Outputs,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     progress: Progress = silent,
+    count_warmup: bool = False,
 ) -> Version:
-    """Publish the analytics of revenue ``detail``; readers get all seven tables or none."""
-    with outputs.analytics.publishing() as version:
-        write_analytics(version, Book(detail), thresholds, progress)
+    """Publish the analytics of revenue ``detail``; readers get all seven tables or none.
+
+    The version notes the date range and the numbers of months, records and customers. With
+    ``count_warmup``, top-ten persistence also counts the months before the first full window.
+    """
+    with outputs.analytics.publishing(count_warmup=count_warmup) as version:
+        steps = [
+            lambda: write_analytics(version, Book(detail), thresholds, progress, count_warmup),
+            lambda: version.notes.update(describe(detail).first().asDict()),
+        ]
+        concurrently(outputs.spark, steps)
+    return version
+
+
+def publish_comparison(before: Outputs, after: Outputs, outputs: Outputs) -> Version:
+    """Publish the ``differences`` between the latest customer summaries of two output folders."""
+    runs = [folder.analytics.current() for folder in (before, after)]
+    with outputs.comparison.publishing(before=runs[0].path, after=runs[1].path) as version:
+        version.write(DIFFERENCES, compare_summaries(*[run.read(SUMMARY) for run in runs]))
+        version.notes.update(version.read(DIFFERENCES).groupBy("change").count().collect())
     return version
 
 
 class Analytics:
-    """Published analytics, as reports and charts use them."""
+    """Analytics as reports and charts use them, from a function that can ``read`` their tables."""
 
-    def __init__(self, version: Version):
-        self.version = version
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self.read = read
 
     @classmethod
     def published_in(cls, spark: SparkSession, folder: str) -> Analytics:
-        return cls(Versions(spark, folder).current())
+        return cls(Versions(spark, folder).current().read)
 
     @cached_property
     def _properties(self) -> dict[str, str | None]:
-        return dict(self.version.read(METADATA).collect())
+        return dict(self.read(METADATA).collect())
 
     def _month(self, name: str) -> Column:
         return F.lit(self._properties[name]).cast("date")
@@ -104,5 +128,5 @@ class Analytics:
     def customers(self, thresholds: Thresholds) -> DataFrame:
         """The summary, classified afresh, so that new thresholds need no new analytics run."""
         recency = months_apart("last_purchase_month", self._month("data_end_date"))
-        summary = self.version.read(SUMMARY).withColumn("months_since_last_purchase", recency)
+        summary = self.read(SUMMARY).withColumn("months_since_last_purchase", recency)
         return classify(summary, thresholds)

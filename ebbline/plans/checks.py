@@ -6,24 +6,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.names import normalized_name
+from ebbline.operators import sheet_checks
+from ebbline.operators.joins import lookup
 from ebbline.operators.mapping import audit_master
-from ebbline.operators.sheet_checks import lost_amounts, reconcile_totals
-from ebbline.operators.sheets import classify_rows, sheet_layouts
+from ebbline.operators.sheets import classify_rows, sheet_layouts, workbook_faults
 from ebbline.plans.outputs import Outputs
-from ebbline.session import across_cores, materialize
+from ebbline.session import across_cores, concurrently, materialize
+from ebbline.sources.listings import Listing
 from ebbline.sources.versions import Version
 
+UPLOADS = "uploads"
+REPEATED_UPLOADS = "repeated_uploads"
+# The columns of the overview of uploads, and the table of findings that each one counts.
+COUNTED = {
+    "faults": "faults",
+    "unparsed_cells": "lost_amounts",
+    "unreconciled_totals": "unreconciled_totals",
+    "missing_months": "missing_months",
+    "doubled_months": "doubled_months",
+}
 
-def publish_checks(rows: DataFrame, outputs: Outputs, master: DataFrame | None = None) -> Version:
-    """Publish the findings for sheet ``rows``, and note how many there are of each kind.
 
-    ``lost_amounts`` are cells that load as zero, ``unreconciled_totals`` are month columns that
-    miss their sheet's own total, and ``master_issues`` are editing mistakes in ``master``.
+def copies_among(listing: Listing) -> DataFrame:
+    """The `repeated_uploads` of a folder. Only files that share their size with another are read."""
+    shared = listing.files.groupBy("size").count().where("count > 1").select("size")
+    suspects = lookup(listing.files, shared, ["size"], "left_semi")
+    return sheet_checks.repeated_uploads(Listing(listing.folder, suspects).read())
+
+
+def publish_checks(
+    rows: DataFrame,
+    outputs: Outputs,
+    master: DataFrame | None = None,
+    copies: DataFrame | None = None,
+) -> Version:
+    """Publish the findings for sheet ``rows`` with their numbers, and an overview of ``uploads``.
+
+    ``faults`` get a workbook rejected. ``lost_amounts`` are cells that load as zero, and
+    ``unreconciled_totals`` are month columns that miss their sheet's own total. ``missing_months``
+    have no column and ``doubled_months`` several. ``repeated_uploads`` are the known ``copies``,
+    and ``master_issues`` the editing mistakes in ``master``.
     """
-    classified = classify_rows(across_cores(rows), materialize(sheet_layouts(rows)))
+    layouts = materialize(sheet_layouts(rows))
+    classified, months = classify_rows(across_cores(rows), layouts), sheet_checks.month_coverage(layouts)
+    if copies is None:
+        copies = layouts.select("source", F.col("source").alias("original_source")).limit(0)
     findings = {
-        "lost_amounts": lost_amounts(classified),
-        "unreconciled_totals": reconcile_totals(classified).where(~F.col("reconciles")),
+        "faults": workbook_faults(layouts),
+        "lost_amounts": sheet_checks.lost_amounts(classified),
+        "unreconciled_totals": sheet_checks.reconcile_totals(classified).where("NOT reconciles"),
+        "missing_months": months.where("columns = 0"),
+        "doubled_months": months.where("columns > 1"),
+        REPEATED_UPLOADS: copies,
     }
     if master is not None:
         lines = classified.where(F.col("row_kind") == "customer")
@@ -31,5 +65,9 @@ def publish_checks(rows: DataFrame, outputs: Outputs, master: DataFrame | None =
         findings["master_issues"] = audit_master(master, names)
     with outputs.checks.publishing() as version:
         version.write_all(findings)
-        version.notes.update({name: version.read(name).count() for name in findings})
+        counted = {column: version.read(name) for column, name in COUNTED.items()}
+        overview = sheet_checks.upload_verdicts(layouts, version.read(REPEATED_UPLOADS), counted)
+        version.write(UPLOADS, overview)
+        totals = concurrently(outputs.spark, [version.read(name).count for name in findings])
+        version.notes.update(zip(findings, totals, strict=True))
     return version

@@ -1,7 +1,13 @@
-"""Jobs that build the customer master and take people's decisions into it."""
+"""Jobs that build the customer master and take people's decisions into it.
+
+A master lists only the names that were loaded. The decisions on all others, such as those of a
+rejected workbook, are kept beside it, and apply again when the names come back.
+"""
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +17,21 @@ from ebbline.operators.mapping import (
     NAME,
     TARGET,
     edit_master_rows,
+    edits_between,
     effective_mapping,
     is_filled,
     merge_edits,
+    not_in_master,
 )
-from ebbline.operators.master import Merge, build_master
+from ebbline.operators.master import Merge, build_master, mapping_of
 from ebbline.operators.matching import RULES_EDITION
+from ebbline.plans.deliverables import EXPORTED_MAPPING, exported_master, exported_master_digest
 from ebbline.plans.loading import QUARANTINE, REJECTED, Loaded
 from ebbline.plans.outputs import Outputs
 from ebbline.session import concurrently, materialize
 from ebbline.sources.masters import (
+    ABSENT_NAMES,
+    EDITABLE_COPY,
     MAPPING_TABLE,
     MASTER_TABLE,
     order_column,
@@ -28,7 +39,9 @@ from ebbline.sources.masters import (
     read_master,
     write_master,
 )
-from ebbline.sources.versions import Version
+from ebbline.sources.versions import Version, Versions
+
+NAMES_IN_MESSAGE = 5
 
 
 def master_in_force(outputs: Outputs, master: str | None = None) -> DataFrame | None:
@@ -39,9 +52,24 @@ def master_in_force(outputs: Outputs, master: str | None = None) -> DataFrame |
 
 
 def mapping_in_force(outputs: Outputs, master: str | None = None) -> DataFrame | None:
-    """The mapping that `master_in_force` puts into effect."""
-    entries = master_in_force(outputs, master)
-    return None if entries is None else effective_mapping(entries)
+    """The decisions in the named ``master``; by default those of `reviewed_master`, if any."""
+    version = Versions(outputs.spark, master).latest() if master else reviewed_master(outputs)
+    if version and MASTER_TABLE in version.tables:
+        return decisions_in(version)
+    return effective_mapping(read_master(outputs.spark, master)) if master else None
+
+
+def reviewed_master(outputs: Outputs) -> Version | None:
+    """The output folder's master. Edits in its exported workbook are first published into it."""
+    return accept_review(outputs) if _unseen_export(outputs) else outputs.master.latest()
+
+
+def decisions_in(master: Version) -> DataFrame:
+    """The mapping in a published master's editable copy, with the decisions on absent names."""
+    entries = read_master(master.spark, master.path_of(EDITABLE_COPY))
+    if ABSENT_NAMES in master.tables:
+        entries = entries.union(master.read(ABSENT_NAMES).withColumn("row_order", F.lit(-(2**63))))
+    return effective_mapping(entries)
 
 
 def publish_master(
@@ -58,20 +86,21 @@ def publish_master(
     """
     method = f"rules edition {RULES_EDITION}, {search}"
     built = (old for old in outputs.master.published() if old.notes.get("matched_by") == method)
-    matched_before = next((old.read(MASTER_TABLE) for old in built), None)
-    master = materialize(
-        build_master(loaded.revenue, previous, merge, search=search, matched_before=matched_before)
-    )
+    earlier = next((old.read(MASTER_TABLE) for old in built), None)
+    master = build_master(loaded.revenue, previous, merge, search=search, matched_before=earlier)
     names = master.select(NAME, "is_new").distinct()
     counts = names.select(F.count("*").alias("names"), F.count_if("is_new").alias("new_names"))
-    if matched_before is not None and master.isEmpty() and not matched_before.isEmpty():
-        raise InvalidInputError("No revenue was loaded; an empty master would drop all mappings.")
+    if earlier is not None and master.isEmpty() and not earlier.isEmpty():
+        raise InvalidInputError("No revenue was loaded; the master stays as it is.")
     with outputs.master.publishing(matched_by=method) as version:
         steps = [
             lambda: write_master(version, master),
             lambda: version.write(REJECTED, loaded.faults),
             lambda: version.notes.update(counts.first().asDict()),
         ]
+        if previous is not None:
+            absent = not_in_master(previous.select(NAME, TARGET), master)
+            steps.append(lambda: version.write(ABSENT_NAMES, absent))
         concurrently(outputs.spark, steps)
     return version
 
@@ -79,19 +108,36 @@ def publish_master(
 def import_master(master: DataFrame, outputs: Outputs) -> Version:
     """Publish a master that was kept elsewhere, so that it can be edited and found here."""
     with outputs.master.publishing() as version:
-        write_master(version, materialize(master.orderBy(order_column(master))))
+        write_master(version, _in_order(master))
     return version
 
 
 def accept_review(outputs: Outputs, edits: DataFrame | None = None) -> Version:
-    """Publish the latest master's editable copy, as people left it, as a new version.
+    """Publish the latest master, with what people changed in its copies, as a new version.
 
-    A log of ``edits`` is applied on top: each name's latest edit goes onto all its rows.
+    They may have edited the CSV copy and the exported workbook, but not one name differently in
+    both. A log of ``edits`` is applied on top: each name's latest edit goes onto all its rows.
     """
-    master = read_editable_copy(outputs.master.current())
-    if edits is not None:
-        master = edit_master_rows(master, edits)
-    return import_master(master, outputs)
+    current = outputs.master.current()
+    master = read_editable_copy(current)
+    absent = current.read(ABSENT_NAMES) if ABSENT_NAMES in current.tables else master.limit(0)
+    with outputs.master.publishing() as version:
+        if digest := _unseen_export(outputs):
+            export = outputs.workbooks.current()
+            as_left = effective_mapping(read_master(outputs.spark, exported_master(export)))
+            version.write(EXPORTED_MAPPING, as_left)
+            version.notes["export_digest"] = digest
+            states = [v.read(EXPORTED_MAPPING) for v in (_last_look(outputs, export), version)]
+            in_workbook = materialize(edits_between(*states))
+            _refuse_disagreement(in_workbook, current)
+            absent = merge_edits(absent, not_in_master(in_workbook, master))
+            master = edit_master_rows(master, in_workbook)
+        if edits is not None:
+            absent = edit_master_rows(absent.select(NAME, TARGET), edits)
+            master = edit_master_rows(master, edits)
+        write_master(version, _in_order(master))
+        version.write(ABSENT_NAMES, absent.select(NAME, TARGET))
+    return version
 
 
 def store_mapping(mapping: DataFrame, outputs: Outputs) -> Version:
@@ -107,3 +153,31 @@ def merge_mapping_edits(edits: DataFrame, outputs: Outputs) -> Version:
     with outputs.mapping.publishing() as version:
         version.write_all({MAPPING_TABLE: merged, QUARANTINE: edits.where(~is_filled(NAME))})
     return version
+
+
+def _in_order(master: DataFrame) -> DataFrame:
+    return materialize(master.orderBy(order_column(master)))
+
+
+def _unseen_export(outputs: Outputs) -> str | None:
+    """The digest of the latest exported master, if it has changed since it was last looked at."""
+    export = outputs.workbooks.latest()
+    if export is None or "master" not in export.notes:
+        return None
+    digest = exported_master_digest(export)
+    return None if digest == _last_look(outputs, export).notes["export_digest"] else digest
+
+
+def _last_look(outputs: Outputs, export: Version) -> Version:
+    """The version that records the exported master as last seen: on taking it up, or writing it."""
+    later = takewhile(lambda v: v.number > export.notes["master"], outputs.master.published())
+    return next((version for version in later if EXPORTED_MAPPING in version.tables), export)
+
+
+def _refuse_disagreement(in_workbook: DataFrame, master: Version) -> None:
+    as_left = effective_mapping(read_master(master.spark, master.path_of(EDITABLE_COPY)))
+    in_csv = edits_between(mapping_of(master.read(MASTER_TABLE)), as_left)
+    opinions = in_workbook.union(in_csv).distinct().groupBy(NAME).count()
+    if disputed := opinions.where("count > 1").orderBy(NAME).take(NAMES_IN_MESSAGE):
+        names = ", ".join(row[NAME] for row in disputed)
+        raise InvalidInputError(f"The master's CSV copy and its workbook disagree on {names}")

@@ -3,60 +3,185 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StructField
 
+from ebbline.errors import InvalidInputError
 from ebbline.functions.classes import rank_among
 from ebbline.operators import reports
 from ebbline.operators.book import Book
+from ebbline.operators.master import mapping_of
 from ebbline.operators.revenue import matrix_by_year
-from ebbline.plans.analytics import CONCENTRATION, MATRIX, METADATA, SUMMARY
+from ebbline.plans.analytics import CONCENTRATION, MATRIX, METADATA, SUMMARY, Analytics
 from ebbline.plans.outputs import Outputs
+from ebbline.schemas import DATE, DOUBLE, LONG, MONEY_SUM, TEXT, table
 from ebbline.sources.details import DETAIL_TABLE
-from ebbline.sources.masters import MASTER_TABLE
+from ebbline.sources.files import Location
+from ebbline.sources.masters import MASTER_TABLE, order_column
 from ebbline.sources.versions import Version
-from ebbline.sources.workbook_sink import Sheet, write_workbooks
+from ebbline.sources.workbook_sink import ROWS_PER_VOLUME, Sheet, write_workbooks
+from ebbline.sources.workbooks import WORKBOOK_ENDING, list_volumes, read_volumes, typed_columns
 
 FILES = "files"
 FILE_INDEX = "file_index"
+EXPORTED_MAPPING = "exported_mapping"
 MASTER_WORKBOOK = "customers"
+ANALYTICS_WORKBOOK = "analytics"
 
+# For each analytics table, the title of its sheet.
+TITLES = {
+    METADATA: "Metadata",
+    SUMMARY: "Customer_Summary",
+    MATRIX: "Monthly_Matrix",
+    CONCENTRATION: "Rolling_Concentration",
+    "top_customers_lifetime": "Top25_Lifetime",
+    "top_customers_ttm": "Top25_TTM",
+    "top_customers_peak_share": "Top25_PeakTTMShare",
+}
 
-def publish_workbooks(outputs: Outputs) -> Version:
-    """Publish the latest master, revenue detail, analytics and reports as xlsx files."""
-    master = outputs.master.current().read(MASTER_TABLE)
-    detail = outputs.revenue.current().read(DETAIL_TABLE)
+# The columns that reports and charts need of a workbook's sheets.
+_REPORTED_COLUMNS = {
+    METADATA: table(property=TEXT, value=TEXT),
+    SUMMARY: table(
+        customer=TEXT,
+        lifetime_revenue=MONEY_SUM,
+        ttm_revenue_last=MONEY_SUM,
+        last_purchase_month=DATE,
+        tenure_months=LONG,
+        peak_ttm_share=DOUBLE,
+    ),
+    CONCENTRATION: table(date=DATE, **{f"top{count}_share_trailing_12m": DOUBLE for count in (1, 5, 10)}),
+}
+
+
+def publish_workbooks(outputs: Outputs, rows_per_volume: int = ROWS_PER_VOLUME) -> Version:
+    """Publish the latest master, revenue detail, analytics and reports as xlsx files.
+
+    The version records the master as exported, so that edits in its workbook can be told later.
+    """
+    source = outputs.master.current()
+    master, detail = source.read(MASTER_TABLE), outputs.revenue.current().read(DETAIL_TABLE)
     contents = result_workbooks(master, detail, outputs.analytics.current())
-    with outputs.workbooks.publishing() as version:
-        version.write(FILE_INDEX, write_workbooks(contents, version.path_of(FILES)))
+    with outputs.workbooks.publishing(master=source.number) as version:
+        files = write_workbooks(contents, version.path_of(FILES), rows_per_volume=rows_per_volume)
+        version.write_all({FILE_INDEX: files, EXPORTED_MAPPING: mapping_of(master)})
+        version.notes["export_digest"] = exported_master_digest(version)
+    return version
+
+
+def exported_master(export: Version) -> str:
+    """The path of the master's workbook in a version of `publish_workbooks`."""
+    return export.path_of(f"{FILES}/{MASTER_WORKBOOK}{WORKBOOK_ENDING}")
+
+
+def exported_master_digest(export: Version) -> str | None:
+    """A hash of all volumes of that workbook; None if it has been taken away."""
+    if not Location(export.spark, exported_master(export)).exists():
+        return None
+    files = list_volumes(export.spark, exported_master(export), "Master").read()
+    return files.select(F.hex(F.bit_xor(F.xxhash64("volume", "content")))).first()[0]
+
+
+def publish_analytics_workbook(
+    analytics: Version, outputs: Outputs, rows_per_volume: int = ROWS_PER_VOLUME
+) -> Version:
+    """Publish the seven ``analytics`` tables alone, as the workbook `exported_analytics`."""
+    contents = {ANALYTICS_WORKBOOK: analytics_sheets(analytics)}
+    with outputs.analytics_workbook.publishing(**analytics.notes) as version:
+        files = write_workbooks(contents, version.path_of(FILES), rows_per_volume=rows_per_volume)
+        version.write(FILE_INDEX, files)
     return version
 
 
+def exported_analytics(export: Version) -> str:
+    """The path of the analytics workbook in a version that holds one."""
+    return export.path_of(f"{FILES}/{ANALYTICS_WORKBOOK}{WORKBOOK_ENDING}")
+
+
+def analytics_in_workbook(spark: SparkSession, path: str) -> Analytics:
+    """What reports and charts need, from all volumes of an exported analytics workbook."""
+    rows = read_volumes(spark, path, "Analytics workbook")
+
+    def read(name: str) -> DataFrame:
+        schema, sheet = _REPORTED_COLUMNS[name], rows.where(F.col("sheet") == TITLES[name])
+        is_whole = (F.col("row_idx") == 0) & (F.size(F.array_except(F.lit(schema.names), "cells")) == 0)
+        volumes = sheet.groupBy("source").agg(F.bool_or(is_whole).alias("is_whole"))
+        if not volumes.select(F.bool_and("is_whole")).first()[0]:
+            wanted = ", ".join(schema.names)
+            raise InvalidInputError(f"{path} lacks a sheet {TITLES[name]} with the columns {wanted}")
+        found = typed_columns(sheet, schema)
+        return found.fillna({"customer": ""}) if name == SUMMARY else found
+
+    return Analytics(read)
+
+
+def values_in_workbook(spark: SparkSession, path: str, sheets: Sequence[Sheet]) -> DataFrame:
+    """Every value in the workbook of these `analytics_sheets`, for checking it against its source.
+
+    Each has its sheet, ``row_key`` and ``field``, and is a ``number_value`` or a ``text_value``.
+    The matrix is keyed by month, with the customers as fields.
+    """
+    rows = read_volumes(spark, path, "Analytics workbook")
+    values = []
+    for sheet in sheets:
+        cells = typed_columns(rows.where(F.col("sheet") == sheet.title), sheet.rows.schema)
+        melted = _matrix_values(cells) if sheet.title == TITLES[MATRIX] else _table_values(cells)
+        values.append(melted.select(F.lit(sheet.title).alias("sheet"), "*"))
+    return reduce(DataFrame.union, values).dropna("all", subset=["number_value", "text_value"])
+
+
+def _table_values(cells: DataFrame) -> DataFrame:
+    def entry(field: StructField) -> Column:
+        is_number, value = isinstance(field.dataType, NumericType), F.col(field.name)
+        text = F.upper(value) if isinstance(field.dataType, BooleanType) else value
+        return F.struct(
+            F.lit(field.name).alias("field"),
+            F.lit(value if is_number else None).cast("double").alias("number_value"),
+            F.lit(None if is_number else text).cast("string").alias("text_value"),
+        )
+
+    key, *fields = cells.schema
+    row_key = F.coalesce(F.col(key.name).cast("string"), F.lit("")).alias("row_key")
+    return cells.select(row_key, F.inline(F.array(*map(entry, fields))))
+
+
+def _matrix_values(cells: DataFrame) -> DataFrame:
+    months = F.posexplode(F.array(*cells.drop("customer", "year").columns))
+    return cells.select("customer", "year", months).select(
+        F.make_date("year", F.col("pos") + 1, F.lit(1)).cast("string").alias("row_key"),
+        F.coalesce("customer", F.lit("")).alias("field"),
+        F.col("col").cast("double").alias("number_value"),
+        F.lit(None).cast("string").alias("text_value"),
+    )
+
+
 def result_workbooks(
     master: DataFrame, detail: DataFrame, analytics: Version, by: Sequence[str] = ()
 ) -> dict[str, list[Sheet]]:
     """The sheets of the four workbooks, by file name."""
     return {
-        MASTER_WORKBOOK: [Sheet("Customer_Master", master, F.col("review_position"))],
+        MASTER_WORKBOOK: [Sheet("Customer_Master", master, F.col(order_column(master)))],
         "revenue_detail": [Sheet("Revenue_Detail", detail, F.unix_date("date"), F.col("customer"))],
-        "analytics": _analytics_sheets(analytics, by),
+        ANALYTICS_WORKBOOK: analytics_sheets(analytics, by),
         "reports": _report_sheets(analytics.read(SUMMARY), by),
     }
 
 
-def _analytics_sheets(analytics: Version, by: Sequence[str]) -> list[Sheet]:
-    customer, position = F.col("customer"), F.col("position")
-    matrix = matrix_by_year(Book(analytics.read(MATRIX), by))
-    return [
-        Sheet("Metadata", analytics.read(METADATA), then_by=F.col("value")),
-        Sheet("Customer_Summary", analytics.read(SUMMARY), -F.col("lifetime_revenue"), customer),
-        Sheet("Monthly_Matrix", matrix, F.col("year"), customer),
-        Sheet("Rolling_Concentration", analytics.read(CONCENTRATION), F.unix_date("date")),
-        Sheet("Top25_Lifetime", analytics.read("top_customers_lifetime"), position),
-        Sheet("Top25_TTM", analytics.read("top_customers_ttm"), position),
-        Sheet("Top25_PeakTTMShare", analytics.read("top_customers_peak_share"), position),
-    ]
+def analytics_sheets(analytics: Version, by: Sequence[str] = ()) -> list[Sheet]:
+    """The seven sheets of the analytics workbook; the first column of each names its rows."""
+    tables = {name: analytics.read(name) for name in TITLES}
+    tables[MATRIX] = matrix_by_year(Book(tables[MATRIX], by))
+    orders = {
+        METADATA: (None, F.col("value")),
+        SUMMARY: (-F.col("lifetime_revenue"), F.col("customer")),
+        MATRIX: (F.col("year"), F.col("customer")),
+        CONCENTRATION: (F.unix_date("date"), None),
+    }
+    by_position = F.col("position"), None
+    return [Sheet(TITLES[name], rows, *orders.get(name, by_position)) for name, rows in tables.items()]
 
 
 def _report_sheets(summary: DataFrame, by: Sequence[str]) -> list[Sheet]:

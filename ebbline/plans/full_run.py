@@ -3,26 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators.candidates import EXHAUSTIVE, Search
+from ebbline.operators.mapping import apply_mapping
 from ebbline.operators.master import Merge, mapping_of
 from ebbline.operators.reports import Tier
 from ebbline.plans.analytics import Analytics, Progress, publish_analytics, silent
-from ebbline.plans.customers import mapping_in_force, publish_master
+from ebbline.plans.checks import copies_among
+from ebbline.plans.customers import decisions_in, mapping_in_force, publish_master, reviewed_master
 from ebbline.plans.deliverables import publish_workbooks
 from ebbline.plans.loading import Loaded, load_sheets
 from ebbline.plans.outputs import Outputs
 from ebbline.plans.reports import publish_chart_data, publish_churn_report, publish_segment_matrix
 from ebbline.plans.revenue import publish_detail
 from ebbline.schemas import CUSTOMER_MASTER
-from ebbline.session import concurrently
+from ebbline.session import Spool, concurrently, materialize, temporary_spools
 from ebbline.sources.details import read_detail
-from ebbline.sources.files import Location
-from ebbline.sources.masters import MASTER_TABLE, locate_master
+from ebbline.sources.listings import Listing
+from ebbline.sources.masters import MASTER_TABLE, stamp_master
+from ebbline.sources.tables import is_parquet
 from ebbline.sources.versions import Version, Versions
 from ebbline.sources.workbooks import read_sheet_rows
 from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -53,43 +58,79 @@ def run_all(
     """Publish master, revenue detail and analytics, and whatever else ``settings`` ask for.
 
     Each stage is published with the number of its run. With ``resume``, the latest run goes on
-    from its first unfinished stage, provided that settings and input are still the same; otherwise
-    a new run starts. The sheets are loaded at most once, and only if a stage needs them.
+    from its first unfinished stage, provided that settings, input and the named master are still
+    the same; otherwise a new run starts. The sheets are loaded at most once, and only if a stage
+    needs them.
     """
-    run = _Run(_run_record(spark, settings, resume), settings, progress)
-    run.finish()
-    return run.outputs
-
-
-def _run_record(spark: SparkSession, settings: RunSettings, resume: bool) -> Version:
+    listing, master_stamp = concurrently(
+        spark,
+        [
+            lambda: Listing.of(spark, settings.input),
+            lambda: settings.master and stamp_master(spark, settings.master),
+        ],
+    )
+    identity = [repr(settings), listing.stamp(), master_stamp]
+    record = _run_record(Outputs(spark, settings.output), settings, identity, resume)
+    with temporary_spools(spark) as store:
+        run = _Run(record, settings, listing, store, progress)
+        run.finish()
+    return Outputs(spark, settings.output)
+
+
+def _run_record(outputs: Outputs, settings: RunSettings, identity: list, resume: bool) -> Version:
     """The record fixes the previous master, so a restart never takes the run's own for it."""
-    outputs = Outputs(spark, settings.output)
-    identity = [repr(settings), Location(spark, settings.input).require("Input").stamp()]
     latest = outputs.runs.latest()
     if resume and latest and latest.notes["identity"] == identity:
         return latest
-    previous = None
-    if settings.master or outputs.master.latest():
-        previous = locate_master(spark, settings.master or outputs.master.folder)
-    with outputs.runs.publishing(identity=identity, previous_master=previous) as record:
+    own = None if settings.master else reviewed_master(outputs)
+    with outputs.runs.publishing(identity=identity, previous_master=own and own.number) as record:
         return record
 
 
 class _Run:
-    def __init__(self, record: Version, settings: RunSettings, progress: Progress):
+    def __init__(
+        self,
+        record: Version,
+        settings: RunSettings,
+        listing: Listing,
+        store: Spool,
+        progress: Progress,
+    ):
         self.spark = record.spark
         self.record = record
         self.settings = settings
+        self.listing = listing
+        self.store = store
         self.progress = progress
         self.outputs = Outputs(self.spark, settings.output, run=record.number)
         self.has_published = False
 
     def finish(self) -> None:
-        self._complete({self.outputs.master: self._master})
-        self._complete({self.outputs.revenue: self._revenue})
-        self._complete({self.outputs.analytics: self._analytics})
+        if self.settings.merge is Merge.NOTHING and not self._is_finished(self.outputs.master):
+            self._complete_while_matching()
+        else:
+            self._complete({self.outputs.master: self._master})
+            self._complete({self.outputs.revenue: lambda: self._revenue(self._published_mapping())})
+            self._complete({self.outputs.analytics: lambda: self._analytics(self._published_detail())})
         self._complete(self._optional_stages())
 
+    def _complete_while_matching(self) -> None:
+        """Unmerged, matches change no figure: work on all three stages, and publish them in turn."""
+        loaded, mapping = self._loaded, self._previous_mapping
+        stages = {
+            self.outputs.master: self._master,
+            self.outputs.revenue: lambda: self._revenue(mapping),
+            self.outputs.analytics: lambda: self._analytics(apply_mapping(loaded.revenue, mapping)),
+        }
+        self.has_published, running = True, []
+        with ThreadPoolExecutor() as pool:
+            for stage, job in stages.items():
+                stage.after = running[-1] if running else None
+                complete = inheritable_thread_target(self.spark)(self._complete)
+                running.append(pool.submit(complete, {stage: job}))
+            for stage in running:
+                stage.result()
+
     def _complete(self, stages: Stages) -> None:
         """Run independent stages side by side. Once one has run, all later ones are out of date."""
         due = [stage for stage in stages if self.has_published or not self._is_finished(stage)]
@@ -104,24 +145,37 @@ class _Run:
 
     @cached_property
     def _loaded(self) -> Loaded:
-        return load_sheets(read_sheet_rows(self.spark, self.settings.input), self.settings.strict)
+        rows = read_sheet_rows(self.spark, self.settings.input, self.listing, self.store)
+        return load_sheets(rows, self.settings.strict, store=self.store)
+
+    @cached_property
+    def _previous_mapping(self) -> DataFrame | None:
+        """Read once, so that all stages agree even if someone is still editing."""
+        if self.settings.master:
+            return materialize(mapping_in_force(self.outputs, self.settings.master))
+        own = self.record.notes["previous_master"]
+        return materialize(decisions_in(self.outputs.master.numbered(own))) if own else None
+
+    def _published_mapping(self) -> DataFrame:
+        return mapping_of(self.outputs.master.current().read(MASTER_TABLE, CUSTOMER_MASTER))
+
+    def _published_detail(self) -> DataFrame:
+        return read_detail(self.spark, self.outputs.revenue.folder)
 
     def _master(self) -> Version:
-        path, settings = self.record.notes["previous_master"], self.settings
-        previous = mapping_in_force(self.outputs, path) if path else None
-        return publish_master(self._loaded, self.outputs, previous, settings.merge, settings.search)
+        merge, search = self.settings.merge, self.settings.search
+        return publish_master(self._loaded, self.outputs, self._previous_mapping, merge, search)
 
-    def _revenue(self) -> Version:
-        master = self.outputs.master.current().read(MASTER_TABLE, CUSTOMER_MASTER)
-        return publish_detail(self._loaded, self.outputs, mapping_of(master))
+    def _revenue(self, mapping: DataFrame | None) -> Version:
+        copies = None if is_parquet(self.settings.input) else copies_among(self.listing)
+        return publish_detail(self._loaded, self.outputs, mapping, copies)
 
-    def _analytics(self) -> Version:
-        detail = read_detail(self.spark, self.outputs.revenue.folder)
+    def _analytics(self, detail: DataFrame) -> Version:
         return publish_analytics(detail, self.outputs, self.settings.thresholds, self.progress)
 
     def _optional_stages(self) -> Stages:
         outputs, settings = self.outputs, self.settings
-        analytics = Analytics(outputs.analytics.current())
+        analytics = Analytics(outputs.analytics.current().read)
 
         def report(job: Callable[..., Version], **options: object) -> Callable[[], Version]:
             return partial(job, analytics, outputs, thresholds=settings.thresholds, **options)

@@ -16,7 +16,7 @@ from ebbline.operators.sheets import (
     workbook_faults,
 )
 from ebbline.plans.outputs import Outputs
-from ebbline.session import across_cores, materialize, spool
+from ebbline.session import Spool, across_cores, materialize, spool
 from ebbline.sources.versions import Version
 
 REJECTED = "rejected"
@@ -32,13 +32,15 @@ class Loaded:
     faults: DataFrame
 
 
-def load_sheets(rows: DataFrame, strict: bool = False, by: Sequence[str] = ()) -> Loaded:
-    """Flatten sheet rows and trim the empty final months. ``strict`` fails on any fault."""
+def load_sheets(
+    rows: DataFrame, strict: bool = False, by: Sequence[str] = (), store: Spool = spool
+) -> Loaded:
+    """Flatten sheet rows into ``store``, less the empty final months. ``strict`` fails on a fault."""
     layouts = materialize(sheet_layouts(rows))
     faults = workbook_faults(layouts)
     if strict:
         _refuse_faults(faults)
-    lines = spool(flatten_sheets(across_cores(rows), layouts))
+    lines = store(flatten_sheets(across_cores(rows), layouts))
     return Loaded(trim_empty_final_months(lines, by), faults)
 
 

@@ -27,6 +27,9 @@ class Outputs:
         self.segment_matrix = self.of("segment_matrix")
         self.charts = self.of("charts")
         self.workbooks = self.of("workbooks")
+        self.analytics_workbook = self.of("analytics_workbook")
+        self.profile_reports = self.of("profile_reports")
+        self.comparison = self.of("comparison")
         self.deliverables = self.of("deliverables")
         self.monthly = self.of("monthly")
         self.figures = self.of("figures")

@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 from ebbline.functions.classes import ACTIVE
 from ebbline.operators.book import Book
 from ebbline.operators.joins import lookup
-from ebbline.operators.mapping import NAME, TARGET, apply_mapping, effective_mapping
+from ebbline.operators.mapping import NAME, TARGET, apply_mapping, effective_mapping, not_in_master
 from ebbline.operators.master import Merge, build_master, mapping_of
 from ebbline.plans.analytics import SUMMARY, write_analytics
 from ebbline.plans.deliverables import FILE_INDEX, FILES, MASTER_WORKBOOK, result_workbooks
 from ebbline.plans.loading import REJECTED, load_sheets
 from ebbline.plans.outputs import Outputs
 from ebbline.schemas import REVENUE_DETAIL
-from ebbline.session import materialize, spool
+from ebbline.session import Spool, materialize, temporary_spools
 from ebbline.sources.details import DETAIL_TABLE
-from ebbline.sources.masters import MASTER_TABLE
+from ebbline.sources.listings import Listing
+from ebbline.sources.masters import ABSENT_NAMES, MASTER_TABLE
 from ebbline.sources.versions import Version
 from ebbline.sources.workbook_sink import Sheet, write_workbooks
-from ebbline.sources.workbooks import columns_by_heading, decode_files, read_listed_files
+from ebbline.sources.workbooks import columns_by_heading, decode_files
 from ebbline.sources.xlsx_reader import MAX_ROWS
 from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
@@ -42,13 +43,14 @@ def publish_per_workbook(
     """Run the whole job for every workbook in sheet ``rows`` as if it were the only one.
 
     Each owner gets a folder of xlsx files: the results, or the reasons for rejection. What owners
-    changed in their last delivered master is carried on. The same results are also published as
-    tables with a ``source`` column.
+    changed in their last delivered master is carried on, also through runs in which they or some
+    of their names are rejected or absent. The same results are also published as tables with a
+    ``source`` column.
     """
-    loaded = load_sheets(rows, by=BY_SOURCE)
     previous = outputs.deliverables.latest()
-    with outputs.deliverables.publishing() as version:
-        carried = _owners_mappings(previous, version) if previous else None
+    with outputs.deliverables.publishing() as version, temporary_spools(outputs.spark) as store:
+        loaded = load_sheets(rows, by=BY_SOURCE, store=store)
+        carried = store(_owners_mappings(previous, version, store)) if previous else None
         version.write_all(
             {
                 OWNERS: rows.select("source").distinct(),
@@ -57,6 +59,8 @@ def publish_per_workbook(
             }
         )
         master = version.read(MASTER_TABLE)
+        if carried is not None:
+            version.write(ABSENT_NAMES, not_in_master(carried.drop("row_order"), master, BY_SOURCE))
         mapped = apply_mapping(loaded.revenue, mapping_of(master, BY_SOURCE), BY_SOURCE)
         version.write(DETAIL_TABLE, mapped.select("source", *REVENUE_DETAIL.names))
         detail = version.read(DETAIL_TABLE)
@@ -90,7 +94,7 @@ def delivery_overview(version: Version) -> DataFrame:
     return overview.fillna(0).fillna(False)
 
 
-def _owners_mappings(previous: Version, version: Version) -> DataFrame:
+def _owners_mappings(previous: Version, version: Version, store: Spool) -> DataFrame:
     """The mapping in each owner's master of the ``previous`` delivery, as the owner left it.
 
     One owner's lost or damaged file must not stop everyone's run. That owner keeps the mapping as
@@ -101,7 +105,7 @@ def _owners_mappings(previous: Version, version: Version) -> DataFrame:
         .where(F.col("workbook") == MASTER_WORKBOOK)
         .withColumn("path", F.concat_ws("/", "source", "file"))
     )
-    cells = spool(decode_files(read_listed_files(masters, previous.path_of(FILES))))
+    cells = store(decode_files(Listing(previous.path_of(FILES), masters.select("path")).read()))
     entries = materialize(columns_by_heading(cells, [NAME, TARGET]))
     entries = entries.withColumnRenamed("source", "path")
     row_order = F.col("volume") * MAX_ROWS + F.col("row_idx")
@@ -111,5 +115,7 @@ def _owners_mappings(previous: Version, version: Version) -> DataFrame:
     version.write(UNREAD_MASTERS, unread.select("source", "file"))
     stranded = version.read(UNREAD_MASTERS).select("source").distinct()
     as_delivered = lookup(previous.read(MASTER_TABLE), stranded, BY_SOURCE, "left_semi")
-    fallback = mapping_of(as_delivered, BY_SOURCE).withColumn("row_order", F.lit(0))
-    return effective_mapping(fallback.union(edited), BY_SOURCE)
+    fallback = mapping_of(as_delivered, BY_SOURCE).drop("row_order")
+    if ABSENT_NAMES in previous.tables:
+        fallback = fallback.union(previous.read(ABSENT_NAMES))
+    return effective_mapping(fallback.withColumn("row_order", F.lit(0)).union(edited), BY_SOURCE)

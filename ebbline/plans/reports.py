@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.labels import millions_label, money_label
 from ebbline.operators import reports
 from ebbline.operators.concentration import concentration_trend
+from ebbline.operators.joins import bulk_lookup
 from ebbline.operators.pareto import pareto_curve, pareto_thresholds
 from ebbline.operators.reports import Tier
 from ebbline.plans.analytics import CONCENTRATION, Analytics
 from ebbline.plans.outputs import Outputs
+from ebbline.schemas import THRESHOLD_PROFILES
 from ebbline.session import concurrently, materialize
 from ebbline.sources.versions import Version
 from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -23,6 +27,7 @@ CUSTOMER_COUNTS = "customer_counts"
 REVENUE_SUMS = "lifetime_revenue"
 REVENUE_LABELS = "revenue_labels"
 INSIGHTS = "insights"
+THRESHOLDS = "thresholds"
 
 
 def publish_churn_report(
@@ -33,48 +38,58 @@ def publish_churn_report(
 ) -> Version:
     """Publish the ``listing`` of a tier's customers, in report order, and its ``subtotals``.
 
-    Both carry display texts and the data range beside the exact figures.
+    Both carry display texts and the data range beside the exact figures. The ``thresholds`` are
+    stated in words on every line, and exactly in a table and the notes.
     """
     customers = reports.of_tier(analytics.customers(thresholds), tier)
-    data_range = analytics.data_range().alias("data_range")
-
-    def write_listing() -> None:
-        lines = reports.churn_listing(customers)
-        labels = reports.line_labels(F.col("peak_share_pct"))
-        version.write(LISTING, lines.select("*", *labels, data_range))
-
-    def write_subtotals() -> None:
-        subtotals = reports.churn_subtotals(customers).select(
-            "*",
-            money_label(F.col("total_revenue")).alias("total_label"),
-            money_label(F.col("avg_revenue")).alias("avg_label"),
-            data_range,
-        )
-        version.write(SUBTOTALS, _in_one_file(subtotals, "section", reports.status_order()))
-
-    with outputs.churn_report.publishing(tier=tier.value) as version:
-        concurrently(outputs.spark, [write_listing, write_subtotals])
+    subtotals = _in_one_file(_subtotals(customers, analytics), "section", reports.status_order())
+    with outputs.churn_report.publishing(tier=tier.value, **_limits(thresholds)) as version:
+        steps = [
+            lambda: version.write(
+                LISTING, _labelled(reports.churn_listing(customers), analytics, thresholds)
+            ),
+            lambda: version.write(SUBTOTALS, subtotals),
+            lambda: version.write(THRESHOLDS, _stated(outputs.spark, analytics, thresholds)),
+        ]
+        concurrently(outputs.spark, steps)
     return version
 
 
 def publish_segment_matrix(
     analytics: Analytics, outputs: Outputs, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> Version:
-    """Publish the matrix as ``cells`` and as cross tables, and the key ``insights``."""
-    customers = analytics.customers(thresholds)
-    cells = materialize(reports.segment_matrix(customers))
-    measures = {
-        CUSTOMER_COUNTS: F.col("customers"),
-        REVENUE_SUMS: F.col("lifetime_revenue"),
-        REVENUE_LABELS: millions_label(F.col("lifetime_revenue")),
-    }
-    cross_tables = {
-        name: _in_one_file(reports.statuses_as_columns(cells, measure), reports.tier_order())
-        for name, measure in measures.items()
-    }
-    insights = reports.segment_insights(customers).withColumn("data_range", analytics.data_range())
-    with outputs.segment_matrix.publishing() as version:
-        version.write_all({CELLS: cells, **cross_tables, INSIGHTS: insights})
+    """Publish the matrix as ``cells`` and as cross tables, its ``insights`` and ``thresholds``."""
+    tables = _matrix_tables(analytics.customers(thresholds), analytics)
+    with outputs.segment_matrix.publishing(**_limits(thresholds)) as version:
+        version.write_all({**tables, THRESHOLDS: _stated(outputs.spark, analytics, thresholds)})
+    return version
+
+
+def publish_profile_reports(
+    analytics: Analytics,
+    profiles: DataFrame,
+    outputs: Outputs,
+    baseline: Thresholds = DEFAULT_THRESHOLDS,
+) -> Version:
+    """Publish the tables of both reports, for all customers, under each of the ``profiles``.
+
+    This is one plan with a ``profile`` column. A profile's null limits are those of ``baseline``.
+    """
+    by, profiles = ["profile"], reports.completed_profiles(profiles, baseline)
+    customers = materialize(reports.under_profiles(analytics.customers(baseline), profiles))
+    limits = profiles.select(*by, F.struct("*").alias("limits"))
+    lines = bulk_lookup(reports.churn_listing(customers, by), limits, by)
+    lines = _labelled(lines.orderBy(*by, "section", "position"), analytics, F.col("limits"))
+    subtotals = _subtotals(customers, analytics, by)
+    with outputs.profile_reports.publishing() as version:
+        version.write_all(
+            {
+                LISTING: lines.drop("limits"),
+                SUBTOTALS: _in_one_file(subtotals, *by, "section", reports.status_order()),
+                **_matrix_tables(customers, analytics, by),
+                THRESHOLDS: profiles.withColumn("data_range", analytics.data_range()),
+            }
+        )
     return version
 
 
@@ -83,7 +98,7 @@ def publish_chart_data(
 ) -> Version:
     """Publish one table per chart: Pareto curve with its marks, concentration trend, heatmap."""
     customers = analytics.customers(thresholds)
-    trend = concentration_trend(analytics.version.read(CONCENTRATION))
+    trend = concentration_trend(analytics.read(CONCENTRATION))
 
     def write_pareto() -> None:
         version.write("pareto_curve", pareto_curve(customers))
@@ -99,6 +114,47 @@ def publish_chart_data(
     return version
 
 
+def _limits(thresholds: Thresholds) -> dict[str, float]:
+    """The four thresholds on which the reports depend."""
+    return {name: getattr(thresholds, name) for name in THRESHOLD_PROFILES.names[1:]}
+
+
+def _stated(spark: SparkSession, analytics: Analytics, thresholds: Thresholds) -> DataFrame:
+    limits = [F.lit(value).alias(name) for name, value in _limits(thresholds).items()]
+    return spark.range(1, numPartitions=1).select(*limits, analytics.data_range().alias("data_range"))
+
+
+def _labelled(lines: DataFrame, analytics: Analytics, limits: Thresholds | Column) -> DataFrame:
+    labels = [*reports.line_labels(F.col("peak_share_pct")), *reports.rule_labels(limits)]
+    return lines.select("*", *labels, analytics.data_range().alias("data_range"))
+
+
+def _subtotals(customers: DataFrame, analytics: Analytics, by: Sequence[str] = ()) -> DataFrame:
+    return reports.churn_subtotals(customers, by).select(
+        "*",
+        money_label(F.col("total_revenue")).alias("total_label"),
+        money_label(F.col("avg_revenue")).alias("avg_label"),
+        analytics.data_range().alias("data_range"),
+    )
+
+
+def _matrix_tables(
+    customers: DataFrame, analytics: Analytics, by: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    cells = materialize(reports.segment_matrix(customers, by))
+    measures = {
+        CUSTOMER_COUNTS: F.col("customers"),
+        REVENUE_SUMS: F.col("lifetime_revenue"),
+        REVENUE_LABELS: millions_label(F.col("lifetime_revenue")),
+    }
+    cross_tables = {
+        name: _in_one_file(reports.statuses_as_columns(cells, measure, by), *by, reports.tier_order())
+        for name, measure in measures.items()
+    }
+    insights = reports.segment_insights(customers, by)
+    return {CELLS: cells, **cross_tables, INSIGHTS: insights.withColumn("data_range", analytics.data_range())}
+
+
 def _in_one_file(few_rows: DataFrame, *order: Column | str) -> DataFrame:
     """For tables with a row per tier or status."""
     return few_rows.repartition(1).sortWithinPartitions(*order)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ebbline.operators.mapping import apply_mapping, mapping_effect
 from ebbline.operators.spellings import customer_names
 from ebbline.operators.transactions import detail_from_postings, invalid_postings
+from ebbline.plans.checks import REPEATED_UPLOADS
 from ebbline.plans.loading import QUARANTINE, REJECTED, Loaded
 from ebbline.plans.outputs import Outputs
 from ebbline.session import concurrently
@@ -14,17 +16,26 @@ from ebbline.sources.details import write_detail
 from ebbline.sources.versions import Version
 
 
-def publish_detail(loaded: Loaded, outputs: Outputs, mapping: DataFrame | None = None) -> Version:
+def publish_detail(
+    loaded: Loaded,
+    outputs: Outputs,
+    mapping: DataFrame | None = None,
+    copies: DataFrame | None = None,
+) -> Version:
     """Publish the loaded lines under their reporting names; nothing is summed.
 
-    The version also lists the rejected workbooks, and notes the number of records and of
-    customers before and after mapping.
+    The version also lists the rejected workbooks and any ``copies`` among the uploads, and notes
+    the number of those, of records, and of customers before and after mapping.
     """
     effect = mapping_effect(customer_names(loaded.revenue), mapping)
+    findings = {REJECTED: loaded.faults}
+    if copies is not None:
+        findings[REPEATED_UPLOADS] = copies
+        effect = effect.withColumn(REPEATED_UPLOADS, copies.select(F.count("*")).scalar())
     with outputs.revenue.publishing() as version:
         steps = [
             lambda: write_detail(version, apply_mapping(loaded.revenue, mapping)),
-            lambda: version.write(REJECTED, loaded.faults),
+            lambda: version.write_all(findings),
             lambda: version.notes.update(effect.first().asDict()),
         ]
         concurrently(outputs.spark, steps)

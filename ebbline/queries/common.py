@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ebbline.operators.book import Book
+from ebbline.operators.joins import lookup
+from ebbline.operators.mapping import NAME, TARGET
+from ebbline.plans.analytics import SUMMARY
 from ebbline.plans.outputs import Outputs
 from ebbline.session import scratch_folder
+from ebbline.sources.masters import MASTER_TABLE
 from ebbline.sources.tables import read_table
 from ebbline.sources.workbooks import unpack_uploads
 
@@ -34,3 +38,12 @@ def uploads_folder(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "uploads")
     unpack_uploads(read_table(spark, data_dir, "workbook_files"), folder)
     return folder
+
+
+def reporting_names(outputs: Outputs) -> DataFrame:
+    """Each name of the latest run with its reporting name, and the revenue gathered under that."""
+    names = outputs.master.current().read(MASTER_TABLE).select(NAME, TARGET, "is_new").distinct()
+    revenue = with_doubles(outputs.analytics.current().read(SUMMARY)).select(
+        F.col("customer").alias(TARGET), F.col("lifetime_revenue").alias("master_lifetime_revenue")
+    )
+    return lookup(names, revenue, [TARGET]).select(*names.columns, "master_lifetime_revenue")

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from ebbline.operators import sheet_checks, sheets
 from ebbline.operators.mapping import effective_mapping
+from ebbline.plans.checks import UPLOADS, publish_checks
 from ebbline.plans.loading import REJECTED, load_sheets, validate_sheets
 from ebbline.plans.revenue import publish_postings_detail
 from ebbline.queries.common import new_outputs, uploads_folder, with_doubles
 from ebbline.session import across_cores
 from ebbline.sources.details import read_detail
+from ebbline.sources.listings import Listing
 from ebbline.sources.tables import read_table
-from ebbline.sources.workbooks import decode_files, read_files
+from ebbline.sources.workbooks import decode_files, read_sheet_rows
 
 
 def _classified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +25,7 @@ def _classified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of every sheet in a folder of workbooks; a broken file gives only its name."""
-    return decode_files(read_files(spark, uploads_folder(spark, data_dir)))
+    return decode_files(Listing.of(spark, uploads_folder(spark, data_dir)).read())
 
 
 def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +33,13 @@ def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_checks.repeated_uploads(read_table(spark, data_dir, "workbook_files"))
 
 
+def upload_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every upload, whether a run would accept it and how often it would lose or double revenue."""
+    rows = read_sheet_rows(spark, uploads_folder(spark, data_dir))
+    copies = repeated_uploads(spark, data_dir)
+    return publish_checks(rows, new_outputs(spark), copies=copies).read(UPLOADS)
+
+
 def ingest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why workbooks cannot be loaded. Their rows are put in quarantine."""
     rows = read_table(spark, data_dir, "sheet_rows")

@@ -3,8 +3,9 @@
 from ebbline.queries.common_sql import MAPPING, POSTINGS, SHEETS
 
 REPEATED_UPLOADS = """
-SELECT source, first(source) OVER (PARTITION BY content ORDER BY modified_at, source) AS original
-FROM workbook_files WHERE octet_length(content) > 0 QUALIFY source <> original
+SELECT source,
+       first(source) OVER (PARTITION BY content ORDER BY modified_at, source) AS original_source
+FROM workbook_files WHERE octet_length(content) > 0 QUALIFY source <> original_source
 """
 
 INGEST_VALIDATION = f"WITH {SHEETS} FROM faults"
@@ -43,6 +44,32 @@ SELECT source, sheet, month_column, date, stated::DOUBLE AS stated_total,
 FROM sums WHERE stated IS NOT NULL
 """
 
+# What `upload_check` returns, once the files are decoded into ``sheet_rows``.
+UPLOAD_VERDICTS = f"""
+WITH {SHEETS},
+coverage AS (
+    SELECT source, date, count(month_column) AS columns
+    FROM (SELECT source, unnest(generate_series(min(date), max(date), INTERVAL 1 MONTH)) AS date
+          FROM bindings GROUP BY source)
+    LEFT JOIN bindings USING (source, date) GROUP BY ALL
+),
+counts AS (
+    SELECT source,
+        (SELECT count(*) FROM faults WHERE source = u.source) AS faults,
+        (SELECT count(*) FROM ({UNPARSED_AMOUNTS}) WHERE source = u.source) AS unparsed_cells,
+        (SELECT count(*) FROM ({SHEET_TOTAL_RECONCILIATION})
+         WHERE source = u.source AND NOT reconciles) AS unreconciled_totals,
+        (SELECT count(*) FROM coverage WHERE source = u.source AND columns = 0) AS missing_months,
+        (SELECT count(*) FROM coverage WHERE source = u.source AND columns > 1) AS doubled_months
+    FROM (SELECT DISTINCT source FROM sheet_rows WHERE sheet IS NOT NULL) u
+)
+SELECT source,
+       CASE WHEN faults > 0 THEN 'faulty' WHEN faults = 0 THEN 'accepted' ELSE 'unreadable' END
+           AS verdict,
+       original_source AS copy_of, counts.* EXCLUDE (source)
+FROM workbook_files LEFT JOIN counts USING (source) LEFT JOIN ({REPEATED_UPLOADS}) USING (source)
+"""
+
 MONTHLY_TOTALS = """
 SELECT date, count(*) AS records, sum(revenue)::DOUBLE AS total_monthly_revenue,
        coalesce(date > max(CASE WHEN sum(revenue) <> 0 THEN date END) OVER (), false) AS is_trimmed

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.labels import range_label
 from ebbline.operators import reports
 from ebbline.operators.summary import classify, customer_standing
+from ebbline.plans import deliverables
 from ebbline.plans import reports as report_jobs
 from ebbline.plans.analytics import Analytics, publish_analytics
 from ebbline.plans.outputs import Outputs
@@ -32,7 +33,7 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
 def _published(spark: SparkSession, data_dir: str) -> tuple[Analytics, Outputs]:
     outputs = new_outputs(spark)
     version = publish_analytics(read_table(spark, data_dir, "revenue_detail"), outputs)
-    return Analytics(version), outputs
+    return Analytics(version.read), outputs
 
 
 def churn_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,26 @@ def chart_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, values)
 
 
+def analytics_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the analytics workbook as read back; persistence counts warm-up months."""
+    outputs = new_outputs(spark)
+    detail = read_table(spark, data_dir, "revenue_detail")
+    analytics = publish_analytics(detail, outputs, count_warmup=True)
+    path = deliverables.exported_analytics(deliverables.publish_analytics_workbook(analytics, outputs))
+    return deliverables.values_in_workbook(spark, path, deliverables.analytics_sheets(analytics))
+
+
+def reports_from_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn listing and its rules under each threshold profile, from the workbook alone."""
+    _, outputs = _published(spark, data_dir)
+    export = deliverables.publish_analytics_workbook(outputs.analytics.current(), outputs)
+    analytics = deliverables.analytics_in_workbook(spark, deliverables.exported_analytics(export))
+    profiles = read_table(spark, data_dir, "threshold_profiles")
+    lines = report_jobs.publish_profile_reports(analytics, profiles, outputs).read(report_jobs.LISTING)
+    figures = ["profile", "customer", "section", "status", "position", "lifetime_revenue"]
+    return with_doubles(lines.select(*figures, "section_rule", "status_rule", "data_range"))
+
+
 def value_tier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn listing of the high-value customers alone, straight from the revenue detail."""
     customers = reports.of_tier(_classified(spark, data_dir), reports.Tier.HIGH_VALUE)

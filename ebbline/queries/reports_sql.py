@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of `ebbline.queries.reports`."""
 
+from ebbline.queries import concentration_sql, customers_sql
 from ebbline.queries.common_sql import STORED_ANALYTICS, status
 from ebbline.queries.concentration_sql import CONCENTRATION_TREND, PARETO_CURVE, PARETO_THRESHOLDS
 
@@ -134,3 +135,75 @@ SELECT profile, high AS is_high_value, new_status AS status, count(*) AS custome
        count(*) FILTER (high <> usually_high OR new_status <> usual_status) AS reclassified
 FROM tried GROUP BY ALL
 """
+
+REPORTS_FROM_WORKBOOK = f"""
+WITH {_CLASSIFIED},
+limits AS (
+    SELECT profile, coalesce(lifetime_revenue_min, 1000000) AS least_money,
+           coalesce(peak_ttm_share_min, 0.02) AS least_share,
+           coalesce(active_max, 6) AS active, coalesce(inactive_max, 18) AS inactive
+    FROM threshold_profiles
+),
+tried AS (
+    SELECT limits.*, customer, lifetime,
+           lifetime >= least_money OR coalesce(peak_ttm_share >= least_share, false) AS is_high_value,
+           {status("months_since_last_purchase", "active", "inactive")} AS status
+    FROM classified, limits
+)
+SELECT profile, customer, {_SECTION} AS section, status,
+       row_number() OVER (PARTITION BY profile, is_high_value
+           ORDER BY list_position({_STATUSES}, status), lifetime DESC, customer) AS position,
+       lifetime::DOUBLE AS lifetime_revenue,
+       printf(if(is_high_value, 'Lifetime >= %s OR Peak TTM Share >= %.0f%%',
+                 'Lifetime < %s AND Peak TTM Share < %.0f%%'),
+              if(least_money >= 1000000, printf('$%.0fM', least_money::DOUBLE / 1e6),
+                 printf('$%.0fK', least_money::DOUBLE / 1e3)), least_share * 100) AS section_rule,
+       CASE status WHEN 'Active' THEN printf('Last purchase within %d months', active)
+            WHEN 'Inactive' THEN printf('Last purchase %d-%d months ago', active + 1, inactive)
+            ELSE printf('Last purchase over %d months ago', inactive) END AS status_rule,
+       strftime(data_start, '%b %Y') || ' - ' || strftime(data_end, '%b %Y') AS data_range
+FROM tried, span
+"""
+
+
+def _sheet_values(sheet: str, table: str, key: str) -> str:
+    texts = "customer|.*_purchase_month|status|segment|value|top1_customer.*"
+    return f"""
+SELECT '{sheet}' AS sheet, row_key, field,
+       if(text_value IS NULL, try_cast(cell AS DOUBLE), NULL) AS number_value, text_value
+FROM (
+    SELECT *, CASE WHEN starts_with(field, 'is_') THEN upper(cell)
+                   WHEN regexp_full_match(field, '{texts}') THEN cell END AS text_value
+    FROM (UNPIVOT (SELECT {key}::VARCHAR AS row_key, COLUMNS(* EXCLUDE ({key}))::VARCHAR FROM {table})
+          ON COLUMNS(* EXCLUDE (row_key)) INTO NAME field VALUE cell)
+    WHERE cell <> '')"""
+
+
+def _top_list_values(sheet: str, measure: str) -> str:
+    ranked = f"""(
+        SELECT * EXCLUDE (months_since_last_purchase, status, is_high_value, segment),
+               row_number() OVER (ORDER BY {measure} DESC NULLS LAST, customer) AS place
+        FROM with_warmup QUALIFY place <= 25)"""
+    return _sheet_values(sheet, ranked, "place")
+
+
+ANALYTICS_WORKBOOK_EXPORT = f"""
+WITH {STORED_ANALYTICS},
+with_warmup AS (
+    SELECT summary.* REPLACE (persistence_with_warmup AS top10_ttm_persistence)
+    FROM summary JOIN ({customers_sql.TOP_TEN_PERSISTENCE}) USING (customer)
+),
+concentration AS ({concentration_sql.ROLLING_CONCENTRATION}),
+properties AS (
+    SELECT unnest(['data_start_date', 'data_end_date']) AS property,
+           unnest([data_start, data_end]) AS value
+    FROM span
+)
+{_sheet_values("Metadata", "properties", "property")}
+UNION ALL {_sheet_values("Customer_Summary", "with_warmup", "customer")}
+UNION ALL {_sheet_values("Rolling_Concentration", "concentration", "date")}
+UNION ALL {_top_list_values("Top25_Lifetime", "lifetime_revenue")}
+UNION ALL {_top_list_values("Top25_TTM", "ttm_revenue_last")}
+UNION ALL {_top_list_values("Top25_PeakTTMShare", "peak_ttm_share")}
+UNION ALL SELECT 'Monthly_Matrix', date::VARCHAR, customer, revenue::DOUBLE, NULL FROM grid
+"""

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.operators.joins import lookup
-from ebbline.operators.mapping import NAME, TARGET
+from ebbline.functions.names import normalized_name
+from ebbline.operators.mapping import apply_mapping, effective_mapping, merge_edits
 from ebbline.operators.master import Merge
 from ebbline.operators.reports import LISTING_COLUMNS
 from ebbline.operators.restatements import standing
+from ebbline.operators.sheets import trim_empty_final_months
 from ebbline.operators.summary import TOP_LISTS
 from ebbline.plans import analytics, corrections
 from ebbline.plans.customers import accept_review, mapping_in_force
@@ -22,9 +23,9 @@ from ebbline.plans.outputs import Outputs
 from ebbline.plans.per_workbook import delivery_overview, publish_per_workbook
 from ebbline.plans.reports import LISTING
 from ebbline.plans.revenue import publish_detail
-from ebbline.queries.common import new_outputs, uploads_folder, with_doubles
+from ebbline.queries.common import new_outputs, reporting_names, uploads_folder, with_doubles
+from ebbline.session import concurrently
 from ebbline.sources.details import read_detail
-from ebbline.sources.masters import MASTER_TABLE
 from ebbline.sources.tables import read_table, table_path
 from ebbline.sources.workbooks import read_sheet_rows
 
@@ -90,12 +91,7 @@ def rerun_after_review(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = RunSettings(table_path(data_dir, "sheet_rows"), new_outputs(spark).folder)
     outputs = run_all(spark, settings)
     accept_review(outputs, read_table(spark, data_dir, "master_edits"))
-    run_all(spark, settings)
-    names = outputs.master.current().read(MASTER_TABLE).select(NAME, TARGET, "is_new").distinct()
-    revenue = _summary(outputs).select(
-        F.col("customer").alias(TARGET), F.col("lifetime_revenue").alias("master_lifetime_revenue")
-    )
-    return lookup(names, revenue, [TARGET]).select(*names.columns, "master_lifetime_revenue")
+    return reporting_names(run_all(spark, settings))
 
 
 def prepare_revenue_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +117,23 @@ def run_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, totals)
 
 
+def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose figures or classes differ once the logged master edits are applied."""
+    lines = trim_empty_final_months(read_table(spark, data_dir, "revenue_long"))
+    revenue = lines.withColumn("customer", normalized_name("customer_raw"))
+    before = effective_mapping(read_table(spark, data_dir, "prior_master"))
+    after = merge_edits(before, read_table(spark, data_dir, "master_edits"))
+
+    def run_under(mapping: DataFrame) -> Outputs:
+        outputs = new_outputs(spark)
+        analytics.publish_analytics(apply_mapping(revenue, mapping), outputs)
+        return outputs
+
+    runs = concurrently(spark, [partial(run_under, mapping) for mapping in (before, after)])
+    comparison = analytics.publish_comparison(*runs, new_outputs(spark))
+    return with_doubles(comparison.read(analytics.DIFFERENCES))
+
+
 def per_workbook_deliverables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each workbook's owner their own master, analytics and reports; one row per owner."""
     rows = read_sheet_rows(spark, uploads_folder(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of `ebbline.queries.runs`."""
 
-from ebbline.queries import concentration_sql, customers_sql, masters_sql, reports_sql
+from ebbline.queries import concentration_sql, customers_sql, ingest_sql, masters_sql, reports_sql
 from ebbline.queries.common_sql import (
     ANALYTICS,
     LAST_EDITS,
@@ -9,6 +9,7 @@ from ebbline.queries.common_sql import (
     MAPPING,
     NAMES,
     SHEETS,
+    normalized,
 )
 
 FULL_RUN_RESUME = f"WITH {SHEETS}, {MAPPING}, {MAPPED}, {ANALYTICS} FROM summary"
@@ -56,6 +57,25 @@ RUN_ANALYTICS = " UNION ALL ".join(
     ]
 )
 
+
+def _summary_under(mapping: str) -> str:
+    return f"""(
+WITH loaded AS (
+    SELECT *, {normalized("customer_raw")} AS customer FROM revenue_long
+    WHERE date IN (SELECT date FROM ({ingest_sql.MONTHLY_TOTALS}) WHERE NOT is_trimmed)
+), mapping AS ({mapping}), {MAPPED}, {ANALYTICS} FROM summary)"""
+
+
+_COMPARED = ["lifetime_revenue", "ttm_revenue_last", "status", "is_high_value", "segment"]
+RUN_COMPARISON = f"""
+SELECT customer, CASE WHEN b.status IS NULL THEN 'added' WHEN a.status IS NULL THEN 'removed'
+                      ELSE 'changed' END AS change,
+       {", ".join(f"b.{name} AS {name}_before, a.{name} AS {name}_after" for name in _COMPARED)}
+FROM {_summary_under(masters_sql.MASTER_MAPPING)} b
+FULL JOIN {_summary_under(masters_sql.MASTER_EDITS_UPSERT)} a USING (customer)
+WHERE {" OR ".join(f"b.{name} IS DISTINCT FROM a.{name}" for name in _COMPARED)}
+"""
+
 RESTATEMENT_MERGE = f"""
 WITH {LAST_RESTATEMENTS}
 SELECT customer, date, sum(revenue)::DOUBLE AS revenue, NULL::BIGINT AS restatement_id

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
 from ebbline.functions.money import amount
-from ebbline.schemas import REVENUE_DETAIL
+from ebbline.schemas import DATE, REVENUE_DETAIL, TEXT, table
 from ebbline.session import spool
 from ebbline.sources.files import Location
 from ebbline.sources.tables import is_parquet, read_parquet
 from ebbline.sources.versions import Version, Versions
-from ebbline.sources.workbooks import columns_by_heading, is_workbook, read_sheet_rows
-from ebbline.sources.xlsx_reader import DAY_ZERO
+from ebbline.sources.workbooks import is_workbook, read_volumes, typed_columns
 
 DETAIL_TABLE = "detail"
 
@@ -35,10 +34,9 @@ def read_detail(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _detail_in_workbook(spark: SparkSession, path: str) -> DataFrame:
-    cells = columns_by_heading(read_sheet_rows(spark, path), ["date", "customer", "revenue"])
-    day_count = F.col("date").try_cast("double").try_cast("int")
-    day = F.coalesce(F.date_add(F.lit(DAY_ZERO), day_count), F.col("date").cast("date"))
-    month = F.trunc(day, "month")
+    rows = read_volumes(spark, path, "Revenue detail")
+    cells = typed_columns(rows, table(date=DATE, customer=TEXT, revenue=TEXT))
+    month = F.trunc("date", "month")
     detail = spool(
         cells.dropna(subset=["date", "customer"]).select(
             month.alias("date"),

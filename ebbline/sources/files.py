@@ -41,12 +41,6 @@ class Location:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
-    def stamp(self) -> list[int]:
-        """Size, file count and modification time: enough to notice that an input has changed."""
-        content = self._files.getContentSummary(self._path)
-        modified = self._files.getFileStatus(self._path).getModificationTime()
-        return [content.getLength(), content.getFileCount(), modified]
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -13,13 +13,16 @@ from ebbline.operators.mapping import NAME, TARGET
 from ebbline.session import concurrently
 from ebbline.sources.csv_files import read_csv, write_csv
 from ebbline.sources.files import Location
+from ebbline.sources.listings import Listing
 from ebbline.sources.tables import is_parquet, read_parquet
 from ebbline.sources.versions import Version, Versions
-from ebbline.sources.workbooks import columns_by_heading, is_workbook, read_sheet_rows
+from ebbline.sources.workbooks import columns_by_heading, is_workbook, list_volumes, read_volumes
+from ebbline.sources.xlsx_reader import MAX_ROWS
 
 MASTER_TABLE = "customers"
 EDITABLE_COPY = "review"
 MAPPING_TABLE = "entries.parquet"
+ABSENT_NAMES = "absent_names"
 
 _ENTRIES = schemas.table(
     customer_normalized=schemas.TEXT,
@@ -51,6 +54,12 @@ def locate_master(spark: SparkSession, path: str) -> str:
     return published.path_of(MAPPING_TABLE if MAPPING_TABLE in published.tables else EDITABLE_COPY)
 
 
+def stamp_master(spark: SparkSession, path: str) -> list:
+    """Changes whenever the master at ``path`` does."""
+    path = locate_master(spark, path)
+    return [path, *(list_volumes if is_workbook(path) else Listing.of)(spark, path, "Master").stamp()]
+
+
 def read_master(spark: SparkSession, path: str) -> DataFrame:
     """The entries (customer_normalized, customer_master, row_order) of a master.
 
@@ -85,7 +94,9 @@ def _position(*stated: str) -> Column:
 
 def _entries_in_workbook(spark: SparkSession, path: str) -> DataFrame:
     """A file without entries is an error: going on would silently undo people's decisions."""
-    entries = columns_by_heading(read_sheet_rows(spark, path), [NAME, TARGET])
+    rows = read_volumes(spark, path, f"The workbook of {NAME} and {TARGET}")
+    entries = columns_by_heading(rows, [NAME, TARGET])
     if entries.isEmpty():
         raise InvalidInputError(f"{path} has no rows under the headings {NAME} and {TARGET}")
-    return entries.select(NAME, TARGET, F.col("row_idx").cast("long").alias("row_order"))
+    row_order = F.col("source").cast("long") * MAX_ROWS + F.col("row_idx")
+    return entries.select(NAME, TARGET, row_order.alias("row_order"))

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import suppress
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ebbline.errors import InvalidInputError, MissingInputError
 from ebbline.operators.joins import lookup
 from ebbline.schemas import SHEET_ROWS
-from ebbline.session import across_cores, spool
+from ebbline.session import Spool, spool
 from ebbline.sources import xlsx_reader
 from ebbline.sources.files import Location, creating_in_task, open_in_task
+from ebbline.sources.listings import Listing
 from ebbline.sources.tables import is_parquet, read_parquet
 
 WORKBOOK_ENDING = ".xlsx"
+_ROWS_PER_BATCH = 4096
 
 
 def is_workbook(path: str) -> bool:
@@ -26,48 +29,10 @@ def is_workbook(path: str) -> bool:
     return path.lower().endswith(WORKBOOK_ENDING)
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """(source, content) of one file, or of every file in a folder; ``source`` is its name."""
-    location = Location(spark, path).require("Input")
-    folder, _, name = str(location).rpartition("/")
-    if location.is_file():
-        return read_listed_files(spark.range(1).select(F.lit(name).alias("path")), folder)
-    files = spark.read.format("binaryFile").load(path)
-    named = files.select(F.substring_index("path", "/", -1).alias("source"), "content")
-    return named.union(read_listed_files(_passed_over(spark, str(location)), path))
-
-
-def _passed_over(spark: SparkSession, folder: str) -> DataFrame:
-    """The names that Spark's file source skips: empty files, and those that look hidden."""
-
-    def list_names(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = open_in_task(folder)
-        for entry in storage.get_file_info(arrow_fs.FileSelector(root)):
-            hidden = entry.base_name.startswith((".", "_"))
-            if entry.is_file and (is_workbook(entry.base_name) if hidden else entry.size == 0):
-                yield pa.record_batch({"path": [entry.base_name]})
-
-    return spark.range(1, numPartitions=1).mapInArrow(list_names, "path string")
-
-
-def read_listed_files(listed: DataFrame, folder: str) -> DataFrame:
-    """Each ``path`` below ``folder`` as (source, content). A missing file has no content."""
-    location = str(Location(listed.sparkSession, folder))
-
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = open_in_task(location)
-        for batch in batches:
-            for path in batch["path"].to_pylist():
-                yield _file_row(storage, f"{root}/{path}", path)
-
-    return across_cores(listed.select("path")).mapInArrow(read, "source string, content binary")
-
-
-def _file_row(storage: arrow_fs.FileSystem, path: str, source: str) -> pa.RecordBatch:
-    content = b""
-    with suppress(FileNotFoundError), storage.open_input_file(path) as file:
-        content = file.read()
-    return pa.record_batch({"source": [source], "content": [content]})
+def volume_name(first: str, volume: int) -> str:
+    """What ``NAME.xlsx`` is called in a ``volume``: after the first, ``NAME-2.xlsx`` and so on."""
+    stem, dot, ending = first.rpartition(".")
+    return first if volume == 1 else f"{stem}-{volume}{dot}{ending}"
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -80,21 +45,25 @@ def decode_files(files: DataFrame) -> DataFrame:
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for source, content in zip(batch["source"], batch["content"], strict=True):
-                rows = _rows_if_readable(content.as_py()) or [(None, None, None)]
-                columns = [[source.as_py()] * len(rows), *zip(*rows, strict=True)]
-                yield pa.record_batch(columns, schema=schema)
+                yield from _decoded(source.as_py(), content.as_py(), schema)
 
     return files.select("source", "content").mapInArrow(decode, SHEET_ROWS)
 
 
-def _rows_if_readable(content: bytes) -> list[xlsx_reader.SheetRow]:
+def _decoded(source: str, content: bytes, schema: pa.Schema) -> list[pa.RecordBatch]:
+    """The rows are held back, in compact batches, until the whole file has proved sound."""
+    batches = []
     try:
-        return xlsx_reader.read_rows(content)
+        rows = xlsx_reader.iterate_rows(content)
+        while part := list(islice(rows, _ROWS_PER_BATCH)):
+            columns = [[source] * len(part), *zip(*part, strict=True)]
+            batches.append(pa.record_batch(columns, schema=schema))
     except MemoryError:
         raise
     except Exception:
         # Damage shows up as almost any error of the zip, deflate or XML layer.
-        return []
+        batches = []
+    return batches or [pa.RecordBatch.from_pylist([{"source": source}], schema)]
 
 
 def spread(uploads: DataFrame) -> DataFrame:
@@ -103,11 +72,44 @@ def spread(uploads: DataFrame) -> DataFrame:
     return uploads.select("source", "content").repartition(cores, "source")
 
 
-def read_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Sheet rows from a workbook, a folder of workbooks, or a ``.parquet`` table of such rows."""
+def read_sheet_rows(
+    spark: SparkSession, path: str, listing: Listing | None = None, store: Spool = spool
+) -> DataFrame:
+    """Sheet rows from a workbook, a folder of workbooks, or a ``.parquet`` table of such rows.
+
+    Pass the ``listing`` of ``path`` if it has been made already. ``store`` keeps decoded rows.
+    """
     if is_parquet(path):
         return read_parquet(spark, path, SHEET_ROWS, "Input")
-    return spool(decode_files(read_files(spark, path)))
+    return store(decode_files((listing or Listing.of(spark, path)).read()))
+
+
+def list_volumes(spark: SparkSession, path: str, what: str) -> Listing:
+    """The workbook at ``path`` and the files in which it continues, each with its ``volume``."""
+    folder, _, first = str(Location(spark, path).require(what)).rpartition("/")
+
+    def exists(volume: int) -> bool:
+        return Location(spark, f"{folder}/{volume_name(first, volume)}").exists()
+
+    names = [first]
+    while exists(len(names) + 1):
+        names.append(volume_name(first, len(names) + 1))
+    if exists(len(names) + 2):
+        raise MissingInputError(f"{what} lacks {folder}/{volume_name(first, len(names) + 1)}")
+    files = Listing.of_names(spark, folder, names).files
+    return Listing(folder, files.withColumn("volume", F.array_position(F.lit(names), files.path)))
+
+
+def read_volumes(spark: SparkSession, path: str, what: str) -> DataFrame:
+    """The sheet rows of all volumes of a workbook; ``source`` is the volume's number, as text.
+
+    A damaged volume is an error, in which the workbook is called ``what``.
+    """
+    files = list_volumes(spark, path, what).read()
+    rows = spool(decode_files(files.withColumn("source", F.col("volume").cast("string"))))
+    if damaged := rows.where(F.isnull("sheet")).first():
+        raise InvalidInputError(f"{what} cannot be read: {volume_name(path, int(damaged.source))}")
+    return rows
 
 
 def unpack_uploads(uploads: DataFrame, folder: str) -> None:
@@ -143,3 +145,17 @@ def columns_by_heading(rows: DataFrame, headings: Sequence[str]) -> DataFrame:
         for index, heading in enumerate(headings)
     ]
     return body.select("source", "row_idx", *cells)
+
+
+def typed_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The tables in sheet rows that have all headings of ``schema``, with its types."""
+
+    def typed(field: T.StructField) -> Column:
+        cell = F.col(field.name)
+        if not isinstance(field.dataType, T.DateType):
+            return cell.cast(field.dataType)
+        day_count = cell.try_cast("double").try_cast("int")
+        return F.coalesce(F.date_add(F.lit(xlsx_reader.DAY_ZERO), day_count), cell.cast("date"))
+
+    cells = columns_by_heading(rows, schema.names)
+    return cells.select(*[typed(field).alias(field.name) for field in schema])

@@ -8,6 +8,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import chain
 from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -23,6 +24,11 @@ _ESCAPED_CHARACTER = re.compile(r"_x(?!D[89A-F])([0-9A-F]{4})_")
 
 
 def read_rows(content: bytes) -> list[SheetRow]:
+    """All of `iterate_rows` at once."""
+    return list(iterate_rows(content))
+
+
+def iterate_rows(content: bytes) -> Iterator[SheetRow]:
     """(sheet, row_idx, cells) for every row with a value. An empty sheet gives one empty row."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         (workbook,) = _related(archive, "", "officeDocument").values()
@@ -32,12 +38,11 @@ def read_rows(content: bytes) -> list[SheetRow]:
             for item in _elements(archive.open(part), "si")
         ]
         parts = _related(archive, workbook)
-        rows = []
         for tab in ElementTree.fromstring(archive.read(workbook)).iterfind("{*}sheets/{*}sheet"):
             (link,) = [value for key, value in tab.attrib.items() if key.endswith("}id")]
-            filled = list(_filled_rows(archive.open(parts[link]), shared)) or [(0, [])]
-            rows += [(tab.attrib["name"], *row) for row in filled]
-    return rows
+            filled = _filled_rows(archive.open(parts[link]), shared)
+            for row in chain([next(filled, (0, []))], filled):
+                yield tab.attrib["name"], *row
 
 
 def _related(archive: zipfile.ZipFile, part: str, kind: str = "") -> dict[str, str]:

@@ -31,7 +31,7 @@ def write_archive(
                 part.write(_sheet_start(names).encode())
                 for _, xml in rows:
                     part.write(xml.encode())
-                    count += 1
+                    count += xml != ""
                 part.write(b"</sheetData></worksheet>")
         for name, xml in _index_parts(titles).items():
             with archive.open(name, "w") as part:

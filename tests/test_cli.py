@@ -1,20 +1,26 @@
 """The command line and the configuration file."""
 
+import os
 from pathlib import Path
 
 import pytest
 
 from ebbline.cli import main
 from ebbline.errors import InvalidInputError
-from ebbline.plans.analytics import SUMMARY
-from ebbline.plans.deliverables import FILES
+from ebbline.models.match_review import SCORED_LINKS
+from ebbline.models.styles import MEMBERS
+from ebbline.plans.analytics import DIFFERENCES, SUMMARY
+from ebbline.plans.checks import UPLOADS
+from ebbline.plans.corrections import read_figures
+from ebbline.plans.deliverables import FILES, exported_analytics
 from ebbline.plans.outputs import Outputs
-from ebbline.plans.reports import LISTING
-from ebbline.queries import ingest_sql, runs_sql
+from ebbline.plans.reports import LISTING, THRESHOLDS
+from ebbline.queries import ingest_sql, masters_sql, predictions_sql, reports_sql, runs_sql
 from ebbline.queries.common import with_doubles
 from ebbline.sources.tables import read_table, table_path
 from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
-from tests.support import assert_same_table, rows_of, sql_result
+from tests.support import assert_same_table, detail_row, rows_of, sql_result, write_tables
+from tests.workbook_files import revenue_workbook
 
 
 def ebbline(outputs: Outputs, *arguments) -> None:
@@ -69,23 +75,105 @@ def test_exported_workbooks_serve_as_input_again(awkward, published, outputs):
     assert_same_table(outputs.analytics.current().read(SUMMARY), expected)
 
 
+def test_both_reports_state_their_thresholds(published, tmp_path, capsys):
+    config = tmp_path / "limits.yaml"
+    config.write_text("high_value: {lifetime_revenue_min: 2500000, peak_ttm_share_min: 0.125}\n")
+    for command in ("churn-report", "segment-matrix"):
+        ebbline(published, command, "--config", config)
+        assert "peak ttm share min: 0.125" in capsys.readouterr().out
+        stated = published.of(command.replace("-", "_")).current().read(THRESHOLDS)
+        assert rows_of(stated) == [(2_500_000, 0.125, 6, 18, "Jan 2020 - Jan 2023")]
+    lines = published.churn_report.current().read(LISTING)
+    assert {line.section_rule for line in lines.collect()} == {"Lifetime >= $2M OR Peak TTM Share >= 12%"}
+
+
+def test_analytics_reports_its_counts_and_can_count_warmup(outputs, tmp_path, capsys):
+    rows = [detail_row(name, offset, 1) for name in "AB" for offset in (0, 0, 2)]
+    detail = table_path(write_tables(tmp_path / "data", revenue_detail=rows), "revenue_detail")
+    for options, persistence in [([], 0), (["--count-warmup"], 1)]:
+        ebbline(outputs, "analytics", "--detail", detail, *options)
+        summary = outputs.analytics.current().read(SUMMARY)
+        assert rows_of(summary.select("top10_ttm_persistence")) == [(persistence,)] * 2
+    said = capsys.readouterr().out
+    for fact in ("start date: 2020-01-01", "end date: 2020-03-01", "records: 6", "customers: 2"):
+        assert fact in said
+
+
+def test_reports_start_from_an_exported_analytics_workbook(awkward, outputs, tmp_path, capsys):
+    ebbline(outputs, "analytics", "--detail", table_path(awkward, "revenue_detail"), "--workbooks")
+    workbook = exported_analytics(outputs.analytics_workbook.current())
+    profiles = table_path(awkward, "threshold_profiles")
+    ebbline(outputs, "profile-reports", "--analytics", workbook, "--profiles", profiles)
+    expected = sql_result(reports_sql.REPORTS_FROM_WORKBOOK, awkward)
+    lines = outputs.profile_reports.current().read(LISTING).select(*expected.column_names)
+    assert_same_table(with_doubles(lines), expected)
+
+    (tmp_path / "other.xlsx").write_bytes(revenue_workbook({"Acme": 1}))
+    for name, message in [("none.xlsx", "workbook not found"), ("other.xlsx", "lacks a sheet")]:
+        assert main(["charts", f"--analytics={tmp_path / name}", "--output", outputs.folder]) == 1
+        assert message in capsys.readouterr().err
+
+
+def test_compare_lists_the_differences_between_two_runs(spark, outputs, tmp_path):
+    folders = []
+    for name, amounts in [("before", {"A": 1, "B": 2, "C": 3}), ("after", {"B": 3, "C": 3})]:
+        rows = [detail_row(customer, 0, amount) for customer, amount in amounts.items()]
+        folders.append(write_tables(tmp_path / name, revenue_detail=rows))
+        detail = table_path(folders[-1], "revenue_detail")
+        ebbline(Outputs(spark, folders[-1]), "analytics", "--detail", detail)
+    ebbline(outputs, "compare", "--before", folders[0], "--after", folders[1])
+    differences = rows_of(outputs.comparison.current().read(DIFFERENCES))
+    assert [row[:4] for row in differences] == [("A", "removed", 1, None), ("B", "changed", 2, 3)]
+
+
+INPUTS = {
+    "--input": "sheet_rows",
+    "--master": "prior_master",
+    "--edits": "master_edits",
+    "--postings": "revenue_postings",
+    "--detail": "revenue_detail",
+    "--restatements": "restatements",
+    "--links": "name_links",
+}
+
+
 @pytest.mark.parametrize(
-    ("command", "tables", "output"),
+    ("command", "table", "sql"),
     [
-        ("validate", {"--input": "sheet_rows"}, "validation"),
-        ("update-mapping", {"--master": "prior_master", "--edits": "master_edits"}, "mapping"),
-        ("prepare-postings", {"--postings": "revenue_postings"}, "revenue"),
-        ("restate", {"--detail": "revenue_detail", "--restatements": "restatements"}, "figures"),
-        ("lapse-risk", {"--detail": "revenue_detail"}, "lapse_risk"),
-        ("revenue-forecast", {"--detail": "revenue_detail"}, "forecast"),
-        ("buying-styles", {"--detail": "revenue_detail"}, "buying_styles"),
-        ("match-model", {"--links": "name_links"}, "match_model"),
+        ("validate --input", "validation/rejected", ingest_sql.INGEST_VALIDATION),
+        ("update-mapping --master --edits", "mapping/entries.parquet", masters_sql.MASTER_EDITS_UPSERT),
+        ("prepare-postings --postings --master", "revenue/detail", ingest_sql.POSTINGS_TO_REVENUE_DETAIL),
+        ("lapse-risk --detail", "lapse_risk/held_out", predictions_sql.LAPSE_OUTCOMES),
+        ("revenue-forecast --detail", "forecast/held_out", predictions_sql.YEAR_ON_YEAR),
+        ("buying-styles --detail", f"buying_styles/{MEMBERS}", predictions_sql.STYLE_MEASURES),
+        ("match-model --links", f"match_model/{SCORED_LINKS}", predictions_sql.LINK_ROLES),
     ],
+    ids=lambda value: value.split()[0],
 )
-def test_commands_publish(awkward, outputs, command, tables, output):
-    options = [f"{flag}={table_path(awkward, name)}" for flag, name in tables.items()]
-    ebbline(outputs, command, *options)
-    assert getattr(outputs, output).current().tables
+def test_commands_publish_their_results(awkward, outputs, command, table, sql):
+    (name, *flags), (job, table) = command.split(), table.split("/")
+    ebbline(outputs, name, *[f"{flag}={table_path(awkward, INPUTS[flag])}" for flag in flags])
+    expected = sql_result(sql, awkward)
+    result = outputs.of(job).current().read(table).select(*expected.column_names)
+    assert_same_table(with_doubles(result), expected)
+
+
+def test_restate_refreshes_the_figures(awkward, outputs):
+    flags = ("--detail", "--restatements")
+    ebbline(outputs, "restate", *[f"{flag}={table_path(awkward, INPUTS[flag])}" for flag in flags])
+    figures = with_doubles(read_figures(outputs.figures.current()))
+    assert_same_table(figures, sql_result(runs_sql.SUMMARY_INCREMENTAL_REFRESH, awkward))
+
+
+def test_check_finds_repeated_uploads(outputs, tmp_path, capsys):
+    (tmp_path / "uploads").mkdir()
+    for saved_at, (name, amount) in enumerate([("b.xlsx", 1), ("a.xlsx", 1), ("c.xlsx", 2)]):
+        (tmp_path / "uploads" / name).write_bytes(revenue_workbook({"Acme": amount}))
+        os.utime(tmp_path / "uploads" / name, (saved_at, saved_at))
+    ebbline(outputs, "check", "--input", tmp_path / "uploads")
+    assert "repeated uploads: 1" in capsys.readouterr().out
+    uploads = rows_of(outputs.checks.current().read(UPLOADS).select("source", "copy_of"))
+    assert uploads == [("a.xlsx", "b.xlsx"), ("b.xlsx", None), ("c.xlsx", None)]
 
 
 def test_check_reports_each_kind_of_finding(awkward, published):

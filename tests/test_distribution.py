@@ -27,7 +27,8 @@ from ebbline.queries import (
     streams,
     streams_sql,
 )
-from ebbline.session import scratch_folder, shared_folder
+from ebbline.session import scratch_folder, shared_folder, temporary_spools
+from ebbline.sources.files import Location
 from tests.support import assert_same_table, frame, rows_of, sql_result
 
 
@@ -108,11 +109,18 @@ def test_a_table_is_broadcast_only_if_it_measures_small(spark, settings, monkeyp
         concentration.rolling_concentration,
         ingest.load_revenue,
         lifecycle.status_transitions,
+        masters.prepare_customers_update,
         names.duplicate_pairs,
+        reports.churn_report,
         reports.threshold_scenarios,
     ],
 )
-def test_plans_use_only_equi_joins_and_no_row_wise_python(spark, sample, query, capsys):
+def test_plans_use_only_equi_joins_and_no_row_wise_python(spark, sample, query, capsys, monkeypatch):
+    """Whatever is checkpointed or written on the way is explained too."""
+    kind = type(spark.range(0))
+    checkpoint, write = kind.checkpoint, kind.write.fget
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    monkeypatch.setattr(kind, "write", property(lambda rows: rows.explain() or write(rows)))
     plan = final_plan(query(spark, sample), capsys)
     assert "AdaptiveSparkPlan" in plan
     for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
@@ -136,6 +144,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "anything")
 
 
+def test_temporary_spools_leave_nothing_behind(spark):
+    with pytest.raises(InterruptedError), temporary_spools(spark) as spool:
+        files = spool(spark.range(3)).inputFiles()
+        assert all(Location(spark, file).exists() for file in files)
+        raise InterruptedError
+    assert files and not any(Location(spark, file).exists() for file in files)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SetupError, match="spark.checkpoint.dir"):

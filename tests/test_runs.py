@@ -1,6 +1,5 @@
 """Whole runs: from files, repeated, interrupted, and separately for each workbook."""
 
-import zipfile
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -21,7 +20,7 @@ from ebbline.sources.tables import read_table, table_path
 from ebbline.sources.versions import Version
 from ebbline.sources.xlsx_reader import read_rows
 from tests.support import assert_same_table, rows_of, sql_result, stored_rows, write_tables
-from tests.workbook_files import decoded_uploads
+from tests.workbook_files import decoded_uploads, retype_target
 
 
 @pytest.mark.parametrize("folder", ["sample", "awkward"])
@@ -140,13 +139,8 @@ class TestPerWorkbook:
         outputs, version = delivery
         owner = self.OWNERS[1]
         path = Path(version.path_of(FILES), owner, "customers.xlsx")
-        with zipfile.ZipFile(path) as archive:
-            members = {name: archive.read(name).decode() for name in archive.namelist()}
-        cell = '<c t="inlineStr"><is><t xml:space="preserve">{}</t></is></c>'.format
-        entry = cell(read_rows(path.read_bytes())[1][2][0])
-        with zipfile.ZipFile(path, "w") as archive:
-            for name, xml in members.items():
-                archive.writestr(name, xml.replace(entry * 2, entry + cell("RENAMED")))
+        name = read_rows(path.read_bytes())[1][2][0]
+        retype_target(path, name, name, "RENAMED")
         Path(version.path_of(FILES), self.OWNERS[0], "customers.xlsx").write_text("saved as text")
 
         rerun = publish_per_workbook(read_table(spark, awkward, "sheet_rows"), outputs)

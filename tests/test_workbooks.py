@@ -3,18 +3,31 @@
 import io
 import zipfile
 from decimal import Decimal
+from pathlib import Path
 from xml.dom import minidom
 
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.errors import InvalidInputError
-from ebbline.queries.ingest import workbook_scan
+from ebbline.errors import InvalidInputError, MissingInputError
+from ebbline.operators.mapping import effective_mapping
+from ebbline.plans import deliverables
+from ebbline.plans.analytics import CONCENTRATION, SUMMARY, publish_analytics
+from ebbline.plans.full_run import RunSettings, run_all
+from ebbline.plans.loading import REJECTED
+from ebbline.queries.ingest import upload_check, workbook_scan
+from ebbline.queries.ingest_sql import UPLOAD_VERDICTS
+from ebbline.queries.reports_sql import ANALYTICS_WORKBOOK_EXPORT
+from ebbline.schemas import PRIOR_MASTER, REVENUE_DETAIL
+from ebbline.sources.details import DETAIL_TABLE, read_detail
+from ebbline.sources.listings import Listing
+from ebbline.sources.masters import read_master
+from ebbline.sources.tables import read_table
 from ebbline.sources.workbook_sink import Sheet, write_workbooks
-from ebbline.sources.workbooks import read_sheet_rows
+from ebbline.sources.workbooks import decode_files, read_sheet_rows
 from ebbline.sources.xlsx_reader import read_rows
-from tests.support import frame, in_order, month, rows_of
-from tests.workbook_files import decoded_uploads, workbook
+from tests.support import assert_same_table, detail_row, frame, in_order, month, rows_of, sql_result
+from tests.workbook_files import decoded_uploads, revenue_workbook, workbook
 
 
 def test_cells_come_back_as_stored():
@@ -56,6 +69,70 @@ def test_a_file_is_decoded_whole_or_not_at_all(spark, tmp_path):
     assert rows_of(read_sheet_rows(spark, str(tmp_path / "sound.xlsx"))) == expected[-1:]
 
 
+def test_every_file_is_loaded_or_rejected_whatever_its_name_and_place(spark, tmp_path, outputs):
+    names = ["_north.xlsm", "_south", ".east", "export 12:30.xlsx", "a*b", "100%", "%41", "[x]{y}"]
+    names += ["sub/deep/west.xlsx", "_sub/year=1/x", ".lone.crc", "_SUCCESS", "é 𝔘#?\\"]
+    folder = tmp_path / "uploads"
+    # Text in place of a workbook, and the markers that a writer leaves behind.
+    others = {"sub/notes": b"text", "sub/.notes.crc": b"crc", "sub/_SUCCESS": b""}
+    for name, content in (dict.fromkeys(names, revenue_workbook({"Acme": 10})) | others).items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+
+    sources = read_sheet_rows(spark, str(folder)).select("source").distinct()
+    assert [source for (source,) in rows_of(sources)] == sorted([*names, "sub/notes"])
+    detail = run_all(spark, RunSettings(str(folder), outputs.folder)).revenue.current()
+    assert rows_of(detail.read(DETAIL_TABLE).select(F.sum("revenue"))) == [(10 * len(names),)]
+    assert rows_of(detail.read(REJECTED)) == [("sub/notes", None, "unreadable")]
+    assert detail.notes["repeated_uploads"] == len(names) - 1
+
+
+def test_a_listed_file_that_will_not_open_counts_as_unreadable(spark, tmp_path):
+    files = Listing(str(tmp_path), frame(spark, [("gone.xlsx",)], "path string")).read()
+    assert rows_of(decode_files(files)) == [("gone.xlsx", None, None, None)]
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
+def test_the_upload_check_counts_each_files_findings(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    expected = sql_result(UPLOAD_VERDICTS, data_dir, sheet_rows=decoded_uploads(data_dir))
+    assert_same_table(upload_check(spark, data_dir), expected)
+
+
+def test_a_detail_and_a_master_come_back_from_all_their_volumes(spark, tmp_path):
+    detail = frame(spark, [detail_row("A", n, n) for n in range(25)], REVENUE_DETAIL)
+    entries = [(n, f"NAME {n % 12}", f"TARGET {n}", None) for n in range(25)]
+    contents = {
+        "detail": [Sheet("Detail", detail, F.unix_date("date"))],
+        "master": [Sheet("Master", frame(spark, entries, PRIOR_MASTER), F.col("row_order"))],
+    }
+    write_workbooks(contents, folder := str(tmp_path / "out"), rows_per_volume=10)
+    assert_same_table(read_detail(spark, f"{folder}/detail.xlsx"), detail)
+    mapping = effective_mapping(read_master(spark, f"{folder}/master.xlsx"))
+    assert dict(row[:2] for row in rows_of(mapping)) == dict(entry[1:3] for entry in entries)
+
+    (tmp_path / "out" / "detail-2.xlsx").unlink()
+    with pytest.raises(MissingInputError, match="detail-2.xlsx"):
+        read_detail(spark, f"{folder}/detail.xlsx")
+
+
+def test_the_analytics_workbook_is_repeatable_and_whole_across_volumes(spark, awkward, outputs):
+    detail, contents = read_table(spark, awkward, "revenue_detail"), []
+    for rows in (detail, detail.repartition(5).sortWithinPartitions(F.desc("revenue"))):
+        analytics = publish_analytics(rows, outputs, count_warmup=True)
+        export = deliverables.publish_analytics_workbook(analytics, outputs, rows_per_volume=15)
+        files = Path(export.path_of(deliverables.FILES)).iterdir()
+        contents.append({file.name: file.read_bytes() for file in files})
+    assert len(contents[0]) > 7 and contents[0] == contents[1]
+
+    path = deliverables.exported_analytics(export)
+    values = deliverables.values_in_workbook(spark, path, deliverables.analytics_sheets(analytics))
+    assert_same_table(values, sql_result(ANALYTICS_WORKBOOK_EXPORT, awkward))
+    for name in (SUMMARY, CONCENTRATION):
+        read_back = deliverables.analytics_in_workbook(spark, path).read(name)
+        assert rows_of(read_back) == rows_of(analytics.read(name).select(*read_back.columns))
+
+
 @pytest.mark.parametrize("folder", ["sample", "awkward", "empty"])
 def test_scan_equals_an_independent_reading(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -6,6 +6,7 @@ import io
 import re
 import zipfile
 from collections import defaultdict
+from pathlib import Path
 from xml.dom import minidom
 from xml.sax.saxutils import escape, quoteattr
 
@@ -46,7 +47,7 @@ def workbook(sheets: dict[str, str], shared_strings: str = "") -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
         for name, xml in members.items():
-            archive.writestr(name, xml)
+            archive.writestr(zipfile.ZipInfo(name), xml)
     return buffer.getvalue()
 
 
@@ -102,3 +103,19 @@ def _decoded(source: str, content: bytes) -> list[tuple]:
             rows += [(int(row.getAttribute("r") or count) - 1, cells)] if cells else []
         result += [(source, tab.getAttribute("name"), *row) for row in rows or [(0, [])]]
     return result
+
+
+def revenue_workbook(amounts: dict[str, int], heading: str = "Name of Customer") -> bytes:
+    """A workbook with each customer's revenue of January 2020."""
+    lines = [[heading, "Jan"], *([name, str(amount)] for name, amount in amounts.items())]
+    return workbooks_of([("", "2020", *line) for line in enumerate(lines)])[""]
+
+
+def retype_target(path: Path, name: str, old: str, new: str) -> None:
+    """In an exported master, type ``new`` over the target ``old`` on the rows of ``name``."""
+    with zipfile.ZipFile(path) as archive:
+        members = {member: archive.read(member).decode() for member in archive.namelist()}
+    cell = '<c t="inlineStr"><is><t xml:space="preserve">{}</t></is></c>'.format
+    with zipfile.ZipFile(path, "w") as archive:
+        for member, xml in members.items():
+            archive.writestr(member, xml.replace(cell(name) + cell(old), cell(name) + cell(new)))
