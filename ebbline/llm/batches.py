@@ -1,6 +1,5 @@
 """Running NumPy code inside tasks, on portions of Arrow batches that keep its memory bounded."""
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, TypeVar
 
@@ -43,19 +42,6 @@ def computed(
     return F.arrow_udf(run, struct).asNondeterministic()(source)
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of ``struct`` as columns; they replace columns of the same names."""
-    name = unused_name()
-    rows = rows.withColumn(name, struct)
-    fields = rows.schema[name].dataType.names
-    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
-def unused_name() -> str:
-    """A name for a helper column that cannot clash with a caller's columns."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def map_partitions(
     rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -98,7 +84,7 @@ def once_per_worker(spark: SparkSession, build: Callable[[Any], T], source: Any)
 
 
 def row_sizes(values: pa.Array) -> np.ndarray:
-    """The bytes or items of each value, plus an allowance that keeps portions of empty ones short."""
+    """The bytes or items of each value, plus an allowance so that even empty ones add up."""
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     return length(values).to_numpy() + _ROW_BYTES
 

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
 from ebbline.llm.arrays import binaries, flat_bytes, lists, offsets_of, ranges
-from ebbline.llm.batches import Columns, computed, once_per_worker, with_fields
+from ebbline.llm.batches import Columns, computed, once_per_worker
 from ebbline.llm.chunks import MEMO_PORTION_BYTES, ChunkMemo
+from ebbline.llm.columns import with_fields
 from ebbline.llm.texts import whole_text
 from ebbline.llm.vocabularies import piece_splitter, read_tokenizer_file
 
@@ -154,7 +155,7 @@ class Merger:
         return self._pair_ranks[found].reshape(left.shape)
 
     def _merge_alone(self, piece: bytes) -> list[int]:
-        """The token that starts at each byte of a long piece, for which NumPy steps are too slow."""
+        """The token that starts at each byte of one long piece, where NumPy steps don't pay."""
         size, depth = len(piece), (len(piece) - 1).bit_length()
         leaves, never = 1 << depth, _NO_MERGE << depth
         ids = self._byte_ids[np.frombuffer(piece, np.uint8)].tolist()

@@ -18,14 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import portions
-from ebbline.llm.batches import (
-    Columns,
-    computed,
-    map_partitions,
-    once_per_worker,
-    row_sizes,
-    unused_name,
-)
+from ebbline.llm.batches import Columns, computed, map_partitions, once_per_worker, row_sizes
+from ebbline.llm.columns import unused_name
 from ebbline.llm.guessing import MAX_WORD, MIN_WORD, Guesser
 from ebbline.llm.texts import whole_text
 
@@ -43,10 +37,13 @@ _FIXED = [
 ]
 
 # Names of credentials, what leads from a name to its value, and the forms of values.
-_NAMES = "pass(?:word|wd|phrase|code|wort)|pwd|secret|token|credentials?|(?:api|access|secret)[_ -]?key"
-_LEADS = rf"""(?:{_NAMES})["']?[ \t]*(?:=>|:=|[:=])|--(?:{_NAMES}) |pass(?:word|phrase|code) is:? """
+_NAMES = "pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|secret)[_ -]?key"
+_LEADS = (
+    rf"""(?:{_NAMES})["']?[ \t]*(?:=>|:=|[:=])|--(?:{_NAMES}) """
+    r"|pass(?:word|phrase|code) is:? |authorization: \w+ "
+)
 _VALUES = r""""([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;:)\]}])"""
-_CONTEXTS = rf"(?i)(?:{_LEADS}|authorization: \w+ )[ \t]*(?:{_VALUES})|://[^\s:/@]*:([^\s/@]+)@"
+_CONTEXTS = rf"(?i)(?:{_LEADS})[ \t]*(?:{_VALUES})|://[^\s:/@]*:([^\s/@]+)@"
 _CONTEXT = re.compile(_CONTEXTS, re.ASCII)
 # Variables, templates, markers and calls stand for a secret without being one.
 _REFERENCE = re.compile(r"[$%]?[{(<\[]|\$[A-Z_]+$|[A-Za-z_.]+[(\[](?:[\w.]*$|\))")
@@ -58,7 +55,7 @@ _SECRETS = "array<struct<kind:string,start:int,end:int,guess_bits:double,pattern
 
 
 def common_words(docs: DataFrame, count: int = 30_000) -> list[str]:
-    """The ``count`` most frequent words of letters in all texts, in lower case, most frequent first.
+    """The ``count`` most frequent words of letters in all texts, in lower case and in that order.
 
     Values in credential contexts aren't counted, so a much copied password doesn't become a word.
     """
@@ -73,7 +70,8 @@ def common_words(docs: DataFrame, count: int = 30_000) -> list[str]:
                 sums = found.group_by("word", use_threads=False).aggregate([("uses", "sum")])
                 yield [column.combine_chunks() for column in sums.columns]
 
-    tallies = map_partitions(docs.select(whole_text().alias("text")), tally, "word string, uses long")
+    texts = docs.select(whole_text().alias("text"))
+    tallies = map_partitions(texts, tally, "word string, uses long")
     words = tallies.where(F.length("word").between(MIN_WORD, MAX_WORD))
     totals = words.groupBy("word").agg(F.sum("uses").alias("uses"))
     frequent = totals.where(F.col("uses") >= _MIN_OCCURRENCES).orderBy(F.desc("uses"), "word")

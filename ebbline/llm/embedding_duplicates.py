@@ -1,7 +1,7 @@
 """Groups of nearly parallel embeddings: E8 lattice cells find them, and their cosines confirm.
 
 Equal vectors become one node. Only nodes that have company in a cell are sent there, and a crowded
-cell is compared in tiles. A pair can meet in many tables, but it is counted only in the first, which
+cell is compared in tiles. A pair can meet in many tables, but counts only in the first, which
 each task can work out for itself. Tasks therefore return counts and spanning links, never pairs.
 """
 
@@ -117,7 +117,8 @@ def _cells(nodes: DataFrame, hashing: LatticeHash) -> DataFrame:
 
     schema = "node long, scope long, cell long, table int, lives boolean"
     cells = map_partitions(nodes.select("node", "scope", "embedding"), locate, schema)
-    return cells.select(F.xxhash64("scope", "table", "cell").alias("group"), "node", "table", "lives")
+    group = F.xxhash64("scope", "table", "cell")
+    return cells.select(group.alias("group"), "node", "table", "lives")
 
 
 def _shared_cells(cells: DataFrame) -> DataFrame:
@@ -138,12 +139,13 @@ def _cliques(
         return crowded.select("node", F.col("node").alias("label")).limit(0)
 
     def dot(one: Column, other: Column) -> Column:
-        return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        products = F.zip_with(one, other, lambda a, b: a * b)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     fullest = F.max(F.struct("members", "group"))["group"].alias("group")
     crowd = crowded.groupBy("node").agg(fullest).join(nodes, "node")
-    crowd = crowd.withColumn("peak", F.greatest(F.array_max("embedding"), -F.array_min("embedding")))
-    crowd = step(crowd.select("group", "node", "embedding", "peak"))
+    peak = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    crowd = step(crowd.select("group", "node", "embedding", peak.alias("peak")))
     scaled = F.transform("embedding", lambda value: value.cast("double") / F.col("peak"))
     sums = crowd.select("group", F.posexplode(scaled)).groupBy("group", "pos").sum("col")
     in_order = F.sort_array(F.collect_list(F.struct("pos", F.col("sum(col)").alias("sum"))))
@@ -172,7 +174,8 @@ def _compare(tiles: DataFrame, hashing: LatticeHash, min_cosine: float) -> DataF
         links = np.zeros(len(nodes), np.int64)
         np.add.at(links, ends, rows["copies"].to_numpy()[firsts][others])
         linked = np.flatnonzero(links)
-        return [nodes[linked], links[linked], nodes[_least_reached(ends, others, len(nodes))[linked]]]
+        least = _least_reached(ends, others, len(nodes))
+        return [nodes[linked], links[linked], nodes[least[linked]]]
 
     schema = "node long, n_links long, other long"
     return map_tiles(tiles, compare, schema, _MEMBERS_AT_ONCE)
@@ -212,7 +215,8 @@ def _is_first_meeting(
         host, guest = hosts[waiting], guests[waiting]
         needed = np.flatnonzero(np.bincount(np.concatenate([host, guest])))
         cells[needed] = hashing.cells(directions[needed], table)
-        hosted, visited = lives_among(cells[host], cells[guest]), lives_among(cells[guest], cells[host])
+        hosted = lives_among(cells[host], cells[guest])
+        visited = lives_among(cells[guest], cells[host])
         is_now = tables[waiting] == table
         is_first[waiting[is_now & ((host < guest) | ~visited)]] = True
         waiting = waiting[~(is_now | hosted | visited)]
@@ -237,6 +241,7 @@ def _totals(nodes: DataFrame, found: DataFrame, step: Spool) -> DataFrame:
     firsts = nodes.groupBy("label").agg(F.min("vec_id").alias("component_id"))
     inside = nodes.groupBy("other").agg((F.sum("copies") - 1).alias("inside"))
     outside = found.groupBy("node").agg(F.sum("n_links").alias("outside"))
-    nodes = lookup(lookup(nodes.join(outside, "node", "left"), inside, ["other"]), firsts, ["label"])
+    nodes = nodes.join(outside, "node", "left")
+    nodes = lookup(lookup(nodes, inside, ["other"]), firsts, ["label"])
     n_links = F.col("inside") + F.zeroifnull("outside")
     return nodes.select("key", n_links.alias("n_links"), "component_id")

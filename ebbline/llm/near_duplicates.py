@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
 from ebbline.llm.arrays import binaries, flat_bytes, hash_together, name_rows, offsets_of, ranges
-from ebbline.llm.batches import PORTION_BYTES, Columns, computed, unused_name, with_fields
+from ebbline.llm.batches import PORTION_BYTES, Columns, computed
+from ebbline.llm.columns import unused_name, with_fields
 from ebbline.llm.setsketch import estimate_jaccard, sketch_sets
 from ebbline.llm.texts import digest, whole_text
 from ebbline.llm.tiles import block_number, components, map_tiles, tiles_across_labels, with_labels
@@ -95,17 +96,19 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[Words, np.ndarray, np.nda
     words = Words(pc.ascii_lower(texts))
     counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
-    padded = np.pad(words.ids, (0, width))
-    rows = np.lib.stride_tricks.sliding_window_view(padded, width)[ranges(words.offsets[:-1], counts)]
+    windows = np.lib.stride_tricks.sliding_window_view(np.pad(words.ids, (0, width)), width)
+    rows = windows[ranges(words.offsets[:-1], counts)]
     short = np.flatnonzero((words.counts < width)[owners])
-    rows[short] = np.where(np.arange(width) < words.counts[owners[short], None], rows[short], _NO_WORD)
+    is_own_word = np.arange(width) < words.counts[owners[short], None]
+    rows[short] = np.where(is_own_word, rows[short], _NO_WORD)
     names = name_rows(np.column_stack([owners, rows]))
     is_new = np.diff(np.maximum.accumulate(names), prepend=-1) > 0
     return words, rows[is_new], owners[is_new]
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = docs.select("doc_id", digest(whole_text()).alias("text_key"), whole_text().alias("text"))
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    texts = texts.withColumn("text_key", digest(F.col("text")))
     with temporary_spools(docs.sparkSession) as step:
         rows = step(_sketched(texts, similarity))
         same = [F.first(name).alias(name) for name in ("n_shingles", "weight", "sketch")]

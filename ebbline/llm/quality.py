@@ -20,14 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ebbline.llm.arrays import hash_together, name_rows, offsets_of, portions
-from ebbline.llm.batches import (
-    PORTION_BYTES,
-    Columns,
-    computed,
-    once_per_worker,
-    row_sizes,
-    with_fields,
-)
+from ebbline.llm.batches import PORTION_BYTES, Columns, computed, once_per_worker, row_sizes
+from ebbline.llm.columns import with_fields
 from ebbline.llm.texts import whole_text
 from ebbline.llm.words import SPACE_BYTES, Words
 from ebbline.session import concurrently, temporary_spools

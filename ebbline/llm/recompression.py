@@ -85,7 +85,7 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
             break
         one, two, three = (symbols.names[n:][usable] for n in range(3))
         name = hash_together([(one * GOLDEN_GAMMA + two) * GOLDEN_GAMMA + three])
-        covered = np.minimum(symbols.bounds[3:][usable] - symbols.bounds[usable], 2**_LENGTH_BITS - 1)
+        covered = (symbols.bounds[3:][usable] - symbols.bounds[usable]).clip(0, 2**_LENGTH_BITS - 1)
         rank = covered.astype(np.uint64) << (64 - _LENGTH_BITS) | name >> _LENGTH_BITS
         # The windows around a context start in two overlapping spans of half a window each.
         # Each span is noted at its last start, moved by one window to keep it above 0.

@@ -121,7 +121,8 @@ def _passages(
     parts = map(view.__getitem__, map(slice, *(bound.tolist() for bound in bounds)))
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(owners))
     own_bounds = [bound - words.offsets[owners] for bound in bounds]
-    return [*rows.select(_DOCUMENT).take(owners).columns, anchors, digests.view(np.int64), *own_bounds]
+    documents = rows.select(_DOCUMENT).take(owners).columns
+    return [*documents, anchors, digests.view(np.int64), *own_bounds]
 
 
 def _cut_out(rows: pa.RecordBatch) -> Columns:

@@ -18,7 +18,7 @@ _LARGEST_REGISTER = 2**16 - 1
 
 
 def sketch_sets(elements: np.ndarray, owners: np.ndarray, sets: int, registers: int) -> np.ndarray:
-    """A row of ``registers`` for each of ``sets``, from hashed ``elements`` and their sets' numbers.
+    """A row of ``registers`` for each of ``sets``, from hashed ``elements`` and their ``owners``.
 
     An element draws its values in ascending order, by exponential spacings, each for a random
     register. It stops once no register of its set could still fall, which for most elements of a

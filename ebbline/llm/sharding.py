@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
-from ebbline.llm.batches import unused_name
+from ebbline.llm.columns import unused_name
 from ebbline.llm.texts import digest, whole_text
 from ebbline.operators.joins import lookup
 from ebbline.operators.ranking import accumulate, number_rows
@@ -90,7 +90,8 @@ def assign_shards(
     place = unused_name()
     slot = (F.col("position") - 1).alias("slot")
     unpacked = numbered.select("row.*", F.struct("shard", slot).alias(place))
-    return unpacked.withColumns({name: F.col(place)[name] for name in ("shard", "slot")}).drop(place)
+    added = {name: F.col(place)[name] for name in ("shard", "slot")}
+    return unpacked.withColumns(added).drop(place)
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, links: DataFrame | None = None) -> None:

@@ -1,7 +1,7 @@
 """Comparing the members of groups of any size in tasks of bounded size, without listing pairs.
 
-Members are rows with a ``group``, a ``node`` and a ``weight``. A group is dealt into blocks of about
-one given weight, and a *tile* holds one block or two. Tasks compare within tiles and return only
+Members are rows with a ``group``, a ``node`` and a ``weight``. A group is dealt into blocks of
+about one weight, and a *tile* holds one block or two. Tasks compare within tiles and return only
 enough links to connect what they found.
 """
 

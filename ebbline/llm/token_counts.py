@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
 from ebbline.llm.arrays import lists
-from ebbline.llm.batches import Columns, computed, once_per_worker, with_fields
+from ebbline.llm.batches import Columns, computed, once_per_worker
 from ebbline.llm.chunks import MEMO_PORTION_BYTES, ChunkMemo
+from ebbline.llm.columns import with_fields
 from ebbline.llm.texts import whole_text
 from ebbline.llm.vocabularies import piece_splitter, read_tokenizer_file
 

@@ -27,15 +27,9 @@ from tokenizers import Tokenizer
 
 from ebbline.errors import InvalidInputError
 from ebbline.llm.arrays import binaries, flat_bytes, lists, offsets_of, portions
-from ebbline.llm.batches import (
-    Columns,
-    computed,
-    map_partitions,
-    once_per_worker,
-    row_sizes,
-    with_fields,
-)
+from ebbline.llm.batches import Columns, computed, map_partitions, once_per_worker, row_sizes
 from ebbline.llm.chunks import MEMO_PORTION_BYTES, ChunkMemo
+from ebbline.llm.columns import with_fields
 from ebbline.llm.huffman import HuffmanCode, block_sizes, code_lengths
 from ebbline.llm.texts import whole_text
 from ebbline.llm.vocabularies import read_tokenizer_file

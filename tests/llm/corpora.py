@@ -66,7 +66,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 
 def texts_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """Rows of (doc_id, text) in several partitions, with all `CLASHING_NAMES` as further columns."""
+    """Rows of (doc_id, text) in several partitions, with further columns of `CLASHING_NAMES`."""
     return with_clashes(frame(spark, rows, "doc_id long, text string"))
 
 
@@ -83,4 +83,4 @@ def smallest_reachable(ids: list[int | None], is_linked: Callable[[int, int], bo
             joined = groups[one] | groups[other]
             for row in joined:
                 groups[row] = joined
-    return [min((ids[row] for row in group if ids[row] is not None), default=None) for group in groups]
+    return [min({ids[row] for row in group} - {None}, default=None) for group in groups]

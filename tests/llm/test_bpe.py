@@ -22,8 +22,8 @@ MERGER = bpe.Merger(RANKS)
 
 
 def library(ranks):
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    settings = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("test", **settings).encode_ordinary
 
 
 ENCODE = library(RANKS)
@@ -87,6 +87,7 @@ def test_the_query_digests_ids_and_bytes(spark, small_sample):
     expected = []
     for row in pq.read_table(f"{small_sample}/documents.parquet").to_pylist():
         ids = ENCODE(row["text"])
-        digests = (hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), row["text"]))
+        texts = " ".join(map(str, ids)), row["text"]
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
         expected.append((row["doc_id"], len(ids), *digests))
     assert rows_of(queries.bpe_round_trip(spark, small_sample)) == in_order(expected)

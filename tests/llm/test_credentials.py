@@ -24,8 +24,12 @@ HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP00" * 2
 
 
 def fixed_spans(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "(?ai)(password|passwd|secret|token|api_?key)"
+    rules = [
+        ("assign", names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
         for place, (kind, pattern, group, least) in enumerate(rules)
@@ -61,7 +65,7 @@ def test_patterns_are_recognised(value, patterns):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["horse", "P4ss", "asdf", "1999", "0102", "aa", "ab", "!", "é", "İ"]), max_size=6))
+@given(st.lists(st.sampled_from("horse P4ss asdf 1999 0102 aa ab ! é İ".split()), max_size=6))
 def test_no_segmentation_is_cheaper(parts):
     value = "".join(parts)
     segments = list(GUESSER.segments(value))
@@ -71,7 +75,8 @@ def test_no_segmentation_is_cheaper(parts):
         ends = range(start + 1, len(value) + 1)
         options = [(end, sum(map(character_bits, value[start:end]))) for end in ends]
         options += [(segment.end, segment.bits) for segment in segments[start]]
-        return min(bits + (JOIN_BITS + least_from(end) if end < len(value) else 0) for end, bits in options)
+        rest = {end: JOIN_BITS + least_from(end) for end in ends[:-1]}
+        return min(bits + rest.get(end, 0) for end, bits in options)
 
     assert math.isclose(GUESSER.cheapest(value)[0], least_from(0) if value else 0, abs_tol=1e-9)
 
@@ -96,8 +101,10 @@ def test_costly_values_in_loose_contexts_are_added_and_cheap_ones_are_not(spark)
 
 def test_the_corpus_teaches_ordinary_words_but_not_a_much_copied_password(spark):
     texts = ["Pwd: Erforderlich", *["Das ist erforderlich. pwd: vqzkwjrtx"] * 9, None]
-    assert common_words(texts_frame(spark, list(enumerate(texts)))) == ["das", "erforderlich", "ist"]
-    assert secrets_by_text(spark, texts, None) == {texts[0]: [], texts[1]: [("guess", "vqzkwjrtx")], None: []}
+    words = common_words(texts_frame(spark, list(enumerate(texts))))
+    assert words == ["das", "erforderlich", "ist"]
+    expected = {texts[0]: [], texts[1]: [("guess", "vqzkwjrtx")], None: []}
+    assert secrets_by_text(spark, texts, None) == expected
 
 
 def test_redaction_changes_only_the_secrets_and_the_length(spark):
@@ -117,13 +124,14 @@ def test_redaction_changes_only_the_secrets_and_the_length(spark):
 
 def test_the_query_lists_the_fixed_patterns_as_plain_expressions_do(spark, tmp_path):
     rng = random.Random(0)
-    parts = ["token", "API_KEY", "Passwd", "to\N{KELVIN SIGN}en", "=", ": ", '"', " ", "\n", "🙂", "abc"]
+    parts = ["token", "API_KEY", "Passwd", "to\N{KELVIN SIGN}en", ": ", "abc", *'=" \n🙂']
     parts += ["secret=", "apikey' = '", HEX[:23], HEX[:24], ACCESS, ACCESS[:19]]
     rows = list(enumerate([None, *("".join(rng.choices(parts, k=12)) for _ in range(300))]))
     table = arrow_table(rows, StructType.fromDDL("doc_id long, text string"))
     pq.write_table(table, tmp_path / "documents.parquet")
-    for (_, text), row in zip(rows, rows_of(queries.secret_spans(spark, str(tmp_path))), strict=True):
+    result = rows_of(queries.secret_spans(spark, str(tmp_path)))
+    for (_, text), row in zip(rows, result, strict=True):
         spans = fixed_spans(text)
-        counts = [sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")]
+        counts = [sum(kind in span for span in spans) for kind in ("assign", "access", "hex")]
         assert row[1:5] == (*counts, hashlib.sha256(",".join(spans).encode()).hexdigest())
         assert [span for span in row[5].split(",") if span and "guess" not in span] == spans

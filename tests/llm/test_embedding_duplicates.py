@@ -39,7 +39,7 @@ def test_decoding_finds_the_nearest_lattice_point():
 @pytest.mark.parametrize(
     "cosine, vectors, dimensions", [(0.93, 10**4, 64), (0.93, 10**9, 300), (0.8, 10**4, 32)]
 )
-def test_pairs_at_the_threshold_meet_at_every_size_and_strangers_rarely(cosine, vectors, dimensions):
+def test_pairs_at_the_threshold_meet_and_strangers_rarely_do(cosine, vectors, dimensions):
     rng, hashing = np.random.default_rng(1), LatticeHash.tuned(cosine, vectors, 0.999)
     one = unit(rng.normal(size=(1000, dimensions)))
 
@@ -54,7 +54,8 @@ def test_pairs_at_the_threshold_meet_at_every_size_and_strangers_rarely(cosine,
 def test_crowds_chains_and_copies_equal_brute_force(spark, scattered):
     rng = np.random.default_rng(2)
     centres = unit(rng.normal(size=(60, 24)))
-    vectors = [*centres, *turned(centres, 0.94, rng), *turned(centres, 0.92, rng), *[centres[3]] * 40]
+    vectors = [*centres, *turned(centres, 0.94, rng), *turned(centres, 0.92, rng)]
+    vectors += [centres[3]] * 40
     for centre, cosine, count in [(0, 0.995, 150), (0, 0.96, 40), (1, 0.97, 70)]:
         vectors += list(turned(np.tile(centres[centre], (count, 1)), cosine, rng))
     for _ in range(40):
@@ -63,7 +64,8 @@ def test_crowds_chains_and_copies_equal_brute_force(spark, scattered):
 
     linked = (np.array(vectors) @ np.array(vectors).T >= 0.93) & (labels[:, None] == labels)
     firsts = smallest_reachable(ids, lambda one, other: linked[one, other])
-    expected = [(i, n - 1, f, i == f) for i, n, f in zip(ids, linked.sum(axis=1), firsts, strict=True)]
+    links = linked.sum(axis=1) - 1
+    expected = [(i, n, first, i == first) for i, n, first in zip(ids, links, firsts, strict=True)]
     rows = list(zip(ids, vectors, labels, strict=True))
     assert found_in(spark, rows, recall=1 - 1e-7, block_rows=16) == in_order(expected)
 
@@ -71,10 +73,11 @@ def test_crowds_chains_and_copies_equal_brute_force(spark, scattered):
 def test_odd_rows(spark):
     alone = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
     rows = [(n, vector, 0) for n, vector in enumerate(alone * 2)]
-    rows += [(14, [1.0, 2.0], None), (15, [1.0, 2.0], None), (16, [1.0, 2.0], 1), (17, [1.0, 2.0, 0.0], 0)]
+    rows += [(14, [1.0, 2.0], None), (15, [1.0, 2.0], None)]
+    rows += [(16, [1.0, 2.0], 1), (17, [1.0, 2.0, 0.0], 0)]
     expected = [(n, 0, n, True) for n in range(18)]
 
-    rows += [(20, [1.0, 2.0], 0), (20, [1.0, 2.0], 0), (21, [1e300, 2e300], 0), (None, [1e-300, 2e-300], 0)]
+    rows += [(20, [1.0, 2.0], 0)] * 2 + [(21, [1e300, 2e300], 0), (None, [1e-300, 2e-300], 0)]
     expected += [(20, 3, 20, True), (20, 3, 20, True), (21, 3, 20, False), (None, 3, 20, False)]
     rows += [(30, [100.0, 0, 0, 0, 0, 0], 0), (31, [93.0, 36, 7, 2, 1, 1], 0), (None, [5.0], 0)]
     expected += [(30, 1, 30, True), (31, 1, 30, False), (None, 0, None, True)]

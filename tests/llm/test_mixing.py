@@ -21,7 +21,7 @@ def reshared_targets(sizes):
     weights = {source: (3, 1, 2)[n % 3] for n, source in enumerate(ordered)}
     targets, left = {}, Fraction(3, 2) * sum(sizes.values())
     while True:
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {source: left * weights[source] / sum(weights.values()) for source in weights}
         over = [source for source, share in shares.items() if share > 2 * sizes[source]]
         if not over:
             return targets | shares

@@ -21,14 +21,17 @@ def sketches(sets, registers=160):
 
 def compare_all_pairs(rows, width):
     texts = [words_of((text or "").translate(LOWER_CASE)) for _, text in rows]
-    sets = [{tuple(w[n : n + width]) for n in range(max(len(w) - width + 1, bool(w)))} for w in texts]
+    sets = [
+        {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
+        for words in texts
+    ]
 
     def is_linked(one, other):
         return 100 * len(sets[one] & sets[other]) >= 80 * len(sets[one] | sets[other]) > 0
 
     ids = [doc_id for doc_id, _ in rows]
     found = zip(ids, sets, smallest_reachable(ids, is_linked), strict=True)
-    return in_order((doc_id, len(shingles), first, doc_id == first) for doc_id, shingles, first in found)
+    return in_order((i, len(shingles), first, i == first) for i, shingles, first in found)
 
 
 def test_the_sketch_of_a_union_is_the_maximum_of_the_sketches():
@@ -50,11 +53,13 @@ def test_registers_agree_independently_and_as_often_as_the_similarity(size):
 def test_the_estimate_maximises_the_likelihood(other):
     one, two = sketches([range(1000), other], registers=1024)
     [estimate] = estimate_jaccard(one, 1000, two[None], np.array([len(other)]))
-    assert estimate == pytest.approx(len({*range(1000)} & {*other}) / len({*range(1000), *other}), abs=0.04)
+    jaccard = len({*range(1000)} & {*other}) / len({*range(1000), *other})
+    assert estimate == pytest.approx(jaccard, abs=0.04)
 
     u, v = 1000 / (1000 + len(other)), len(other) / (1000 + len(other))
     grid = np.linspace(0, min(u / v, v / u), 5000)[1:-1]
-    higher, lower = (-np.log(1 - (a - b * grid) * (1 - 1 / BASE)) / np.log(BASE) for a, b in ((u, v), (v, u)))
+    only_in_one = np.array([u - v * grid, v - u * grid])
+    higher, lower = -np.log(1 - only_in_one * (1 - 1 / BASE)) / np.log(BASE)
     counts = [(one > two).sum(), (one < two).sum(), (one == two).sum()]
     likelihood = np.dot(counts, np.log([higher, lower, 1 - higher - lower]))
     assert estimate == pytest.approx(grid[likelihood.argmax()], abs=0.002)

@@ -32,7 +32,8 @@ def test_the_decisions_of_every_stage_reach_the_tokens(spark, tmp_path):
     times = Counter(row.doc_id for row in rows)
     assert set(times) == set(range(60)) and all(times[n] == 2 for n in range(0, 60, 4))
     assert len(rows) in (89, 90) and all(row.decodes_to_text for row in rows)
-    assert all(r.decoded.decode() == clean[r.doc_id].replace("k7Qz2m9Vp", "[REDACTED]") for r in rows)
+    redacted = [text.replace("k7Qz2m9Vp", "[REDACTED]") for text in clean]
+    assert all(row.decoded.decode() == redacted[row.doc_id] for row in rows)
 
 
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])

@@ -33,7 +33,8 @@ def measure(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[n : n + 8]) for n in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = len({n + k for n, window in enumerate(windows) if seen[window] > 1 for k in range(8)})
+    starts = [n for n, window in enumerate(windows) if seen[window] > 1]
+    repeated = len({start + place for start in starts for place in range(8)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -82,8 +83,8 @@ def test_platt_scaling_finds_the_true_odds():
     assert np.isfinite(platt_scaling(labels, labels)).all()
 
 
-def test_held_out_documents_are_judged_accurately_and_with_honest_probabilities(spark, large_sample):
-    docs, labels = (read_corpus_table(spark, large_sample, name) for name in ("documents", "labels"))
+def test_held_out_documents_get_right_verdicts_and_honest_probabilities(spark, large_sample):
+    docs, labels = (read_corpus_table(spark, large_sample, t) for t in ("documents", "labels"))
     labelled = docs.join(labels, "doc_id").withColumn("held_out", F.crc32("text") % 2 == 0)
     model = train_quality_model(docs, labelled.where("NOT held_out"), sample_rows=600)
     judged = assess_quality(labelled.where("held_out"), model).drop("text").toPandas()
@@ -95,7 +96,8 @@ def test_held_out_documents_are_judged_accurately_and_with_honest_probabilities(
 
 
 @pytest.mark.parametrize(
-    "labels", [[], [(n, 1) for n in range(9)], [(1, 1), (2, 0), (2, 1), (3, None), (None, 0), (99, 0)]]
+    "labels",
+    [[], [(n, 1) for n in range(9)], [(1, 1), (2, 0), (2, 1), (3, None), (None, 0), (99, 0)]],
 )
 def test_without_examples_of_both_kinds_every_text_is_accepted(spark, labels):
     docs = texts_frame(spark, [(n % 9, prose(n, 30)) for n in range(12)])

@@ -17,7 +17,8 @@ def repetitive(rng, length, alphabet):
     while len(words) < length:
         start = rng.randrange(len(words))
         fresh = [rng.randrange(alphabet) for _ in range(rng.randint(1, 30))]
-        words += rng.choice([fresh, fresh[: rng.randint(1, 5)] * rng.randint(2, 40), words[start : start + 90]])
+        periodic = fresh[: rng.randint(1, 5)] * rng.randint(2, 40)
+        words += rng.choice([fresh, periodic, words[start : start + 90]])
     return words
 
 
@@ -32,13 +33,14 @@ def try_every_window(rows, window):
         starts = range(len(words) - window + 1) if doc_id is not None else []
         repeats = [n for n in starts if first[tuple(words[n : n + window])] < doc_id]
         gone = {n + k for n in repeats for k in range(window)}
-        result.append((doc_id, len(words), len(gone), [w for n, w in enumerate(words) if n not in gone]))
+        kept = [word for n, word in enumerate(words) if n not in gone]
+        result.append((doc_id, len(words), len(gone), kept))
     return in_order(result)
 
 
 def cleaned(spark, rows, window):
     result = remove_repeats(texts_frame(spark, rows), window).collect()
-    assert all(row.n_removed == sum(span.end - span.start for span in row.removed) for row in result)
+    assert all(row.n_removed == sum(end - start for start, end in row.removed) for row in result)
     return in_order((row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in result)
 
 
@@ -46,7 +48,8 @@ def cleaned(spark, rows, window):
 @pytest.mark.parametrize("alphabet", [2, 5, 1000])
 def test_an_anchor_depends_on_nothing_outside_its_window(window, alphabet):
     words = scramble(np.array(repetitive(random.Random(window), 600, alphabet), np.uint64) + 1)
-    alone = [window_anchors(words[n : n + window], window)[0] for n in range(len(words) - window + 1)]
+    windows = np.lib.stride_tricks.sliding_window_view(words, window)
+    alone = [window_anchors(one, window)[0] for one in windows]
     assert window_anchors(words, window).tolist() == alone
 
 
@@ -61,7 +64,8 @@ def test_anchors_are_sparse_and_tell_unrelated_text_apart():
 def test_a_passage_goes_from_fifty_words_on_and_the_rest_keeps_its_layout(spark):
     words = [f"w{n}" for n in range(50)]
     passage, shorter = " ".join(words), " ".join(words[1:])
-    rows = [(1, f"{passage} {passage}"), (2, " a\n\n" + "\t".join(words) + " b  c\n"), (3, f"x {shorter}")]
+    tabbed = " a\n\n" + "\t".join(words) + " b  c\n"
+    rows = [(1, f"{passage} {passage}"), (2, tabbed), (3, f"x {shorter}")]
     assert remove_repeats(texts_frame(spark, rows)).orderBy("doc_id").collect() == [
         (1, 100, 0, [], rows[0][1]),
         (2, 53, 50, [(1, 51)], " a\n\nb  c\n"),
@@ -83,7 +87,8 @@ def test_repetitive_and_much_copied_text_equals_brute_force(spark, scattered, wi
 
 
 def test_odd_rows(spark):
-    rows = odd_rows() + [(90, edited(prose(1, 60_000), 900, 0)), (91, prose(3, 60)), (92, prose(4, 60))]
+    rows = odd_rows() + [(90, edited(prose(1, 60_000), 900, 0))]
+    rows += [(91, prose(3, 60)), (92, prose(4, 60))]
     rows += [(91, prose(3, 60)), (91, prose(5, 60)), (None, prose(2, 70))]
     assert cleaned(spark, rows, 50) == try_every_window(rows, 50)
 

@@ -58,7 +58,8 @@ def test_no_rows_and_fewer_rows_than_shards(spark):
 def test_written_shards_hold_every_row(spark, tmp_path):
     write_shards(texts_frame(spark, odd_rows()), str(tmp_path / "shards"), 2)
     stored = spark.read.parquet(str(tmp_path / "shards"))
-    assert rows_of(stored.select("doc_id", "text", "size")) == in_order((*r, "mine") for r in odd_rows())
+    expected = in_order((*row, "mine") for row in odd_rows())
+    assert rows_of(stored.select("doc_id", "text", "size")) == expected
     assert stored.select("shard", "slot").distinct().count() == len(odd_rows())
 
 

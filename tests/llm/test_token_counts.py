@@ -23,7 +23,7 @@ from tests.support import in_order, rows_of
 FILE = tokenizer_path("byte_bpe_50k.json")
 LIBRARY = Tokenizer.from_file(FILE)
 COUNTER = PrefixCounter(*read_merge_rules(FILE))
-PARTS = [" ", "  ", "\n", "\xa0", "'", "r", "e", "l", "s", ".", "1", "é", "🙂", "<|", "<|endoftext|>"]
+PARTS = [*" \n\xa0'rels.1é🙂", "  ", "<|", "<|endoftext|>"]
 
 
 def count(text, library=LIBRARY):
@@ -63,7 +63,8 @@ def test_whole_texts_have_a_count_at_every_prefix(spark):
 def test_odd_rows_and_an_empty_table(spark):
     counted = count_prefixes(texts_frame(spark, odd_rows()), FILE)
     expected = [(i, count(text), count((text or "")[:40]), "mine") for i, text in odd_rows()]
-    assert rows_of(counted.select("doc_id", "n_tokens", tokens_in_prefix(40), "size")) == in_order(expected)
+    answers = counted.select("doc_id", "n_tokens", tokens_in_prefix(40), "size")
+    assert rows_of(answers) == in_order(expected)
     assert count_prefixes(texts_frame(spark, []), FILE).count() == 0
 
 
@@ -71,10 +72,10 @@ def test_odd_rows_and_an_empty_table(spark):
 def test_truncation_keeps_the_longest_prefix_within_the_budget(spark, budget):
     texts = [" international trade", *ODD_TEXTS[:-1]]
     cut = truncate(count_prefixes(texts_frame(spark, list(enumerate(texts))), FILE), budget)
-    for i, kept, counts, total in rows_of(cut.select("doc_id", "text", "prefix_tokens", "n_tokens")):
+    for i, *result in rows_of(cut.select("doc_id", "text", "prefix_tokens", "n_tokens")):
         whole = encode_every_prefix(texts[i] or "")
         length = max(n for n, tokens in enumerate(whole) if tokens <= budget)
-        assert (kept, counts, total) == (texts[i] and texts[i][:length], whole[: length + 1], whole[length])
+        assert result == [texts[i] and texts[i][:length], whole[: length + 1], whole[length]]
 
 
 def test_a_longer_prefix_can_fit_where_a_shorter_one_does_not(spark):
