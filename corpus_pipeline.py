@@ -36,7 +36,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their weights, in training order."""
+    """Leave out and repeat documents until the sources have their weights, and interleave them."""
     return mix(docs, corpus.mix_recipe(docs))
 
 
@@ -64,8 +64,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the `STAGES` to the folder's documents; each result is written and read again.
 
-    The last goes to the new folder ``output``, by default one under ``spark.checkpoint.dir``. Its
-    files, in order of name, hold the mix in training order. The others are removed at the end.
+    The last goes to the new folder ``output``, by default one under ``spark.checkpoint.dir``; the
+    others are removed at the end. Every stretch of the mix has the target proportions, so the files
+    can be read in any order.
     """
     output = output or scratch_folder(spark, "corpus")
     docs = corpus.read_corpus_table(spark, sf_dir, "documents")
