@@ -80,10 +80,11 @@ def _fit_absolute_error(snapshots: DataFrame, width: int) -> LinearRegressionMod
 
 
 def _hedged(predicted: DataFrame) -> DataFrame:
-    """Add ``predicted_revenue``: the prediction, within `LARGEST_STAKE` of its year's departures."""
+    """Add ``predicted_revenue``, which stakes at most `LARGEST_STAKE` of its year's departures."""
     baseline = F.col("revenue_12m").cast("double")
     departure = F.col("prediction") - baseline
-    stakes = predicted.groupBy("years_back").agg((LARGEST_STAKE * F.sum(F.abs(departure))).alias("stake"))
+    stake = (LARGEST_STAKE * F.sum(F.abs(departure))).alias("stake")
+    stakes = predicted.groupBy("years_back").agg(stake)
     allowed = F.signum(departure) * F.least(F.abs(departure), "stake")
     # There is one stake per year.
     staked = predicted.join(F.broadcast(stakes), "years_back")

@@ -14,7 +14,7 @@ def compare_summaries(before: DataFrame, after: DataFrame) -> DataFrame:
     Each of these columns comes twice, as it was before and after. Amounts are compared exactly.
     """
     runs = {"before": before, "after": after}
-    old, new = (rows.select("customer", F.struct(*COMPARED).alias(run)) for run, rows in runs.items())
+    old, new = (runs[run].select("customer", F.struct(*COMPARED).alias(run)) for run in runs)
     change = (
         F.when(F.isnull("before"), "added")
         .when(F.isnull("after"), "removed")

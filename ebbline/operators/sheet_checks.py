@@ -83,7 +83,8 @@ def upload_verdicts(
     """
     uploads = layouts.groupBy("source").agg((F.count("sheet") > 0).alias("is_readable"))
     for name, rows in findings.items():
-        uploads = uploads.join(rows.groupBy("source").agg(F.count("*").alias(name)), "source", "left")
+        counts = rows.groupBy("source").agg(F.count("*").alias(name))
+        uploads = uploads.join(counts, "source", "left")
     is_readable = F.col("is_readable")
     verdict = F.when(~is_readable, "unreadable").when(F.col("faults") > 0, "faulty")
     return uploads.join(copies, "source", "left").select(

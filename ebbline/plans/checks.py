@@ -28,7 +28,7 @@ COUNTED = {
 
 
 def copies_among(listing: Listing) -> DataFrame:
-    """The `repeated_uploads` of a folder. Only files that share their size with another are read."""
+    """The `repeated_uploads` of a folder. Only files with the size of another are read."""
     shared = listing.files.groupBy("size").count().where("count > 1").select("size")
     suspects = lookup(listing.files, shared, ["size"], "left_semi")
     return sheet_checks.repeated_uploads(Listing(listing.folder, suspects).read())
@@ -48,7 +48,8 @@ def publish_checks(
     and ``master_issues`` the editing mistakes in ``master``.
     """
     layouts = materialize(sheet_layouts(rows))
-    classified, months = classify_rows(across_cores(rows), layouts), sheet_checks.month_coverage(layouts)
+    classified = classify_rows(across_cores(rows), layouts)
+    months = sheet_checks.month_coverage(layouts)
     if copies is None:
         copies = layouts.select("source", F.col("source").alias("original_source")).limit(0)
     findings = {

@@ -13,6 +13,7 @@ from ebbline.errors import InvalidInputError
 from ebbline.functions.classes import rank_among
 from ebbline.operators import reports
 from ebbline.operators.book import Book
+from ebbline.operators.concentration import TOP_COUNTS
 from ebbline.operators.master import mapping_of
 from ebbline.operators.revenue import matrix_by_year
 from ebbline.plans.analytics import CONCENTRATION, MATRIX, METADATA, SUMMARY, Analytics
@@ -53,7 +54,7 @@ _REPORTED_COLUMNS = {
         tenure_months=LONG,
         peak_ttm_share=DOUBLE,
     ),
-    CONCENTRATION: table(date=DATE, **{f"top{count}_share_trailing_12m": DOUBLE for count in (1, 5, 10)}),
+    CONCENTRATION: table(date=DATE, **{f"top{n}_share_trailing_12m": DOUBLE for n in TOP_COUNTS}),
 }
 
 
@@ -107,11 +108,12 @@ def analytics_in_workbook(spark: SparkSession, path: str) -> Analytics:
 
     def read(name: str) -> DataFrame:
         schema, sheet = _REPORTED_COLUMNS[name], rows.where(F.col("sheet") == TITLES[name])
-        is_whole = (F.col("row_idx") == 0) & (F.size(F.array_except(F.lit(schema.names), "cells")) == 0)
+        lacking = F.array_except(F.lit(schema.names), "cells")
+        is_whole = (F.col("row_idx") == 0) & (F.size(lacking) == 0)
         volumes = sheet.groupBy("source").agg(F.bool_or(is_whole).alias("is_whole"))
         if not volumes.select(F.bool_and("is_whole")).first()[0]:
-            wanted = ", ".join(schema.names)
-            raise InvalidInputError(f"{path} lacks a sheet {TITLES[name]} with the columns {wanted}")
+            wanted = f"a sheet {TITLES[name]} with the columns {', '.join(schema.names)}"
+            raise InvalidInputError(f"{path} lacks {wanted}")
         found = typed_columns(sheet, schema)
         return found.fillna({"customer": ""}) if name == SUMMARY else found
 
@@ -181,7 +183,7 @@ def analytics_sheets(analytics: Version, by: Sequence[str] = ()) -> list[Sheet]:
         CONCENTRATION: (F.unix_date("date"), None),
     }
     by_position = F.col("position"), None
-    return [Sheet(TITLES[name], rows, *orders.get(name, by_position)) for name, rows in tables.items()]
+    return [Sheet(TITLES[name], tables[name], *orders.get(name, by_position)) for name in tables]
 
 
 def _report_sheets(summary: DataFrame, by: Sequence[str]) -> list[Sheet]:

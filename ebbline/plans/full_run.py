@@ -110,12 +110,14 @@ class _Run:
             self._complete_while_matching()
         else:
             self._complete({self.outputs.master: self._master})
-            self._complete({self.outputs.revenue: lambda: self._revenue(self._published_mapping())})
-            self._complete({self.outputs.analytics: lambda: self._analytics(self._published_detail())})
+            mapping = mapping_of(self.outputs.master.current().read(MASTER_TABLE, CUSTOMER_MASTER))
+            self._complete({self.outputs.revenue: lambda: self._revenue(mapping)})
+            detail = read_detail(self.spark, self.outputs.revenue.folder)
+            self._complete({self.outputs.analytics: lambda: self._analytics(detail)})
         self._complete(self._optional_stages())
 
     def _complete_while_matching(self) -> None:
-        """Unmerged, matches change no figure: work on all three stages, and publish them in turn."""
+        """Unmerged matches change no figure, so the stages work at once and publish in turn."""
         loaded, mapping = self._loaded, self._previous_mapping
         stages = {
             self.outputs.master: self._master,
@@ -156,12 +158,6 @@ class _Run:
         own = self.record.notes["previous_master"]
         return materialize(decisions_in(self.outputs.master.numbered(own))) if own else None
 
-    def _published_mapping(self) -> DataFrame:
-        return mapping_of(self.outputs.master.current().read(MASTER_TABLE, CUSTOMER_MASTER))
-
-    def _published_detail(self) -> DataFrame:
-        return read_detail(self.spark, self.outputs.revenue.folder)
-
     def _master(self) -> Version:
         merge, search = self.settings.merge, self.settings.search
         return publish_master(self._loaded, self.outputs, self._previous_mapping, merge, search)

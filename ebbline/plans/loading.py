@@ -35,7 +35,7 @@ class Loaded:
 def load_sheets(
     rows: DataFrame, strict: bool = False, by: Sequence[str] = (), store: Spool = spool
 ) -> Loaded:
-    """Flatten sheet rows into ``store``, less the empty final months. ``strict`` fails on a fault."""
+    """Flatten sheet rows into ``store`` and trim empty final months. ``strict`` refuses faults."""
     layouts = materialize(sheet_layouts(rows))
     faults = workbook_faults(layouts)
     if strict:

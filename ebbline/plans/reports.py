@@ -121,7 +121,8 @@ def _limits(thresholds: Thresholds) -> dict[str, float]:
 
 def _stated(spark: SparkSession, analytics: Analytics, thresholds: Thresholds) -> DataFrame:
     limits = [F.lit(value).alias(name) for name, value in _limits(thresholds).items()]
-    return spark.range(1, numPartitions=1).select(*limits, analytics.data_range().alias("data_range"))
+    data_range = analytics.data_range().alias("data_range")
+    return spark.range(1, numPartitions=1).select(*limits, data_range)
 
 
 def _labelled(lines: DataFrame, analytics: Analytics, limits: Thresholds | Column) -> DataFrame:
@@ -147,12 +148,14 @@ def _matrix_tables(
         REVENUE_SUMS: F.col("lifetime_revenue"),
         REVENUE_LABELS: millions_label(F.col("lifetime_revenue")),
     }
+    order = [*by, reports.tier_order()]
     cross_tables = {
-        name: _in_one_file(reports.statuses_as_columns(cells, measure, by), *by, reports.tier_order())
+        name: _in_one_file(reports.statuses_as_columns(cells, measure, by), *order)
         for name, measure in measures.items()
     }
     insights = reports.segment_insights(customers, by)
-    return {CELLS: cells, **cross_tables, INSIGHTS: insights.withColumn("data_range", analytics.data_range())}
+    insights = insights.withColumn("data_range", analytics.data_range())
+    return {CELLS: cells, **cross_tables, INSIGHTS: insights}
 
 
 def _in_one_file(few_rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -34,7 +34,7 @@ def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every upload, whether a run would accept it and how often it would lose or double revenue."""
+    """For every upload, whether a run would accept it, and where it loses or doubles revenue."""
     rows = read_sheet_rows(spark, uploads_folder(spark, data_dir))
     copies = repeated_uploads(spark, data_dir)
     return publish_checks(rows, new_outputs(spark), copies=copies).read(UPLOADS)

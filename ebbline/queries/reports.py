@@ -65,7 +65,8 @@ def analytics_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = new_outputs(spark)
     detail = read_table(spark, data_dir, "revenue_detail")
     analytics = publish_analytics(detail, outputs, count_warmup=True)
-    path = deliverables.exported_analytics(deliverables.publish_analytics_workbook(analytics, outputs))
+    export = deliverables.publish_analytics_workbook(analytics, outputs)
+    path = deliverables.exported_analytics(export)
     return deliverables.values_in_workbook(spark, path, deliverables.analytics_sheets(analytics))
 
 
@@ -75,7 +76,8 @@ def reports_from_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     export = deliverables.publish_analytics_workbook(outputs.analytics.current(), outputs)
     analytics = deliverables.analytics_in_workbook(spark, deliverables.exported_analytics(export))
     profiles = read_table(spark, data_dir, "threshold_profiles")
-    lines = report_jobs.publish_profile_reports(analytics, profiles, outputs).read(report_jobs.LISTING)
+    version = report_jobs.publish_profile_reports(analytics, profiles, outputs)
+    lines = version.read(report_jobs.LISTING)
     figures = ["profile", "customer", "section", "status", "position", "lifetime_revenue"]
     return with_doubles(lines.select(*figures, "section_rule", "status_rule", "data_range"))
 

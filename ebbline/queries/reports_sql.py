@@ -146,7 +146,8 @@ limits AS (
 ),
 tried AS (
     SELECT limits.*, customer, lifetime,
-           lifetime >= least_money OR coalesce(peak_ttm_share >= least_share, false) AS is_high_value,
+           coalesce(lifetime >= least_money OR peak_ttm_share >= least_share, false)
+               AS is_high_value,
            {status("months_since_last_purchase", "active", "inactive")} AS status
     FROM classified, limits
 )
@@ -174,7 +175,8 @@ SELECT '{sheet}' AS sheet, row_key, field,
 FROM (
     SELECT *, CASE WHEN starts_with(field, 'is_') THEN upper(cell)
                    WHEN regexp_full_match(field, '{texts}') THEN cell END AS text_value
-    FROM (UNPIVOT (SELECT {key}::VARCHAR AS row_key, COLUMNS(* EXCLUDE ({key}))::VARCHAR FROM {table})
+    FROM (UNPIVOT (SELECT {key}::VARCHAR AS row_key, COLUMNS(* EXCLUDE ({key}))::VARCHAR
+                   FROM {table})
           ON COLUMNS(* EXCLUDE (row_key)) INTO NAME field VALUE cell)
     WHERE cell <> '')"""
 

@@ -78,7 +78,7 @@ def spool(rows: DataFrame) -> DataFrame:
 def temporary_spools(spark: SparkSession, drop_shuffles: bool = True) -> Iterator[Spool]:
     """A `spool` whose tables are removed at the end of the block, so nothing may read them later.
 
-    With ``drop_shuffles``, the shuffle files of each action in the block go as soon as it has ended,
+    With ``drop_shuffles``, the shuffle files of each action in the block go when it has ended,
     not at some later garbage collection. A job of many steps then needs disk only for its largest.
     """
     folder = scratch_folder(spark, "steps")

@@ -76,15 +76,19 @@ class Listing:
             storage, root = open_in_task(location)
             for batch in batches:
                 for row, path in enumerate(batch["source"].to_pylist()):
-                    content = b""
-                    with suppress(*_LASTING_ERRORS), storage.open_input_file(f"{root}/{path}") as file:
-                        content = file.read()
-                    yield batch[row : row + 1].append_column("content", pa.array([content]))
+                    content = pa.array([_content(storage, f"{root}/{path}")])
+                    yield batch[row : row + 1].append_column("content", content)
 
         files = _dealt_out(self.files).withColumnRenamed("path", "source")
         return files.mapInArrow(read, StructType(list(files.schema)).add("content", BinaryType()))
 
 
+def _content(storage: arrow_fs.FileSystem, path: str) -> bytes:
+    with suppress(*_LASTING_ERRORS), storage.open_input_file(path) as file:
+        return file.read()
+    return b""
+
+
 def _paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(paths))).alias("path"))
 

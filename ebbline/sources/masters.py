@@ -57,7 +57,8 @@ def locate_master(spark: SparkSession, path: str) -> str:
 def stamp_master(spark: SparkSession, path: str) -> list:
     """Changes whenever the master at ``path`` does."""
     path = locate_master(spark, path)
-    return [path, *(list_volumes if is_workbook(path) else Listing.of)(spark, path, "Master").stamp()]
+    list_files = list_volumes if is_workbook(path) else Listing.of
+    return [path, *list_files(spark, path, "Master").stamp()]
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:

@@ -66,11 +66,12 @@ class TtmLeaders(StreamJob):
 
 def _bounds(rows: DataFrame, column: str) -> list[int]:
     """The least and the greatest value, if there are rows."""
-    return [value for value in rows.select(F.min(column), F.max(column)).first() if value is not None]
+    least, greatest = rows.select(F.min(column), F.max(column)).first()
+    return [] if least is None else [least, greatest]
 
 
 def _windows_holding(months: DataFrame, further: list[int], span: list[int]) -> DataFrame:
-    """The ``end`` of each window inside ``span`` that holds one of the ``months`` or ``further``."""
+    """The ``end`` of each window in ``span`` that holds one of the ``months`` or ``further``."""
     first, last = span or (0, 0)
     month = F.explode(F.array("month", *map(F.lit, further))).alias("month")
     ends = months.select(month).select(_window_ends())

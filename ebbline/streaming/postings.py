@@ -36,7 +36,8 @@ class MonthlyRevenue(StreamJob):
 
     def updates(self, feed: DataFrame) -> DataFrame:
         """Every invalid posting is a group of its own, so one pass serves both tables."""
-        groups = apply_mapping(judged_postings(feed), self.mapping).groupBy("customer", "date", "invalid")
+        postings = apply_mapping(judged_postings(feed), self.mapping)
+        groups = postings.groupBy("customer", "date", "invalid")
         return groups.agg(F.count("*").alias("postings"), F.sum("revenue").alias("revenue"))
 
     def publish(self, batch: DataFrame, version: Version) -> None:
@@ -98,7 +99,8 @@ class CustomerActivity(StreamJob):
         basis = previous.notes.get("basis") if previous else None
         seen = F.max(month_number("last_invoice_month"))
         data_end = batch.select(F.greatest(seen, F.lit(basis and basis[0]))).first()[0]
-        version.notes["basis"] = [data_end, self.thresholds.active_max, self.thresholds.inactive_max]
+        limits = [self.thresholds.active_max, self.thresholds.inactive_max]
+        version.notes["basis"] = [data_end, *limits]
 
         current = status(F.lit(data_end) - month_number("last_purchase_month"), self.thresholds)
         if version.notes["basis"] == basis:

@@ -15,8 +15,10 @@ from ebbline.plans.corrections import read_figures
 from ebbline.plans.deliverables import FILES, exported_analytics
 from ebbline.plans.outputs import Outputs
 from ebbline.plans.reports import LISTING, THRESHOLDS
-from ebbline.queries import ingest_sql, masters_sql, predictions_sql, reports_sql, runs_sql
+from ebbline.queries import ingest_sql, predictions_sql, reports_sql, runs_sql
 from ebbline.queries.common import with_doubles
+from ebbline.queries.ingest_sql import POSTINGS_TO_REVENUE_DETAIL
+from ebbline.queries.masters_sql import MASTER_EDITS_UPSERT
 from ebbline.sources.tables import read_table, table_path
 from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from tests.support import assert_same_table, detail_row, rows_of, sql_result, write_tables
@@ -84,7 +86,8 @@ def test_both_reports_state_their_thresholds(published, tmp_path, capsys):
         stated = published.of(command.replace("-", "_")).current().read(THRESHOLDS)
         assert rows_of(stated) == [(2_500_000, 0.125, 6, 18, "Jan 2020 - Jan 2023")]
     lines = published.churn_report.current().read(LISTING)
-    assert {line.section_rule for line in lines.collect()} == {"Lifetime >= $2M OR Peak TTM Share >= 12%"}
+    rules = {line.section_rule for line in lines.collect()}
+    assert rules == {"Lifetime >= $2M OR Peak TTM Share >= 12%"}
 
 
 def test_analytics_reports_its_counts_and_can_count_warmup(outputs, tmp_path, capsys):
@@ -141,8 +144,8 @@ INPUTS = {
     ("command", "table", "sql"),
     [
         ("validate --input", "validation/rejected", ingest_sql.INGEST_VALIDATION),
-        ("update-mapping --master --edits", "mapping/entries.parquet", masters_sql.MASTER_EDITS_UPSERT),
-        ("prepare-postings --postings --master", "revenue/detail", ingest_sql.POSTINGS_TO_REVENUE_DETAIL),
+        ("update-mapping --master --edits", "mapping/entries.parquet", MASTER_EDITS_UPSERT),
+        ("prepare-postings --postings --master", "revenue/detail", POSTINGS_TO_REVENUE_DETAIL),
         ("lapse-risk --detail", "lapse_risk/held_out", predictions_sql.LAPSE_OUTCOMES),
         ("revenue-forecast --detail", "forecast/held_out", predictions_sql.YEAR_ON_YEAR),
         ("buying-styles --detail", f"buying_styles/{MEMBERS}", predictions_sql.STYLE_MEASURES),

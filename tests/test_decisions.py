@@ -59,7 +59,8 @@ def test_edits_in_both_copies_survive_a_rejected_workbook(spark, uploads, output
         ("ZETA", "ZETA", False),
     ]
     summary = outputs.analytics.current().read(SUMMARY)
-    assert [row[:2] for row in rows_of(summary)] == [("ACME HOLDINGS", 10), ("Brill Group", 20), ("ZETA", 5)]
+    revenue = dict(row[:2] for row in rows_of(summary))
+    assert revenue == {"ACME HOLDINGS": 10, "Brill Group": 20, "ZETA": 5}
 
     retype_target(first, "BRILL", "Brill Group", "BRILL")
     assert in_force(outputs) == {"ACME": "ACME HOLDINGS", "BRILL": "BRILL", "ZETA": "ZETA"}
@@ -81,7 +82,8 @@ def test_an_owners_edit_survives_runs_in_which_they_are_rejected_or_absent(spark
     (uploads / "north.xlsx").write_bytes(revenue_workbook(NORTH, heading="Nmae"))
     assert entries(deliver(uploads / "north.xlsx")) == []
     (uploads / "north.xlsx").write_bytes(revenue_workbook(NORTH))
-    assert entries(deliver()) == [("ACME", "X", False), ("BRILL", "BRILL", False), ("ZETA", "ZETA", False)]
+    targets = {"ACME": "X", "BRILL": "BRILL", "ZETA": "ZETA"}
+    assert entries(deliver()) == [(*entry, False) for entry in targets.items()]
 
 
 def test_resuming_notices_a_changed_master_and_a_same_size_change_of_input(spark, uploads, outputs):

@@ -115,7 +115,7 @@ def test_a_table_is_broadcast_only_if_it_measures_small(spark, settings, monkeyp
         reports.threshold_scenarios,
     ],
 )
-def test_plans_use_only_equi_joins_and_no_row_wise_python(spark, sample, query, capsys, monkeypatch):
+def test_plans_have_only_equi_joins_and_batched_python(spark, sample, query, capsys, monkeypatch):
     """Whatever is checkpointed or written on the way is explained too."""
     kind = type(spark.range(0))
     checkpoint, write = kind.checkpoint, kind.write.fget

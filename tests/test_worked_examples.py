@@ -24,7 +24,8 @@ def line(name, offset, revenue, source="north"):
 @pytest.fixture(scope="module")
 def four_dates(tmp_path_factory):
     """January and August 2020, September 2021 and January 2022."""
-    purchases = {"A": {0: 10, 7: 20, 20: 30}, "B": {0: 70, 24: 5}, "C": {20: 10, 24: 15}, "Z": {0: 0}}
+    purchases = {"A": {0: 10, 7: 20, 20: 30}, "B": {0: 70, 24: 5}, "C": {20: 10, 24: 15}}
+    purchases["NEVER"] = {0: 0}
     return book(tmp_path_factory.mktemp("dates"), purchases)
 
 
@@ -73,7 +74,7 @@ def test_repeat_revenue_by_year(spark, four_dates):
 class TestRevenueBridge:
     """Rows are: year, months, opening, uncompared, new, returned, up, down, lapsed, closing."""
 
-    def test_a_part_year_is_no_contraction_and_a_december_buyer_has_not_lapsed(self, spark, tmp_path):
+    def test_a_part_year_is_no_contraction_and_a_december_buyer_no_lapse(self, spark, tmp_path):
         purchases = {"FLAT": dict.fromkeys(range(21), 10), "DECEMBER": {11: 500}}
         assert rows_of(lifecycle.revenue_bridge(spark, book(tmp_path, purchases))) == [
             (2020, 12, 0, 0, 620, 0, 0, 0, 0, 620),
@@ -81,7 +82,8 @@ class TestRevenueBridge:
         ]
 
     def test_a_part_first_year_is_no_expansion(self, spark, tmp_path):
-        purchases = {"FLAT": dict.fromkeys(range(6, 24), 10), "UP": {8: 1, 20: 4}, "DOWN": {9: 7, 23: 2}}
+        purchases = {"FLAT": dict.fromkeys(range(6, 24), 10)}
+        purchases |= {"UP": {8: 1, 20: 4}, "DOWN": {9: 7, 23: 2}}
         assert rows_of(lifecycle.revenue_bridge(spark, book(tmp_path, purchases))) == [
             (2020, 6, 0, 0, 68, 0, 0, 0, 0, 68),
             (2021, 12, 68, 60, 0, 0, 3, -5, 0, 126),
