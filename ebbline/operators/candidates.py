@@ -18,7 +18,8 @@ leaves fewer than ``0.3 * length`` characters unmatched, and filters follow that
   further shuffle.
 
 The names under a common anchor are dealt into tiles, and each pair of tiles has its own join key,
-so no key carries more than about two tiles of names.
+so the names under a key are bounded. A very common anchor's tiles go by `zones` of length and
+position, and tiles whose zones rule out a match share no key.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.similarity import similarity_bound
+from ebbline.operators import zones
 from ebbline.operators.joins import lookup
 from ebbline.session import materialize
 
@@ -42,7 +44,9 @@ _START_MARK, _END_MARK = "^", "$"
 # Bits between a character's first and second occurrence: keeps "a" to "z" apart for both.
 _REPEAT_STRIDE = 27
 # Longer names meet by `_length_bands` alone.
-_LONGEST_ANCHORED = 200
+_LONGEST_ANCHORED = zones.LONGEST_NAME
+# About this many zones hold most names. With fewer tiles, zones cost more than they save.
+_BUSY_ZONES = 16
 
 
 @dataclass(frozen=True)
@@ -198,6 +202,7 @@ def _useful_anchors(anchors: DataFrame, by: Sequence[str], search: Search) -> Da
         .where(F.col("useful") & is_shared)
         .withColumns(
             {
+                "zone": zones.zone(F.col("length"), F.col("place") - 1),
                 "head_excess": F.col("place") - F.bit_count("head"),
                 "tail_excess": F.col("length") + 2 - F.col("place") - F.bit_count("tail"),
             }
@@ -219,13 +224,27 @@ def _tiled_sides(anchors: DataFrame, among_names: bool, size: int) -> tuple[Data
     """Both sides of the join, keyed so that two tiles of an anchor meet at most once.
 
     The tiles of the names are numbered first, then those of the others. Each tile of names meets
-    every tile of others and, if ``among_names``, itself and the later tiles of names.
+    every tile of others and, if ``among_names``, itself and the later tiles of names. Where zones
+    are used, a tile's number modulo their count is its zone.
     """
-    name_tiles = F.ceil((F.col("uses") - F.col("other_uses")) / size)
-    other_tiles = F.ceil(F.col("other_uses") / size)
-    own = F.when(~F.col("is_other"), F.pmod("name_hash", name_tiles)).otherwise(
-        name_tiles + F.pmod("name_hash", other_tiles)
-    )
+    is_zoned = (F.col("uses") >= _BUSY_ZONES * size) & F.col("zone").isNotNull()
+
+    def tiles(uses: Column) -> Column:
+        per_zone = F.ceil(uses / (_BUSY_ZONES * size))
+        return F.when(is_zoned, zones.ZONES * per_zone).otherwise(F.ceil(uses / size))
+
+    # With zones, the number of tiles is a multiple of theirs, so the remainder keeps the zone.
+    ticket = F.shiftrightunsigned("name_hash", 16)
+    ticket = F.when(is_zoned, ticket * zones.ZONES + F.col("zone")).otherwise(ticket)
+    counts = {"name_tiles": F.col("uses") - F.col("other_uses"), "other_tiles": F.col("other_uses")}
+    anchors = anchors.withColumns({name: tiles(uses) for name, uses in counts.items()})
+    name_tiles, other_tiles = map(F.col, counts)
+    own = F.when(~F.col("is_other"), F.pmod(ticket, name_tiles))
+    anchors = anchors.withColumn("own", own.otherwise(name_tiles + F.pmod(ticket, other_tiles)))
+    own = F.col("own")
+
+    def may_match(tile: Column) -> Column:
+        return zones.can_be_similar(F.col("zone"), tile % zones.ZONES, SIMILARITY_FLOOR_PCT)
 
     def each_tile(first: Column, last: Column) -> Column:
         return F.explode(F.when(first <= last, F.sequence(first, last)))
@@ -233,9 +252,11 @@ def _tiled_sides(anchors: DataFrame, among_names: bool, size: int) -> tuple[Data
     columns = each_tile(own if among_names else name_tiles, name_tiles + other_tiles - 1)
     rows = each_tile(F.lit(0), F.least(own, name_tiles - 1))
     right = anchors if among_names else anchors.where("is_other")
+    left = anchors.where("NOT is_other").withColumns({"tile_row": own, "tile_column": columns})
+    right = right.withColumns({"tile_row": rows, "tile_column": own})
     return (
-        anchors.where("NOT is_other").withColumns({"tile_row": own, "tile_column": columns}),
-        right.withColumns({"tile_row": rows, "tile_column": own}),
+        left.where(~is_zoned | may_match(F.col("tile_column"))),
+        right.where(~is_zoned | may_match(F.col("tile_row"))),
     )
 
 

@@ -6,13 +6,13 @@ All company names are made up for the tests.
 import random
 from dataclasses import replace
 from difflib import SequenceMatcher
-from itertools import combinations
+from itertools import combinations, product
 from math import ceil
 
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.operators import candidates
+from ebbline.operators import candidates, zones
 from ebbline.operators.candidates import APPROXIMATE, EXHAUSTIVE
 from ebbline.operators.matching import find_added_duplicates, find_duplicates, grade_pairs
 from ebbline.queries.names import duplicate_pairs, duplicate_pairs_approx
@@ -169,3 +169,25 @@ def test_approximate_search_brings_each_pair_together_once(spark):
         for search in (APPROXIMATE, EXHAUSTIVE)
     )
     assert len(approximate) == len(set(map(frozenset, approximate))) <= len(exhaustive)
+
+
+def test_zones_rule_out_only_what_lengths_and_places_do(spark):
+    cells = [(length, head) for length in [*range(1, 30), 109, 200] for head in range(length + 1)]
+    placed = frame(spark, cells, "length int, head int")
+    placed = placed.withColumn("zone", zones.zone(F.col("length"), F.col("head")))
+    zone_pairs = spark.range(zones.ZONES**2).select(
+        F.floor(F.col("id") / zones.ZONES).alias("one"), (F.col("id") % zones.ZONES).alias("other")
+    )
+    allowed = set(rows_of(zone_pairs.where(zones.can_be_similar(F.col("one"), F.col("other"), 70))))
+    assert len(allowed) < zones.ZONES**2 / 3
+    cells = rows_of(placed)
+    for (length, head, one), (other_length, other_head, other) in product(cells, repeat=2):
+        matched = min(head, other_head) + min(length - head, other_length - other_head)
+        assert (one, other) in allowed or 200 * matched <= 70 * (length + other_length)
+
+
+def test_zones_lose_no_pair_among_names_or_with_added_ones(spark):
+    names, search = sorted(NAME_SETS["few letters"]), replace(EXHAUSTIVE, tile_size=3)
+    seen, added = as_frame(spark, names[::2]), as_frame(spark, names[1::2])
+    found = find_duplicates(seen, (), search).union(find_added_duplicates(added, seen, (), search))
+    assert_same_table(found, all_pairs_graded(spark, names))
