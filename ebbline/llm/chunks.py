@@ -18,6 +18,11 @@ _NEW_CHUNKS_BYTES = 2**19
 _INTEGERS = pa.list_(pa.int32())
 
 _STOP_MARKS = b".,;:!?"
+# Bits for each byte: 1 is white space and 2 a stop mark; 4 and 8 may come before a cut at these.
+_MARKS = bytes(
+    1 if byte in SPACE_BYTES else 4 | 2 * (byte in _STOP_MARKS) | 8 * bytes([byte]).isalpha()
+    for byte in range(256)
+)
 # Unicode's white space beyond ASCII.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
@@ -30,10 +35,9 @@ def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     place, nor look back over it.
     """
     data, offsets = flat_bytes(texts)
-    is_space, is_stop = (_is_among(data, marks) for marks in (SPACE_BYTES, _STOP_MARKS))
-    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    marks = np.frombuffer(data.tobytes().translate(_MARKS), np.uint8)
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = is_space[1:] & ~is_space[:-1] | is_stop[1:] & is_letter[:-1]
+    starts[1:-1] = marks[:-1] // 4 & marks[1:]
 
     doubtful = np.flatnonzero(starts[1:] & (data >= 0x80))
     endings = sum(data.take(doubtful - n, mode="clip").astype(np.int32) << 8 * n for n in range(3))
@@ -45,10 +49,6 @@ def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binaries(data, cuts), np.searchsorted(cuts, offsets)
 
 
-def _is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
-    return np.logical_or.reduce([data == byte for byte in wanted])
-
-
 class ChunkMemo:
     """Maps texts to lists of integers chunk by chunk, and remembers the lists of common chunks.
 

@@ -14,9 +14,11 @@ with little-endian numbers:
 
 from __future__ import annotations
 
+import itertools
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,7 @@ _MAGIC = b"EBH1"
 _HEADER = "<4sIIQQ"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
 _TOKENS_AT_ONCE = 2**20
+_WORDS_PER_CALL = 64
 
 # Has every kind of place at which texts are cut into chunks.
 _PROBE = "One word, it's 12345.\n\nNext: a.b  c\t\td;\r\n e!? Éa \N{COMBINING TILDE}x  y... 'll \n"
@@ -121,8 +124,9 @@ class TokenFile:
         if body[:4] != _MAGIC or zlib.crc32(body) != int.from_bytes(content[-4:], "little"):
             raise InvalidInputError("Not a token file, or a damaged one")
         _, self.block_tokens, ids, documents, blocks = struct.unpack_from(_HEADER, body)
-        cuts = np.cumsum([struct.calcsize(_HEADER), ids, documents * _DOCUMENT.itemsize, 8 * blocks])
-        _, lengths, index, checkpoints, self._data = np.split(np.frombuffer(body, np.uint8), cuts)
+        sizes = [struct.calcsize(_HEADER), ids, documents * _DOCUMENT.itemsize, 8 * blocks]
+        sections = np.split(np.frombuffer(body, np.uint8), np.cumsum(sizes))
+        _, lengths, index, checkpoints, self._data = sections
         index = index.view(_DOCUMENT)
         self.doc_ids = pa.array(index["doc_id"].copy(), mask=~index["has_id"])
         self.n_tokens = index["n_tokens"].copy()
@@ -141,14 +145,29 @@ def _text_encoder(settings: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer = Tokenizer.from_str(settings)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    memo = ChunkMemo(encode)
-    if memo(pa.array([_PROBE])).to_pylist() == encode([_PROBE]):
+    memo = ChunkMemo(partial(_encode_chunks, tokenizer))
+    if memo(pa.array([_PROBE])).to_pylist() == [_ids(tokenizer, _PROBE)]:
         return memo
-    return lambda texts: pa.array((encode([t.as_py()])[0] for t in texts), pa.list_(pa.int32()))
+    return lambda texts: pa.array((_ids(tokenizer, t.as_py()) for t in texts), pa.list_(pa.int32()))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> list[list[int]]:
+    """A call costs more than a word, so words are strung together and parted by token offsets."""
+    words = [chunk for chunk in chunks if chunk[0] in " \n" and not chunk[-1].isspace()]
+    parted = {}
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        group = words[first : first + _WORDS_PER_CALL]
+        found = tokenizer.encode("".join(group), add_special_tokens=False)
+        ids, tokens_up_to = found.ids, {end: n for n, (_, end) in enumerate(found.offsets, 1)}
+        cuts = [0, *map(tokens_up_to.get, itertools.accumulate(map(len, group)))]
+        if None not in cuts:
+            parts = (ids[start:end] for start, end in itertools.pairwise(cuts))
+            parted.update(zip(group, parts, strict=True))
+    return [parted.get(chunk) or _ids(tokenizer, chunk) for chunk in chunks]
 
 
 def _tokenize(docs: DataFrame, settings: str, end_id: int, id_type: np.dtype) -> DataFrame:

@@ -2,6 +2,7 @@ import zlib
 from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from ebbline.errors import InvalidInputError, MissingInputError
-from ebbline.llm import queries
+from ebbline.llm import queries, token_files
 from ebbline.llm.arrays import offsets_of
 from ebbline.llm.huffman import HuffmanCode, block_sizes, code_lengths
 from ebbline.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -61,15 +62,27 @@ def test_every_block_decodes_on_its_own(counts, limit):
         assert alone.tolist() == ids[firsts[block] : firsts[block + 1]].tolist()
 
 
+ENCODER = token_files._text_encoder(LIBRARY.to_str())
+# Characters that normalizing composes, reorders, expands or replaces.
+UNSTABLE = [*" \n\t\xa0.,'se1İΣ", *map(chr, [0x301, 0x323, 0x344, 0x958, 0x1100, 0x1161, 0x212B])]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text() | st.text(UNSTABLE, min_size=30), min_size=1, max_size=5))
+def test_encoding_by_chunks_equals_encoding_whole_texts(texts):
+    assert ENCODER(pa.array(texts)).to_pylist() == [ids_of(text)[:-1] for text in texts]
+
+
 def test_odd_rows_come_back_in_order_from_many_files(spark, scattered, tmp_path):
     rows = odd_rows() + [(-n, prose(n, 40)) for n in range(1, 40)] + [(-7, "again")] * 60
     path = tmp_path / "tokens"
     write_token_files(texts_frame(spark, rows), str(path), FILE, 1, block_tokens=16, file_bytes=900)
     stored = read_token_files(spark, str(path)).orderBy("start").collect()
 
-    assert in_order((r.doc_id, r.token_ids) for r in stored) == in_order((i, ids_of(t)) for i, t in rows)
+    expected = in_order((doc_id, ids_of(text)) for doc_id, text in rows)
+    assert in_order((r.doc_id, r.token_ids) for r in stored) == expected
     assert [r.doc_id for r in stored] == [*sorted(i for i, _ in rows if i is not None), None, None]
-    assert [r.start for r in stored] == list(accumulate((r.n_tokens for r in stored[:-1]), initial=0))
+    assert [r.start for r in stored] == [0, *accumulate(r.n_tokens for r in stored[:-1])]
 
     files = [TokenFile(file.read_bytes()) for file in sorted(path.glob("*.huf"))]
     stream = np.concatenate([file.token_ids(slice(0, len(file.doc_ids))) for file in files])
