@@ -66,6 +66,8 @@ class ChunkMemo:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the lists of its chunks joined."""
+        # The memo is copied as it grows, and Arrow's allocator would hold on to the old copies.
+        pa.default_memory_pool().release_unused()
         chunks, offsets = cut_into_chunks(texts)
         encoded = chunks.dictionary_encode()
         entries = self._remember(encoded.dictionary)
