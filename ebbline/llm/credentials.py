@@ -46,7 +46,7 @@ _VALUES = r""""([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;:)\]}])"""
 _CONTEXTS = rf"(?i)(?:{_LEADS})[ \t]*(?:{_VALUES})|://[^\s:/@]*:([^\s/@]+)@"
 _CONTEXT = re.compile(_CONTEXTS, re.ASCII)
 # Variables, templates, markers and calls stand for a secret without being one.
-_REFERENCE = re.compile(r"[$%]?[{(<\[]|\$[A-Z_]+$|[A-Za-z_.]+[(\[](?:[\w.]*$|\))")
+_STAND_IN = re.compile(r"[$%]?[{(<\[]|\$[A-Z_]+$|[A-Za-z_.]+[(\[](?:[\w.]*$|\))")
 _SUSPECT = f"{_CONTEXTS}|{_ASSIGN}|AKIA|[0-9a-f]{{24}}"
 
 _MIN_OCCURRENCES = 5
@@ -135,7 +135,7 @@ def _secrets_in(text: str, guesser: Guesser, min_bits: float) -> list[tuple]:
                 is_covered[start:end] = True
     for match in _CONTEXT.finditer(text):
         start, end = match.span(match.lastindex)
-        if not is_covered[start:end].all() and not _REFERENCE.match(text[start:end]):
+        if not is_covered[start:end].all() and not _STAND_IN.match(text[start:end]):
             spans.append(("guess", start, end))
 
     spans.sort(key=lambda span: (span[1], KINDS.index(span[0])))

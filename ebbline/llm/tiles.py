@@ -90,14 +90,15 @@ def map_tiles(
     return map_partitions(ordered, run, schema)
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, links_per_task: int = EDGES_PER_CHUNK) -> DataFrame:
     """Each ``node`` of stored ``links`` (node, other), with the least one it reaches as ``label``.
 
-    The links are packed into tasks of one chunk each, as fuller chunks save passes.
+    Tasks first collapse about ``links_per_task`` each; the fuller they are, the fewer passes of
+    joins it takes to connect their results.
     """
-    tasks = max(math.ceil(links.count() / EDGES_PER_CHUNK), 1)
+    tasks = max(math.ceil(links.count() / links_per_task), 1)
     pairs = links.select("node", "other").coalesce(tasks).toDF("customer1", "customer2")
-    return connected_components(pairs).toDF("node", "label")
+    return connected_components(pairs, edges_per_chunk=links_per_task).toDF("node", "label")
 
 
 def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:

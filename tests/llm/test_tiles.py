@@ -3,7 +3,7 @@ from itertools import combinations
 
 import numpy as np
 
-from ebbline.llm.tiles import map_tiles, tiles_across_labels
+from ebbline.llm.tiles import components, map_tiles, tiles_across_labels
 from tests.support import frame, rows_of
 
 
@@ -39,3 +39,10 @@ def test_tiles_arrive_whole_across_arrow_batches(spark, settings):
     tiles = frame(spark, rows, "tile long, node long, weight long")
     sizes = map_tiles(tiles, lambda _, offsets: [np.diff(offsets)], "size long", 10)
     assert rows_of(sizes) == [(size,) for size in range(1, 20)]
+
+
+def test_components_are_joined_up_across_tasks(spark, scattered):
+    chain, star = [(n + 1, n) for n in range(12)], [(n, 100) for n in range(101, 160)]
+    links = frame(spark, chain + star, "node long, other long").repartition(8)
+    expected = [(n, 0) for n in range(13)] + [(n, 100) for n in range(100, 160)]
+    assert rows_of(components(links, links_per_task=10)) == expected
