@@ -1,4 +1,4 @@
-"""No decision of a reviewer is lost or overlooked. All names are made up for the tests."""
+"""No decision on a name is lost or overlooked. All names are made up for the tests."""
 
 from pathlib import Path
 
