@@ -91,7 +91,8 @@ class ChunkMemo:
             pa.array(self._compute(list(strings[part].to_numpy(zero_copy_only=False))), _INTEGERS)
             for part in portions(row_sizes(new), _NEW_CHUNKS_BYTES)
         ]
-        self._chunks = pa.chunked_array([*self._chunks.chunks, new])
+        parts = [*self._chunks.chunks, new]
+        self._chunks = pa.chunked_array([pa.concat_arrays(parts)] if len(parts) > 64 else parts)
         self._lists = pa.concat_arrays([self._lists, *results])
         self._uses = np.pad(self._uses, (0, len(new)))
         self._uses[entries] += 1
