@@ -117,7 +117,7 @@ def validate(args: Namespace, outputs: Outputs) -> Version:
 def check(args: Namespace, outputs: Outputs) -> Version:
     """Find where a run would reject, lose or double revenue, and mistakes in the master."""
     master = customers.master_in_force(outputs, args.master)
-    files = None if is_parquet(args.input) else Listing.of(outputs.spark, args.input)
+    files = _uploads(args, outputs)
     rows = read_sheet_rows(outputs.spark, args.input, files, args.store)
     return publish_checks(rows, outputs, master, files and copies_among(files))
 
@@ -345,8 +345,14 @@ def _merge(args: Namespace) -> Merge:
     return Merge.HIGH_ROWS if args.high_rows_only else Merge.WHOLE_NAMES
 
 
+def _uploads(args: Namespace, outputs: Outputs) -> Listing | None:
+    if is_parquet(args.input):
+        return None
+    return Listing.of(outputs.spark, args.input, output=outputs.folder)
+
+
 def _sheet_rows(args: Namespace, outputs: Outputs) -> DataFrame:
-    return read_sheet_rows(outputs.spark, args.input, store=args.store)
+    return read_sheet_rows(outputs.spark, args.input, _uploads(args, outputs), args.store)
 
 
 def _loaded(args: Namespace, outputs: Outputs) -> Loaded:

@@ -65,7 +65,7 @@ def run_all(
     listing, master_stamp = concurrently(
         spark,
         [
-            lambda: Listing.of(spark, settings.input),
+            lambda: Listing.of(spark, settings.input, output=settings.output),
             lambda: settings.master and stamp_master(spark, settings.master),
         ],
     )

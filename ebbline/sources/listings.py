@@ -40,23 +40,28 @@ class Listing:
     files: DataFrame
 
     @classmethod
-    def of(cls, spark: SparkSession, path: str, what: str = "Input") -> Listing:
+    def of(
+        cls, spark: SparkSession, path: str, what: str = "Input", output: str | None = None
+    ) -> Listing:
         """One file, or all in a folder and its subfolders, with ``size`` and ``modified_at``.
 
         The folders of each level are listed side by side. Only what writers leave beside their
         files is left out: an empty ``_SUCCESS``, checksums, and this library's unfinished files.
+        So is the job's own ``output`` folder, should it lie inside.
         """
         location = Location(spark, path).require(what)
         if location.is_file():
             folder, _, name = str(location).rpartition("/")
             return cls.of_names(spark, folder, [name])
+        own = str(Location(spark, output)).removeprefix(f"{location}/") if output else ""
         levels, folders = [], _paths(spark, [""])
         while True:
             entries = materialize(_entries(folders, str(location), inside=True))
             levels.append(entries.where("NOT is_folder").drop("is_folder"))
-            if entries.where("is_folder").isEmpty():
+            below = entries.where(F.col("is_folder") & (F.col("path") != own))
+            if below.isEmpty():
                 return cls(str(location), reduce(DataFrame.union, levels))
-            folders = _dealt_out(entries.where("is_folder"))
+            folders = _dealt_out(below)
 
     @classmethod
     def of_names(cls, spark: SparkSession, folder: str, names: Sequence[str]) -> Listing:

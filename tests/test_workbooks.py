@@ -87,6 +87,14 @@ def test_every_file_is_loaded_or_rejected_whatever_its_name_and_place(spark, tmp
     assert detail.notes["repeated_uploads"] == len(names) - 1
 
 
+def test_an_output_folder_among_the_uploads_is_no_input(spark, tmp_path):
+    for name in ("a.xlsx", "out/master/b", "outer/c"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+    files = Listing.of(spark, str(tmp_path), output=f"{tmp_path}/out/").files
+    assert rows_of(files.select("path")) == [("a.xlsx",), ("outer/c",)]
+
+
 def test_a_listed_file_that_will_not_open_counts_as_unreadable(spark, tmp_path):
     files = Listing(str(tmp_path), frame(spark, [("gone.xlsx",)], "path string")).read()
     assert rows_of(decode_files(files)) == [("gone.xlsx", None, None, None)]
