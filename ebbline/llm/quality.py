@@ -3,28 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import pairwise
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ebbline.llm.arrays import hash_together, name_rows, offsets_of, portions
 from ebbline.llm.batches import PORTION_BYTES, Columns, computed, once_per_worker, row_sizes
 from ebbline.llm.columns import with_fields
 from ebbline.llm.texts import whole_text
 from ebbline.llm.words import SPACE_BYTES, Words
-from ebbline.session import concurrently, temporary_spools
+from ebbline.session import materialize
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -38,6 +32,8 @@ BUCKET_BITS = 18
 LONGEST_CHARACTER_GRAM = 4
 _CHARACTER_MULTIPLIER = np.uint32(0x9E3779B1)
 _FOLDS = 3
+_EPOCHS = 15
+_FIT = "weights array<double>, margins array<double>, labels array<double>"
 
 _ASSESSMENT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -59,37 +55,39 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, regularization: float = 0.05
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = 3000,
+    penalty: float = 0.003,
+    bag_bytes: int = 2**24,
 ) -> QualityModel:
     """Learn from at most ``sample_rows`` documents with ``labels`` (doc_id, quality 0 or 1).
 
-    The sample is chosen by a hash of the id. Three regressions each leave out a third of it; their
-    mean is the model, and Platt scaling on the left-out scores calibrates it. Copies of a text are
-    always left out together. Labels that say nothing about the texts thus give the base rate.
+    The sample is chosen by a hash of the id and dealt into bags of about ``bag_bytes`` of text at
+    most. For each bag, three tasks fit a regression with an L2 ``penalty`` and each leave out a
+    third. The mean of all fits is the model, and Platt scaling on the left-out scores calibrates
+    it. Copies of a text are left out together, so labels that say nothing give the base rate.
 
     A document counts once, with the label that most of its rows give. Ties, null labels, null ids
     and labels of unknown documents are ignored. Without examples of both kinds in two of the
     thirds nothing can be learned, and the model accepts every text.
     """
-    spark, fold = docs.sparkSession, F.col("fold")
-    with temporary_spools(spark) as spool:
-        examples = spool(_examples(_labelled_sample(docs, labels, sample_rows)))
-        folds = examples.groupBy("label").agg(F.count_distinct("fold").alias("folds"))
-        if folds.where("folds > 1").count() < 2:
-            return QualityModel(np.zeros(2**BUCKET_BITS), math.inf)
-
-        examples = examples.coalesce(math.ceil(spark.sparkContext.defaultParallelism / _FOLDS))
-        learner = LogisticRegression(regParam=regularization, maxIter=20, tol=1e-4)
-        fits = [partial(learner.copy().fit, examples.where(fold != n)) for n in range(_FOLDS)]
-        models = concurrently(spark, fits)
-        left_out = [model.transform(examples.where(fold == n)) for n, model in enumerate(models)]
-        margin = vector_to_array("rawPrediction")[1]
-        scores = sorted(reduce(DataFrame.union, left_out).select(margin, "label").collect())
-
+    sample = materialize(_labelled_sample(docs, labels, sample_rows))
+    size, folds = F.sum(F.octet_length("text")), F.count_distinct("fold")
+    kinds = sample.groupBy("label").agg(size.alias("size"), folds.alias("folds")).collect()
+    if sum(kind.folds > 1 for kind in kinds) < 2:
+        return QualityModel(np.zeros(2**BUCKET_BITS), math.inf)
+
+    bag = F.pmod(F.hash("text"), sum(kind.size for kind in kinds) // bag_bytes + 1)
+    tasks = {"bag": bag, "left_out": F.explode(F.lit(list(range(_FOLDS))))}
+    dealt = sample.withColumns(tasks).groupBy(*tasks)
+    fits = materialize(dealt.applyInArrow(lambda rows: _fit_bag(rows, penalty), _FIT))
+
+    means = fits.select(F.posexplode("weights")).groupBy("pos").agg(F.avg("col").alias("weight"))
+    weights = means.toArrow().sort_by("pos")["weight"].to_numpy()
+    scores = sorted(fits.select(F.inline(F.arrays_zip("margins", "labels"))).collect())
     slope, shift = platt_scaling(*np.array(scores).T)
-    weights = np.mean([model.coefficients.toArray() for model in models], axis=0)
-    bias = np.mean([model.intercept for model in models])
-    return QualityModel(slope * weights, float(slope * bias + shift))
+    return QualityModel(slope * weights[:-1], float(slope * weights[-1] + shift))
 
 
 def assess_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -134,6 +132,30 @@ def ngram_features(texts: pa.Array, words: Words) -> Iterator[tuple[np.ndarray,
         yield buckets, np.sqrt(counts / max(counts.sum(), 1))
 
 
+def fit_logistic(
+    examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, penalty: float
+) -> np.ndarray:
+    """The weights with the least summed log loss plus ``penalty`` times half their squares.
+
+    ``examples`` are (buckets, values), and may use one bucket beyond the n-grams' for a bias. This
+    is dual coordinate descent (Yu, Huang and Lin, 2011): the weights are a sum of the examples, and
+    each step gives one of them the share that equals its remaining error.
+    """
+    weights, shares = np.zeros(2**BUCKET_BITS + 1), [0.0] * len(examples)
+    generator, signs = np.random.default_rng(0), (2 * labels - 1).tolist()
+    for row in chain.from_iterable(generator.permutation(len(examples)) for _ in range(_EPOCHS)):
+        buckets, values = examples[row]
+        current, pull = weights[buckets], float(values @ values) / penalty
+        margin_without = signs[row] * float(current @ values) - pull * shares[row]
+        share = 0.5
+        for halvings in range(2, 24):
+            is_high = math.log(share / (1 - share)) + margin_without + pull * share > 0
+            share += -(0.5**halvings) if is_high else 0.5**halvings
+        weights[buckets] = current + signs[row] * (share - shares[row]) / penalty * values
+        shares[row] = share
+    return weights
+
+
 def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The slope and shift that turn ``margins`` into log-odds (Platt, 1999). No slope is negative.
 
@@ -171,23 +193,20 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Da
     return sample.select(F.round("vote").alias("label"), fold.alias("fold"), "text")
 
 
-def _examples(sample: DataFrame) -> DataFrame:
-    """The sample with each text as a sparse vector of ``features``."""
-    schema = StructType.fromDDL("label double, fold long").add("features", VectorUDT())
-    vector = to_arrow_schema(schema).field("features").type
-
-    def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(row_sizes(batch["text"]), PORTION_BYTES):
-                texts = batch["text"][part]
-                vectors = [
-                    (0, 2**BUCKET_BITS, buckets.astype(np.int32), values)
-                    for buckets, values in ngram_features(texts, Words(texts))
-                ]
-                rest = batch[part].drop_columns("text")
-                yield rest.append_column("features", pa.array(vectors, vector))
-
-    return sample.mapInArrow(featurize, schema)
+def _fit_bag(rows: pa.Table, penalty: float) -> pa.Table:
+    """One row: the ``weights`` learned without one fold, and that fold's ``margins`` and labels."""
+    rows = rows.sort_by([("text", "ascending"), ("label", "ascending")])
+    texts, labels = rows["text"].combine_chunks(), rows["label"].to_numpy()
+    examples = [
+        (np.append(buckets, np.uint32(2**BUCKET_BITS)), np.append(values, 1).astype(np.float32))
+        for part in portions(row_sizes(texts), PORTION_BYTES)
+        for buckets, values in ngram_features(texts[part], Words(texts[part]))
+    ]
+    is_left_out = pc.equal(rows["fold"], rows["left_out"]).to_numpy()
+    weights = fit_logistic(list(compress(examples, ~is_left_out)), labels[~is_left_out], penalty)
+    margins = [weights[buckets] @ values for buckets, values in compress(examples, is_left_out)]
+    columns = {"weights": weights, "margins": margins, "labels": labels[is_left_out]}
+    return pa.table({name: [np.array(values, float)] for name, values in columns.items()})
 
 
 def _assessment(spark: SparkSession, model: QualityModel) -> Column:

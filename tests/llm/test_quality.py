@@ -13,6 +13,7 @@ from ebbline.llm.quality import (
     QualityModel,
     assess_quality,
     drop_low_quality,
+    fit_logistic,
     ngram_features,
     platt_scaling,
     train_quality_model,
@@ -74,6 +75,15 @@ def test_features_have_length_one_and_do_not_depend_on_the_batch():
         assert values @ together[row][1] == pytest.approx(1)
 
 
+def test_the_fit_leaves_no_slope_in_the_penalized_loss():
+    rng = np.random.default_rng(0)
+    inputs = rng.normal(size=(200, 5)) / 3
+    labels = (inputs[:, 0] + rng.normal(size=200) / 5 > 0).astype(float)
+    weights = fit_logistic([(np.arange(5), row) for row in inputs], labels, penalty=1.0)[:5]
+    errors = labels - 1 / (1 + np.exp(-inputs @ weights))
+    assert inputs.T @ errors == pytest.approx(weights, abs=1e-3)
+
+
 def test_platt_scaling_finds_the_true_odds():
     rng = np.random.default_rng(0)
     margins = rng.normal(size=20_000)
@@ -86,7 +96,7 @@ def test_platt_scaling_finds_the_true_odds():
 def test_held_out_documents_get_right_verdicts_and_honest_probabilities(spark, large_sample):
     docs, labels = (read_corpus_table(spark, large_sample, t) for t in ("documents", "labels"))
     labelled = docs.join(labels, "doc_id").withColumn("held_out", F.crc32("text") % 2 == 0)
-    model = train_quality_model(docs, labelled.where("NOT held_out"), sample_rows=600)
+    model = train_quality_model(docs, labelled.where("NOT held_out"), 600, bag_bytes=10**6)
     judged = assess_quality(labelled.where("held_out"), model).drop("text").toPandas()
     passed = judged[~judged.base_failed]
     assert passed.kept[passed.quality == 1].mean() > 0.995
