@@ -22,6 +22,7 @@ from ebbline.llm.batches import Columns, computed, map_partitions, once_per_work
 from ebbline.llm.columns import unused_name
 from ebbline.llm.guessing import MAX_WORD, MIN_WORD, Guesser
 from ebbline.llm.texts import whole_text
+from ebbline.session import materialize
 
 KINDS = ("assign", "access", "hex", "guess")
 PLACEHOLDER = "[REDACTED]"
@@ -74,8 +75,15 @@ def common_words(docs: DataFrame, count: int = 30_000) -> list[str]:
     tallies = map_partitions(texts, tally, "word string, uses long")
     words = tallies.where(F.length("word").between(MIN_WORD, MAX_WORD))
     totals = words.groupBy("word").agg(F.sum("uses").alias("uses"))
-    frequent = totals.where(F.col("uses") >= _MIN_OCCURRENCES).orderBy(F.desc("uses"), "word")
-    return [row.word for row in frequent.limit(count).collect()]
+    totals = materialize(totals.where(F.col("uses") >= _MIN_OCCURRENCES))
+
+    # Every task would send in a top list of its own, unless a histogram first shows where it ends.
+    level, higher = F.floor(8 * F.log2("uses")), 0
+    for lowest, found in sorted(totals.groupBy(level).count().collect(), reverse=True):
+        if (higher := higher + found) >= count:
+            totals = totals.where(level >= lowest)
+            break
+    return [row.word for row in totals.orderBy(F.desc("uses"), "word").take(count)]
 
 
 def find_secrets(

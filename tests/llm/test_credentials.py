@@ -107,6 +107,11 @@ def test_the_corpus_teaches_ordinary_words_but_not_a_much_copied_password(spark)
     assert secrets_by_text(spark, texts, None) == expected
 
 
+def test_only_the_most_frequent_words_are_kept(spark):
+    texts = ["rare " * 5, "tie " * 9, "also " * 9, "top " * 40]
+    assert common_words(texts_frame(spark, list(enumerate(texts))), count=2) == ["top", "also"]
+
+
 def test_redaction_changes_only_the_secrets_and_the_length(spark):
     long_value = "".join(random.Random(0).choices(string.ascii_letters, k=50_000))
     texts = {
