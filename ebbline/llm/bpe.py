@@ -42,17 +42,24 @@ def read_ranks(path: str) -> Ranks:
     return ranks
 
 
-def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, with_decoded: bool = False) -> DataFrame:
     """Add ``token_ids``: the whole text's tokens, as tiktoken's ``encode_ordinary`` gives them.
 
+    ``with_decoded`` also does what `decode` does, in the same Python worker and so in less memory.
+
     The strings of special tokens are ordinary text. A null or empty text has no tokens. Every row
     is encoded on its own, without a shuffle, so repeated rows and null ids pass through. Other
-    columns stay, except one that is called ``token_ids``.
+    columns stay, unless they have the name of a new one.
     """
     memo = once_per_worker(docs.sparkSession, lambda known: ChunkMemo(Merger(known).encode), ranks)
-    schema = "token_ids array<int>"
-    ids = computed(lambda texts: [memo()(texts)], whole_text(), schema, MEMO_PORTION_BYTES)
-    return with_fields(docs, ids)
+    vocabulary = once_per_worker(docs.sparkSession, _tokens_by_id, ranks) if with_decoded else None
+
+    def tokenize(texts: pa.Array) -> Columns:
+        token_ids = memo()(texts)
+        return [token_ids, _joined(token_ids, vocabulary())] if with_decoded else [token_ids]
+
+    schema = "token_ids array<int>, decoded binary" if with_decoded else "token_ids array<int>"
+    return with_fields(docs, computed(tokenize, whole_text(), schema, MEMO_PORTION_BYTES))
 
 
 def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
@@ -63,16 +70,20 @@ def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
     """
     vocabulary = once_per_worker(rows.sparkSession, _tokens_by_id, ranks)
 
-    def join_tokens(token_ids: pa.ListArray) -> Columns:
-        ids, offsets = token_ids.flatten().fill_null(-1).to_numpy(), token_ids.offsets.to_numpy()
-        tokens = vocabulary().take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary()))))
-        if tokens.null_count:
-            raise InvalidInputError("A token id is null or not in the vocabulary")
-        data, token_offsets = flat_bytes(tokens)
-        return [binaries(data, token_offsets[offsets - offsets[0]])]
+    def look_up(token_ids: pa.ListArray) -> Columns:
+        return [_joined(token_ids, vocabulary())]
 
     ids = F.coalesce("token_ids", F.array())
-    return with_fields(rows, computed(join_tokens, ids, "decoded binary", portion=2**18))
+    return with_fields(rows, computed(look_up, ids, "decoded binary"))
+
+
+def _joined(token_ids: pa.ListArray, vocabulary: pa.Array) -> pa.Array:
+    ids, offsets = token_ids.flatten().fill_null(-1).to_numpy(), token_ids.offsets.to_numpy()
+    tokens = vocabulary.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary))))
+    if tokens.null_count:
+        raise InvalidInputError("A token id is null or not in the vocabulary")
+    data, token_offsets = flat_bytes(tokens)
+    return binaries(data, token_offsets[offsets - offsets[0]])
 
 
 def _tokens_by_id(ranks: Ranks) -> pa.Array:

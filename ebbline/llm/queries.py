@@ -108,10 +108,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids, and of the bytes that they decode to."""
-    ranks = corpus.bpe_ranks()
-    encoded = bpe.encode(_texts(spark, data_dir), ranks).drop("text")
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(encoded, ranks).select(
+    return bpe.encode(_texts(spark, data_dir), corpus.bpe_ranks(), with_decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),
