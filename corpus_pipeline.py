@@ -42,8 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's doc_id, source and token ids, and whether these decode to its text."""
-    ranks = corpus.bpe_ranks()
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.encode(docs, corpus.bpe_ranks(), with_decoded=True).select(
         "doc_id",
         "source",
         F.size("token_ids").cast("long").alias("n_tokens"),
