@@ -1,4 +1,8 @@
-"""Running NumPy code inside tasks, on portions of Arrow batches that keep its memory bounded."""
+"""Running NumPy code inside tasks, on portions of Arrow batches that keep its memory bounded.
+
+Unless the session sets a size for Arrow batches, using this module lowers it. That changes no
+result; at Spark's default, the JVM and the worker of one task hold hundreds of MB between them.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, TypeVar
@@ -18,6 +22,7 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 
 PORTION_BYTES = 2**20
 _ROW_BYTES = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_800_000
 
 
 def computed(
@@ -30,6 +35,7 @@ def computed(
 
     The values are strings, binaries or lists and never null. No other column leaves the JVM.
     """
+    _limit_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -46,6 +52,7 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain lists of columns."""
+    _limit_batches(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,6 +96,11 @@ def row_sizes(values: pa.Array) -> np.ndarray:
     return length(values).to_numpy() + _ROW_BYTES
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
