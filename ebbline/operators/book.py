@@ -38,20 +38,21 @@ class Book:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        """One row per book: ``months`` (date, total) in order, their count, start and end.
+        """One row per book: ``months`` (date, total) in order, their count and ends, ``records``.
 
         ``running_total`` is the cumulative revenue before the first month and after each. The row
         grows with the time that a book covers, not with its customers.
         """
         return materialize(
             self.revenue.groupBy(*self.by, "date")
-            .agg(F.sum("revenue").alias("total"))
+            .agg(F.sum("revenue").alias("total"), F.count("*").alias("records"))
             .groupBy(*self.by)
             .agg(
                 F.sort_array(F.collect_list(F.struct("date", "total"))).alias("months"),
                 F.count("*").cast("int").alias("month_count"),
                 F.min("date").alias("data_start"),
                 F.max("date").alias("data_end"),
+                F.zeroifnull(F.sum("records")).alias("records"),
             )
             .withColumn("running_total", running_sums("months.total", MONEY_SUM))
         )

@@ -13,7 +13,7 @@ from ebbline.functions.months import months_apart
 from ebbline.operators.book import Book
 from ebbline.operators.comparison import compare_summaries
 from ebbline.operators.concentration import rolling_concentration, trailing_leaders
-from ebbline.operators.revenue import describe, monthly_revenue
+from ebbline.operators.revenue import monthly_revenue
 from ebbline.operators.summary import TOP_LISTS, classify, customer_summary, top_customers
 from ebbline.plans.outputs import Outputs
 from ebbline.session import concurrently, materialize
@@ -86,12 +86,12 @@ def publish_analytics(
     The version notes the date range and the numbers of months, records and customers. With
     ``count_warmup``, top-ten persistence also counts the months before the first full window.
     """
+    book = Book(detail)
     with outputs.analytics.publishing(count_warmup=count_warmup) as version:
-        steps = [
-            lambda: write_analytics(version, Book(detail), thresholds, progress, count_warmup),
-            lambda: version.notes.update(describe(detail).first().asDict()),
-        ]
-        concurrently(outputs.spark, steps)
+        write_analytics(version, book, thresholds, progress, count_warmup)
+        facts = book.calendar.select("data_start", "data_end", "month_count", "records").first()
+        names = ["data_start_date", "data_end_date", "months", "records", "customers"]
+        version.notes.update(zip(names, [*facts, book.stored_histories.count()], strict=True))
     return version
 
 
