@@ -23,7 +23,7 @@ from ebbline.plans.loading import REJECTED, Loaded, load_sheets, validate_sheets
 from ebbline.plans.outputs import Outputs
 from ebbline.plans.per_workbook import publish_per_workbook
 from ebbline.queries import find_query
-from ebbline.session import build_session, temporary_spools
+from ebbline.session import build_session, job_spools
 from ebbline.sources.details import read_detail
 from ebbline.sources.listings import Listing
 from ebbline.sources.tables import is_parquet, read_parquet
@@ -318,7 +318,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("--high-rows-only needs --merge")
     try:
         spark = SparkSession.getActiveSession() or build_session()
-        with temporary_spools(spark, drop_shuffles=False) as args.store:
+        with job_spools(spark, drop_shuffles=False) as args.store:
             if version := args.command(args, Outputs(spark, args.output)):
                 _announce(version)
     except EbblineError as error:

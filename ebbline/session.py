@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -20,6 +21,7 @@ Spool = Callable[[DataFrame], DataFrame]
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_job_spool: ContextVar[Spool | None] = ContextVar("job_spool", default=None)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -70,7 +72,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for input-sized data: as Parquet, later steps read only their columns."""
+    """Like `materialize`, for input-sized data: as Parquet, later steps read only their columns.
+
+    A lazy result may rely on the table, so it stays unless it is made under `job_spools`.
+    """
+    if temporary := _job_spool.get():
+        return temporary(rows)
     return _written(rows, scratch_folder(rows.sparkSession, "spool"))
 
 
@@ -94,6 +101,17 @@ def temporary_spools(spark: SparkSession, drop_shuffles: bool = True) -> Iterato
         made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
 
 
+@contextmanager
+def job_spools(spark: SparkSession, drop_shuffles: bool = True) -> Iterator[Spool]:
+    """`temporary_spools` for a block that stores its results: every `spool` in it goes as well."""
+    with temporary_spools(spark, drop_shuffles) as temporary:
+        outer = _job_spool.set(temporary)
+        try:
+            yield temporary
+        finally:
+            _job_spool.reset(outer)
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -36,6 +36,12 @@ class Location:
             raise MissingInputError(f"{what} not found: {self}")
         return self
 
+    def require_unused(self) -> Location:
+        """This location, or an error if something is there already."""
+        if self.exists():
+            raise InvalidInputError(f"{self} already exists")
+        return self
+
     def names(self) -> list[str]:
         """The names in this folder; none if it doesn't exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []
@@ -50,8 +56,7 @@ class Location:
 
     def create_folder(self) -> Location:
         """Make this folder, which must not exist yet."""
-        if self.exists():
-            raise InvalidInputError(f"{self} already exists")
+        self.require_unused()
         self._files.mkdirs(self._path)
         return self
 

@@ -27,7 +27,7 @@ from ebbline.queries import (
     streams,
     streams_sql,
 )
-from ebbline.session import scratch_folder, shared_folder, temporary_spools
+from ebbline.session import job_spools, scratch_folder, shared_folder, spool, temporary_spools
 from ebbline.sources.files import Location
 from tests.support import assert_same_table, frame, rows_of, sql_result
 
@@ -145,13 +145,26 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
 
 
 def test_temporary_spools_leave_nothing_behind(spark):
-    with pytest.raises(InterruptedError), temporary_spools(spark) as spool:
-        files = spool(spark.range(3)).inputFiles()
+    with pytest.raises(InterruptedError), temporary_spools(spark) as temporary:
+        files = temporary(spark.range(3)).inputFiles()
         assert all(Location(spark, file).exists() for file in files)
         raise InterruptedError
     assert files and not any(Location(spark, file).exists() for file in files)
 
 
+def test_a_job_removes_the_spools_made_during_it_and_no_others(spark):
+    def new_table():
+        return Location(spark, spool(spark.range(3)).inputFiles()[0])
+
+    before = new_table()
+    with job_spools(spark):
+        with job_spools(spark):
+            inner = new_table()
+        outer = new_table()
+        assert outer.exists() and not inner.exists()
+    assert before.exists() and new_table().exists() and not outer.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SetupError, match="spark.checkpoint.dir"):
