@@ -7,6 +7,7 @@ repeated rows and an empty table; the operators say with what result.
 """
 
 import sys
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,10 @@ from ebbline.llm.mixing import mix
 from ebbline.llm.near_duplicates import drop_near_duplicates
 from ebbline.llm.quality import drop_low_quality
 from ebbline.llm.texts import whole_text
-from ebbline.session import across_cores, build_session, scratch_folder, temporary_spools
+from ebbline.session import Spool, across_cores, build_session, job_spools, scratch_folder
+from ebbline.sources.files import Location
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,18 +67,26 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the `STAGES` to the folder's documents; each result is written and read again.
 
-    The last goes to the new folder ``output``, by default one under ``spark.checkpoint.dir``; the
-    others are removed at the end. Every stretch of the mix has the target proportions, so the files
-    can be read in any order.
+    The last goes to the new folder ``output``, by default one under ``spark.checkpoint.dir``. Each
+    of the others is removed once the next is written, so copies of the corpus don't pile up. Every
+    stretch of the mix has the target proportions, so the files can be read in any order.
     """
-    output = output or scratch_folder(spark, "corpus")
-    docs = corpus.read_corpus_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    with temporary_spools(spark) as written:
-        for _, stage in earlier:
-            docs = written(stage(spark, docs, sf_dir))
-        last(spark, docs, sf_dir).write.parquet(output)
-    return spark.read.parquet(output)
+    output = str(Location(spark, output or scratch_folder(spark, "corpus")).require_unused())
+
+    def publish(rows: DataFrame) -> DataFrame:
+        rows.write.parquet(output)
+        return spark.read.parquet(output)
+
+    return _apply(spark, STAGES, sf_dir, publish)
+
+
+def _apply(spark: SparkSession, stages: Sequence[Stage], sf_dir: str, store: Spool) -> DataFrame:
+    """``store`` the result of the last of the ``stages``, and remove all else that they wrote."""
+    if not stages:
+        return corpus.read_corpus_table(spark, sf_dir, "documents")
+    *earlier, (_, last) = stages
+    with job_spools(spark) as temporary:
+        return store(last(spark, _apply(spark, earlier, sf_dir, temporary), sf_dir))
 
 
 if __name__ == "__main__":
