@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import combinations
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tests.support import frame
+from tests.support import arrow_table, frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = "ka to mi re su na lo vé the ing er on ß an qu".split()
@@ -65,6 +68,19 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     return [*rows, rows[-1], (rows[-1][0], prose(3, 60)), (None, prose(4, 60)), (None, None)]
 
 
+def corpus_folder(
+    folder: Path, documents: Sequence[tuple], labels: Sequence[tuple] = (), vectors: Sequence = ()
+) -> str:
+    tables = {
+        "documents": (documents, DOCUMENTS),
+        "labels": (labels, "doc_id long, quality int"),
+        "embeddings": (vectors, "vec_id long, embedding array<float>, label int"),
+    }
+    for name, (rows, schema) in tables.items():
+        pq.write_table(arrow_table(rows, StructType.fromDDL(schema)), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def texts_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Rows of (doc_id, text) in several partitions, with further columns of `CLASHING_NAMES`."""
     return with_clashes(frame(spark, rows, "doc_id long, text string"))

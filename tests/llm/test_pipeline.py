@@ -1,21 +1,15 @@
 from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.types import StructType
 
 import corpus_pipeline
+from ebbline.errors import InvalidInputError
 from ebbline.llm import bpe
 from ebbline.llm.corpus import bpe_ranks
-from tests.llm.corpora import DOCUMENTS, edited, odd_rows, prose, with_clashes
-from tests.support import arrow_table, frame
-
-
-def corpus_folder(folder, documents, labels):
-    tables = {"documents": (documents, DOCUMENTS), "labels": (labels, "doc_id long, quality int")}
-    for name, (rows, schema) in tables.items():
-        pq.write_table(arrow_table(rows, StructType.fromDDL(schema)), folder / f"{name}.parquet")
-    return str(folder)
+from ebbline.session import spool
+from ebbline.sources.files import Location
+from tests.llm.corpora import DOCUMENTS, corpus_folder, edited, odd_rows, prose, with_clashes
+from tests.support import frame, rows_of
 
 
 def test_the_decisions_of_every_stage_reach_the_tokens(spark, tmp_path):
@@ -36,11 +30,33 @@ def test_the_decisions_of_every_stage_reach_the_tokens(spark, tmp_path):
     assert all(row.decoded.decode() == redacted[row.doc_id] for row in rows)
 
 
+def test_what_a_stage_read_and_spooled_is_gone_when_the_next_begins(spark, tmp_path, monkeypatch):
+    tables, present = [], []
+
+    def stage(spark, docs, sf_dir):
+        present.append([table.exists() for table in tables])
+        copy = spool(docs)
+        tables.extend(Location(spark, rows.inputFiles()[0]) for rows in (docs, copy))
+        return copy
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 3)
+    documents = [(1, "text", "en", "web", 4)]
+    assert rows_of(corpus_pipeline.run(spark, corpus_folder(tmp_path, documents))) == documents
+    assert present == [[], [True, False], [True, False, False, False]]
+    assert [table.exists() for table in tables] == [True] + [False] * 5
+
+
+def test_an_output_that_exists_is_refused_before_any_stage(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("never", lambda *_: pytest.fail("It ran"))])
+    with pytest.raises(InvalidInputError, match="already exists"):
+        corpus_pipeline.run(spark, corpus_folder(tmp_path, []), str(tmp_path))
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_input_and_keeps_the_columns(spark, tmp_path, name, stage, rows):
     docs = with_clashes(frame(spark, [(i, text, None, None, None) for i, text in rows], DOCUMENTS))
-    result = stage(spark, docs, corpus_folder(tmp_path, [], []))
+    result = stage(spark, docs, corpus_folder(tmp_path, []))
     found = result.collect()
     assert bool(found) == bool(rows)
     if name == corpus_pipeline.STAGES[-1][0]:
