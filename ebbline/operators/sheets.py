@@ -123,26 +123,36 @@ def month_cells(lines: DataFrame, *kept: str) -> DataFrame:
     return columns.select(*kept, "month_column", "date", cell)
 
 
-def flatten_sheets(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """One row per customer line and month column. A faulty workbook is left out whole."""
+def customer_lines(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each customer line with its ``months`` (date, revenue). Faulty workbooks are left out."""
     rejected = workbook_faults(layouts).select("source").distinct()
     accepted = lookup(layouts.dropna(subset="year"), rejected, ["source"], "left_anti")
-    lines = (
-        classify_rows(rows, accepted)
-        .where(F.col("row_kind") == "customer")
-        .withColumn("customer", normalized_name("customer_raw"))
-    )
-    return month_cells(lines, "source", "year", "customer_raw", "customer").select(
+    lines = classify_rows(rows, accepted).where(F.col("row_kind") == "customer")
+
+    def month(column: Column) -> Column:
+        revenue = amount(F.get("cells", column.month_column))
+        return F.struct(column.date.alias("date"), revenue.alias("revenue"))
+
+    return lines.select(
         "source",
-        "date",
         "year",
-        F.month("date").alias("month"),
         "customer_raw",
-        "customer",
-        amount(F.col("cell")).alias("revenue"),
+        normalized_name("customer_raw").alias("customer"),
+        F.transform("month_columns", month).alias("months"),
     )
 
 
+def unpivot_months(lines: DataFrame) -> DataFrame:
+    """One row per month column of `customer_lines`."""
+    months = lines.select("*", F.inline_outer("months")).withColumn("month", F.month("date"))
+    return months.select("source", "date", "year", "month", "customer_raw", "customer", "revenue")
+
+
+def flatten_sheets(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """One row per customer line and month column. A faulty workbook is left out whole."""
+    return unpivot_months(customer_lines(rows, layouts))
+
+
 def month_totals(revenue: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of ``records`` and the net ``total_monthly_revenue`` of every month."""
     return revenue.groupBy(*by, "date").agg(

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from ebbline.errors import InvalidInputError
 from ebbline.operators.joins import lookup
 from ebbline.operators.sheets import (
-    flatten_sheets,
+    customer_lines,
     sheet_layouts,
     trim_empty_final_months,
+    unpivot_months,
     workbook_faults,
 )
 from ebbline.plans.outputs import Outputs
@@ -35,13 +36,16 @@ class Loaded:
 def load_sheets(
     rows: DataFrame, strict: bool = False, by: Sequence[str] = (), store: Spool = spool
 ) -> Loaded:
-    """Flatten sheet rows into ``store`` and trim empty final months. ``strict`` refuses faults."""
+    """Flatten sheet rows and trim empty final months. ``strict`` refuses faults.
+
+    ``store`` keeps the parsed lines, one row each; their months are unpivoted as they are read.
+    """
     layouts = materialize(sheet_layouts(rows))
     faults = workbook_faults(layouts)
     if strict:
         _refuse_faults(faults)
-    lines = store(flatten_sheets(across_cores(rows), layouts))
-    return Loaded(trim_empty_final_months(lines, by), faults)
+    lines = store(customer_lines(across_cores(rows), layouts))
+    return Loaded(trim_empty_final_months(unpivot_months(lines), by), faults)
 
 
 def validate_sheets(rows: DataFrame, outputs: Outputs, strict: bool = False) -> Version:
