@@ -179,6 +179,8 @@ def _useful_anchors(anchors: DataFrame, by: Sequence[str], search: Search) -> Da
     name = Window.partitionBy(*by, "customer", "is_other")
     forwards, backwards = name.orderBy("place"), name.orderBy(F.desc("place"))
     is_shared = F.col("uses") > 1
+    # The others aren't paired among themselves, so an anchor that they alone have leads nowhere.
+    is_sought = F.col("uses") > F.col("other_uses")
     if search.rarest_anchors is None:
         commonness = F.row_number().over(name.orderBy(F.desc("uses"), "anchor", "place"))
         useful = commonness > _spare_anchors(F.col("length"))
@@ -199,7 +201,7 @@ def _useful_anchors(anchors: DataFrame, by: Sequence[str], search: Search) -> Da
                 **earlier,
             }
         )
-        .where(F.col("useful") & is_shared)
+        .where(F.col("useful") & is_shared & is_sought)
         .withColumns(
             {
                 "zone": zones.zone(F.col("length"), F.col("place") - 1),
