@@ -39,19 +39,24 @@ def corpus(tmp_path_factory):
     return corpus_folder(folder, documents + documents[:5], labels, vectors)
 
 
+def lose_shuffle_output(spark):
+    """What Spark does on hearing that an executor is gone; a local session has just one."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 @contextmanager
 def losing_shuffle_output(spark, pause=0.2):
     """Keep dropping all shuffle output, once in a job at most so that no stage runs out of tries.
 
     Yields the ids of the jobs that were hit.
     """
-    outputs = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
     status, ended, hit = spark.sparkContext.statusTracker(), threading.Event(), set()
 
     def lose():
         while not ended.wait(pause):
             if (jobs := set(status.getActiveJobsIds())) and not jobs & hit:
-                outputs.removeOutputsOnExecutor("driver")
+                lose_shuffle_output(spark)
                 hit.update(jobs)
 
     with ThreadPoolExecutor(1) as pool:
@@ -63,6 +68,19 @@ def losing_shuffle_output(spark, pause=0.2):
             losses.result()
 
 
+def test_a_loss_makes_finished_tasks_run_again(spark):
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        runs.add(1)
+        yield from batches
+
+    rows = spark.range(4, numPartitions=2).mapInArrow(counted, "id long").repartition(2, "id")
+    assert rows.collect() and rows.collect() and runs.value == 2
+    lose_shuffle_output(spark)
+    assert rows.collect() and runs.value == 4
+
+
 @pytest.mark.parametrize("query", SHUFFLING_QUERIES, ids=lambda query: query.__name__)
 def test_lost_shuffle_output_changes_no_row(spark, scattered, settings, corpus, query):
     settings({"spark.sql.shuffle.partitions": 3})
