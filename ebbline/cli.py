@@ -15,7 +15,8 @@ from ebbline.models import forecast, lapse, match_review, styles
 from ebbline.operators.candidates import APPROXIMATE, EXHAUSTIVE
 from ebbline.operators.master import Merge
 from ebbline.operators.reports import Tier
-from ebbline.plans import corrections, customers, deliverables, reports, revenue
+from ebbline.operators.volumes import PRESENT
+from ebbline.plans import corrections, customers, deliverables, deliveries, reports, revenue
 from ebbline.plans.analytics import Analytics, publish_analytics, publish_comparison
 from ebbline.plans.checks import copies_among, publish_checks
 from ebbline.plans.full_run import RunSettings, run_all
@@ -65,6 +66,8 @@ OPTIONS = {
     "--restatements": {"required": True, "help": "Parquet table of restated monthly amounts"},
     "--links": {"required": True, "help": "Parquet table of flagged name pairs with verdicts"},
     "--edits": {"help": "Parquet log of edits to the master"},
+    "--delivery": {"required": True, "help": "folder of received xlsx files"},
+    "--volumes": {"type": int, "default": 1, "help": "least number of files per spreadsheet [1]"},
     "--config": {"help": "YAML file of thresholds"},
     "--merge": _switch("apply the suggested consolidations without review"),
     "--high-rows-only": _switch("with --merge, rewrite only the master's HIGH rows"),
@@ -207,7 +210,16 @@ def charts(args: Namespace, outputs: Outputs) -> Version:
 def workbooks(args: Namespace, outputs: Outputs) -> Version:
     """Publish the latest master, detail, analytics and reports as xlsx files."""
     customers.reviewed_master(outputs)
-    return deliverables.publish_workbooks(outputs)
+    return deliverables.publish_workbooks(outputs, min_volumes=max(args.volumes, 1))
+
+
+def check_delivery(args: Namespace, outputs: Outputs) -> Version:
+    """Tell whether received spreadsheets are whole, and which files are missing or don't belong."""
+    version = deliveries.publish_delivery_check(args.delivery, outputs, args.strict)
+    version.read(deliveries.SPREADSHEETS).orderBy("spreadsheet").show(LINES_SHOWN, truncate=False)
+    files = version.read(deliveries.RECEIVED_FILES)
+    files.where(files.state != PRESENT).orderBy("path").show(LINES_SHOWN, truncate=False)
+    return version
 
 
 def per_workbook(args: Namespace, outputs: Outputs) -> Version:
@@ -286,7 +298,8 @@ COMMANDS = {
     segment_matrix: "--analytics --config",
     profile_reports: "--analytics --profiles --config",
     charts: "--analytics --config",
-    workbooks: "",
+    workbooks: "--volumes",
+    check_delivery: "--delivery --strict",
     per_workbook: "--input --merge --high-rows-only --config",
     restate: "--restatements --detail --config",
     stream: "job --inbox --interval --master --config",

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructField
 
-from ebbline.errors import InvalidInputError
 from ebbline.functions.classes import rank_among
+from ebbline.functions.volumes import WORKBOOK_ENDING
 from ebbline.operators import reports
 from ebbline.operators.book import Book
 from ebbline.operators.concentration import TOP_COUNTS
@@ -19,17 +19,19 @@ from ebbline.operators.revenue import matrix_by_year
 from ebbline.plans.analytics import CONCENTRATION, MATRIX, METADATA, SUMMARY, Analytics
 from ebbline.plans.outputs import Outputs
 from ebbline.schemas import DATE, DOUBLE, LONG, MONEY_SUM, TEXT, table
-from ebbline.sources.details import DETAIL_TABLE
+from ebbline.session import concurrently
+from ebbline.sources.details import DETAIL_SHEET, DETAIL_TABLE
 from ebbline.sources.files import Location
-from ebbline.sources.masters import MASTER_TABLE, order_column
+from ebbline.sources.masters import MASTER_SHEET, MASTER_TABLE, order_column
+from ebbline.sources.spreadsheets import Spreadsheet
 from ebbline.sources.versions import Version
 from ebbline.sources.workbook_sink import ROWS_PER_VOLUME, Sheet, write_workbooks
-from ebbline.sources.workbooks import WORKBOOK_ENDING, list_volumes, read_volumes, typed_columns
 
 FILES = "files"
 FILE_INDEX = "file_index"
 EXPORTED_MAPPING = "exported_mapping"
 MASTER_WORKBOOK = "customers"
+DETAIL_WORKBOOK = "revenue_detail"
 ANALYTICS_WORKBOOK = "analytics"
 
 # For each analytics table, the title of its sheet.
@@ -58,16 +60,20 @@ _REPORTED_COLUMNS = {
 }
 
 
-def publish_workbooks(outputs: Outputs, rows_per_volume: int = ROWS_PER_VOLUME) -> Version:
+def publish_workbooks(
+    outputs: Outputs, rows_per_volume: int = ROWS_PER_VOLUME, min_volumes: int = 1
+) -> Version:
     """Publish the latest master, revenue detail, analytics and reports as xlsx files.
 
-    The version records the master as exported, so that edits in its workbook can be told later.
+    Each is spread over ``min_volumes`` files at least, say one for every reviewer. The version
+    records the master as exported, so that edits in its workbook can be told later.
     """
     source = outputs.master.current()
     master, detail = source.read(MASTER_TABLE), outputs.revenue.current().read(DETAIL_TABLE)
     contents = result_workbooks(master, detail, outputs.analytics.current())
     with outputs.workbooks.publishing(master=source.number) as version:
-        files = write_workbooks(contents, version.path_of(FILES), rows_per_volume=rows_per_volume)
+        folder = version.path_of(FILES)
+        files = write_workbooks(contents, folder, None, rows_per_volume, min_volumes)
         version.write_all({FILE_INDEX: files, EXPORTED_MAPPING: mapping_of(master)})
         version.notes["export_digest"] = exported_master_digest(version)
     return version
@@ -82,7 +88,7 @@ def exported_master_digest(export: Version) -> str | None:
     """A hash of all volumes of that workbook; None if it has been taken away."""
     if not Location(export.spark, exported_master(export)).exists():
         return None
-    files = list_volumes(export.spark, exported_master(export), "Master").read()
+    files = Spreadsheet.open(export.spark, exported_master(export), "Master").listing.read()
     return files.select(F.hex(F.bit_xor(F.xxhash64("volume", "content")))).first()[0]
 
 
@@ -103,18 +109,15 @@ def exported_analytics(export: Version) -> str:
 
 
 def analytics_in_workbook(spark: SparkSession, path: str) -> Analytics:
-    """What reports and charts need, from all volumes of an exported analytics workbook."""
-    rows = read_volumes(spark, path, "Analytics workbook")
+    """What reports and charts need, from an exported analytics workbook, which must be whole.
+
+    A sheet is decoded when a report first asks for it, and the matrix never is.
+    """
+    workbook = Spreadsheet.open(spark, path, "Analytics workbook")
 
+    @cache
     def read(name: str) -> DataFrame:
-        schema, sheet = _REPORTED_COLUMNS[name], rows.where(F.col("sheet") == TITLES[name])
-        lacking = F.array_except(F.lit(schema.names), "cells")
-        is_whole = (F.col("row_idx") == 0) & (F.size(lacking) == 0)
-        volumes = sheet.groupBy("source").agg(F.bool_or(is_whole).alias("is_whole"))
-        if not volumes.select(F.bool_and("is_whole")).first()[0]:
-            wanted = f"a sheet {TITLES[name]} with the columns {', '.join(schema.names)}"
-            raise InvalidInputError(f"{path} lacks {wanted}")
-        found = typed_columns(sheet, schema)
+        found = workbook.table(TITLES[name], _REPORTED_COLUMNS[name])
         return found.fillna({"customer": ""}) if name == SUMMARY else found
 
     return Analytics(read)
@@ -126,12 +129,14 @@ def values_in_workbook(spark: SparkSession, path: str, sheets: Sequence[Sheet])
     Each has its sheet, ``row_key`` and ``field``, and is a ``number_value`` or a ``text_value``.
     The matrix is keyed by month, with the customers as fields.
     """
-    rows = read_volumes(spark, path, "Analytics workbook")
-    values = []
-    for sheet in sheets:
-        cells = typed_columns(rows.where(F.col("sheet") == sheet.title), sheet.rows.schema)
+    workbook = Spreadsheet.open(spark, path, "Analytics workbook")
+
+    def values_in(sheet: Sheet) -> DataFrame:
+        cells = workbook.table(sheet.title, sheet.rows.schema)
         melted = _matrix_values(cells) if sheet.title == TITLES[MATRIX] else _table_values(cells)
-        values.append(melted.select(F.lit(sheet.title).alias("sheet"), "*"))
+        return melted.select(F.lit(sheet.title).alias("sheet"), "*")
+
+    values = concurrently(spark, [partial(values_in, sheet) for sheet in sheets])
     return reduce(DataFrame.union, values).dropna("all", subset=["number_value", "text_value"])
 
 
@@ -165,8 +170,8 @@ def result_workbooks(
 ) -> dict[str, list[Sheet]]:
     """The sheets of the four workbooks, by file name."""
     return {
-        MASTER_WORKBOOK: [Sheet("Customer_Master", master, F.col(order_column(master)))],
-        "revenue_detail": [Sheet("Revenue_Detail", detail, F.unix_date("date"), F.col("customer"))],
+        MASTER_WORKBOOK: [Sheet(MASTER_SHEET, master, F.col(order_column(master)))],
+        DETAIL_WORKBOOK: [Sheet(DETAIL_SHEET, detail, F.unix_date("date"), F.col("customer"))],
         ANALYTICS_WORKBOOK: analytics_sheets(analytics, by),
         "reports": _report_sheets(analytics.read(SUMMARY), by),
     }

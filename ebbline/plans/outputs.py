@@ -31,6 +31,7 @@ class Outputs:
         self.profile_reports = self.of("profile_reports")
         self.comparison = self.of("comparison")
         self.deliverables = self.of("deliverables")
+        self.deliveries = self.of("deliveries")
         self.monthly = self.of("monthly")
         self.figures = self.of("figures")
         self.lapse_risk = self.of("lapse_risk")

@@ -6,10 +6,13 @@ over the cluster like any other.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.classes import ACTIVE
+from ebbline.functions.file_names import original_name, stored_path
 from ebbline.operators.book import Book
 from ebbline.operators.joins import lookup
 from ebbline.operators.mapping import NAME, TARGET, apply_mapping, effective_mapping, not_in_master
@@ -23,9 +26,10 @@ from ebbline.session import Spool, materialize, temporary_spools
 from ebbline.sources.details import DETAIL_TABLE
 from ebbline.sources.listings import Listing
 from ebbline.sources.masters import ABSENT_NAMES, MASTER_TABLE
+from ebbline.sources.spreadsheets import read_labels
 from ebbline.sources.versions import Version
 from ebbline.sources.workbook_sink import Sheet, write_workbooks
-from ebbline.sources.workbooks import columns_by_heading, decode_files
+from ebbline.sources.workbooks import columns_by_heading, decode_listing
 from ebbline.sources.xlsx_reader import MAX_ROWS
 from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
@@ -68,8 +72,9 @@ def publish_per_workbook(
 
         contents = result_workbooks(master, detail, version, BY_SOURCE)
         contents[REJECTED] = [Sheet("Rejected", version.read(REJECTED), then_by=F.col("sheet"))]
+        contents = {name: list(map(_by_folder, sheets)) for name, sheets in contents.items()}
         files = write_workbooks(contents, version.path_of(FILES), folder_column="source")
-        version.write(FILE_INDEX, files.withColumnRenamed("folder", "source"))
+        version.write(FILE_INDEX, files.select(original_name(files.folder).alias("source"), "*"))
     return version
 
 
@@ -94,18 +99,26 @@ def delivery_overview(version: Version) -> DataFrame:
     return overview.fillna(0).fillna(False)
 
 
+def _by_folder(sheet: Sheet) -> Sheet:
+    return replace(sheet, rows=sheet.rows.withColumn("source", stored_path(F.col("source"))))
+
+
 def _owners_mappings(previous: Version, version: Version, store: Spool) -> DataFrame:
     """The mapping in each owner's master of the ``previous`` delivery, as the owner left it.
 
-    One owner's lost or damaged file must not stop everyone's run. That owner keeps the mapping as
-    it was delivered, and the file is listed in the new ``version``.
+    One owner's lost, damaged or exchanged file must not stop everyone's run. That owner keeps the
+    mapping as it was delivered, and the file is listed in the new ``version``.
     """
     masters = (
         previous.read(FILE_INDEX)
         .where(F.col("workbook") == MASTER_WORKBOOK)
-        .withColumn("path", F.concat_ws("/", "source", "file"))
+        .withColumn("path", F.concat_ws("/", "folder", "file"))
     )
-    cells = store(decode_files(Listing(previous.path_of(FILES), masters.select("path")).read()))
+    folder = previous.path_of(FILES)
+    labels = read_labels(Listing(folder, masters.select("path"))).dropna(subset="set_id")
+    foreign = labels.join(masters, ["path", "set_id", "volume"], "left_anti")
+    own = masters.select("path").join(foreign, "path", "left_anti")
+    cells = store(decode_listing(Listing(folder, own), "path"))
     entries = materialize(columns_by_heading(cells, [NAME, TARGET]))
     entries = entries.withColumnRenamed("source", "path")
     row_order = F.col("volume") * MAX_ROWS + F.col("row_idx")

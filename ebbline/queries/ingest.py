@@ -15,7 +15,7 @@ from ebbline.session import across_cores
 from ebbline.sources.details import read_detail
 from ebbline.sources.listings import Listing
 from ebbline.sources.tables import read_table
-from ebbline.sources.workbooks import decode_files, read_sheet_rows
+from ebbline.sources.workbooks import decode_listing, read_sheet_rows
 
 
 def _classified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def _classified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of every sheet in a folder of workbooks; a broken file gives only its name."""
-    return decode_files(Listing.of(spark, uploads_folder(spark, data_dir)).read())
+    return decode_listing(Listing.of(spark, uploads_folder(spark, data_dir)))
 
 
 def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

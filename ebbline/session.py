@@ -5,9 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -81,6 +81,20 @@ def spool(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, "spool"))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """A new folder in ``parent``, removed after the block. A fresh id fills ``{}`` in ``name``."""
+    folder = f"{parent}/{name.format(uuid.uuid4().hex)}"
+    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.exists(made) or not files.mkdirs(made):
+        raise OSError(f"Could not create {folder}")
+    try:
+        yield folder
+    finally:
+        files.delete(made, True)
+
+
 @contextmanager
 def temporary_spools(spark: SparkSession, drop_shuffles: bool = True) -> Iterator[Spool]:
     """A `spool` whose tables are removed at the end of the block, so nothing may read them later.
@@ -88,17 +102,15 @@ def temporary_spools(spark: SparkSession, drop_shuffles: bool = True) -> Iterato
     With ``drop_shuffles``, the shuffle files of each action in the block go when it has ended,
     not at some later garbage collection. A job of many steps then needs disk only for its largest.
     """
-    folder = scratch_folder(spark, "steps")
     switches_on = drop_shuffles and spark.conf.get(_SHUFFLE_CLEANUP_SETTING) != "true"
     if switches_on:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
     try:
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
+        with temporary_folder(spark, shared_folder(spark), "steps-{}") as folder:
+            yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
     finally:
         if switches_on:
             spark.conf.set(_SHUFFLE_CLEANUP_SETTING, False)
-        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
 
 
 @contextmanager
@@ -123,8 +135,18 @@ def across_cores(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The tasks of a step whose work adaptive execution would underrate, as it goes by bytes."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def start_action(spark: SparkSession, pool: Executor, action: Callable[[], T]) -> Future[T]:
+    """Run ``action`` in ``pool`` as part of the caller's job, whose spools it shares."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [start_action(spark, pool, action) for action in actions]
         return [action.result() for action in running]

@@ -10,18 +10,16 @@ from pyspark.sql.types import StructField, StructType
 
 from ebbline.errors import InvalidInputError
 from ebbline.schemas import TEXT, table
-from ebbline.sources.files import Location
+from ebbline.sources.files import WITHOUT_CHECKSUMS, Location
 
-# Quoting as spreadsheet programs do it, and outer spaces left alone. Hadoop's default local file
-# system keeps a checksum beside each file, and would refuse the file once someone has edited it.
+# Quoting as spreadsheet programs do it, and outer spaces left alone.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
+    **WITHOUT_CHECKSUMS,
 }
 
 

@@ -10,11 +10,13 @@ from ebbline.functions.money import amount
 from ebbline.schemas import DATE, REVENUE_DETAIL, TEXT, table
 from ebbline.session import spool
 from ebbline.sources.files import Location
+from ebbline.sources.spreadsheets import Spreadsheet
 from ebbline.sources.tables import is_parquet, read_parquet
 from ebbline.sources.versions import Version, Versions
-from ebbline.sources.workbooks import is_workbook, read_volumes, typed_columns
+from ebbline.sources.workbooks import is_workbook
 
 DETAIL_TABLE = "detail"
+DETAIL_SHEET = "Revenue_Detail"
 
 
 def write_detail(version: Version, revenue: DataFrame) -> None:
@@ -34,8 +36,9 @@ def read_detail(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _detail_in_workbook(spark: SparkSession, path: str) -> DataFrame:
-    rows = read_volumes(spark, path, "Revenue detail")
-    cells = typed_columns(rows, table(date=DATE, customer=TEXT, revenue=TEXT))
+    workbook = Spreadsheet.open(spark, path, "Revenue detail")
+    columns = table(date=DATE, customer=TEXT, revenue=TEXT)
+    cells = workbook.table(DETAIL_SHEET, columns, any_title=True)
     month = F.trunc("date", "month")
     detail = spool(
         cells.dropna(subset=["date", "customer"]).select(

@@ -2,28 +2,70 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import IO
+from collections.abc import Mapping
+from copy import copy
+from typing import NamedTuple
 
-from pyarrow import fs as arrow_fs
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from ebbline.errors import InvalidInputError, MissingInputError
 
+# Hadoop's default local file system keeps a checksum beside each file. It hides every file that is
+# named like one, and refuses a file once someone has edited it. These options switch that off,
+# also where a mount table leads to a local folder.
+WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "fs.viewfs.impl.disable.cache": "true",
+    "fs.viewfs.enable.inner.cache": "false",
+}
+# The name of something that is still being written, for a fresh id.
+PENDING = ".{}.pending"
+
+
+class Entry(NamedTuple):
+    """A file or folder at ``path`` below some other. ``modified_at`` is in ns since 1970."""
+
+    path: str
+    is_folder: bool
+    size: int | None
+    modified_at: int | None
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop file systems and credentials."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for option in (options or {}).items():
+            settings.set(*option)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._new_path(str(path))
+        self._files = given.getFileSystem(settings)
         self._path = self._files.makeQualified(given)
 
     def __str__(self) -> str:
         return self._path.toString()
 
+    def __truediv__(self, path: str) -> Location:
+        below = copy(self)
+        below._path = self._new_path(f"{self}/{path}")
+        return below
+
+    @property
+    def uri(self) -> str:
+        """The location with its special characters percent-encoded."""
+        return self._path.toUri().toString()
+
+    @property
+    def mounted_path(self) -> str | None:
+        """The path under which any process can open it, unless that takes a Hadoop file system."""
+        scheme, _, path = str(self).partition(":")
+        return path if scheme == "file" else None
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -47,13 +89,26 @@ class Location:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
-    def read_text(self) -> str:
+    def entries(self) -> list[Entry]:
+        """What this folder holds."""
+        statuses = self._files.listStatus(self._path)
+        return [_entry(status.getPath().getName(), status) for status in statuses]
+
+    def entry(self, path: str) -> Entry | None:
+        """What is at ``path`` below this folder, if anything."""
+        below = self / path
+        return _entry(path, self._files.getFileStatus(below._path)) if below.exists() else None
+
+    def read_bytes(self, most: int = 2**31 - 1) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            return bytes(stream.readNBytes(most))
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode("utf-8")
+
     def create_folder(self) -> Location:
         """Make this folder, which must not exist yet."""
         self.require_unused()
@@ -62,35 +117,38 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Write a new file that readers see either whole or not at all."""
-        pending = self._path.suffix(".pending")
-        stream = self._files.create(pending, False)
+        pending = copy(self)
+        pending._path = self._new_path(self._path.getParent(), pending_name())
+        stream = self._files.create(pending._path, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if not self._files.rename(pending, self._path):
-            raise OSError(f"Could not create {self}")
+        pending.move_to(self)
+
+    def move_to(self, target: Location) -> None:
+        """Give this file another path on the same storage."""
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not create {target}")
+
+
+def _entry(path: str, status: JavaObject) -> Entry:
+    return Entry(path, status.isDirectory(), status.getLen(), status.getModificationTime() * 10**6)
 
 
-def open_in_task(location: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The Arrow file system and path for ``str(Location)``, for code that runs on executors."""
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), rest
-    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+def pending_name() -> str:
+    """A new name for something that is still being written; see `is_pending`."""
+    return PENDING.format(uuid.uuid4().hex)
 
 
-def child_path(folder: str, name: str) -> str:
-    """The path of ``name`` in ``folder``. Names come from the data and must not lead out of it."""
-    if "/" in name or name in ("", ".", ".."):
-        raise InvalidInputError(f"Not a file name: {name!r}")
-    return f"{folder}/{name}"
+def is_pending(name: str) -> bool:
+    """Whether ``name`` belongs to something that this library hasn't finished writing."""
+    return re.fullmatch(r"\.[0-9a-f]{32}\.pending", name) is not None
 
 
-@contextmanager
-def creating_in_task(storage: arrow_fs.FileSystem, folder: str, name: str) -> Iterator[IO[bytes]]:
-    """A new file that gets its name once complete, so a lost task leaves no torn one behind."""
-    path, pending = child_path(folder, name), f"{folder}/.{uuid.uuid4().hex}.pending"
-    with storage.open_output_stream(pending) as file:
-        yield file
-    storage.move(pending, path)
+def inner_path(path: str) -> str:
+    """``path`` if it stays inside its folder. Paths come from the data and must not lead out."""
+    if {"", ".", ".."} & set(path.split("/")):
+        raise InvalidInputError(f"Not a file name: {path!r}")
+    return path

@@ -1,16 +1,19 @@
-"""Listing and reading whole files on the executors, whatever they are called.
+"""Listing and reading whole files on the executors, whatever they are called and wherever they lie.
 
-Spark's own file source passes over empty files and names that look hidden, takes some characters
-for patterns and fails on others. Uploads may be named anything, so it isn't used for them.
+Left to itself, Spark's file source passes over empty files and names that look hidden, and uploads
+may be named anything. So files are listed first. Tasks open those on mounted storage directly, and
+get all others from `remote_files`.
 """
 
 from __future__ import annotations
 
+import io
+import posixpath
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from typing import IO
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -19,22 +22,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
+from ebbline.functions.file_names import original_name
 from ebbline.schemas import FLAG, LONG, TEXT, table
-from ebbline.session import materialize
-from ebbline.sources.files import Location, open_in_task
+from ebbline.session import concurrently, materialize, shuffle_tasks
+from ebbline.sources.files import WITHOUT_CHECKSUMS, Entry, Location, inner_path, is_pending
+from ebbline.sources.remote_files import read_files
+
+# Turns one file, given as its row of the listing and its bytes, into rows.
+Parser = Callable[[dict, IO[bytes]], Iterable[pa.RecordBatch]]
 
-# ``modified_at`` counts nanoseconds since 1970.
 _ENTRIES = table(path=TEXT, is_folder=FLAG, size=LONG, modified_at=LONG)
 _ENTRIES_PER_BATCH = 10_000
-_UNFINISHED = re.compile(r"\.[0-9a-f]{32}\.pending")
-_CHECKSUM = re.compile(r"\.(.+)\.crc")
+_CHECKSUM_NAME, _CHECKSUM_START = re.compile(r"\.(.+)\.crc", re.DOTALL), b"crc"
 # Any other error may pass, so it fails the task and Spark tries again.
 _LASTING_ERRORS = (FileNotFoundError, PermissionError, IsADirectoryError, NotADirectoryError)
 
 
 @dataclass(frozen=True)
 class Listing:
-    """Some ``files``, each with its ``path`` below ``folder``."""
+    """Some ``files``, each with its own ``path`` below ``folder``."""
 
     folder: str
     files: DataFrame
@@ -49,89 +55,142 @@ class Listing:
         files is left out: an empty ``_SUCCESS``, checksums, and this library's unfinished files.
         So is the job's own ``output`` folder, should it lie inside.
         """
-        location = Location(spark, path).require(what)
+        location = Location(spark, path, WITHOUT_CHECKSUMS).require(what)
         if location.is_file():
             folder, _, name = str(location).rpartition("/")
             return cls.of_names(spark, folder, [name])
         own = str(Location(spark, output)).removeprefix(f"{location}/") if output else ""
-        levels, folders = [], _paths(spark, [""])
-        while True:
-            entries = materialize(_entries(folders, str(location), inside=True))
-            levels.append(entries.where("NOT is_folder").drop("is_folder"))
-            below = entries.where(F.col("is_folder") & (F.col("path") != own))
-            if below.isEmpty():
-                return cls(str(location), reduce(DataFrame.union, levels))
-            folders = _dealt_out(below)
+        walk = _walk_remote if location.mounted_path is None else _walk_mounted
+        return cls(str(location), _files_among(walk(spark, location, own)))
 
     @classmethod
     def of_names(cls, spark: SparkSession, folder: str, names: Sequence[str]) -> Listing:
-        """The files with these ``names``."""
-        folder = str(Location(spark, folder))
-        return cls(folder, _entries(_paths(spark, names), folder, inside=False).drop("is_folder"))
+        """The files with these ``names``, as far as they exist."""
+        location = Location(spark, folder, WITHOUT_CHECKSUMS)
+        found = concurrently(spark, [partial(location.entry, name) for name in names])
+        entries = spark.createDataFrame(_as_table(filter(None, found)), _ENTRIES)
+        return cls(str(location), _files_among(entries))
 
     def stamp(self) -> list[int]:
         """Changes whenever a file is added, removed, renamed or saved again."""
-        return list(self.files.select(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+        state = F.xxhash64("path", "size", "modified_at")
+        return list(self.files.select(F.count("*"), F.bit_xor(state)).first())
 
     def read(self) -> DataFrame:
-        """The files with ``content``, and ``path`` as ``source``. One that won't open is empty."""
-        location = str(Location(self.files.sparkSession, self.folder))
+        """The files with ``source``, their original name, and ``content``: empty if it's gone."""
+        if self._root is None:
+            return self._read_remote()
+        schema = StructType(list(self._named(self.files).schema)).add("content", BinaryType())
+        fields = to_arrow_schema(schema)
+
+        def with_content(entry: dict, file: IO[bytes]) -> list[pa.RecordBatch]:
+            return [pa.RecordBatch.from_pylist([entry | {"content": file.read()}], fields)]
+
+        return self.parse(with_content, schema)
+
+    def parse(self, parser: Parser, schema: StructType) -> DataFrame:
+        """The rows that ``parser`` makes of each file of `read`. Mounted files are streamed."""
+        root = self._root
+
+        def parse_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for entry in (entry for batch in batches for entry in batch.to_pylist()):
+                file = _open(root, entry["path"]) if root else io.BytesIO(entry.pop("content"))
+                with file:
+                    yield from parser(entry, file)
 
-        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            storage, root = open_in_task(location)
-            for batch in batches:
-                for row, path in enumerate(batch["source"].to_pylist()):
-                    content = pa.array([_content(storage, f"{root}/{path}")])
-                    yield batch[row : row + 1].append_column("content", content)
+        files = self._read_remote() if root is None else _dealt_out(self._named(self.files))
+        return files.mapInArrow(parse_all, schema)
 
-        files = _dealt_out(self.files).withColumnRenamed("path", "source")
-        return files.mapInArrow(read, StructType(list(files.schema)).add("content", BinaryType()))
+    @property
+    def _root(self) -> str | None:
+        return Location(self.files.sparkSession, self.folder).mounted_path
 
+    def _read_remote(self) -> DataFrame:
+        files = self.files
+        if "size" not in files.columns:
+            paths = files.select("path").toArrow()["path"].to_pylist()
+            found = Listing.of_names(files.sparkSession, self.folder, paths).files
+            files = files.join(found.select("path", "size"), "path", "left")
+        return read_files(self._named(files), self.folder)
 
-def _content(storage: arrow_fs.FileSystem, path: str) -> bytes:
-    with suppress(*_LASTING_ERRORS), storage.open_input_file(path) as file:
-        return file.read()
-    return b""
+    @staticmethod
+    def _named(files: DataFrame) -> DataFrame:
+        return files.withColumn("source", original_name(F.col("path")))
 
 
-def _paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(paths))).alias("path"))
+def _open(root: str, path: str) -> IO[bytes]:
+    try:
+        return open(f"{root}/{inner_path(path)}", "rb")
+    except _LASTING_ERRORS:
+        return io.BytesIO()
 
 
 def _dealt_out(entries: DataFrame) -> DataFrame:
     """A fixed number of tasks: adaptive execution would go by the size of the names."""
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return entries.repartition(tasks)
+    return entries.repartition(shuffle_tasks(entries.sparkSession))
 
 
-def _entries(paths: DataFrame, location: str, inside: bool) -> DataFrame:
-    """What is at each ``path`` below ``location``, or else ``inside`` it."""
-    schema = to_arrow_schema(_ENTRIES)
+def _files_among(entries: DataFrame) -> DataFrame:
+    return entries.where("NOT is_folder").drop("is_folder")
 
-    def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = open_in_task(location)
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            place = f"{root}/{path}".rstrip("/")
-            found = _folder_content(storage, place) if inside else storage.get_file_info([place])
-            columns = [
-                [entry.path[len(root) + 1 :] for entry in found],
-                [entry.type == arrow_fs.FileType.Directory for entry in found],
-                [entry.size for entry in found],
-                [entry.mtime_ns for entry in found],
-            ]
-            yield from pa.table(columns, schema=schema).to_batches(_ENTRIES_PER_BATCH)
 
-    return paths.select("path").mapInArrow(look, _ENTRIES)
+def _as_table(entries: Iterable[Entry]) -> pa.Table:
+    return pa.Table.from_struct_array(pa.array(entries, pa.struct(to_arrow_schema(_ENTRIES))))
 
 
-def _folder_content(storage: arrow_fs.FileSystem, folder: str) -> list[arrow_fs.FileInfo]:
-    entries = storage.get_file_info(arrow_fs.FileSelector(folder))
-    names = {entry.base_name for entry in entries}
+def _walk_mounted(spark: SparkSession, location: Location, skipped: str) -> DataFrame:
+    root, is_folder = location.mounted_path, arrow_fs.FileType.Directory
 
-    def is_marker(entry: arrow_fs.FileInfo) -> bool:
-        if checksum := _CHECKSUM.fullmatch(entry.base_name):
-            return checksum[1] in names
-        is_unfinished = _UNFINISHED.fullmatch(entry.base_name) is not None
-        return is_unfinished or (entry.base_name, entry.size) == ("_SUCCESS", 0)
+    def first_bytes(path: str, count: int) -> bytes:
+        with _open(root, path) as file:
+            return file.read(count)
 
-    return [entry for entry in entries if not is_marker(entry)]
+    def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            inside = arrow_fs.FileSelector(f"{root}/{folder}")
+            entries = [
+                Entry(found.base_name, found.type == is_folder, found.size, found.mtime_ns)
+                for found in arrow_fs.LocalFileSystem().get_file_info(inside)
+            ]
+            content = _as_table(_folder_content(folder, entries, first_bytes))
+            yield from content.to_batches(_ENTRIES_PER_BATCH)
+
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    while True:
+        levels.append(materialize(folders.mapInArrow(look, _ENTRIES)))
+        below = levels[-1].where(F.col("is_folder") & (F.col("path") != skipped))
+        if below.isEmpty():
+            return reduce(DataFrame.union, levels)
+        folders = _dealt_out(below.select("path"))
+
+
+def _walk_remote(spark: SparkSession, location: Location, skipped: str) -> DataFrame:
+    def first_bytes(path: str, count: int) -> bytes:
+        return (location / path).read_bytes(count)
+
+    def look(folder: str) -> list[Entry]:
+        return _folder_content(folder, (location / folder).entries(), first_bytes)
+
+    found, folders = [], [""]
+    while folders:
+        contents = concurrently(spark, [partial(look, folder) for folder in folders])
+        level = [entry for content in contents for entry in content]
+        folders = [entry.path for entry in level if entry.is_folder and entry.path != skipped]
+        found += level
+    return spark.createDataFrame(_as_table(found), _ENTRIES)
+
+
+def _folder_content(
+    folder: str, entries: list[Entry], first_bytes: Callable[[str, int], bytes]
+) -> list[Entry]:
+    """The ``entries`` of a folder with their whole paths, without what writers leave behind."""
+    names = {entry.path for entry in entries}
+
+    def is_marker(name: str, size: int | None) -> bool:
+        if (checked := _CHECKSUM_NAME.fullmatch(name)) and checked[1] in names:
+            start = size and first_bytes(posixpath.join(folder, name), len(_CHECKSUM_START))
+            return start == _CHECKSUM_START
+        return is_pending(name) or (name, size) == ("_SUCCESS", 0)
+
+    kept = (entry for entry in entries if not is_marker(entry.path, entry.size))
+    return [entry._replace(path=posixpath.join(folder, entry.path)) for entry in kept]

@@ -14,12 +14,14 @@ from ebbline.session import concurrently
 from ebbline.sources.csv_files import read_csv, write_csv
 from ebbline.sources.files import Location
 from ebbline.sources.listings import Listing
+from ebbline.sources.spreadsheets import Spreadsheet
 from ebbline.sources.tables import is_parquet, read_parquet
 from ebbline.sources.versions import Version, Versions
-from ebbline.sources.workbooks import columns_by_heading, is_workbook, list_volumes, read_volumes
+from ebbline.sources.workbooks import columns_by_heading, is_workbook
 from ebbline.sources.xlsx_reader import MAX_ROWS
 
 MASTER_TABLE = "customers"
+MASTER_SHEET = "Customer_Master"
 EDITABLE_COPY = "review"
 MAPPING_TABLE = "entries.parquet"
 ABSENT_NAMES = "absent_names"
@@ -57,8 +59,9 @@ def locate_master(spark: SparkSession, path: str) -> str:
 def stamp_master(spark: SparkSession, path: str) -> list:
     """Changes whenever the master at ``path`` does."""
     path = locate_master(spark, path)
-    list_files = list_volumes if is_workbook(path) else Listing.of
-    return [path, *list_files(spark, path, "Master").stamp()]
+    if is_workbook(path):
+        return [path, *Spreadsheet.open(spark, path, "Master").listing.stamp()]
+    return [path, *Listing.of(spark, path, "Master").stamp()]
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
@@ -95,7 +98,8 @@ def _position(*stated: str) -> Column:
 
 def _entries_in_workbook(spark: SparkSession, path: str) -> DataFrame:
     """A file without entries is an error: going on would silently undo people's decisions."""
-    rows = read_volumes(spark, path, f"The workbook of {NAME} and {TARGET}")
+    workbook = Spreadsheet.open(spark, path, f"The workbook of {NAME} and {TARGET}")
+    rows = workbook.rows(MASTER_SHEET, [NAME, TARGET], any_title=True)
     entries = columns_by_heading(rows, [NAME, TARGET])
     if entries.isEmpty():
         raise InvalidInputError(f"{path} has no rows under the headings {NAME} and {TARGET}")

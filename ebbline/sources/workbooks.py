@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
+from typing import IO, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,17 +12,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ebbline.errors import InvalidInputError, MissingInputError
+from ebbline.functions.file_names import stored_path
+from ebbline.functions.volumes import WORKBOOK_ENDING
 from ebbline.operators.joins import lookup
 from ebbline.schemas import SHEET_ROWS
 from ebbline.session import Spool, spool
 from ebbline.sources import xlsx_reader
-from ebbline.sources.files import Location, creating_in_task, open_in_task
+from ebbline.sources.file_sink import save_contents
 from ebbline.sources.listings import Listing
 from ebbline.sources.tables import is_parquet, read_parquet
 
-WORKBOOK_ENDING = ".xlsx"
+Decoded = TypeVar("Decoded")
+
 _ROWS_PER_BATCH = 4096
+_SHEET_ROWS = to_arrow_schema(SHEET_ROWS)
 
 
 def is_workbook(path: str) -> bool:
@@ -29,41 +33,56 @@ def is_workbook(path: str) -> bool:
     return path.lower().endswith(WORKBOOK_ENDING)
 
 
-def volume_name(first: str, volume: int) -> str:
-    """What ``NAME.xlsx`` is called in a ``volume``: after the first, ``NAME-2.xlsx`` and so on."""
-    stem, dot, ending = first.rpartition(".")
-    return first if volume == 1 else f"{stem}-{volume}{dot}{ending}"
-
-
 def decode_files(files: DataFrame) -> DataFrame:
     """The sheet rows of (source, content) files. An unreadable one gives a row of only its source.
 
     A zip file can't be split, so a file is the unit of work; all later steps work row by row.
     """
-    schema = to_arrow_schema(SHEET_ROWS)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for source, content in zip(batch["source"], batch["content"], strict=True):
-                yield from _decoded(source.as_py(), content.as_py(), schema)
+                yield from _decoded(source.as_py(), content.as_py())
 
     return files.select("source", "content").mapInArrow(decode, SHEET_ROWS)
 
 
-def _decoded(source: str, content: bytes, schema: pa.Schema) -> list[pa.RecordBatch]:
-    """The rows are held back, in compact batches, until the whole file has proved sound."""
-    batches = []
+def decode_listing(listing: Listing, source: str = "source", sheets: str = "") -> DataFrame:
+    """`decode_files` for listed files, each of which goes by the listing's column ``source``.
+
+    If the column ``sheets`` is named, it lists the only sheets of each file that are decoded.
+    """
+
+    def decode(entry: dict, file: IO[bytes]) -> list[pa.RecordBatch]:
+        return _decoded(entry[source], file.read(), entry.get(sheets))
+
+    return listing.parse(decode, SHEET_ROWS)
+
+
+def unless_damaged(decode: Callable[[bytes], Decoded], content: bytes) -> Decoded | None:
+    """None for a damaged file, which shows as almost any error of the zip or XML layer."""
     try:
-        rows = xlsx_reader.iterate_rows(content)
-        while part := list(islice(rows, _ROWS_PER_BATCH)):
-            columns = [[source] * len(part), *zip(*part, strict=True)]
-            batches.append(pa.record_batch(columns, schema=schema))
+        return decode(content)
     except MemoryError:
         raise
     except Exception:
-        # Damage shows up as almost any error of the zip, deflate or XML layer.
-        batches = []
-    return batches or [pa.RecordBatch.from_pylist([{"source": source}], schema)]
+        return None
+
+
+def _decoded(source: str, content: bytes, sheets: list[str] | None = None) -> list[pa.RecordBatch]:
+    """The rows are held back, in compact batches, until all of them have proved sound."""
+
+    def in_batches(content: bytes) -> list[pa.RecordBatch]:
+        rows, batches = xlsx_reader.iterate_rows(content, sheets), []
+        while part := list(islice(rows, _ROWS_PER_BATCH)):
+            columns = [[source] * len(part), *zip(*part, strict=True)]
+            batches.append(pa.record_batch(columns, schema=_SHEET_ROWS))
+        return batches
+
+    batches = unless_damaged(in_batches, content)
+    if batches is None or (not batches and sheets is None):
+        return [pa.RecordBatch.from_pylist([{"source": source}], _SHEET_ROWS)]
+    return batches
 
 
 def spread(uploads: DataFrame) -> DataFrame:
@@ -81,51 +100,12 @@ def read_sheet_rows(
     """
     if is_parquet(path):
         return read_parquet(spark, path, SHEET_ROWS, "Input")
-    return store(decode_files((listing or Listing.of(spark, path)).read()))
-
-
-def list_volumes(spark: SparkSession, path: str, what: str) -> Listing:
-    """The workbook at ``path`` and the files in which it continues, each with its ``volume``."""
-    folder, _, first = str(Location(spark, path).require(what)).rpartition("/")
-
-    def exists(volume: int) -> bool:
-        return Location(spark, f"{folder}/{volume_name(first, volume)}").exists()
-
-    names = [first]
-    while exists(len(names) + 1):
-        names.append(volume_name(first, len(names) + 1))
-    if exists(len(names) + 2):
-        raise MissingInputError(f"{what} lacks {folder}/{volume_name(first, len(names) + 1)}")
-    files = Listing.of_names(spark, folder, names).files
-    return Listing(folder, files.withColumn("volume", F.array_position(F.lit(names), files.path)))
-
-
-def read_volumes(spark: SparkSession, path: str, what: str) -> DataFrame:
-    """The sheet rows of all volumes of a workbook; ``source`` is the volume's number, as text.
-
-    A damaged volume is an error, in which the workbook is called ``what``.
-    """
-    files = list_volumes(spark, path, what).read()
-    rows = spool(decode_files(files.withColumn("source", F.col("volume").cast("string"))))
-    if damaged := rows.where(F.isnull("sheet")).first():
-        raise InvalidInputError(f"{what} cannot be read: {volume_name(path, int(damaged.source))}")
-    return rows
+    return store(decode_listing(listing or Listing.of(spark, path)))
 
 
 def unpack_uploads(uploads: DataFrame, folder: str) -> None:
-    """Save each (source, content) of a table of uploads as a file in the new ``folder``."""
-    location = str(Location(uploads.sparkSession, folder).create_folder())
-
-    def save(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = open_in_task(location)
-        for batch in batches:
-            for source, content in zip(batch["source"], batch["content"], strict=True):
-                with creating_in_task(storage, root, source.as_py()) as file:
-                    file.write(content.as_buffer())
-            yield batch.select(["source"])
-
-    saved = spread(uploads).mapInArrow(save, "source string")
-    saved.write.format("noop").mode("append").save()
+    """Save uploads (source, content) in the new ``folder``, from which each source comes back."""
+    save_contents(spread(uploads).withColumn("path", stored_path(F.col("source"))), folder)
 
 
 def columns_by_heading(rows: DataFrame, headings: Sequence[str]) -> DataFrame:
@@ -133,13 +113,8 @@ def columns_by_heading(rows: DataFrame, headings: Sequence[str]) -> DataFrame:
 
     Sheets whose first row lacks one of the headings are passed over.
     """
-    places = F.array(*[F.array_position("cells", heading).cast("int") for heading in headings])
-    headers = (
-        rows.where(F.col("row_idx") == 0)
-        .select("source", "sheet", places.alias("places"))
-        .where(F.array_min("places") > 0)
-    )
-    body = lookup(rows.where(F.col("row_idx") > 0), headers, ["source", "sheet"], "inner")
+    body = rows.where(F.col("row_idx") > 0)
+    body = lookup(body, _headers(rows, headings), ["source", "sheet"], "inner")
     cells = [
         F.try_element_at("cells", F.col("places")[index]).alias(heading)
         for index, heading in enumerate(headings)
@@ -147,6 +122,17 @@ def columns_by_heading(rows: DataFrame, headings: Sequence[str]) -> DataFrame:
     return body.select("source", "row_idx", *cells)
 
 
+def sources_with_headings(rows: DataFrame, headings: Sequence[str]) -> DataFrame:
+    """Each ``source`` in which `columns_by_heading` finds a table, be it an empty one."""
+    return _headers(rows, headings).select("source").distinct()
+
+
+def _headers(rows: DataFrame, headings: Sequence[str]) -> DataFrame:
+    places = F.array(*[F.array_position("cells", heading).cast("int") for heading in headings])
+    firsts = rows.where(F.col("row_idx") == 0).select("source", "sheet", places.alias("places"))
+    return firsts.where(F.array_min("places") > 0)
+
+
 def typed_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """The tables in sheet rows that have all headings of ``schema``, with its types."""
 

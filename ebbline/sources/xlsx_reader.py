@@ -7,7 +7,7 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from itertools import chain
 from typing import IO
 from xml.etree import ElementTree
@@ -23,13 +23,16 @@ DAY_ZERO = datetime.date(1899, 12, 30)
 _ESCAPED_CHARACTER = re.compile(r"_x(?!D[89A-F])([0-9A-F]{4})_")
 
 
-def read_rows(content: bytes) -> list[SheetRow]:
+def read_rows(content: bytes, sheets: Container[str] | None = None) -> list[SheetRow]:
     """All of `iterate_rows` at once."""
-    return list(iterate_rows(content))
+    return list(iterate_rows(content, sheets))
 
 
-def iterate_rows(content: bytes) -> Iterator[SheetRow]:
-    """(sheet, row_idx, cells) for every row with a value. An empty sheet gives one empty row."""
+def iterate_rows(content: bytes, sheets: Container[str] | None = None) -> Iterator[SheetRow]:
+    """(sheet, row_idx, cells) for every row with a value. An empty sheet gives one empty row.
+
+    If only some ``sheets`` are asked for, the others aren't even unpacked.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         (workbook,) = _related(archive, "", "officeDocument").values()
         shared = [
@@ -37,12 +40,26 @@ def iterate_rows(content: bytes) -> Iterator[SheetRow]:
             for part in _related(archive, workbook, "sharedStrings").values()
             for item in _elements(archive.open(part), "si")
         ]
-        parts = _related(archive, workbook)
-        for tab in ElementTree.fromstring(archive.read(workbook)).iterfind("{*}sheets/{*}sheet"):
-            (link,) = [value for key, value in tab.attrib.items() if key.endswith("}id")]
-            filled = _filled_rows(archive.open(parts[link]), shared)
-            for row in chain([next(filled, (0, []))], filled):
-                yield tab.attrib["name"], *row
+        for title, part in _tabs(archive):
+            if sheets is None or title in sheets:
+                filled = _filled_rows(archive.open(part), shared)
+                for row in chain([next(filled, (0, []))], filled):
+                    yield title, *row
+
+
+def sheet_titles(content: bytes) -> list[str]:
+    """The names of all tabs, in their order."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        return [title for title, _ in _tabs(archive)]
+
+
+def _tabs(archive: zipfile.ZipFile) -> Iterator[tuple[str, str]]:
+    """The title of each sheet, and the archive member that holds it."""
+    (workbook,) = _related(archive, "", "officeDocument").values()
+    parts = _related(archive, workbook)
+    for tab in ElementTree.fromstring(archive.read(workbook)).iterfind("{*}sheets/{*}sheet"):
+        (link,) = [value for key, value in tab.attrib.items() if key.endswith("}id")]
+        yield tab.attrib["name"], parts[link]
 
 
 def _related(archive: zipfile.ZipFile, part: str, kind: str = "") -> dict[str, str]:

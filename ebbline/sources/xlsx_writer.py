@@ -9,6 +9,8 @@ from operator import itemgetter
 from typing import IO
 from xml.sax.saxutils import escape, quoteattr
 
+from ebbline.functions.volumes import LABEL_HEADINGS, LABEL_SHEET, Label
+
 # Number formats by kind of value. A cell names its format by position in this list, from 1.
 NUMBER_FORMATS = {"date": "yyyy-mm-dd", "money": "$#,##0", "percent": "0.0%", "number": "0.0"}
 
@@ -19,37 +21,50 @@ _CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
 
 def write_archive(
-    file: IO[bytes], lines: Iterable[tuple[int, str]], headings: list[tuple[str, list[str]]]
+    file: IO[bytes],
+    lines: Iterable[tuple[int, str]],
+    headings: list[tuple[str, list[str]]],
+    label: Label,
 ) -> int:
-    """Stream (tab, row XML) into ``file`` and count the rows. A tab has a title and headings."""
+    """Stream (tab, row XML) into ``file`` and count the rows. A tab has a title and headings.
+
+    A hidden last sheet holds the volume's ``label``, once for each sheet before it.
+    """
     titles, count = [], 0
+
+    def write_sheet(title: str, names: list[str], rows: Iterable[str]) -> int:
+        titles.append(title)
+        with archive.open(f"xl/worksheets/sheet{len(titles)}.xml", "w") as part:
+            part.write(_sheet_start(names).encode())
+            filled = sum(part.write(xml.encode()) > 0 for xml in rows)
+            part.write(b"</sheetData></worksheet>")
+        return filled
+
     with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
         for tab, rows in groupby(lines, itemgetter(0)):
-            title, names = headings[tab]
-            titles.append(title)
-            with archive.open(f"xl/worksheets/sheet{len(titles)}.xml", "w") as part:
-                part.write(_sheet_start(names).encode())
-                for _, xml in rows:
-                    part.write(xml.encode())
-                    count += xml != ""
-                part.write(b"</sheetData></worksheet>")
+            count += write_sheet(*headings[tab], map(itemgetter(1), rows))
+        write_sheet(LABEL_SHEET, LABEL_HEADINGS, [_text_row([*label, title]) for title in titles])
         for name, xml in _index_parts(titles).items():
             with archive.open(name, "w") as part:
                 part.write(xml.encode())
     return count
 
 
+def _text_row(values: Iterable[object]) -> str:
+    cells = (f'<c t="inlineStr"><is><t>{escape(str(value))}</t></is></c>' for value in values)
+    return f"<row>{''.join(cells)}</row>"
+
+
 def _sheet_start(names: list[str]) -> str:
     """A sheet up to its first data row: column widths, and headings that stay in view."""
     widths = "".join(
         f'<col min="{n}" max="{n}" width="{max(len(name) + 2, 14)}" customWidth="1"/>'
         for n, name in enumerate(names, 1)
     )
-    cells = "".join(f'<c t="inlineStr"><is><t>{escape(name)}</t></is></c>' for name in names)
     return (
         f'<worksheet xmlns="{_MAIN}"><sheetViews><sheetView workbookViewId="0">'
         '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/>'
-        f"</sheetView></sheetViews><cols>{widths}</cols><sheetData><row>{cells}</row>"
+        f"</sheetView></sheetViews><cols>{widths}</cols><sheetData>{_text_row(names)}"
     )
 
 
@@ -70,7 +85,8 @@ def _index_parts(titles: list[str]) -> dict[str, str]:
         for part, kind in {**parts, "workbook.xml": "sheet.main"}.items()
     )
     tabs = "".join(
-        f'<sheet name={quoteattr(title)} sheetId="{n}" r:id="rId{n}"/>'
+        f'<sheet name={quoteattr(title)} sheetId="{n}" r:id="rId{n}" '
+        f'state="{"hidden" if title == LABEL_SHEET else "visible"}"/>'
         for n, title in enumerate(titles, 1)
     )
     # Numbers below 164 belong to the built-in formats.

@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.hadoop.fs.viewfs.mounttable.far.link./store": (
+                tmp_path_factory.getbasetemp().as_uri()
+            ),
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -47,6 +50,18 @@ def scattered(settings):
     )
 
 
+@pytest.fixture(scope="session")
+def remote(tmp_path_factory):
+    """A function that gives a temporary path an address which only Hadoop can open."""
+    return lambda path: f"viewfs://far/store/{path.relative_to(tmp_path_factory.getbasetemp())}"
+
+
+@pytest.fixture(params=["mounted", "remote"])
+def address(request, remote):
+    """A function that names a temporary path, in turn directly and as `remote` storage."""
+    return remote if request.param == "remote" else str
+
+
 @pytest.fixture
 def outputs(spark, tmp_path):
     return Outputs(spark, str(tmp_path / "output"))

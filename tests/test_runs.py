@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbline.errors import MissingInputError
+from ebbline.functions.volumes import LABEL_SHEET
 from ebbline.plans.analytics import SUMMARY
-from ebbline.plans.deliverables import FILES
+from ebbline.plans.deliverables import FILES, TITLES
 from ebbline.plans.full_run import RunSettings, run_all
 from ebbline.plans.outputs import Outputs
 from ebbline.plans.per_workbook import UNREAD_MASTERS, delivery_overview, publish_per_workbook
@@ -129,7 +130,7 @@ class TestPerWorkbook:
             assert names == (["rejected.xlsx"] if owner.is_rejected else results)
 
         rows = read_rows((folder / "plain.xlsx" / "analytics.xlsx").read_bytes())
-        assert len({sheet for sheet, _, _ in rows}) == 7
+        assert {sheet for sheet, _, _ in rows} == {*TITLES.values(), LABEL_SHEET}
         summary = version.read(SUMMARY).where("source = 'plain.xlsx'")
         ranked = summary.orderBy(F.desc("lifetime_revenue"), "customer").collect()
         listed = [cells[0] for sheet, _, cells in rows if sheet == "Customer_Summary"]

@@ -154,7 +154,7 @@ def test_written_values_can_be_read_back(spark, tmp_path):
     sheets = [Sheet("A & B", frame(spark, rows, schema), F.col("n"))]
     write_workbooks({"book": sheets}, str(tmp_path / "out"))
     content = (tmp_path / "out" / "book.xlsx").read_bytes()
-    assert read_rows(content) == [
+    assert read_rows(content, ["A & B"]) == [
         ("A & B", 0, ["n", "text", "day", "money", "share", "flag"]),
         ("A & B", 1, ["1", text, "43831", "-1.500000", "0.25", "TRUE"]),
         ("A & B", 2, ["2", None, None, None, None, "FALSE"]),
@@ -178,7 +178,7 @@ def test_large_books_continue_in_volumes_with_repeatable_bytes(spark, scattered,
     ]
     first, second = (path.read_bytes() for path in tmp_path.glob("*/big/book-2.xlsx"))
     assert first == second
-    assert [cells[0] for _, _, cells in read_rows(first)] == ["n", *map(str, range(10, 20))]
+    assert [cells[0] for _, _, cells in read_rows(first, ["N"])] == ["n", *map(str, range(10, 20))]
 
 
 def test_an_existing_folder_is_never_written_into(spark, tmp_path):

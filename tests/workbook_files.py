@@ -6,6 +6,7 @@ import io
 import re
 import zipfile
 from collections import defaultdict
+from collections.abc import Callable
 from pathlib import Path
 from xml.dom import minidom
 from xml.sax.saxutils import escape, quoteattr
@@ -119,3 +120,25 @@ def retype_target(path: Path, name: str, old: str, new: str) -> None:
     with zipfile.ZipFile(path, "w") as archive:
         for member, xml in members.items():
             archive.writestr(member, xml.replace(cell(name) + cell(old), cell(name) + cell(new)))
+
+
+def save_again(path: Path, edit: Callable[[dict[str, list[list]]], object] = len) -> None:
+    """Let ``edit`` change the rows by sheet, and save them as a spreadsheet program would.
+
+    Texts move into the shared strings, digits become numbers, and the parts get other names.
+    """
+    sheets, shared = defaultdict(list), {}
+    for _, title, _, cells in _decoded("", path.read_bytes()):
+        sheets[title].append(cells)
+    edit(sheets)
+
+    def cell(text: str | None) -> str:
+        if text and text.isdigit():
+            return f"<c><v>{float(text)}</v></c>"
+        return f'<c t="s"><v>{shared.setdefault(text, len(shared))}</v></c>' if text else "<c/>"
+
+    tabs = {
+        title: "".join(f"<row>{''.join(map(cell, cells))}</row>" for cells in rows)
+        for title, rows in sheets.items()
+    }
+    path.write_bytes(workbook(tabs, "".join(f"<si><t>{escape(t)}</t></si>" for t in shared)))
