@@ -5,7 +5,7 @@ result; at Spark's default, the JVM and the worker of one task hold hundreds of
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import Any, TypeVar
+from typing import IO, Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ebbline.llm.arrays import portions
+from ebbline.sources.listings import Listing
 
 T = TypeVar("T")
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -74,6 +75,19 @@ def map_texts(
     return map_partitions(rows, run, schema)
 
 
+def map_files(
+    listing: Listing, compute: Callable[[dict, IO[bytes]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """`Listing.parse` for a function that yields plain lists of columns."""
+    struct = StructType.fromDDL(schema)
+    fields = to_arrow_schema(struct)
+
+    def parse(entry: dict, file: IO[bytes]) -> Iterator[pa.RecordBatch]:
+        return (_record_batch(columns, fields) for columns in compute(entry, file))
+
+    return listing.parse(parse, struct)
+
+
 def once_per_worker(spark: SparkSession, build: Callable[[Any], T], source: Any) -> Callable[[], T]:
     """A function that returns ``build(source)`` in tasks, built once in each Python worker.
 

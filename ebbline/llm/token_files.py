@@ -19,25 +19,36 @@ import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import IO
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from ebbline.errors import InvalidInputError
 from ebbline.llm.arrays import binaries, flat_bytes, lists, offsets_of, portions
-from ebbline.llm.batches import Columns, computed, map_partitions, once_per_worker, row_sizes
+from ebbline.llm.batches import (
+    Columns,
+    computed,
+    map_files,
+    map_partitions,
+    once_per_worker,
+    row_sizes,
+)
 from ebbline.llm.chunks import MEMO_PORTION_BYTES, ChunkMemo
 from ebbline.llm.columns import with_fields
 from ebbline.llm.huffman import HuffmanCode, block_sizes, code_lengths
 from ebbline.llm.texts import whole_text
 from ebbline.llm.vocabularies import read_tokenizer_file
 from ebbline.operators.ranking import accumulate
-from ebbline.session import materialize, temporary_spools
-from ebbline.sources.files import Location, child_path, creating_in_task, open_in_task
+from ebbline.session import temporary_spools
+from ebbline.sources.file_sink import Fill, write_files
+from ebbline.sources.files import Location
+from ebbline.sources.listings import Listing
 
 _MAGIC = b"EBH1"
 _HEADER = "<4sIIQQ"
@@ -83,7 +94,7 @@ def write_token_files(
         # The row number lets the ranges split a row that is repeated very often.
         order = [F.asc_nulls_last("doc_id"), "codes_hash", "row"]
         ordered = coded.repartitionByRange(*order).sortWithinPartitions(*order)
-        files = materialize(_write(ordered, folder, lengths, block_tokens, file_bytes))
+        files = _write(ordered, folder, lengths, block_tokens, file_bytes)
 
     placed = accumulate(files, ["file"], "tokens", "end")
     start = (F.col("end") - F.col("tokens")).alias("start")
@@ -99,21 +110,18 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
     folder = str(Location(spark, path))
     manifest = Location(spark, f"{folder}/manifest").require("The manifest of the token files")
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        storage, root = open_in_task(folder)
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            with storage.open_input_stream(child_path(root, entry["file"])) as stream:
-                file = TokenFile(stream.readall())
-            starts = entry["start"] + offsets_of(file.n_tokens)[:-1]
-            for part in portions(file.n_tokens + file.block_tokens, _TOKENS_AT_ONCE):
-                ids, offsets = file.token_ids(part), offsets_of(file.n_tokens[part])
-                ids = binaries(ids.astype("<u4"), offsets) if packed else lists(ids, offsets)
-                yield [file.doc_ids[part], starts[part], file.n_tokens[part], ids]
-
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    def read(entry: dict, stream: IO[bytes]) -> Iterator[Columns]:
+        file = TokenFile(stream.read())
+        starts = entry["start"] + offsets_of(file.n_tokens)[:-1]
+        for part in portions(file.n_tokens + file.block_tokens, _TOKENS_AT_ONCE):
+            ids, offsets = file.token_ids(part), offsets_of(file.n_tokens[part])
+            ids = binaries(ids.astype("<u4"), offsets) if packed else lists(ids, offsets)
+            yield [file.doc_ids[part], starts[part], file.n_tokens[part], ids]
+
+    files = spark.read.parquet(str(manifest)).withColumnRenamed("file", "path")
     kind = "binary" if packed else "array<int>"
     schema = f"doc_id long, start long, n_tokens long, token_ids {kind}"
-    return map_partitions(spark.read.parquet(str(manifest)).repartition(tasks), read, schema)
+    return map_files(Listing(folder, files), read, schema)
 
 
 class TokenFile:
@@ -227,18 +235,21 @@ def _write(
 ) -> DataFrame:
     """Write each partition as files whose names sort as their documents do, and list them."""
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        storage, root = open_in_task(folder)
+    def fill(name: str, rows: pa.RecordBatch, file: IO[bytes]) -> list:
+        checksum = 0
+        for section in _sections(rows, lengths, block_tokens):
+            file.write(section)
+            checksum = zlib.crc32(section, checksum)
+        file.write(checksum.to_bytes(4, "little"))
+        return [name, len(rows), rows["n_tokens"].to_numpy().sum()]
+
+    def files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Fill]]:
         for number, rows in enumerate(_per_file(batches, file_bytes)):
-            name, checksum = f"part-{TaskContext.get().partitionId():08}-{number:08}.huf", 0
-            with creating_in_task(storage, root, name) as file:
-                for section in _sections(rows, lengths, block_tokens):
-                    file.write(section)
-                    checksum = zlib.crc32(section, checksum)
-                file.write(checksum.to_bytes(4, "little"))
-            yield [[name], [len(rows)], [rows["n_tokens"].to_numpy().sum()]]
-
-    return map_partitions(ordered, write, "file string, documents long, tokens long")
+            name = f"part-{TaskContext.get().partitionId():08}-{number:08}.huf"
+            yield name, partial(fill, name, rows)
+
+    schema = StructType.fromDDL("file string, documents long, tokens long")
+    return write_files(ordered, folder, files, schema)
 
 
 def _per_file(batches: Iterable[pa.RecordBatch], file_bytes: int) -> Iterator[pa.RecordBatch]:
