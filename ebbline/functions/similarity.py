@@ -9,14 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from ebbline.functions.alignment import WORD_BITS, Texts, matched_characters, subsequence_bounds
+
 # From this length of the second text on, its most frequent characters may not start a match.
 LONG_TEXT = 200
 
-_WORD_BITS = 62
-_FULL_WORD = 2**_WORD_BITS - 1
-_MOST_WORDS = 8
-_SYMBOLS = 128
-
 
 def similarity(first: Column | str, second: Column | str) -> Column:
     """How alike two texts are, from 0 to 1, ignoring case; null if either is. Order matters."""
@@ -35,15 +32,15 @@ def _on_lower_case(function: Callable, first: Column | str, second: Column | str
 
 
 def ratio(first: str, second: str) -> float:
-    """The value of ``difflib``'s ratio, found by substring search, which is far faster on names."""
+    """The value of ``difflib``'s ratio for one pair, of any length."""
     if len(second) >= LONG_TEXT:
         return SequenceMatcher(None, first, second).ratio()
     if first == second:
         return 1.0
-    return 2.0 * _matched_characters(first, second) / (len(first) + len(second))
+    return 2.0 * _matched_by_search(first, second) / (len(first) + len(second))
 
 
-def _matched_characters(first: str, second: str) -> int:
+def _matched_by_search(first: str, second: str) -> int:
     """Length of the earliest longest common substring, plus the matches on either side of it."""
     start = size = probe = 0
     while probe + size < len(first):
@@ -54,67 +51,27 @@ def _matched_characters(first: str, second: str) -> int:
     if size == 0:
         return 0
     found = second.find(first[start : start + size])
-    before = _matched_characters(first[:start], second[:found])
-    after = _matched_characters(first[start + size :], second[found + size :])
+    before = _matched_by_search(first[:start], second[:found])
+    after = _matched_by_search(first[start + size :], second[found + size :])
     return before + size + after
 
 
 def _ratios(firsts: pd.Series, seconds: pd.Series) -> pd.Series:
-    pairs = zip(firsts.tolist(), seconds.tolist(), strict=True)
-    return pd.Series([None if None in pair else ratio(*pair) for pair in pairs], dtype="float64")
+    """`ratio` for a batch. Only the few pairs that outgrow a machine word are matched singly."""
+    known = np.flatnonzero(firsts.notna() & seconds.notna())
+    ones, others = firsts.to_numpy()[known], seconds.to_numpy()[known]
+    texts, ratios = Texts([*ones, *others]), np.full(len(firsts), np.nan)
+    lengths = texts.lengths.reshape(2, -1)
+    fits = (lengths[1] > 0) & (lengths[1] <= WORD_BITS) & (lengths[0] < LONG_TEXT)
+    pairs = np.flatnonzero(fits)
+    matched = matched_characters(texts, pairs, pairs + len(known))
+    ratios[known[fits]] = 2.0 * matched / lengths.sum(axis=0)[fits]
+    ratios[known[~fits]] = list(map(ratio, ones[~fits], others[~fits]))
+    return pd.Series(ratios)
 
 
 def _ratio_bounds(firsts: pd.Series, seconds: pd.Series) -> pd.Series:
-    """The ratio if a longest common subsequence were matched; 1 where that is too slow to find."""
-    firsts, seconds = firsts.to_numpy(), seconds.to_numpy()
-    first_lengths = _lengths(firsts)
-    total = first_lengths + _lengths(seconds)
-    words = first_lengths // _WORD_BITS + 1
-    bounds = np.ones(len(firsts))
-    for chosen in (words == 1, (words > 1) & (words <= _MOST_WORDS)):
-        if chosen.any():
-            common = _subsequence_lengths(firsts[chosen], seconds[chosen], words[chosen].max())
-            bounds[chosen] = 2.0 * common / total[chosen]
-    return pd.Series(bounds)
-
-
-def _subsequence_lengths(firsts: np.ndarray, seconds: np.ndarray, words: int) -> np.ndarray:
-    """The longest common subsequence of many pairs at once, or more where symbols coincide.
-
-    A pair's state has a bit per character of its first text, in ``words`` machine words, and one
-    is cleared per match (Hyyrö, "Bit-Parallel LCS-length Computation Revisited", 2004).
-    """
-    # A join delivers each first text many times in a row.
-    is_new = np.append(True, firsts[1:] != firsts[:-1])
-    pattern, distinct = is_new.cumsum() - 1, firsts[is_new]
-    symbols, starts, lengths = _symbols(distinct)
-    owner = np.repeat(np.arange(len(distinct)), lengths)
-    word, bit = np.divmod(np.arange(len(symbols)) - starts[owner], _WORD_BITS)
-    places = np.zeros((words, len(distinct) * _SYMBOLS), np.int64)
-    np.add.at(places.ravel(), (word * len(distinct) + owner) * _SYMBOLS + symbols, 1 << bit)
-
-    symbols, starts, lengths = _symbols(seconds)
-    longest_first = np.argsort(-lengths)
-    tables, starts = pattern[longest_first] * _SYMBOLS, starts[longest_first]
-    states = np.full((words, len(seconds)), _FULL_WORD)
-    for step, unfinished in enumerate(len(seconds) - np.bincount(lengths).cumsum()):
-        entries, carry = tables[:unfinished] + symbols[step:][starts[:unfinished]], 0
-        for state, places_in_word in zip(states[:, :unfinished], places, strict=True):
-            matches = state & places_in_word[entries]
-            total = state + matches + carry
-            carry, state[:] = total >> _WORD_BITS, (total | (state - matches)) & _FULL_WORD
-
-    common = np.empty(len(seconds), np.int64)
-    common[longest_first] = np.bitwise_count(states ^ _FULL_WORD).sum(axis=0)
-    return common
-
-
-def _lengths(texts: np.ndarray) -> np.ndarray:
-    return np.fromiter(map(len, texts), np.int64, len(texts))
-
-
-def _symbols(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All characters of ``texts`` as small numbers, with the start and length of each text."""
-    lengths = _lengths(texts)
-    symbols = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32) % _SYMBOLS
-    return symbols.astype(np.uint8), lengths.cumsum() - lengths, lengths
+    """The ratio if a longest common subsequence were matched."""
+    texts, pairs = Texts([*firsts.to_numpy(), *seconds.to_numpy()]), np.arange(len(firsts))
+    common = subsequence_bounds(texts, pairs, pairs + len(pairs))
+    return pd.Series(2.0 * common / texts.lengths.reshape(2, -1).sum(axis=0))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ebbline.functions import classes, labels, money, months, names
-from ebbline.functions.similarity import _ratio_bounds, ratio
+from ebbline.functions.similarity import _ratio_bounds, _ratios, ratio
 from ebbline.thresholds import DEFAULT_THRESHOLDS
 from tests.support import frame
 
@@ -70,6 +70,28 @@ def test_ratio_equals_difflib(first, second):
     assert ratio(first, second) == SequenceMatcher(None, first, second).ratio()
 
 
+ALPHABETS = ["ab", "abc \0𝔘", "".join(map(chr, range(0x4E00, 0x5E00)))]
+
+
+@pytest.mark.parametrize("alphabet", ALPHABETS, ids=len)
+def test_a_batch_of_ratios_equals_difflib(alphabet):
+    rng = random.Random(2)
+    pairs = [("", ""), ("", "a"), ("a", ""), ("a" * 62,) * 2, ("a" * 63,) * 2]
+    for _ in range(3000):
+        first = "".join(rng.choices(alphabet, k=rng.choice([*range(30), 61, 62, 63, 210])))
+        cuts = sorted(rng.choices(range(len(first) + 1), k=3))
+        pieces = [first[start:end] for start, end in zip([0, *cuts], [*cuts, None], strict=True)]
+        pairs.append((first, rng.choice(["", alphabet[0]]).join(rng.sample(pieces, 4))))
+    ratios = _ratios(*map(pd.Series, zip(*pairs, strict=True)))
+    assert ratios.tolist() == [SequenceMatcher(None, *pair).ratio() for pair in pairs]
+
+
+def test_a_batch_may_be_empty_or_hold_nulls():
+    assert _ratios(pd.Series([None, "a"]), pd.Series(["a", None])).isna().all()
+    assert _ratios(pd.Series([None, "tide"]), pd.Series(["a", "diet"]))[1] == 0.25
+    assert _ratios(pd.Series([]), pd.Series([])).empty
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(TEXTS.filter(bool), TEXTS.filter(bool)), min_size=1, max_size=5))
 def test_bound_is_never_below_the_ratio(pairs):
