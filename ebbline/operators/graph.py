@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from ebbline.errors import NotConvergedError
 from ebbline.operators.joins import lookup
@@ -51,31 +51,55 @@ def connected_components(
 
 
 def _collapse_chunks(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
-    schema = to_arrow_schema(edges.schema)
-
     def collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        while stars := _stars(islice(rows, edges_per_chunk)):
-            yield pa.record_batch(list(zip(*stars, strict=True)), schema=schema)
+        held, room = [], edges_per_chunk
+        for batch in batches:
+            while len(batch) >= room:
+                yield _stars(pa.concat_batches([*held, batch[:room]]))
+                held, batch, room = [], batch[room:], edges_per_chunk
+            held.append(batch)
+            room -= len(batch)
+        if room < edges_per_chunk:
+            yield _stars(pa.concat_batches(held))
 
     return edges.mapInArrow(collapse, edges.schema)
 
 
-def _stars(edges: Iterable[tuple]) -> list[tuple]:
-    """Union-find: edges (book..., node, parent) from each node to the least one connected to it."""
-    parents: dict[tuple, tuple] = {}
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Edges (book..., node, parent) from each node to the least that ``edges`` connect it to."""
+    *books, nodes, parents = edges.columns
+    names = pa.concat_arrays([nodes, parents])
+    coded = names.dictionary_encode()
+    # Within a book, the numbers of the ends are in the order of their names.
+    ends = pc.rank(coded.dictionary).to_numpy().astype(np.int64)[coded.indices.to_numpy()] - 1
+    for book in books:
+        number = np.tile(book.dictionary_encode("encode").indices.to_numpy().astype(np.int64), 2)
+        ends = np.unique(number * len(ends) + ends, return_inverse=True)[1]
+
+    places = np.empty(ends.max() + 1, np.int64)
+    places[ends] = np.arange(len(ends))
+    roots = _least_connected(*ends.reshape(2, -1), len(places))
+    hung = np.flatnonzero(roots != np.arange(len(roots)))
+    columns = [book.take(places[hung] % len(edges)) for book in books]
+    columns += [names.take(places[hung]), names.take(places[roots[hung]])]
+    return pa.record_batch(columns, schema=edges.schema)
 
-    def root(node: tuple) -> tuple:
-        while (parent := parents.get(node, node)) != node:
-            parents[node] = parents.get(parent, parent)
-            node = parents[node]
-        return node
 
-    for *book, one, other in edges:
-        low, high = sorted([root((*book, one)), root((*book, other))])
-        if low != high:
-            parents[high] = low
-    return [(*node, root(node)[-1]) for node in parents]
+def _least_connected(ones: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
+    """Union-find on whole arrays: for each of ``count`` nodes, the least that edges lead to.
+
+    Each round hangs every root under its least neighbour and flattens the trees. A tree that joins
+    no other in one round does so in the next, so the number of rounds is logarithmic.
+    """
+    roots = np.arange(count)
+    while len(ones):
+        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        ones, others = roots[ones], roots[others]
+        apart = ones != others
+        ones, others = ones[apart], others[apart]
+    return roots
 
 
 def _members(edges: DataFrame, by: Sequence[str]) -> DataFrame:

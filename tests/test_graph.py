@@ -32,7 +32,7 @@ def clusters_by_merging_sets(edges: list[tuple]) -> list[tuple]:
     return sorted((*member, min(group)) for member, group in groups.items())
 
 
-@pytest.mark.parametrize("edges_per_chunk", [1, 1000])
+@pytest.mark.parametrize("edges_per_chunk", [1, 37, 1000])
 def test_clusters(spark, scattered, edges_per_chunk):
     edges = frame(spark, tangled_edges(), EDGES).repartition(5)
     clusters = connected_components(edges, ["book"], max_passes=10, edges_per_chunk=edges_per_chunk)
