@@ -15,8 +15,8 @@ from ebbline.sources.workbooks import decode_files, read_sheet_rows, unpack_uplo
 from tests.support import frame, hour, rows_of, write_tables
 from tests.workbook_files import retype_target, revenue_workbook
 
-FILE_NAMES = ["a.xlsx", "_north", ".east", "12:30", "a*b", "100%", "%41", "[x]{y}", "é 𝔘#?\\", "a,b"]
-FILE_NAMES += ["z.gz", "x._COPYING_", "_sub/year=1/x", "sub/.lone.crc", "escaped~/a~", "a+b c"]
+FILE_NAMES = ["a.xlsx", "_north", ".east", "12:30", "a*b", "100%", "%41", "[x]{y}", "é 𝔘#?\\"]
+FILE_NAMES += ["a,b.gz", "x._COPYING_", "_sub/year=1/x", "sub/.lone.crc", "escaped~/a~", "a+b c"]
 # These can name an upload in a table, but no file, or only one that would pass for a marker.
 UNFIT_NAMES = ["north/b.xlsx", "../up", "/", "", ".", "..", "a.xlsx/b", "nul\0", "escaped~"]
 UNFIT_NAMES += ["_SUCCESS", ".a.xlsx.crc", f".{'0' * 32}.pending", "é" * 400, "x" * 480]
