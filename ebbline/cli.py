@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline import schemas
 from ebbline.errors import EbblineError, MissingInputError
 from ebbline.models import forecast, lapse, match_review, styles
-from ebbline.operators.candidates import APPROXIMATE, EXHAUSTIVE
+from ebbline.operators.candidates import APPROXIMATE, CONFIDENT, EXHAUSTIVE, Search
 from ebbline.operators.master import Merge
 from ebbline.operators.reports import Tier
 from ebbline.operators.volumes import PRESENT
 from ebbline.plans import corrections, customers, deliverables, deliveries, reports, revenue
 from ebbline.plans.analytics import Analytics, publish_analytics, publish_comparison
-from ebbline.plans.checks import copies_among, publish_checks
+from ebbline.plans.checks import FALSELY_CHURNED, copies_among, publish_checks, publish_false_churn
 from ebbline.plans.full_run import RunSettings, run_all
 from ebbline.plans.loading import REJECTED, Loaded, load_sheets, validate_sheets
 from ebbline.plans.outputs import Outputs
@@ -72,6 +72,7 @@ OPTIONS = {
     "--merge": _switch("apply the suggested consolidations without review"),
     "--high-rows-only": _switch("with --merge, rewrite only the master's HIGH rows"),
     "--approximate": _switch("match names faster, missing some weak pairs"),
+    "--confident-only": _switch("list only the HIGH matches: far faster, with the same merges"),
     "--strict": _switch("fail on a faulty workbook instead of setting it aside"),
     "--reports": _switch("also publish the churn report and the segment matrix"),
     "--charts": _switch("also publish the data of the charts"),
@@ -102,8 +103,10 @@ def run(args: Namespace, outputs: Outputs) -> None:
         charts=args.charts,
         workbooks=args.workbooks,
         strict=args.strict,
-        search=APPROXIMATE if args.approximate else EXHAUSTIVE,
+        search=_search(args),
         thresholds=_thresholds(args),
+        tier=Tier(args.tier),
+        count_warmup=args.count_warmup,
     )
     run_all(outputs.spark, settings, args.resume, lambda step: print(f"Finished {step}"))
     for stage in (outputs.master, outputs.revenue, outputs.analytics):
@@ -128,8 +131,8 @@ def check(args: Namespace, outputs: Outputs) -> Version:
 def prepare_customers(args: Namespace, outputs: Outputs) -> Version:
     """Build or update the customer master, with a copy to edit."""
     previous = customers.mapping_in_force(outputs, args.master)
-    search = APPROXIMATE if args.approximate else EXHAUSTIVE
-    return customers.publish_master(_loaded(args, outputs), outputs, previous, _merge(args), search)
+    loaded = _loaded(args, outputs)
+    return customers.publish_master(loaded, outputs, previous, _merge(args), _search(args))
 
 
 def accept_review(args: Namespace, outputs: Outputs) -> Version:
@@ -175,6 +178,14 @@ def compare(args: Namespace, outputs: Outputs) -> Version:
     return publish_comparison(before, after, outputs)
 
 
+def false_churn(args: Namespace, outputs: Outputs) -> Version:
+    """Find inactive and churned customers who went on buying under a near-identical name."""
+    version = publish_false_churn(_detail(args, outputs), outputs, _thresholds(args))
+    largest = version.read(FALSELY_CHURNED).orderBy("lifetime_revenue", ascending=False)
+    largest.show(LINES_SHOWN, truncate=False)
+    return version
+
+
 def churn_report(args: Namespace, outputs: Outputs) -> Version:
     """List customers by value tier and churn status, with subtotals."""
     source = _analytics(args, outputs)
@@ -283,17 +294,19 @@ def query(args: Namespace, outputs: Outputs) -> Version:
 
 # Each command with the options it takes besides --output.
 COMMANDS = {
-    run: "--input --master --merge --high-rows-only --approximate --strict --reports --charts "
-    "--workbooks --resume --config",
+    run: "--input --master --merge --high-rows-only --approximate --confident-only --strict "
+    "--reports --tier --charts --workbooks --count-warmup --resume --config",
     validate: "--input --strict",
     check: "--input --master",
-    prepare_customers: "--input --master --merge --high-rows-only --approximate --strict",
+    prepare_customers: "--input --master --merge --high-rows-only --approximate --confident-only "
+    "--strict",
     accept_review: "--edits",
     update_mapping: "--master --edits",
     prepare_revenue: "--input --master --strict",
     prepare_postings: "--postings --master",
     analytics: "--detail --count-warmup --workbooks --config",
     compare: "--before --after",
+    false_churn: "--detail --config",
     churn_report: "--analytics --tier --config",
     segment_matrix: "--analytics --config",
     profile_reports: "--analytics --profiles --config",
@@ -329,6 +342,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if getattr(args, "high_rows_only", False) and not args.merge:
         parser.error("--high-rows-only needs --merge")
+    if getattr(args, "confident_only", False) and (args.approximate or args.high_rows_only):
+        parser.error("--confident-only goes with neither --approximate nor --high-rows-only")
     try:
         spark = SparkSession.getActiveSession() or build_session()
         with job_spools(spark, drop_shuffles=False) as args.store:
@@ -358,6 +373,12 @@ def _merge(args: Namespace) -> Merge:
     return Merge.HIGH_ROWS if args.high_rows_only else Merge.WHOLE_NAMES
 
 
+def _search(args: Namespace) -> Search:
+    if args.confident_only:
+        return CONFIDENT
+    return APPROXIMATE if args.approximate else EXHAUSTIVE
+
+
 def _uploads(args: Namespace, outputs: Outputs) -> Listing | None:
     if is_parquet(args.input):
         return None

@@ -1,19 +1,11 @@
-"""A similarity join: the pairs of names that are worth scoring, found by an equi-join.
-
-Similarity is ``2 * matched / length``, where ``length`` is that of both names together and the
-matched characters form blocks that lie in the same order in both names. So a similarity above 0.7
-leaves fewer than ``0.3 * length`` characters unmatched, and filters follow that lose nothing:
-
-* **Anchors.** Give each name a start and an end mark. Every break between two blocks costs an
-  unmatched character, so at least ``3 * matched - length + 1`` two-character anchors lie inside
-  blocks: more than ``1 + length / 20``. Names only meet where they share an anchor.
-* **Rarity.** One of those anchors is enough, so each name leaves out its most common ones, as
-  many as it is sure to have to spare (prefix filtering: Chaudhuri et al., ICDE 2006). Of a run of
-  anchors that two names share, only the first counts.
-* **Fingerprints.** If an anchor lies in a block, what precedes it can only match what precedes
-  it in the other name, and likewise what follows. A 64-bit fingerprint of the characters on each
-  side bounds both. This test is part of the join's condition, so almost all names that share an
-  anchor never become a row.
+"""An approximate similarity join for very many names: an equi-join on their rarest substrings.
+
+* **Anchors.** Each name gets a start and an end mark, and is cut into overlapping substrings. Two
+  names meet only at the rarest such anchor that both use. This alone can miss a pair.
+* **Fingerprints.** If an anchor lies in a matching block, what precedes it can only match what
+  precedes it in the other name, and likewise what follows. A 64-bit fingerprint of the characters
+  on each side bounds both. This test is part of the join's condition, so almost all names that
+  share an anchor never become a row.
 * **Subsequence.** The rows that remain pass `similarity_bound` in the same task, before any
   further shuffle.
 
@@ -33,11 +25,8 @@ from pyspark.sql import functions as F
 from ebbline.functions.similarity import similarity_bound
 from ebbline.operators import zones
 from ebbline.operators.joins import lookup
-from ebbline.session import materialize
-
-# The similarity, in percent, that a pair must exceed to be a candidate. The anchor count above is
-# only positive for floors over two thirds.
-SIMILARITY_FLOOR_PCT = 70
+from ebbline.operators.pairing import SIMILARITY_FLOOR_PCT, key_uses, meetings
+from ebbline.session import materialize, shuffle_tasks
 
 # Should a name hold one of these marks itself, it merely meets a few more names.
 _START_MARK, _END_MARK = "^", "$"
@@ -45,80 +34,30 @@ _START_MARK, _END_MARK = "^", "$"
 _REPEAT_STRIDE = 27
 # Longer names meet by `_length_bands` alone.
 _LONGEST_ANCHORED = zones.LONGEST_NAME
-# About this many zones hold most names. With fewer tiles, zones cost more than they save.
-_BUSY_ZONES = 16
 
 
 @dataclass(frozen=True)
-class Search:
-    """How names are brought together.
-
-    With ``rarest_anchors``, a name uses only that many of its anchors and a quarter of the rest,
-    the rarest first, and two names meet only at the rarest that they share. None keeps all that a
-    complete result needs. ``tile_size`` only affects how the work is divided.
-    """
+class RareAnchors:
+    """A name uses its ``rarest_anchors`` and a quarter of the rest, the rarest first."""
 
-    anchor_width: int = 2
-    rarest_anchors: int | None = None
+    anchor_width: int = 4
+    rarest_anchors: int = 8
     tile_size: int = 1024
 
-
-# Finds every pair above the floor. The comparisons inside the join grow with the square of the
-# names under an anchor, as does the number of pairs that reach so low a floor by chance.
-EXHAUSTIVE = Search()
-# Longer and rarer anchors bring far fewer names together, and miss some of the weaker pairs.
-APPROXIMATE = Search(anchor_width=4, rarest_anchors=8)
-
-
-def similar_names(
-    names: DataFrame,
-    others: DataFrame | None = None,
-    among_names: bool = True,
-    by: Sequence[str] = (),
-    search: Search = EXHAUSTIVE,
-) -> DataFrame:
-    """Pairs (customer, counterpart) that may score above the floor.
-
-    Both inputs hold distinct normalized names as ``customer``. Each of ``names`` is paired with
-    ``others`` and, if ``among_names``, with ``names``. A pair can repeat or come in either order,
-    and a name can be paired with itself.
-    """
-    # A fixed number of tasks: adaptive execution would go by bytes, which understate this work.
-    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    everyone = _both_sides(names, others, by)
-    ordinary = everyone.where(F.col("length") <= _LONGEST_ANCHORED)
-    ordinary = ordinary.repartition(tasks, *by, "customer")
-    anchors = _useful_anchors(_anchors(ordinary, search.anchor_width), by, search)
-    bands = _length_bands(everyone, by)
-    anchors = materialize(anchors.unionByName(bands, allowMissingColumns=True))
-
-    cell = [*by, "anchor", "tile_row", "tile_column"]
-    tiled = _tiled_sides(anchors, among_names, search.tile_size)
-    left, right = (side.repartition(tasks, *cell) for side in tiled)
-    # Inside a single tile two names meet twice; their hashes pick one of the meetings.
-    in_order = F.col("one.name_hash") <= F.col("two.name_hash")
-    once = (F.col("tile_row") < F.col("tile_column")) | in_order
-    if search.rarest_anchors is None:
-        met_before = F.col("one.run_from") == F.col("two.run_from")
-    else:
-        met_before = F.arrays_overlap("one.rarer", "two.rarer")
-    pairs = (
-        left.alias("one")
-        .join(right.alias("two").hint("merge"), cell)
-        .where(_could_reach_floor() & once & ~F.coalesce(met_before, F.lit(False)))
-        .select(*by, "one.customer", F.col("two.customer").alias("counterpart"))
-    )
-    return pairs.where(similarity_bound("customer", "counterpart") > SIMILARITY_FLOOR_PCT / 100)
-
-
-def _both_sides(names: DataFrame, others: DataFrame | None, by: Sequence[str]) -> DataFrame:
-    """All names with ``is_other``, their ``length`` in lower case and a ``name_hash``."""
-    everyone = names.select(*by, "customer", F.lit(False).alias("is_other"))
-    if others is not None:
-        everyone = everyone.union(others.select(*by, "customer", F.lit(True)))
-    return everyone.withColumns(
-        {"length": F.length(F.lower("customer")), "name_hash": F.xxhash64("customer")}
-    )
+    def pairs(self, everyone: DataFrame, among_names: bool, by: Sequence[str]) -> DataFrame:
+        """Most (customer, counterpart) of `both_sides` that may score above the floor."""
+        ordinary = everyone.where(F.col("length") <= _LONGEST_ANCHORED)
+        ordinary = ordinary.repartition(shuffle_tasks(everyone.sparkSession), *by, "customer")
+        anchors = _useful_anchors(_anchors(ordinary, self.anchor_width), by, self.rarest_anchors)
+        bands = _length_bands(everyone, by)
+        anchors = materialize(anchors.unionByName(bands, allowMissingColumns=True))
+        met_before = F.coalesce(F.arrays_overlap("one.rarer", "two.rarer"), F.lit(False))
+        pairs = (
+            meetings(anchors, [*by, "anchor"], among_names, self.tile_size)
+            .where(_could_reach_floor() & ~met_before)
+            .select(*by, "one.customer", F.col("two.customer").alias("counterpart"))
+        )
+        return pairs.where(similarity_bound("customer", "counterpart") > SIMILARITY_FLOOR_PCT / 100)
 
 
 def _anchors(names: DataFrame, width: int) -> DataFrame:
@@ -132,11 +71,7 @@ def _anchors(names: DataFrame, width: int) -> DataFrame:
 
 
 def _with_uses(anchors: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add how often each anchor occurs in all names, and in the others alone."""
-    counts = anchors.groupBy(*by, "anchor").agg(
-        F.count("*").alias("uses"), F.count_if("is_other").alias("other_uses")
-    )
-    return lookup(anchors, counts, [*by, "anchor"])
+    return lookup(anchors, key_uses(anchors, [*by, "anchor"]), [*by, "anchor"])
 
 
 def _length_bands(names: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -163,13 +98,12 @@ def _character_bit(character: Column, text: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), bit)
 
 
-def _useful_anchors(anchors: DataFrame, by: Sequence[str], search: Search) -> DataFrame:
+def _useful_anchors(anchors: DataFrame, by: Sequence[str], rarest: int) -> DataFrame:
     """The anchors that take part in the join, with their ``uses`` and what its condition needs.
 
     ``head`` is the fingerprint up to the anchor's first character and ``tail`` that of the rest;
-    their ``_excess`` counts the characters that found their bit taken. ``run_from`` is the
-    character before the anchor, if the anchor that starts there takes part too. An approximate
-    search has ``rarer`` instead: hashes of the name's rarer anchors.
+    their ``_excess`` counts the characters that found their bit taken. ``rarer`` holds hashes of
+    the name's rarer anchors.
     """
     head, tail = F.left("marked", "place"), F.substr("marked", F.col("place") + 1)
     bits = {
@@ -181,16 +115,9 @@ def _useful_anchors(anchors: DataFrame, by: Sequence[str], search: Search) -> Da
     is_shared = F.col("uses") > 1
     # The others aren't paired among themselves, so an anchor that they alone have leads nowhere.
     is_sought = F.col("uses") > F.col("other_uses")
-    if search.rarest_anchors is None:
-        commonness = F.row_number().over(name.orderBy(F.desc("uses"), "anchor", "place"))
-        useful = commonness > _spare_anchors(F.col("length"))
-        earlier = {"run_from": F.lag(F.when(F.col("useful"), F.ascii("anchor"))).over(forwards)}
-    else:
-        by_rarity = name.orderBy(~is_shared, "uses", "anchor", "place")
-        rest = F.col("length") + 1 - search.rarest_anchors
-        useful = F.row_number().over(by_rarity) <= search.rarest_anchors + rest / 4
-        before = by_rarity.rowsBetween(Window.unboundedPreceding, -1)
-        earlier = {"rarer": F.collect_list(F.hash("anchor")).over(before)}
+    by_rarity = name.orderBy(~is_shared, "uses", "anchor", "place")
+    useful = F.row_number().over(by_rarity) <= rarest + (F.col("length") + 1 - rarest) / 4
+    before = by_rarity.rowsBetween(Window.unboundedPreceding, -1)
     return (
         _with_uses(anchors.withColumns(bits).drop("marked"), by)
         .withColumn("useful", useful)
@@ -198,7 +125,7 @@ def _useful_anchors(anchors: DataFrame, by: Sequence[str], search: Search) -> Da
             {
                 "head": F.bit_or("head").over(forwards),
                 "tail": F.bit_or("tail").over(backwards),
-                **earlier,
+                "rarer": F.collect_list(F.hash("anchor")).over(before),
             }
         )
         .where(F.col("useful") & is_shared & is_sought)
@@ -213,55 +140,6 @@ def _useful_anchors(anchors: DataFrame, by: Sequence[str], search: Search) -> Da
     )
 
 
-def _spare_anchors(length: Column) -> Column:
-    """One less than the anchors that a name shares with any name above the floor.
-
-    The bound is lowest for the shortest such name, where all of it is matched.
-    """
-    floor = SIMILARITY_FLOOR_PCT
-    return F.floor(length * (3 * floor - 200) / (200 - floor)) + 1
-
-
-def _tiled_sides(anchors: DataFrame, among_names: bool, size: int) -> tuple[DataFrame, DataFrame]:
-    """Both sides of the join, keyed so that two tiles of an anchor meet at most once.
-
-    The tiles of the names are numbered first, then those of the others. Each tile of names meets
-    every tile of others and, if ``among_names``, itself and the later tiles of names. Where zones
-    are used, a tile's number modulo their count is its zone.
-    """
-    is_zoned = (F.col("uses") >= _BUSY_ZONES * size) & F.col("zone").isNotNull()
-
-    def tiles(uses: Column) -> Column:
-        per_zone = F.ceil(uses / (_BUSY_ZONES * size))
-        return F.when(is_zoned, zones.ZONES * per_zone).otherwise(F.ceil(uses / size))
-
-    # With zones, the number of tiles is a multiple of theirs, so the remainder keeps the zone.
-    ticket = F.shiftrightunsigned("name_hash", 16)
-    ticket = F.when(is_zoned, ticket * zones.ZONES + F.col("zone")).otherwise(ticket)
-    counts = {"name_tiles": F.col("uses") - F.col("other_uses"), "other_tiles": F.col("other_uses")}
-    anchors = anchors.withColumns({name: tiles(uses) for name, uses in counts.items()})
-    name_tiles, other_tiles = map(F.col, counts)
-    own = F.when(~F.col("is_other"), F.pmod(ticket, name_tiles))
-    anchors = anchors.withColumn("own", own.otherwise(name_tiles + F.pmod(ticket, other_tiles)))
-    own = F.col("own")
-
-    def may_match(tile: Column) -> Column:
-        return zones.can_be_similar(F.col("zone"), tile % zones.ZONES, SIMILARITY_FLOOR_PCT)
-
-    def each_tile(first: Column, last: Column) -> Column:
-        return F.explode(F.when(first <= last, F.sequence(first, last)))
-
-    columns = each_tile(own if among_names else name_tiles, name_tiles + other_tiles - 1)
-    rows = each_tile(F.lit(0), F.least(own, name_tiles - 1))
-    right = anchors if among_names else anchors.where("is_other")
-    left = anchors.where("NOT is_other").withColumns({"tile_row": own, "tile_column": columns})
-    right = right.withColumns({"tile_row": rows, "tile_column": own})
-    return (
-        left.where(~is_zoned | may_match(F.col("tile_column"))),
-        right.where(~is_zoned | may_match(F.col("tile_row"))),
-    )
-
-
 def _could_reach_floor() -> Column:
     """Whether the names ``one`` and ``two``, lined up at an anchor, may match in enough places."""
 

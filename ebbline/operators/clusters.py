@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.names import legal_stem
@@ -18,20 +18,24 @@ def with_cluster_sizes(clusters: DataFrame) -> DataFrame:
     return lookup(clusters, sizes, ["cluster_id"]).select(*clusters.columns, "cluster_size")
 
 
-def elect_names(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add each group's ``suggested_consolidation``, ``group_size`` and ``group_revenue``.
+def election() -> list[Column]:
+    """Aggregates of a group: ``suggested_consolidation``, ``group_size`` and ``group_revenue``.
 
     The suggestion is the ``customer`` with the highest ``net_revenue``; the smallest name wins a
     tie, so that the choice doesn't depend on the order of the rows.
     """
-    members = materialize(members)
     merit = F.struct(-F.col("net_revenue"), "customer")
-    elected = members.groupBy(*group).agg(
+    return [
         F.min_by("customer", merit).alias("suggested_consolidation"),
         F.count("*").alias("group_size"),
         F.sum("net_revenue").alias("group_revenue"),
-    )
-    return lookup(members, elected, group)
+    ]
+
+
+def elect_names(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the `election` of its group to each member."""
+    members = materialize(members)
+    return lookup(members, members.groupBy(*group).agg(*election()), group)
 
 
 def suggest_for_clusters(

@@ -13,7 +13,7 @@ from ebbline.operators.clusters import suggest_for_clusters
 from ebbline.operators.graph import connected_components
 from ebbline.operators.joins import lookup
 from ebbline.operators.mapping import NAME, TARGET, carry_forward, effective_mapping
-from ebbline.operators.matching import HIGH, find_duplicates, update_duplicates
+from ebbline.operators.matching import HIGH, confident_clusters, find_duplicates, update_duplicates
 from ebbline.operators.ranking import number_rows
 from ebbline.operators.spellings import customer_names
 from ebbline.schemas import CUSTOMER_MASTER, DUPLICATE_PAIRS
@@ -45,7 +45,8 @@ def build_master(
     One row per name and likely duplicate, or a single row for a name without any. Names connected
     by HIGH matches are all offered the one among them with most revenue. ``review_position`` puts
     what needs attention first: matched names before the others, and new ones before known ones.
-    Without ``by``, the rows come in that order.
+    Without ``by``, the rows come in that order. The ``search`` `CONFIDENT` lists only the HIGH
+    matches, at a small part of the cost and with the same suggestions and merges.
 
     ``matched_before`` is an unedited result of this function for the same ``search``. Its matches
     are reused, so a new period costs only the matching of its new names.
@@ -54,8 +55,7 @@ def build_master(
     names = materialize(customer_names(revenue, by).select(*key, "raw_variations", "net_revenue"))
     pairs = materialize(_likely_duplicates(names, matched_before, by, search))
     clusters = connected_components(pairs.where(F.col("confidence") == HIGH), by)
-    suggestions = suggest_for_clusters(clusters, names, by).select(*key, "suggested_consolidation")
-    entries = carry_forward(names.join(suggestions, key, "left"), previous, by)
+    entries = _entries(names, clusters, previous, by)
 
     matches = _under_both_names(pairs, by)
     unmatched = names.select(*key).join(matches.select(*key).distinct(), key, "left_anti")
@@ -72,6 +72,25 @@ def mapping_of(master: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return effective_mapping(master.withColumnRenamed("review_position", "row_order"), by)
 
 
+def merged_mapping(
+    revenue: DataFrame, previous: DataFrame | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The mapping of a master that merges whole names, without looking for its weaker matches."""
+    names = materialize(customer_names(revenue, by).select(*by, "customer", "net_revenue"))
+    entries = _entries(names, confident_clusters(names, by), previous, by)
+    target = _merged_target(Merge.WHOLE_NAMES).alias(TARGET)
+    return entries.select(*by, F.col("customer").alias(NAME), target)
+
+
+def _entries(
+    names: DataFrame, clusters: DataFrame, previous: DataFrame | None, by: Sequence[str]
+) -> DataFrame:
+    """The ``names`` with their carried target and, in ``clusters``, the suggested one."""
+    key = [*by, "customer"]
+    suggestions = suggest_for_clusters(clusters, names, by).select(*key, "suggested_consolidation")
+    return carry_forward(names.join(suggestions, key, "left"), previous, by)
+
+
 def _likely_duplicates(
     names: DataFrame, master: DataFrame | None, by: Sequence[str], search: Search
 ) -> DataFrame:

@@ -11,8 +11,11 @@ from ebbline.functions.arrays import evaluated_once
 from ebbline.functions.classes import rank_among
 from ebbline.functions.names import distinctive_name, legal_stem, normalized_name
 from ebbline.functions.similarity import similarity
-from ebbline.operators.candidates import EXHAUSTIVE, SIMILARITY_FLOOR_PCT, Search, similar_names
+from ebbline.operators.candidates import CONFIDENT, EXHAUSTIVE, Search, similar_names
+from ebbline.operators.graph import connected_components
 from ebbline.operators.joins import lookup
+from ebbline.operators.pairing import SIMILARITY_FLOOR_PCT
+from ebbline.operators.segments import CONTAINED_PCT, VERY_SIMILAR_PCT, SegmentIndex
 from ebbline.schemas import DUPLICATE_PAIRS
 from ebbline.session import materialize
 
@@ -22,8 +25,8 @@ HIGH, MEDIUM, LOW = CONFIDENCES = ["HIGH", "MEDIUM", "LOW"]
 RULES_EDITION = 1
 
 # Scores that a rule must exceed: of the whole names, and of their distinctive parts.
-CONTAINED = 0.85
-VERY_SIMILAR = (0.90, 0.60)
+CONTAINED = CONTAINED_PCT / 100
+VERY_SIMILAR = (VERY_SIMILAR_PCT / 100, 0.60)
 SIMILAR = (0.75, 0.50)
 FAIRLY_SIMILAR = (SIMILARITY_FLOOR_PCT / 100, 0.50)
 
@@ -83,16 +86,29 @@ def find_duplicates(
 ) -> DataFrame:
     """Each pair of ``names`` that a rule accepts, once, with similarity, confidence and reason.
 
-    ``names`` holds distinct normalized names as ``customer``. It is read several times.
+    ``names`` holds distinct normalized names as ``customer``. It is read several times. The
+    search `CONFIDENT` gives the HIGH pairs alone.
     """
-    return _duplicates_among(_candidates(names, by=by, search=search), by)
+    return _duplicates_among(_candidates(names, by=by, search=search), by, search)
+
+
+def confident_clusters(
+    names: DataFrame, by: Sequence[str] = (), index: SegmentIndex = CONFIDENT
+) -> DataFrame:
+    """The `connected_components` of the HIGH pairs of `find_duplicates`; no other is looked for.
+
+    Pairs are graded and collapsed in the task that finds them, so a chain of numbered stores that
+    all match one another is never shuffled pair by pair.
+    """
+    pairs = _in_order(_candidates(names, by=by, search=index), by)
+    return connected_components(grade_pairs(pairs).where(F.col("confidence") == HIGH), by)
 
 
 def find_added_duplicates(
     added: DataFrame, seen: DataFrame, by: Sequence[str] = (), search: Search = EXHAUSTIVE
 ) -> DataFrame:
     """The pairs that `find_duplicates` gains when the names ``added`` join those ``seen``."""
-    return _duplicates_among(_candidates(added, seen, by=by, search=search), by)
+    return _duplicates_among(_candidates(added, seen, by=by, search=search), by, search)
 
 
 def update_duplicates(
@@ -166,11 +182,13 @@ def _candidates(
     return pairs
 
 
-def _duplicates_among(candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    pairs = (
-        candidates.where(F.col("customer") != F.col("counterpart"))
-        .withColumns(in_name_order("customer", "counterpart"))
-        .select(*by, "customer1", "customer2")
-        .distinct()
-    )
-    return grade_pairs(pairs).dropna(subset="confidence").select(*by, *DUPLICATE_PAIRS.names)
+def _in_order(candidates: DataFrame, by: Sequence[str]) -> DataFrame:
+    different = candidates.where(F.col("customer") != F.col("counterpart"))
+    ordered = different.withColumns(in_name_order("customer", "counterpart"))
+    return ordered.select(*by, "customer1", "customer2")
+
+
+def _duplicates_among(candidates: DataFrame, by: Sequence[str], search: Search) -> DataFrame:
+    sought = [HIGH] if isinstance(search, SegmentIndex) else CONFIDENCES
+    graded = grade_pairs(_in_order(candidates, by).distinct())
+    return graded.where(F.col("confidence").isin(sought)).select(*by, *DUPLICATE_PAIRS.names)

@@ -1,4 +1,4 @@
-"""The job that shows what loading and mapping would silently get wrong."""
+"""Jobs that show what loading and mapping would silently get wrong, or have got wrong."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.names import normalized_name
 from ebbline.operators import sheet_checks
+from ebbline.operators.false_churn import false_churn, proposed_merges
 from ebbline.operators.joins import lookup
 from ebbline.operators.mapping import audit_master
 from ebbline.operators.sheets import classify_rows, sheet_layouts, workbook_faults
@@ -14,9 +15,12 @@ from ebbline.plans.outputs import Outputs
 from ebbline.session import across_cores, concurrently, materialize
 from ebbline.sources.listings import Listing
 from ebbline.sources.versions import Version
+from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
 
 UPLOADS = "uploads"
 REPEATED_UPLOADS = "repeated_uploads"
+FALSELY_CHURNED = "customers"
+PROPOSED_MERGES = "proposed_merges"
 # The columns of the overview of uploads, and the table of findings that each one counts.
 COUNTED = {
     "faults": "faults",
@@ -72,3 +76,20 @@ def publish_checks(
         totals = concurrently(outputs.spark, [version.read(name).count for name in findings])
         version.notes.update(zip(findings, totals, strict=True))
     return version
+
+
+def publish_false_churn(
+    detail: DataFrame, outputs: Outputs, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> Version:
+    """Publish the `false_churn` in revenue ``detail``, and the merges that would put it right.
+
+    The version notes how many customers are affected, and their lifetime revenue.
+    """
+    with outputs.false_churn.publishing() as version:
+        version.write(FALSELY_CHURNED, false_churn(detail, thresholds))
+        audit = version.read(FALSELY_CHURNED)
+        version.write(PROPOSED_MERGES, proposed_merges(audit))
+        revenue = F.zeroifnull(F.sum("lifetime_revenue")).alias("lifetime_revenue")
+        totals = audit.select(F.count("*").alias("customers"), revenue)
+        version.notes.update(totals.first().asDict())
+    return version

@@ -7,12 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators.candidates import EXHAUSTIVE, Search
 from ebbline.operators.mapping import apply_mapping
-from ebbline.operators.master import Merge, mapping_of
+from ebbline.operators.master import Merge, mapping_of, merged_mapping
 from ebbline.operators.reports import Tier
 from ebbline.plans.analytics import Analytics, Progress, publish_analytics, silent
 from ebbline.plans.checks import copies_among
@@ -23,7 +22,7 @@ from ebbline.plans.outputs import Outputs
 from ebbline.plans.reports import publish_chart_data, publish_churn_report, publish_segment_matrix
 from ebbline.plans.revenue import publish_detail
 from ebbline.schemas import CUSTOMER_MASTER
-from ebbline.session import Spool, concurrently, materialize, temporary_spools
+from ebbline.session import Spool, concurrently, materialize, start_action, temporary_spools
 from ebbline.sources.details import read_detail
 from ebbline.sources.listings import Listing
 from ebbline.sources.masters import MASTER_TABLE, stamp_master
@@ -50,6 +49,8 @@ class RunSettings:
     strict: bool = False
     search: Search = EXHAUSTIVE
     thresholds: Thresholds = DEFAULT_THRESHOLDS
+    tier: Tier = Tier.HIGH_VALUE
+    count_warmup: bool = False
 
 
 def run_all(
@@ -106,7 +107,7 @@ class _Run:
         self.has_published = False
 
     def finish(self) -> None:
-        if self.settings.merge is Merge.NOTHING and not self._is_finished(self.outputs.master):
+        if self._can_map_without_master and not self._is_finished(self.outputs.master):
             self._complete_while_matching()
         else:
             self._complete({self.outputs.master: self._master})
@@ -116,20 +117,27 @@ class _Run:
             self._complete({self.outputs.analytics: lambda: self._analytics(detail)})
         self._complete(self._optional_stages())
 
+    @property
+    def _can_map_without_master(self) -> bool:
+        """Unmerged matches change no figure, and merging whole names takes only the HIGH ones."""
+        merge, search = self.settings.merge, self.settings.search
+        return merge is Merge.NOTHING or (merge is Merge.WHOLE_NAMES and search == EXHAUSTIVE)
+
     def _complete_while_matching(self) -> None:
-        """Unmerged matches change no figure, so the stages work at once and publish in turn."""
-        loaded, mapping = self._loaded, self._previous_mapping
-        stages = {
-            self.outputs.master: self._master,
-            self.outputs.revenue: lambda: self._revenue(mapping),
-            self.outputs.analytics: lambda: self._analytics(apply_mapping(loaded.revenue, mapping)),
-        }
+        """No figure waits for the search for weak matches; the stages only publish in turn."""
+        revenue, mapping = self._loaded.revenue, self._previous_mapping
         self.has_published, running = True, []
+
+        def start(stage: Versions, job: Callable[[], Version]) -> None:
+            stage.after = running[-1] if running else None
+            running.append(start_action(self.spark, pool, partial(self._complete, {stage: job})))
+
         with ThreadPoolExecutor() as pool:
-            for stage, job in stages.items():
-                stage.after = running[-1] if running else None
-                complete = inheritable_thread_target(self.spark)(self._complete)
-                running.append(pool.submit(complete, {stage: job}))
+            start(self.outputs.master, self._master)
+            if self.settings.merge is Merge.WHOLE_NAMES:
+                mapping = materialize(merged_mapping(revenue, mapping))
+            start(self.outputs.revenue, lambda: self._revenue(mapping))
+            start(self.outputs.analytics, lambda: self._analytics(apply_mapping(revenue, mapping)))
             for stage in running:
                 stage.result()
 
@@ -167,7 +175,8 @@ class _Run:
         return publish_detail(self._loaded, self.outputs, mapping, copies)
 
     def _analytics(self, detail: DataFrame) -> Version:
-        return publish_analytics(detail, self.outputs, self.settings.thresholds, self.progress)
+        thresholds, count_warmup = self.settings.thresholds, self.settings.count_warmup
+        return publish_analytics(detail, self.outputs, thresholds, self.progress, count_warmup)
 
     def _optional_stages(self) -> Stages:
         outputs, settings = self.outputs, self.settings
@@ -178,7 +187,7 @@ class _Run:
 
         stages: Stages = {}
         if settings.reports:
-            stages[outputs.churn_report] = report(publish_churn_report, tier=Tier.ALL)
+            stages[outputs.churn_report] = report(publish_churn_report, tier=settings.tier)
             stages[outputs.segment_matrix] = report(publish_segment_matrix)
         if settings.charts:
             stages[outputs.charts] = report(publish_chart_data)

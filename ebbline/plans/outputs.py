@@ -19,6 +19,7 @@ class Outputs:
         self.runs = self.of("runs")
         self.validation = self.of("validation")
         self.checks = self.of("checks")
+        self.false_churn = self.of("false_churn")
         self.master = self.of("master")
         self.mapping = self.of("mapping")
         self.revenue = self.of("revenue")

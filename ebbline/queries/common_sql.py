@@ -214,19 +214,24 @@ graded AS (
         JOIN scores d ON d.a = core1 AND d.b = core2)
 )"""
 
-# After ``names``. Two names cannot match in more characters than they have in common.
-DUPLICATES = f"""
+
+def duplicates_above(floor_pct: int) -> str:
+    """After ``names``. Two names cannot match in more characters than they have in common."""
+    return f"""
 spelt AS (SELECT customer, lower(customer) AS low, {stem("customer")} AS stem FROM names),
 name_pairs AS (
     SELECT a.customer AS customer1, b.customer AS customer2
     FROM spelt a JOIN spelt b ON a.customer < b.customer
-    WHERE a.stem = b.stem OR 7 * length(a.low || b.low) < 20 * list_sum([
+    WHERE a.stem = b.stem OR {floor_pct} * length(a.low || b.low) < 200 * list_sum([
         least(len(string_split(a.low, c)), len(string_split(b.low, c))) - 1
         FOR c IN list_distinct(string_split(a.low, ''))])
 ),
 {GRADED},
 duplicates AS (SELECT * FROM graded WHERE confidence IS NOT NULL)"""
 
+
+DUPLICATES = duplicates_above(70)
+
 # After ``edges(customer1, customer2)``.
 CLUSTERS = """
 neighbours AS (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators import activity, lifecycle, sketches
+from ebbline.operators.false_churn import false_churn
 from ebbline.queries.common import detail_book, with_doubles
 from ebbline.sources.tables import read_table
 
@@ -19,6 +20,11 @@ def reactivation_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(activity.reactivations(read_table(spark, data_dir, "revenue_detail")))
 
 
+def false_churn_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inactive and churned customers who went on buying under a near-identical, unmerged name."""
+    return with_doubles(false_churn(read_table(spark, data_dir, "revenue_detail")))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each year's new customers buy again in later years, and for how much."""
     return with_doubles(lifecycle.cohort_retention(detail_book(spark, data_dir)))

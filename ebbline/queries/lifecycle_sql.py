@@ -1,6 +1,12 @@
 """DuckDB SQL for the results of `ebbline.queries.lifecycle`."""
 
-from ebbline.queries.common_sql import STORED_ANALYTICS, status
+from ebbline.queries.common_sql import (
+    CLUSTERS,
+    STORED_ANALYTICS,
+    duplicates_above,
+    normalized,
+    status,
+)
 
 _ACTIVE_YEARS = """
 active_years AS (
@@ -107,3 +113,28 @@ SELECT window_months, date, count(DISTINCT customer) AS active_customers
 FROM windows LEFT JOIN bought ON month_idx BETWEEN last - window_months + 1 AND last
 WHERE last >= window_months GROUP BY ALL
 """
+
+FALSE_CHURN_AUDIT = f"""
+WITH RECURSIVE {STORED_ANALYTICS},
+named AS (
+    SELECT customer, status, last_purchase_month, lifetime, {normalized("customer")} AS name,
+           list_position(['Active', 'Inactive', 'Churned'], status) AS standing
+    FROM summary JOIN everyone USING (customer) WHERE name <> ''
+),
+names AS (SELECT DISTINCT name AS customer FROM named), {duplicates_above(85)},
+edges AS (FROM duplicates WHERE confidence = 'HIGH'), {CLUSTERS},
+members AS (
+    SELECT named.*, coalesce(cluster_id, name) AS team
+    FROM named LEFT JOIN clusters ON name = clusters.customer
+),
+teams AS (
+    SELECT team, min(standing) AS best, arg_min(status, standing) AS group_status,
+           first(customer ORDER BY last_purchase_month DESC NULLS LAST, customer) AS continued_as,
+           first(customer ORDER BY lifetime DESC, customer) AS suggested_consolidation,
+           sum(lifetime)::DOUBLE AS group_revenue
+    FROM members GROUP BY team
+)
+SELECT customer, status, last_purchase_month, lifetime::DOUBLE AS lifetime_revenue,
+       teams.* EXCLUDE (team, best)
+FROM members JOIN teams USING (team) WHERE standing > best
+"""

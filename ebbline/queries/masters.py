@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.functions.names import normalized_name
 from ebbline.operators import mapping
 from ebbline.operators.mapping import NAME, TARGET
-from ebbline.operators.master import Merge
+from ebbline.operators.master import Merge, merged_mapping
 from ebbline.operators.spellings import customer_names
 from ebbline.plans import customers
 from ebbline.plans.loading import load_sheets
@@ -44,6 +44,12 @@ def prepare_customers_auto_merge(spark: SparkSession, data_dir: str) -> DataFram
     return _published_master(spark, data_dir, master_mapping(spark, data_dir), Merge.WHOLE_NAMES)
 
 
+def auto_merge_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each name's target in `prepare_customers_auto_merge`, without a search for weak matches."""
+    loaded = load_sheets(read_table(spark, data_dir, "sheet_rows"))
+    return merged_mapping(loaded.revenue, master_mapping(spark, data_dir))
+
+
 def master_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one target per name that takes effect in the hand-edited master."""
     return mapping.effective_mapping(read_table(spark, data_dir, "prior_master"))

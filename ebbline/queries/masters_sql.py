@@ -115,3 +115,7 @@ ends AS (FROM walks ANTI JOIN moves USING (here))
 SELECT customer_normalized, here AS final_master, len(passed) AS hops, here IS NULL AS loops
 FROM mapping LEFT JOIN ends ON name = customer_normalized
 """
+
+AUTO_MERGE_MAPPING = f"""
+SELECT DISTINCT customer_normalized, customer_master FROM ({PREPARE_CUSTOMERS_AUTO_MERGE})
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators import clusters, links, matching, spellings
-from ebbline.operators.candidates import APPROXIMATE
+from ebbline.operators.candidates import APPROXIMATE, CONFIDENT
 from ebbline.operators.mapping import effective_mapping
 from ebbline.operators.revenue import lifetime_revenue
 from ebbline.queries.common import with_doubles
@@ -60,6 +60,11 @@ def duplicate_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.find_duplicates(_stored_names(spark, data_dir), search=APPROXIMATE)
 
 
+def confident_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `duplicate_pairs` graded HIGH, found by an index of their own; none is missed."""
+    return matching.find_duplicates(_stored_names(spark, data_dir), search=CONFIDENT)
+
+
 def duplicate_pairs_per_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely duplicates within each workbook, for owners who clean up their own list."""
     return matching.find_duplicates(_stored_names(spark, data_dir, "source"), by=["source"])

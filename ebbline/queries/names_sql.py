@@ -55,6 +55,8 @@ FROM name_pairs JOIN graded USING (customer1, customer2)
 
 DUPLICATE_PAIRS = f"WITH RECURSIVE {FLATTENED}, {NAMES}, {DUPLICATES} FROM duplicates"
 
+CONFIDENT_DUPLICATES = f"{DUPLICATE_PAIRS} WHERE confidence = 'HIGH'"
+
 DUPLICATE_PAIRS_PER_WORKBOOK = f"""
 WITH RECURSIVE {FLATTENED}, {NAMES}, {DUPLICATES},
 held AS (SELECT DISTINCT source, customer FROM loaded)

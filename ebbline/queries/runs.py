@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.names import normalized_name
 from ebbline.operators.mapping import apply_mapping, effective_mapping, merge_edits
 from ebbline.operators.master import Merge
-from ebbline.operators.reports import LISTING_COLUMNS
+from ebbline.operators.reports import LISTING_COLUMNS, Tier
 from ebbline.operators.restatements import standing
 from ebbline.operators.sheets import trim_empty_final_months
 from ebbline.operators.summary import TOP_LISTS
@@ -61,6 +61,7 @@ def full_run_merged_with_reports(spark: SparkSession, data_dir: str) -> DataFram
         merge=Merge.WHOLE_NAMES,
         reports=True,
         charts=True,
+        tier=Tier.ALL,
     )
     listing = run_all(spark, settings).churn_report.current().read(LISTING)
     return with_doubles(listing.select(*LISTING_COLUMNS))

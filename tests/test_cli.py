@@ -19,6 +19,7 @@ from ebbline.queries import ingest_sql, predictions_sql, reports_sql, runs_sql
 from ebbline.queries.common import with_doubles
 from ebbline.queries.ingest_sql import POSTINGS_TO_REVENUE_DETAIL
 from ebbline.queries.masters_sql import MASTER_EDITS_UPSERT
+from ebbline.sources.masters import MASTER_TABLE
 from ebbline.sources.tables import read_table, table_path
 from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
 from tests.support import assert_same_table, detail_row, rows_of, sql_result, write_tables
@@ -59,6 +60,19 @@ def test_the_tier_filter_and_the_configuration_shape_the_churn_report(published,
     assert sections("--tier", "all", "--config", config) == [("OTHER CUSTOMERS",)]
 
 
+def test_a_run_takes_a_tier_counts_warmup_and_merges_by_the_index_alone(outputs, tmp_path):
+    amounts = {"Acme": 600_000, "Acme Inc": 500_000, "Litware Labs": 1, "Litware Media": 2}
+    (tmp_path / "book.xlsx").write_bytes(revenue_workbook(amounts))
+    options = "--merge --confident-only --reports --tier low-value --count-warmup".split()
+    ebbline(outputs, "run", "--input", tmp_path / "book.xlsx", *options)
+    summary = outputs.analytics.current().read(SUMMARY).select("customer", "top10_ttm_persistence")
+    assert rows_of(summary) == [("ACME", 1), ("LITWARE LABS", 1), ("LITWARE MEDIA", 1)]
+    listed = outputs.churn_report.current().read(LISTING).select("customer")
+    assert rows_of(listed) == [("LITWARE LABS",), ("LITWARE MEDIA",)]
+    grades = outputs.master.current().read(MASTER_TABLE).select("confidence").distinct()
+    assert rows_of(grades) == [(None,), ("HIGH",)]
+
+
 def test_reports_can_go_to_another_folder(published, outputs, capsys):
     for command in ("segment-matrix", "charts"):
         ebbline(outputs, command, "--analytics", published.analytics.folder)

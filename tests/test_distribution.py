@@ -27,7 +27,14 @@ from ebbline.queries import (
     streams,
     streams_sql,
 )
-from ebbline.session import job_spools, scratch_folder, shared_folder, spool, temporary_spools
+from ebbline.session import (
+    concurrently,
+    job_spools,
+    scratch_folder,
+    shared_folder,
+    spool,
+    temporary_spools,
+)
 from ebbline.sources.files import Location
 from tests.support import assert_same_table, frame, rows_of, sql_result
 
@@ -108,6 +115,7 @@ def test_a_table_is_broadcast_only_if_it_measures_small(spark, settings, monkeyp
         concentration.pareto_curve,
         concentration.rolling_concentration,
         ingest.load_revenue,
+        lifecycle.false_churn_audit,
         lifecycle.status_transitions,
         masters.prepare_customers_update,
         names.duplicate_pairs,
@@ -160,7 +168,7 @@ def test_a_job_removes_the_spools_made_during_it_and_no_others(spark):
     with job_spools(spark):
         with job_spools(spark):
             inner = new_table()
-        outer = new_table()
+        (outer,) = concurrently(spark, [new_table])
         assert outer.exists() and not inner.exists()
     assert before.exists() and new_table().exists() and not outer.exists()
 

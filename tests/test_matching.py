@@ -12,9 +12,15 @@ from math import ceil
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.operators import candidates, zones
-from ebbline.operators.candidates import APPROXIMATE, EXHAUSTIVE
-from ebbline.operators.matching import find_added_duplicates, find_duplicates, grade_pairs
+from ebbline.operators import anchors, candidates, pairing, zones
+from ebbline.operators.candidates import APPROXIMATE, CONFIDENT, EXHAUSTIVE
+from ebbline.operators.graph import connected_components
+from ebbline.operators.matching import (
+    confident_clusters,
+    find_added_duplicates,
+    find_duplicates,
+    grade_pairs,
+)
 from ebbline.queries.names import duplicate_pairs, duplicate_pairs_approx
 from ebbline.schemas import DUPLICATE_PAIRS
 from tests.books import SPELLINGS
@@ -32,14 +38,16 @@ def all_pairs_graded(spark, names):
     return graded.dropna(subset="confidence").select(*DUPLICATE_PAIRS.names)
 
 
-def near_misses(seed: int, alphabet: str, lengths: range, families: int) -> set[str]:
-    """Families of made-up names, edited about as much as the similarity floor allows."""
+def near_misses(
+    seed: int, alphabet: str, lengths: range, families: int, letters_per_edit: int = 2
+) -> set[str]:
+    """Families of made-up names, edited about as much as a similarity floor allows."""
     rng, names = random.Random(seed), set()
     for _ in range(families):
         original = rng.choices(alphabet, k=rng.choice(lengths))
         for _ in range(6):
             letters = original.copy()
-            for _ in range(rng.randrange(len(original) // 2 + 2)):
+            for _ in range(rng.randrange(len(original) // letters_per_edit + 2)):
                 place = rng.randrange(len(letters) + 1)
                 inserted = rng.choices(alphabet, k=rng.randrange(2))
                 letters[place : place + rng.randrange(2)] = inserted
@@ -130,10 +138,10 @@ def test_added_names_bring_exactly_the_missing_pairs(spark):
 
 
 def test_an_anchor_in_every_name_is_split_into_small_cells(spark):
-    names = candidates._both_sides(as_frame(spark, [f"STORE {n}" for n in range(600)]), None, ())
-    anchors = candidates._useful_anchors(candidates._anchors(names, 2), (), EXHAUSTIVE)
-    assert anchors.agg(F.max("uses")).first()[0] == 600
-    for side in candidates._tiled_sides(anchors, among_names=True, size=50):
+    names = pairing.both_sides(as_frame(spark, [f"STORE {n}" for n in range(600)]), None, ())
+    useful = anchors._useful_anchors(anchors._anchors(names, 2), (), rarest=8)
+    assert useful.agg(F.max("uses")).first()[0] == 600
+    for side in pairing.tiled_sides(useful, among_names=True, size=50):
         cells = side.groupBy("anchor", "tile_row", "tile_column").count()
         assert cells.agg(F.max("count")).first()[0] < 100
 
@@ -168,7 +176,8 @@ def test_approximate_search_brings_each_pair_together_once(spark):
         rows_of(candidates.similar_names(names, search=replace(search, tile_size=64)))
         for search in (APPROXIMATE, EXHAUSTIVE)
     )
-    assert len(approximate) == len(set(map(frozenset, approximate))) <= len(exhaustive)
+    assert len(approximate) == len(set(map(frozenset, approximate)))
+    assert len(exhaustive) == len(set(map(frozenset, exhaustive))) == 200 * 199 // 2
 
 
 def test_zones_rule_out_only_what_lengths_and_places_do(spark):
@@ -186,8 +195,97 @@ def test_zones_rule_out_only_what_lengths_and_places_do(spark):
         assert (one, other) in allowed or 200 * matched <= 70 * (length + other_length)
 
 
-def test_zones_lose_no_pair_among_names_or_with_added_ones(spark):
+def test_zones_lose_no_pair(spark):
+    names = as_frame(spark, NAME_SETS["few letters"])
+    zoned, plain = (replace(APPROXIMATE, anchor_width=2, tile_size=size) for size in (3, 10**6))
+    assert_same_table(find_duplicates(names, search=zoned), find_duplicates(names, search=plain))
+
+
+def test_small_tiles_lose_no_pair_among_names_or_with_added_ones(spark):
     names, search = sorted(NAME_SETS["few letters"]), replace(EXHAUSTIVE, tile_size=3)
     seen, added = as_frame(spark, names[::2]), as_frame(spark, names[1::2])
     found = find_duplicates(seen, (), search).union(find_added_duplicates(added, seen, (), search))
     assert_same_table(found, all_pairs_graded(spark, names))
+
+
+def test_two_names_share_one_small_tile_at_most_and_none_if_their_lengths_differ_widely(spark):
+    names = NAME_SETS["many letters"] | {f"STORE {number}" for number in range(1000, 1300)}
+    everyone = pairing.both_sides(as_frame(spark, names), None, ())
+    tiles = replace(EXHAUSTIVE, tile_size=20).tiles(everyone, True, ()).collect()
+    met = [
+        frozenset(pair)
+        for tile in tiles
+        for pair in (product(tile.ones, tile.others) if tile.others else combinations(tile.ones, 2))
+    ]
+    assert len(met) == len(set(met)) < 0.8 * len(names) * (len(names) - 1) / 2
+    assert max(len(tile.ones) for tile in tiles) <= 40
+
+
+def barely_confident() -> set[str]:
+    """Pairs on both sides of the two HIGH limits, with each edit in another character."""
+    rng, names = random.Random(8), set()
+    for size in [*range(1, 66), 90, 199, 230]:
+        shared = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=size))
+        for extra in ((6 * size - 1) // 17, (6 * size - 1) // 17 + 1):
+            before = rng.randrange(extra + 1)
+            names |= {shared, "7" * before + shared + "8" * (extra - before)}
+        for extra in ((2 * size - 1) // 9, (2 * size - 1) // 9 + 1):
+            letters = list(shared)
+            for number in range(extra):
+                letters.insert(rng.randrange(len(letters) + 1), "EAOIRNTSLCUDM"[number % 13])
+            names.add("".join(letters))
+    return names
+
+
+CONFIDENT_BOOKS = {
+    "barely": barely_confident(),
+    "companies": NAME_SETS["companies"],
+    "few letters": near_misses(9, "AB", range(1, 30), 30, 8),
+    "many letters": near_misses(10, "ABCDEFGHIJKLMNOPQRSTUVWXYZ .(1\0\1", range(3, 75), 60, 6),
+    "other scripts": near_misses(11, "İΣΩЖЯ商事𝔘ÉAI ", range(2, 45), 40, 6),
+    "stores": {f"HARBOUR BAKERY STORE {number}" for number in range(1, 9000, 91)},
+}
+
+
+@pytest.fixture(scope="module")
+def high_pairs(spark):
+    """Of all pairs in each of the `CONFIDENT_BOOKS`, those graded HIGH."""
+    books = CONFIDENT_BOOKS.items()
+    rows = [(book, *pair) for book, names in books for pair in combinations(sorted(names), 2)]
+    graded = grade_pairs(frame(spark, rows, f"book string, {PAIR}").repartition(8))
+    return graded.where("confidence = 'HIGH'").select("book", *DUPLICATE_PAIRS.names).toArrow()
+
+
+@pytest.fixture
+def booked_names(spark):
+    rows = [(book, name) for book, names in CONFIDENT_BOOKS.items() for name in names]
+    return frame(spark, rows, "book string, customer string")
+
+
+@pytest.mark.parametrize("index", [CONFIDENT, replace(CONFIDENT, intact=3, tile_size=8)], ids=str)
+def test_the_index_finds_exactly_the_high_pairs(booked_names, high_pairs, index):
+    assert set(high_pairs["book"].to_pylist()) == set(CONFIDENT_BOOKS)
+    assert_same_table(find_duplicates(booked_names, ["book"], index), high_pairs)
+
+
+def test_the_index_finds_the_high_pairs_of_added_names(booked_names, high_pairs):
+    seen, added = (booked_names.where(F.crc32("customer") % 2 == half) for half in (0, 1))
+    index, by = replace(CONFIDENT, tile_size=16), ["book"]
+    found = find_duplicates(seen, by, index).union(find_added_duplicates(added, seen, by, index))
+    assert_same_table(found, high_pairs)
+
+
+def test_the_index_gives_the_clusters_of_all_pairs(spark, booked_names, high_pairs):
+    expected = connected_components(spark.createDataFrame(high_pairs), ["book"])
+    assert_same_table(confident_clusters(booked_names, ["book"]), expected)
+
+
+def test_the_index_keeps_names_with_one_long_suffix_apart_and_yields_a_pair_once(spark):
+    rng = random.Random(12)
+    stems = ["".join(rng.choices("ABCDEFGHIKLMNOPRSTUV", k=16)) for _ in range(1000)]
+    names = pairing.both_sides(as_frame(spark, [f"{stem} LIMITED" for stem in stems]), None, ())
+    for intact, share in [(2, 0.15), (3, 0.02)]:
+        assert replace(CONFIDENT, intact=intact).comparisons(names) < share * 1000 * 999 / 2
+    stores = as_frame(spark, CONFIDENT_BOOKS["stores"])
+    pairs = rows_of(candidates.similar_names(stores, search=CONFIDENT))
+    assert len(pairs) == len(set(map(frozenset, pairs))) > 1000
