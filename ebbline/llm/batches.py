@@ -36,7 +36,7 @@ def computed(
 
     The values are strings, binaries or lists and never null. No other column leaves the JVM.
     """
-    _limit_batches(SparkSession.active())
+    limit_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -53,7 +53,7 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain lists of columns."""
-    _limit_batches(rows.sparkSession)
+    limit_batches(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +110,8 @@ def row_sizes(values: pa.Array) -> np.ndarray:
     return length(values).to_numpy() + _ROW_BYTES
 
 
-def _limit_batches(spark: SparkSession) -> None:
+def limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session has set their size."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
