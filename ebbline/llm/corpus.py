@@ -16,8 +16,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's Parquet tables.
 
-    They are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality) and
-    ``embeddings`` (vec_id, embedding, label).
+    They are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
+    ``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html).
     """
     path = table_path(data_dir, name)
     Location(spark, path).require(f"The table {name}")

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.llm import bpe, corpus
+from ebbline.llm import bpe, corpus, warc
 from ebbline.llm.credentials import KINDS, find_secrets
 from ebbline.llm.embedding_duplicates import embedding_duplicates
 from ebbline.llm.mixing import mix_report
 from ebbline.llm.near_duplicates import Similarity, near_duplicates
+from ebbline.llm.periodic import collapse_runs, strongest_run
 from ebbline.llm.quality import assess_quality
 from ebbline.llm.repeats import remove_repeats
 from ebbline.llm.sharding import assign_shards, byte_size, link_equal
@@ -15,11 +16,14 @@ from ebbline.llm.texts import WHITE_SPACE, digest, whole_text
 from ebbline.llm.token_counts import count_prefixes, fitting_length
 from ebbline.llm.token_files import read_token_files, write_token_files
 from ebbline.llm.vocabularies import tokenizer_path
+from ebbline.llm.whitening import Grid, fit_whitening, identity_error, whiten
 from ebbline.session import across_cores, materialize, scratch_folder
 
 SHARDS = 8
 END_ID = 1
 TOKEN_LIMIT = 1024
+COMPONENTS = 32
+EMBEDDING_GRID = Grid(scale=64, offset=1_000_000)
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +98,8 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words that stay."""
-    kept_words = F.trim(F.regexp_replace("text", WHITE_SPACE, " "))
     return remove_repeats(_texts(spark, data_dir)).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", _words_digest().alias("kept_sha256")
     )
 
 
@@ -117,6 +120,52 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's whitened coordinates, a row each, with the figures of the fit."""
+    vectors = corpus.read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    fit = fit_whitening(vectors, COMPONENTS, EMBEDDING_GRID)
+    coordinates = whiten(vectors, fit).select("vec_id", "deviation", F.posexplode("whitened"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fit.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(fit.explained)[F.col("pos")].alias("explained"),
+        F.lit(identity_error(vectors, fit)).alias("identity_error"),
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's count of periodic runs, its strongest, and digests of all and of the rest."""
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    described = collapse_runs(docs.select("doc_id", "text")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        strongest_run(F.col("runs")).alias("strongest"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        _words_digest().alias("collapsed_sha256"),
+    )
+    exponent = F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli")
+    digests = ["runs_sha256", "collapsed_sha256"]
+    return described.select("doc_id", "n_runs", "strongest.*", exponent, *digests)
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as web archives in which copies are revisits; each record as read back."""
+    pages, path = corpus.read_corpus_table(spark, data_dir, "pages"), scratch_folder(spark, "warc")
+    warc.write_archives(warc.page_chunks(pages), path)
+    return warc.captures(warc.read_archives(spark, path, with_data=False))
+
+
+def _words_digest() -> Column:
+    """The SHA-256 of a text's words, joined by single spaces."""
+    return F.sha2(F.trim(F.regexp_replace(whole_text(), WHITE_SPACE, " ")), 256)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus.read_corpus_table(spark, data_dir, "documents")
     return across_cores(docs.select("doc_id", "text"))

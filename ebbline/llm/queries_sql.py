@@ -1,4 +1,4 @@
-"""Naive DuckDB SQL for the deduplication queries: every pair and every window is looked at."""
+"""Naive DuckDB SQL for the queries that it can state: every pair and every window is looked at."""
 
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -66,3 +66,49 @@ SELECT doc_id, count(word) AS n_words, count(gone) AS n_removed,
 FROM texts LEFT JOIN words USING (doc_id) LEFT JOIN removed USING (doc_id, place)
 GROUP BY doc_id
 """
+
+RUN_REPORT = f"""
+WITH texts AS (
+    SELECT doc_id, {_WORDS.format(text="text")} AS words FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
+), agreements AS (
+    SELECT doc_id, one.place, two.place - one.place AS lag
+    FROM words one JOIN words two USING (doc_id, word) WHERE one.place < two.place
+), stretches AS (
+    SELECT doc_id, min(place) AS start, count(*) + lag AS length, lag
+    FROM (SELECT *, place - row_number() OVER (PARTITION BY doc_id, lag ORDER BY place) AS island
+          FROM agreements)
+    GROUP BY doc_id, lag, island HAVING length >= greatest(24, 3 * lag)
+), runs AS (
+    SELECT doc_id, start, length, min(lag) AS period FROM stretches GROUP BY ALL
+), listed AS (
+    SELECT doc_id, count(*) AS n_runs,
+        first(runs ORDER BY length / period DESC, start, period) AS best,
+        string_agg(concat_ws(',', start, length, period) || chr(10), '' ORDER BY start, period)
+            AS lines
+    FROM runs GROUP BY doc_id
+), dropped AS (
+    SELECT doc_id, unnest(range(start + period, start + length)) AS place FROM runs
+), kept AS (
+    SELECT doc_id, string_agg(word, ' ' ORDER BY place) AS rest
+    FROM words ANTI JOIN dropped USING (doc_id, place) GROUP BY doc_id
+)
+SELECT doc_id, coalesce(n_runs, 0) AS n_runs, best.start, best.length, best.period,
+    1000 * best.length // best.period AS exponent_milli,
+    sha256(coalesce(lines, '')) AS runs_sha256, sha256(coalesce(rest, '')) AS collapsed_sha256
+FROM texts LEFT JOIN listed USING (doc_id) LEFT JOIN kept USING (doc_id)
+"""
+
+ARCHIVE_ROUND_TRIP = """
+WITH payloads AS (
+    SELECT page_id, url, coalesce(html, '') AS payload FROM pages
+), traced AS (
+    SELECT *, if(strlen(payload) >= 100, min(page_id) OVER (PARTITION BY payload), page_id) AS first
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+    if(page_id = first, 'response', 'revisit') AS record_type, nullif(first, page_id) AS refers_to,
+    coalesce(nullif(url, ''), 'about:blank') AS url
+FROM traced
+"""
