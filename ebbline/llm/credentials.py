@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from ebbline.llm.arrays import portions
 from ebbline.llm.batches import Columns, computed, map_partitions, once_per_worker, row_sizes
 from ebbline.llm.columns import unused_name
-from ebbline.llm.guessing import MAX_WORD, MIN_WORD, Guesser
+from ebbline.llm.guessing import MIN_WORD, Guesser
 from ebbline.llm.texts import whole_text
+from ebbline.operators.ranking import accumulate
 from ebbline.session import materialize
 
 KINDS = ("assign", "access", "hex", "guess")
@@ -46,19 +47,27 @@ _LEADS = (
 _VALUES = r""""([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;:)\]}])"""
 _CONTEXTS = rf"(?i)(?:{_LEADS})[ \t]*(?:{_VALUES})|://[^\s:/@]*:([^\s/@]+)@"
 _CONTEXT = re.compile(_CONTEXTS, re.ASCII)
-# Variables, templates, markers and calls stand for a secret without being one.
-_STAND_IN = re.compile(r"[$%]?[{(<\[]|\$[A-Z_]+$|[A-Za-z_.]+[(\[](?:[\w.]*$|\))")
+# Variables, templates, markers and calls stand for a secret without being one, if they are closed.
+_NAME, _LABEL = r"[A-Za-z_][A-Za-z_.]*[0-9]*", "[A-Za-z][A-Za-z _-]*"
+_ARGUMENT = rf"""(?:{_NAME}|'{_NAME}'|"{_NAME}")?"""
+_STAND_IN = re.compile(
+    rf"[$%]?\{{\{{? ?{_NAME} ?\}}\}}?|[$%]\({_NAME}\)s?|<{_LABEL}>|\[{_LABEL}\]|\$[A-Z_]+"
+    rf"|{_NAME}(?:\({_ARGUMENT}\)|\[{_ARGUMENT}\])"
+)
 _SUSPECT = f"{_CONTEXTS}|{_ASSIGN}|AKIA|[0-9a-f]{{24}}"
 
-_MIN_OCCURRENCES = 5
+_LETTERS_PER_PLACE = 24
 _COUNTED_BYTES = 2**23
 _SECRETS = "array<struct<kind:string,start:int,end:int,guess_bits:double,patterns:array<string>>>"
 
 
-def common_words(docs: DataFrame, count: int = 30_000) -> list[str]:
+def common_words(docs: DataFrame, count: int = 30_000, min_uses: int = 5) -> list[str]:
     """The ``count`` most frequent words of letters in all texts, in lower case and in that order.
 
     Values in credential contexts aren't counted, so a much copied password doesn't become a word.
+    The list is broadcast, hence its bound, against which a word counts once per 24 letters. A word
+    that misses it, or has fewer than ``min_uses``, costs more to guess. So a shorter list can make
+    an ordinary word pass for a secret, but never hides one.
     """
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -73,17 +82,13 @@ def common_words(docs: DataFrame, count: int = 30_000) -> list[str]:
 
     texts = docs.select(whole_text().alias("text"))
     tallies = map_partitions(texts, tally, "word string, uses long")
-    words = tallies.where(F.length("word").between(MIN_WORD, MAX_WORD))
-    totals = words.groupBy("word").agg(F.sum("uses").alias("uses"))
-    totals = materialize(totals.where(F.col("uses") >= _MIN_OCCURRENCES))
-
-    # Every task would send in a top list of its own, unless a histogram first shows where it ends.
-    level, higher = F.floor(8 * F.log2("uses")), 0
-    for lowest, found in sorted(totals.groupBy(level).count().collect(), reverse=True):
-        if (higher := higher + found) >= count:
-            totals = totals.where(level >= lowest)
-            break
-    return [row.word for row in totals.orderBy(F.desc("uses"), "word").take(count)]
+    words = tallies.where(F.length("word") >= MIN_WORD)
+    totals = words.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_uses)
+    totals = totals.withColumn("places", F.ceil(F.length("word") / _LETTERS_PER_PLACE))
+    order = [F.desc(F.col("uses") / F.col("places")), "word"]
+    ranked = accumulate(materialize(totals), order, "places", "filled")
+    chosen = ranked.where(F.col("filled") <= count).select("position", "word")
+    return [word for _, word in sorted(chosen.collect())]
 
 
 def find_secrets(
@@ -94,10 +99,12 @@ def find_secrets(
     A span covers the value alone, in code points with the end excluded. Matches of the fixed
     patterns are always listed, and may overlap. Kind ``guess`` is a value in a credential context
     that they don't cover and that costs at least ``min_bits`` to guess for someone who knows
-    ``words``, by default the `common_words` of ``docs``.
+    ``words``, by default the `common_words` of ``docs``. Only a value that is a closed placeholder
+    from end to end, such as ``${TOKEN}``, isn't rated.
 
     A null or empty text has none. Whole texts are scanned row by row, so repeated rows and null
-    ids pass through. Other columns stay, except one that is called ``secrets``.
+    ids pass through. Values are rated whole too, which takes seconds for a few hundred KB of hex.
+    Other columns stay, except one that is called ``secrets``.
     """
     return docs.withColumn("secrets", _scan(docs, words, min_bits)["secrets"])
 
@@ -141,9 +148,8 @@ def _secrets_in(text: str, guesser: Guesser, min_bits: float) -> list[tuple]:
             if end - start >= min_length:
                 spans.append((kind, start, end))
                 is_covered[start:end] = True
-    for match in _CONTEXT.finditer(text):
-        start, end = match.span(match.lastindex)
-        if not is_covered[start:end].all() and not _STAND_IN.match(text[start:end]):
+    for start, end in _named_values(text):
+        if not is_covered[start:end].all():
             spans.append(("guess", start, end))
 
     spans.sort(key=lambda span: (span[1], KINDS.index(span[0])))
@@ -151,6 +157,18 @@ def _secrets_in(text: str, guesser: Guesser, min_bits: float) -> list[tuple]:
     return [secret for secret in rated if secret[0] != "guess" or secret[3] >= min_bits]
 
 
+def _named_values(text: str) -> Iterator[tuple[int, int]]:
+    """The spans of values in credential contexts. A stand-in is passed over, but not its inside."""
+    position = 0
+    while match := _CONTEXT.search(text, position):
+        start, end = match.span(match.lastindex)
+        if (stand_in := _STAND_IN.match(text, start)) and stand_in.end() >= end:
+            position = start
+        else:
+            position = match.end()
+            yield start, end
+
+
 def _redacted(text: str, secrets: list[tuple]) -> str:
     parts, position = [], 0
     for _, start, end, *_ in secrets:

@@ -1,18 +1,25 @@
 """How hard a value is to guess: its cheapest segmentation into patterns that attackers try.
 
 After Wheeler, "zxcvbn: Low-Budget Password Strength Estimation", 2016. Costs are in bits, the
-logarithm of the number of guesses, so they add up and the programme is linear in the length.
+logarithm of the number of guesses, so they add up. The programme goes through the value once; at
+every position each pattern offers its cheapest segment that ends there, of whatever length.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import chain, pairwise
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
+from typing import NamedTuple
 
-MIN_WORD, MAX_WORD = 3, 24
+import ahocorasick
+import numpy as np
+
+from ebbline.llm.diagonals import RunRule, periodic_runs
+
+MIN_WORD = 3
 
 # Common passwords and the words that placeholders are made of, most common first.
 COMMON_WORDS = """
@@ -36,7 +43,7 @@ _KEYS = {
     for column, key in enumerate(keys)
     if key != " "
 }
-_MIN_WALK, _MAX_WALK = 3, 32
+_MIN_WALK = 3
 
 _DAY, _MONTH, _YEAR = "(?:[12][0-9]|3[01]|0?[1-9])", "(?:1[0-2]|0?[1-9])", "(?:19|20)?[0-9]{2}"
 # Each form of a date, with the number of dates that it can stand for.
@@ -46,21 +53,25 @@ _DATES = [
     (re.compile(rf"{_DAY}([-/._]?){_MONTH}\1{_YEAR}"), 200 * 365),
     (re.compile(rf"{_MONTH}([-/._]?){_DAY}\1{_YEAR}"), 200 * 365),
 ]
-_MAX_REPEATED = 16
+_DATE_LENGTHS = range(4, 11)
+_ANY_REPEAT = RunRule(min_length=2, min_copies=2)
 
 BRUTE_FORCE = "brute force"
 # An attacker must also guess which of the five patterns comes next.
 JOIN_BITS = math.log2(5)
 
 
-@dataclass(frozen=True, slots=True)
-class Segment:
-    """The characters from ``start`` up to ``end``, guessed as ``pattern`` at a cost of ``bits``."""
+class _Offer(NamedTuple):
+    """The ``bits`` up to some end, if the last segment is ``pattern`` from ``start``."""
 
+    bits: float
     start: int
-    end: int
     pattern: str
-    bits: float
+    period: int = 0
+
+
+# For each end from 1 on, what a pattern offers given the least costs of all earlier ends.
+_Offers = Iterator[list[_Offer]]
 
 
 def character_bits(character: str) -> float:
@@ -74,89 +85,127 @@ class Guesser:
     """An attacker who knows `COMMON_WORDS` and further lower-case ``words``, most common first."""
 
     def __init__(self, words: Sequence[str] = ()):
-        known = dict.fromkeys(chain(COMMON_WORDS, words))
-        self._ranks = {word: rank for rank, word in enumerate(known, 1)}
-        self._beginnings = {word[:n] for word in known for n in range(MIN_WORD, len(word) + 1)}
+        self._dictionary = ahocorasick.Automaton()
+        for rank, word in enumerate(dict.fromkeys(chain(COMMON_WORDS, words)), 1):
+            if len(word) >= MIN_WORD:
+                self._dictionary.add_word(word, (len(word), rank))
+        self._dictionary.make_automaton()
 
     def cheapest(self, value: str) -> tuple[float, list[str]]:
-        """The least cost of ``value`` in bits, and the patterns of the segments that reach it."""
-        # For each position: the least cost up to it, and the start and pattern of its last segment.
-        costs = [-JOIN_BITS] + [math.inf] * len(value)
-        starts, patterns = [0] * len(costs), [BRUTE_FORCE] * len(costs)
-        forced_cost, forced_from = math.inf, 0
-        for position, segments in enumerate(self.segments(value)):
-            joined = costs[position] + JOIN_BITS
-            if joined < forced_cost:
-                forced_cost, forced_from = joined, position
-            forced_cost += character_bits(value[position])
-            offers = [(s.end, joined + s.bits, s.start, s.pattern) for s in segments]
-            offers.append((position + 1, forced_cost, forced_from, BRUTE_FORCE))
-            for end, cost, start, pattern in offers:
-                if cost < costs[end]:
-                    costs[end], starts[end], patterns[end] = cost, start, pattern
-
-        path, end = [], len(value)
+        """The least cost of ``value`` in bits, and the patterns of the segments that reach it.
+
+        The segments that make up a repeat's first unit aren't listed beside it.
+        """
+        costs, last = [-JOIN_BITS], [None]
+        patterns = [
+            _offered(self._words(value), "word", len(value), costs),
+            _offered(_dates(value), "date", len(value), costs),
+            _repeats(value, costs),
+            _walks(value, costs),
+            _brute_force(value, costs),
+        ]
+        for offers in zip(*patterns, strict=True):
+            last.append(min(chain(*offers)))
+            costs.append(last[-1].bits)
+
+        path, end, listed_from = [], len(value), len(value)
         while end:
-            path.append(patterns[end])
-            end = starts[end]
+            _, end, pattern, period = last[end]
+            if end < listed_from:
+                path.append(pattern)
+            listed_from = min(listed_from, end - period)
         return max(costs[-1], 0.0), path[::-1]
 
-    def segments(self, value: str) -> Iterator[list[Segment]]:
-        """For each position, the words, dates, repeats and keyboard walks that start there."""
-        repeated_until = [0] * (_MAX_REPEATED + 1)
-        for start in range(len(value)):
-            yield [
-                *self._words(value, start),
-                *_dates(value, start),
-                *self._repeats(value, start, repeated_until),
-                *_walks(value, start),
-            ]
-
-    def _words(self, value: str, start: int) -> Iterator[Segment]:
-        for end in range(start + MIN_WORD, len(value) + 1):
-            typed = value[start:end]
-            word = typed.translate(_LOOK_ALIKES).lower()
-            if word not in self._beginnings:
-                return
-            if word in self._ranks:
-                capitals = 1 if typed.isupper() else sum(map(str.isupper, typed))
-                look_alikes = sum(ord(character) in _LOOK_ALIKES for character in typed)
-                bits = math.log2(self._ranks[word]) + capitals + look_alikes
-                yield Segment(start, end, "word", bits)
-
-    def _repeats(self, value: str, start: int, repeated_until: list[int]) -> Iterator[Segment]:
-        """``repeated_until`` remembers for each period how far it is known to hold."""
-        for period in range(1, min(_MAX_REPEATED, (len(value) - start) // 2) + 1):
-            if value[start] != value[start + period]:
-                continue
-            end = max(repeated_until[period], start + period)
-            while end < len(value) and value[end] == value[end - period]:
-                end += 1
-            repeated_until[period] = end
-            unit, times = value[start : start + period], (end - start) // period
-            is_first = not value.endswith(unit, 0, start)
-            if times > 1 and is_first and unit not in (unit + unit)[1:-1]:
-                bits = self.cheapest(unit)[0] + math.log2(times)
-                yield Segment(start, start + period * times, "repeat", bits)
-
-
-def _dates(value: str, start: int) -> Iterator[Segment]:
-    if value[start].isdigit():
+    def _words(self, value: str) -> Iterator[tuple[int, int, float]]:
+        """A word costs its rank, and a bit for each capital and each look-alike."""
+        plain = "".join(character.lower()[0] for character in value.translate(_LOOK_ALIKES))
+        for final, (length, rank) in self._dictionary.iter(plain):
+            typed = value[final + 1 - length : final + 1]
+            capitals = 1 if typed.isupper() else sum(map(str.isupper, typed))
+            look_alikes = sum(ord(character) in _LOOK_ALIKES for character in typed)
+            yield final + 1 - length, final + 1, math.log2(rank) + capitals + look_alikes
+
+
+class _Lane:
+    """The starts from which a pattern runs on, at a fixed cost plus the logarithm of its length.
+
+    The logarithm flattens, so a start that has lost to an earlier one never wins again. Only a
+    few stay open, however long the pattern runs.
+    """
+
+    def __init__(self) -> None:
+        self._open: list[tuple[int, float]] = []
+
+    def cheapest(self, start: int, fixed_bits: float, end: int) -> tuple[float, int]:
+        """Open one more ``start``; returns the least cost up to ``end``, and where that starts."""
+        rivals = [rival for rival in self._open if rival[1] < fixed_bits]
+        least, self._open = math.inf, []
+        for rival in [*rivals, (start, fixed_bits)]:
+            if (bits := rival[1] + math.log2(end - rival[0])) < least:
+                least = bits
+                self._open.append(rival)
+        return least, self._open[-1][0]
+
+
+def _offered(
+    segments: Iterable[tuple[int, int, float]], pattern: str, length: int, costs: list[float]
+) -> _Offers:
+    by_end = defaultdict(list)
+    for start, end, bits in segments:
+        by_end[end].append((start, JOIN_BITS + bits))
+    for end in range(1, length + 1):
+        yield [_Offer(costs[start] + bits, start, pattern) for start, bits in by_end.pop(end, [])]
+
+
+def _dates(value: str) -> Iterator[tuple[int, int, float]]:
+    for start in (digit.start() for digit in re.finditer("[0-9]", value)):
         for form, dates in _DATES:
-            if found := form.match(value, start):
-                yield Segment(start, found.end(), "date", math.log2(dates))
-
-
-def _walks(value: str, start: int) -> Iterator[Segment]:
+            for length in _DATE_LENGTHS if form.match(value, start) else ():
+                if start + length <= len(value) and form.fullmatch(value, start, start + length):
+                    yield start, start + length, math.log2(dates)
+
+
+def _repeats(value: str, costs: list[float]) -> _Offers:
+    """Further copies of what has just been typed cost only the number of all its copies."""
+    characters, due = np.frombuffer(value.encode("utf-32-le"), "<u4"), defaultdict(list)
+    for run in periodic_runs(characters, np.array([0, len(value)]), _ANY_REPEAT).tolist():
+        start, length, period = run
+        due[start + 2 * period].append((start + length, period, defaultdict(_Lane)))
+    running = []
+    for end in range(1, len(value) + 1):
+        running, offers = [run for run in running if run[0] >= end] + due.pop(end, []), []
+        for _, period, lanes in running:
+            fixed_bits = costs[end - period] - math.log2(period)
+            bits, unit_start = lanes[end % period].cheapest(end - 2 * period, fixed_bits, end)
+            offers.append(_Offer(bits, unit_start + period, "repeat", period))
+        yield offers
+
+
+def _walks(value: str, costs: list[float]) -> _Offers:
     """A walk costs its first key, its length, and a direction and a place for every turn."""
-    bits, heading = math.log2(len(_KEYS)), None
-    for length, (one, other) in enumerate(pairwise(value[start : start + _MAX_WALK]), 2):
-        if one not in _KEYS or other not in _KEYS:
-            return
-        step = _KEYS[other][0] - _KEYS[one][0], _KEYS[other][1] - _KEYS[one][1]
-        if step not in _KEY_STEPS:
-            return
-        if step != heading:
-            bits, heading = bits + math.log2(len(_KEY_STEPS)) + (heading is not None), step
-        if length >= _MIN_WALK:
-            yield Segment(start, start + length, "walk", bits + math.log2(length))
+    direction_bits = math.log2(len(_KEY_STEPS))
+    opening_bits = JOIN_BITS + math.log2(len(_KEYS)) + direction_bits
+    # What the turns have cost up to each step of the walk that is going on.
+    turns, lane, heading, before = [], _Lane(), None, None
+    for end, key in enumerate(map(_KEYS.get, value), 1):
+        step, before = key and before and (key[0] - before[0], key[1] - before[1]), key
+        if step in _KEY_STEPS:
+            turns.append(turns[-1] + (step != heading) * (direction_bits + 1) if turns else 0)
+        elif turns:
+            turns, lane = [], _Lane()
+        heading = step
+        if len(turns) < _MIN_WALK - 1:
+            yield []
+            continue
+        fixed_bits = costs[end - _MIN_WALK] + opening_bits - turns[1 - _MIN_WALK]
+        bits, start = lane.cheapest(end - _MIN_WALK, fixed_bits, end)
+        yield [_Offer(bits + turns[-1], start, "walk")]
+
+
+def _brute_force(value: str, costs: list[float]) -> _Offers:
+    bits, start = math.inf, 0
+    for position, character in enumerate(value):
+        if costs[position] + JOIN_BITS < bits:
+            bits, start = costs[position] + JOIN_BITS, position
+        bits += character_bits(character)
+        yield [_Offer(bits, start, BRUTE_FORCE)]

@@ -5,7 +5,7 @@ import math
 import random
 import re
 import string
-from functools import cache
+from itertools import pairwise, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,11 +15,12 @@ from pyspark.sql.types import StructType
 
 from ebbline.llm import queries
 from ebbline.llm.credentials import common_words, find_secrets, redact_secrets
-from ebbline.llm.guessing import JOIN_BITS, Guesser, character_bits
+from ebbline.llm.guessing import _KEY_STEPS, _KEYS, COMMON_WORDS, JOIN_BITS, Guesser, character_bits
 from tests.llm.corpora import odd_rows, prose, texts_frame, with_clashes
 from tests.support import arrow_table, frame, in_order, rows_of
 
-GUESSER = Guesser(["horse", "battery"])
+WORDS = ["horse", "battery", "donaudampfschifffahrtsgesellschaft"]
+GUESSER = Guesser(WORDS)
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP00" * 2
 
 
@@ -64,21 +65,81 @@ def test_patterns_are_recognised(value, patterns):
     assert GUESSER.cheapest(value)[1] == patterns
 
 
-@settings(deadline=None)
-@given(st.lists(st.sampled_from("horse P4ss asdf 1999 0102 aa ab ! é İ".split()), max_size=6))
+def is_date(text):
+    days = {form.format(n) for n in range(1, 32) for form in ("{}", "{:02}")}
+    months = {day for day in days if int(day) <= 12}
+    years = {str(year)[cut:] for year in range(1900, 2100) for cut in (0, 2)}
+    splits = [text.split(mark) for mark in "-/._"]
+    splits += [[text[:i], text[i:j], text[j:]] for i, j in product(range(1, 8), repeat=2) if i < j]
+    orders = [(years, months, days), (days, months, years), (months, days, years)]
+    return any(
+        len(parts) == 3 and all(map(set.__contains__, order, parts))
+        for parts, order in product(splits, orders)
+    )
+
+
+def segment_bits(typed):
+    """The cost of ``typed`` as one segment, straight from the definition of each pattern."""
+    options, known = [sum(map(character_bits, typed))], COMMON_WORDS + WORDS
+    if (word := typed.translate(str.maketrans("4@3105$7", "aaeiosst")).lower()) in known:
+        capitals = 1 if typed.isupper() else sum(map(str.isupper, typed))
+        look_alikes = sum(not character.isalpha() for character in typed)
+        options.append(math.log2(known.index(word) + 1) + capitals + look_alikes)
+    if re.fullmatch("(19|20)[0-9][0-9]", typed):
+        options.append(math.log2(200))
+    if re.fullmatch("[-0-9/._]{4,10}", typed) and is_date(typed):
+        options.append(math.log2(200 * 365))
+    keys = [_KEYS.get(character, (99, 99)) for character in typed]
+    steps = [(two[0] - one[0], two[1] - one[1]) for one, two in pairwise(keys)]
+    if len(steps) > 1 and set(steps) <= _KEY_STEPS:
+        turns = sum(one != two for one, two in pairwise(steps))
+        options.append(math.log2(len(_KEYS) * len(typed) * 6 * 12**turns))
+    return min(options)
+
+
+def least_bits(value):
+    costs = [-JOIN_BITS]
+    for end in range(1, len(value) + 1):
+        options = [costs[at] + JOIN_BITS + segment_bits(value[at:end]) for at in range(end)]
+        for start, period in ((s, p) for s in range(end) for p in range(1, s + 1)):
+            unit, more = value[start - period : start], (end - start) // period
+            if value[start:end] == unit * more and unit not in (unit * 2)[1:-1]:
+                options.append(costs[start] + math.log2(more + 1))
+        costs.append(min(options))
+    return max(costs[-1], 0)
+
+
+PARTS = "horse P4ss asdf gh 1999 0102 1. aa ab ! é İ".split()
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.sampled_from(PARTS), st.integers(1, 4)), max_size=5))
 def test_no_segmentation_is_cheaper(parts):
-    value = "".join(parts)
-    segments = list(GUESSER.segments(value))
+    value = "".join(part * times for part, times in parts)
+    assert GUESSER.cheapest(value)[0] == pytest.approx(least_bits(value))
 
-    @cache
-    def least_from(start):
-        ends = range(start + 1, len(value) + 1)
-        options = [(end, sum(map(character_bits, value[start:end]))) for end in ends]
-        options += [(segment.end, segment.bits) for segment in segments[start]]
-        rest = {end: JOIN_BITS + least_from(end) for end in ends[:-1]}
-        return min(bits + rest.get(end, 0) for end, bits in options)
 
-    assert math.isclose(GUESSER.cheapest(value)[0], least_from(0) if value else 0, abs_tol=1e-9)
+@pytest.mark.parametrize("period", [1, 16, 17, 300, 5000])
+def test_a_repeat_of_any_period_costs_its_unit_and_its_count(period):
+    unit = "".join(map(chr, range(0x4E00, 0x4E00 + period)))
+    bits = GUESSER.cheapest(unit)[0] + math.log2(3)
+    assert GUESSER.cheapest(unit * 3) == (pytest.approx(bits), ["repeat"])
+
+
+def test_words_and_walks_may_have_any_length():
+    walk = "`1234567890-=][poiuytrewqasdfghjkl;'/.,mnbvcxz"
+    for value, pattern in [(walk, "walk"), (WORDS[-1], "word")]:
+        assert GUESSER.cheapest(value) == (pytest.approx(segment_bits(value)), [pattern])
+
+
+def test_only_a_whole_closed_placeholder_is_passed_over(spark):
+    rng, marks = random.Random(0), string.ascii_letters + string.digits + "!#$%&()*+<=>?@[]^_{}~"
+    passwords = ["<9fK#2xLq!7Zr", *("".join(rng.choices(marks, k=16)) for _ in range(2000))]
+    texts = {f"pwd = '{password}'": password for password in passwords}
+    texts |= {"pwd: Xk[9fq2Lm7Zr": "Xk[9fq2Lm7Zr", "token={id}&pwd=k7#Qz%m2Vp9!": "k7#Qz%m2Vp9!"}
+    texts["pwd=<my password is vqzkwjrtx>"] = "vqzkwjrtx"
+    for text, secrets in secrets_by_text(spark, texts).items():
+        assert any(texts[text] in value for _, value in secrets), text
 
 
 def test_costly_values_in_loose_contexts_are_added_and_cheap_ones_are_not(spark):
@@ -110,6 +171,8 @@ def test_the_corpus_teaches_ordinary_words_but_not_a_much_copied_password(spark)
 def test_only_the_most_frequent_words_are_kept(spark):
     texts = ["rare " * 5, "tie " * 9, "also " * 9, "top " * 40]
     assert common_words(texts_frame(spark, list(enumerate(texts))), count=2) == ["top", "also"]
+    with_long = texts_frame(spark, list(enumerate([*texts, f"{WORDS[-1]} " * 30])))
+    assert common_words(with_long, count=3) == ["top", WORDS[-1]]
 
 
 def test_redaction_changes_only_the_secrets_and_the_length(spark):
