@@ -30,12 +30,17 @@ class Recipe:
     positive, finite weight is left out, and repeated rows add up. The sources share ``budget``
     times the size of all documents by weight. No target exceeds ``epochs`` times its source's
     size; the excess is shared among the others.
+
+    The mix ends at the total budget, so the others fill the room of a huge document that finishes
+    just too late. With ``stop_at_targets`` that room stays empty instead: no document is taken
+    that lies more than half beyond its source's target.
     """
 
     weights: DataFrame
     budget: float = 1.5
     epochs: int = 2
     seed: int = 0
+    stop_at_targets: bool = False
 
     def __post_init__(self) -> None:
         if self.epochs < 1 or not self.budget >= 0:
@@ -53,7 +58,8 @@ def mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFram
     """The documents of the mix in its order, with their columns unchanged; some come repeatedly.
 
     ``size`` is a document's number of words unless given, for example as a column of token counts.
-    The mix stays within the budget, and each source within one of its documents of its target.
+    The mix is the longest start of the queue that stays within the budget; no text is ever cut,
+    however long. Equal finish times go by source, null first and then by code point.
     Documents of size 0 or null, such as null and empty texts, are left out. Repeated rows and rows
     with a null id are documents like any other. An empty table stays empty. Reruns agree.
     """
@@ -128,17 +134,17 @@ def _targets(items: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _draws(items: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame:
     """The ``item`` at each ``position`` of the mix, from 1."""
+    budget = targets.select(recipe.budget * F.zeroifnull(F.sum("source_size"))).first()[0]
     wanted = lookup(items.where("size > 0"), targets.where("target > 0"), ["queue"], "inner")
-    epochs = F.sequence(F.lit(1), F.ceil(F.col("target") / F.col("source_size")).cast("int"))
-    queued = wanted.withColumn("epoch", F.explode(epochs))
+    # An epoch that starts beyond the whole budget cannot be reached.
+    last_epoch = F.least(F.lit(recipe.epochs), F.ceil(budget / F.col("source_size"))).cast("int")
+    queued = wanted.withColumn("epoch", F.explode(F.sequence(F.lit(1), last_epoch)))
     queued = queued.withColumn("shuffled", F.xxhash64("content", "epoch", F.lit(recipe.seed)))
     order = ["epoch", "shuffled", "size", "item"]
     served = accumulate(materialize(queued), order, "size", "served", ["queue"])
+    if recipe.stop_at_targets:
+        served = served.where(F.col("served") - F.col("size") / 2 <= F.col("target"))
 
-    # A document that is more than half beyond its target doesn't queue, so the room that one huge
-    # document leaves in the budget cannot push the other sources over theirs.
-    due = served.where(F.col("served") - F.col("size") / 2 <= F.col("target"))
-    timed = due.select(*order, "queue", (F.col("served") / F.col("target")).alias("finish"))
+    timed = served.select(*order, "queue", (F.col("served") / F.col("target")).alias("finish"))
     mixed = accumulate(materialize(timed), ["finish", "queue", *order], "size", "spent")
-    budget = targets.select(recipe.budget * F.zeroifnull(F.sum("source_size"))).first()[0]
     return mixed.where(F.col("spent") <= budget).select("item", "position")

@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
 
 import pyarrow.parquet as pq
@@ -54,7 +55,29 @@ def test_small_sources_are_capped_and_a_huge_document_harms_no_other(spark, scat
     rows = [(n, prose(n, n % 23), sources[n % len(sources)]) for n in range(500)]
     rows += [(500, prose(0, 4000), "huge"), (501, None, "nothing"), (None, "a b", "tiny")]
     docs = with_clashes(frame(spark, rows, SCHEMA))
-    assert_on_target(rows_of(mix_report(docs, mix_recipe(docs))), rows)
+    recipe = replace(mix_recipe(docs), stop_at_targets=True)
+    assert_on_target(rows_of(mix_report(docs, recipe)), rows)
+
+
+def test_the_mix_is_a_plain_fair_queue_in_which_ties_go_by_source(spark, scattered):
+    rows = [(n, prose(n, 1 + n * n % 90), "abc"[n % 3]) for n in range(90)]
+    rows += [(n, "five words in every text", ["x", "y", None][n % 3]) for n in range(90, 150)]
+    weights = [(source, 1.0 + (source == "a")) for source in ("a", "b", "c", "x", "y", None)]
+    docs = frame(spark, rows, SCHEMA)
+    recipe = Recipe(frame(spark, weights, "source string, weight double"), budget=1.2)
+    targets = dict(rows_of(mix_report(docs, recipe).select("doc_id", "target")))
+
+    served, queue = Counter(), []
+    for epoch in (1, 2):
+        lot = F.xxhash64(F.xxhash64("doc_id", "text"), F.lit(epoch), F.lit(recipe.seed))
+        for _, doc_id, text, source in rows_of(docs.select(lot, "*")):
+            served[source] += (size := len(words_of(text)))
+            queue.append((served[source] / targets[doc_id], source or "", doc_id, size))
+    assert len({finish for finish, *_ in queue}) < len(queue) - 50
+    queue.sort()
+    while sum(size for *_, size in queue) > 1.2 * served.total() / 2:
+        queue.pop()
+    assert [row.doc_id for row in mix(docs, recipe).collect()] == [draw[2] for draw in queue]
 
 
 def test_every_stretch_of_the_mix_has_the_target_proportions(spark):
