@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, compress, pairwise
@@ -48,6 +49,11 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
+    @property
+    def is_fitted(self) -> bool:
+        """False if there was nothing to learn from. Bias and probabilities are then NaN."""
+        return not math.isnan(self.bias)
+
     def probabilities(self, texts: pa.Array, words: Words) -> np.ndarray:
         features = ngram_features(texts, words)
         margins = [(self.weights[buckets] * values).sum() for buckets, values in features]
@@ -70,13 +76,14 @@ def train_quality_model(
 
     A document counts once, with the label that most of its rows give. Ties, null labels, null ids
     and labels of unknown documents are ignored. Without examples of both kinds in two of the
-    thirds nothing can be learned, and the model accepts every text.
+    thirds nothing can be learned: there is a warning, and the model gives no probabilities.
     """
     sample = materialize(_labelled_sample(docs, labels, sample_rows))
     size, folds = F.sum(F.octet_length("text")), F.count_distinct("fold")
     kinds = sample.groupBy("label").agg(size.alias("size"), folds.alias("folds")).collect()
     if sum(kind.folds > 1 for kind in kinds) < 2:
-        return QualityModel(np.zeros(2**BUCKET_BITS), math.inf)
+        warnings.warn("No quality model was fitted: too few good or bad examples", stacklevel=2)
+        return QualityModel(np.zeros(2**BUCKET_BITS), math.nan)
 
     bag = F.pmod(F.hash("text"), sum(kind.size for kind in kinds) // bag_bytes + 1)
     tasks = {"bag": bag, "left_out": F.explode(F.lit(list(range(_FOLDS))))}
@@ -98,7 +105,7 @@ def assess_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     - ``n_repeat_words``: words in a window of `REPEAT_WINDOW` that the text has more than once;
     - ``base_failed``: under `MIN_WORDS`, or over `MAX_REPEAT_PERCENT` of them repeated;
     - ``probability`` that the text is good, and its ``tier``: low, medium from `KEEP_FROM`, high
-      from `HIGH_FROM`;
+      from `HIGH_FROM`. Both are null unless the model `is_fitted`;
     - ``kept``: neither failed nor low.
 
     A null or empty text has no words and fails. Rows are judged on their own, without a shuffle,
@@ -221,7 +228,8 @@ def _assessment(spark: SparkSession, model: QualityModel) -> Column:
         chances = shared().probabilities(texts, words)
         tiers = np.array(["low", "medium", "high"])[np.digitize(chances, [KEEP_FROM, HIGH_FROM])]
         measures = [words.counts, pc.utf8_length(texts).to_numpy() - spaces, symbols, lines]
-        return [*measures, repeated, failed, ~failed & (chances >= KEEP_FROM), chances, tiers]
+        verdicts = [pa.array(column, mask=np.isnan(chances)) for column in (chances, tiers)]
+        return [*measures, repeated, failed, ~(failed | (chances < KEEP_FROM)), *verdicts]
 
     return computed(assess, whole_text(), _ASSESSMENT)
 

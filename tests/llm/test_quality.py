@@ -109,9 +109,12 @@ def test_held_out_documents_get_right_verdicts_and_honest_probabilities(spark, l
     "labels",
     [[], [(n, 1) for n in range(9)], [(1, 1), (2, 0), (2, 1), (3, None), (None, 0), (99, 0)]],
 )
-def test_without_examples_of_both_kinds_every_text_is_accepted(spark, labels):
+def test_without_examples_of_both_kinds_only_the_rules_judge(spark, labels):
     docs = texts_frame(spark, [(n % 9, prose(n, 30)) for n in range(12)])
-    model = train_quality_model(docs, frame(spark, labels, LABELS))
+    with pytest.warns(UserWarning, match="No quality model was fitted"):
+        model = train_quality_model(docs, frame(spark, labels, LABELS))
+    verdicts = assess_quality(docs, model).select("probability", "tier").distinct()
+    assert not model.is_fitted and rows_of(verdicts) == [(None, None)]
     assert drop_low_quality(docs, model).count() == 12
     assert assess_quality(texts_frame(spark, []), model).count() == 0
 
