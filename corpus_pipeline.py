@@ -3,7 +3,7 @@
 A stage is a function of (spark, docs, data folder) and works on everything that the one before it
 kept. All but the last return the columns they were given, whatever these are called. The first
 drops null and empty texts, but every stage accepts them, as well as nulls in other columns,
-repeated rows and an empty table; the operators say with what result.
+repeated rows and an empty table; the operators say with what result. No stage cuts a long text.
 """
 
 import sys
@@ -25,22 +25,31 @@ Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, or the model learned from the folder's labels."""
+    """Drop what the quality rules reject, or the model learned from the folder's labels.
+
+    Each text is judged whole and on its own; one exactly at a limit stays.
+    """
     return drop_low_quality(across_cores(docs), corpus.quality_model(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that share 80% of their five-word shingles."""
+    """Keep one of the documents that share 80% of the five-word shingles of their whole texts.
+
+    That is the one with the smallest id; of several rows with that id, one stays.
+    """
     return drop_near_duplicates(across_cores(docs))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder; every document stays."""
+    """Replace secrets of any length by a placeholder, one where they overlap. All rows stay."""
     return redact_secrets(across_cores(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their weights, and interleave them."""
+    """Leave out and repeat documents until the sources have their weights, and interleave them.
+
+    A document is taken whole or not at all. Those that are due at the same time go by source.
+    """
     return mix(docs, corpus.mix_recipe(docs))
 
 
