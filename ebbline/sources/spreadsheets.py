@@ -46,7 +46,7 @@ def read_labels(listing: Listing) -> DataFrame:
         found = unless_damaged(_self_description, file.read()) or {}
         return [pa.RecordBatch.from_pylist([{"path": entry["path"], **found}], fields)]
 
-    return materialize(listing.parse(parse, _LABELS))
+    return spool(listing.parse(parse, _LABELS))
 
 
 def _self_description(content: bytes) -> dict:
