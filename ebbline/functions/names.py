@@ -44,8 +44,7 @@ def legal_stem(name: Column | str) -> Column:
 
     Each form is tried once, in order: ``X LTD INC`` gives ``x`` but ``X INC LTD`` gives ``x inc``.
     """
-    stem = F.lower(name)
-    for form in LEGAL_FORMS:
-        dot = r"\.?" if form in DOTTED_FORMS else ""
-        stem = F.regexp_replace(stem, rf" {form}{dot}\z", "")
-    return stem
+    forms = [rf"{form}\.?" if form in DOTTED_FORMS else form for form in LEGAL_FORMS]
+    # The form that comes off first stands last, so one pass does what a pass per form would.
+    endings = "".join(f"(?: {form})?" for form in reversed(forms))
+    return F.regexp_replace(F.lower(name), rf"(?= ){endings}\z", "")

@@ -61,6 +61,19 @@ def test_legal_forms_come_off_once_each_in_order(check):
     check(names.legal_stem("value"), cases)
 
 
+def test_any_row_of_legal_forms_loses_what_trying_each_in_turn_takes_off(check):
+    rng, cases = random.Random(3), {}
+    words = ["x", *names.LEGAL_FORMS, *(f"{form}." for form in names.LEGAL_FORMS)]
+    for _ in range(3000):
+        stem = name = " ".join(rng.choices(words, k=rng.randint(1, 5)))
+        for form in names.LEGAL_FORMS:
+            rest, _, last = stem.rpartition(" ")
+            if rest and last in (form, form + "." * (form in names.DOTTED_FORMS)):
+                stem = rest
+        cases[name.upper()] = stem
+    check(names.legal_stem("value"), cases)
+
+
 TEXTS = st.text("ab c商", max_size=30) | st.text("abcdefghijklmnop ", min_size=60, max_size=260)
 
 
