@@ -31,9 +31,9 @@ from ebbline.plans.outputs import Outputs
 from ebbline.session import concurrently, materialize
 from ebbline.sources.masters import (
     ABSENT_NAMES,
-    EDITABLE_COPY,
     MAPPING_TABLE,
     MASTER_TABLE,
+    editable_copy,
     order_column,
     read_editable_copy,
     read_master,
@@ -66,7 +66,7 @@ def reviewed_master(outputs: Outputs) -> Version | None:
 
 def decisions_in(master: Version) -> DataFrame:
     """The mapping in a published master's editable copy, with the decisions on absent names."""
-    entries = read_master(master.spark, master.path_of(EDITABLE_COPY))
+    entries = read_master(master.spark, editable_copy(master))
     if ABSENT_NAMES in master.tables:
         entries = entries.union(master.read(ABSENT_NAMES).withColumn("row_order", F.lit(-(2**63))))
     return effective_mapping(entries)
@@ -175,7 +175,7 @@ def _last_look(outputs: Outputs, export: Version) -> Version:
 
 
 def _refuse_disagreement(in_workbook: DataFrame, master: Version) -> None:
-    as_left = effective_mapping(read_master(master.spark, master.path_of(EDITABLE_COPY)))
+    as_left = effective_mapping(read_master(master.spark, editable_copy(master)))
     in_csv = edits_between(mapping_of(master.read(MASTER_TABLE)), as_left)
     opinions = in_workbook.union(in_csv).distinct().groupBy(NAME).count()
     if disputed := opinions.where("count > 1").orderBy(NAME).take(NAMES_IN_MESSAGE):

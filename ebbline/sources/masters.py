@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline import schemas
-from ebbline.errors import InvalidInputError
+from ebbline.errors import InvalidInputError, MissingInputError
 from ebbline.operators.mapping import NAME, TARGET
 from ebbline.session import concurrently
 from ebbline.sources.csv_files import read_csv, write_csv
@@ -32,6 +32,7 @@ _ENTRIES = schemas.table(
     row_order=schemas.LONG,
     review_position=schemas.LONG,
 )
+_EDITABLE_FILES = "_review_files.txt"
 _ORDER_COLUMNS = ["row_order", "review_position"]
 _AFTER_ALL_ROWS = 10**10
 
@@ -45,6 +46,23 @@ def write_master(version: Version, master: DataFrame) -> None:
             partial(write_csv, master, version.path_of(EDITABLE_COPY)),
         ],
     )
+    names = "\n".join(sorted(_editable_files(version)))
+    Location(version.spark, version.path_of(_EDITABLE_FILES)).create_text(names)
+
+
+def editable_copy(version: Version) -> str:
+    """The folder of a published master's CSV copy, which must hold the files that were written.
+
+    Without one of them decisions would be lost, and an extra copy of one could undo an edit.
+    """
+    folder = version.path_of(EDITABLE_COPY)
+    if (record := Location(version.spark, version.path_of(_EDITABLE_FILES))).exists():
+        written, found = set(record.read_text().splitlines()), _editable_files(version)
+        if written - found:
+            raise MissingInputError(f"The master lacks {folder}/{min(written - found)}")
+        if found - written:
+            raise InvalidInputError(f"{folder}/{min(found - written)} is no part of the master")
+    return folder
 
 
 def locate_master(spark: SparkSession, path: str) -> str:
@@ -53,7 +71,8 @@ def locate_master(spark: SparkSession, path: str) -> str:
     published = Versions(spark, path).latest()
     if published is None:
         return path
-    return published.path_of(MAPPING_TABLE if MAPPING_TABLE in published.tables else EDITABLE_COPY)
+    is_mapping = MAPPING_TABLE in published.tables
+    return published.path_of(MAPPING_TABLE) if is_mapping else editable_copy(published)
 
 
 def stamp_master(spark: SparkSession, path: str) -> list:
@@ -82,7 +101,7 @@ def read_master(spark: SparkSession, path: str) -> DataFrame:
 def read_editable_copy(version: Version) -> DataFrame:
     """All columns of a published master, as people left them in its editable copy."""
     schema = version.read(MASTER_TABLE).schema
-    master = read_csv(version.spark, version.path_of(EDITABLE_COPY), schema, [NAME, TARGET])
+    master = read_csv(version.spark, editable_copy(version), schema, [NAME, TARGET])
     return master.withColumn(order_column(master), _position(order_column(master)))
 
 
@@ -91,6 +110,12 @@ def order_column(master: DataFrame) -> str:
     return next(name for name in _ORDER_COLUMNS if name in master.columns)
 
 
+def _editable_files(version: Version) -> set[str]:
+    """The files that Spark would read; it passes over markers and editors' hidden lock files."""
+    names = Location(version.spark, version.path_of(EDITABLE_COPY)).names()
+    return {name for name in names if not name.startswith((".", "_"))}
+
+
 def _position(*stated: str) -> Column:
     """Rows that state no position were added by hand: they follow the others, in file order."""
     return F.coalesce(*stated, _AFTER_ALL_ROWS + F.monotonically_increasing_id())

@@ -13,13 +13,14 @@ from ebbline.errors import InvalidInputError, MissingInputError
 from ebbline.functions.volumes import LABEL_SHEET
 from ebbline.operators.mapping import NAME, TARGET, effective_mapping
 from ebbline.plans.analytics import MATRIX, SUMMARY, publish_analytics
+from ebbline.plans.customers import import_master, mapping_in_force
 from ebbline.plans.deliverables import TITLES, analytics_in_workbook, analytics_sheets
 from ebbline.plans.deliveries import RECEIVED_FILES, SPREADSHEETS, publish_delivery_check
 from ebbline.plans.outputs import Outputs
 from ebbline.plans.reports import CELLS, publish_segment_matrix
 from ebbline.schemas import PRIOR_MASTER, REVENUE_DETAIL
 from ebbline.sources.details import DETAIL_SHEET, read_detail
-from ebbline.sources.masters import MASTER_SHEET, read_master
+from ebbline.sources.masters import EDITABLE_COPY, MASTER_SHEET, read_master
 from ebbline.sources.workbook_sink import Sheet, write_workbooks
 from ebbline.sources.xlsx_reader import sheet_titles
 from tests.support import detail_row, frame, in_order, rows_of
@@ -122,6 +123,18 @@ def test_an_edited_master_comes_back_whole(spark, received):
         read_master(spark, f"{received}/master.xlsx")
 
 
+def test_the_csv_copy_of_a_master_must_have_all_its_files_and_no_other(spark, scattered, outputs):
+    version = import_master(frame(spark, ENTRIES, PRIOR_MASTER), outputs)
+    first, *_, last = sorted(Path(version.path_of(EDITABLE_COPY)).glob("*.csv"))
+    assert mapping_in_force(outputs).count() == len(ENTRIES)
+    shutil.copy(first, first.with_name("backup.csv"))
+    with pytest.raises(InvalidInputError, match="backup.csv"):
+        mapping_in_force(outputs)
+    last.unlink()
+    with pytest.raises(MissingInputError, match=last.name):
+        read_master(spark, outputs.master.folder)
+
+
 def test_reports_decode_only_the_sheets_that_they_use(spark, received, outputs):
     def damage(title):
         """On purpose, the sheet's part is no XML any more."""
