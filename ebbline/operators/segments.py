@@ -18,7 +18,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from ebbline.operators.joins import bulk_lookup, lookup
 from ebbline.operators.length_tiles import LengthTiles
 from ebbline.operators.pairing import key_uses, meetings
-from ebbline.session import materialize, shuffle_tasks
+from ebbline.session import concurrently, materialize, shuffle_tasks
 
 # The similarities, in percent, to exceed: for any two names, and if one contains the other.
 VERY_SIMILAR_PCT, CONTAINED_PCT = 90, 85
@@ -45,24 +46,24 @@ class SegmentIndex:
 
     def pairs(self, everyone: DataFrame, among_names: bool, by: Sequence[str]) -> DataFrame:
         """Every (customer, counterpart) of `both_sides` that may be similar enough to merge."""
-        tasks, length = shuffle_tasks(everyone.sparkSession), F.col("length")
-        indexed = everyone.where(length.between(1, LONGEST_INDEXED))
-        indexed = materialize(self._spelt(indexed.repartition(tasks, *by, "customer")))
-        found = [self._very_similar(indexed, among_names, by), _contained(indexed, among_names, by)]
-        if not everyone.where(length > LONGEST_INDEXED).isEmpty():
-            shortest = _shortest_partner(F.lit(LONGEST_INDEXED), CONTAINED_PCT)
-            long = everyone.where(length >= shortest)
-            longer = F.greatest(*[F.length(F.lower(name)) for name in ("customer", "counterpart")])
-            tiled = LengthTiles(CONTAINED_PCT).pairs(long, among_names, by)
-            found.append(tiled.where(longer > LONGEST_INDEXED))
-        return reduce(DataFrame.union, found)
+
+        def of_indexed_names() -> list[DataFrame]:
+            indexed = self._indexed(everyone, by)
+            return [find(indexed, among_names, by) for find in (self._very_similar, _contained)]
+
+        searches = [of_indexed_names, partial(_with_long_names, everyone, among_names, by)]
+        return reduce(DataFrame.union, chain(*concurrently(everyone.sparkSession, searches)))
 
     def comparisons(self, everyone: DataFrame, by: Sequence[str] = ()) -> int:
         """How often two names of `both_sides` meet under a key: what to choose ``intact`` by."""
-        indexed = self._spelt(everyone.where(F.col("length").between(1, LONGEST_INDEXED)))
-        uses = key_uses(self._keyed(indexed), [*by, "key"])
+        uses = key_uses(self._keyed(self._indexed(everyone, by)), [*by, "key"])
         return uses.select(F.zeroifnull(F.sum(uses.uses * (uses.uses - 1)))).first()[0] // 2
 
+    def _indexed(self, everyone: DataFrame, by: Sequence[str]) -> DataFrame:
+        names = everyone.where(F.col("length").between(1, LONGEST_INDEXED))
+        tasks = shuffle_tasks(everyone.sparkSession)
+        return materialize(self._spelt(names.repartition(tasks, *by, "customer")))
+
     def _spelt(self, names: DataFrame) -> DataFrame:
         """Add the ``spellings`` for each tolerance that a partner may call for, and a ``parity``.
 
@@ -170,3 +171,14 @@ def _contained(indexed: DataFrame, among_names: bool, by: Sequence[str]) -> Data
         .where(~one.is_other & (other.is_other | F.lit(among_names)))
         .select(*by, one.customer.alias("customer"), other.customer.alias("counterpart"))
     )
+
+
+def _with_long_names(everyone: DataFrame, among_names: bool, by: Sequence[str]) -> list[DataFrame]:
+    """The pairs in which a name is too long to be indexed, if there are such names."""
+    if everyone.where(F.col("length") > LONGEST_INDEXED).isEmpty():
+        return []
+    shortest = _shortest_partner(F.lit(LONGEST_INDEXED), CONTAINED_PCT)
+    long_enough = everyone.where(F.col("length") >= shortest)
+    pairs = LengthTiles(CONTAINED_PCT).pairs(long_enough, among_names, by)
+    longer = F.greatest(*[F.length(F.lower(name)) for name in ("customer", "counterpart")])
+    return [pairs.where(longer > LONGEST_INDEXED)]

@@ -1,6 +1,7 @@
 """Whole runs: from files, repeated, interrupted, and separately for each workbook."""
 
 from pathlib import Path
+from threading import Event
 
 import pyarrow.compute as pc
 import pytest
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 from ebbline.errors import MissingInputError
 from ebbline.functions.volumes import LABEL_SHEET
+from ebbline.operators.candidates import EXHAUSTIVE
+from ebbline.operators.length_tiles import LengthTiles
+from ebbline.operators.master import Merge
 from ebbline.plans.analytics import SUMMARY
 from ebbline.plans.deliverables import FILES, TITLES
 from ebbline.plans.full_run import RunSettings, run_all
@@ -73,6 +77,21 @@ def test_a_run_that_fails_in_every_stage_ends_like_an_unbroken_one(
         assert_same_table(with_doubles(table), sql_result(sql, awkward, prior_master=no_master))
 
 
+def test_merged_figures_do_not_wait_for_the_weak_matches(spark, awkward, outputs, monkeypatch):
+    summary_written, search = Event(), LengthTiles.pairs
+
+    def held_back(tiles, *arguments):
+        assert tiles != EXHAUSTIVE or summary_written.wait(600)
+        return search(tiles, *arguments)
+
+    monkeypatch.setattr(LengthTiles, "pairs", held_back)
+    sheets, previous = (table_path(awkward, name) for name in ("sheet_rows", "prior_master"))
+    settings = RunSettings(sheets, outputs.folder, previous, Merge.WHOLE_NAMES)
+    run_all(spark, settings, progress=lambda step: step == SUMMARY and summary_written.set())
+    targets = outputs.master.current().read(MASTER_TABLE).select("customer_master").distinct()
+    assert rows_of(outputs.analytics.current().read(SUMMARY).select("customer")) == rows_of(targets)
+
+
 def test_changed_input_starts_a_new_run_with_the_same_master(spark, awkward, outputs, tmp_path):
     rows = stored_rows(awkward, "sheet_rows")
     data_dir = write_tables(tmp_path / "data", sheet_rows=rows)
