@@ -64,7 +64,8 @@ def publish_delivery_check(folder: str, outputs: Outputs, strict: bool = False)
     opened = audit.where(F.col("state") == PRESENT).withColumn("sheets", counted)
     opened = materialize(opened.where(F.size("sheets") > 0).join(listing.files.hint("merge"), "path"))
 
-    with outputs.deliveries.publishing() as version, temporary_spools(outputs.spark) as store:
+    spools = temporary_spools(outputs.spark, drop_shuffles=False)
+    with outputs.deliveries.publishing() as version, spools as store:
         rows = store(decode_listing(Listing(listing.folder, opened), "path", "sheets"))
         spoilt = _without_tables(opened, rows).withColumn("found", F.lit(UNREADABLE))
         files = audit.join(spoilt, "path", "left").withColumn("state", F.coalesce("found", "state"))

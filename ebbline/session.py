@@ -31,6 +31,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # At Spark's default, the JVM and the Python worker of one task hold hundreds of MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3800000",
     # A whole run generates several hundred classes; the default cache would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

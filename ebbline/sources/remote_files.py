@@ -10,12 +10,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.operators.joins import bulk_lookup
-from ebbline.session import concurrently, temporary_folder
+from ebbline.session import concurrently, materialize, temporary_folder
 from ebbline.sources.files import PENDING, WITHOUT_CHECKSUMS, Location
 
 # Paths that Spark's file sources pass over as hidden, take for patterns, or fail on.
@@ -23,6 +24,7 @@ _NEEDS_ALIAS = re.compile(r"/[._][^/]*\Z|\._COPYING_\Z|[*?\[\]{}\\]|/.*:", re.DO
 _MOUNT_TABLE = "ebbline-aliases"
 # A mount table is broadcast with the settings of its scan.
 _ALIASES_PER_SCAN = 5000
+_RENAMES_AT_ONCE = 1000
 
 
 def read_files(files: DataFrame, folder: str) -> DataFrame:
@@ -49,7 +51,8 @@ def write_contents(files: DataFrame, folder: str) -> None:
         F.hex(F.substring("content", -1, 1)).alias("ending"),
         F.substring("content", 1, size - 1).cast("string").alias("value"),
     )
-    names, target = rows.drop("value").collect(), Location(spark, folder, WITHOUT_CHECKSUMS)
+    names, target = materialize(rows.drop("value")), Location(spark, folder, WITHOUT_CHECKSUMS)
+    endings = names.select(F.collect_set("ending")).first()[0]
 
     def write(ending: str) -> None:
         sink = rows.where(F.col("ending") == ending).select("key", "value").write.partitionBy("key")
@@ -66,8 +69,10 @@ def write_contents(files: DataFrame, folder: str) -> None:
 
     with temporary_folder(spark, str(target), PENDING) as pending:
         staging = Location(spark, pending, WITHOUT_CHECKSUMS)
-        concurrently(spark, [partial(write, end) for end in {row.ending for row in names} - {""}])
-        concurrently(spark, [partial(put_in_place, *row) for row in names])
+        concurrently(spark, [partial(write, ending) for ending in endings if ending])
+        renames = (partial(put_in_place, *row) for row in names.toLocalIterator())
+        while some := list(islice(renames, _RENAMES_AT_ONCE)):
+            concurrently(spark, some)
 
 
 def _scans(spark: SparkSession, folder: Location, paths: Sequence[str]) -> Iterator[DataFrame]:
