@@ -194,7 +194,9 @@ def captures(chunks: DataFrame) -> DataFrame:
     responses, revisits = records.where(is_response), records.where(~is_response).drop(*figures)
     original = F.min(F.struct(F.col("page_id").alias("refers_to"), *figures)).alias("original")
     originals = responses.groupBy("of").agg(original).select("of", "original.*")
-    found = lookup(revisits, originals, ["of"]).unionByName(responses, allowMissingColumns=True)
+    # Spark would size the records by the list of their archives, and broadcast all originals.
+    resolved = lookup(revisits, originals.hint("merge"), ["of"])
+    found = resolved.unionByName(responses, allowMissingColumns=True)
     return found.select("page_id", *figures, "record_type", "refers_to", "url")
 
 
