@@ -25,7 +25,7 @@ from ebbline.errors import InvalidInputError
 from ebbline.llm.batches import PORTION_BYTES, Columns, limit_batches, map_files
 from ebbline.llm.warc_stream import Chunk, read_chunks, write_record
 from ebbline.operators.joins import bulk_lookup, lookup
-from ebbline.session import materialize
+from ebbline.session import materialize, spool
 from ebbline.sources.file_sink import Fill, write_files
 from ebbline.sources.files import Location
 from ebbline.sources.listings import Listing
@@ -200,6 +200,22 @@ def captures(chunks: DataFrame) -> DataFrame:
     return found.select("page_id", *figures, "record_type", "refers_to", "url")
 
 
+def restored_pages(chunks: DataFrame, max_bytes: int = 2**24) -> DataFrame:
+    """The `captures` with their ``html``, which a revisit takes from its response.
+
+    Only payloads of up to ``max_bytes`` are put together. A larger one has null, and remains
+    available as chunks.
+    """
+    chunks, record = spool(chunks), ["archive", "record_number"]
+    is_wanted = (field("WARC-Type") == RESPONSE) & (F.col("payload_bytes") <= max_bytes)
+    ends = chunks.where(F.col("is_last") & is_wanted).groupBy("payload_digest")
+    holders = ends.agg(F.min(F.struct(*record)).alias("first")).select("first.*", "payload_digest")
+    pieces = lookup(chunks.select(*record, "chunk", "data"), holders, record, "inner")
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", "data")))["data"]
+    html = F.make_valid_utf8(F.array_join(in_order.cast("array<string>"), "")).alias("html")
+    return lookup(captures(chunks), pieces.groupBy("payload_digest").agg(html), ["payload_digest"])
+
+
 def _require_positive(chunk_bytes: int) -> None:
     if chunk_bytes < 1:
         raise InvalidInputError("A chunk must hold at least one byte")

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tests.support import arrow_table, frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+PAGES = "page_id long, url string, html string"
 SYLLABLES = "ka to mi re su na lo vé the ing er on ß an qu".split()
 
 # Names that the operators give to columns of their own, and one that needs quoting.
@@ -75,6 +76,7 @@ def corpus_folder(
         "documents": (documents, DOCUMENTS),
         "labels": (labels, "doc_id long, quality int"),
         "embeddings": (vectors, "vec_id long, embedding array<float>, label int"),
+        "pages": ([(row[0], "u", row[1]) for row in documents], PAGES),
     }
     for name, (rows, schema) in tables.items():
         pq.write_table(arrow_table(rows, StructType.fromDDL(schema)), folder / f"{name}.parquet")

@@ -20,6 +20,8 @@ SHUFFLING_QUERIES = [
     queries.embedding_groups,
     queries.repeated_passages,
     queries.source_mix,
+    queries.whitened_embeddings,
+    queries.archive_round_trip,
 ]
 
 

@@ -104,6 +104,13 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
             TokenFile(damaged)
 
 
+def test_the_files_need_no_mounted_storage(spark, tmp_path, remote):
+    rows, path = list(enumerate(ODD_TEXTS)), remote(tmp_path / "tokens")
+    write_token_files(texts_frame(spark, rows), path, FILE, 1, file_bytes=300)
+    stored = read_token_files(spark, path).select("doc_id", "token_ids")
+    assert rows_of(stored) == [(doc_id, ids_of(text)) for doc_id, text in rows]
+
+
 def test_an_empty_table_and_a_folder_that_is_missing_or_taken(spark, tmp_path):
     path = str(tmp_path / "tokens")
     with pytest.raises(MissingInputError):

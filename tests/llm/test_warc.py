@@ -15,10 +15,9 @@ from ebbline.errors import InvalidInputError
 from ebbline.llm import queries, warc
 from ebbline.llm.queries_sql import ARCHIVE_ROUND_TRIP
 from ebbline.llm.warc_stream import Chunk, read_chunks, write_record
-from tests.llm.corpora import prose, with_clashes
+from tests.llm.corpora import PAGES, prose, with_clashes
 from tests.support import assert_same_table, frame, in_order, rows_of
 
-PAGES = "page_id long, url string, html string"
 LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0🙂" * 9
 
 
@@ -97,6 +96,14 @@ def test_chunks_carry_the_digest_so_far_and_can_be_filtered_into_new_archives(sp
         warc.write_archives(kept.where("chunk != 1"), f"{tmp_path}/torn")
 
 
+def test_pages_are_put_together_again_unless_they_are_too_large(spark, tmp_path):
+    htmls = {1: LIKE_A_RECORD, 2: LIKE_A_RECORD, 3: "", 4: "x" * 401}
+    pages = frame(spark, [(page_id, "u", html) for page_id, html in htmls.items()], PAGES)
+    warc.write_archives(warc.page_chunks(pages), folder := f"{tmp_path}/archives")
+    restored = warc.restored_pages(warc.read_archives(spark, folder, chunk_bytes=7), max_bytes=400)
+    assert dict(rows_of(restored.select("page_id", "html"))) == htmls | {4: None}
+
+
 def test_archives_of_other_tools_are_read_and_checked(spark, tmp_path):
     digest = "sha1:" + base64.b32encode(hashlib.sha1(b"body").digest()).decode()
     http = {"content_type": "application/http;msgtype=response", "warc_payload_digest": digest}
