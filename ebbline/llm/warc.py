@@ -88,13 +88,18 @@ def page_chunks(
         _warc_head(is_revisit, F.length(http_head) + stored, captured_at).alias("warc_head"),
         http_head.cast("binary").alias("http_head"),
         F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
-        F.greatest(F.ceil(stored / chunk_bytes) - 1, F.lit(0)).alias("last"),
+        F.greatest(F.ceil(stored / chunk_bytes) - 1, F.lit(0)).cast("int").alias("last"),
     )
-    chunk = F.col("chunk")
-    data = F.substring("payload", (chunk * chunk_bytes + 1).cast("int"), chunk_bytes)
-    cut = records.withColumn("chunk", F.explode(F.sequence(F.lit(0), "last")))
-    cut = cut.withColumns({"is_last": chunk == F.col("last"), "data": data})
-    return cut.select("record_id", "chunk", "is_last", "warc_head", "http_head", "data")
+
+    def pieces(whole: Column) -> Column:
+        numbers = F.sequence(F.lit(0), "last")
+        return F.transform(numbers, lambda n: F.substring(whole, n * chunk_bytes + 1, chunk_bytes))
+
+    # As the one entry of an array, the payload is copied out of its row once, not once per chunk.
+    cut = F.posexplode(F.transform(F.array("payload"), pieces)[0]).alias("chunk", "data")
+    chunks = records.select("record_id", "last", "warc_head", "http_head", cut)
+    places = {"chunk": F.col("chunk").cast("long"), "is_last": F.col("chunk") == F.col("last")}
+    return chunks.withColumns(places).drop("last")
 
 
 def in_record_order(chunks: DataFrame) -> DataFrame:

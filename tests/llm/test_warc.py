@@ -156,6 +156,14 @@ def test_an_oversized_record_is_never_held_whole():
     assert sizes[-1] == len(piece) * count > 20 * peak
 
 
+def test_cutting_a_large_payload_into_very_many_chunks_takes_linear_time(spark):
+    html = F.repeat(F.col("id").cast("string"), 2**24)
+    pages = spark.range(1, numPartitions=1).select("id", F.lit("u"), html)
+    chunks = warc.page_chunks(pages.toDF("page_id", "url", "html"), chunk_bytes=64)
+    totals = chunks.select(F.count("*"), F.count_if("is_last"), F.sum(F.length("data")))
+    assert rows_of(totals) == [(2**18, 1, 2**24)]
+
+
 def test_an_empty_table_gives_no_record(spark, tmp_path):
     frame(spark, [], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert queries.archive_round_trip(spark, str(tmp_path)).collect() == []
