@@ -62,7 +62,7 @@ def publish_delivery_check(folder: str, outputs: Outputs, strict: bool = False)
     audit = materialize(audit_volumes(read_labels(listing)))
     counted = F.array_intersect("sheets", F.lit([kind.sheet for kind in DELIVERABLES]))
     opened = audit.where(F.col("state") == PRESENT).withColumn("sheets", counted)
-    opened = materialize(opened.where(F.size("sheets") > 0).join(listing.files.hint("merge"), "path"))
+    opened = materialize(opened.where("size(sheets) > 0").join(listing.files.hint("merge"), "path"))
 
     spools = temporary_spools(outputs.spark, drop_shuffles=False)
     with outputs.deliveries.publishing() as version, spools as store:

@@ -20,7 +20,8 @@ from ebbline.session import concurrently, materialize, temporary_folder
 from ebbline.sources.files import PENDING, WITHOUT_CHECKSUMS, Location
 
 # Paths that Spark's file sources pass over as hidden, take for patterns, or fail on.
-_NEEDS_ALIAS = re.compile(r"/[._][^/]*\Z|\._COPYING_\Z|[*?\[\]{}\\]|/.*:", re.DOTALL)
+_NEEDS_ALIAS = re.compile(r"/[._][^/]*\Z|\._COPYING_\Z|[*?\[\]{}\\:]")
+_SCHEME_AND_HOST = re.compile(r"\A[^:]*:(//[^/]*)?")
 _MOUNT_TABLE = "ebbline-aliases"
 # A mount table is broadcast with the settings of its scan.
 _ALIASES_PER_SCAN = 5000
@@ -83,8 +84,9 @@ def _scans(spark: SparkSession, folder: Location, paths: Sequence[str]) -> Itera
         return reader.load(names).select(path.alias("path"), "content")
 
     root, plain, awkward = str(folder).rstrip("/"), [], []
+    on_host = _SCHEME_AND_HOST.sub("", root)
     for path in paths:
-        (awkward if _NEEDS_ALIAS.search(f"{root}/{path}") else plain).append(path)
+        (awkward if _NEEDS_ALIAS.search(f"{on_host}/{path}") else plain).append(path)
     if plain:
         yield scan([f"{root}/{path}" for path in plain], F.substr("path", F.lit(len(root) + 2)))
     for first in range(0, len(awkward), _ALIASES_PER_SCAN):
