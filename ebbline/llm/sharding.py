@@ -2,6 +2,10 @@
 
 After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs", 2013.
 Only joins, aggregates and windows are used, and no more than one number per shard is collected.
+
+Single documents get stuck once the shards are full: none leaves its neighbours to make room. So
+documents whose neighbourhoods have the same smallest id form a *group*, and the members of a group
+that have come together in a shard form a *party*, which from then on moves as one.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from ebbline.llm.columns import unused_name
 from ebbline.llm.texts import digest, whole_text
 from ebbline.operators.joins import lookup
 from ebbline.operators.ranking import accumulate, number_rows
-from ebbline.session import Spool, materialize, temporary_spools
+from ebbline.session import materialize, temporary_spools
 
 # Moves of similar gain are admitted in this many random lots, which bounds the table of quotas.
 _LOTS = 256
@@ -45,15 +49,19 @@ def assign_shards(
     """Add ``shard``, from 0, and ``slot``, the gapless place in the shard by ``doc_id``.
 
     ``links`` (doc_id, other_id) are undirected. Linked documents start in hashed shards and move
-    towards their neighbours until none can, or for ``max_rounds``; meanwhile a shard may exceed its
-    share by ``slack``. Then the unlinked documents, and the least attached ones of overfull shards,
-    fill up every shard. Its total ``size``, a positive whole number per row, ends within one row
-    of the mean; with size 1 the counts are at most one apart. A group too large for a shard is
-    split. Reruns agree. All columns are sorted with the rows, so leave large ones out.
-
-    Every row is placed, whether its id is repeated or null. A null size counts as 1. Links that
-    are repeated, null, reflexive or to unknown ids change nothing. An empty table stays empty.
-    Columns called ``shard`` or ``slot`` are replaced.
+    towards their neighbours, first singly and then in parties, each until none can or for
+    ``max_rounds``; meanwhile a shard may exceed its share by ``slack``. Then the unlinked
+    documents, the groups that are still torn and the least attached parties of overfull shards fill
+    up every shard, group by group. Its total ``size``, a positive whole number per row, ends within
+    one row of the mean; with size 1 the counts are at most one apart. That may split one group per
+    shard, besides those too large for any. All columns are sorted with the rows, so leave large
+    ones out.
+
+    Reruns agree: a hash of the id decides between shards that pull alike, and of equally attached
+    parties the larger stays, then the one of the smaller group id. Every row is placed, whether its
+    id is repeated or null. A null size counts as 1. A repeated link counts once, and one that is
+    null, reflexive or to an unknown id pulls on no row. An empty table stays empty. Columns called
+    ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise InvalidInputError("There must be at least one shard")
@@ -69,22 +77,24 @@ def assign_shards(
         )
         share, extra = divmod(items.select(F.zeroifnull(F.sum("size"))).first()[0], shards)
         shares = [share + (shard < extra) for shard in range(shards)]
+        limits = [round(share * (1 + slack)) for share in shares]
 
-        edges = materialize(_both_ways(links))
+        edges = materialize(_both_ways(links)).withColumn("weight", F.lit(1))
         sizes = items.groupBy("node").agg(F.sum("size").alias("size"))
         hashed = F.pmod(F.xxhash64("node"), shards).cast("int")
         nodes = materialize(sizes.join(edges.select("node").distinct(), "node"))
-        nodes = nodes.withColumn("shard", hashed)
-        for turn in range(max_rounds):
-            room = _room(nodes, [round(share * (1 + slack)) for share in shares])
-            moves = _moves(nodes, edges, room, turn)
-            if moves.isEmpty():
-                break
-            moved = nodes.join(moves.select("node", "target"), "node", "left")
-            shard = F.coalesce("target", "shard").alias("shard")
-            nodes = materialize(moved.select("node", "size", shard))
-
-        placed = _fill_up(items, _within_shares(nodes, edges, shares), shares, spool)
+        nodes = _propagate(nodes.withColumn("shard", hashed), edges, limits, max_rounds)
+
+        members = spool(_with_parties(nodes, edges, share))
+        parties, ties = map(spool, _contracted(members, edges))
+        if not ties.isEmpty():
+            parties = spool(_without_torn(_propagate(parties, ties, limits, max_rounds), ties))
+        parties = _within_shares(parties, ties, shares)
+
+        homes = parties.select(F.col("node").alias("party"), "shard")
+        homes = lookup(members.drop("shard"), homes, ["party"])
+        items = spool(lookup(items, homes.select("node", "party.group", "shard"), ["node"]))
+        placed = spool(_fill_up(items, _room(parties, shares)))
         numbered = number_rows(placed, [F.asc_nulls_last("node"), "content", "copy"], ["shard"])
 
     place = unused_name()
@@ -122,10 +132,58 @@ def _room(nodes: DataFrame, limits: list[int]) -> list[int]:
     return [limit - loads.get(shard, 0) for shard, limit in enumerate(limits)]
 
 
+def _propagate(nodes: DataFrame, edges: DataFrame, limits: list[int], rounds: int) -> DataFrame:
+    """Move ``nodes`` (node, size, shard) along ``edges`` (node, other, weight) within ``limits``."""
+    for turn in range(rounds):
+        moves = _moves(nodes, edges, _room(nodes, limits), turn)
+        if moves.isEmpty():
+            break
+        moved = nodes.join(moves.select("node", "target"), "node", "left")
+        shard = F.coalesce("target", "shard").alias("shard")
+        nodes = materialize(moved.select("node", "size", shard))
+    return nodes
+
+
+def _with_parties(nodes: DataFrame, edges: DataFrame, share: int) -> DataFrame:
+    """Add each node's ``party``. The nodes of a group larger than a ``share`` stay on their own."""
+    least = edges.groupBy("node").agg(F.least(F.min("other"), "node").alias("least"))
+    nodes = nodes.join(least, "node")
+    groups = nodes.groupBy("least").agg((F.sum("size") <= share).alias("fits"))
+    group = F.when(F.col("fits"), F.col("least")).otherwise(F.col("node"))
+    party = F.struct(group.alias("group"), F.col("shard").alias("origin")).alias("party")
+    return lookup(nodes, groups, ["least"]).select("node", "size", "shard", party)
+
+
+def _contracted(members: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parties as nodes, and the edges between them with their weights summed."""
+    nodes = members.groupBy(F.col("party").alias("node"), "shard").agg(F.sum("size").alias("size"))
+    between = _with_ends(edges, members, "party").where("here != there")
+    return nodes, between.groupBy("here", "there").sum("weight").toDF("node", "other", "weight")
+
+
+def _with_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """Add that ``column`` of each edge's node as ``here``, and of its other end as ``there``."""
+    there = nodes.select(F.col("node").alias("other"), F.col(column).alias("there"))
+    here = nodes.select("node", F.col(column).alias("here"))
+    return lookup(lookup(edges, there, ["other"], "inner"), here, ["node"], "inner")
+
+
+def _without_torn(parties: DataFrame, ties: DataFrame) -> DataFrame:
+    """Release the groups that have more links cut inside than they keep uncut to the outside."""
+    is_inside = F.col("node.group") == F.col("other.group")
+    is_cut, weight = F.col("here") != F.col("there"), F.col("weight")
+    # A link inside a group is listed from both its ends.
+    gain = F.when(is_inside & is_cut, weight).when(~is_inside & ~is_cut, -2 * weight)
+    groups = _with_ends(ties, parties, "shard").groupBy("node.group").agg(F.sum(gain).alias("gain"))
+    parties = parties.withColumn("group", F.col("node.group"))
+    return lookup(parties, groups.where("gain > 0"), ["group"], "left_anti").drop("group")
+
+
 def _pulls(nodes: DataFrame, edges: DataFrame, turn: int) -> DataFrame:
     """Each node's neighbours ``at_home``, its best other shard as ``target``, and the ``gain``."""
     others = nodes.select(F.col("node").alias("other"), F.col("shard").alias("target"))
-    tallies = lookup(edges, others, ["other"], "inner").groupBy("node", "target").count()
+    tallies = lookup(edges, others, ["other"], "inner").groupBy("node", "target")
+    tallies = tallies.agg(F.sum("weight").alias("count"))
     is_home = F.col("target") == F.col("shard")
     choice = F.struct("count", F.xxhash64("node", "target", F.lit(turn)), "target")
     pulls = (
@@ -160,7 +218,8 @@ def _still_gaining(wishes: DataFrame, edges: DataFrame, turn: int) -> DataFrame:
         here = F.col(place)
         return (here == F.col("target")).cast("int") - (here == F.col("shard")).cast("int")
 
-    changes = pairs.groupBy("node").agg(F.sum(worth("enters") - worth("leaves")).alias("change"))
+    change = F.sum(F.col("weight") * (worth("enters") - worth("leaves")))
+    changes = pairs.groupBy("node").agg(change.alias("change"))
     return wishes.join(changes, "node", "left").where(F.col("gain") + F.zeroifnull("change") > 0)
 
 
@@ -189,17 +248,19 @@ def _within_shares(nodes: DataFrame, edges: DataFrame, shares: list[int]) -> Dat
     """Release from overfull shards the nodes with the fewest neighbours there for their size."""
     if min(_room(nodes, shares)) >= 0:
         return nodes
-    held = _pulls(nodes, edges, 0).withColumn("hold", F.col("at_home") / F.col("size"))
-    ranked = accumulate(materialize(held), [F.desc("hold"), "node"], "size", "load", ["shard"])
+    held = nodes.join(_pulls(nodes, edges, 0).select("node", "at_home"), "node", "left")
+    held = materialize(held.withColumn("hold", F.zeroifnull("at_home") / F.col("size")))
+    ranked = accumulate(held, [F.desc("hold"), F.desc("size"), "node"], "size", "load", ["shard"])
     staying = ranked.where(F.col("load") <= F.lit(shares)[F.col("shard")])
     return materialize(staying.select(*nodes.columns))
 
 
-def _fill_up(items: DataFrame, nodes: DataFrame, shares: list[int], spool: Spool) -> DataFrame:
-    """Lay the items without a shard end to end, and cut that line where each shard is full."""
-    items = spool(lookup(items, nodes.select("node", "shard"), ["node"]))
-    line = accumulate(items.where(F.isnull("shard")), ["content", "node", "copy"], "size", "end")
-    cuts = F.lit([2 * cut for cut in itertools.accumulate(_room(nodes, shares))])
+def _fill_up(items: DataFrame, room: list[int]) -> DataFrame:
+    """Line up the items without a shard by group, and cut that line where each shard is full."""
+    turn = F.when(F.isnull("group"), F.col("content")).otherwise(F.xxhash64("group"))
+    waiting = items.where(F.isnull("shard"))
+    line = accumulate(waiting, [turn, "node", "content", "copy"], "size", "end")
+    cuts = F.lit([2 * cut for cut in itertools.accumulate(room)])
     passed = F.size(F.filter(cuts, lambda cut: cut <= 2 * F.col("end") - F.col("size")))
     filled = line.withColumn("shard", passed).select(*items.columns)
-    return spool(items.where(F.isnotnull("shard")).unionByName(filled))
+    return items.where(F.isnotnull("shard")).unionByName(filled)

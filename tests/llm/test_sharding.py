@@ -1,3 +1,4 @@
+import itertools
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -41,6 +42,27 @@ def test_communities_gather_although_every_shard_is_full(spark):
     assert cut(rounds=4) < cut(rounds=0) / 4
 
 
+def test_groups_stay_whole_although_every_document_has_copies(spark):
+    sizes = [(n, 50 + n // 10 * 7919 % 400) for n in range(40_000)]
+    placed = assigned(spark, sizes, [(n, n // 10 * 10) for n in range(40_000)], 8)
+    assert_even_and_gapless(placed, 8)
+    homes = Counter(group for group, _ in {(row[0] // 10, row[2]) for row in placed})
+    assert len(homes) == 4000 and sum(count > 1 for count in homes.values()) <= 7
+
+
+def test_the_cut_of_two_bridged_cliques_is_the_least_of_all_even_splits(spark):
+    links = [(one, other) for one in range(12) for other in range(one + 2, 12, 2)]
+    links += [(10, 11), (7, 8)]
+
+    def cut(half):
+        return sum((one in half) != (other in half) for one, other in links)
+
+    placed = assigned(spark, [(n, 1) for n in range(12)], links, 2)
+    first_shard = [row[0] for row in placed if row[2] == 0]
+    assert len(first_shard) == 6
+    assert cut(first_shard) == min(map(cut, itertools.combinations(range(12), 6)))
+
+
 def test_a_group_larger_than_a_shard_is_split_and_odd_rows_are_placed(spark, scattered):
     sizes = [(n, 10 + n % 7) for n in range(300)] + [(5, 12), (5, 12), (None, 9), (400, None)]
     links = [(n, 0) for n in range(120)] + [(1, 0), (0, 1), (None, 3), (200, 999), (200, 201)]
