@@ -4,7 +4,8 @@ Equal texts become one node. Nodes that agree in a band of registers share a buc
 sketches estimate which pairs could be similar, and only those texts are fetched and compared. This
 happens in two waves. In the first, a node meets one block of each of its two fullest buckets, which
 connects nearly every group of copies at a linear cost. In the second, all buckets compare whatever
-the first left unconnected, so no candidate is skipped and nothing is capped.
+the first left unconnected, so no candidate is skipped and nothing is capped. Before that, `crowds`
+clears the buckets that a shared template has filled of the pairs that cannot be linked.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
 from ebbline.llm.arrays import binaries, flat_bytes, hash_together, name_rows, offsets_of, ranges
-from ebbline.llm.batches import PORTION_BYTES, Columns, computed
+from ebbline.llm.batches import PORTION_BYTES, Columns, computed, map_texts
 from ebbline.llm.columns import unused_name, with_fields
+from ebbline.llm.crowds import crowded_groups, partner_limits, thinned
 from ebbline.llm.setsketch import estimate_jaccard, sketch_sets
 from ebbline.llm.texts import digest, whole_text
 from ebbline.llm.tiles import block_number, components, map_tiles, tiles_across_labels, with_labels
@@ -36,6 +38,8 @@ from ebbline.session import Spool, spool, temporary_spools
 _STANDARD_ERRORS = 5
 _NODE_BYTES = 1024
 _NO_WORD = -1
+# Below this part of a block, comparing a bucket's texts costs less than counting their shingles.
+_CROWDS_PER_BLOCK = 8
 
 
 @dataclass(frozen=True)
@@ -134,11 +138,16 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return spool(rows.withColumns(verdicts).drop("first_id", "first_key"))
 
 
+def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each row of `shingle_sets` that is the same in every batch, and its text."""
+    words, shingles, owners = shingle_sets(texts, width)
+    word_hashes = np.append(words.id_hashes(), np.uint64(0))
+    return hash_together(word_hashes[column] for column in shingles.T), owners
+
+
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batch: pa.Array) -> Columns:
-        words, shingles, owners = shingle_sets(batch, similarity.shingle_words)
-        word_hashes = np.append(words.id_hashes(), np.uint64(0))
-        hashes = hash_together(word_hashes[column] for column in shingles.T)
+        hashes, owners = _shingle_hashes(batch, similarity.shingle_words)
         sketches = sketch_sets(hashes, owners, len(batch), similarity.registers)
         offsets = similarity.registers * np.arange(len(batch) + 1)
         return [np.bincount(owners, minlength=len(batch)), binaries(sketches.reshape(-1), offsets)]
@@ -165,10 +174,32 @@ def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity, step: S
     labels = step(components(step(links_in(blocks))))
 
     labelled = step(with_labels(members.drop("group_weight"), labels))
+    labelled = _with_crowds_thinned(labelled, suspects, similarity, step)
     further = step(links_in(tiles_across_labels(labelled, similarity.block_bytes)))
     return labels if further.isEmpty() else components(further.union(labels))
 
 
+def _with_crowds_thinned(
+    members: DataFrame, suspects: DataFrame, similarity: Similarity, step: Spool
+) -> DataFrame:
+    """The ``members`` of all buckets, with those of the crowded ones `thinned`."""
+    crowds = step(crowded_groups(members, similarity.block_bytes // _CROWDS_PER_BLOCK))
+    if crowds.isEmpty():
+        return members
+
+    def unfold(rows: pa.RecordBatch) -> Columns:
+        hashes, owners = _shingle_hashes(rows["text"], similarity.shingle_words)
+        return [*rows.select(["node", "label"]).take(owners).columns, hashes.view(np.int64)]
+
+    crowded = step(lookup(members, crowds, ["group"], "inner"))
+    texts = suspects.select("node", "text").join(crowded.select("node", "label").distinct(), "node")
+    with temporary_spools(members.sparkSession) as brief_step:
+        shingles = brief_step(map_texts(texts, unfold, "node long, label long, element long"))
+        limits = step(partner_limits(shingles, similarity.percent))
+    others = lookup(members, crowds, ["group"], "left_anti")
+    return step(others.unionByName(thinned(crowded, limits)))
+
+
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of all buckets with several nodes. Buckets with the same nodes are one group."""
     width = 2 * similarity.band_registers
