@@ -133,7 +133,7 @@ def _room(nodes: DataFrame, limits: list[int]) -> list[int]:
 
 
 def _propagate(nodes: DataFrame, edges: DataFrame, limits: list[int], rounds: int) -> DataFrame:
-    """Move ``nodes`` (node, size, shard) along ``edges`` (node, other, weight) within ``limits``."""
+    """Move ``nodes`` (node, size, shard) along ``edges`` (node, other, weight) up to ``limits``."""
     for turn in range(rounds):
         moves = _moves(nodes, edges, _room(nodes, limits), turn)
         if moves.isEmpty():
