@@ -1,14 +1,17 @@
 """Groups of nearly parallel embeddings: E8 lattice cells find them, and their cosines confirm.
 
-Equal vectors become one node. Only nodes that have company in a cell are sent there, and a crowded
-cell is compared in tiles. A pair can meet in many tables, but counts only in the first, which
-each task can work out for itself. Tasks therefore return counts and spanning links, never pairs.
+Equal vectors become one node. Nodes visit their cells as narrow rows with a sketch of `signs`, a
+few tables at a time, so the disk in use doesn't grow with the number of tables. A crowded cell is
+cut into tiles. Only the vectors with a likely partner in a tile are fetched and compared. A pair
+can meet in many tables, but counts only in the first, which each task can work out for itself.
+Tasks therefore return counts and spanning links, never pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -20,13 +23,20 @@ from ebbline.errors import InvalidInputError
 from ebbline.llm.arrays import portions, ranges
 from ebbline.llm.batches import Columns, map_partitions, row_sizes
 from ebbline.llm.lattice import LatticeHash, lives_among
+from ebbline.llm.signs import have_partners, most_flips, sign_words
 from ebbline.llm.texts import digest
 from ebbline.llm.tiles import components, map_tiles, tiles_across_labels, with_labels
-from ebbline.operators.joins import lookup
+from ebbline.operators.joins import bulk_lookup, lookup
 from ebbline.session import Spool, spool, temporary_spools
 
 _VALUES_AT_ONCE = 2**17
 _MEMBERS_AT_ONCE = 2048
+_VISITS_AT_ONCE = 2**14
+# What one node's visit to one cell takes on disk, stored and shuffled.
+_VISIT_BYTES = 64
+# The signs may lose this part of the links that the recall allows to be lost.
+_SIGNS_SHARE_OF_MISSES = 0.01
+_CLIQUE_TABLES = 8
 
 
 def embedding_duplicates(
@@ -35,6 +45,7 @@ def embedding_duplicates(
     recall: float = 0.999,
     hashing: LatticeHash | None = None,
     block_rows: int = 512,
+    pass_bytes: int = 2**27,
 ) -> DataFrame:
     """For every row of (vec_id, embedding, label): vec_id, ``n_links``, ``component_id``, ``kept``.
 
@@ -43,6 +54,8 @@ def embedding_duplicates(
     any size of the input, unless ``hashing`` overrides the tuning. ``n_links`` counts the other
     rows linked directly, ``component_id`` is the smallest id that links lead to, and ``kept`` says
     whether that is the row's own. A task compares two blocks of ``block_rows`` vectors at a time.
+    A pass takes as many tables as fit into twice the vectors' bytes, or into ``pass_bytes`` if that
+    is more; neither of these two settings changes what is searched.
 
     A row with a null label, or whose vector is null, empty or zero or holds a null or non-finite
     value, is linked with nothing. Repeated rows are linked with each other. A null id is kept only
@@ -52,21 +65,27 @@ def embedding_duplicates(
         raise InvalidInputError("The cosine must be in (0, 1] and the recall in (0, 1)")
     scope = F.xxhash64("label", F.size("embedding"))
     key = F.when(_is_comparable(), digest(F.to_json(F.struct("label", "embedding"))))
+    rows = vectors.select("vec_id", "embedding", scope.alias("scope"), key.alias("key"))
+    sign_misses = (1 - recall) * _SIGNS_SHARE_OF_MISSES
     with temporary_spools(vectors.sparkSession) as step:
-        rows = step(vectors.select("vec_id", "embedding", scope.alias("scope"), key.alias("key")))
-        nodes = rows.where(F.isnotnull("key")).groupBy("key", "scope", "embedding")
-        nodes = nodes.agg(F.count("*").alias("copies"), F.min("vec_id").alias("vec_id"))
-        nodes = step(nodes.withColumn("node", F.monotonically_increasing_id()))
-        if hashing is None:
-            largest = nodes.groupBy("scope").count().select(F.max("count")).first()[0]
-            hashing = LatticeHash.tuned(min_cosine, largest or 0, recall)
-
-        members = step(_shared_cells(step(_cells(nodes, hashing))))
-        nodes = step(with_labels(nodes, _cliques(members, nodes, min_cosine, block_rows, step)))
-        labelled = step(members.join(nodes.select("node", "label"), "node"))
-        tiles = tiles_across_labels(labelled.withColumn("weight", F.lit(1)), block_rows)
-        tiles = lookup(tiles, nodes.select("node", "copies", "embedding"), ["node"])
-        found = step(_compare(tiles.drop("group", "members"), hashing, min_cosine))
+        with temporary_spools(vectors.sparkSession) as brief_step:
+            nodes = rows.where(F.isnotnull("key")).groupBy("key", "scope", "embedding")
+            nodes = nodes.agg(F.count("*").alias("copies"), F.min("vec_id").alias("vec_id"))
+            nodes = brief_step(nodes.withColumn("node", F.monotonically_increasing_id()))
+            count, largest, vector_bytes = _measures(nodes)
+            hashing = hashing or LatticeHash.tuned(min_cosine, largest, recall + sign_misses)
+            cliques = _cliques(nodes, hashing, min_cosine, block_rows, brief_step)
+            nodes = step(with_labels(nodes, cliques))
+
+        room, flips = max(2 * count * vector_bytes, pass_bytes), most_flips(min_cosine, sign_misses)
+        at_once = max(room // (max(count, 1) * (hashing.probes + 1) * _VISIT_BYTES), 1)
+        tables = range(hashing.tables)
+        likely = [
+            _likely_members(nodes, hashing, tables[first:][:at_once], flips, block_rows, step)
+            for first in tables[::at_once]
+        ]
+        tiles, rows_at_once = reduce(DataFrame.unionByName, likely), room // (2 * vector_bytes)
+        found = _compare_in_parts(tiles, nodes, rows_at_once, hashing, min_cosine, step)
 
         component = F.coalesce("component_id", "vec_id")
         verdicts = lookup(rows.select("vec_id", "key"), _totals(nodes, found, step), ["key"])
@@ -101,49 +120,103 @@ def _matrix(embeddings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return matrix, np.sqrt(np.cumsum(matrix * matrix, axis=1)[:, -1])
 
 
-def _cells(nodes: DataFrame, hashing: LatticeHash) -> DataFrame:
-    """A row for every cell, as ``group``, in which a node ``lives`` or which it probes."""
+def _measures(nodes: DataFrame) -> tuple[int, int, int]:
+    """The number of nodes, the most in one scope, and the mean bytes of a vector of floats."""
+    scopes = nodes.groupBy("scope", F.size("embedding").alias("length")).count()
+    totals = F.sum("count"), F.max("count"), F.sum(F.col("count") * F.col("length"))
+    count, largest, values = scopes.select(*map(F.zeroifnull, totals)).first()
+    return count, largest, 4 * values // count if count else 4
+
+
+def _cells(nodes: DataFrame, hashing: LatticeHash, tables: range) -> DataFrame:
+    """A row for every cell of the ``tables``, as ``group``, that a node ``lives`` in or probes."""
 
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         per_table = hashing.probes + 1
         for batch in batches:
             for part in portions(row_sizes(batch["embedding"]), _VALUES_AT_ONCE):
                 matrix, norms = _matrix(batch["embedding"][part])
-                owners = [np.repeat(batch[name][part], per_table) for name in ("node", "scope")]
+                directions = matrix / norms[:, None]
+                own = [batch[name][part] for name in ("node", "label", "scope")]
+                own = [np.repeat(column, per_table) for column in [*own, *sign_words(directions).T]]
                 lives = np.arange(len(matrix) * per_table) % per_table == 0
-                for table in range(hashing.tables):
-                    cells = hashing.cells(matrix / norms[:, None], table).reshape(-1)
-                    yield [*owners, cells, np.full(len(cells), table), lives]
+                for table in tables:
+                    cells = hashing.cells(directions, table).reshape(-1)
+                    yield [*own, cells, np.full(len(cells), table), lives]
+
+    schema = "node long, label long, scope long, signs long, more_signs long"
+    schema += ", cell long, table int, lives boolean"
+    cells = map_partitions(nodes.select("node", "label", "scope", "embedding"), locate, schema)
+    return cells.withColumn("group", F.xxhash64("scope", "table", "cell")).drop("scope", "cell")
 
-    schema = "node long, scope long, cell long, table int, lives boolean"
-    cells = map_partitions(nodes.select("node", "scope", "embedding"), locate, schema)
-    group = F.xxhash64("scope", "table", "cell")
-    return cells.select(group.alias("group"), "node", "table", "lives")
 
+def _crowds(cells: DataFrame, block_rows: int) -> DataFrame:
+    """Each ``group`` with more ``members`` than fit into a block."""
+    counts = cells.groupBy("group").agg(F.count("*").alias("members"))
+    return counts.where(F.col("members") > block_rows)
 
-def _shared_cells(cells: DataFrame) -> DataFrame:
-    counts = cells.groupBy("group").agg(F.count("*").alias("members"), F.max("lives").alias("home"))
-    return lookup(cells, counts.where("members > 1 AND home").drop("home"), ["group"], "inner")
+
+def _likely_members(
+    nodes: DataFrame, hashing: LatticeHash, tables: range, flips: int, block_rows: int, step: Spool
+) -> DataFrame:
+    """The tiles of the ``tables``, narrowed down to the members whose signs promise a partner."""
+    kept = ["tile", "side", "node", "label", "table", "lives", "weight"]
+    schema = "tile long, side int, node long, label long, table int, lives boolean, weight int"
+
+    def narrow(rows: pa.RecordBatch, offsets: np.ndarray) -> Columns:
+        words = np.column_stack([rows["signs"], rows["more_signs"]])
+        hosts, labels = np.flatnonzero(rows["lives"]), rows["label"].to_numpy()
+        return rows.select(kept).filter(have_partners(words, labels, hosts, offsets, flips)).columns
+
+    with temporary_spools(nodes.sparkSession) as brief_step:
+        cells = brief_step(_cells(nodes, hashing, tables)).withColumn("weight", F.lit(1))
+        crowds = brief_step(_crowds(cells, block_rows))
+        whole_cell = {"tile": F.col("group"), "side": F.lit(0)}
+        if crowds.isEmpty():
+            tiles = cells.withColumns(whole_cell)
+        else:
+            cells = bulk_lookup(cells, crowds, ["group"])
+            tiles = tiles_across_labels(cells.where(F.isnotnull("members")), block_rows)
+            tiles = tiles.unionByName(cells.where(F.isnull("members")).withColumns(whole_cell))
+        tiles = tiles.select(*kept, "signs", "more_signs")
+        return step(map_tiles(tiles, narrow, schema, _VISITS_AT_ONCE))
+
+
+def _fullest_cells(
+    nodes: DataFrame, hashing: LatticeHash, block_rows: int, step: Spool
+) -> DataFrame | None:
+    """For the nodes in a crowd of the first table, if any, their fullest ``group`` of a few."""
+    nodes, tables = nodes.withColumn("label", F.col("node")), range(hashing.tables)
+    with temporary_spools(nodes.sparkSession) as brief_step:
+        cells = brief_step(_cells(nodes, hashing, tables[:1]).select("group", "node"))
+        crowds = brief_step(_crowds(cells, block_rows))
+        if crowds.isEmpty():
+            return None
+        crowded = nodes.join(lookup(cells, crowds, ["group"], "left_semi"), "node", "left_semi")
+        cells = _cells(crowded, hashing, tables[:_CLIQUE_TABLES])
+        cells = brief_step(cells.select("group", "node"))
+        cells = lookup(cells, _crowds(cells, block_rows), ["group"], "inner")
+        fullest = F.max(F.struct("members", "group"))["group"].alias("group")
+        return step(cells.groupBy("node").agg(fullest))
 
 
 def _cliques(
-    members: DataFrame, nodes: DataFrame, min_cosine: float, block_rows: int, step: Spool
+    nodes: DataFrame, hashing: LatticeHash, min_cosine: float, block_rows: int, step: Spool
 ) -> DataFrame:
     """One ``label`` for the nodes close to the mean direction of their most crowded cell.
 
     Within half the threshold angle of one direction, all vectors are linked with each other. They
     need no comparing, which keeps a huge group of near copies from costing its size squared.
     """
-    crowded = members.where(F.col("members") > block_rows)
-    if crowded.isEmpty():
-        return crowded.select("node", F.col("node").alias("label")).limit(0)
+    fullest = _fullest_cells(nodes, hashing, block_rows, step)
+    if fullest is None:
+        return nodes.select("node", F.col("node").alias("label")).limit(0)
 
     def dot(one: Column, other: Column) -> Column:
         products = F.zip_with(one, other, lambda a, b: a * b)
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
-    fullest = F.max(F.struct("members", "group"))["group"].alias("group")
-    crowd = crowded.groupBy("node").agg(fullest).join(nodes, "node")
+    crowd = fullest.join(nodes, "node")
     peak = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
     crowd = step(crowd.select("group", "node", "embedding", peak.alias("peak")))
     scaled = F.transform("embedding", lambda value: value.cast("double") / F.col("peak"))
@@ -158,6 +231,22 @@ def _cliques(
     return lookup(close, labels, ["group"]).select("node", "label")
 
 
+def _compare_in_parts(
+    tiles: DataFrame,
+    nodes: DataFrame,
+    rows_at_once: int,
+    hashing: LatticeHash,
+    min_cosine: float,
+    step: Spool,
+) -> DataFrame:
+    """`_compare` all ``tiles``, with the vectors of about so many of their rows at a time."""
+    vectors = step(nodes.select("node", "copies", "embedding").join(tiles, "node", "left_semi"))
+    parts = tiles.count() // max(rows_at_once, 1) + 1
+    dealt = (tiles.where(F.pmod("tile", parts) == part) for part in range(parts))
+    found = [step(_compare(lookup(part, vectors, ["node"]), hashing, min_cosine)) for part in dealt]
+    return reduce(DataFrame.unionByName, found)
+
+
 def _compare(tiles: DataFrame, hashing: LatticeHash, min_cosine: float) -> DataFrame:
     """Per portion of tiles, each linked ``node`` with its ``n_links`` and a connected ``other``."""
 

@@ -26,6 +26,11 @@ _SIMULATED_PAIRS = 4000
 _GRID = 2.0**20
 
 
+def project(directions: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    """The product of unit vectors and a ``projection``, whatever the order of its sums."""
+    return np.rint(directions * _GRID) @ np.rint(projection * _GRID) / _GRID**2
+
+
 def nearest_e8(points: np.ndarray) -> np.ndarray:
     """The closest lattice point to each row of eight (Conway and Sloane, 1982)."""
     whole, halves = _nearest_even_sum(points), _nearest_even_sum(points - 0.5) + 0.5
@@ -80,8 +85,7 @@ class LatticeHash:
         """For each unit vector, the keys of its own cell and then of the probed ones."""
         generator = np.random.default_rng([self.seed, table])
         projection = generator.normal(size=(directions.shape[1], 8 * self.blocks)) / self.width
-        points = np.rint(directions * _GRID) @ np.rint(projection * _GRID) / _GRID**2
-        return self._cells_at(points, table)
+        return self._cells_at(project(directions, projection), table)
 
     def _cells_at(self, points: np.ndarray, table: int) -> np.ndarray:
         own = nearest_e8(points.reshape(-1, 8))

@@ -6,6 +6,7 @@ import pytest
 from ebbline.errors import InvalidInputError
 from ebbline.llm.embedding_duplicates import embedding_duplicates
 from ebbline.llm.lattice import ROOTS, LatticeHash, lives_among, nearest_e8
+from ebbline.llm.signs import most_flips, sign_words
 from tests.llm.corpora import smallest_reachable, with_clashes
 from tests.support import frame, in_order, rows_of
 
@@ -70,6 +71,29 @@ def test_crowds_chains_and_copies_equal_brute_force(spark, scattered):
     assert found_in(spark, rows, recall=1 - 1e-7, block_rows=16) == in_order(expected)
 
 
+def test_signs_pass_pairs_at_the_threshold_as_often_as_asked_and_stop_strangers():
+    rng = np.random.default_rng(3)
+    one = unit(rng.normal(size=(20_000, 64)))
+
+    def share_passing(other, miss):
+        flips = np.bitwise_count((sign_words(one) ^ sign_words(other)).view(np.uint64)).sum(axis=1)
+        return (flips <= most_flips(0.93, miss)).mean()
+
+    assert 0.99 <= share_passing(turned(one, 0.93, rng), 0.01) < 1
+    assert share_passing(turned(one, 0.93, rng), 1e-7) == 1
+    assert share_passing(one[::-1], 1e-5) < 0.001
+    assert (sign_words(np.pad(one, [(0, 0), (0, 9)])) == sign_words(one)).all()
+
+
+def test_a_table_at_a_time_finds_what_one_pass_finds(spark):
+    rng = np.random.default_rng(4)
+    centres = unit(rng.normal(size=(200, 16)))
+    rows = [(n, vector, 0) for n, vector in enumerate([*centres, *turned(centres, 0.99, rng)])]
+    at_once = found_in(spark, rows, hashing=LatticeHash(tables=3))
+    assert sum(row[1] for row in at_once) > 380
+    assert found_in(spark, rows, hashing=LatticeHash(tables=3), pass_bytes=1) == at_once
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
     rows = [(n, vector, 0) for n, vector in enumerate(alone * 2)]
