@@ -28,18 +28,22 @@ def crowded_groups(members: DataFrame, weight_limit: int) -> DataFrame:
     return crowded.select("group", F.col("main.label").alias("main_label"))
 
 
-def partner_limits(elements: DataFrame, percent: int) -> DataFrame:
-    """From rows (node, label, element), each node's ``size`` and its ``largest_partner``.
+def partner_limits(sizes: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
+    """Add to ``sizes`` (node, size) the ``largest_partner``, from rows (node, label, element).
 
-    No larger set with another label shares ``percent`` of their union with it. Elements may be
-    hashes: a collision can only raise the limit.
+    No larger set with another label shares ``percent`` of their union with the node. The elements
+    are aggregated once and never joined, so those of a template shrink before the shuffle. A
+    private one is credited to its first and last node only, and hashes may collide; both can only
+    raise a limit.
     """
-    spread = elements.groupBy("element").agg((F.min("label") < F.max("label")).alias("is_shared"))
-    marked = lookup(elements.drop("label"), spread.where("is_shared"), ["element"])
-    size, shared = F.count("*"), F.count("is_shared")
+    owners = F.array_distinct(F.array(F.min("node"), F.max("node"))).alias("owners")
+    is_private = (F.min("label") == F.max("label")).alias("is_private")
+    private = elements.groupBy("element").agg(owners, is_private).where("is_private")
+    counts = private.select(F.explode("owners").alias("node")).groupBy("node").count()
+    overlap = F.col("size") - F.zeroifnull("count")
     # A link needs 100 * overlap >= percent * (size + partner's size - overlap).
-    largest = F.floor(shared * (100 + percent) / percent) - size
-    return marked.groupBy("node").agg(size.alias("size"), largest.alias("largest_partner"))
+    largest = F.floor(overlap * (100 + percent) / percent) - F.col("size")
+    return sizes.join(counts, "node", "left").withColumn("largest_partner", largest).drop("count")
 
 
 def thinned(members: DataFrame, limits: DataFrame) -> DataFrame:

@@ -192,10 +192,11 @@ def _with_crowds_thinned(
         return [*rows.select(["node", "label"]).take(owners).columns, hashes.view(np.int64)]
 
     crowded = step(lookup(members, crowds, ["group"], "inner"))
-    texts = suspects.select("node", "text").join(crowded.select("node", "label").distinct(), "node")
-    with temporary_spools(members.sparkSession) as brief_step:
-        shingles = brief_step(map_texts(texts, unfold, "node long, label long, element long"))
-        limits = step(partner_limits(shingles, similarity.percent))
+    nodes = suspects.join(crowded.select("node", "label").distinct(), "node")
+    texts = nodes.select("node", "label", "text")
+    shingles = map_texts(texts, unfold, "node long, label long, element long")
+    sizes = nodes.select("node", F.col("n_shingles").alias("size"))
+    limits = step(partner_limits(sizes, shingles, similarity.percent))
     others = lookup(members, crowds, ["group"], "left_anti")
     return step(others.unionByName(thinned(crowded, limits)))
 

@@ -12,7 +12,9 @@ MEMBERS = "group long, node long, label long, weight long"
 def thinned_bucket(spark, sets, labels):
     members = frame(spark, [(0, node, label, 1) for node, label in enumerate(labels)], MEMBERS)
     elements = [(node, labels[node], element) for node, own in enumerate(sets) for element in own]
-    limits = partner_limits(frame(spark, elements, "node long, label long, element long"), 80)
+    elements = frame(spark, elements, "node long, label long, element long")
+    sizes = frame(spark, list(enumerate(map(len, sets))), "node long, size long")
+    limits = partner_limits(sizes, elements, 80)
     return materialize(thinned(members.join(crowded_groups(members, 0), "group"), limits))
 
 
