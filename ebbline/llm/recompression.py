@@ -1,99 +1,113 @@
 """Recompression (Jeż, "Recompression: a Simple and Powerful Technique for Word Equations", 2016).
 
-Rounds alternately replace every run of one symbol, and every pair of a *left* symbol followed by a
-*right* one, by a new symbol. A symbol is named by a hash of what it replaces, and its name decides
-in each round whether it is left or right. Names are thus global without a shared dictionary: all
-tasks parse equal passages into equal symbols, except near their ends.
+The corpus is a table with one row of symbols per document, and each Spark round shortens it:
 
-To know what "near" means, each symbol carries its *context*: the words that were looked at to form
-it. Wherever those words occur, the same symbol is formed with the same context.
+1. An aggregate counts, over all documents, which classes of symbols follow each other.
+2. The classes are split into left and right, so that many neighbours read left, right.
+3. Every task names the runs and those pairs, and the shorter table replaces the last one.
+
+The split is global and a name depends only on what it replaces, so all tasks parse equal passages
+alike. No symbol is shuffled, which makes a very frequent word or pair cost no more than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ebbline.llm.arrays import portions
+from ebbline.llm.batches import PORTION_BYTES, Columns, map_partitions, row_sizes
+from ebbline.llm.symbols import CLASSES, Symbols
+from ebbline.llm.words import Words
+from ebbline.session import Spool, temporary_spools
+
+# Rows may share an id and differ in their texts.
+DOCUMENT = ["doc_id", "text_hash"]
+_SYMBOL_ROWS = "doc_id long, text_hash long, names binary, extents binary"
+
+
+class Recompressed(NamedTuple):
+    """The documents after the last round, and for every round which classes were left."""
+
+    table: DataFrame
+    splits: tuple[np.ndarray, ...]
+
+
+def recompress(texts: DataFrame, rounds: int, store: Spool) -> Recompressed:
+    """Put ``texts`` (doc_id, text_hash, text; no nulls) through ``rounds`` and ``store`` the last.
+
+    Each earlier table is removed once the next is written. Without rounds the texts stay as they
+    are, with their words as symbols.
+    """
+    if not rounds:
+        return Recompressed(texts, ())
+    level = rounds - 1
+    with temporary_spools(texts.sparkSession) as briefly:
+        table, splits = recompress(texts, level, briefly)
+        split = left_classes(_pair_counts(table, level))
+
+        def shorten(rows: pa.RecordBatch, symbols: Symbols) -> Columns:
+            named = symbols.with_runs_named().with_pairs_named(level, split)
+            return [*rows.select(DOCUMENT).columns, *named.packed()]
+
+        return Recompressed(store(map_symbols(table, shorten, _SYMBOL_ROWS)), (*splits, split))
+
+
+def replay(symbols: Symbols, splits: Sequence[np.ndarray]) -> Symbols:
+    """What rounds with these ``splits`` make of words; cheaper than a join for a few documents."""
+    for level, split in enumerate(splits):
+        symbols = symbols.with_runs_named().with_pairs_named(level, split)
+    return symbols
+
+
+def left_classes(pair_counts: np.ndarray) -> np.ndarray:
+    """A split under which at least a quarter of the neighbours of different classes pair up.
 
-from ebbline.llm.arrays import GOLDEN_GAMMA, hash_together, run_offsets
-
-_RUN_SEED, _PAIR_SEED = 1, 2
-_ROUNDS = 16
-_LENGTH_BITS = 6
-
-
-@dataclass(frozen=True)
-class Symbols:
-    """A sequence of symbols. Each covers the words from its bound up to the next symbol's."""
-
-    names: np.ndarray
-    bounds: np.ndarray
-    context_starts: np.ndarray
-    context_ends: np.ndarray
-
-    def with_runs_named(self) -> Symbols:
-        """Where a run ends is known only from the symbols on both sides of it."""
-        offsets = run_offsets(self.names)
-        names, lengths = self.names[offsets[:-1]], np.diff(offsets)
-        runs = np.flatnonzero(lengths > 1)
-        names[runs] = hash_together([names[runs], lengths[runs].view(np.uint64)], _RUN_SEED)
-        return self._grouped(names, offsets, offsets[:-1] - 1, offsets[1:])
-
-    def with_pairs_named(self, level: int) -> Symbols:
-        """A left symbol looks at the next one to know whether it pairs, a right one looks back."""
-        is_left = self.names & np.uint64(1 << level) != 0
-        begins = np.ones(len(self.names) + 1, bool)
-        begins[1:-1] = ~is_left[:-1] | is_left[1:]
-        offsets = np.flatnonzero(begins)
-        firsts, lasts = offsets[:-1], offsets[1:] - 1
-        names, pairs = self.names[firsts], np.flatnonzero(firsts != lasts)
-        names[pairs] = hash_together([names[pairs], self.names[lasts[pairs]]], _PAIR_SEED)
-        return self._grouped(names, offsets, firsts - ~is_left[firsts], lasts + is_left[lasts])
-
-    def _grouped(
-        self, names: np.ndarray, offsets: np.ndarray, first_seen: np.ndarray, last_seen: np.ndarray
-    ) -> Symbols:
-        # A look beyond either end lands on the appended item, which lies outside all words.
-        starts = np.append(self.context_starts, np.int32(-1))[first_seen]
-        ends = np.append(self.context_ends, self.bounds[-1] + 1)[last_seen]
-        return Symbols(names, self.bounds[offsets], starts, ends)
-
-
-def recompress(words: np.ndarray) -> Iterator[Symbols]:
-    """The symbols of hashed ``words`` before the first round and after each one."""
-    bounds = np.arange(len(words) + 1, dtype=np.int32)
-    symbols = Symbols(words, bounds, bounds[:-1], bounds[1:])
-    for level in range(_ROUNDS):
-        yield symbols
-        symbols = symbols.with_runs_named().with_pairs_named(level)
-
-
-def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
-    """The *anchor* of the ``window`` words from each position on. Equal windows have equal anchors.
-
-    The anchor names the three neighbouring symbols, of any round, that cover the most words, among
-    those whose context lies inside the window and spans about half of it at most. So it depends on
-    nothing outside the window, and it stays the same while the window slides for a while.
+    A greedy cut separates half of them, and one of its two directions has half of those.
     """
-    half = (window + 1) // 2
-    best = np.zeros(len(words) + 2 * window, np.uint64)
-    for symbols in recompress(words):
-        starts, ends = symbols.context_starts[:-2], symbols.context_ends[2:]
-        usable = np.flatnonzero(ends - starts <= window - half + 1)
-        if not len(usable):
-            break
-        one, two, three = (symbols.names[n:][usable] for n in range(3))
-        name = hash_together([(one * GOLDEN_GAMMA + two) * GOLDEN_GAMMA + three])
-        covered = (symbols.bounds[3:][usable] - symbols.bounds[usable]).clip(0, 2**_LENGTH_BITS - 1)
-        rank = covered.astype(np.uint64) << (64 - _LENGTH_BITS) | name >> _LENGTH_BITS
-        # The windows around a context start in two overlapping spans of half a window each.
-        # Each span is noted at its last start, moved by one window to keep it above 0.
-        np.maximum.at(best, ends[usable] + (half - 1), rank)
-        np.maximum.at(best, starts[usable] + window, rank)
-
-    reach = 1
-    while reach < half:
-        step = min(reach, half - reach)
-        best, reach = np.maximum(best[:-step], best[step:]), reach + step
-    return best[window : len(words) + 1]
+    together = pair_counts + pair_counts.T
+    sides = np.zeros(len(together), np.int64)
+    for kind in np.argsort(-together.sum(axis=1), kind="stable"):
+        sides[kind] = -1 if together[kind] @ sides > 0 else 1
+    return max(sides > 0, sides < 0, key=lambda left: pair_counts[left][:, ~left].sum())
+
+
+def map_symbols(
+    table: DataFrame, compute: Callable[[pa.RecordBatch, Symbols], Columns], schema: str
+) -> DataFrame:
+    """The rows that ``compute`` makes of each portion of a recompressed table and its symbols."""
+    return map_partitions(table, lambda run: (compute(*part) for part in _portions(run)), schema)
+
+
+def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Symbols]]:
+    for batch in batches:
+        is_text = "text" in batch.schema.names
+        for part in portions(row_sizes(batch["text" if is_text else "names"]), PORTION_BYTES):
+            rows = batch[part]
+            if is_text:
+                words = Words(rows["text"])
+                yield rows, Symbols.of_words(words.hashes(), words.offsets)
+            else:
+                yield rows, Symbols.unpacked(rows["names"], rows["extents"])
+
+
+def _pair_counts(table: DataFrame, level: int) -> np.ndarray:
+    """`Symbols.pair_counts` of the whole table once its runs are named; a row per class is sent."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        counts = np.zeros((CLASSES, CLASSES), np.int64)
+        for _, symbols in _portions(batches):
+            counts += symbols.with_runs_named().pair_counts(level)
+        yield np.arange(CLASSES), counts.tolist()
+
+    sums = F.array(*[F.sum(F.col("followers")[kind]) for kind in range(CLASSES)])
+    per_task = map_partitions(table, count, "kind int, followers array<long>")
+    totals = np.zeros((CLASSES, CLASSES), np.int64)
+    for kind, followers in per_task.groupBy("kind").agg(sums).collect():
+        totals[kind] = followers
+    return totals

@@ -1,38 +1,42 @@
 """Cutting out long passages that an earlier document already has.
 
-Recompression gives every window of words an anchor of high-level symbols, and consecutive windows
-with one anchor form a *stretch*. Equal windows have equal anchors, so three Spark rounds can narrow
-the search without losing a repeat:
+Spark rounds of recompression turn the words into high-level symbols. These give every window of
+words an anchor, and consecutive windows with one anchor form a *stretch*. Equal windows have equal
+anchors, so three steps can narrow the search without losing a repeat:
 
 1. Stretches whose anchor no other document has are dropped; that is most of the corpus.
-2. A stretch with the same words as one in an earlier document is a repeat as a whole.
-3. Where different stretches still share an anchor, their windows are compared one by one.
+2. A stretch made of the same symbols as one in an earlier document is a repeat as a whole.
+3. Where different stretches still share an anchor, the interior symbols of each window decide,
+   together with the few words at its ends.
 
-Each round is an aggregate and a many-to-one join, so a passage may be in any number of documents.
+Each step is an aggregate and a many-to-one join, so a passage may be in any number of documents.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
 from ebbline.llm.arrays import offsets_of, ranges, run_offsets
 from ebbline.llm.batches import Columns, map_texts
-from ebbline.llm.recompression import window_anchors
+from ebbline.llm.recompression import DOCUMENT, map_symbols, recompress, replay
+from ebbline.llm.symbols import Symbols
 from ebbline.llm.texts import whole_text
-from ebbline.llm.words import SPACE_BYTES, Words
+from ebbline.llm.words import SPACE_BYTES, Words, windows
 from ebbline.operators.joins import lookup
 from ebbline.session import spool, temporary_spools
 
 MIN_WINDOW = 8
 
-# Rows may share an id and differ in their texts.
-_DOCUMENT = ["doc_id", "text_hash"]
-_PASSAGES = "doc_id long, text_hash long, anchor long, words_hash long, start int, end int"
+# Anchors of single words suit a window of this length; each round calls for one that much longer.
+_WINDOW_OF_WORDS, _GROWTH_PER_ROUND = 14, 1.5
+_PASSAGES = "doc_id long, text_hash long, anchor long, signature long, start int, end int"
 _IS_SPACE = bytes(byte in SPACE_BYTES for byte in range(256))
 
 
@@ -42,8 +46,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     A word is removed if it lies in ``window`` consecutive words that a document with a smaller id
     has too, whatever the white space between them. Windows are judged on the input, and repeats
     within one document stay. Spans count words from 0, with the end excluded; the rest of the
-    text keeps its white space. Passages are equal if both their anchors and 64-bit hashes of their
-    words are.
+    text keeps its white space. Passages are equal if their anchors and their symbols are, whose
+    names are 64-bit hashes. A text of any length is taken whole, by one task.
 
     A null text counts as empty. Rows with the same id don't affect each other. A row with a null
     id neither loses words nor takes any from others. An empty table stays empty, and other columns
@@ -53,22 +57,30 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         raise InvalidInputError(f"A window must have at least {MIN_WINDOW} words")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    same_words, is_later = ["anchor", "words_hash"], F.col("doc_id") > F.col("first_doc")
-
-    with temporary_spools(docs.sparkSession) as step:
-        with temporary_spools(docs.sparkSession) as brief_step:
-            stretches = brief_step(_stretches(texts.where(F.isnotnull("doc_id")), window))
+    same_words, is_later = ["anchor", "signature"], F.col("doc_id") > F.col("first_doc")
+    spark, with_ids = docs.sparkSession, texts.where(F.isnotnull("doc_id"))
+
+    with temporary_spools(spark) as step:
+        with temporary_spools(spark) as brief_step:
+            with temporary_spools(spark) as last_round:
+                table, splits = recompress(with_ids, rounds_for(window), last_round)
+                stretches = brief_step(_stretches(table, window))
             shared = step(_with_first_doc(stretches, ["anchor"], "left_semi"))
         judged = step(_with_first_doc(shared, same_words, "left"))
         originals = judged.where(F.isnull("first_doc") | ~is_later)
         doubtful = _with_first_doc(originals, ["anchor"], "left_semi")
-        windows = step(_windows(doubtful, texts, window))
-        repeats = judged.unionByName(_with_first_doc(windows, same_words, "inner")).where(is_later)
+        singles = step(_windows(doubtful, texts, splits, window))
+        repeats = judged.unionByName(_with_first_doc(singles, same_words, "inner")).where(is_later)
         listed = F.collect_set(F.struct("start", "end")).alias("repeats")
-        repeats = spool(repeats.groupBy(*_DOCUMENT).agg(listed))
+        repeats = spool(repeats.groupBy(*DOCUMENT).agg(listed))
 
     schema = "doc_id long, n_words long, n_removed long, removed array<struct<start:int,end:int>>"
-    return map_texts(lookup(texts, repeats, _DOCUMENT), _cut_out, f"{schema}, text string")
+    return map_texts(lookup(texts, repeats, DOCUMENT), _cut_out, f"{schema}, text string")
+
+
+def rounds_for(window: int) -> int:
+    """The most rounds after which three symbols and their context usually fit half a window."""
+    return max(math.floor(math.log(window / _WINDOW_OF_WORDS, _GROWTH_PER_ROUND)), 0)
 
 
 def _with_first_doc(passages: DataFrame, key: list[str], how: str) -> DataFrame:
@@ -78,51 +90,56 @@ def _with_first_doc(passages: DataFrame, key: list[str], how: str) -> DataFrame:
     return lookup(passages, shared, key, how)
 
 
-def _stretches(texts: DataFrame, window: int) -> DataFrame:
-    def parse(rows: pa.RecordBatch) -> Columns:
-        words = Words(rows["text"])
-        hashes, (starts, owners) = words.hashes(), words.windows(window)
-        anchors = window_anchors(hashes, window)[starts].view(np.int64)
+def _stretches(table: DataFrame, window: int) -> DataFrame:
+    """The stretches of a recompressed table, from its symbols alone."""
+
+    def parse(rows: pa.RecordBatch, symbols: Symbols) -> Columns:
+        starts, owners = windows(symbols.word_offsets, window)
+        anchors = symbols.window_anchors(window)[starts].view(np.int64)
         offsets = run_offsets(anchors, owners)
         first, last = offsets[:-1], offsets[1:] - 1
         bounds = starts[first], starts[last] + window
-        return _passages(rows, words, hashes, owners[first], anchors[first], bounds)
+        signatures = symbols.cover_signatures(*bounds)
+        return _passages(rows, symbols, owners[first], anchors[first], signatures, bounds)
 
-    return map_texts(texts, parse, _PASSAGES)
+    return map_symbols(table, parse, _PASSAGES)
 
 
-def _windows(stretches: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+def _windows(
+    stretches: DataFrame, texts: DataFrame, splits: Sequence[np.ndarray], window: int
+) -> DataFrame:
     """The single windows of ``stretches``."""
 
     def unfold(rows: pa.RecordBatch) -> Columns:
         words = Words(rows["text"])
+        hashes = words.hashes()
+        symbols = replay(Symbols.of_words(hashes, words.offsets), splits)
         anchors, starts, ends = (part.to_numpy() for part in rows["stretches"].flatten().flatten())
         owners = np.repeat(np.arange(len(rows)), rows["stretches"].value_lengths())
         counts = ends - starts - window + 1
         starts = ranges(words.offsets[owners] + starts, counts)
         owners, anchors = np.repeat(owners, counts), np.repeat(anchors, counts)
-        return _passages(rows, words, words.hashes(), owners, anchors, (starts, starts + window))
+        bounds = starts, starts + window
+        signatures = symbols.interior_signatures(hashes, *bounds)
+        return _passages(rows, symbols, owners, anchors, signatures, bounds)
 
     listed = F.collect_set(F.struct("anchor", "start", "end")).alias("stretches")
-    wanted = stretches.groupBy(*_DOCUMENT).agg(listed)
-    return map_texts(lookup(texts, wanted, _DOCUMENT, "inner"), unfold, _PASSAGES)
+    wanted = stretches.groupBy(*DOCUMENT).agg(listed)
+    return map_texts(lookup(texts, wanted, DOCUMENT, "inner"), unfold, _PASSAGES)
 
 
 def _passages(
     rows: pa.RecordBatch,
-    words: Words,
-    hashes: np.ndarray,
+    symbols: Symbols,
     owners: np.ndarray,
     anchors: np.ndarray,
+    signatures: np.ndarray,
     bounds: tuple[np.ndarray, np.ndarray],
 ) -> Columns:
     """The rows for the passages between ``bounds``, which count the words of the whole batch."""
-    view = memoryview(hashes)
-    parts = map(view.__getitem__, map(slice, *(bound.tolist() for bound in bounds)))
-    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(owners))
-    own_bounds = [bound - words.offsets[owners] for bound in bounds]
-    documents = rows.select(_DOCUMENT).take(owners).columns
-    return [*documents, anchors, digests.view(np.int64), *own_bounds]
+    own_bounds = [bound - symbols.word_offsets[owners] for bound in bounds]
+    documents = rows.select(DOCUMENT).take(owners).columns
+    return [*documents, anchors, signatures.view(np.int64), *own_bounds]
 
 
 def _cut_out(rows: pa.RecordBatch) -> Columns:

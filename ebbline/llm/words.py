@@ -35,5 +35,10 @@ class Words:
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the text's number for every ``width`` consecutive words of a text."""
-        counts = np.maximum(self.counts - width + 1, 0)
-        return ranges(self.offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+        return windows(self.offsets, width)
+
+
+def windows(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """`Words.windows` for texts whose words begin at these ``offsets``."""
+    counts = np.maximum(np.diff(offsets) - width + 1, 0)
+    return ranges(offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)

@@ -1,12 +1,17 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ebbline.errors import InvalidInputError
-from ebbline.llm.arrays import run_offsets, scramble
-from ebbline.llm.recompression import window_anchors
-from ebbline.llm.repeats import remove_repeats
+from ebbline.llm.arrays import name_rows, run_offsets, scramble
+from ebbline.llm.recompression import left_classes, recompress, replay
+from ebbline.llm.repeats import remove_repeats, rounds_for
+from ebbline.llm.symbols import Symbols
+from ebbline.llm.words import Words, windows
+from ebbline.session import spool
 from tests.llm.corpora import edited, odd_rows, prose, texts_frame, words_of
 from tests.support import in_order, rows_of
 
@@ -22,6 +27,20 @@ def repetitive(rng, length, alphabet):
     return words
 
 
+def one_text(words):
+    return Symbols.of_words(words, np.array([0, len(words)]))
+
+
+def parsed(symbols, rounds):
+    """The symbols after ``rounds`` on a single batch, and the splits that these chose."""
+    splits = []
+    for level in range(rounds):
+        symbols = symbols.with_runs_named()
+        splits.append(left_classes(symbols.pair_counts(level)))
+        symbols = symbols.with_pairs_named(level, splits[-1])
+    return symbols, splits
+
+
 def try_every_window(rows, window):
     texts = [(doc_id, words_of(text)) for doc_id, text in rows]
     first = {}
@@ -48,14 +67,51 @@ def cleaned(spark, rows, window):
 @pytest.mark.parametrize("alphabet", [2, 5, 1000])
 def test_an_anchor_depends_on_nothing_outside_its_window(window, alphabet):
     words = scramble(np.array(repetitive(random.Random(window), 600, alphabet), np.uint64) + 1)
-    windows = np.lib.stride_tricks.sliding_window_view(words, window)
-    alone = [window_anchors(one, window)[0] for one in windows]
-    assert window_anchors(words, window).tolist() == alone
+    symbols, splits = parsed(one_text(words), rounds_for(window))
+    views = np.lib.stride_tricks.sliding_window_view(words, window)
+    alone = [replay(one_text(one), splits).window_anchors(window)[0] for one in views]
+    assert symbols.window_anchors(window).tolist() == alone
+
+
+@pytest.mark.parametrize("rounds", [0, 1, 3, 6])
+@pytest.mark.parametrize("alphabet", [2, 5, 1000])
+def test_symbols_tell_equal_windows_from_all_others(rounds, alphabet):
+    words = scramble(np.array(repetitive(random.Random(rounds), 5000, alphabet), np.uint64) + 1)
+    offsets = np.array([0, 0, 30, *range(400, len(words), 370), len(words), len(words)])
+    words[offsets[6] : offsets[7]] = words[offsets[3] : offsets[4]]
+    symbols, _ = parsed(Symbols.of_words(words, offsets), rounds)
+    starts, _ = windows(offsets, 50)
+    truth = name_rows(words[starts[:, None] + np.arange(50)]).tolist()
+    assert len(set(truth)) < len(truth)
+    interior = symbols.interior_signatures(words, starts, starts + 50)
+    assert name_rows(interior[:, None]).tolist() == truth
+    covers = symbols.cover_signatures(starts, starts + 50).tolist()
+    assert len(set(zip(covers, truth, strict=True))) == len(set(covers)) < len(covers)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_split_pairs_a_quarter_of_all_unlike_neighbours(seed):
+    counts = np.random.default_rng(seed).zipf(1.5, (64, 64)) - 1
+    left = left_classes(counts)
+    assert 4 * counts[left][:, ~left].sum() >= counts.sum() - counts.trace()
+
+
+def test_rounds_over_many_tasks_equal_rounds_over_one_batch(spark):
+    texts = [prose(n, 7 * n) for n in range(30)] + ["a " * 99, "a b " * 99, ""]
+    rows = texts_frame(spark, list(enumerate(texts)))
+    rows = rows.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").repartition(5)
+    table, splits = recompress(rows, 3, spool)
+    words = Words(pa.array(texts))
+    expected, expected_splits = parsed(Symbols.of_words(words.hashes(), words.offsets), 3)
+    assert np.array_equal(splits, expected_splits)
+    assert [row.names for row in sorted(table.collect())] == expected.packed()[0].to_pylist()
+    assert len(expected.names) < 0.45 * len(words.ids)
+    assert np.diff(expected.offsets)[[-3, -1]].tolist() == [1, 0]
 
 
 def test_anchors_are_sparse_and_tell_unrelated_text_apart():
     words = scramble(np.random.default_rng(0).integers(1, 50, 100_000, dtype=np.uint64))
-    anchors = window_anchors(words, 50)
+    anchors = parsed(one_text(words), rounds_for(50))[0].window_anchors(50)
     assert len(run_offsets(anchors)) < len(words) / 12
     _, first_seen, which = np.unique(anchors, return_index=True, return_inverse=True)
     assert (np.arange(len(anchors)) - first_seen[which] < 50).all()
