@@ -98,18 +98,21 @@ def temporary_folder(spark: SparkSession, parent: str, name: str) -> Iterator[st
 
 
 @contextmanager
-def temporary_spools(spark: SparkSession, drop_shuffles: bool = True) -> Iterator[Spool]:
+def temporary_spools(
+    spark: SparkSession, drop_shuffles: bool = True, compression: str | None = None
+) -> Iterator[Spool]:
     """A `spool` whose tables are removed at the end of the block, so nothing may read them later.
 
     With ``drop_shuffles``, the shuffle files of each action in the block go when it has ended,
     not at some later garbage collection. A job of many steps then needs disk only for its largest.
+    ``compression`` is a Parquet codec, by default the session's.
     """
     switches_on = drop_shuffles and spark.conf.get(_SHUFFLE_CLEANUP_SETTING) != "true"
     if switches_on:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
     try:
         with temporary_folder(spark, shared_folder(spark), "steps-{}") as folder:
-            yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
+            yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex[:12]}", compression)
     finally:
         if switches_on:
             spark.conf.set(_SHUFFLE_CLEANUP_SETTING, False)
@@ -126,8 +129,8 @@ def job_spools(spark: SparkSession, drop_shuffles: bool = True) -> Iterator[Spoo
             _job_spool.reset(outer)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
