@@ -28,6 +28,8 @@ from ebbline.session import Spool, temporary_spools
 
 # Rows may share an id and differ in their texts.
 DOCUMENT = ["doc_id", "text_hash"]
+# Frequent names recur too far apart for Snappy, which leaves the tables much larger.
+SYMBOL_CODEC = "zstd"
 _SYMBOL_ROWS = "doc_id long, text_hash long, names binary, extents binary"
 
 
@@ -47,7 +49,7 @@ def recompress(texts: DataFrame, rounds: int, store: Spool) -> Recompressed:
     if not rounds:
         return Recompressed(texts, ())
     level = rounds - 1
-    with temporary_spools(texts.sparkSession) as briefly:
+    with temporary_spools(texts.sparkSession, compression=SYMBOL_CODEC) as briefly:
         table, splits = recompress(texts, level, briefly)
         split = left_classes(_pair_counts(table, level))
 

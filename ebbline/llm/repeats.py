@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ebbline.errors import InvalidInputError
 from ebbline.llm.arrays import offsets_of, ranges, run_offsets
 from ebbline.llm.batches import Columns, map_texts
-from ebbline.llm.recompression import DOCUMENT, map_symbols, recompress, replay
+from ebbline.llm.recompression import DOCUMENT, SYMBOL_CODEC, map_symbols, recompress, replay
 from ebbline.llm.symbols import Symbols
 from ebbline.llm.texts import whole_text
 from ebbline.llm.words import SPACE_BYTES, Words, windows
@@ -62,7 +62,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     with temporary_spools(spark) as step:
         with temporary_spools(spark) as brief_step:
-            with temporary_spools(spark) as last_round:
+            with temporary_spools(spark, compression=SYMBOL_CODEC) as last_round:
                 table, splits = recompress(with_ids, rounds_for(window), last_round)
                 stretches = brief_step(_stretches(table, window))
             shared = step(_with_first_doc(stretches, ["anchor"], "left_semi"))

@@ -103,8 +103,8 @@ class Symbols:
         """The *anchor* of the ``window`` words from each position on; equal windows have the same.
 
         The anchor names the three neighbouring interior symbols that cover the most words, among
-        those whose context spans about half the window at most, and is 0 if there are none. So it
-        stays the same while the window slides for a while.
+        those whose context spans about half the window at most. So it stays the same while the
+        window slides for a while. It is 0 if there are no such symbols, as inside a long run.
         """
         half = (window + 1) // 2
         starts, ends = self.context_starts[:-2], self.context_ends[2:]
