@@ -39,7 +39,8 @@ def count_prefixes(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     The counts are those of the tokenizers library for a byte-level BPE ``.json`` file, with no
     tokens added; the string of a special token counts as that token. A null or empty text gives
     ``[0]``. Every row is counted whole and on its own, without a shuffle, so repeated rows and
-    null ids pass through. Other columns stay, unless they have one of the two new names.
+    null ids pass through. Other columns stay, unless they have one of the two new names. The
+    counts take four bytes per character, so a very long text needs that much more memory.
     """
     rules = read_merge_rules(tokenizer_file)
     memo = once_per_worker(
