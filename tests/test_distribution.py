@@ -152,6 +152,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "anything")
 
 
+@pytest.mark.parametrize(("chosen", "used"), [(None, "snappy"), ("zstd", "zstd")])
+def test_temporary_spools_are_compressed_as_chosen(spark, chosen, used):
+    with temporary_spools(spark, compression=chosen) as temporary:
+        files = temporary(spark.range(3)).inputFiles()
+    assert files and all(file.endswith(f".{used}.parquet") for file in files)
+
+
 def test_temporary_spools_leave_nothing_behind(spark):
     with pytest.raises(InterruptedError), temporary_spools(spark) as temporary:
         files = temporary(spark.range(3)).inputFiles()
