@@ -58,7 +58,10 @@ _SUSPECT = f"{_CONTEXTS}|{_ASSIGN}|AKIA|[0-9a-f]{{24}}"
 
 _LETTERS_PER_PLACE = 24
 _COUNTED_BYTES = 2**23
-_SECRETS = "array<struct<kind:string,start:int,end:int,guess_bits:double,patterns:array<string>>>"
+_SECRETS = (
+    "array<struct<kind:string,start:int,end:int,guess_bits:double,patterns:array<string>,"
+    "match_start:int>>"
+)
 
 
 def common_words(docs: DataFrame, count: int = 30_000, min_uses: int = 5) -> list[str]:
@@ -100,7 +103,8 @@ def find_secrets(
     patterns are always listed, and may overlap. Kind ``guess`` is a value in a credential context
     that they don't cover and that costs at least ``min_bits`` to guess for someone who knows
     ``words``, by default the `common_words` of ``docs``. Only a value that is a closed placeholder
-    from end to end, such as ``${TOKEN}``, isn't rated.
+    from end to end, such as ``${TOKEN}``, isn't rated. ``match_start`` is where the whole match of
+    a fixed pattern begins: at the credential's name for ``assign``, and otherwise at ``start``.
 
     A null or empty text has none. Whole texts are scanned row by row, so repeated rows and null
     ids pass through. Values are rated whole too, which takes seconds for a few hundred KB of hex.
@@ -144,16 +148,20 @@ def _scan(docs: DataFrame, words: Sequence[str] | None, min_bits: float) -> Colu
 def _secrets_in(text: str, guesser: Guesser, min_bits: float) -> list[tuple]:
     spans, is_covered = [], np.zeros(len(text), bool)
     for kind, pattern, group, min_length in _FIXED:
-        for start, end in (match.span(group) for match in pattern.finditer(text)):
+        for match in pattern.finditer(text):
+            start, end = match.span(group)
             if end - start >= min_length:
-                spans.append((kind, start, end))
+                spans.append((kind, start, end, match.start()))
                 is_covered[start:end] = True
     for start, end in _named_values(text):
         if not is_covered[start:end].all():
-            spans.append(("guess", start, end))
+            spans.append(("guess", start, end, start))
 
     spans.sort(key=lambda span: (span[1], KINDS.index(span[0])))
-    rated = [(kind, start, end, *guesser.cheapest(text[start:end])) for kind, start, end in spans]
+    rated = [
+        (kind, start, end, *guesser.cheapest(text[start:end]), match_start)
+        for kind, start, end, match_start in spans
+    ]
     return [secret for secret in rated if secret[0] != "guess" or secret[3] >= min_bits]
 
 

@@ -32,7 +32,7 @@ def fixed_spans(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = [
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -203,3 +203,11 @@ def test_the_query_lists_the_fixed_patterns_as_plain_expressions_do(spark, tmp_p
         counts = [sum(kind in span for span in spans) for kind in ("assign", "access", "hex")]
         assert row[1:5] == (*counts, hashlib.sha256(",".join(spans).encode()).hexdigest())
         assert [span for span in row[5].split(",") if span and "guess" not in span] == spans
+
+
+def test_the_query_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    rows = [(0, f"🙂 token = '{HEX}'"), (1, f"{ACCESS}TOKEN=abcdef")]
+    table = arrow_table(rows, StructType.fromDDL("doc_id long, text string"))
+    pq.write_table(table, tmp_path / "documents.parquet")
+    result = rows_of(queries.secret_spans(spark, str(tmp_path)).select("doc_id", "spans"))
+    assert result == [(0, "assign:2:43,hex:11:43"), (1, "access:0:25,assign:20:32")]
