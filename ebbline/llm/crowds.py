@@ -11,9 +11,11 @@ Members are rows (group, node, label, weight) as in `tiles`; labels are never ne
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.llm.arrays import run_offsets
 from ebbline.operators.joins import lookup
 
 GUEST_LABEL = -1
@@ -28,6 +30,17 @@ def crowded_groups(members: DataFrame, weight_limit: int) -> DataFrame:
     return crowded.select("group", F.col("main.label").alias("main_label"))
 
 
+def telling_rows(nodes: np.ndarray, labels: np.ndarray, elements: np.ndarray) -> list[np.ndarray]:
+    """The rows that decide `partner_limits`: each element's first and last by label and node.
+
+    What the sets of a crowd have in common thus takes two rows, however many sets there are.
+    """
+    order = np.lexsort((nodes, labels, elements))
+    offsets = run_offsets(elements[order])
+    outermost = order[np.union1d(offsets[:-1], offsets[1:] - 1)]
+    return [column[outermost] for column in (nodes, labels, elements)]
+
+
 def partner_limits(sizes: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
     """Add to ``sizes`` (node, size) the ``largest_partner``, from rows (node, label, element).
 

@@ -25,7 +25,7 @@ from ebbline.errors import InvalidInputError
 from ebbline.llm.arrays import binaries, flat_bytes, hash_together, name_rows, offsets_of, ranges
 from ebbline.llm.batches import PORTION_BYTES, Columns, computed, map_texts
 from ebbline.llm.columns import unused_name, with_fields
-from ebbline.llm.crowds import crowded_groups, partner_limits, thinned
+from ebbline.llm.crowds import crowded_groups, partner_limits, telling_rows, thinned
 from ebbline.llm.setsketch import estimate_jaccard, sketch_sets
 from ebbline.llm.texts import digest, whole_text
 from ebbline.llm.tiles import block_number, components, map_tiles, tiles_across_labels, with_labels
@@ -189,11 +189,14 @@ def _with_crowds_thinned(
 
     def unfold(rows: pa.RecordBatch) -> Columns:
         hashes, owners = _shingle_hashes(rows["text"], similarity.shingle_words)
-        return [*rows.select(["node", "label"]).take(owners).columns, hashes.view(np.int64)]
+        holders = (rows[name].to_numpy()[owners] for name in ("node", "label"))
+        return telling_rows(*holders, hashes.view(np.int64))
 
     crowded = step(lookup(members, crowds, ["group"], "inner"))
-    nodes = suspects.join(crowded.select("node", "label").distinct(), "node")
-    texts = nodes.select("node", "label", "text")
+    places = crowded.groupBy("node", "label").agg(F.min("main_label").alias("crowd"))
+    nodes, order = suspects.join(places, "node"), ["crowd", "label", "node"]
+    # Ranges bring texts that are alike into one batch, yet spread a large crowd over many tasks.
+    texts = nodes.select(*order, "text").repartitionByRange(*order).sortWithinPartitions(*order)
     shingles = map_texts(texts, unfold, "node long, label long, element long")
     sizes = nodes.select("node", F.col("n_shingles").alias("size"))
     limits = step(partner_limits(sizes, shingles, similarity.percent))

@@ -1,7 +1,9 @@
 import itertools
 import random
 
-from ebbline.llm.crowds import GUEST_LABEL, crowded_groups, partner_limits, thinned
+import numpy as np
+
+from ebbline.llm.crowds import GUEST_LABEL, crowded_groups, partner_limits, telling_rows, thinned
 from ebbline.llm.tiles import tiles_across_labels
 from ebbline.session import materialize
 from tests.support import frame, rows_of
@@ -57,3 +59,16 @@ def test_pages_meet_their_bare_template_at_a_linear_cost(spark):
 def test_a_bucket_of_copies_is_no_crowd(spark):
     rows = [(group, node, node * group, 1) for group in (0, 1) for node in range(20)]
     assert rows_of(crowded_groups(frame(spark, rows, MEMBERS), 10)) == [(1, 19)]
+
+
+def test_shared_elements_take_two_rows_and_give_the_same_limits(spark):
+    sets = [{*page, -1 - node // 5} for node, page in enumerate(pages(100))]
+    rows = [(node, node // 10, element) for node, own in enumerate(sets) for element in own]
+    telling = np.column_stack(telling_rows(*np.array(rows).T)).tolist()
+    assert len(telling) == 2 * (36 + 20) + 7 * 100
+    sizes = frame(spark, list(enumerate(map(len, sets))), "node long, size long")
+    of_all, of_telling = (
+        rows_of(partner_limits(sizes, frame(spark, own, "node long, label long, element long"), 80))
+        for own in (rows, telling)
+    )
+    assert of_telling == of_all
