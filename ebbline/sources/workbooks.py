@@ -21,6 +21,7 @@ from ebbline.sources import xlsx_reader
 from ebbline.sources.file_sink import save_contents
 from ebbline.sources.listings import Listing
 from ebbline.sources.tables import is_parquet, read_parquet
+from ebbline.sources.xlsx_plain import plain_rows
 
 Decoded = TypeVar("Decoded")
 
@@ -73,7 +74,16 @@ def _decoded(source: str, content: bytes, sheets: list[str] | None = None) -> li
     """The rows are held back, in compact batches, until all of them have proved sound."""
 
     def in_batches(content: bytes) -> list[pa.RecordBatch]:
-        rows, batches = xlsx_reader.iterate_rows(content, sheets), []
+        batches = []
+
+        def parsed_rows() -> Iterator[xlsx_reader.SheetRow]:
+            for title, open_xml, rows in xlsx_reader.iterate_sheets(content, sheets):
+                if blocks := plain_rows(open_xml()):
+                    batches.extend(_plain_batch(source, title, *block) for block in blocks)
+                else:
+                    yield from rows
+
+        rows = parsed_rows()
         while part := list(islice(rows, _ROWS_PER_BATCH)):
             columns = [[source] * len(part), *zip(*part, strict=True)]
             batches.append(pa.record_batch(columns, schema=_SHEET_ROWS))
@@ -85,6 +95,11 @@ def _decoded(source: str, content: bytes, sheets: list[str] | None = None) -> li
     return batches
 
 
+def _plain_batch(source: str, title: str, places: Sequence[int], cells: pa.Array) -> pa.RecordBatch:
+    names = [pa.repeat(pa.scalar(name, pa.string()), len(cells)) for name in (source, title)]
+    return pa.record_batch([*names, places, cells], names=SHEET_ROWS.names).cast(_SHEET_ROWS)
+
+
 def spread(uploads: DataFrame) -> DataFrame:
     """Deal uploads over all cores: a table packs them far too tightly for the work each causes."""
     cores = uploads.sparkSession.sparkContext.defaultParallelism

@@ -19,6 +19,14 @@ _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _LINK_KINDS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
+# What every sheet has before the widths of its columns, and after its rows.
+SHEET_OPENING = (
+    f'<worksheet xmlns="{_MAIN}"><sheetViews><sheetView workbookViewId="0">'
+    '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/>'
+    "</sheetView></sheetViews><cols>"
+)
+SHEET_END = b"</sheetData></worksheet>"
+
 
 def write_archive(
     file: IO[bytes],
@@ -37,7 +45,7 @@ def write_archive(
         with archive.open(f"xl/worksheets/sheet{len(titles)}.xml", "w") as part:
             part.write(_sheet_start(names).encode())
             filled = sum(part.write(xml.encode()) > 0 for xml in rows)
-            part.write(b"</sheetData></worksheet>")
+            part.write(SHEET_END)
         return filled
 
     with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
@@ -61,11 +69,7 @@ def _sheet_start(names: list[str]) -> str:
         f'<col min="{n}" max="{n}" width="{max(len(name) + 2, 14)}" customWidth="1"/>'
         for n, name in enumerate(names, 1)
     )
-    return (
-        f'<worksheet xmlns="{_MAIN}"><sheetViews><sheetView workbookViewId="0">'
-        '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/>'
-        f"</sheetView></sheetViews><cols>{widths}</cols><sheetData>{_text_row(names)}"
-    )
+    return f"{SHEET_OPENING}{widths}</cols><sheetData>{_text_row(names)}"
 
 
 def _index_parts(titles: list[str]) -> dict[str, str]:
