@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ebbline.functions.file_names import stored_path
 from ebbline.functions.volumes import WORKBOOK_ENDING
-from ebbline.operators.joins import lookup
+from ebbline.operators.joins import bulk_lookup
 from ebbline.schemas import SHEET_ROWS
 from ebbline.session import Spool, spool
 from ebbline.sources import xlsx_reader
@@ -126,10 +126,11 @@ def unpack_uploads(uploads: DataFrame, folder: str) -> None:
 def columns_by_heading(rows: DataFrame, headings: Sequence[str]) -> DataFrame:
     """Plain tables in sheet rows: ``source``, ``row_idx`` and a text column for each heading.
 
-    Sheets whose first row lacks one of the headings are passed over.
+    Sheets whose first row lacks one of the headings are passed over. The headers are looked up at
+    once, so that the rows of a long sheet needn't be gathered in one task to meet theirs.
     """
     body = rows.where(F.col("row_idx") > 0)
-    body = lookup(body, _headers(rows, headings), ["source", "sheet"], "inner")
+    body = bulk_lookup(body, _headers(rows, headings), ["source", "sheet"]).dropna(subset="places")
     cells = [
         F.try_element_at("cells", F.col("places")[index]).alias(heading)
         for index, heading in enumerate(headings)

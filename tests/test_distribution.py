@@ -36,6 +36,7 @@ from ebbline.session import (
     temporary_spools,
 )
 from ebbline.sources.files import Location
+from ebbline.sources.workbooks import columns_by_heading
 from tests.support import assert_same_table, frame, rows_of, sql_result
 
 
@@ -184,3 +185,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SetupError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_rows_of_a_long_sheet_stay_spread_out_under_their_headings(spark, scattered):
+    rows = spark.range(900, numPartitions=4).select(
+        F.lit("file").alias("source"),
+        F.lit("Data").alias("sheet"),
+        F.col("id").alias("row_idx"),
+        F.array(F.col("id").cast("string")).alias("cells"),
+    )
+    sizes = columns_by_heading(rows, ["0"]).rdd.glom().map(len).collect()
+    assert sum(sizes) == 899 and max(sizes) < 450
