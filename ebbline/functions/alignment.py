@@ -17,6 +17,7 @@ _MOST_WORDS = 8
 # Bounds may take different characters for one, so their tables need no more columns than this.
 _BOUND_COLUMNS = 128
 _TABLE_CELLS = 2**18
+_CHARACTERS_AT_ONCE = 2**15
 
 
 class Texts:
@@ -55,15 +56,27 @@ class Texts:
 
         A column stands for, say, "has a third e". The rarest such facts share columns.
         """
-        owners, _, symbols = self.characters(np.arange(len(self.lengths)))
+        texts = np.arange(len(self.lengths))
+        parts = np.split(texts, np.flatnonzero(_changes(self.starts // _CHARACTERS_AT_ONCE))[1:])
+        kinds, numbers, uses = zip(*map(self._facts, parts), strict=True)
+        facts, places = np.unique(np.concatenate(kinds), return_inverse=True)
+        totals = np.bincount(places, np.concatenate(uses))
+        columns = np.argsort(np.argsort(-totals, kind="stable")) % _BOUND_COLUMNS
+        counts = np.zeros((len(texts), _BOUND_COLUMNS), np.float32)
+        for part, own, number in zip(parts, kinds, numbers, strict=True):
+            cells = np.repeat(part * _BOUND_COLUMNS, self.lengths[part])
+            cells += columns[np.searchsorted(facts, own)][number]
+            np.add.at(counts.ravel(), cells, np.float32(1))
+        return counts
+
+    def _facts(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct facts of some ``texts``, each character's number among them, their uses."""
+        owners, _, symbols = self.characters(texts)
         keys, order = np.sort(owners * self.alphabet + symbols), np.arange(len(owners))
         repeats = order - np.maximum.accumulate(np.where(_changes(keys), order, 0))
         facts = repeats * self.alphabet + keys - owners * self.alphabet
-        _, facts, uses = np.unique(facts, return_inverse=True, return_counts=True)
-        columns = np.argsort(np.argsort(-uses, kind="stable")) % _BOUND_COLUMNS
-        cells = len(self.lengths) * _BOUND_COLUMNS
-        counts = np.bincount(owners * _BOUND_COLUMNS + columns[facts], minlength=cells)
-        return counts.reshape(-1, _BOUND_COLUMNS)
+        kinds, numbers, uses = np.unique(facts, return_inverse=True, return_counts=True)
+        return kinds, numbers.astype(np.int32), uses
 
 
 def matched_characters(texts: Texts, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ from ebbline.session import materialize, shuffle_tasks
 _CHARACTERS_PER_SLOT = 64
 _SMALLEST_BLOCK = 512
 _CELLS_AT_ONCE = 2**22
+_COLUMNS_AT_ONCE = 2**10
 _PAIRS_AT_ONCE = 2**15
 
 
@@ -113,24 +115,33 @@ def close_pairs(
 
     The first ``count`` names meet the rest; if there is no rest, each meets those after it.
     """
-    texts, ones = Texts(names), np.ones(len(names))
+    texts = Texts(names)
     vectors, needed = texts.character_vectors(), floor_pct * texts.lengths
-    # With two more columns, the product is how far the common characters exceed the floor.
-    rows = np.column_stack([200 * vectors, needed, ones]).astype(np.float32)
-    columns = np.column_stack([vectors, -ones, -needed]).astype(np.float32)
     is_diagonal = count == len(names)
     step = max(min(_CELLS_AT_ONCE // (len(names) - count or count), count // 4), 64)
     for top in range(0, count, step):
         left = top if is_diagonal else count
-        margins = rows[top : min(top + step, count)] @ columns[left:].T
-        firsts, seconds = np.divmod(np.flatnonzero(margins > 0), margins.shape[1])
-        in_order = firsts + top < seconds + left
-        firsts, seconds = firsts[in_order] + top, seconds[in_order] + left
-        for start in range(0, len(firsts), _PAIRS_AT_ONCE):
-            one, other = (side[start : start + _PAIRS_AT_ONCE] for side in (firsts, seconds))
+        passes = _share_enough(vectors, needed, slice(top, min(top + step, count)), left)
+        filled = np.cumsum([np.count_nonzero(row) for row in passes]) // _PAIRS_AT_ONCE
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(filled)) + 1, len(passes)]):
+            firsts, seconds = np.divmod(np.flatnonzero(passes[start:end]), passes.shape[1])
+            firsts, seconds = firsts + top + start, seconds + left
+            one, other = firsts[firsts < seconds], seconds[firsts < seconds]
             is_close = 200 * subsequence_bounds(texts, one, other) > needed[one] + needed[other]
             yield one[is_close], other[is_close]
 
 
+def _share_enough(vectors: np.ndarray, needed: np.ndarray, rows: slice, left: int) -> np.ndarray:
+    """For the names ``rows`` and those from ``left`` on, whether they share enough characters."""
+    own, floors = 200 * vectors[rows], needed.astype(np.float32)
+    passes = np.empty((len(own), len(vectors) - left), bool)
+    for start in range(0, passes.shape[1], _COLUMNS_AT_ONCE):
+        columns = slice(start, start + _COLUMNS_AT_ONCE)
+        margins = own @ vectors[left:][columns].T
+        margins -= floors[left:][columns]
+        np.greater(margins, floors[rows, None], out=passes[:, columns])
+    return passes
+
+
 def _with_lower_case(names: str) -> Column:
     return F.transform(names, lambda name: F.struct(name.alias("name"), F.lower(name).alias("low")))
