@@ -10,6 +10,9 @@ Segments of the alphabet serve better than segments of the name. They don't shif
 and each reaches across the whole name, whereas the last pieces of "... Technologies Inc" would
 bring a good part of all names together.
 
+A name is a *guest* under a tolerance that only longer or shorter partners call for. Two guests never
+need that tolerance with each other, so they aren't brought together.
+
 A name that contains another is a match from 0.85 on; those are found by looking up substrings.
 Names too long for either index meet in `LengthTiles`.
 """
@@ -24,6 +27,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.functions.arrays import evaluated_once
 from ebbline.operators.joins import bulk_lookup, lookup
 from ebbline.operators.length_tiles import LengthTiles
 from ebbline.operators.pairing import key_uses, meetings
@@ -31,6 +35,7 @@ from ebbline.session import concurrently, materialize, shuffle_tasks
 
 # The similarities, in percent, to exceed: for any two names, and if one contains the other.
 VERY_SIMILAR_PCT, CONTAINED_PCT = 90, 85
+# Up to this length, a pair's tolerance is always that of one of its names with an equally long one.
 LONGEST_INDEXED = 60
 
 # Characters of names, the most frequent first. The order only evens out the segments.
@@ -56,8 +61,9 @@ class SegmentIndex:
 
     def comparisons(self, everyone: DataFrame, by: Sequence[str] = ()) -> int:
         """How often two names of `both_sides` meet under a key: what to choose ``intact`` by."""
-        uses = key_uses(self._keyed(self._indexed(everyone, by)), [*by, "key"])
-        return uses.select(F.zeroifnull(F.sum(uses.uses * (uses.uses - 1)))).first()[0] // 2
+        uses = key_uses(self._keyed(self._indexed(everyone, by), True), [*by, "key"])
+        twice = uses.uses * (uses.uses - 1) - uses.other_uses * (uses.other_uses - 1)
+        return uses.select(F.zeroifnull(F.sum(twice))).first()[0] // 2
 
     def _indexed(self, everyone: DataFrame, by: Sequence[str]) -> DataFrame:
         names = everyone.where(F.col("length").between(1, LONGEST_INDEXED))
@@ -100,9 +106,15 @@ class SegmentIndex:
             .drop("ranks")
         )
 
-    def _keyed(self, indexed: DataFrame) -> DataFrame:
-        """A row per name and ``key``, with the ``last`` of the segments that make it up."""
+    def _keyed(self, indexed: DataFrame, among_names: bool) -> DataFrame:
+        """A row per name and ``key``, with the ``last`` of the segments that make it up.
+
+        Where names meet only each other, guests take the part of the others, which never meet.
+        """
         rows = indexed.drop("lowered").withColumn("spellings", F.explode("spellings"))
+        if among_names and indexed.where("is_other").isEmpty():
+            is_guest = F.size("spellings") != _tolerance(2 * F.col("length")) + self.intact
+            rows = rows.withColumn("is_other", is_guest)
         rows = rows.withColumns({"key": F.size("spellings").cast("long"), "last": F.lit(-1)})
         for remaining in range(self.intact, 0, -1):
             later = F.sequence(F.col("last") + 1, F.size("spellings") - remaining)
@@ -111,33 +123,32 @@ class SegmentIndex:
         return rows
 
     def _very_similar(self, indexed: DataFrame, among_names: bool, by: Sequence[str]) -> DataFrame:
-        keyed, key = self._keyed(indexed), [*by, "key"]
+        keyed, key = self._keyed(indexed, among_names), [*by, "key"]
         crowded = key_uses(keyed, key).where(F.col("uses") > self.tile_size)
-        # Any other key needs one tile of names, and one of others if there are any.
-        others = int(not indexed.where("is_other").isEmpty())
-        keyed = bulk_lookup(keyed, crowded, key).fillna({"uses": 1 + others, "other_uses": others})
+        # Any other key needs one tile of names and one of others.
+        keyed = bulk_lookup(keyed, crowded, key).fillna({"uses": 2, "other_uses": 1})
         keyed = keyed.withColumn("zone", F.lit(None).cast("long"))
 
         total = F.col("one.length") + F.col("two.length")
         flipped = F.bit_count(F.col("one.parity").bitwiseXOR(F.col("two.parity")))
         is_due = F.size("one.spellings") == _tolerance(total) + self.intact
-        most_segments = 2 * LONGEST_INDEXED * (100 - VERY_SIMILAR_PCT) // 100 + self.intact
-        shared_earlier = sum(
-            F.when(F.col("one.last") > segment, _is_equal(segment).cast("int")).otherwise(0)
-            for segment in range(most_segments)
-        )
+        shared_earlier = F.size(F.filter(F.slice("one.spellings", 1, "one.last"), _is_shared))
         lowered = F.lower("one.customer"), F.lower("two.customer")
         is_close = F.call_function("levenshtein", *lowered, _most_unmatched(total)) >= 0
         may_be_close = flipped * 100 < total * (100 - VERY_SIMILAR_PCT)
+        is_pair = is_due & (shared_earlier == self.intact - 1) & is_close
+        # The join tests only the parity. With more, its loop grows too long for the JVM to compile.
         return (
             meetings(keyed, key, among_names, self.tile_size)
-            .where(may_be_close & is_due & (shared_earlier == self.intact - 1) & is_close)
+            .where(may_be_close)
+            .withColumn("is_pair", evaluated_once(is_pair))
+            .where("is_pair")
             .select(*by, "one.customer", F.col("two.customer").alias("counterpart"))
         )
 
 
-def _is_equal(segment: int) -> Column:
-    return F.get("one.spellings", segment) == F.get("two.spellings", segment)
+def _is_shared(spelling: Column, segment: Column) -> Column:
+    return spelling == F.get("two.spellings", segment)
 
 
 def _shortest_partner(length: Column, floor_pct: int) -> Column:
