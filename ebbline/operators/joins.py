@@ -12,6 +12,7 @@ from ebbline.session import materialize
 BROADCAST_BYTES = 64 * 2**20
 SALTS = 16
 _ROW_OVERHEAD_BYTES = 100
+FILTER_WORDS = 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -45,6 +46,23 @@ def bulk_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     return salted.join(copies.hint("merge"), [*on, "_salt"], "left").drop("_salt")
 
 
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling ``rows``: those that may have one of the ``keys``, and those that can't.
+
+    A key sets three bits in one of `FILTER_WORDS` words, as in a Bloom filter. Only the words are
+    broadcast, so more keys take no more memory; they let more rows pass that have no match.
+    """
+    hashed, one = F.xxhash64(*on), F.lit(1).cast("long")
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    places = [F.shiftrightunsigned(hashed, shift) % 64 for shift in (46, 52, 58)]
+    bits = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
+    mask = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(mask) == mask
+    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
+
+
 def with_book_facts(rows: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of ``facts``, which has one row per book, to every row of that book."""
     if by:

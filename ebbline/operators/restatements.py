@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.money import sum_if
+from ebbline.operators.joins import sift
 from ebbline.operators.ranking import latest_rows
 from ebbline.session import materialize
 
@@ -49,10 +50,16 @@ def rows_per_month(monthly: DataFrame) -> DataFrame:
 
 
 def restated_histories(monthly: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All monthly rows of the customers in ``changes``, before and after, from one table scan."""
-    restated = changes.select("customer").distinct()
-    before = materialize(monthly.join(restated, "customer", "left_semi"))
-    return before, changes.unionByName(before.join(changes, MONTH_KEY, "left_anti"))
+    """The monthly rows that ``changes`` replace, and all rows of their customers afterwards.
+
+    The second result may hold some other customers too. Only rows that are likely to be replaced
+    are stored and joined; the rest of the table is never shuffled.
+    """
+    histories, _ = sift(monthly.dropna(subset="customer"), changes, ["customer"])
+    likely, unchanged = sift(histories, changes, MONTH_KEY)
+    likely = materialize(likely)
+    kept = unchanged.unionByName(likely.join(changes, MONTH_KEY, "left_anti"))
+    return likely.join(changes, MONTH_KEY, "left_semi"), changes.unionByName(kept)
 
 
 def recount_months(counts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from ebbline.operators.book import TTM
 from ebbline.operators.restatements import MONTH_KEY
 from ebbline.operators.revenue import monthly_revenue
 from ebbline.plans.outputs import Outputs
+from ebbline.session import tasks_for
 from ebbline.sources.increments import KeyedTable
 from ebbline.sources.versions import Version
 from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
@@ -37,9 +38,15 @@ def monthly_table(outputs: Outputs) -> KeyedTable:
 
 
 def store_monthly(detail: DataFrame, outputs: Outputs) -> Version:
-    """Start the monthly table afresh from revenue ``detail``."""
+    """Start the monthly table afresh from revenue ``detail``.
+
+    A customer's year lies in one file, so later sums by customer shrink before their shuffle. Files
+    are small enough to be summed and sorted in memory.
+    """
+    years = detail.withColumn("year", F.year("date"))
+    years = years.repartition(tasks_for(detail), "customer", "year")
     with outputs.monthly.publishing() as version:
-        monthly_table(outputs).replace(version, monthly_revenue(detail))
+        monthly_table(outputs).replace(version, monthly_revenue(years, ["year"]).drop("year"))
         version.notes["started_in"] = version.number
     return version
 
@@ -96,9 +103,11 @@ def _compute(monthly: DataFrame, version: Version) -> DataFrame:
 
 def _refresh(last: Version, monthly: DataFrame, changes: DataFrame, version: Version) -> DataFrame:
     """Recompute only the restated customers; for all others, just move the TTM window."""
-    before, after = restated.restated_histories(monthly, changes)
-    _write_months(version, restated.recount_months(last.read(MONTHS), before, after))
+    replaced, after = restated.restated_histories(monthly, changes)
+    _write_months(version, restated.recount_months(last.read(MONTHS), replaced, changes))
+    names = changes.select(F.col("customer").alias("restated")).distinct()
     recomputed = restated.customer_figures(after, _window(version))
+    recomputed = recomputed.join(names, F.col("customer").eqNullSafe(names.restated), "left_semi")
     others = last.read(FIGURES).join(changes.select("customer").distinct(), "customer", "left_anti")
     moved = restated.move_window(others, monthly, _window(last), _window(version))
     return recomputed.union(moved.select(*recomputed.columns))

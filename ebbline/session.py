@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -19,6 +20,7 @@ from ebbline.errors import SetupError
 T = TypeVar("T")
 Spool = Callable[[DataFrame], DataFrame]
 
+ROWS_PER_TASK = 1_000_000
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _job_spool: ContextVar[Spool | None] = ContextVar("job_spool", default=None)
@@ -145,6 +147,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count ``rows``, and allow a task for every `ROWS_PER_TASK`, or at least one per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(rows.count() / ROWS_PER_TASK), cores)
+
+
 def start_action(spark: SparkSession, pool: Executor, action: Callable[[], T]) -> Future[T]:
     """Run ``action`` in ``pool`` as part of the caller's job, whose spools it shares."""
     return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
