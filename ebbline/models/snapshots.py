@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.money import sum_if
 from ebbline.functions.months import months_apart
 from ebbline.operators.activity import purchase_months
-from ebbline.session import materialize
+from ebbline.session import materialize, tasks_for
 
 YEAR = 12
 CURRENT, HELD_OUT = 0, 1
@@ -23,7 +23,8 @@ def customer_snapshots(revenue: DataFrame) -> DataFrame:
     """One row per ``years_back`` and customer that had bought by then (``as_of``).
 
     They reach back as far as the data. A year that the data lacks altogether shows no outcome, so
-    nothing is learned from it.
+    nothing is learned from it. A task holds the snapshots of all its customers, which take far more
+    memory than the shuffled rows suggest, so the number of tasks follows the size of ``revenue``.
     """
     dates = revenue.select(F.collect_set("date").alias("dates"))
     last = F.array_max("dates")
@@ -38,7 +39,7 @@ def customer_snapshots(revenue: DataFrame) -> DataFrame:
         return ago.between(0, months - 1)
 
     return materialize(
-        purchase_months(revenue.where(F.col("revenue") != 0))
+        purchase_months(revenue.where(F.col("revenue") != 0), tasks=tasks_for(revenue))
         .withColumn("years_back", F.explode(marks))
         .where(F.col("years_back") <= _year_mark(F.col("date"), data_end))
         .withColumn("months_ago", months_apart("date", data_end) - F.col("years_back") * YEAR)

@@ -17,21 +17,23 @@ from ebbline.thresholds import DEFAULT_THRESHOLDS, Thresholds
 REPEAT_YEARS = 2
 
 
-def purchase_months(revenue: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def purchase_months(
+    revenue: DataFrame, by: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """Each customer's ``revenue`` in every month with a purchase, and the ``gap`` before it.
 
     ``previous`` is the purchase month before, and the gap counts the months between the two. Zero
     rows, usually most of a book, shrink to one row per customer with a null ``date``. Rows are
     summed by month first, so however many a customer has, its window holds one per month.
+    ``tasks`` fixes the number of partitions over which the customers are dealt.
     """
     date = F.when(F.col("revenue") != 0, F.col("date")).alias("date")
     in_order = Window.partitionBy(*by, "customer").orderBy("date")
-    return (
-        revenue.groupBy(*by, "customer", date)
-        .agg(F.sum("revenue").alias("revenue"))
-        .withColumn("previous", F.lag("date").over(in_order))
-        .withColumn("gap", months_apart("previous", "date") - 1)
-    )
+    months = revenue.groupBy(*by, "customer", date).agg(F.sum("revenue").alias("revenue"))
+    if tasks:
+        months = months.repartition(tasks, *by, "customer")
+    months = months.withColumn("previous", F.lag("date").over(in_order))
+    return months.withColumn("gap", months_apart("previous", "date") - 1)
 
 
 def activity_measures() -> list[Column]:
