@@ -25,11 +25,15 @@ def purchase_months(
     ``previous`` is the purchase month before, and the gap counts the months between the two. Zero
     rows, usually most of a book, shrink to one row per customer with a null ``date``. Rows are
     summed by month first, so however many a customer has, its window holds one per month.
-    ``tasks`` fixes the number of partitions over which the customers are dealt.
+
+    ``tasks`` fixes the number of partitions in which the months are summed, and over which the
+    customers are then dealt. No task then holds the sums of a whole file or shuffle partition.
     """
-    date = F.when(F.col("revenue") != 0, F.col("date")).alias("date")
+    revenue = revenue.withColumn("date", F.when(F.col("revenue") != 0, F.col("date")))
     in_order = Window.partitionBy(*by, "customer").orderBy("date")
-    months = revenue.groupBy(*by, "customer", date).agg(F.sum("revenue").alias("revenue"))
+    if tasks:
+        revenue = revenue.repartition(tasks, *by, "customer", "date")
+    months = revenue.groupBy(*by, "customer", "date").agg(F.sum("revenue").alias("revenue"))
     if tasks:
         months = months.repartition(tasks, *by, "customer")
     months = months.withColumn("previous", F.lag("date").over(in_order))

@@ -1,7 +1,10 @@
 """The snapshots that the models learn from are spread over more tasks as the revenue grows."""
 
+import re
+
 from ebbline import session
 from ebbline.models.snapshots import customer_snapshots
+from ebbline.operators.activity import purchase_months
 from ebbline.schemas import REVENUE_DETAIL
 from tests.support import assert_same_table, detail_row, frame
 
@@ -15,3 +18,14 @@ def test_the_tasks_follow_the_number_of_rows(spark, monkeypatch):
     snapshots = customer_snapshots(detail)
     assert snapshots.rdd.getNumPartitions() == tasks
     assert_same_table(snapshots, expected)
+
+
+def test_the_months_are_summed_in_those_tasks_and_nowhere_else(spark, capsys):
+    rows = [detail_row(f"C{n % 5}", n % 7, n % 3 - 1) for n in range(200)]
+    detail = frame(spark, rows, REVENUE_DETAIL)
+    months = purchase_months(detail, tasks=13)
+    months.explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == ["13", "13"]
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert_same_table(months, purchase_months(detail))
