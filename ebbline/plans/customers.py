@@ -6,7 +6,7 @@ rejected workbook, are kept beside it, and apply again when the names come back.
 
 from __future__ import annotations
 
-from itertools import takewhile
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,8 @@ from ebbline.sources.masters import (
 from ebbline.sources.versions import Version, Versions
 
 NAMES_IN_MESSAGE = 5
+# How many of the latest masters are searched for matches that can be reused.
+RECENT_MASTERS = 12
 
 
 def master_in_force(outputs: Outputs, master: str | None = None) -> DataFrame | None:
@@ -86,11 +88,12 @@ def publish_master(
     """
     method = f"rules edition {RULES_EDITION}, {search}"
     built = (old for old in outputs.master.published() if old.notes.get("matched_by") == method)
-    earlier = next((old.read(MASTER_TABLE) for old in built), None)
+    recent = list(islice(built, RECENT_MASTERS))
+    earlier = _closest_master(recent, loaded) if recent else None
     master = build_master(loaded.revenue, previous, merge, search=search, matched_before=earlier)
     names = master.select(NAME, "is_new").distinct()
     counts = names.select(F.count("*").alias("names"), F.count_if("is_new").alias("new_names"))
-    if earlier is not None and master.isEmpty() and not earlier.isEmpty():
+    if recent and master.isEmpty() and not recent[0].read(MASTER_TABLE).isEmpty():
         raise InvalidInputError("No revenue was loaded; the master stays as it is.")
     with outputs.master.publishing(matched_by=method) as version:
         steps = [
@@ -155,6 +158,19 @@ def merge_mapping_edits(edits: DataFrame, outputs: Outputs) -> Version:
     return version
 
 
+def _closest_master(recent: list[Version], loaded: Loaded) -> DataFrame:
+    """The latest or the largest of the ``recent`` masters, whichever lacks fewer loaded names.
+
+    After rejected uploads the latest one is short of names whose matches an older one still has.
+    """
+    largest = max(recent, key=lambda version: version.notes["names"])
+    if largest is recent[0]:
+        return largest.read(MASTER_TABLE)
+    names = materialize(loaded.revenue.select(F.col("customer").alias(NAME)).distinct())
+    masters = [version.read(MASTER_TABLE) for version in (recent[0], largest)]
+    return min(masters, key=lambda master: not_in_master(names, master).count())
+
+
 def _in_order(master: DataFrame) -> DataFrame:
     return materialize(master.orderBy(order_column(master)))
 
