@@ -15,6 +15,8 @@ _DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _EXPONENT = "(?:[eE][+-]?[0-9]+)?"
 # The decimal cast would expand an exponent such as 1e-99999999 digit by digit.
 _SHORT_EXPONENT = "(?:[eE][+-]?0*[0-9]{1,5})?"
+# A number as nearly all cells have it. It always fits, and needs no rounding.
+_PLAIN_NUMBER = r"\A-?[0-9]{1,18}+(?:\.[0-9]{1,6}+)?\z"
 
 
 def _number(cell: Column, exponent: str) -> Column:
@@ -33,7 +35,12 @@ def _parsed(cell: Column) -> Column:
 
 def amount(cell: Column) -> Column:
     """The revenue in a month cell: its plain decimal number; 0 for anything else, or overflow."""
-    return F.zeroifnull(_parsed(cell))
+    is_nothing = cell.isNull() | cell.isin("0", *ZERO_MARKS)
+    return (
+        F.when(is_nothing, F.lit(0).cast(MONEY))
+        .when(cell.rlike(_PLAIN_NUMBER), F.zeroifnull(cell.cast(MONEY)))
+        .otherwise(F.zeroifnull(_parsed(cell)))
+    )
 
 
 def is_lost_amount(cell: Column) -> Column:

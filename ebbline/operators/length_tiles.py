@@ -35,7 +35,7 @@ from ebbline.session import materialize, shuffle_tasks
 _CHARACTERS_PER_SLOT = 64
 _SMALLEST_BLOCK = 512
 _CELLS_AT_ONCE = 2**22
-_COLUMNS_AT_ONCE = 2**10
+_COLUMNS_AT_ONCE = 2**9
 _PAIRS_AT_ONCE = 2**15
 
 
@@ -118,29 +118,71 @@ def close_pairs(
     texts = Texts(names)
     vectors, needed = texts.character_vectors(), floor_pct * texts.lengths
     is_diagonal = count == len(names)
+    columns = _PackedNames(vectors, needed, count, 0 if is_diagonal else count)
     step = max(min(_CELLS_AT_ONCE // (len(names) - count or count), count // 4), 64)
     for top in range(0, count, step):
-        left = top if is_diagonal else count
-        passes = _share_enough(vectors, needed, slice(top, min(top + step, count)), left)
+        rows = slice(top, min(top + step, count))
+        passes, places = columns.share_enough(vectors[rows], needed[rows], top * is_diagonal)
         filled = np.cumsum([np.count_nonzero(row) for row in passes]) // _PAIRS_AT_ONCE
         for start, end in pairwise([0, *np.flatnonzero(np.diff(filled)) + 1, len(passes)]):
-            firsts, seconds = np.divmod(np.flatnonzero(passes[start:end]), passes.shape[1])
-            firsts, seconds = firsts + top + start, seconds + left
+            firsts, seconds = np.divmod(_few_set(passes[start:end]), passes.shape[1])
+            firsts, seconds = firsts + top + start, places[seconds]
             one, other = firsts[firsts < seconds], seconds[firsts < seconds]
             is_close = 200 * subsequence_bounds(texts, one, other) > needed[one] + needed[other]
             yield one[is_close], other[is_close]
 
 
-def _share_enough(vectors: np.ndarray, needed: np.ndarray, rows: slice, left: int) -> np.ndarray:
-    """For the names ``rows`` and those from ``left`` on, whether they share enough characters."""
-    own, floors = 200 * vectors[rows], needed.astype(np.float32)
-    passes = np.empty((len(own), len(vectors) - left), bool)
-    for start in range(0, passes.shape[1], _COLUMNS_AT_ONCE):
-        columns = slice(start, start + _COLUMNS_AT_ONCE)
-        margins = own @ vectors[left:][columns].T
-        margins -= floors[left:][columns]
-        np.greater(margins, floors[rows, None], out=passes[:, columns])
-    return passes
+class _PackedNames:
+    """The character vectors of the names from ``first`` on, to be met by the first ``count``.
+
+    A float holds three bytes exactly. Unless a count could outgrow a byte, three names therefore
+    share one vector, and each number of a product has a byte for each of them.
+    """
+
+    def __init__(self, vectors: np.ndarray, needed: np.ndarray, count: int, first: int):
+        # No product of two vectors exceeds that of their norms.
+        norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        fits = norms[:count].max(initial=0) * norms[first:].max(initial=0) < 255
+        self.lanes, self.word, self.cell = (3, "<i4", "u1") if fits else (1, "i8", "i8")
+        self.cells = np.dtype(self.word).itemsize // np.dtype(self.cell).itemsize
+        self.vectors = vectors[first:]
+        if fits:
+            self.vectors = np.zeros_like(vectors[first :: self.lanes])
+            for lane in range(self.lanes):
+                own = vectors[first + lane :: self.lanes]
+                self.vectors[: len(own)] += own * 256**lane
+        # Cells without a name count 0, which never passes.
+        words, lanes = np.divmod(np.arange(len(self.vectors) * self.cells), self.cells)
+        self.places = np.minimum(first + words * self.lanes + lanes, len(vectors) - 1)
+        self.needs, self.kinds = np.unique(needed[self.places], return_inverse=True)
+
+    def share_enough(
+        self, vectors: np.ndarray, needed: np.ndarray, skipped: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Whether ``vectors`` share enough characters with each cell's name, and that name's place.
+
+        Up to ``skipped`` names at the start are left out.
+        """
+        start = skipped // self.lanes
+        packed, cell_kinds = self.vectors[start:], self.kinds[start * self.cells :]
+        needs, kinds = np.unique(needed, return_inverse=True)
+        too_few = (needs[:, None] + self.needs) // 200
+        too_few = np.minimum(too_few, np.iinfo(self.cell).max).astype(self.cell)
+        passes = np.empty((len(vectors), len(cell_kinds)), bool)
+        for left in range(0, len(packed), _COLUMNS_AT_ONCE):
+            right = left + _COLUMNS_AT_ONCE
+            shared = (vectors @ packed[left:right].T).astype(self.word).view(self.cell)
+            cells = slice(left * self.cells, right * self.cells)
+            np.greater(shared, too_few.take(cell_kinds[cells], 1)[kinds], out=passes[:, cells])
+        return passes, self.places[start * self.cells :]
+
+
+def _few_set(flags: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero`` for mostly unset ``flags``, which are passed over eight at a time."""
+    octets = np.packbits(flags)
+    used = np.flatnonzero(octets != 0)
+    bits = np.flatnonzero(np.unpackbits(octets[used]).view(bool))
+    return used[bits >> 3] * 8 + (bits & 7)
 
 
 def _with_lower_case(names: str) -> Column:
